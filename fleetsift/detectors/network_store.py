@@ -1,0 +1,80 @@
+"""Saved autoencoders, one per key, that later runs reuse instead of training again."""
+
+import logging
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fleetsift.cluster import materialize
+from fleetsift.detectors.autoencoder import Autoencoder
+from fleetsift.functions.times import time_literal
+from fleetsift.operators.reshape import keep_greatest
+from fleetsift.sources.stored_table import StoredTable, no_rows
+
+_log = logging.getLogger(__name__)
+_STORAGE_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
+
+
+def current_saves(saves: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's latest save. An older save never stands in for it, even if it is unusable."""
+    return keep_greatest(saves, keys, "struct(saved_at, model_id)")
+
+
+def is_intact() -> Column:
+    """Whether a save's layers fit together, and lead from `input_width` features back to as many."""
+    fits = "size(layer.weights) = width AND forall(layer.weights, row -> size(row) = size(layer.bias))"
+    output_width = f"aggregate(layers, input_width, (width, layer) -> if({fits}, size(layer.bias), NULL))"
+    return F.expr(f"coalesce(size(layers) > 0 AND {output_width} = input_width, false)")
+
+
+def usable_networks(saves: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """The current saves that can score vectors of this width."""
+    return current_saves(saves, keys).where(is_intact() & (F.col("input_width") == width))
+
+
+class NetworkStore:
+    """The current network of each key. It only saves work, so trouble with it is logged and never stops a job."""
+
+    def __init__(self, spark: SparkSession, folder: str, key_schema: str):
+        self.spark = spark
+        self.folder = folder
+        self.keys = StructType.fromDDL(key_schema).names
+        self._schema = f"{key_schema}, model_id bigint, saved_at timestamp_ntz, {Autoencoder.model_schema}"
+
+    def saves(self, initial: DataFrame | None = None) -> DataFrame:
+        """The current save of each key, intact or not. A store that is still empty starts from the `initial` saves."""
+        try:
+            table = self._open()
+            if table.partitions:
+                return materialize(table.read())
+        except _STORAGE_ERRORS as error:
+            _log.warning("Can't read the saved networks in %s: %s", self.folder, error)
+        if initial is None:
+            return no_rows(self.spark, StructType.fromDDL(self._schema))
+        initial = current_saves(initial, self.keys)
+        self._write(initial)
+        return initial
+
+    def networks(self, saves: DataFrame | None = None) -> DataFrame:
+        """The intact networks among the saves, in the form that scoring takes."""
+        saves = self.saves() if saves is None else saves
+        return saves.where(is_intact()).select(*self.keys, "input_width", "layers")
+
+    def save(self, networks: DataFrame) -> None:
+        """Make newly trained networks the current ones of their keys."""
+        stamped = networks.withColumn("saved_at", time_literal(datetime.now(UTC)))
+        self._write(stamped.withColumn("model_id", F.shiftrightunsigned(F.xxhash64(*self.keys, "saved_at"), 1)))
+
+    def _open(self) -> StoredTable:
+        return StoredTable(self.spark, self.folder, self._schema)
+
+    def _write(self, saves: DataFrame) -> None:
+        try:
+            self._open().upsert(saves, self.keys)
+        except _STORAGE_ERRORS as error:
+            _log.warning("Can't save networks to %s; a later run will train them again: %s", self.folder, error)
