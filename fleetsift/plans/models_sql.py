@@ -11,20 +11,20 @@ def _expected_path(k: str) -> str:
 
 
 def forest_scores(vectors: str) -> str:
-    """Walk every vector down every saved tree."""
+    """Walk every vector down every saved tree. Trees grown on 256 rows are at most eight cuts deep."""
+    walk = "SELECT id, x, tree_id, 0 AS place, 0 AS depth FROM numbered, saved_trees"
+    for _ in range(8):
+        walk = f"""
+            SELECT id, x, tree_id, coalesce(if(x[feature + 1] <= cut, low, high), place) AS place,
+                   depth + if(feature IS NULL, 0, 1) AS depth
+            FROM ({walk}) JOIN vertices USING (tree_id, place)"""
     return f"""
-        WITH RECURSIVE vertices AS MATERIALIZED (
-            SELECT tree_id, unnest(range(len(vertices)))::INT AS place, unnest(vertices, recursive := true) FROM saved_trees),
+        WITH vertices AS MATERIALIZED (
+            SELECT tree_id, unnest(range(len(vertices))) AS place, unnest(vertices, recursive := true) FROM saved_trees),
         numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM {vectors}),
-        cells AS MATERIALIZED (SELECT id, unnest(range(len(x))) AS feature, unnest(x) AS value FROM numbered),
-        walk AS (
-            SELECT id, tree_id, 0 AS place, 0 AS depth FROM numbered, saved_trees
-            UNION ALL
-            SELECT id, tree_id, if(value <= cut, low, high), depth + 1
-            FROM walk JOIN vertices USING (tree_id, place) JOIN cells USING (id, feature)),
         paths AS (
             SELECT id, avg(depth + {_expected_path("n_rows")}) AS mean_path
-            FROM walk JOIN vertices USING (tree_id, place) WHERE feature IS NULL GROUP BY id)
+            FROM ({walk}) JOIN vertices USING (tree_id, place) GROUP BY id)
         SELECT node, ts, mean_path, pow(2, -mean_path / ({_expected_path("256")})) - 0.5 AS score
         FROM numbered JOIN paths USING (id)"""
 

@@ -37,7 +37,7 @@ def add_file(folder, name: str, rows) -> str:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         for name in TABLES:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
