@@ -18,40 +18,51 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The largest table or model that is sent to every executor in one piece."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(16 << 20)))
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="fleetsift-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp())
+    return context.getCheckpointDir()
 
 
 def job_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose for a job's files, or else a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/fleetsift-{uuid.uuid4().hex}"
+    return chosen or f"{shared_folder(spark)}/fleetsift-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a table once into the shared folder, so that it can be reread even after executors are lost."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute a table once into the shared folder, so that it can be reread even after executors are lost.
 
+    It is written as Parquet rather than as a checkpoint: readers can skip columns, and the optimizer sees the true size
+    instead of an estimate that every join of an iterative job multiplies.
+    """
+    path = job_folder(df.sparkSession, None)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def file_bytes(table: DataFrame) -> int:
+    """The size of the files that a freshly read table comes from. Spark knows it from listing them."""
+    return table._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
-def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join per-key facts to a large table.
 
-    The facts are measured first and broadcast if they are small. Otherwise both sides are shuffled, and
-    adaptive execution splits the partitions of hot keys.
+def join_stored(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join per-key facts, which are read from files, to a large table.
+
+    The facts are broadcast if those files are small. Otherwise both sides are shuffled, and adaptive execution splits
+    the partitions of hot keys.
     """
-    facts = materialize(facts)
-    size = facts.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    is_small = size <= max_broadcast_bytes(rows.sparkSession)
+    is_small = file_bytes(facts) <= max_broadcast_bytes(rows.sparkSession)
     return rows.join(F.broadcast(facts) if is_small else facts.hint("merge"), list(keys), how)
+
+
+def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join computed per-key facts to a large table. They are stored first, so that their true size decides how."""
+    return join_stored(rows, materialize(facts), keys, how)

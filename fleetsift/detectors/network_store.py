@@ -51,14 +51,14 @@ class NetworkStore:
         try:
             table = self._open()
             if table.partitions:
+                # Reading everything now makes damaged files fail here rather than in the job.
                 return materialize(table.read())
+            if initial is not None:
+                table.overwrite(current_saves(initial, self.keys))
+            return table.read()
         except _STORAGE_ERRORS as error:
-            _log.warning("Can't read the saved networks in %s: %s", self.folder, error)
-        if initial is None:
-            return no_rows(self.spark, StructType.fromDDL(self._schema))
-        initial = current_saves(initial, self.keys)
-        self._write(initial)
-        return initial
+            _log.warning("Can't use the saved networks in %s: %s", self.folder, error)
+        return no_rows(self.spark, StructType.fromDDL(self._schema)) if initial is None else current_saves(initial, self.keys)
 
     def networks(self, saves: DataFrame | None = None) -> DataFrame:
         """The intact networks among the saves, in the form that scoring takes."""
@@ -68,13 +68,11 @@ class NetworkStore:
     def save(self, networks: DataFrame) -> None:
         """Make newly trained networks the current ones of their keys."""
         stamped = networks.withColumn("saved_at", time_literal(datetime.now(UTC)))
-        self._write(stamped.withColumn("model_id", F.shiftrightunsigned(F.xxhash64(*self.keys, "saved_at"), 1)))
-
-    def _open(self) -> StoredTable:
-        return StoredTable(self.spark, self.folder, self._schema)
-
-    def _write(self, saves: DataFrame) -> None:
+        saves = stamped.withColumn("model_id", F.shiftrightunsigned(F.xxhash64(*self.keys, "saved_at"), 1))
         try:
             self._open().upsert(saves, self.keys)
         except _STORAGE_ERRORS as error:
             _log.warning("Can't save networks to %s; a later run will train them again: %s", self.folder, error)
+
+    def _open(self) -> StoredTable:
+        return StoredTable(self.spark, self.folder, self._schema)

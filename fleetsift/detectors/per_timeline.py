@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import attach, materialize, max_group_rows
+from fleetsift.cluster import join_stored, materialize, max_group_rows
 from fleetsift.detectors.base import Detector, extended, grouped, into_shards, matrix
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import doubles
@@ -74,9 +74,9 @@ def _split(vectors: DataFrame, timelines: Timelines) -> tuple[DataFrame, DataFra
     vectors = materialize(vectors)
     lengths = vectors.groupBy(*keys).agg(F.count("*").alias("population"))
     too_long = materialize(lengths.where(F.col("population") > max_group_rows(vectors.sparkSession)))
-    short = attach(vectors, too_long, keys, "left_anti").select(*vectors.columns)
+    short = join_stored(vectors, too_long, keys, "left_anti").select(*vectors.columns)
     short = short.repartition(timelines.partitions(vectors), *keys)
-    return short, None if too_long.isEmpty() else into_shards(attach(vectors, too_long, keys), ["ts"])
+    return short, None if too_long.isEmpty() else into_shards(join_stored(vectors, too_long, keys), ["ts"])
 
 
 def _fit_in_tasks(
@@ -130,7 +130,7 @@ def _fit_across_tasks(
         return materialize(scored), models
     widths = rows.where("sample_index = 0").select(*keys, F.size(F.array_compact("features")).alias("input_width"))
     usable = materialize(saved.join(widths, [*keys, "input_width"]))
-    covered, rest = (attach(rows, usable.select(*keys), keys, how) for how in ("left_semi", "left_anti"))
+    covered, rest = (join_stored(rows, usable, keys, how) for how in ("left_semi", "left_anti"))
     scored, models = detector.score_sharded(covered, keys, usable), None
     if not rest.isEmpty():
         fresh, models = detector.fit_and_score_sharded(rest, keys)

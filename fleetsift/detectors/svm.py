@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import attach, materialize, max_group_rows
+from fleetsift.cluster import join_stored, materialize, max_group_rows
 from fleetsift.detectors.base import (
     Detector,
     by_shard,
@@ -77,12 +77,12 @@ class OneClassSvm(Detector):
         state = rows.selectExpr("*", f"{_SQUARED_NORM} AS norm", "0D AS alpha", "0D AS kernel_sum")
         progress, solved = self._progress(state, keys), []
         while not progress.where("NOT is_solved").isEmpty():
-            active = attach(state, progress.where("NOT is_solved"), keys)
+            active = join_stored(state, progress.where("NOT is_solved"), keys)
             moves = self._moves(active, keys)
             state = materialize(per_shard(active.select(*state.columns), moves, keys, _apply_moves, state.schema))
             progress = self._progress(state, keys)
             if not progress.where("is_solved").isEmpty():
-                solved.append(attach(state, progress.where("is_solved"), keys))
+                solved.append(join_stored(state, progress.where("is_solved"), keys))
         final = reduce(DataFrame.unionByName, solved)
         scored = final.selectExpr(*rows.columns, *self.details, f"rho - kernel_sum AS {self.name}")
         support = final.where("alpha > 0")

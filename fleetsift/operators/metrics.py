@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,12 @@ STANDARD_METRICS = (
     Metric("pod_network_receive_bytes", Selector("container_network_receive_bytes_total", not_equal=_IN_A_POD)),
     Metric("pod_network_transmit_bytes", Selector("container_network_transmit_bytes_total", not_equal=_IN_A_POD)),
 )
-METRIC_BY_NAME = {metric.name: metric for metric in STANDARD_METRICS}
+
+
+def standard(*names: str) -> list[Metric]:
+    """The standard metrics with these names."""
+    by_name = {metric.name: metric for metric in STANDARD_METRICS}
+    return [by_name[name] for name in names]
 
 
 def evaluate_metrics(
@@ -53,20 +59,20 @@ def evaluate_metrics(
     def gauges(selectors: dict[str, Selector]) -> DataFrame:
         return gauge_values(_samples_of(raw, selectors), step, lookback).drop("sample_ts")
 
-    counters = _samples_of(raw, {m.name: m.source for m in metrics if m.is_rate})
-    rates = counter_rates(counters, step, lookback).withColumnRenamed("rate", "value")
-    levels = gauges({m.name: m.source for m in metrics if not m.is_rate and not m.minus})
-    subtracted = gauges({m.name: m.minus for m in metrics if m.minus}).withColumnRenamed("value", "minus")
-    differences = (
-        gauges({m.name: m.source for m in metrics if m.minus})
-        .join(subtracted.hint("merge"), [*SERIES, "ts"])
-        .selectExpr(*SERIES, "ts", "value - minus AS value")
-    )
-    return rates.unionByName(levels).unionByName(differences)
+    parts = []
+    if counters := {m.name: m.source for m in metrics if m.is_rate}:
+        parts.append(counter_rates(_samples_of(raw, counters), step, lookback).withColumnRenamed("rate", "value"))
+    if levels := {m.name: m.source for m in metrics if not m.is_rate and not m.minus}:
+        parts.append(gauges(levels))
+    if differences := [m for m in metrics if m.minus]:
+        subtracted = gauges({m.name: m.minus for m in differences}).withColumnRenamed("value", "less")
+        paired = gauges({m.name: m.source for m in differences}).join(subtracted.hint("merge"), [*SERIES, "ts"])
+        parts.append(paired.selectExpr(*SERIES, "ts", "value - less AS value"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _samples_of(raw: DataFrame, selectors: dict[str, Selector]) -> DataFrame:
     """The unique, finite samples that each selector picks, under the name of the metric that it feeds."""
-    names = F.array(*(F.when(selector.matches(), name) for name, selector in selectors.items())).cast("array<string>")
+    names = F.array(*(F.when(selector.matches(), name) for name, selector in selectors.items()))
     picked = matching(finite_samples(raw), selectors.values())
     return first_arrivals(picked.withColumn("metric", F.explode(names)).where("metric IS NOT NULL"))

@@ -26,12 +26,14 @@ def moments(columns: Sequence[str]) -> dict[str, str]:
     return {f"{c}__mean": f"avg({c})" for c in columns} | {f"{c}__sigma": f"stddev_pop({c})" for c in columns}
 
 
+def z_score(value: str, mean: str, sigma: str) -> str:
+    """SQL for a value's distance from the mean in deviations: 0 if its column is constant, null if it is null."""
+    return f"if({value} IS NOT NULL AND {is_constant(mean, sigma)}, 0, ({value} - {mean}) / {sigma})"
+
+
 def z_scores(columns: Sequence[str]) -> dict[str, str]:
-    """SQL for each column's distance from its mean in deviations: 0 if it is constant, null if it is null."""
-    return {
-        c: f"if({c} IS NOT NULL AND {is_constant(f'{c}__mean', f'{c}__sigma')}, 0, ({c} - {c}__mean) / {c}__sigma)"
-        for c in columns
-    }
+    """SQL for the `z_score` of each column."""
+    return {c: z_score(c, f"{c}__mean", f"{c}__sigma") for c in columns}
 
 
 def extremes(columns: Sequence[str]) -> dict[str, str]:

@@ -94,9 +94,9 @@ class Timelines:
     def is_sliced(self) -> bool:
         return self.slice_width is not None
 
-    def within(self, *keys: str) -> "Timelines":
-        """The shorter timelines into which further key columns split these."""
-        return replace(self, keys=(*self.keys, *keys))
+    def within(self, *keys: str, fan_out: int = 1) -> "Timelines":
+        """The timelines that further key columns tell apart, in a table with about `fan_out` rows for each of these."""
+        return replace(self, keys=(*self.keys, *keys), rows=self.rows * fan_out)
 
     def partitions(self, df: DataFrame) -> int:
         """How many tasks should share work that costs much more per row than its bytes suggest."""

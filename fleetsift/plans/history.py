@@ -72,7 +72,8 @@ def node_grid(spark: SparkSession, data_dir: str, step: timedelta = STEP) -> Dat
 
 def pod_series_grid(spark: SparkSession, data_dir: str, step: timedelta = STEP) -> DataFrame:
     """Each container's readings on a gap-free grid over its own lifetime; 0 for a metric that it never has."""
-    grid = filled_grid(*_containers(spark, data_dir, step), POD_METRICS, step)
+    readings, timelines = _containers(spark, data_dir, step)
+    grid = filled_grid(timelines.spread(readings), timelines, POD_METRICS, step)
     return grid.fillna(0.0, list(POD_METRICS)).select(*CONTAINER, "ts", "observed", *POD_METRICS)
 
 
@@ -80,7 +81,7 @@ def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Container usage with its gaps interpolated. The time before a metric's first reading stays empty."""
     readings, timelines = _containers(spark, data_dir)
     usage = readings.select(*CONTAINER, "ts", *POD_USAGE)
-    return interpolate(timelines.numbered(usage), timelines, POD_USAGE).select(*usage.columns)
+    return interpolate(timelines.numbered(timelines.spread(usage)), timelines, POD_USAGE).select(*usage.columns)
 
 
 def forward_backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:

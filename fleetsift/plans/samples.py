@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetsift.cluster import job_folder
 from fleetsift.functions.labels import Selector, sorted_labels
 from fleetsift.functions.times import EPOCH, period_start
-from fleetsift.operators.metrics import METRIC_BY_NAME, evaluate_metrics
+from fleetsift.operators.metrics import evaluate_metrics, standard
 from fleetsift.operators.rates import counter_increases, counter_rates, gauge_values
 from fleetsift.operators.samples import (
     SAMPLE_SCHEMA,
@@ -28,11 +28,11 @@ from fleetsift.operators.samples import (
 from fleetsift.operators.timelines import Timelines
 from fleetsift.operators.wide_tables import node_table, summed_pod_table
 from fleetsift.schemas import LOOKBACK, NODE, NODE_METRICS, POD_METRICS, SERIES, STEP, WINDOW
-from fleetsift.sources.stored_table import publish
+from fleetsift.sources.stored_table import gather_for_writing, publish
 from fleetsift.sources.tables import read_spread, read_table
 
 COMMON_LABELS = ("container", "cpu", "device", "interface", "mode", "namespace", "pod", "team", "zone")
-USAGE_SELECTORS = tuple(METRIC_BY_NAME[name].source for name in ("cpu_usage", "pod_cpu_usage", "pod_memory_usage"))
+USAGE_SELECTORS = tuple(metric.source for metric in standard("cpu_usage", "pod_cpu_usage", "pod_memory_usage"))
 
 # Redelivered samples agree in all of these; naming more than the id lets an earlier shuffle be reused.
 _DELIVERY = ["sample_id", "node", "metric", "ts"]
@@ -50,7 +50,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _evaluate(spark: SparkSession, data_dir: str, names: Sequence[str], step: timedelta) -> DataFrame:
-    return evaluate_metrics(_raw(spark, data_dir), [METRIC_BY_NAME[name] for name in names], step)
+    return evaluate_metrics(_raw(spark, data_dir), standard(*names), step)
 
 
 def dedup_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def archive_samples(spark: SparkSession, data_dir: str, output_dir: str | None =
     raw = read_table(spark, data_dir, "raw_samples")
 
     def write(rows: DataFrame, name: str, *layout: str) -> None:
-        writer = rows.hint("rebalance", *layout).write.partitionBy(*layout)
+        writer = gather_for_writing(rows, *layout).write.partitionBy(*layout)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/{name}")
 
     write(invalid_samples(raw).withColumn("day", F.col("received_at").cast("date")), "invalid_samples", "day")

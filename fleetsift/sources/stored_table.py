@@ -15,9 +15,11 @@ from fleetsift.operators.reshape import keep_greatest
 from fleetsift.sources import folders
 
 PARTITION_HOURS = "spark.fleetsift.partitionHours"
+UNPARTITIONED = "0"
 
 # A partition that has grown by this many appends is rewritten in one piece.
 _MAX_PIECES = 16
+_WRITERS_PER_FOLDER = 8
 
 
 def by_time(spark: SparkSession, column: str = "ts") -> str:
@@ -25,6 +27,12 @@ def by_time(spark: SparkSession, column: str = "ts") -> str:
     return period_number_sql(column, timedelta(hours=int(spark.conf.get(PARTITION_HOURS, "24"))))
 
 
+def gather_for_writing(rows: DataFrame, *layout: str) -> DataFrame:
+    """Give each folder a few writers instead of a small file from every task. Adaptive execution splits large ones."""
+    salted = rows.withColumn("_writer", F.expr(f"pmod(xxhash64({rows.columns[0]}), {_WRITERS_PER_FOLDER})"))
+    return salted.hint("rebalance", *layout, "_writer").drop("_writer")
+
+
 class StoredTable:
     """A table in numbered partitions, with one writer at a time.
 
@@ -36,7 +44,7 @@ class StoredTable:
     own. A change may carry the id of the micro-batch that makes it; replaying that batch then changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None, partition_by: str = "0"):
+    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None, partition_by: str = UNPARTITIONED):
         self.spark = spark
         self.folder = folder
         if versions := folders.list_names(spark, f"{folder}/versions"):
@@ -75,9 +83,9 @@ class StoredTable:
         crowded = {int(number) for number, paths in self._state["folders"].items() if len(paths) >= _MAX_PIECES}
         self.replace(rows.select(*self.schema.names).unionByName(self.read(crowded)), crowded, batch)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows."""
-        self.replace(rows, self.partitions)
+    def overwrite(self, rows: DataFrame) -> set[int]:
+        """Replace all rows. Returns the partitions that got some."""
+        return self.replace(rows, self.partitions)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], keep: str | None = None) -> set[int]:
         """Add rows or replace those with the same keys, which must determine the partition. Returns those touched.
@@ -98,7 +106,9 @@ class StoredTable:
         if batch is not None and batch == self._state["batch"]:
             return set()
         change = f"data/{uuid.uuid4().hex}"
-        rows = rows.to(self.schema).withColumn("part", self.partition).hint("rebalance", "part")
+        rows = rows.to(self.schema).withColumn("part", self.partition)
+        if self.partition_by != UNPARTITIONED:
+            rows = gather_for_writing(rows, "part")
         rows.write.partitionBy("part").parquet(f"{self.folder}/{change}")
 
         written = [name.removeprefix("part=") for name in folders.list_names(self.spark, f"{self.folder}/{change}")]
@@ -130,6 +140,6 @@ def publish(rows: DataFrame, folder: str) -> DataFrame:
     """Make these rows the whole content of the table in a folder, and return them as read back."""
     spark = rows.sparkSession
     schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    table = StoredTable(spark, folder, schema, by_time(spark) if "ts" in rows.columns else "0")
+    table = StoredTable(spark, folder, schema, by_time(spark) if "ts" in rows.columns else UNPARTITIONED)
     table.overwrite(rows)
     return table.read()

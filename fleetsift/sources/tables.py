@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetsift.cluster import file_bytes
 from fleetsift.operators.rollup import clean_readings
 from fleetsift.schemas import CONTAINER, NODE, NODE_METRICS, POD_METRICS, TABLES
 
@@ -31,8 +32,8 @@ def spread_if_small(table: DataFrame, name: str) -> DataFrame:
     so that parsing and grouping run in parallel. Larger input is left alone, and shrinks before it is shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    file_bytes = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return table.repartition(cores, *_SPREAD_KEYS[name]) if file_bytes < cores * _SMALLEST_SPLIT_BYTES else table
+    is_small = file_bytes(table) < cores * _SMALLEST_SPLIT_BYTES
+    return table.repartition(cores, *_SPREAD_KEYS[name]) if is_small else table
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

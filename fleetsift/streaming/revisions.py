@@ -6,12 +6,12 @@ one side of it affects the other. Results are rewritten out to the nearest settl
 to the second nearest. A small table of counts per node and period finds those without reading the history.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import attach, materialize
+from fleetsift.cluster import join_stored, materialize
 from fleetsift.operators.features import FRAME_ROWS
 from fleetsift.operators.timelines import Timelines, with_sql
 from fleetsift.schemas import NODE
@@ -19,6 +19,7 @@ from fleetsift.sources.stored_table import StoredTable
 
 # Between values in this range no ratio can fail to be finite. Outside it, a ratio's own fill may cross any period.
 _TAME = "BETWEEN 0 AND 1e290"
+_PERIODS_PER_PARTITION = 64
 
 
 class Reviser:
@@ -37,38 +38,41 @@ class Reviser:
         self.compute = compute
         counts = ", ".join(f"{metric} bigint" for metric in metrics)
         schema = f"node string, period bigint, rows bigint, is_wild boolean, {counts}"
-        self.counts = StoredTable(history.spark, f"{history.folder}_counts", schema, "period div 64")
+        partition_by = f"floor(period / {_PERIODS_PER_PARTITION})"
+        self.counts = StoredTable(history.spark, f"{history.folder}_counts", schema, partition_by)
 
-    def revise(self, arrivals: DataFrame, periods: Collection[int]) -> set[int]:
+    def revise(self, arrivals: DataFrame, periods: set[int]) -> set[int]:
         """Catch up with readings that were just stored in some periods. Returns the target's changed partitions."""
         if not periods:
             return set()
-        self.counts.upsert(self._count(self._read(periods)), ["node", "period"])
-        touched = arrivals.groupBy("node").agg(
-            F.min(self.history.partition).alias("first"), F.max(self.history.partition).alias("last")
-        )
-        scope = materialize(self._scope(touched))
-        needed = {period for (period,) in scope.select("period").distinct().collect()}
+        self._recount(periods)
+        if periods == self.history.partitions:
+            readings = self.history.read().select("node", "ts", *self.metrics)
+            return self.target.overwrite(self.compute(readings, Timelines.measure(NODE, readings)))
 
-        readings = self._read(needed)
-        in_scope = attach(readings, scope, ["node", "period"], "left_semi").select("node", "ts", *self.metrics)
+        scope = materialize(self._scope(arrivals))
+        readings = self._read({period for (period,) in scope.select("period").distinct().collect()})
+        in_scope = join_stored(readings, scope, ["node", "period"], "left_semi").select("node", "ts", *self.metrics)
         result = self.compute(in_scope, Timelines.measure(NODE, readings)).withColumn("period", self.history.partition)
-        revised = attach(result, scope.where("is_revised"), ["node", "period"], "left_semi")
+        revised = join_stored(result, scope.where("is_revised"), ["node", "period"], "left_semi")
         return self.target.upsert(revised, ["node", "ts"])
 
-    def _read(self, periods: Collection[int]) -> DataFrame:
+    def _read(self, periods: set[int]) -> DataFrame:
         return self.history.read(periods).withColumn("period", self.history.partition)
 
-    def _count(self, readings: DataFrame) -> DataFrame:
+    def _recount(self, periods: set[int]) -> None:
         is_wild = " OR ".join(f"{metric} NOT {_TAME}" for metric in self.metrics)
-        return readings.groupBy("node", "period").agg(
-            F.count("*").alias("rows"),
-            F.expr(f"count_if({is_wild}) > 0 AS is_wild"),
-            *(F.count(metric).alias(metric) for metric in self.metrics),
-        )
+        known = (F.count(metric).alias(metric) for metric in self.metrics)
+        readings = self._read(periods).groupBy("node", "period")
+        fresh = readings.agg(F.count("*").alias("rows"), F.expr(f"count_if({is_wild}) > 0 AS is_wild"), *known)
+        partitions = {period // _PERIODS_PER_PARTITION for period in periods}
+        others = self.counts.read(partitions).where(~F.col("period").isin(periods))
+        self.counts.replace(fresh.unionByName(others), partitions)
 
-    def _scope(self, touched: DataFrame) -> DataFrame:
-        """The periods to read for each touched node, and whether each `is_revised` or only read."""
+    def _scope(self, arrivals: DataFrame) -> DataFrame:
+        """The periods to read for each node that got readings, and whether each `is_revised` or only read."""
+        period = self.history.partition
+        touched = arrivals.groupBy("node").agg(F.min(period).alias("first"), F.max(period).alias("last"))
         node = "OVER (PARTITION BY node)"
         covered = (f"({metric} >= {FRAME_ROWS} OR max({metric}) {node} = 0)" for metric in self.metrics)
         is_settled = f"rows >= {FRAME_ROWS} AND NOT max(is_wild) {node} AND {' AND '.join(covered)}"

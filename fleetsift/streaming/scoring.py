@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import attach, job_folder, materialize
+from fleetsift.cluster import job_folder, join_stored
 from fleetsift.detectors.ensemble import DETECTORS, SavedModels
 from fleetsift.operators.features import FRAME_ROWS, NODE_FEATURES
 from fleetsift.operators.fill import fill_forward
@@ -23,22 +23,20 @@ _SCORE_SCHEMA = "node string, ts timestamp_ntz, score double, threshold double,
 
 
 def freeze(filled: DataFrame, timelines: Timelines, models: SavedModels, folder: str, percentile: float) -> None:
-    """Save the models, and each node's feature moments, score ranges and threshold over these timelines."""
+    """Save the models, and as `calibration` each node's scaler, score ranges and threshold over these timelines."""
     models = SavedModels(*(publish(table, f"{folder}/{name}") for name, table in models._asdict().items()))
-    features = materialize(NODE_FEATURES.derive(filled, timelines))
-    scalers = features.groupBy("node").agg(*(F.expr(f"{sql} AS {c}") for c, sql in moments(NODE_FEATURES.names).items()))
-    scored = _raw_scores(features, timelines, models, publish(scalers, f"{folder}/scalers"))
-    ranges = extremes(DETECTORS)
-    judged = timelines.with_percentiles(_blend(timelines.with_totals(scored, ranges)), {"threshold": ("score", percentile)})
-    publish(judged.where("sample_index = 0").select("node", *ranges, "threshold"), f"{folder}/limits")
+    names, ranges = NODE_FEATURES.names, extremes(DETECTORS)
+    features = timelines.with_totals(NODE_FEATURES.derive(filled, timelines), moments(names))
+    # All means, then all deviations. One row per node carries them past the models.
+    scaler = f"if(sample_index = 0, array({', '.join(moments(names))}), NULL) AS scaler"
+    vector = f"array({', '.join(z_scores(names).values())}) AS features"
+    scored = models.score(features.selectExpr("node", "ts", "sample_index", scaler, vector), timelines).drop("features")
+    blended = _blend(timelines.with_totals(scored, ranges))
+    judged = timelines.with_percentiles(blended, {"threshold": ("score", percentile)})
+    publish(judged.where("sample_index = 0").select("node", "scaler", *ranges, "threshold"), f"{folder}/calibration")
     folders.publish_text(filled.sparkSession, folder, "complete", "")
 
 
-def _raw_scores(features: DataFrame, timelines: Timelines, models: SavedModels, scalers: DataFrame) -> DataFrame:
-    standardized = with_sql(attach(features, scalers, NODE), z_scores(NODE_FEATURES.names)).select(*features.columns)
-    return models.score(timelines.spread(NODE_FEATURES.assemble(standardized)), timelines).drop("features")
-
-
 def _blend(scored: DataFrame) -> DataFrame:
     return with_sql(with_sql(scored, unit_scores(DETECTORS)), {"score": mean_of(DETECTORS)})
 
@@ -55,7 +53,7 @@ class LiveScores:
             return StoredTable(spark, f"{folder}/frozen/{name}").read()
 
         self.models = SavedModels(*map(frozen, SavedModels._fields))
-        self.scalers, self.limits = frozen("scalers"), frozen("limits")
+        self.calibration = frozen("calibration")
         self.history = ReadingHistory(spark, folder)
         self.scores = StoredTable(spark, f"{folder}/scores", _SCORE_SCHEMA, by_time(spark))
         self.alerts = StoredTable(spark, f"{folder}/alerts", _SCORE_SCHEMA, self.scores.partition_by)
@@ -68,8 +66,10 @@ class LiveScores:
     def _score(self, readings: DataFrame, timelines: Timelines) -> DataFrame:
         filled = fill_forward(timelines.numbered(timelines.spread(readings)), timelines, HISTORY_METRICS)
         features = NODE_FEATURES.derive(filled.fillna(0.0, list(HISTORY_METRICS)), timelines, interpolate_ratios=False)
-        scored = _raw_scores(features.where(f"sample_index >= {FRAME_ROWS - 1}"), timelines, self.models, self.scalers)
-        return with_sql(_blend(attach(scored, self.limits, NODE)), {"is_anomaly": exceeds("score", "threshold")})
+        rows = NODE_FEATURES.assemble(features.where(f"sample_index >= {FRAME_ROWS - 1}"))
+        vector = f"transform(features, (x, i) -> {z_score('x', 'scaler[i]', f'scaler[i + {len(NODE_FEATURES.names)}]')})"
+        vectors = with_sql(join_stored(rows, self.calibration, NODE), {"features": vector}).drop("scaler")
+        return with_sql(_blend(self.models.score(vectors, timelines)), {"is_anomaly": exceeds("score", "threshold")})
 
 
 def stream_score_anomalies(
