@@ -1,14 +1,20 @@
 """Run the three detectors together and flag the rows that they find most unusual on average."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fleetsift.cluster import materialize
 from fleetsift.detectors.autoencoder import Autoencoder
 from fleetsift.detectors.base import SEED
 from fleetsift.detectors.forest import IsolationForest, score_with_forest
 from fleetsift.detectors.per_timeline import Fitted, fit_and_score, score_saved
 from fleetsift.detectors.svm import OneClassSvm, score_with_support
+from fleetsift.operators.features import FeatureSet
+from fleetsift.operators.reshape import numeric_columns
+from fleetsift.operators.rollup import clean_readings, complete_timelines
 from fleetsift.operators.scaling import PERCENTILE, blend_and_flag
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import doubles
@@ -36,6 +42,27 @@ def detect(
     return Fitted(judged.select(*timelines.keys, "ts", *VERDICT), trained)
 
 
+def find_anomalies(
+    table: DataFrame,
+    keys: Sequence[str] = (),
+    metrics: Sequence[str] | None = None,
+    seed: int = SEED,
+    percentile: float = PERCENTILE,
+) -> DataFrame:
+    """Run the whole detector on any wide table with a zone-less `ts`: fill, derive features, fit, blend and flag.
+
+    Without `keys` the table is one timeline. Without `metrics`, all numeric columns but the keys are used.
+    """
+    metrics = tuple(metrics or numeric_columns(table, keys))
+    if not metrics:
+        raise ValueError("The table has no numeric columns to look for anomalies in.")
+    keyed, timeline = (table, keys) if keys else (table.withColumn("_all", F.lit(0)), ["_all"])
+    readings = materialize(clean_readings(keyed.where("ts IS NOT NULL"), timeline, metrics))
+    timelines = Timelines.measure(timeline, readings)
+    vectors = FeatureSet(metrics).vectors(complete_timelines(readings, timelines, metrics), timelines)
+    return detect(vectors, timelines, seed, percentile).scores.drop("_all")
+
+
 class SavedModels(NamedTuple):
     """The fleet's forest, each timeline's own network, and the fleet's support vectors."""
 

@@ -11,6 +11,7 @@ short timeline this loop runs within a task. For a long one, the same steps are
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ from fleetsift.detectors.base import (
 _WORKING_ROWS = 1000
 # How far kernel sums on the boundary may differ at the end, relative to their size.
 _TOLERANCE = 1e-4
+_PRECISE_STEPS = 10_000
 _NEGLIGIBLE_WEIGHT = 1e-7
 # Kernel values that are computed at once.
 _KERNEL_CELLS = 1 << 17
@@ -64,7 +66,7 @@ class OneClassSvm(Detector):
             sums += _kernel_sums(x[chosen], better - alpha[chosen], gamma, x)
             alpha[chosen] = better
             high, low = sums[alpha > 0].max(), sums[alpha < 1].min()
-            if self.nu * len(x) - alpha.sum() < _NEGLIGIBLE_WEIGHT and high - low <= _slack(sums, high):
+            if self.nu * len(x) - alpha.sum() < _NEGLIGIBLE_WEIGHT and high - low <= _TOLERANCE * high:
                 return _as_model(x[alpha > 0], alpha[alpha > 0], gamma, (high + low) / 2)
 
     def score(self, model: pa.Table, x: np.ndarray) -> Sequence[np.ndarray]:
@@ -180,11 +182,6 @@ def _kernel_sums(centres: np.ndarray, weights: np.ndarray, gamma: float, x: np.n
     return np.concatenate([kernel(part, centres, gamma) @ weights for part in parts])
 
 
-def _slack(sums: np.ndarray, boundary: float) -> float:
-    """The violation that may remain. It shrinks with the range of the scores, which is later scaled up to 1."""
-    return max(1e-12, _TOLERANCE * min(np.ptp(sums), boundary))
-
-
 def _optimize(x: np.ndarray, alpha: np.ndarray, sums: np.ndarray, gamma: float, missing: float) -> np.ndarray:
     """The best weights of a working set while all other rows keep theirs, after adding weight that is still missing.
 
@@ -195,11 +192,13 @@ def _optimize(x: np.ndarray, alpha: np.ndarray, sums: np.ndarray, gamma: float,
     wanted = min(missing, room.sum() * 0.8) if missing >= _NEGLIGIBLE_WEIGHT else 0
     added = np.clip(wanted - (np.cumsum(room) - room), 0, room)
     alpha, sums = alpha + added, sums + pairs @ added
-    while True:
+    for step in count():
         open_sums = np.where(alpha < 1, sums, np.inf)
         gainer = open_sums.argmin()
         excess = np.where(alpha > 0, sums - open_sums[gainer], 0)
-        if excess.max() <= _slack(sums, sums[gainer]) / 2:
+        # The range of the scores is later stretched to 1, so a narrow one is worth some steps of extra precision.
+        scale = min(sums[gainer], np.ptp(sums) + 1e-8) if step < _PRECISE_STEPS else sums[gainer]
+        if excess.max() <= _TOLERANCE * scale / 2:
             return alpha
         curvature = np.maximum(2 - 2 * pairs[gainer], 1e-12)
         loser = (excess * np.abs(excess) / curvature).argmax()

@@ -14,7 +14,7 @@ def is_finite(number: Column | str) -> Column:
 
 def finite_or_null(expression: str) -> Column:
     """The value of a column or SQL expression, with NaN and infinities turned into null."""
-    return F.expr(f"CASE WHEN abs({expression}) < double('Infinity') THEN {expression} END")
+    return F.expr(f"CASE WHEN abs({expression}) < double('Infinity') THEN double({expression}) END")
 
 
 def parse_number(text: Column) -> Column:

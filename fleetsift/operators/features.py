@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from fleetsift.cluster import attach
 from fleetsift.functions.numbers import finite_or_null
+from fleetsift.functions.sql_text import with_sql
 from fleetsift.functions.times import micros
 from fleetsift.operators.fill import fill_missing
 from fleetsift.operators.grid import sampling_steps
 from fleetsift.operators.rollup import HISTORY_METRICS, RUN_METRICS
 from fleetsift.operators.scaling import standardize
-from fleetsift.operators.timelines import Timelines, with_sql
+from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import POD_USAGE
 
 # Five minutes of rows at the collector's step.
@@ -117,7 +118,7 @@ def _rolling(metrics: Sequence[str], window: str) -> dict[str, str]:
 
 def frame_lengths(df: DataFrame, timelines: Timelines, duration: timedelta) -> DataFrame:
     """`sampling_steps` with `frame_length`: the rows that cover the duration, or the usual frame without a step."""
-    length = f"if(step IS NULL, {FRAME_ROWS}, greatest(1, {micros(duration)} div step))"
+    length = f"least(row_count, if(step IS NULL, {FRAME_ROWS}, greatest(1, {micros(duration)} div step)))"
     return with_sql(sampling_steps(df, timelines), {"frame_length": length})
 
 

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetsift.operators.timelines import Timelines, with_sql
+from fleetsift.functions.sql_text import with_sql
+from fleetsift.operators.timelines import Timelines
 
 
 def known_point(column: str, position: str) -> str:

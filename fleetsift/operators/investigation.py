@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import attach, materialize
+from fleetsift.functions.sql_text import aggregates
 from fleetsift.functions.times import period_start
 from fleetsift.operators.scaling import PERCENTILE, TIE, exceeds, moments, z_scores
 from fleetsift.operators.timelines import Timelines
@@ -109,7 +110,7 @@ def container_deviations(flagged: DataFrame, pods: DataFrame) -> DataFrame:
     """The pod readings at flagged moments, each with its distance from its container's normal and its share of CPU."""
     pods = materialize(pods.select(*CONTAINER, "ts", *POD_USAGE))
     readings = materialize(pods.join(flagged.select("node", "ts", "score"), ["node", "ts"]))
-    normals = pods.groupBy(*CONTAINER).agg(*(F.expr(f"{sql} AS {name}") for name, sql in moments(POD_USAGE).items()))
+    normals = pods.groupBy(*CONTAINER).agg(*aggregates(moments(POD_USAGE)))
     totals = readings.groupBy("node", "ts").agg(F.sum("pod_cpu_usage").alias("node_cpu"))
     z = z_scores(POD_USAGE)
     return (

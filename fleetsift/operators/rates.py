@@ -9,8 +9,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetsift.functions.sql_text import with_sql
 from fleetsift.functions.times import MICROS_PER_SECOND, floor_to, from_micros, micros, period_number, to_micros
-from fleetsift.operators.timelines import with_sql
 from fleetsift.schemas import LOOKBACK, SERIES, STEP
 
 BLOCK = timedelta(hours=1)

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.functions.numbers import finite_or_null
+from fleetsift.functions.sql_text import with_sql
 from fleetsift.functions.times import period_start
 from fleetsift.operators.fill import fill_missing
-from fleetsift.operators.timelines import Timelines, with_sql
+from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import NODE_METRICS, POD_METRICS, POD_USAGE, RUN
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetsift.functions.labels import Selector, label_or, series_id, sorted_labels
 from fleetsift.functions.numbers import is_finite
-from fleetsift.functions.times import time_literal
+from fleetsift.functions.times import EPOCH, time_literal
 from fleetsift.operators.reshape import keep_greatest
 from fleetsift.schemas import SERIES
 
@@ -60,6 +60,11 @@ def matching(raw: DataFrame, selectors: Iterable[Selector]) -> DataFrame:
     return raw.where(reduce(or_, (selector.matches() for selector in selectors), F.lit(False)))
 
 
+def latest_time(df: DataFrame) -> datetime:
+    """A table's greatest `ts`, or the epoch if it has none."""
+    return df.agg(F.max("ts")).first()[0] or EPOCH
+
+
 def trailing(df: DataFrame, end: datetime, window: timedelta) -> DataFrame:
     """The rows from `end - window` to `end`, both included. The bounds are literals, so they reach the scan."""
     return df.where(F.col("ts").between(time_literal(end - window), time_literal(end)))
@@ -80,8 +85,10 @@ def widen_labels(raw: DataFrame, names: Sequence[str]) -> DataFrame:
 def label_usage(raw: DataFrame) -> DataFrame:
     """Per metric and label name, how many series have it, leave it empty or lack it, and how many values it takes."""
     series = raw.select("node", "metric", sorted_labels("labels").alias("entries")).distinct()
+    # An inner explode would push a filter into this branch's scan, and the two uses of `series` couldn't share one.
     usage = (
-        series.select("metric", F.inline("entries"))
+        series.select("metric", F.inline_outer("entries"))
+        .where("key IS NOT NULL")
         .groupBy("metric", F.col("key").alias("label_name"))
         .agg(
             F.count("*").alias("series_with"),

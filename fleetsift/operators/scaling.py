@@ -3,11 +3,12 @@
 MLlib's scalers fit one model per table rather than per timeline, use the sample deviation, and map a constant to 0.5.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetsift.operators.timelines import Timelines, with_sql
+from fleetsift.functions.sql_text import with_sql
+from fleetsift.operators.timelines import Timelines
 
 PERCENTILE = 95
 # Scores that differ by less than this are equal but for rounding.
@@ -27,8 +28,8 @@ def moments(columns: Sequence[str]) -> dict[str, str]:
 
 
 def z_score(value: str, mean: str, sigma: str) -> str:
-    """SQL for a value's distance from the mean in deviations: 0 if its column is constant, null if it is null."""
-    return f"if({value} IS NOT NULL AND {is_constant(mean, sigma)}, 0, ({value} - {mean}) / {sigma})"
+    """SQL for a value's distance from the mean in deviations; 0 if its column is constant or its moments overflow."""
+    return f"if({value} IS NOT NULL AND {is_constant(mean, sigma)}, 0, nanvl(({value} - {mean}) / {sigma}, 0))"
 
 
 def z_scores(columns: Sequence[str]) -> dict[str, str]:
@@ -37,20 +38,10 @@ def z_scores(columns: Sequence[str]) -> dict[str, str]:
 
 
 def extremes(columns: Sequence[str]) -> dict[str, str]:
-    """The aggregates that `unit_scores` needs."""
+    """The aggregates that `blend` needs."""
     return {f"{c}__min": f"min({c})" for c in columns} | {f"{c}__max": f"max({c})" for c in columns}
 
 
-def unit_scores(columns: Sequence[str]) -> dict[str, str]:
-    """SQL for each column scaled so that its extremes are 0 and 1; 0 if they tie."""
-    return {c: f"if({c}__max - {c}__min < {TIE}, 0, ({c} - {c}__min) / ({c}__max - {c}__min))" for c in columns}
-
-
-def mean_of(columns: Sequence[str]) -> str:
-    """SQL for the plain mean of some columns."""
-    return f"({' + '.join(columns)}) / {len(columns)}"
-
-
 def exceeds(score: str, threshold: str, tie: float = TIE) -> str:
     """SQL that tells whether a score is strictly above a threshold, and by no less than `tie`."""
     return f"({score} > {threshold} AND {score} - {threshold} >= {tie}D)"
@@ -58,23 +49,20 @@ def exceeds(score: str, threshold: str, tie: float = TIE) -> str:
 
 def standardize(df: DataFrame, timelines: Timelines, columns: Sequence[str]) -> DataFrame:
     """Give each column mean 0 and population deviation 1 within each timeline."""
-    return _rescale(df, timelines, moments(columns), z_scores(columns))
-
-
-def scale_to_unit(df: DataFrame, timelines: Timelines, columns: Sequence[str]) -> DataFrame:
-    """Scale each column to [0, 1] within each timeline."""
-    return _rescale(df, timelines, extremes(columns), unit_scores(columns))
+    z = z_scores(columns)
+    return timelines.with_totals(df, moments(columns)).selectExpr(*(f"{z.get(c, c)} AS {c}" for c in df.columns))
 
 
-def _rescale(df: DataFrame, timelines: Timelines, totals: Mapping[str, str], scaled: Mapping[str, str]) -> DataFrame:
-    columns = (f"{scaled[column]} AS {column}" if column in scaled else column for column in df.columns)
-    return timelines.with_totals(df, totals).selectExpr(*columns)
+def blend(df: DataFrame, scores: Sequence[str]) -> DataFrame:
+    """Scale each score so that its `extremes`, which `df` must hold, become 0 and 1, and add their mean as `score`."""
+    scaled = {c: f"if({c}__max - {c}__min < {TIE}, 0, ({c} - {c}__min) / ({c}__max - {c}__min))" for c in scores}
+    return with_sql(with_sql(df, scaled), {"score": f"({' + '.join(scores)}) / {len(scores)}"})
 
 
 def blend_and_flag(
     df: DataFrame, timelines: Timelines, scores: Sequence[str], percentile: float = PERCENTILE, tie: float = 0.0
 ) -> DataFrame:
-    """Scale the scores to [0, 1], and add their mean `score`, its percentile `threshold` and `is_anomaly`."""
-    blended = with_sql(scale_to_unit(df, timelines, scores), {"score": mean_of(scores)})
+    """`blend` the scores within each timeline, and add the percentile `threshold` of the result and `is_anomaly`."""
+    blended = blend(timelines.with_totals(df, extremes(scores)), scores)
     judged = timelines.with_percentiles(blended, {"threshold": ("score", percentile)})
     return with_sql(judged, {"is_anomaly": exceeds("score", "threshold", tie)})

@@ -5,8 +5,7 @@ way to work on it, but puts all of it into one task. `Timelines` therefore measu
 timeline is too long, windows run over time slices instead, and one summary row per slice carries positions and
 values across the edges. Both ways give the same results, so the operators built on this class needn't care.
 
-Expressions are passed as SQL text: feature tables have dozens of columns, and building each from `Column`
-objects costs hundreds of calls into the JVM.
+Expressions are passed as SQL text.
 """
 
 import math
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import attach, materialize, max_group_rows
+from fleetsift.functions.sql_text import aggregates, with_sql
 from fleetsift.functions.times import micros, period_number, to_micros
 from fleetsift.operators.percentiles import exact_percentiles
 
@@ -27,11 +27,6 @@ _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ROWS_PER_PARTITION = 250_000
 
 
-def with_sql(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add or replace columns that are given as SQL text."""
-    return df.withColumns({name: F.expr(sql) for name, sql in columns.items()})
-
-
 def _over(partition: Sequence[str], order: str, frame: str = "") -> str:
     return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {frame})"
 
@@ -146,7 +141,7 @@ class Timelines:
         keys = ", ".join(self.keys)
         if not self.is_sliced:
             return with_sql(df, columns(f"PARTITION BY {keys}"))
-        size = max_group_rows(df.sparkSession)
+        size = max(2, max_group_rows(df.sparkSession) // 4)
         own_block = f"sample_index div {size}"
         blocks = f"explode(sequence({own_block}, (sample_index + {frame_rows} - 1) div {size}))"
         framed = with_sql(with_sql(df, {"_block": blocks}), columns(f"PARTITION BY {keys}, _block"))
@@ -158,8 +153,7 @@ class Timelines:
             over = f"OVER (PARTITION BY {', '.join(self.keys)})"
             return with_sql(df, {name: f"{sql} {over}" for name, sql in totals.items()})
         rows = materialize(df)
-        facts = rows.groupBy(*self.keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
-        return attach(rows, facts, self.keys)
+        return attach(rows, rows.groupBy(*self.keys).agg(*aggregates(totals)), self.keys)
 
     def with_percentiles(self, df: DataFrame, wanted: Mapping[str, tuple[str, float]]) -> DataFrame:
         """Add exact percentiles over the whole timeline. `wanted` maps each new name to a column and a percentile."""
@@ -170,13 +164,11 @@ class Timelines:
         columns, percents = (sorted(set(part)) for part in zip(*wanted.values()))
         values = rows.unpivot(list(self.keys), columns, "_column", "_value")
         found = exact_percentiles(values, [*self.keys, "_column"], "_value", percents)
-        facts = found.groupBy(*self.keys).agg(
-            *(
-                F.expr(f"max(threshold) FILTER (WHERE _column = '{column}' AND percentile = {percent}) AS {name}")
-                for name, (column, percent) in wanted.items()
-            )
-        )
-        return attach(rows, facts, self.keys, "left")
+        picks = {
+            name: f"max(threshold) FILTER (WHERE _column = '{column}' AND percentile = {percent})"
+            for name, (column, percent) in wanted.items()
+        }
+        return attach(rows, found.groupBy(*self.keys).agg(*aggregates(picks)), self.keys, "left")
 
     def _sliced(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows with their slice, stored because both they and their summaries are needed."""

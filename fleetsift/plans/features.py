@@ -7,52 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetsift.cluster import job_folder, materialize
 from fleetsift.operators.features import NODE_FEATURES, POD_FEATURES
-from fleetsift.operators.rollup import HISTORY_METRICS, complete_timelines, fleet_totals, join_pod_sums
+from fleetsift.operators.rollup import HISTORY_METRICS
 from fleetsift.operators.scaling import is_constant, standardize
-from fleetsift.operators.timelines import Timelines
-from fleetsift.schemas import CONTAINER, NODE, POD_USAGE, STEP
+from fleetsift.plans.inputs import container_timelines, fleet_timeline, node_timelines, require_rows
+from fleetsift.schemas import STEP
 from fleetsift.sources.stored_table import publish
-from fleetsift.sources.tables import node_readings, pod_readings, read_table
-
-
-def require_rows(timelines: Timelines) -> None:
-    """Stop early if there is nothing to standardize or to fit a model to."""
-    if timelines.rows == 0:
-        raise ValueError("The input has no readings, so there are no rows to look for anomalies in.")
-
-
-def node_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Timelines]:
-    """Every node's readings beside the sums of its pods, not yet filled."""
-    tables = (read_table(spark, data_dir, name) for name in ("node_metrics", "pod_metrics"))
-    joined = join_pod_sums(node_readings(spark, data_dir), pod_readings(spark, data_dir), NODE)
-    return joined, Timelines.measure(NODE, *tables)
-
-
-def node_timelines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Timelines]:
-    """One numbered, gap-free timeline per node."""
-    joined, timelines = node_history(spark, data_dir)
-    return complete_timelines(joined, timelines), timelines
-
-
-def node_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Timelines]:
-    """Every node's standardized feature vectors."""
-    filled, timelines = node_timelines(spark, data_dir)
-    return NODE_FEATURES.vectors(filled, timelines), timelines
-
-
-def container_timelines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Timelines]:
-    """One numbered, gap-free timeline per container."""
-    timelines = Timelines.measure(CONTAINER, read_table(spark, data_dir, "pod_metrics"))
-    usage = pod_readings(spark, data_dir).select(*CONTAINER, "ts", *POD_USAGE)
-    return complete_timelines(usage, timelines, POD_USAGE), timelines
-
-
-def fleet_timeline(spark: SparkSession, data_dir: str, step: timedelta = STEP) -> tuple[DataFrame, Timelines]:
-    """The whole fleet as a single numbered, gap-free timeline, whose key is the column `scope`."""
-    totals = fleet_totals(node_readings(spark, data_dir), pod_readings(spark, data_dir), step)
-    totals = materialize(totals.withColumn("scope", F.lit("fleet")))
-    timelines = Timelines.measure(["scope"], totals)
-    return complete_timelines(totals, timelines), timelines
 
 
 def combined_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def infer_step(spark: SparkSession, data_dir: str, duration: timedelta = LOOKBAC
         "node",
         "row_count",
         *(f"{gap} / {MICROS_PER_SECOND} AS {gap}_seconds" for gap in ("min_gap", "max_gap", "step")),
-        "least(frame_length, row_count) AS window_steps",
+        "frame_length AS window_steps",
     )
 
 

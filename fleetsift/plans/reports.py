@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetsift.cluster import job_folder, materialize
 from fleetsift.detectors.ensemble import DETECTORS, VERDICT
+from fleetsift.functions.sql_text import with_sql
 from fleetsift.operators import investigation
 from fleetsift.operators.features import NODE_FEATURES
 from fleetsift.operators.scaling import PERCENTILE, TIE, blend_and_flag, standardize
-from fleetsift.operators.timelines import Timelines, with_sql
-from fleetsift.plans.features import node_timelines, node_vectors
-from fleetsift.plans.models import saved_models
+from fleetsift.operators.timelines import Timelines
+from fleetsift.plans.inputs import node_timelines, node_vectors, saved_models
 from fleetsift.schemas import NODE
 from fleetsift.sources.exports import read_index_files, write_index_files
 from fleetsift.sources.tables import pod_readings

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetsift.cluster import job_folder
 from fleetsift.functions.labels import Selector, sorted_labels
-from fleetsift.functions.times import EPOCH, period_start
+from fleetsift.functions.times import period_start
 from fleetsift.operators.metrics import evaluate_metrics, standard
 from fleetsift.operators.rates import counter_increases, counter_rates, gauge_values
 from fleetsift.operators.samples import (
@@ -20,6 +20,7 @@ from fleetsift.operators.samples import (
     invalid_samples,
     is_counter,
     label_usage,
+    latest_time,
     matching,
     trailing,
     valid_samples,
@@ -40,11 +41,6 @@ _DELIVERY = ["sample_id", "node", "metric", "ts"]
 _SKETCH_BITS = 15
 
 
-def latest_sample_time(spark: SparkSession, data_dir: str) -> datetime:
-    """The greatest time in `raw_samples`, or the epoch if there is none."""
-    return read_table(spark, data_dir, "raw_samples").agg(F.max("ts")).first()[0] or EPOCH
-
-
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, "raw_samples")
 
@@ -73,7 +69,7 @@ def archive_samples(spark: SparkSession, data_dir: str, output_dir: str | None =
     write(invalid_samples(raw).withColumn("day", F.col("received_at").cast("date")), "invalid_samples", "day")
     write(dedup_samples(spark, data_dir).withColumn("day", F.col("ts").cast("date")), "archive", "day", "metric")
 
-    archive = spark.read.schema(f"{SAMPLE_SCHEMA}, day date").parquet(f"{folder}/archive")
+    archive = spark.read.schema(f"{SAMPLE_SCHEMA}, day date").parquet(f"{folder}/archive").fillna("", ["metric"])
     day = ["node", "metric", "day"]
     stored = archive.groupBy(*day).agg(F.count("*").alias("stored"), F.min("ts").alias("first"), F.max("ts").alias("last"))
     received = raw.withColumn("day", F.col("ts").cast("date")).groupBy(*day)
@@ -101,7 +97,7 @@ def select_trailing_hour(
     selectors: Sequence[Selector] = USAGE_SELECTORS,
 ) -> DataFrame:
     """The samples of the selected series in a window that ends at the latest sample, unless `end` is given."""
-    recent = trailing(_raw(spark, data_dir), end or latest_sample_time(spark, data_dir), window)
+    recent = trailing(_raw(spark, data_dir), end or latest_time(read_table(spark, data_dir, "raw_samples")), window)
     return identified(matching(recent, selectors)).distinct().select("sample_id", *SERIES, "ts", "value")
 
 

@@ -12,6 +12,8 @@ POD = ("node", "namespace", "pod")
 CONTAINER = (*POD, "container")
 SERIES = ("node", "metric", "series_id")
 RUN = ("run_id", "node")
+# The node name of a run that covers the series of all nodes at once.
+ALL_NODES = "(all)"
 
 # Collector defaults: spacing of the grid, span of one run, and how far back a rate or a gauge looks.
 STEP = timedelta(seconds=15)

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from fleetsift.functions.csv_text import quote
 from fleetsift.functions.labels import labels_of
-from fleetsift.functions.times import from_micros
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import NODE, NODE_METRICS, POD_METRICS, RUN, doubles
-from fleetsift.sources.metric_files import TIME_COLUMN
+from fleetsift.sources.metric_files import TIME_COLUMN, file_columns
 
 # About five years of one node at the collector's step.
 MAX_FILE_ROWS = 10_000_000
@@ -117,13 +116,8 @@ def _lines(rows: DataFrame, kind: str, metrics: Sequence[str], names: list[Colum
 def load_run_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that `write_run_files` left in a folder, in the shape of the `metric_files` table."""
     files = spark.read.schema("value string, kind string, run string").text(folder, wholetext=True)
-    return files.select(
-        _key_in("run").cast("bigint").alias("run_id"),
-        _key_in("run", 1).alias("node"),
-        "kind",
-        from_micros(F.unix_micros("_metadata.file_modification_time")).alias("written_at"),
-        F.col("value").alias("csv_text"),
-    )
+    run = _key_in("run").cast("bigint").alias("run_id"), _key_in("run", 1).alias("node")
+    return files.select(*run, "kind", *file_columns())
 
 
 def write_index_files(verdicts: DataFrame, timelines: Timelines, folder: str) -> None:

@@ -19,13 +19,11 @@ from fleetsift.cluster import materialize
 from fleetsift.functions.labels import Selector
 from fleetsift.functions.times import period_number
 from fleetsift.operators.metrics import STANDARD_METRICS, Metric
-from fleetsift.schemas import LOOKBACK, STEP, TABLES
+from fleetsift.schemas import ALL_NODES, LOOKBACK, STEP, TABLES
 from fleetsift.sources.stored_table import StoredTable, by_time
 
 RANGE_ENDPOINT = "/api/v1/query_range"
 TIMEOUT = timedelta(seconds=60)
-# The node name of a run that asks for the series of all nodes at once.
-ALL_NODES = "*"
 
 # Takes requests and returns them with `http_status` and `body`.
 AnswerSource = Callable[[DataFrame], DataFrame]

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import join_stored, materialize
+from fleetsift.functions.sql_text import with_sql
 from fleetsift.operators.features import FRAME_ROWS
-from fleetsift.operators.timelines import Timelines, with_sql
+from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import NODE
 from fleetsift.sources.stored_table import StoredTable
 

@@ -1,17 +1,16 @@
 """Score arriving readings against frozen models, scalers and thresholds."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetsift.cluster import job_folder, join_stored
 from fleetsift.detectors.ensemble import DETECTORS, SavedModels
+from fleetsift.functions.sql_text import with_sql
 from fleetsift.operators.features import FRAME_ROWS, NODE_FEATURES
 from fleetsift.operators.fill import fill_forward
 from fleetsift.operators.rollup import HISTORY_METRICS
-from fleetsift.operators.scaling import PERCENTILE, exceeds, extremes, mean_of, moments, unit_scores, z_scores
-from fleetsift.operators.timelines import Timelines, with_sql
-from fleetsift.plans.features import node_timelines
-from fleetsift.plans.models import saved_models
+from fleetsift.operators.scaling import PERCENTILE, blend, blend_and_flag, exceeds, extremes, moments, z_score, z_scores
+from fleetsift.operators.timelines import Timelines
+from fleetsift.plans.inputs import node_timelines, saved_models
 from fleetsift.schemas import NODE
 from fleetsift.sources import folders
 from fleetsift.sources.stored_table import StoredTable, by_time, publish
@@ -31,16 +30,11 @@ def freeze(filled: DataFrame, timelines: Timelines, models: SavedModels, folder:
     scaler = f"if(sample_index = 0, array({', '.join(moments(names))}), NULL) AS scaler"
     vector = f"array({', '.join(z_scores(names).values())}) AS features"
     scored = models.score(features.selectExpr("node", "ts", "sample_index", scaler, vector), timelines).drop("features")
-    blended = _blend(timelines.with_totals(scored, ranges))
-    judged = timelines.with_percentiles(blended, {"threshold": ("score", percentile)})
+    judged = blend_and_flag(scored, timelines, DETECTORS, percentile)
     publish(judged.where("sample_index = 0").select("node", "scaler", *ranges, "threshold"), f"{folder}/calibration")
     folders.publish_text(filled.sparkSession, folder, "complete", "")
 
 
-def _blend(scored: DataFrame) -> DataFrame:
-    return with_sql(with_sql(scored, unit_scores(DETECTORS)), {"score": mean_of(DETECTORS)})
-
-
 class LiveScores:
     """Keeps the score of every row with a full frame behind it in `scores`, and the flagged ones in `alerts`.
 
@@ -69,7 +63,8 @@ class LiveScores:
         rows = NODE_FEATURES.assemble(features.where(f"sample_index >= {FRAME_ROWS - 1}"))
         vector = f"transform(features, (x, i) -> {z_score('x', 'scaler[i]', f'scaler[i + {len(NODE_FEATURES.names)}]')})"
         vectors = with_sql(join_stored(rows, self.calibration, NODE), {"features": vector}).drop("scaler")
-        return with_sql(_blend(self.models.score(vectors, timelines)), {"is_anomaly": exceeds("score", "threshold")})
+        blended = blend(self.models.score(vectors, timelines), DETECTORS)
+        return with_sql(blended, {"is_anomaly": exceeds("score", "threshold")})
 
 
 def stream_score_anomalies(

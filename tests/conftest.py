@@ -1,22 +1,29 @@
-"""The shared Spark session and the folders with sample tables."""
+"""The shared Spark session and the folders with input tables."""
 
 import os
+from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+
+from fleetsift.schemas import TABLES
+from fleetsift.session import session_builder
+from fleetsift.sources import folders
+from tests import odd_rows
+from tests.helpers import add_file
 
 
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving time shows up any arithmetic that passes through the session's zone.
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "2")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -38,6 +45,25 @@ def configure(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Make a job fail once, just before it publishes a change in a folder whose path holds the given text."""
+    publish_text = folders.publish_text
+
+    def arm(text, after=0):
+        countdown = count(after, -1)
+
+        def publish_or_stop(spark, folder, *rest):
+            if text in folder and next(countdown) == 0:
+                raise RuntimeError("stopped on purpose")
+            publish_text(spark, folder, *rest)
+
+        monkeypatch.setattr(folders, "publish_text", publish_or_stop)
+        return pytest.raises(Exception, match="stopped on purpose")
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -46,3 +72,23 @@ def small_data():
 @pytest.fixture(scope="session")
 def medium_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(small_data, tmp_path_factory):
+    """The small sample tables with awkward rows added."""
+    folder = tmp_path_factory.mktemp("odd")
+    for name in TABLES:
+        add_file(folder, name, pq.read_table(f"{small_data}/{name}.parquet"))
+    for name, rows in odd_rows.TABLES.items():
+        add_file(folder, name, rows())
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_data(small_data, tmp_path_factory):
+    """The saved models, and no rows in any other table."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        add_file(folder, name, pq.read_table(f"{small_data}/{name}.parquet") if name.startswith("saved") else [])
+    return str(folder)

@@ -69,5 +69,17 @@ def rank_correlation(a, b) -> float:
     return np.corrcoef(pd.Series(np.asarray(a)).rank(), pd.Series(np.asarray(b)).rank())[0, 1]
 
 
+def frame(df: DataFrame, *order: str) -> pd.DataFrame:
+    """A result in pandas, by default sorted by node and time."""
+    return df.toArrow().to_pandas().sort_values(list(order or ("node", "ts")), ignore_index=True)
+
+
+def file_texts(folder) -> dict[str, str]:
+    """The content of the one data file in each subfolder."""
+    files = sorted(Path(folder).rglob("part-*"))
+    assert len({file.parent for file in files}) == len(files)
+    return {str(file.parent.relative_to(folder)): file.read_text() for file in files}
+
+
 def column(df: DataFrame, name: str, order: str = "ts") -> list:
     return [row[name] for row in df.orderBy(order).collect()]
