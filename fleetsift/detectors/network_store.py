@@ -58,7 +58,7 @@ class NetworkStore:
             return table.read()
         except _STORAGE_ERRORS as error:
             _log.warning("Can't use the saved networks in %s: %s", self.folder, error)
-        return no_rows(self.spark, StructType.fromDDL(self._schema)) if initial is None else current_saves(initial, self.keys)
+        return no_rows(self.spark, self._schema) if initial is None else current_saves(initial, self.keys)
 
     def networks(self, saves: DataFrame | None = None) -> DataFrame:
         """The intact networks among the saves, in the form that scoring takes."""

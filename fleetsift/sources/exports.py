@@ -13,7 +13,9 @@ from fleetsift.functions.csv_text import quote
 from fleetsift.functions.labels import labels_of
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import NODE, NODE_METRICS, POD_METRICS, RUN, doubles
-from fleetsift.sources.metric_files import TIME_COLUMN, file_columns
+from fleetsift.sources.folders import list_names
+from fleetsift.sources.metric_files import TIME_COLUMN, modification_time
+from fleetsift.sources.stored_table import no_rows
 
 # About five years of one node at the collector's step.
 MAX_FILE_ROWS = 10_000_000
@@ -41,6 +43,14 @@ def _replacing(rows: DataFrame, *folders: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders)
 
 
+def _whole_files(spark: SparkSession, folder: str, layout: str) -> DataFrame:
+    """Each file's text as `value`, beside its folder names. Spark finds those columns only if there is a subfolder."""
+    schema = f"value string, {layout}"
+    if not list_names(spark, folder):
+        return no_rows(spark, f"{schema}, written_at timestamp_ntz")
+    return spark.read.schema(schema).text(folder, wholetext=True).withColumn("written_at", modification_time())
+
+
 def _cells(metrics: Sequence[str]) -> list[Column]:
     return [F.expr(f"nanvl({metric}, NULL) AS {metric}") for metric in metrics]
 
@@ -115,9 +125,9 @@ def _lines(rows: DataFrame, kind: str, metrics: Sequence[str], names: list[Colum
 
 def load_run_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that `write_run_files` left in a folder, in the shape of the `metric_files` table."""
-    files = spark.read.schema("value string, kind string, run string").text(folder, wholetext=True)
+    files = _whole_files(spark, folder, "kind string, run string")
     run = _key_in("run").cast("bigint").alias("run_id"), _key_in("run", 1).alias("node")
-    return files.select(*run, "kind", *file_columns())
+    return files.select(*run, "kind", "written_at", F.col("value").alias("csv_text"))
 
 
 def write_index_files(verdicts: DataFrame, timelines: Timelines, folder: str) -> None:
@@ -131,7 +141,7 @@ def write_index_files(verdicts: DataFrame, timelines: Timelines, folder: str) ->
 
 def read_index_files(wanted: DataFrame, folder: str) -> DataFrame:
     """Add `file_text`, the whole index file, to a table of timeline keys."""
-    files = wanted.sparkSession.read.schema("value string, timeline string").text(folder, wholetext=True)
+    files = _whole_files(wanted.sparkSession, folder, "timeline string")
     named = wanted.withColumn("timeline", _folder_name(wanted.columns))
     # Spark yields no row for an empty file.
     found = named.join(files.fillna("", ["timeline"]), "timeline", "left")

@@ -75,7 +75,7 @@ class StoredTable:
         wanted = self.partitions if partitions is None else self.partitions.intersection(partitions)
         paths = [f"{self.folder}/{path}" for number in wanted for path in self._state["folders"][str(number)]]
         if not paths:
-            return no_rows(self.spark, self.schema)
+            return no_rows(self.spark, self._state["schema"])
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -130,10 +130,9 @@ class StoredTable:
         return [f"{self.folder}/{path}" for path in written if path not in used]
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS blank) LIMIT 0")
 
 
 def publish(rows: DataFrame, folder: str) -> DataFrame:

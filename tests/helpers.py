@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetsift.plans.models_sql import NODE_VECTORS
 from fleetsift.schemas import TABLES
 
 # Clocks in the tests' session zone skip the hour that starts ten minutes later.
@@ -49,6 +50,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 cached_sql = lru_cache(maxsize=None)(run_sql)
 
 
+def node_matrices(data_dir: str) -> dict[str, np.ndarray]:
+    """Each node's standardized vectors in time order, worked out without Spark."""
+    vectors = cached_sql(NODE_VECTORS, data_dir).to_pandas().sort_values("ts")
+    return {node: np.stack(rows.x) for node, rows in vectors.groupby("node")}
+
+
 def assert_same_rows(actual, expected, absolute: float = 1e-9) -> None:
     """Equal names, types and rows in any order. Doubles may differ by rounding; the other columns must be a key."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
