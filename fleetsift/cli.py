@@ -7,12 +7,13 @@ from datetime import datetime, timedelta
 from types import UnionType
 from typing import get_args, get_origin
 
-from fleetsift.plans import collector, detection, features, history, models, reports, run_files, samples
+from fleetsift.cluster import discarding_intermediates
+from fleetsift.plans import backfill, collector, detection, features, history, models, reports, run_files, samples
 from fleetsift.session import session_builder
 from fleetsift.streaming import readings, runs, scoring
 from fleetsift.streaming import samples as sample_streams
 
-_MODULES = (samples, collector, run_files, history, features, models, detection, reports)
+_MODULES = (samples, collector, run_files, history, features, models, detection, backfill, reports)
 _STREAM_MODULES = (sample_streams, readings, scoring, runs)
 # How each type of parameter is read from text, and what the help calls it.
 _READERS = {
@@ -61,7 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, function in jobs().items():
         command = commands.add_parser(name, help=function.__doc__.splitlines()[0], description=function.__doc__)
         command.set_defaults(job=function)
-        command.add_argument("--result", metavar="FOLDER", help="write the result there as Parquet instead of showing it")
+        command.add_argument("--result", metavar="FOLDER", help="write the result as Parquet instead of showing it")
         for parameter in inspect.signature(function).parameters.values():
             if option := _option(parameter):
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
@@ -72,8 +73,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the chosen job, and write its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result")
-    result = job(session_builder().getOrCreate(), **options)
-    if result_dir:
-        result.write.parquet(result_dir)
-    else:
-        result.show()
+    spark = session_builder().getOrCreate()
+    with discarding_intermediates(spark):
+        result = job(spark, **options)
+        if result_dir:
+            result.write.parquet(result_dir)
+        else:
+            result.show()

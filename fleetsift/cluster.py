@@ -1,15 +1,22 @@
 """What jobs need from the cluster: a shared folder, size limits, and joins that respect those limits."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetsift.sources.folders import resolve
+
 MAX_GROUP_ROWS = "spark.fleetsift.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.fleetsift.maxBroadcastBytes"
 
+# Per thread, the folders made in each open `discarding_intermediates` block.
+_intermediates: dict[int, list[list[str]]] = {}
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one timeline that a task takes at once; longer timelines are split."""
@@ -44,10 +51,28 @@ def materialize(df: DataFrame) -> DataFrame:
     instead of an estimate that every join of an iterative job multiplies.
     """
     path = job_folder(df.sparkSession, None)
+    if blocks := _intermediates.get(threading.get_ident()):
+        blocks[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that `materialize` created within, and nothing else.
+
+    Use it around work whose results are written out; a DataFrame that reads those folders is useless afterwards.
+    """
+    blocks = _intermediates.setdefault(threading.get_ident(), [])
+    blocks.append([])
+    try:
+        yield
+    finally:
+        for path in blocks.pop():
+            file_system, folder = resolve(spark, path)
+            file_system.delete(folder, True)
+
+
 def file_bytes(table: DataFrame) -> int:
     """The size of the files that a freshly read table comes from. Spark knows it from listing them."""
     return table._jdf.queryExecution().analyzed().stats().sizeInBytes()

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import materialize
-from fleetsift.detectors.base import Detector, extended, matrix, per_shard, steady, sum_over_model, with_keys
+from fleetsift.detectors.arrays import extended, matrix, steady, with_keys
+from fleetsift.detectors.base import Detector
+from fleetsift.detectors.sharding import per_shard, sum_over_model
 from fleetsift.schemas import LAYERS
 
 # The start of a timeline is trained on; the rest is held out.

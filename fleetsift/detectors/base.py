@@ -1,117 +1,19 @@
-"""What the detectors have in common, and the ways in which a model reaches the rows that it scores."""
+"""What the three detectors have in common."""
 
-import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from fleetsift.cluster import materialize, max_broadcast_bytes, max_group_rows
+from fleetsift.detectors.arrays import extended, matrix
+from fleetsift.detectors.sharding import per_shard
 from fleetsift.schemas import doubles
 
 SEED = 42
-# The rows of a large population that one task trains on or scores at a time.
-_SHARD_ROWS = 8192
-
-
-def matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors as the rows of a matrix, without the features that are null throughout."""
-    if isinstance(features, pa.ChunkedArray):
-        features = features.combine_chunks()
-    return features.flatten().drop_null().to_numpy().reshape(len(features), -1)
-
-
-def list_array(rows: np.ndarray) -> pa.Array:
-    """The rows of a matrix as an Arrow column of arrays."""
-    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
-
-
-def steady(x: np.ndarray) -> np.ndarray:
-    """Vectors without their last digits, which depend on the order of upstream sums and could sway a random fit."""
-    return np.round(x, 6)
-
-
-def with_keys(table: pa.Table, keys: Sequence[str], group: pa.Table) -> pa.Table:
-    """A group's output with that group's key columns in front."""
-    for position, key in enumerate(keys):
-        table = table.add_column(position, key, pa.repeat(group[key][0], len(table)))
-    return table
-
-
-def extended(df: DataFrame, keep: Sequence[str], more: str) -> StructType:
-    """A schema of some of a table's columns followed by further ones."""
-    return StructType([*(df.schema[name] for name in keep), *StructType.fromDDL(more)])
-
-
-def into_shards(rows: DataFrame, identity: Sequence[str], seed: int = SEED) -> DataFrame:
-    """Deal rows out to shards of bounded size, at random but repeatably.
-
-    The rows need a column `population`, the number of rows that share their model. They gain `draw`, a uniform number
-    in [0, 1) that depends only on the seed and the identity columns, their `shard`, and the number of `shards`.
-    """
-    size = min(_SHARD_ROWS, max_group_rows(rows.sparkSession))
-    draw = f"shiftrightunsigned(xxhash64({', '.join(identity)}, {seed}), 11) / {2**53}"
-    rows = rows.selectExpr("*", f"{draw} AS draw", f"ceil(population / {size}) AS shards")
-    return rows.selectExpr("*", "floor(draw * shards) AS shard")
-
-
-def grouped(df: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group a table under fresh column identities, so that it can be cogrouped with a table derived from it."""
-    return df.selectExpr(*(f"{column} AS {column}" for column in df.columns)).groupBy(*keys)
-
-
-def by_shard(df: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group by shard, in partitions that Spark won't merge: the work on a shard is far greater than its size."""
-    spark = df.sparkSession
-    tasks = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return grouped(df.repartition(tasks, *keys, "shard"), [*keys, "shard"])
-
-
-def per_shard(
-    rows: DataFrame,
-    models: DataFrame,
-    keys: Sequence[str],
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType,
-) -> DataFrame:
-    """Call `work` with the rows of each shard and a copy of its key's model, which must be of bounded size."""
-    sizes = rows.groupBy(*keys).agg(F.max("shards").alias("shards"))
-    copies = models.join(sizes, list(keys)).withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-    return by_shard(rows, keys).cogroup(by_shard(copies, keys)).applyInArrow(work, schema)
-
-
-def sum_over_model(
-    vectors: DataFrame, model: DataFrame, term: Callable[[pa.Table, np.ndarray], np.ndarray], name: str
-) -> DataFrame:
-    """Add a column that sums a term over the rows of one fleet-wide model, such as its trees. Nothing is shuffled.
-
-    The model is measured first. If it is too large to broadcast, it is sent in parts, with one pass for each.
-    """
-    spark = vectors.sparkSession
-    size = model.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    if size is None:
-        raise ValueError(f"Can't compute {name}: the model has no rows.")
-    parts = math.ceil(size / max_broadcast_bytes(spark))
-    scored = vectors.withColumn(name, F.lit(0.0))
-    for part in range(parts):
-        rows = model.where(F.pmod(F.xxhash64(*model.columns), F.lit(parts)) == part) if parts > 1 else model
-        evaluate = _broadcast_udf(spark.sparkContext.broadcast(rows.toArrow()), term)
-        scored = (materialize(scored) if part else scored).withColumn(name, F.col(name) + evaluate("features"))
-    return scored
-
-
-def _broadcast_udf(shared, term: Callable[[pa.Table, np.ndarray], np.ndarray]):
-    @F.arrow_udf("double")
-    def evaluate(features: pa.Array) -> pa.Array:
-        return pa.array(term(shared.value, matrix(features)) if len(shared.value) else np.zeros(len(features)))
-
-    return evaluate
 
 
 @dataclass(frozen=True, kw_only=True)

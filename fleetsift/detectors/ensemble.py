@@ -20,8 +20,8 @@ from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import doubles
 
 DETECTORS = (IsolationForest.name, Autoencoder.name, OneClassSvm.name)
-VERDICT = ("sample_index", *DETECTORS, "score", "threshold", "is_anomaly")
-VERDICT_SCHEMA = f"sample_index bigint, {doubles(*DETECTORS, 'score', 'threshold')}, is_anomaly boolean"
+SCORE_COLUMNS = ("sample_index", *DETECTORS, "score", "threshold", "is_anomaly")
+SCORE_SCHEMA = f"sample_index bigint, {doubles(*DETECTORS, 'score', 'threshold')}, is_anomaly boolean"
 
 
 def detect(
@@ -38,8 +38,8 @@ def detect(
     autoencoder = Autoencoder(seed=seed)
     detectors = IsolationForest(seed=seed), autoencoder, OneClassSvm()
     scores, trained = fit_and_score(vectors, timelines, detectors, None if networks is None else autoencoder, networks)
-    judged = blend_and_flag(scores, timelines, DETECTORS, percentile)
-    return Fitted(judged.select(*timelines.keys, "ts", *VERDICT), trained)
+    marked = blend_and_flag(scores, timelines, DETECTORS, percentile)
+    return Fitted(marked.select(*timelines.keys, "ts", *SCORE_COLUMNS), trained)
 
 
 def find_anomalies(

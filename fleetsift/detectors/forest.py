@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsift.detectors.base import Detector, extended, matrix, steady, sum_over_model, with_keys
+from fleetsift.detectors.arrays import extended, matrix, steady, with_keys
+from fleetsift.detectors.base import Detector
+from fleetsift.detectors.sharding import sum_over_model
 from fleetsift.schemas import VERTICES
 
 SAMPLE_ROWS = 256

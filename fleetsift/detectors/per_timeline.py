@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import join_stored, materialize, max_group_rows
-from fleetsift.detectors.base import Detector, extended, grouped, into_shards, matrix
+from fleetsift.detectors.arrays import extended, matrix
+from fleetsift.detectors.base import Detector
+from fleetsift.detectors.sharding import grouped, into_shards
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import doubles
 

@@ -8,7 +8,7 @@ everyone's kernel sums, and repeat until no weight can move from a row with a hi
 short timeline this loop runs within a task. For a long one, the same steps are Spark stages.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
@@ -19,25 +19,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import join_stored, materialize, max_group_rows
-from fleetsift.detectors.base import (
-    Detector,
-    by_shard,
-    extended,
-    list_array,
-    matrix,
-    per_shard,
-    steady,
-    sum_over_model,
-    with_keys,
-)
+from fleetsift.detectors.arrays import extended, list_array, matrix, steady, with_keys
+from fleetsift.detectors.base import Detector
+from fleetsift.detectors.sharding import by_shard, per_shard, sum_over_model
 
 # Rows that may gain weight in one step, and as many that may lose some. Up to this number, Spark picks the top rows of
 # a window before it shuffles.
 _WORKING_ROWS = 1000
 # How far kernel sums on the boundary may differ at the end, relative to their size.
 _TOLERANCE = 1e-4
+_SHARDED_TOLERANCE = 1e-3
 _PRECISE_STEPS = 10_000
 _NEGLIGIBLE_WEIGHT = 1e-7
+# Keeps the projection solvable when landmarks nearly coincide.
+_RIDGE = 1e-6
 # Kernel values that are computed at once.
 _KERNEL_CELLS = 1 << 17
 _SQUARED_NORM = "aggregate(array_compact(features), 0D, (total, x) -> total + x * x)"
@@ -57,6 +52,7 @@ class OneClassSvm(Detector):
 
     def fit(self, x: np.ndarray, gamma: float | None = None) -> pa.Table:
         gamma = gamma or 1 / max(1, x.any(axis=0).sum())
+        # The rows furthest from the centre get weight first, as they are the likeliest to keep it.
         x = x[np.argsort(-np.square(x).sum(axis=1), kind="stable")]
         alpha, sums = np.zeros((2, len(x)))
         while True:
@@ -97,30 +93,16 @@ class OneClassSvm(Detector):
         whole. That sum is projected onto a few of its support vectors (Williams and Seeger, NIPS 2000). Given those,
         the best `rho` is the `nu`-quantile of the rows' kernel sums, which is averaged over the shards.
         """
-        spread = rows.selectExpr(
-            f"avg({_SQUARED_NORM}) - pow(avg(aggregate(features, 0D, (total, x) -> total + x)), 2) / max(size(features))"
-        ).first()[0]
-        gamma = 1 / spread if spread > 0 else 1.0
+        rows = rows.select("shard", "draw", "features")
+        gamma = _variance_scaled_gamma(rows)
 
         def solve(shard: pa.Table) -> pa.Table:
             return self.fit(steady(matrix(shard.sort_by("draw")["features"])), gamma)
 
-        rows = rows.select("shard", "draw", "features")
         support = materialize(by_shard(rows, []).applyInArrow(solve, self.model_schema))
-        chosen = support.select("coords").distinct().orderBy(F.xxhash64("coords")).limit(self.landmarks)
-        centres = matrix(chosen.toArrow()["coords"])
-
-        def project(batches):
-            for batch in batches:
-                sums = _kernel_sums(matrix(batch["coords"]), batch["alpha"].to_numpy(), gamma, centres)
-                yield pa.record_batch({"centre": np.arange(len(centres)), "total": sums})
-
-        totals = support.mapInArrow(project, "centre bigint, total double").groupBy("centre").sum("total")
-        targets = totals.toArrow().sort_by("centre").column(1).to_numpy()
-        weights = np.linalg.solve(kernel(centres, centres, gamma) + 1e-6 * np.eye(len(centres)), targets)
-        model = rows.sparkSession.createDataFrame(_as_model(centres, weights, gamma, 0.0), self.model_schema)
-        quantiles = score_with_support(rows, model).groupBy("shard").agg(F.percentile("kernel_sum", self.nu).alias("rho"))
-        return model.withColumn("rho", F.lit(quantiles.agg(F.avg("rho")).first()[0]))
+        model = rows.sparkSession.createDataFrame(_project(support, gamma, self.landmarks), self.model_schema)
+        offsets = score_with_support(rows, model).groupBy("shard").agg(F.percentile("kernel_sum", self.nu).alias("rho"))
+        return model.withColumn("rho", F.lit(offsets.agg(F.avg("rho")).first()[0]))
 
     def _progress(self, state: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Per key: its `gamma`, the weight still `missing`, the current `rho`, and whether that is the optimum."""
@@ -130,7 +112,7 @@ class OneClassSvm(Detector):
             F.expr("max(kernel_sum) FILTER (WHERE alpha > 0) AS high"),
             F.expr("min(kernel_sum) FILTER (WHERE alpha < 1) AS low"),
         )
-        is_solved = f"missing < {_NEGLIGIBLE_WEIGHT} AND high - low <= {10 * _TOLERANCE} * high AS is_solved"
+        is_solved = f"missing < {_NEGLIGIBLE_WEIGHT} AND high - low <= {_SHARDED_TOLERANCE} * high AS is_solved"
         return materialize(totals.selectExpr(*keys, "gamma", "missing", "(high + low) / 2 AS rho", is_solved))
 
     def _moves(self, state: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -162,6 +144,29 @@ def score_with_support(vectors: DataFrame, support: DataFrame) -> DataFrame:
     return summed.withColumns({"gamma": F.lit(gamma), "rho": F.lit(rho), OneClassSvm.name: rho - F.col("kernel_sum")})
 
 
+def _variance_scaled_gamma(rows: DataFrame) -> float:
+    """1 over the number of features times the variance of all coordinates; 1 if there is no variance."""
+    total = "aggregate(features, 0D, (total, x) -> total + x)"
+    spread = rows.selectExpr(f"avg({_SQUARED_NORM}) - pow(avg({total}), 2) / max(size(features))").first()[0]
+    return 1 / spread if spread > 0 else 1.0
+
+
+def _project(support: DataFrame, gamma: float, landmarks: int) -> pa.Table:
+    """A model on a random few of the support vectors that has the same kernel sums there as all of them together."""
+    chosen = support.select("coords").distinct().orderBy(F.xxhash64("coords")).limit(landmarks)
+    centres = matrix(chosen.toArrow()["coords"])
+
+    def sum_at_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = _kernel_sums(matrix(batch["coords"]), batch["alpha"].to_numpy(), gamma, centres)
+            yield pa.record_batch({"centre": np.arange(len(centres)), "total": sums})
+
+    totals = support.mapInArrow(sum_at_centres, "centre bigint, total double").groupBy("centre").sum("total")
+    targets = totals.toArrow().sort_by("centre").column(1).to_numpy()
+    weights = np.linalg.solve(kernel(centres, centres, gamma) + _RIDGE * np.eye(len(centres)), targets)
+    return _as_model(centres, weights, gamma, rho=0.0)
+
+
 def kernel_sums(model: pa.Table, x: np.ndarray) -> np.ndarray:
     """Each vector's kernel values to a model's support vectors, weighted and summed."""
     centres, alpha, gammas = matrix(model["coords"]), model["alpha"].to_numpy(), model["gamma"].to_numpy()
@@ -189,6 +194,7 @@ def _optimize(x: np.ndarray, alpha: np.ndarray, sums: np.ndarray, gamma: float,
     """
     pairs = kernel(x, x, gamma)
     room = 1 - alpha
+    # Some room stays free, so that the new weight can still move to the rows that suit it.
     wanted = min(missing, room.sum() * 0.8) if missing >= _NEGLIGIBLE_WEIGHT else 0
     added = np.clip(wanted - (np.cumsum(room) - room), 0, room)
     alpha, sums = alpha + added, sums + pairs @ added

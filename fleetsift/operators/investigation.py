@@ -15,9 +15,9 @@ from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import CONTAINER, POD_USAGE
 
 
-def episodes(verdicts: DataFrame, timelines: Timelines) -> DataFrame:
+def episodes(scored: DataFrame, timelines: Timelines) -> DataFrame:
     """One row per unbroken run of flagged rows. Along a run, a row's position less its rank among the flags is fixed."""
-    flagged = timelines.numbered(verdicts.where("is_anomaly"), "flag_index")
+    flagged = timelines.numbered(scored.where("is_anomaly"), "flag_index")
     runs = timelines.within("episode")
     rows = runs.with_totals(flagged.withColumn("episode", F.expr("sample_index - flag_index")), {"peak": "max(score)"})
     return (
@@ -35,9 +35,9 @@ def episodes(verdicts: DataFrame, timelines: Timelines) -> DataFrame:
     )
 
 
-def sweep_thresholds(verdicts: DataFrame, timelines: Timelines, percentiles: Sequence[int]) -> DataFrame:
+def sweep_thresholds(scored: DataFrame, timelines: Timelines, percentiles: Sequence[int]) -> DataFrame:
     """Per timeline and percentile, the threshold and how many rows and episodes it would flag."""
-    scores = verdicts.select(*timelines.keys, "ts", "score")
+    scores = scored.select(*timelines.keys, "ts", "score")
     rows = timelines.with_percentiles(scores, {f"threshold_{i}": ("score", p) for i, p in enumerate(percentiles)})
     rows = timelines.with_neighbours(rows, {"previous": "score"})
     levels = ", ".join(f"{percentile}, threshold_{i}" for i, percentile in enumerate(percentiles))
@@ -55,10 +55,10 @@ def sweep_thresholds(verdicts: DataFrame, timelines: Timelines, percentiles: Seq
 
 
 def agreement(
-    verdicts: DataFrame, timelines: Timelines, detectors: Sequence[str], percentile: float = PERCENTILE
+    scored: DataFrame, timelines: Timelines, detectors: Sequence[str], percentile: float = PERCENTILE
 ) -> DataFrame:
     """Per timeline and pair of detectors, the rows that each would flag alone, the overlap, and their correlation."""
-    rows = timelines.with_percentiles(verdicts, {f"{name}_threshold": (name, percentile) for name in detectors})
+    rows = timelines.with_percentiles(scored, {f"{name}_threshold": (name, percentile) for name in detectors})
     flags = {name: exceeds(name, f"{name}_threshold") for name in detectors}
     pairs = (
         f"""struct('{a}' AS detector_a, '{b}' AS detector_b,
@@ -71,9 +71,9 @@ def agreement(
     return compared.select(*timelines.keys, F.inline("pairs"))
 
 
-def fleet_counts(verdicts: DataFrame, period: timedelta) -> DataFrame:
+def fleet_counts(scored: DataFrame, period: timedelta) -> DataFrame:
     """Per period, how many rows and nodes were scored and flagged, and which node scored highest."""
-    nodes = verdicts.groupBy("node", period_start("ts", period).alias("window_start")).agg(
+    nodes = scored.groupBy("node", period_start("ts", period).alias("window_start")).agg(
         F.count("*").alias("rows"), F.count_if("is_anomaly").alias("flags"), F.max("score").alias("score")
     )
     nodes = materialize(nodes)

@@ -25,6 +25,7 @@ from fleetsift.operators.percentiles import exact_percentiles
 _SLICE = "_slice"
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ROWS_PER_PARTITION = 250_000
+_MAX_PARTITIONS = 200_000
 
 
 def _over(partition: Sequence[str], order: str, frame: str = "") -> str:
@@ -95,7 +96,8 @@ class Timelines:
 
     def partitions(self, df: DataFrame) -> int:
         """How many tasks should share work that costs much more per row than its bytes suggest."""
-        return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(self.rows / _ROWS_PER_PARTITION))
+        wanted = min(math.ceil(self.rows / _ROWS_PER_PARTITION), _MAX_PARTITIONS)
+        return max(wanted, df.sparkSession.sparkContext.defaultParallelism)
 
     def spread(self, df: DataFrame) -> DataFrame:
         """Shuffle once for all the windows and models that follow, into partitions that Spark won't merge."""

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsift.cluster import job_folder, materialize
-from fleetsift.detectors.ensemble import DETECTORS, VERDICT
+from fleetsift.detectors.ensemble import DETECTORS, SCORE_COLUMNS
 from fleetsift.functions.sql_text import with_sql
 from fleetsift.operators import investigation
 from fleetsift.operators.features import NODE_FEATURES
@@ -18,31 +18,31 @@ from fleetsift.sources.exports import read_index_files, write_index_files
 from fleetsift.sources.tables import pod_readings
 
 
-def _verdicts(spark: SparkSession, data_dir: str, percentile: float = PERCENTILE) -> tuple[DataFrame, Timelines]:
+def _saved_scores(spark: SparkSession, data_dir: str, percentile: float = PERCENTILE) -> tuple[DataFrame, Timelines]:
     vectors, timelines = node_vectors(spark, data_dir)
     scored = saved_models(spark, data_dir).score(vectors, timelines).drop("features")
-    return blend_and_flag(scored, timelines, DETECTORS, percentile, TIE).select("node", "ts", *VERDICT), timelines
+    return blend_and_flag(scored, timelines, DETECTORS, percentile, TIE).select("node", "ts", *SCORE_COLUMNS), timelines
 
 
 def score_timeline(spark: SparkSession, data_dir: str, percentile: float = PERCENTILE) -> DataFrame:
     """The ensemble score, threshold and flag of every row of the nodes with a usable autoencoder; ready to chart."""
-    verdicts, _ = _verdicts(spark, data_dir, percentile)
-    return verdicts
+    scored, _ = _saved_scores(spark, data_dir, percentile)
+    return scored
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str, percentile: float = PERCENTILE) -> DataFrame:
     """Consecutive flagged rows merged into episodes, each with its span and peak."""
-    return investigation.episodes(*_verdicts(spark, data_dir, percentile))
+    return investigation.episodes(*_saved_scores(spark, data_dir, percentile))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (90, 95, 99)) -> DataFrame:
     """How many rows and episodes each percentile would flag on each node, to help choose one."""
-    return investigation.sweep_thresholds(*_verdicts(spark, data_dir), percentiles)
+    return investigation.sweep_thresholds(*_saved_scores(spark, data_dir), percentiles)
 
 
 def detector_agreement(spark: SparkSession, data_dir: str, percentile: float = PERCENTILE) -> DataFrame:
     """How far the three detectors agree in their scores and flags on each node."""
-    return investigation.agreement(*_verdicts(spark, data_dir), DETECTORS, percentile)
+    return investigation.agreement(*_saved_scores(spark, data_dir), DETECTORS, percentile)
 
 
 def fleet_anomaly_counts(spark: SparkSession, data_dir: str, period: timedelta = timedelta(minutes=5)) -> DataFrame:
@@ -62,8 +62,8 @@ def anomaly_feature_drilldown(spark: SparkSession, data_dir: str, top: int = 3)
     names = NODE_FEATURES.names
     features = with_sql(NODE_FEATURES.derive(filled, timelines), {"raw": f"array({', '.join(names)})"})
     scored = saved_models(spark, data_dir).score(NODE_FEATURES.assemble(standardize(features, timelines, names)), timelines)
-    verdicts = blend_and_flag(scored, timelines, DETECTORS, tie=TIE)
-    return investigation.furthest_features(verdicts.where("is_anomaly"), NODE, names, top)
+    scored = blend_and_flag(scored, timelines, DETECTORS, tie=TIE)
+    return investigation.furthest_features(scored.where("is_anomaly"), NODE, names, top)
 
 
 def write_anomaly_indices(
@@ -71,9 +71,9 @@ def write_anomaly_indices(
 ) -> DataFrame:
     """Write each node's flagged row positions as a plain text file, and return the files as read back."""
     folder = f"{job_folder(spark, output_dir)}/node_indices"
-    verdicts, timelines = _verdicts(spark, data_dir, percentile)
+    scored, timelines = _saved_scores(spark, data_dir, percentile)
     # The first row stands in for a node without flags.
-    flags = materialize(verdicts.where("is_anomaly OR sample_index = 0").select("node", "sample_index", "is_anomaly"))
+    flags = materialize(scored.where("is_anomaly OR sample_index = 0").select("node", "sample_index", "is_anomaly"))
     write_index_files(flags, timelines, folder)
     files = read_index_files(flags.where("sample_index = 0").select("node"), folder)
     return files.selectExpr("node", "bigint(regexp_count(file_text, '\\n')) AS anomaly_count", "file_text")

@@ -44,9 +44,9 @@ THRESHOLD_SWEEP = f"""
     GROUP BY node, percentile"""
 
 DETECTOR_AGREEMENT = f"""
-    WITH verdicts AS MATERIALIZED ({SCORE_TIMELINE}),
+    WITH scored AS MATERIALIZED ({SCORE_TIMELINE}),
     flags AS (SELECT *, value - quantile_cont(value, 0.95) OVER (PARTITION BY node, metric) >= 1e-9 AS flagged
-              FROM ({by_metric("FROM verdicts", "node, ts", DETECTORS)}))
+              FROM ({by_metric("FROM scored", "node, ts", DETECTORS)}))
     SELECT node, a.metric AS detector_a, b.metric AS detector_b, count(*) FILTER (a.flagged) AS flagged_a,
            count(*) FILTER (b.flagged) AS flagged_b, count(*) FILTER (a.flagged AND b.flagged) AS flagged_both,
            if(min(a.value) < max(a.value) AND min(b.value) < max(b.value), corr(a.value, b.value), NULL) AS correlation

@@ -130,11 +130,11 @@ def load_run_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(*run, "kind", "written_at", F.col("value").alias("csv_text"))
 
 
-def write_index_files(verdicts: DataFrame, timelines: Timelines, folder: str) -> None:
+def write_index_files(scored: DataFrame, timelines: Timelines, folder: str) -> None:
     """One file per timeline with the positions of its flagged rows, ascending, one per line."""
     # Unflagged rows shrink to a single null, which the writer skips. So a timeline without flags gets an empty file.
     index = F.when(F.col("is_anomaly"), F.col("sample_index")).alias("index")
-    rows = verdicts.select(_folder_name(timelines.keys).alias("timeline"), index).distinct()
+    rows = scored.select(_folder_name(timelines.keys).alias("timeline"), index).distinct()
     ordered = rows.repartition(timelines.partitions(rows), "timeline").sortWithinPartitions("timeline", "index")
     _replacing(ordered, "timeline").csv(folder, lineSep="\n")
 

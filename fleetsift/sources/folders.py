@@ -2,30 +2,32 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in that system's terms."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     return file_system.exists(target)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder doesn't exist."""
-    file_system, target = _resolve(spark, folder)
+    file_system, target = resolve(spark, folder)
     entries = file_system.listStatus(target) if file_system.exists(target) else []
     return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith((".", "_")))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    file_system, target = _resolve(spark, path)
+    file_system, target = resolve(spark, path)
     stream = file_system.open(target)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -35,8 +37,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a new text file. It is written under a hidden name first, so readers never see a part of it."""
-    file_system, draft = _resolve(spark, f"{folder}/.{uuid.uuid4().hex}")
-    _, target = _resolve(spark, f"{folder}/{name}")
+    file_system, draft = resolve(spark, f"{folder}/.{uuid.uuid4().hex}")
+    _, target = resolve(spark, f"{folder}/{name}")
     stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())

@@ -133,6 +133,6 @@ def land_answers(requests: DataFrame, source: AnswerSource, folder: str, wave_si
     outcome = "CASE WHEN http_status IS NULL THEN 'no_response' WHEN http_status >= 400 THEN 'http_error' ELSE 'fetched' END"
     for wave in range(waves):
         answers = source(pending.where(F.pmod(F.xxhash64(*_REQUEST_KEY), F.lit(waves)) == wave))
-        judged = answers.withColumns({"outcome": F.expr(outcome), "body": F.expr("if(http_status < 400, body, NULL)")})
-        landed.upsert(judged, _REQUEST_KEY)
+        marked = answers.withColumns({"outcome": F.expr(outcome), "body": F.expr("if(http_status < 400, body, NULL)")})
+        landed.upsert(marked, _REQUEST_KEY)
     return landed.read()

@@ -80,7 +80,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows."""
-        crowded = {int(number) for number, paths in self._state["folders"].items() if len(paths) >= _MAX_PIECES}
+        crowded = self._crowded()
         self.replace(rows.select(*self.schema.names).unionByName(self.read(crowded)), crowded, batch)
 
     def overwrite(self, rows: DataFrame) -> set[int]:
@@ -93,13 +93,19 @@ class StoredTable:
         With `keep`, a SQL expression, keys may repeat, and the stored or new row with its greatest value wins.
         Otherwise the new rows must be unique, and always win. Either way a repeated upsert changes nothing.
         """
-        rows, touched = rows.select(*self.schema.names), set()
-        if self.partitions:
-            rows = materialize(keep_greatest(rows, keys, keep) if keep else rows)
-            touched = self.partitions_of(rows)
-            stored = self.read(touched)
-            rows = rows.unionByName(stored if keep else stored.join(rows, list(keys), "left_anti"))
-        return self.replace(keep_greatest(rows, keys, keep) if keep else rows, touched)
+        rows = rows.select(*self.schema.names)
+        rows = keep_greatest(rows, keys, keep) if keep else rows
+        if not self.partitions:
+            return self.overwrite(rows)
+        rows = materialize(rows)
+        touched = self.partitions_of(rows)
+        # Most rows are new or mere redeliveries, so a partition is rewritten only if one of its rows is beaten.
+        rivals = self.read(touched).selectExpr(*keys, f"{keep or 0} AS _rival")
+        rows = materialize(rows.join(rivals, list(keys), "left").where(f"_rival IS NULL OR {keep or 1} > _rival"))
+        rewritten = self.partitions_of(rows.where("_rival IS NOT NULL")) | self._crowded()
+        survivors = self.read(rewritten).join(rows, list(keys), "left_anti")
+        self.replace(rows.drop("_rival").unionByName(survivors), rewritten)
+        return touched
 
     def replace(self, rows: DataFrame, partitions: Collection[int], batch: int | None = None) -> set[int]:
         """Drop the content of some partitions and add rows, in one step. Returns the partitions that got rows."""
@@ -129,6 +135,9 @@ class StoredTable:
         )
         return [f"{self.folder}/{path}" for path in written if path not in used]
 
+    def _crowded(self) -> set[int]:
+        return {int(number) for number, paths in self._state["folders"].items() if len(paths) >= _MAX_PIECES}
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""

@@ -5,16 +5,21 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetsift.cluster import job_folder
+from fleetsift.cluster import discarding_intermediates, job_folder
 
 Job = TypeVar("Job", bound=Callable[[DataFrame, int], object])
 
 
 def catch_up(stream: DataFrame, open_job: Callable[[SparkSession, str], Job], output_dir: str | None, name: str) -> Job:
-    """Feed a job all that has arrived since its last run. Its tables and its checkpoint are in `<output_dir>/<name>`."""
+    """Feed a job all that has arrived since its last run. Its tables and checkpoint are in `<output_dir>/<name>`."""
     folder = f"{job_folder(stream.sparkSession, output_dir)}/{name}"
     job = open_job(stream.sparkSession, folder)
-    writer = stream.writeStream.foreachBatch(job).option("checkpointLocation", f"{folder}/checkpoint")
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        with discarding_intermediates(stream.sparkSession):
+            job(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{folder}/checkpoint")
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -64,7 +64,7 @@ class CounterRates:
 class GaugeWindows:
     """Keeps each node's gauge means per window in `windows`, and the samples that came too late in `late`.
 
-    Lateness is judged from the sample's own arrival time, so it doesn't depend on when the stream reads it.
+    Lateness follows from the sample's own arrival time, so it doesn't depend on when the stream reads it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -30,8 +30,8 @@ def freeze(filled: DataFrame, timelines: Timelines, models: SavedModels, folder:
     scaler = f"if(sample_index = 0, array({', '.join(moments(names))}), NULL) AS scaler"
     vector = f"array({', '.join(z_scores(names).values())}) AS features"
     scored = models.score(features.selectExpr("node", "ts", "sample_index", scaler, vector), timelines).drop("features")
-    judged = blend_and_flag(scored, timelines, DETECTORS, percentile)
-    publish(judged.where("sample_index = 0").select("node", "scaler", *ranges, "threshold"), f"{folder}/calibration")
+    marked = blend_and_flag(scored, timelines, DETECTORS, percentile)
+    publish(marked.where("sample_index = 0").select("node", "scaler", *ranges, "threshold"), f"{folder}/calibration")
     folders.publish_text(filled.sparkSession, folder, "complete", "")
 
 

@@ -11,6 +11,7 @@ import pytest
 from fleetsift.cluster import MAX_GROUP_ROWS
 from fleetsift.detectors.ensemble import find_anomalies
 from fleetsift.plans import collector_sql, detection, features, features_sql, run_files_sql, samples_sql
+from fleetsift.plans.backfill import backfill_hourly_anomalies
 from fleetsift.sources.stored_table import StoredTable
 from fleetsift.streaming.runs import stream_detect_runs
 from tests import brute_force
@@ -156,10 +157,10 @@ def test_pooled_detection_uses_one_scale(spark, small_data, tmp_path):
 
 def test_backfill_skips_finished_hours_and_never_changes_earlier_ones(spark, odd_data, tmp_path):
     def backfill(data_dir, **options):
-        return detection.backfill_hourly_anomalies(spark, data_dir, f"{tmp_path}/models", f"{tmp_path}/out", **options)
+        return backfill_hourly_anomalies(spark, data_dir, f"{tmp_path}/models", f"{tmp_path}/out", **options)
 
     metrics = f"SELECT date_trunc('hour', ts) AS hour_start, * FROM ({features_sql.JOINED_READINGS})"
-    at_once = detection.backfill_hourly_anomalies(spark, odd_data)
+    at_once = backfill_hourly_anomalies(spark, odd_data)
     at_once = assert_detected(at_once, metrics, odd_data, ["node", "hour_start"])
 
     # The cut falls inside an hour, which is therefore stored incomplete and must be redone.
@@ -167,7 +168,7 @@ def test_backfill_skips_finished_hours_and_never_changes_earlier_ones(spark, odd
     add_file(early, "saved_autoencoders", pq.read_table(f"{odd_data}/saved_autoencoders.parquet"))
     for name in ("node_metrics", "pod_metrics"):
         add_file(early, name, pq.read_table(f"{odd_data}/{name}.parquet").filter(pc.field("ts") < at(900)))
-    backfill(str(early))
+    backfill(str(early), batch_rows=2000)
     assert backfill(odd_data).count() == len(at_once[~at_once.ts.between(at(900), at(4199))])
     pd.testing.assert_frame_equal(frame(backfill(odd_data, redo=[at(900)])), at_once)
 

@@ -58,8 +58,8 @@ def test_run_files_have_only_the_columns_of_their_run_and_survive_an_empty_rerun
 def test_index_files_are_sorted_as_numbers_and_leave_no_old_indices(spark, tmp_path):
     def write(**flagged):
         rows = [(node, index, index in indices) for node, indices in flagged.items() for index in range(101, -1, -1)]
-        verdicts = spark.createDataFrame(rows, "node string, sample_index bigint, is_anomaly boolean")
-        write_index_files(verdicts, Timelines(NODE, None, len(rows)), str(tmp_path))
+        scored = spark.createDataFrame(rows, "node string, sample_index bigint, is_anomaly boolean")
+        write_index_files(scored, Timelines(NODE, None, len(rows)), str(tmp_path))
 
     write(a={1}, b={2})
     write(a={100, 0, 9, 10}, b=set())

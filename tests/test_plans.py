@@ -1,10 +1,19 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
-from fleetsift.cluster import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, attach, materialize
+from fleetsift.cluster import (
+    MAX_BROADCAST_BYTES,
+    MAX_GROUP_ROWS,
+    attach,
+    discarding_intermediates,
+    materialize,
+    shared_folder,
+)
 from fleetsift.plans import collector, features, history, samples
 from fleetsift.sources import tables
 
@@ -61,7 +70,13 @@ def test_only_small_facts_are_broadcast(spark, configure):
     assert "Broadcast" not in plan(attach(rows, facts, ["id"]))
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    stored = materialize(spark.range(3))
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
+def test_intermediate_tables_go_to_the_shared_folder_and_can_be_discarded(spark):
+    def files(df):
+        return [Path(urlsplit(path).path) for path in df.inputFiles()]
+
+    shared = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
+    kept = files(materialize(spark.range(3)))
+    with discarding_intermediates(spark):
+        discarded = files(materialize(spark.range(3)))
+    assert kept and all(path.exists() and path.is_relative_to(urlsplit(shared).path) for path in kept)
+    assert discarded and not any(path.exists() for path in discarded)

@@ -35,6 +35,11 @@ def test_an_upsert_can_keep_the_greatest_row(table):
     assert notes(table) == [(1, "a"), (2, None), (11, "c")]
 
 
+def test_new_and_losing_rows_rewrite_nothing(table):
+    table.upsert(rows(table, (1, 5, "a"), (2, 4, "old"), (3, 0, "d")), ["id"], keep="age")
+    assert notes(table) == [(1, "a"), (2, "b"), (3, "d"), (11, "c")] and table.unused_folders() == []
+
+
 def test_a_replayed_batch_adds_nothing(table):
     StoredTable(table.spark, table.folder).append(rows(table, (1, 5, "a")), batch=0)
     assert len(notes(table)) == 3
