@@ -15,7 +15,8 @@ def known_point(column: str, position: str) -> str:
 
 def between_points(before: str, after: str, position: str) -> str:
     """SQL for the value at a position on the line between two known points; null if either point is."""
-    return f"{before}.value + ({after}.value - {before}.value) * ({position} - {before}.at) / ({after}.at - {before}.at)"
+    rise, run = f"({after}.value - {before}.value)", f"({after}.at - {before}.at)"
+    return f"{before}.value + {rise} * ({position} - {before}.at) / {run}"
 
 
 def interpolate(df: DataFrame, timelines: Timelines, columns: Sequence[str], extend_back: bool = False) -> DataFrame:

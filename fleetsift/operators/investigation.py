@@ -16,7 +16,7 @@ from fleetsift.schemas import CONTAINER, POD_USAGE
 
 
 def episodes(scored: DataFrame, timelines: Timelines) -> DataFrame:
-    """One row per unbroken run of flagged rows. Along a run, a row's position less its rank among the flags is fixed."""
+    """One row per unbroken run of flagged rows. Along a run, position minus rank among the flags stays the same."""
     flagged = timelines.numbered(scored.where("is_anomaly"), "flag_index")
     runs = timelines.within("episode")
     rows = runs.with_totals(flagged.withColumn("episode", F.expr("sample_index - flag_index")), {"peak": "max(score)"})

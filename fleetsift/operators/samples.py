@@ -32,7 +32,7 @@ def valid_samples(raw: DataFrame) -> DataFrame:
 
 def invalid_reason() -> Column:
     """Why a sample isn't valid; null if it is."""
-    return F.expr("CASE WHEN ts IS NULL THEN 'no_time' WHEN value IS NULL THEN 'no_value' WHEN isnan(value) THEN 'nan' END")
+    return F.when(F.isnull("ts"), "no_time").when(F.isnull("value"), "no_value").when(F.isnan("value"), "nan")
 
 
 def invalid_samples(raw: DataFrame) -> DataFrame:
@@ -96,6 +96,6 @@ def label_usage(raw: DataFrame) -> DataFrame:
             F.count_distinct("value").alias("distinct_values"),
         )
     )
-    return usage.join(series.groupBy("metric").count(), "metric").selectExpr(
-        "metric", "label_name", "series_with", "series_empty", "count - series_with AS series_without", "distinct_values"
-    )
+    without = (F.col("count") - F.col("series_with")).alias("series_without")
+    counted = usage.join(series.groupBy("metric").count(), "metric")
+    return counted.select("metric", "label_name", "series_with", "series_empty", without, "distinct_values")

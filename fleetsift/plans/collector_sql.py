@@ -55,7 +55,8 @@ ANSWER_STATUS = f"""
                FROM ({_POINTS}) WHERE failure IS NULL GROUP BY ALL) USING (run_id, metric)"""
 
 _MEANS = each("avg(value) FILTER (metric = '$') AS $", NODE_METRICS)
-_COLLECTED = f"SELECT {_RUN}, list(DISTINCT metric) AS metrics FROM ({_FIRST_POINTS}) WHERE isfinite(value) GROUP BY ALL"
+_COLLECTED = f"""
+    SELECT {_RUN}, list(DISTINCT metric) AS metrics FROM ({_FIRST_POINTS}) WHERE isfinite(value) GROUP BY ALL"""
 _IF_COLLECTED = "if(list_contains(metrics, '$'), $, NULL) AS $"
 _NODE_GRID = gridded(f"SELECT {_RUN}, ts, {_MEANS} FROM ({NODE_SAMPLES}) GROUP BY ALL", _RUN)
 
@@ -85,7 +86,8 @@ def _merge_step(done: int) -> str:
             SELECT {_RUN}, list(name) AS names FROM names
             WHERE list_contains(metrics, '{metric}') AND list_has_any(metrics, {earlier}) GROUP BY ALL),
         merged_{done + 1} AS (
-            SELECT {_RUN}, ts, list_distinct(list_concat(a.labels, b.labels)) AS labels, {each("$", earlier)}, value AS {metric}
+            SELECT {_RUN}, ts, list_distinct(list_concat(a.labels, b.labels)) AS labels,
+                   {each("$", earlier)}, value AS {metric}
             FROM (SELECT *, {shared} AS shared FROM merged_{done} LEFT JOIN shared_{done} USING ({_RUN})) a
             FULL JOIN (SELECT *, {shared} AS shared FROM samples LEFT JOIN shared_{done} USING ({_RUN})
                        WHERE metric = '{metric}') b USING ({_RUN}, ts, shared))"""
@@ -114,7 +116,8 @@ POD_TABLE = f"""
     FROM ({filled(gridded(MERGED_POD_METRICS, _SERIES), _SERIES, POD_METRICS)}) JOIN ({_COLLECTED}) USING ({_RUN})"""
 
 RUN_FILES = f"""
-    SELECT {_RUN}, kind, n IS NOT NULL AS written, coalesce(n, 0) AS row_count, coalesce(metrics, 0)::INT AS metric_count,
+    SELECT {_RUN}, kind, n IS NOT NULL AS written, coalesce(n, 0) AS row_count,
+           coalesce(metrics, 0)::INT AS metric_count,
            coalesce(labels, 0)::INT AS label_count, first_ts, last_ts
     FROM (SELECT DISTINCT {_RUN}, unnest(['node', 'pod']) AS kind FROM range_responses)
     LEFT JOIN (

@@ -22,8 +22,10 @@ def by_metric(source: str, keys: str, metrics: Sequence[str]) -> str:
 def filled(source: str, keys: str, columns: Sequence[str], default: str = "0", extend_back: bool = True) -> str:
     """Columns interpolated by row position, extended to the ends, and otherwise set to the default."""
     neighbours = each(
-        """last_value($ IGNORE NULLS) OVER past AS $_u, last_value(if($ IS NULL, NULL, i) IGNORE NULLS) OVER past AS $_p,
-           last_value($ IGNORE NULLS) OVER future AS $_v, last_value(if($ IS NULL, NULL, i) IGNORE NULLS) OVER future AS $_q""",
+        """last_value($ IGNORE NULLS) OVER past AS $_u,
+           last_value(if($ IS NULL, NULL, i) IGNORE NULLS) OVER past AS $_p,
+           last_value($ IGNORE NULLS) OVER future AS $_v,
+           last_value(if($ IS NULL, NULL, i) IGNORE NULLS) OVER future AS $_q""",
         columns,
     )
     ends = "$_u, $_v" if extend_back else "$_u"

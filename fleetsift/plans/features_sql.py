@@ -41,7 +41,8 @@ def z_score(value: str, mean: str, sigma: str) -> str:
     return f"if({sigma} <= 1e-12 * greatest(1, abs({mean})), 0, ({value} - {mean}) / {sigma})"
 
 
-JOINED_READINGS = f"SELECT node, ts, {each('$', METRICS)} FROM ({NODE_READINGS}) FULL JOIN ({POD_SUMS}) USING (node, ts)"
+JOINED_READINGS = f"""
+    SELECT node, ts, {each("$", METRICS)} FROM ({NODE_READINGS}) FULL JOIN ({POD_SUMS}) USING (node, ts)"""
 
 COMBINED_TABLE = filled(JOINED_READINGS, "node", METRICS)
 
@@ -53,7 +54,8 @@ _STEP = "time_bucket(INTERVAL 15 SECOND, ts) AS ts"
 _FLEET_TOTALS = f"""
     SELECT 'fleet' AS scope, *
     FROM (SELECT {_STEP}, {each("avg($) AS $", NODE_METRICS)} FROM ({NODE_READINGS}) GROUP BY 1)
-    FULL JOIN (SELECT {_STEP}, {each("coalesce(sum($), 0) AS aggregated_$", POD_USAGE)} FROM ({POD_READINGS}) GROUP BY 1)
+    FULL JOIN (SELECT {_STEP}, {each("coalesce(sum($), 0) AS aggregated_$", POD_USAGE)}
+               FROM ({POD_READINGS}) GROUP BY 1)
     USING (ts)"""
 _FLEET_RATIOS = filled(with_ratios(filled(_FLEET_TOTALS, "scope", METRICS)), "scope", list(_RATIOS))
 
@@ -73,4 +75,5 @@ FEATURE_STATISTICS = f"""
               FROM cells GROUP BY feature, node)
     SELECT * FROM (SELECT feature, feature_index, count(*) AS row_count, avg(value) AS mean, stddev_pop(value) AS std,
                           min(value) AS min_value, max(value) AS max_value FROM cells GROUP BY ALL)
-    JOIN (SELECT feature, count(*) FILTER (is_constant) AS constant_nodes FROM nodes GROUP BY feature) USING (feature)"""
+    JOIN (SELECT feature, count(*) FILTER (is_constant) AS constant_nodes FROM nodes GROUP BY feature)
+    USING (feature)"""

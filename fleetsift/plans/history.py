@@ -16,7 +16,7 @@ from fleetsift.operators.reshape import stack_metrics
 from fleetsift.operators.rollup import complete_timelines, sum_pods
 from fleetsift.operators.scaling import PERCENTILE, extremes
 from fleetsift.operators.timelines import Timelines
-from fleetsift.schemas import CONTAINER, LOOKBACK, NODE, NODE_METRICS, POD_METRICS, POD_USAGE, STEP
+from fleetsift.schemas import CONTAINER, CONTAINER_LABELS, LOOKBACK, NODE, NODE_METRICS, POD_METRICS, POD_USAGE, STEP
 from fleetsift.sources.exports import read_node_csv, read_pod_csv, write_node_csv, write_pod_csv
 from fleetsift.sources.tables import node_readings, pod_readings, read_spread, read_table
 
@@ -40,7 +40,8 @@ def head_tail_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> Data
     readings = read_spread(spark, data_dir, "node_metrics").dropDuplicates(["node", "ts"])
     counted = timelines.with_totals(timelines.numbered(readings), {"row_count": "count(*)"})
     ends = (f"sample_index < {rows} AS in_head", f"sample_index >= row_count - {rows} AS in_tail")
-    return counted.selectExpr("node", "ts", "sample_index", "row_count", *ends, *NODE_METRICS).where("in_head OR in_tail")
+    marked = counted.selectExpr("node", "ts", "sample_index", "row_count", *ends, *NODE_METRICS)
+    return marked.where("in_head OR in_tail")
 
 
 def infer_step(spark: SparkSession, data_dir: str, duration: timedelta = LOOKBACK) -> DataFrame:
@@ -172,6 +173,7 @@ def write_node_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def write_pod_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the pod history as labelled CSVs, one folder per node, and return it as read back."""
-    folder, labels = f"{job_folder(spark, output_dir)}/pods", CONTAINER[1:]
-    write_pod_csv(read_spread(spark, data_dir, "pod_metrics").dropDuplicates([*CONTAINER, "ts"]), labels, folder)
-    return read_pod_csv(spark, labels, folder)
+    folder = f"{job_folder(spark, output_dir)}/pods"
+    readings = read_spread(spark, data_dir, "pod_metrics").dropDuplicates([*CONTAINER, "ts"])
+    write_pod_csv(readings, CONTAINER_LABELS, folder)
+    return read_pod_csv(spark, CONTAINER_LABELS, folder)

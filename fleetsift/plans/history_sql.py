@@ -18,7 +18,9 @@ HEAD_AND_TAIL = f"""
     WHERE in_head OR in_tail"""
 
 SAMPLING_STEPS = f"""
-    SELECT *, least(row_count, if(step_seconds IS NULL, 20, greatest(1, floor(300 / step_seconds))))::BIGINT AS window_steps
+    SELECT *,
+           least(row_count, if(step_seconds IS NULL, 20, greatest(1, floor(300 / step_seconds))))::BIGINT
+           AS window_steps
     FROM (SELECT node, count(*) AS row_count, min(gap) AS min_gap_seconds, max(gap) AS max_gap_seconds,
                  if(count(*) >= 3 AND min(gap) = max(gap), min(gap), NULL) AS step_seconds
           FROM (SELECT node, (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY node ORDER BY ts))) / 1e6 AS gap
@@ -91,7 +93,8 @@ FLEET_PERCENTILES = f"""
     WITH sorted AS (
         SELECT metric, count(value) AS n, list(value ORDER BY value) FILTER (value IS NOT NULL) AS v
         FROM ({by_metric(POD_READINGS, "node", POD_METRICS)}) GROUP BY metric),
-    ranks AS (SELECT *, (n - 1) * p // 100 + 1 AS i, (n - 1) * p % 100 / 100 AS share FROM sorted, unnest([90, 95, 99]) u(p)),
+    ranks AS (SELECT *, (n - 1) * p // 100 + 1 AS i, (n - 1) * p % 100 / 100 AS share
+              FROM sorted, unnest([90, 95, 99]) u(p)),
     cuts AS (SELECT *, v[i] + coalesce(v[i + 1] - v[i], 0) * share AS threshold FROM ranks)
     SELECT metric, p AS percentile, n AS value_count, threshold,
            coalesce(len([x FOR x IN v IF x > threshold]), 0) AS above_count
@@ -99,4 +102,5 @@ FLEET_PERCENTILES = f"""
 
 EXPORTED_NODES = f"SELECT DISTINCT node, ts, {each('if(isnan($), NULL, $) AS $', NODE_METRICS)} FROM node_metrics"
 
-EXPORTED_PODS = f"SELECT DISTINCT {CONTAINER_KEYS}, ts, {each('if(isnan($), NULL, $) AS $', POD_METRICS)} FROM pod_metrics"
+EXPORTED_PODS = f"""
+    SELECT DISTINCT {CONTAINER_KEYS}, ts, {each("if(isnan($), NULL, $) AS $", POD_METRICS)} FROM pod_metrics"""

@@ -25,7 +25,8 @@ def require_rows(timelines: Timelines) -> None:
 
 def node_timelines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Timelines]:
     """One numbered, gap-free timeline per node, of its own readings and the sums of its pods."""
-    timelines = Timelines.measure(NODE, *(read_table(spark, data_dir, name) for name in ("node_metrics", "pod_metrics")))
+    tables = (read_table(spark, data_dir, name) for name in ("node_metrics", "pod_metrics"))
+    timelines = Timelines.measure(NODE, *tables)
     joined = join_pod_sums(node_readings(spark, data_dir), pod_readings(spark, data_dir), NODE)
     return complete_timelines(joined, timelines), timelines
 
@@ -67,8 +68,11 @@ def run_file_timelines(files: DataFrame) -> tuple[DataFrame, Timelines, DataFram
 
 def saved_models(spark: SparkSession, data_dir: str) -> SavedModels:
     """The models among the input tables, with only those current networks that fit the node features."""
-    trees, saves, support = (read_table(spark, data_dir, f"saved_{name}") for name in ("trees", "autoencoders", "vectors"))
-    return SavedModels(trees, usable_networks(saves, NODE, len(NODE_FEATURES.names)), support)
+    return SavedModels(
+        trees=read_table(spark, data_dir, "saved_trees"),
+        networks=usable_networks(read_table(spark, data_dir, "saved_autoencoders"), NODE, len(NODE_FEATURES.names)),
+        support=read_table(spark, data_dir, "saved_vectors"),
+    )
 
 
 def node_network_store(spark: SparkSession, model_dir: str | None) -> NetworkStore:

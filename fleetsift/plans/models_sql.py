@@ -7,7 +7,8 @@ NODE_VECTORS = f"SELECT node, ts, sample_index, [{each('$', FEATURES)}] AS x FRO
 
 
 def _expected_path(k: str) -> str:
-    return f"CASE WHEN {k} <= 1 THEN 0 WHEN {k} = 2 THEN 1 ELSE 2 * (ln({k} - 1) + 0.5772156649) - 2 * ({k} - 1) / {k} END"
+    return f"""CASE WHEN {k} <= 1 THEN 0 WHEN {k} = 2 THEN 1
+                    ELSE 2 * (ln({k} - 1) + 0.5772156649) - 2 * ({k} - 1) / {k} END"""
 
 
 def forest_scores(vectors: str) -> str:
@@ -20,7 +21,8 @@ def forest_scores(vectors: str) -> str:
             FROM ({walk}) JOIN vertices USING (tree_id, place)"""
     return f"""
         WITH vertices AS MATERIALIZED (
-            SELECT tree_id, unnest(range(len(vertices))) AS place, unnest(vertices, recursive := true) FROM saved_trees),
+            SELECT tree_id, unnest(range(len(vertices))) AS place, unnest(vertices, recursive := true)
+            FROM saved_trees),
         numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS id FROM {vectors}),
         paths AS (
             SELECT id, avg(depth + {_expected_path("n_rows")}) AS mean_path
@@ -40,7 +42,8 @@ def autoencoder_scores(vectors: str) -> str:
         layer, floor = f"layers[{depth}]", "0" if depth < 4 else "'-infinity'::DOUBLE"
         units = f"[list_append([w[j] FOR w IN {layer}.weights], b) FOR b, j IN {layer}.bias]"
         signal = f"""
-            SELECT node, ts, model_id, x, [greatest(list_dot_product(list_append(h, 1), u), {floor}) FOR u IN units] AS h
+            SELECT node, ts, model_id, x,
+                   [greatest(list_dot_product(list_append(h, 1), u), {floor}) FOR u IN units] AS h
             FROM ({signal}) JOIN (SELECT model_id, {units} AS units FROM saved_autoencoders) USING (model_id)"""
     return f"SELECT node, ts, model_id, pow(list_distance(x, h), 2) / 34 AS score FROM ({signal})"
 

@@ -61,8 +61,8 @@ def anomaly_feature_drilldown(spark: SparkSession, data_dir: str, top: int = 3)
     filled, timelines = node_timelines(spark, data_dir)
     names = NODE_FEATURES.names
     features = with_sql(NODE_FEATURES.derive(filled, timelines), {"raw": f"array({', '.join(names)})"})
-    scored = saved_models(spark, data_dir).score(NODE_FEATURES.assemble(standardize(features, timelines, names)), timelines)
-    scored = blend_and_flag(scored, timelines, DETECTORS, tie=TIE)
+    vectors = NODE_FEATURES.assemble(standardize(features, timelines, names))
+    scored = blend_and_flag(saved_models(spark, data_dir).score(vectors, timelines), timelines, DETECTORS, tie=TIE)
     return investigation.furthest_features(scored.where("is_anomaly"), NODE, names, top)
 
 

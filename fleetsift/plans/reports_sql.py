@@ -38,7 +38,8 @@ THRESHOLD_SWEEP = f"""
     SELECT node, percentile, count(*) AS row_count, max(cut) AS threshold,
            count(*) FILTER (score - cut >= 1e-9) AS anomaly_count,
            count(*) FILTER (score - cut >= 1e-9 AND coalesce(previous - cut < 1e-9, true)) AS episode_count
-    FROM (SELECT node, score, lag(score) OVER (PARTITION BY node ORDER BY ts) AS previous, unnest([90, 95, 99]) AS percentile,
+    FROM (SELECT node, score, lag(score) OVER (PARTITION BY node ORDER BY ts) AS previous,
+                 unnest([90, 95, 99]) AS percentile,
                  unnest(quantile_cont(score, [0.9, 0.95, 0.99]) OVER (PARTITION BY node)) AS cut
           FROM ({SCORE_TIMELINE}))
     GROUP BY node, percentile"""
@@ -56,7 +57,8 @@ FLEET_COUNTS = f"""
     SELECT window_start, count(*) AS row_count, count(DISTINCT node) AS node_count,
            count(*) FILTER (is_anomaly) AS anomaly_count, count(DISTINCT node) FILTER (is_anomaly) AS flagged_nodes,
            max(score) AS max_score, min(node) FILTER (peak - score <= 1e-9) AS top_node
-    FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, max(score) OVER (PARTITION BY window_start) AS peak
+    FROM (SELECT *, time_bucket(INTERVAL 5 MINUTE, ts) AS window_start,
+                 max(score) OVER (PARTITION BY window_start) AS peak
           FROM ({SCORE_TIMELINE}))
     GROUP BY window_start"""
 
@@ -70,7 +72,8 @@ CONTAINER_DEVIATIONS = f"""
     JOIN ({SCORE_TIMELINE}) USING (node, ts) WHERE is_anomaly"""
 
 FURTHEST_FEATURES = f"""
-    SELECT node, ts, row_number() OVER (PARTITION BY node, ts ORDER BY round(abs(z), 6) DESC, place)::INT AS feature_rank,
+    SELECT node, ts,
+           row_number() OVER (PARTITION BY node, ts ORDER BY round(abs(z), 6) DESC, place)::INT AS feature_rank,
            feature, z, raw_value
     FROM (SELECT node, ts, unnest({list(FEATURES)}) AS feature, unnest(range(len(x))) AS place, unnest(x) AS z,
                  unnest([{each("$", FEATURES)}]) AS raw_value

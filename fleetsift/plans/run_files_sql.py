@@ -16,14 +16,16 @@ _FILES = f"""
            list_intersect(header, if(kind = 'node', {list(NODE_METRICS)}, {list(POD_METRICS)})) AS metrics
     FROM (SELECT *, {_cells("lines[1]")} AS header
           FROM (SELECT DISTINCT run_id, node, kind, written_at,
-                       [rtrim(l, chr(13)) FOR l IN string_split(csv_text, chr(10)) IF trim(l, ' ' || chr(13)) <> ''] AS lines
+                       [rtrim(l, chr(13)) FOR l IN string_split(csv_text, chr(10))
+                        IF trim(l, ' ' || chr(13)) <> ''] AS lines
                 FROM metric_files))"""
 
 _LINES = rf"""
     SELECT *, if(regexp_full_match(cells[time_at], '\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?'),
                  TRY_CAST(cells[time_at] AS TIMESTAMP), NULL) AS ts
     FROM (SELECT *, {_cells("line")} AS cells
-          FROM (SELECT * EXCLUDE (lines), unnest(range(len(lines))) AS line_number, unnest(lines) AS line FROM ({_FILES})))"""
+          FROM (SELECT * EXCLUDE (lines), unnest(range(len(lines))) AS line_number, unnest(lines) AS line
+                FROM ({_FILES})))"""
 
 _READABLE_LINES = f"""
     SELECT * FROM ({_LINES})
@@ -52,7 +54,8 @@ def _history(kind: str, series: str, metrics: Sequence[str]) -> str:
 NODE_FILE_ROWS = f"SELECT run_id, node, ts, {each('$', NODE_METRICS)} FROM ({_rows('node', NODE_METRICS)})"
 
 POD_FILE_ROWS = f"""
-    SELECT run_id, node, series_id, {each("coalesce(series_id ->> '$', 'N/A') AS $", ["namespace", "pod", "container"])},
+    SELECT run_id, node, series_id,
+           {each("coalesce(series_id ->> '$', 'N/A') AS $", ["namespace", "pod", "container"])},
            ts, {each("$", POD_METRICS)}
     FROM ({_rows("pod", POD_METRICS)})"""
 
@@ -72,7 +75,8 @@ _FILE_STATUS = f"""
 _RUNS = f"""
     SELECT *, 'ok' IN (node_status, pod_status) AND node_status NOT IN ('missing', 'unreadable')
               AND pod_status NOT IN ('missing', 'unreadable') AS ready
-    FROM (SELECT run_id, node, {each("coalesce(max(status) FILTER (kind = '$'), 'missing') AS $_status", ["node", "pod"])},
+    FROM (SELECT run_id, node,
+                 {each("coalesce(max(status) FILTER (kind = '$'), 'missing') AS $_status", ["node", "pod"])},
                  {each("coalesce(max(n) FILTER (kind = '$'), 0) AS $_rows", ["node", "pod"])},
                  flatten(list(metrics) FILTER (status = 'ok')) AS metrics
           FROM ({_FILE_STATUS}) GROUP BY run_id, node)"""
@@ -81,7 +85,8 @@ RUN_STATUS = f"SELECT * EXCLUDE (metrics) FROM ({_RUNS})"
 
 _JOINED = f"""
     SELECT * FROM ({NODE_FILE_ROWS})
-    FULL JOIN (SELECT run_id, node, ts, {each("coalesce(sum($), 0) AS $", POD_METRICS)} FROM ({POD_FILE_ROWS}) GROUP BY ALL)
+    FULL JOIN (SELECT run_id, node, ts, {each("coalesce(sum($), 0) AS $", POD_METRICS)}
+               FROM ({POD_FILE_ROWS}) GROUP BY ALL)
     USING (run_id, node, ts)"""
 
 COMBINED_RUNS = f"""

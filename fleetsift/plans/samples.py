@@ -71,7 +71,9 @@ def archive_samples(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     archive = spark.read.schema(f"{SAMPLE_SCHEMA}, day date").parquet(f"{folder}/archive").fillna("", ["metric"])
     day = ["node", "metric", "day"]
-    stored = archive.groupBy(*day).agg(F.count("*").alias("stored"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+    stored = archive.groupBy(*day).agg(
+        F.count("*").alias("stored"), F.min("ts").alias("first"), F.max("ts").alias("last")
+    )
     received = raw.withColumn("day", F.col("ts").cast("date")).groupBy(*day)
     received = received.agg(F.count("*").alias("input"), F.count(invalid_reason()).alias("invalid"))
     return (
@@ -126,7 +128,9 @@ def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def counter_rate(spark: SparkSession, data_dir: str, step: timedelta = STEP, lookback: timedelta = LOOKBACK) -> DataFrame:
+def counter_rate(
+    spark: SparkSession, data_dir: str, step: timedelta = STEP, lookback: timedelta = LOOKBACK
+) -> DataFrame:
     """Every counter's per-second rate at every step, corrected for resets and extrapolated to the window's edges."""
     return counter_rates(first_arrivals(finite_samples(_raw(spark, data_dir).where(is_counter()))), step, lookback)
 

@@ -52,13 +52,16 @@ TRAILING_HOUR = f"""
            OR metric = 'container_memory_working_set_bytes' AND {_IN_A_POD})"""
 
 LABEL_COLUMNS = f"""
-    SELECT DISTINCT sample_id, node, metric, ts, value, {each('''coalesce(labels['$'], 'N/A') AS "$"''', _COMMON_LABELS)},
+    SELECT DISTINCT sample_id, node, metric, ts, value,
+           {each('''coalesce(labels['$'], 'N/A') AS "$"''', _COMMON_LABELS)},
            coalesce(len([k FOR k IN map_keys(labels) IF k NOT IN {_COMMON_LABELS}]), 0)::INT AS other_labels
     FROM raw_samples"""
 
 LABEL_INVENTORY = f"""
-    WITH series AS (SELECT metric, first(labels) AS labels FROM ({IDENTIFIED_SAMPLES}) GROUP BY node, metric, series_id),
-    entries AS (SELECT metric, count(*) OVER (PARTITION BY metric) AS total, unnest(map_entries(labels)) AS e FROM series)
+    WITH series AS (SELECT metric, first(labels) AS labels
+                    FROM ({IDENTIFIED_SAMPLES}) GROUP BY node, metric, series_id),
+    entries AS (SELECT metric, count(*) OVER (PARTITION BY metric) AS total, unnest(map_entries(labels)) AS e
+                FROM series)
     SELECT metric, e.key AS label_name, count(*) AS series_with, count(*) FILTER (e.value = '') AS series_empty,
            max(total) - count(*) AS series_without, count(DISTINCT e.value) AS distinct_values
     FROM entries GROUP BY ALL"""

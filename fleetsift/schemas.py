@@ -7,9 +7,13 @@ POD_METRICS = tuple(f"pod_{metric}" for metric in NODE_METRICS)
 # Pod network metrics are rarely reported, so detection over the long history leaves them out.
 POD_USAGE = ("pod_cpu_usage", "pod_memory_usage")
 
+POD_LABELS = ("namespace", "pod")
+CONTAINER_LABELS = (*POD_LABELS, "container")
+
+# The columns that identify each kind of timeline.
 NODE = ("node",)
-POD = ("node", "namespace", "pod")
-CONTAINER = (*POD, "container")
+POD = (*NODE, *POD_LABELS)
+CONTAINER = (*NODE, *CONTAINER_LABELS)
 SERIES = ("node", "metric", "series_id")
 RUN = ("run_id", "node")
 # The node name of a run that covers the series of all nodes at once.
@@ -24,6 +28,11 @@ LAYERS = "array<struct<weights: array<array<double>>, bias: array<double>>>"
 VERTICES = "array<struct<feature: int, cut: double, low: int, high: int, n_rows: int>>"
 
 
+def strings(*names: str) -> str:
+    """Schema text that declares each name as a string."""
+    return ", ".join(f"{name} string" for name in names)
+
+
 def doubles(*names: str) -> str:
     """Schema text that declares each name as a double."""
     return ", ".join(f"{name} double" for name in names)
@@ -40,9 +49,7 @@ TABLES = {
     ),
     "metric_files": "run_id bigint, node string, kind string, written_at timestamp_ntz, csv_text string",
     "node_metrics": f"node string, ts timestamp_ntz, {doubles(*NODE_METRICS)}",
-    "pod_metrics": (
-        f"node string, namespace string, pod string, container string, ts timestamp_ntz, {doubles(*POD_METRICS)}"
-    ),
+    "pod_metrics": f"{strings(*CONTAINER)}, ts timestamp_ntz, {doubles(*POD_METRICS)}",
     "saved_autoencoders": f"model_id bigint, node string, saved_at timestamp_ntz, input_width int, layers {LAYERS}",
     "saved_trees": f"tree_id bigint, vertices {VERTICES}",
     "saved_vectors": "vector_id bigint, alpha double, gamma double, rho double, coords array<double>",

@@ -91,23 +91,13 @@ def read_pod_csv(spark: SparkSession, labels: Sequence[str], folder: str) -> Dat
 
 def write_run_files(nodes: DataFrame, pods: DataFrame, timelines: Timelines, folder: str) -> None:
     """One node CSV and one pod CSV per collector run, with columns only for the labels and metrics that the run has."""
-    labels = F.col("labels")
-    # A label must not pass for the time or a metric, and no cell may hold a line break.
-    reserved = (TIME_COLUMN, *POD_METRICS)
-    names = F.transform(F.map_keys(labels), lambda n: F.when(n.isin(*reserved), F.concat(F.lit("label_"), n)).otherwise(n))
     time = F.col("ts").cast("string")
+    names = F.transform(F.map_keys("labels"), lambda name: _text_cell(_label_heading(name)))
+    labels = F.transform(F.map_values("labels"), _text_cell)
+    nodes, pods = nodes.withColumn("series_id", F.lit("")), pods.withColumn("labels", labels_of("series_id"))
+    node_lines = _lines(nodes, "node", NODE_METRICS, [F.lit("")], [time])
+    pod_lines = _lines(pods, "pod", POD_METRICS, [names, F.lit(TIME_COLUMN)], [labels, time])
 
-    def text_cells(cells: Column) -> Column:
-        return F.transform(cells, lambda cell: quote(F.regexp_replace(cell, r"[\r\n]", r"\\n")))
-
-    node_lines = _lines(nodes.withColumn("series_id", F.lit("")), "node", NODE_METRICS, [F.lit("")], [time])
-    pod_lines = _lines(
-        pods.withColumn("labels", labels_of("series_id")),
-        "pod",
-        POD_METRICS,
-        [text_cells(names), F.lit(TIME_COLUMN)],
-        [text_cells(F.map_values(labels)), time],
-    )
     lines = node_lines.union(pod_lines).repartition(timelines.partitions(nodes), "kind", "run")
     is_first = F.row_number().over(Window.partitionBy("kind", "run").orderBy("series_id", "ts")) == 1
     text = lines.withColumn("text", F.when(is_first, F.concat_ws("\n", "header", "line")).otherwise(F.col("line")))
@@ -115,6 +105,16 @@ def write_run_files(nodes: DataFrame, pods: DataFrame, timelines: Timelines, fol
     _replacing(ordered.select("kind", "run", "text"), "kind", "run").text(folder)
 
 
+def _label_heading(name: Column) -> Column:
+    """A label's name, with a prefix if it would pass for the time or a metric."""
+    return F.when(name.isin(TIME_COLUMN, *POD_METRICS), F.concat(F.lit("label_"), name)).otherwise(name)
+
+
+def _text_cell(text: Column) -> Column:
+    """Text as a cell of a run's file, in which no cell may hold a line break."""
+    return quote(F.regexp_replace(text, r"[\r\n]", r"\\n"))
+
+
 def _lines(rows: DataFrame, kind: str, metrics: Sequence[str], names: list[Column], cells: list[Column]) -> DataFrame:
     """Each row as a line, beside its file's header. A metric is null in all rows of a run or in none."""
     header = F.concat_ws(",", *names, *(F.expr(f"if({metric} IS NULL, NULL, '{metric}')") for metric in metrics))

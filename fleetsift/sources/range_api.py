@@ -48,10 +48,9 @@ def query_template(metric: Metric) -> str:
 def _query_text() -> Column:
     """The query for a row's metric and node. Any other than the standard metrics is asked for by its name."""
     node_test = F.expr(f"if(node = '{ALL_NODES}', '', concat('node=', trim(BOTH '[]' FROM to_json(array(node))), ','))")
-    query = F.format_string("%s{%s}", "metric", node_test)
-    for metric in STANDARD_METRICS:
-        query = F.when(F.col("metric") == metric.name, F.format_string(query_template(metric), node_test)).otherwise(query)
-    return query
+    name = F.col("metric")
+    standard = (F.when(name == m.name, F.format_string(query_template(m), node_test)) for m in STANDARD_METRICS)
+    return F.coalesce(*standard, F.format_string("%s{%s}", name, node_test))
 
 
 def range_requests(wanted: DataFrame, step: timedelta = STEP, timeout: timedelta = TIMEOUT) -> DataFrame:
@@ -130,9 +129,10 @@ def land_answers(requests: DataFrame, source: AnswerSource, folder: str, wave_si
     done = landed.read(landed.partitions_of(requests) if landed.partitions else ()).where("outcome = 'fetched'")
     pending = materialize(requests.join(done, _REQUEST_KEY, "left_anti"))
     waves = math.ceil(pending.count() / wave_size)
-    outcome = "CASE WHEN http_status IS NULL THEN 'no_response' WHEN http_status >= 400 THEN 'http_error' ELSE 'fetched' END"
+    status = F.col("http_status")
+    outcome = F.when(status < 400, "fetched").when(status >= 400, "http_error").otherwise("no_response")
     for wave in range(waves):
         answers = source(pending.where(F.pmod(F.xxhash64(*_REQUEST_KEY), F.lit(waves)) == wave))
-        marked = answers.withColumns({"outcome": F.expr(outcome), "body": F.expr("if(http_status < 400, body, NULL)")})
-        landed.upsert(marked, _REQUEST_KEY)
+        answers = answers.withColumns({"outcome": outcome, "body": F.when(status < 400, F.col("body"))})
+        landed.upsert(answers, _REQUEST_KEY)
     return landed.read()

@@ -5,7 +5,15 @@ The streams that aren't here end up equal to a batch job.
 
 from fleetsift.plans.collector_sql import NODE_SAMPLES
 from fleetsift.plans.common_sql import each
-from fleetsift.plans.features_sql import FEATURES, JOINED_READINGS, METRICS, NODE_FEATURES, features, with_ratios, z_score
+from fleetsift.plans.features_sql import (
+    FEATURES,
+    JOINED_READINGS,
+    METRICS,
+    NODE_FEATURES,
+    features,
+    with_ratios,
+    z_score,
+)
 from fleetsift.plans.history_sql import CARRIED_VALUES, NODE_READINGS, POD_SUMS
 from fleetsift.plans.models_sql import NODE_VECTORS
 from fleetsift.plans.reports_sql import DETECTORS, raw_scores
@@ -21,7 +29,8 @@ GAUGE_WINDOWS = f"""
 SERIES_SESSIONS = f"""
     SELECT node, metric, series_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS samples
     FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY node, metric, series_id ORDER BY ts) AS number
-          FROM (SELECT *, ts > lag(ts) OVER (PARTITION BY node, metric, series_id ORDER BY ts) + INTERVAL 300 SECOND AS starts
+          FROM (SELECT *, ts > lag(ts) OVER (PARTITION BY node, metric, series_id ORDER BY ts) + INTERVAL 300 SECOND
+                       AS starts
                 FROM ({first_arrivals("isfinite(value)")})))
     GROUP BY node, metric, series_id, number"""
 
@@ -48,7 +57,8 @@ _LIVE_VECTORS = f"""
     SELECT node, ts, row_number() OVER (PARTITION BY node ORDER BY ts) - 1 AS sample_index,
            [{each(z_score("$", "$_centre", "$_sigma"), FEATURES)}] AS x
     FROM ({features(with_ratios(_CARRIED_READINGS, "0"), "node")})
-    JOIN (SELECT node, {each("avg($) AS $_centre, stddev_pop($) AS $_sigma", FEATURES)} FROM ({NODE_FEATURES}) GROUP BY node)
+    JOIN (SELECT node, {each("avg($) AS $_centre, stddev_pop($) AS $_sigma", FEATURES)}
+          FROM ({NODE_FEATURES}) GROUP BY node)
     USING (node)"""
 
 _BLEND = f"({each('if($_high - $_low < 1e-9, 0, ($ - $_low) / ($_high - $_low))', DETECTORS, ' + ')}) / 3"
@@ -56,6 +66,7 @@ _BLEND = f"({each('if($_high - $_low < 1e-9, 0, ($ - $_low) / ($_high - $_low))'
 LIVE_SCORES = f"""
     WITH baseline AS MATERIALIZED ({raw_scores(NODE_VECTORS)}),
     ranges AS (SELECT node, {each("min($) AS $_low, max($) AS $_high", DETECTORS)} FROM baseline GROUP BY node),
-    cuts AS (SELECT node, quantile_cont({_BLEND}, 0.95) AS threshold FROM baseline JOIN ranges USING (node) GROUP BY node)
+    cuts AS (SELECT node, quantile_cont({_BLEND}, 0.95) AS threshold
+             FROM baseline JOIN ranges USING (node) GROUP BY node)
     SELECT node, ts, {_BLEND} AS score, threshold, score - threshold >= 1e-9 AS is_anomaly
     FROM ({raw_scores(_LIVE_VECTORS)}) JOIN ranges USING (node) JOIN cuts USING (node) WHERE sample_index >= 19"""

@@ -12,7 +12,7 @@ from fleetsift.operators.fill import fill_forward
 from fleetsift.operators.reshape import stack_metrics
 from fleetsift.operators.rollup import HISTORY_METRICS, clean_readings, complete_timelines, sum_pods
 from fleetsift.operators.timelines import Timelines
-from fleetsift.schemas import CONTAINER, NODE, NODE_METRICS, POD_USAGE, TABLES, doubles
+from fleetsift.schemas import CONTAINER, NODE, NODE_METRICS, POD_USAGE, TABLES, doubles, strings
 from fleetsift.sources import folders
 from fleetsift.sources.stored_table import StoredTable, by_time
 from fleetsift.sources.tables import stream_table
@@ -21,7 +21,7 @@ from fleetsift.streaming.runner import catch_up
 
 
 def stream_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The node stream and the pod stream as one, so that a single checkpoint covers both. `is_node` tells them apart."""
+    """The node stream and the pod stream as one, so that one checkpoint covers both. `is_node` tells them apart."""
     nodes, pods = (stream_table(spark, data_dir, name) for name in ("node_metrics", "pod_metrics"))
     return nodes.unionByName(pods, allowMissingColumns=True).withColumn("is_node", F.col("pod").isNull())
 
@@ -33,9 +33,10 @@ class ReadingHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        series = ", ".join(f"{column} string" for column in CONTAINER)
-        self.pods = StoredTable(spark, f"{folder}/pods", f"{series}, ts timestamp_ntz, {doubles(*POD_USAGE)}", by_time(spark))
-        schema = f"node string, ts timestamp_ntz, has_node_row boolean, series_count bigint, {doubles(*HISTORY_METRICS)}"
+        schema = f"{strings(*CONTAINER)}, ts timestamp_ntz, {doubles(*POD_USAGE)}"
+        self.pods = StoredTable(spark, f"{folder}/pods", schema, by_time(spark))
+        metrics = doubles(*HISTORY_METRICS)
+        schema = f"node string, ts timestamp_ntz, has_node_row boolean, series_count bigint, {metrics}"
         self.joined = StoredTable(spark, f"{folder}/joined", schema, self.pods.partition_by)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> set[int]:

@@ -2,8 +2,8 @@
 
 A fill reaches to the nearest known value and a frame over a fixed number of rows, however far back in time that is.
 So no fixed margin is safe. But a period in which every metric has a full frame of known values is settled: nothing on
-one side of it affects the other. Results are rewritten out to the nearest settled period on each side, from readings out
-to the second nearest. A small table of counts per node and period finds those without reading the history.
+one side of it affects the other. Results are rewritten out to the nearest settled period on each side, from
+readings out to the second nearest. A small table of counts per node and period finds those without reading the history.
 """
 
 from collections.abc import Callable, Sequence

@@ -18,7 +18,7 @@ from fleetsift.operators.samples import (
     is_counter,
     valid_samples,
 )
-from fleetsift.schemas import LOOKBACK, SERIES, TABLES
+from fleetsift.schemas import LOOKBACK, SERIES, TABLES, strings
 from fleetsift.sources.stored_table import StoredTable, by_time
 from fleetsift.sources.tables import spread_if_small, stream_table
 from fleetsift.streaming.runner import catch_up
@@ -27,8 +27,6 @@ GAUGE_WINDOW = timedelta(minutes=5)
 MAX_DELAY = timedelta(minutes=5)
 SESSION_GAP = timedelta(minutes=5)
 
-_SERIES_SCHEMA = "node string, metric string, series_id string"
-
 
 class SampleIngest:
     """Keeps the first valid arrival of every series and time in `samples`, and invalid rows in `invalid`."""
@@ -48,7 +46,7 @@ class CounterRates:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.samples = StoredTable(spark, f"{folder}/samples", SAMPLE_SCHEMA, by_time(spark))
-        schema = f"{_SERIES_SCHEMA}, ts timestamp_ntz, rate double"
+        schema = f"{strings(*SERIES)}, ts timestamp_ntz, rate double"
         self.rates = StoredTable(spark, f"{folder}/rates", schema, by_time(spark))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -78,7 +76,8 @@ class GaugeWindows:
         gauges = finite_samples(spread_if_small(batch, "raw_samples").where(~is_counter()))
         touched = self.samples.upsert(identified(gauges, "received_at"), SAMPLE_KEY, FIRST_ARRIVAL)
 
-        winners = self.samples.read(touched).withColumn("is_late", F.col("received_at") - F.col("ts") > F.lit(MAX_DELAY))
+        is_late = F.col("received_at") - F.col("ts") > F.lit(MAX_DELAY)
+        winners = self.samples.read(touched).withColumn("is_late", is_late)
         self.late.replace(winners.where("is_late"), touched)
         windows = winners.groupBy("node", "metric", period_start("ts", GAUGE_WINDOW).alias("ts")).agg(
             F.expr("count_if(NOT is_late) AS on_time"),
@@ -92,8 +91,8 @@ class SeriesSessions:
     """Keeps the unbroken stretches in which each series reported in `sessions`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.times = StoredTable(spark, f"{folder}/times", f"{_SERIES_SCHEMA}, ts timestamp_ntz", by_time(spark))
-        schema = f"{_SERIES_SCHEMA}, first_ts timestamp_ntz, last_ts timestamp_ntz, samples bigint"
+        self.times = StoredTable(spark, f"{folder}/times", f"{strings(*SERIES)}, ts timestamp_ntz", by_time(spark))
+        schema = f"{strings(*SERIES)}, first_ts timestamp_ntz, last_ts timestamp_ntz, samples bigint"
         self.sessions = StoredTable(spark, f"{folder}/sessions", schema, by_time(spark, "last_ts"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -102,7 +101,8 @@ class SeriesSessions:
         if not reachable:
             return
         times = identified(finite_samples(spread_if_small(batch, "raw_samples"))).select(*SAMPLE_KEY).distinct()
-        unseen = materialize(times.join(self.times.read(self.times.partitions_of(samples)), list(SAMPLE_KEY), "left_anti"))
+        seen = self.times.read(self.times.partitions_of(samples))
+        unseen = materialize(times.join(seen, list(SAMPLE_KEY), "left_anti"))
 
         # Merging within blocks first leaves only a few rows of each series for the merge with the stored sessions.
         single = unseen.selectExpr(*SERIES, "ts AS first_ts", "ts AS last_ts", "1L AS samples")

@@ -61,7 +61,7 @@ class LiveScores:
         filled = fill_forward(timelines.numbered(timelines.spread(readings)), timelines, HISTORY_METRICS)
         features = NODE_FEATURES.derive(filled.fillna(0.0, list(HISTORY_METRICS)), timelines, interpolate_ratios=False)
         rows = NODE_FEATURES.assemble(features.where(f"sample_index >= {FRAME_ROWS - 1}"))
-        vector = f"transform(features, (x, i) -> {z_score('x', 'scaler[i]', f'scaler[i + {len(NODE_FEATURES.names)}]')})"
+        vector = f"transform(features, (x, i) -> {z_score('x', 'scaler[i]', 'scaler[size(features) + i]')})"
         vectors = with_sql(join_stored(rows, self.calibration, NODE), {"features": vector}).drop("scaler")
         blended = blend(self.models.score(vectors, timelines), DETECTORS)
         return with_sql(blended, {"is_anomaly": exceeds("score", "threshold")})

@@ -52,9 +52,8 @@ def svm_solution(x, nu=0.01):
 def autoencoder_scores(x):
     rng, code = np.random.default_rng(7), max(2, x.shape[1] // 2)
     widths = [x.shape[1], 2 * code, code, 2 * code, x.shape[1]]
-    layers = [
-        np.vstack([rng.uniform(-1, 1, (a, b)) * math.sqrt(6 / (a + b)), np.zeros(b)]) for a, b in zip(widths, widths[1:])
-    ]
+    weights = [rng.uniform(-1, 1, shape) * math.sqrt(6 / sum(shape)) for shape in zip(widths, widths[1:])]
+    layers = [np.vstack([w, np.zeros(w.shape[1])]) for w in weights]
     first, second = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
 
     def forward(signal):

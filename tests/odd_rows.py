@@ -4,6 +4,7 @@ import json
 
 import numpy as np
 
+from fleetsift.functions.times import EPOCH
 from fleetsift.schemas import NODE_METRICS, POD_METRICS
 from tests.helpers import INF, NAN, at
 
@@ -43,7 +44,7 @@ def saved_autoencoders() -> list[tuple]:
 
     def layers(width):
         sizes = ((width, 6), (6, 3), (3, 6), (6, width))
-        return [{"weights": rng.normal(size=size).tolist(), "bias": rng.normal(size=size[1]).tolist()} for size in sizes]
+        return [{"weights": rng.normal(size=s).tolist(), "bias": rng.normal(size=s[1]).tolist()} for s in sizes]
 
     return [
         (901, ODD_NODE, at(0), 22, layers(22)),
@@ -85,7 +86,7 @@ def raw_samples() -> list[tuple]:
 
 def answer(*series) -> str:
     """A body with a series for each pair of labels and `(seconds, value)` points."""
-    origin = (at(0) - at(0).replace(1970, 1, 1, 0, 0)).total_seconds()
+    origin = (at(0) - EPOCH).total_seconds()
 
     def time(seconds):
         return origin + seconds if isinstance(seconds, int | float) else seconds
@@ -96,9 +97,11 @@ def answer(*series) -> str:
 
 def range_responses() -> list[tuple]:
     ramp = [(15 * i, str(i % 7)) for i in range(60) if not 20 < i < 50]
-    messy = [(0, "oops"), (0, "1.5"), (0, "9"), (15, "NaN"), (30, "+Inf"), (30, "2"), ("soon", "1"), (None, 1), (45, 2.5)]
+    messy = [(0, "oops"), (0, "1.5"), (0, "9"), (15, "NaN"), (30, "+Inf"), (30, "2")]
+    messy += [("soon", "1"), (None, 1), (45, 2.5)]
     a, b = {"pod": "a", "container": ODD_TEXTS[5]}, {"pod": "b", "container": "N/A"}
     good = answer(({}, ramp))
+    wrong_results = '{"data":{"result":{}}}', '{"data":{"result":[5]}}'
     runs = {
         9001: [
             answer(({"x": "1", "y": "é"}, messy), ({"y": "é", "x": "1"}, [(15, "3"), (45, "7")]), (None, ramp)),
@@ -110,7 +113,7 @@ def range_responses() -> list[tuple]:
             answer(({"pod": "a", "timestamp": "eth0"}, ramp[:2]), ({"pod": "a", "timestamp": ODD_TEXTS[9]}, ramp[:4])),
             answer(({"pod": "a"}, [])),
         ],
-        9002: [good + " trailing", good[:-1], "", "[1]", "null", '{"data":{"result":{}}}', '{"data":{"result":[5]}}', None],
+        9002: [good + " trailing", good[:-1], "", "[1]", "null", *wrong_results, None],
         9003: [good, '{"data":{"result":[{"values":"x"},{"values":[[1,"2"]]}]}}', "<html>", "{'data':1}", None, good],
     }
     rows = [

@@ -107,7 +107,8 @@ def test_pod_detection_stores_its_flags(spark, odd_data, tmp_path):
 def test_namespace_detection(spark, odd_data):
     metrics = f"""
         SELECT namespace, ts, coalesce(sum(cpu), 0) AS cpu, coalesce(sum(memory), 0) AS memory
-        FROM (SELECT namespace, date_trunc('minute', ts) AS ts, avg(pod_cpu_usage) AS cpu, avg(pod_memory_usage) AS memory
+        FROM (SELECT namespace, date_trunc('minute', ts) AS ts,
+                     avg(pod_cpu_usage) AS cpu, avg(pod_memory_usage) AS memory
               FROM ({features_sql.POD_READINGS}) GROUP BY 1, 2, node, pod, container) GROUP BY ALL"""
     assert_detected(detection.detect_namespace_anomalies(spark, odd_data), metrics, odd_data, ["namespace"])
 
@@ -141,7 +142,8 @@ def test_trailing_hour_goes_on_from_the_collected_files(spark, medium_data, tmp_
     result = detection.collect_and_detect(spark, f"{tmp_path}/no_input", str(tmp_path), end + timedelta(seconds=3))
 
     hour = f"SELECT * FROM ({samples_sql.STANDARD_METRICS}) WHERE ts BETWEEN '{end - timedelta(hours=1)}' AND '{end}'"
-    nodes, pods = (sql.replace(samples_sql.STANDARD_METRICS, hour) for sql in (samples_sql.NODE_TABLE, samples_sql.POD_TABLE))
+    nodes = samples_sql.NODE_TABLE.replace(samples_sql.STANDARD_METRICS, hour)
+    pods = samples_sql.POD_TABLE.replace(samples_sql.STANDARD_METRICS, hour)
     result = assert_detected(result, beside_pod_sums(nodes, pods, "node", ".*usage"), medium_data, ["node"])
     assert_index_files(result, ["node"], next(tmp_path.glob("*/node_indices")))
 

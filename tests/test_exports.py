@@ -44,7 +44,7 @@ def test_run_files_have_only_the_columns_of_their_run_and_survive_an_empty_rerun
     collect("old", {"cpu_usage": answer(({}, [(0, "9")])), "pod_memory_usage": pods})
     collect("new", {"memory_usage": answer(({}, [(30, "3"), (0, "1"), (0, "8")])), "pod_memory_usage": None})
     assert file_texts(tmp_path / "runs") == {
-        "kind=node/run=7@n": ",memory_usage\n2026-03-08 01:50:00,1.0\n2026-03-08 01:50:15,2.0\n2026-03-08 01:50:30,3.0\n",
+        "kind=node/run=7@n": f",memory_usage\n{at(0)},1.0\n{at(15)},2.0\n{at(30)},3.0\n",
         "kind=pod/run=7@n": (
             "pod,label_timestamp,timestamp,pod_memory_usage\n"
             '"a,""b""",x,2026-03-08 01:50:00,5.0\n'

@@ -71,9 +71,8 @@ def test_autoencoder_per_node_learns_even_if_it_cannot_save(spark, configure, od
 
 
 def test_networks_are_reused_or_trained_and_then_stay(spark, odd_data, tmp_path):
-    first, second = (
-        frame(models.load_or_fit_autoencoder(spark, odd_data, str(tmp_path)), "node").set_index("node") for _ in range(2)
-    )
+    runs = (models.load_or_fit_autoencoder(spark, odd_data, str(tmp_path)) for _ in range(2))
+    first, second = (frame(result, "node").set_index("node") for result in runs)
     odd = first.loc[[ODD_NODE, "slow", "pair", "pods-only"]]
     assert list(odd.outcome) == ["reused", "trained_unreadable", "trained_other_width", "trained_no_save"]
     assert list(odd.found_model_id.fillna(-1)) == [902, 904, 906, -1]

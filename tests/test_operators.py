@@ -30,7 +30,7 @@ SAMPLES = "node string, metric string, series_id string, ts timestamp_ntz, value
 
 def timeline(spark, **columns):
     """One node's rows at ever wider gaps, which must not matter to anything that counts rows."""
-    rows = [("a", at(i * i), *(v if v is None else float(v) for v in row)) for i, row in enumerate(zip(*columns.values()))]
+    rows = [("a", at(i * i), *map(float, row)) for i, row in enumerate(zip(*columns.values()))]
     return spark.createDataFrame(rows, f"node string, ts timestamp_ntz, {', '.join(f'{c} double' for c in columns)}")
 
 
@@ -56,7 +56,7 @@ def test_filling_agrees_with_pandas(spark, timelines, nodes):
     rows = [(node, at(i * i), value) for node, values in enumerate(nodes) for i, value in enumerate(values)]
     table = spark.createDataFrame(rows[::-1], "node int, ts timestamp_ntz, x double")
     result = frame(complete_timelines(table, timelines, ["x"]))
-    expected = pd.concat(pd.Series(values, dtype=float).interpolate(limit_direction="both").fillna(0) for values in nodes)
+    expected = pd.concat(pd.Series(x, dtype=float).interpolate(limit_direction="both").fillna(0) for x in nodes)
     assert list(result.sample_index) == list(expected.index)
     np.testing.assert_allclose(result.x, expected, atol=1e-12)
 
@@ -145,7 +145,8 @@ def test_a_label_may_not_take_the_name_of_a_column(spark, odd_data, names):
 
 
 def test_series_estimates_are_within_five_percent(spark, odd_data):
-    exact = f"""SELECT metric, date_trunc('hour', ts) AS hour_start, count(*) AS n, count(DISTINCT (node, series_id)) AS m
+    exact = f"""SELECT metric, date_trunc('hour', ts) AS hour_start, count(*) AS n,
+                       count(DISTINCT (node, series_id)) AS m
                 FROM ({samples_sql.IDENTIFIED_SAMPLES}) WHERE ts IS NOT NULL GROUP BY ALL ORDER BY ALL"""
     exact = run_sql(exact, odd_data).to_pandas()
     result = frame(samples.approx_series_counts(spark, odd_data), "metric", "hour_start")

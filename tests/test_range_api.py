@@ -49,4 +49,5 @@ def test_a_live_collection_writes_the_metrics_that_answered(spark, tmp_path):
     body = answer(({"pod": "p"}, [(0, "1"), (30, "3")]))
     source = HttpSource(SERVER, 2, lambda url, timeout: (500, "") if "network" in url else (200, body))
     files = collect_from_server(spark, source, str(tmp_path), end=at(3600)).collect()
-    assert {(f.kind, f.row_count, f.metric_count, f.label_count) for f in files} == {("node", 3, 2, 0), ("pod", 3, 2, 1)}
+    shapes = {file.kind: (file.row_count, file.metric_count, file.label_count) for file in files}
+    assert shapes == {"node": (3, 2, 0), "pod": (3, 2, 1)}
