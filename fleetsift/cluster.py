@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsift.sources.folders import resolve
+from fleetsift import folders
 
 MAX_GROUP_ROWS = "spark.fleetsift.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.fleetsift.maxBroadcastBytes"
@@ -69,7 +69,7 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         for path in blocks.pop():
-            file_system, folder = resolve(spark, path)
+            file_system, folder = folders.resolve(spark, path)
             file_system.delete(folder, True)
 
 

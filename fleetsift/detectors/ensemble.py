@@ -14,7 +14,7 @@ from fleetsift.detectors.per_timeline import Fitted, fit_and_score, score_saved
 from fleetsift.detectors.svm import OneClassSvm, score_with_support
 from fleetsift.operators.features import FeatureSet
 from fleetsift.operators.reshape import numeric_columns
-from fleetsift.operators.rollup import clean_readings, complete_timelines
+from fleetsift.operators.rollup import RUN_METRICS, clean_readings, complete_timelines
 from fleetsift.operators.scaling import PERCENTILE, blend_and_flag
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import doubles
@@ -53,14 +53,22 @@ def find_anomalies(
 
     Without `keys` the table is one timeline. Without `metrics`, all numeric columns but the keys are used.
     """
-    metrics = tuple(metrics or numeric_columns(table, keys))
+    metrics = metrics or numeric_columns(table, keys)
     if not metrics:
         raise ValueError("The table has no numeric columns to look for anomalies in.")
-    keyed, timeline = (table, keys) if keys else (table.withColumn("_all", F.lit(0)), ["_all"])
-    readings = materialize(clean_readings(keyed.where("ts IS NOT NULL"), timeline, metrics))
+    # The caller's names may be anything, so they are set aside. Standard metrics keep theirs and thus get their ratios.
+    own_keys = {key: f"key_{i}" for i, key in enumerate(keys)}
+    own_metrics = {metric: metric if metric in RUN_METRICS else f"metric_{i}" for i, metric in enumerate(metrics)}
+    columns = (F.col(f"`{name}`").alias(own) for name, own in (own_keys | own_metrics).items())
+    rows = table.select(*columns, "ts", F.lit("table").alias("scope")).where("ts IS NOT NULL")
+
+    features, timeline = FeatureSet(tuple(own_metrics.values())), [*own_keys.values()] or ["scope"]
+    readings = materialize(clean_readings(rows, timeline, features.metrics))
+    if not readings.where(" OR ".join(f"{key} IS NULL" for key in timeline)).isEmpty():
+        raise ValueError(f"The key columns {list(keys)} must not be null.")
     timelines = Timelines.measure(timeline, readings)
-    vectors = FeatureSet(metrics).vectors(complete_timelines(readings, timelines, metrics), timelines)
-    return detect(vectors, timelines, seed, percentile).scores.drop("_all")
+    vectors = features.vectors(complete_timelines(readings, timelines, features.metrics), timelines)
+    return detect(vectors, timelines, seed, percentile).scores.drop("scope").toDF(*keys, "ts", *SCORE_COLUMNS)
 
 
 class SavedModels(NamedTuple):

@@ -50,6 +50,10 @@ class OneClassSvm(Detector):
     # The size of an approximate model.
     landmarks: int = 1024
 
+    def __post_init__(self):
+        if not 0 < self.nu < 1:
+            raise ValueError(f"nu must lie between 0 and 1, not {self.nu}.")
+
     def fit(self, x: np.ndarray, gamma: float | None = None) -> pa.Table:
         gamma = gamma or 1 / max(1, x.any(axis=0).sum())
         # The rows furthest from the centre get weight first, as they are the likeliest to keep it.
@@ -203,8 +207,8 @@ def _optimize(x: np.ndarray, alpha: np.ndarray, sums: np.ndarray, gamma: float,
         gainer = open_sums.argmin()
         excess = np.where(alpha > 0, sums - open_sums[gainer], 0)
         # The range of the scores is later stretched to 1, so a narrow one is worth some steps of extra precision.
-        scale = min(sums[gainer], np.ptp(sums) + 1e-8) if step < _PRECISE_STEPS else sums[gainer]
-        if excess.max() <= _TOLERANCE * scale / 2:
+        scale = 2 * excess.max() / _TOLERANCE
+        if scale <= sums[gainer] and (scale <= np.ptp(sums) + 1e-8 or step >= _PRECISE_STEPS):
             return alpha
         curvature = np.maximum(2 - 2 * pairs[gainer], 1e-12)
         loser = (excess * np.abs(excess) / curvature).argmax()

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The whole plan is described anew after every adaptive stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetsift import folders
 from fleetsift.functions.csv_text import quote
 from fleetsift.functions.labels import labels_of
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import NODE, NODE_METRICS, POD_METRICS, RUN, doubles
-from fleetsift.sources.folders import list_names
 from fleetsift.sources.metric_files import TIME_COLUMN, modification_time
 from fleetsift.sources.stored_table import no_rows
 
@@ -46,7 +46,7 @@ def _replacing(rows: DataFrame, *folders: str) -> DataFrameWriter:
 def _whole_files(spark: SparkSession, folder: str, layout: str) -> DataFrame:
     """Each file's text as `value`, beside its folder names. Spark finds those columns only if there is a subfolder."""
     schema = f"value string, {layout}"
-    if not list_names(spark, folder):
+    if not folders.list_names(spark, folder):
         return no_rows(spark, f"{schema}, written_at timestamp_ntz")
     return spark.read.schema(schema).text(folder, wholetext=True).withColumn("written_at", modification_time())
 

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetsift import folders
 from fleetsift.cluster import materialize
 from fleetsift.functions.times import period_number_sql
 from fleetsift.operators.reshape import keep_greatest
-from fleetsift.sources import folders
 
 PARTITION_HOURS = "spark.fleetsift.partitionHours"
 UNPARTITIONED = "0"
@@ -99,12 +99,13 @@ class StoredTable:
             return self.overwrite(rows)
         rows = materialize(rows)
         touched = self.partitions_of(rows)
-        # Most rows are new or mere redeliveries, so a partition is rewritten only if one of its rows is beaten.
-        rivals = self.read(touched).selectExpr(*keys, f"{keep or 0} AS _rival")
-        rows = materialize(rows.join(rivals, list(keys), "left").where(f"_rival IS NULL OR {keep or 1} > _rival"))
-        rewritten = self.partitions_of(rows.where("_rival IS NOT NULL")) | self._crowded()
-        survivors = self.read(rewritten).join(rows, list(keys), "left_anti")
-        self.replace(rows.drop("_rival").unionByName(survivors), rewritten)
+        if keep:
+            rivals = self.read(touched).selectExpr(*keys, f"{keep} AS _rival")
+            winners = rows.join(rivals, list(keys), "left").where(f"_rival IS NULL OR {keep} > _rival")
+            rows = materialize(winners.drop("_rival"))
+        # Most rows are new or mere redeliveries, so a partition is rewritten only if one of its rows is replaced.
+        rewritten = self.partitions_of(self.read(touched).join(rows, list(keys), "left_semi")) | self._crowded()
+        self.replace(rows.unionByName(self.read(rewritten).join(rows, list(keys), "left_anti")), rewritten)
         return touched
 
     def replace(self, rows: DataFrame, partitions: Collection[int], batch: int | None = None) -> set[int]:

@@ -28,11 +28,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def spread_if_small(table: DataFrame, name: str) -> DataFrame:
     """Prepare rows of an input table that are about to be deduplicated.
 
-    If their files are too small to give every core a piece, the shuffle that deduplication needs anyway is done first,
+    If their files are too small to keep half the cores busy, the shuffle that deduplication needs anyway is done first,
     so that parsing and grouping run in parallel. Larger input is left alone, and shrinks before it is shuffled.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    is_small = file_bytes(table) < cores * _SMALLEST_SPLIT_BYTES
+    is_small = file_bytes(table) < cores / 2 * _SMALLEST_SPLIT_BYTES
     return table.repartition(cores, *_SPREAD_KEYS[name]) if is_small else table
 
 

@@ -6,6 +6,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetsift import folders
 from fleetsift.cluster import job_folder
 from fleetsift.operators.features import FRAME_ROWS, NODE_FEATURES, trailing_windows
 from fleetsift.operators.fill import fill_forward
@@ -13,7 +14,6 @@ from fleetsift.operators.reshape import stack_metrics
 from fleetsift.operators.rollup import HISTORY_METRICS, clean_readings, complete_timelines, sum_pods
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import CONTAINER, NODE, NODE_METRICS, POD_USAGE, TABLES, doubles, strings
-from fleetsift.sources import folders
 from fleetsift.sources.stored_table import StoredTable, by_time
 from fleetsift.sources.tables import stream_table
 from fleetsift.streaming.revisions import Reviser

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetsift import folders
 from fleetsift.cluster import job_folder, join_stored
 from fleetsift.detectors.ensemble import DETECTORS, SavedModels
 from fleetsift.functions.sql_text import with_sql
@@ -12,7 +13,6 @@ from fleetsift.operators.scaling import PERCENTILE, blend, blend_and_flag, excee
 from fleetsift.operators.timelines import Timelines
 from fleetsift.plans.inputs import node_timelines, saved_models
 from fleetsift.schemas import NODE
-from fleetsift.sources import folders
 from fleetsift.sources.stored_table import StoredTable, by_time, publish
 from fleetsift.streaming.readings import ReadingHistory, stream_readings
 from fleetsift.streaming.revisions import Reviser

@@ -7,9 +7,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from fleetsift import folders
 from fleetsift.schemas import TABLES
 from fleetsift.session import session_builder
-from fleetsift.sources import folders
 from tests import odd_rows
 from tests.helpers import add_file
 
@@ -24,6 +24,8 @@ def spark():
         .config("spark.default.parallelism", "2")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -184,6 +184,10 @@ def test_planted_anomalies_are_found_in_any_wide_table(spark):
     table = spark.createDataFrame(table).selectExpr("CAST(ts AS timestamp_ntz)", "load", "queue", "note")
     result = frame(find_anomalies(table), "ts")
     assert result.is_anomaly.sum() == 20 and result.is_anomaly[[150, 290]].all()
+    renamed = frame(find_anomalies(table.toDF("ts", "load.1 m", "features", "shard"), ["shard"]), "ts")
+    pd.testing.assert_frame_equal(renamed.drop(columns="shard"), result)
+    with pytest.raises(ValueError, match="must not be null"):
+        find_anomalies(table.selectExpr("*", "string(NULL) AS zone"), ["zone"])
     with pytest.raises(ValueError, match="no numeric columns"):
         find_anomalies(table.select("ts", "note"))
 

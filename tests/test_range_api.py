@@ -1,9 +1,11 @@
 """Fetching from a metric server. A function stands in for it; the address and the answers are made up."""
 
+import io
+from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
 from fleetsift.plans.collector import collect_from_server
-from fleetsift.sources.range_api import HttpSource, land_answers, range_requests
+from fleetsift.sources.range_api import HttpSource, http_get, land_answers, range_requests
 from tests.helpers import at
 from tests.odd_rows import answer
 
@@ -30,6 +32,14 @@ def test_requests_carry_query_range_step_and_timeout(spark):
     assert answers[0].body.startswith(f"{SERVER}api/v1/query_range?") and answers[0].http_status == 60
 
 
+def test_an_error_status_is_an_answer_rather_than_an_exception(monkeypatch):
+    def refuse(url, timeout):
+        raise HTTPError(url, 503, "Unavailable", {}, io.BytesIO(b"busy"))
+
+    monkeypatch.setattr("fleetsift.sources.range_api.urlopen", refuse)
+    assert http_get(SERVER, 60) == (503, "busy")
+
+
 def test_a_restart_asks_only_for_what_has_not_landed(spark, tmp_path):
     def flaky(url, timeout):
         if "slow" in url:
