@@ -77,7 +77,7 @@ def medium_data():
 
 
 @pytest.fixture(scope="session")
-def odd_data(small_data, tmp_path_factory):
+def odd_data(spark, small_data, tmp_path_factory):
     """The small sample tables with awkward rows added."""
     folder = tmp_path_factory.mktemp("odd")
     for name in TABLES:
@@ -88,7 +88,7 @@ def odd_data(small_data, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_data(small_data, tmp_path_factory):
+def empty_data(spark, small_data, tmp_path_factory):
     """The saved models, and no rows in any other table."""
     folder = tmp_path_factory.mktemp("empty")
     for name in TABLES:
