@@ -1,7 +1,8 @@
 """Saved autoencoders, one per key, that later runs reuse instead of training again."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
@@ -47,18 +48,19 @@ class NetworkStore:
         self._schema = f"{key_schema}, model_id bigint, saved_at timestamp_ntz, {Autoencoder.model_schema}"
 
     def saves(self, initial: DataFrame | None = None) -> DataFrame:
-        """The current save of each key, intact or not. A store that is still empty starts from the `initial` saves."""
-        try:
-            table = self._open()
-            if table.partitions:
+        """The current save of each key, intact or not. An empty or unreadable store starts from the `initial` saves."""
+        start = no_rows(self.spark, self._schema) if initial is None else current_saves(initial, self.keys)
+        with self._tolerating("read"):
+            if (table := self._open()).partitions:
                 # Reading everything now makes damaged files fail here rather than in the job.
                 return materialize(table.read())
-            if initial is not None:
-                table.overwrite(current_saves(initial, self.keys))
+            if initial is None:
+                return start
+        with self._tolerating("start"):
+            table = self._open()
+            table.overwrite(start)
             return table.read()
-        except _STORAGE_ERRORS as error:
-            _log.warning("Can't use the saved networks in %s: %s", self.folder, error)
-        return no_rows(self.spark, self._schema) if initial is None else current_saves(initial, self.keys)
+        return start
 
     def networks(self, saves: DataFrame | None = None) -> DataFrame:
         """The intact networks among the saves, in the form that scoring takes."""
@@ -69,10 +71,15 @@ class NetworkStore:
         """Make newly trained networks the current ones of their keys."""
         stamped = networks.withColumn("saved_at", time_literal(datetime.now(UTC)))
         saves = stamped.withColumn("model_id", F.shiftrightunsigned(F.xxhash64(*self.keys, "saved_at"), 1))
-        try:
+        with self._tolerating("update"):
             self._open().upsert(saves, self.keys)
-        except _STORAGE_ERRORS as error:
-            _log.warning("Can't save networks to %s; a later run will train them again: %s", self.folder, error)
 
     def _open(self) -> StoredTable:
         return StoredTable(self.spark, self.folder, self._schema)
+
+    @contextmanager
+    def _tolerating(self, action: str) -> Iterator[None]:
+        try:
+            yield
+        except _STORAGE_ERRORS as error:
+            _log.warning("Can't %s the network store in %s: %s", action, self.folder, error)

@@ -111,9 +111,9 @@ def trailing_windows(partition: str, metrics: Sequence[str], frame_rows: int = F
 
 
 def _rolling(metrics: Sequence[str], window: str) -> dict[str, str]:
-    return {f"{metric}_rolling_mean": f"avg({metric}) OVER ({window})" for metric in metrics} | {
-        f"{metric}_rolling_std": f"stddev_samp({metric}) OVER ({window})" for metric in metrics
-    }
+    means = {f"{metric}_rolling_mean": f"avg({metric}) OVER ({window})" for metric in metrics}
+    deviations = {f"{metric}_rolling_std": f"stddev_samp({metric}) OVER ({window})" for metric in metrics}
+    return means | deviations
 
 
 def frame_lengths(df: DataFrame, timelines: Timelines, duration: timedelta) -> DataFrame:

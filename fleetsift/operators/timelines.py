@@ -34,9 +34,9 @@ def _over(partition: Sequence[str], order: str, frame: str = "") -> str:
 
 def _nearest(before: Mapping[str, str], after: Mapping[str, str], partition: Sequence[str], order: str) -> dict:
     """Window expressions that share one sort. A frame up to the last row would take quadratic time; `lead` doesn't."""
-    return {name: f"last({sql}, true) {_over(partition, order, _EARLIER)}" for name, sql in before.items()} | {
-        name: f"lead({sql}) IGNORE NULLS {_over(partition, order)}" for name, sql in after.items()
-    }
+    earlier = {name: f"last({sql}, true) {_over(partition, order, _EARLIER)}" for name, sql in before.items()}
+    later = {name: f"lead({sql}) IGNORE NULLS {_over(partition, order)}" for name, sql in after.items()}
+    return earlier | later
 
 
 @dataclass(frozen=True)
@@ -66,6 +66,7 @@ class Timelines:
         if step:
             size = f"greatest({size}, ({span}) div {micros(step)} + 1)"
 
+        # Each pass aims at half the limit for the densest group, and the next one checks the result.
         width = None
         while True:
             groups = [*keys, period_number("ts", width)] if width else keys
@@ -120,13 +121,10 @@ class Timelines:
         if not self.is_sliced:
             return with_sql(df, _nearest(before, after, self.keys, "ts"))
         rows, slices = self._sliced(df)
-        edges = rows.groupBy(*slices).agg(
-            *(
-                F.expr(f"{pick}({sql}, ts) FILTER (WHERE ({sql}) IS NOT NULL) AS {name}")
-                for pick, wanted in (("max_by", before), ("min_by", after))
-                for name, sql in wanted.items()
-            )
-        )
+        # Each slice offers its last and first value. A row without a neighbour in its slice takes the nearest offer.
+        offers = {name: f"max_by({sql}, ts) FILTER (WHERE ({sql}) IS NOT NULL)" for name, sql in before.items()}
+        offers |= {name: f"min_by({sql}, ts) FILTER (WHERE ({sql}) IS NOT NULL)" for name, sql in after.items()}
+        edges = rows.groupBy(*slices).agg(*aggregates(offers))
         outside = with_sql(edges, _nearest({n: n for n in before}, {n: n for n in after}, self.keys, _SLICE))
         inside = _nearest(before, after, slices, "ts")
         nearest = {name: f"coalesce({sql}, {name})" for name, sql in inside.items()}

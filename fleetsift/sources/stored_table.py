@@ -29,7 +29,8 @@ def by_time(spark: SparkSession, column: str = "ts") -> str:
 
 def gather_for_writing(rows: DataFrame, *layout: str) -> DataFrame:
     """Give each folder a few writers instead of a small file from every task. Adaptive execution splits large ones."""
-    salted = rows.withColumn("_writer", F.expr(f"pmod(xxhash64({rows.columns[0]}), {_WRITERS_PER_FOLDER})"))
+    leading = [name for name, kind in rows.dtypes if "map<" not in kind][:3]
+    salted = rows.withColumn("_writer", F.pmod(F.xxhash64(*leading), F.lit(_WRITERS_PER_FOLDER)))
     return salted.hint("rebalance", *layout, "_writer").drop("_writer")
 
 

@@ -84,6 +84,17 @@ def test_networks_are_reused_or_trained_and_then_stay(spark, odd_data, tmp_path)
     np.testing.assert_allclose(second.mean_score, first.mean_score)
 
 
+def test_a_damaged_store_is_replaced_by_newly_trained_networks(spark, small_data, tmp_path):
+    def outcomes():
+        return {row.outcome for row in models.load_or_fit_autoencoder(spark, small_data, str(tmp_path)).collect()}
+
+    first = outcomes()
+    for file in tmp_path.rglob("part-*"):
+        file.write_text("damaged on purpose for this test")
+    assert outcomes() == first != {"reused"}
+    assert outcomes() == {"reused"}
+
+
 def test_scores_ignore_row_order_and_other_nodes(spark, small_data, odd_data, tmp_path):
     for name in ("node_metrics", "pod_metrics"):
         table = pq.read_table(f"{small_data}/{name}.parquet")
