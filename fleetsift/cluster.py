@@ -6,14 +6,16 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from fleetsift import folders
 
 MAX_GROUP_ROWS = "spark.fleetsift.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.fleetsift.maxBroadcastBytes"
 
+_SALTS = 16
 # Per thread, the folders made in each open `discarding_intermediates` block.
 _intermediates: dict[int, list[list[str]]] = {}
 
@@ -44,6 +46,13 @@ def job_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or f"{shared_folder(spark)}/fleetsift-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
+def parquet_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionaries of measurements. They hardly ever repeat, and trying doubles the time."""
+    paths = {"double": "{}", "array<double>": "{}.list.element"}
+    plain = (paths[kind].format(name) for name, kind in df.dtypes if kind in paths)
+    return df.write.format("parquet").options(**{f"parquet.enable.dictionary#{path}": False for path in plain})
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, so that it can be reread even after executors are lost.
 
@@ -53,7 +62,7 @@ def materialize(df: DataFrame) -> DataFrame:
     path = job_folder(df.sparkSession, None)
     if blocks := _intermediates.get(threading.get_ident()):
         blocks[-1].append(path)
-    df.write.parquet(path)
+    parquet_writer(df).save(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -78,14 +87,29 @@ def file_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().analyzed().stats().sizeInBytes()
 
 
+def decoded_bytes(table: DataFrame) -> int:
+    """The size of a table's rows written out as text, which unlike that of its files can't hide behind compression."""
+    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+
+
 def join_stored(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join per-key facts, which are read from files, to a large table.
 
-    The facts are broadcast if those files are small. Otherwise both sides are shuffled, and adaptive execution splits
-    the partitions of hot keys.
+    The facts are broadcast if they are small, on disk and decoded. Otherwise the rows are salted and the facts repeated
+    for every salt. That divides a hot key, and as no later step can reuse the partitioning, adaptive execution is free
+    to split it further.
     """
-    is_small = file_bytes(facts) <= max_broadcast_bytes(rows.sparkSession)
-    return rows.join(F.broadcast(facts) if is_small else facts.hint("merge"), list(keys), how)
+    limit = max_broadcast_bytes(rows.sparkSession)
+    if file_bytes(facts) <= limit and decoded_bytes(facts) <= limit:
+        return rows.join(F.broadcast(facts), list(keys), how)
+    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return rows.withColumn("_salt", _salt(rows)).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _salt(rows: DataFrame) -> Column:
+    """A small number that varies among the rows of a key. It follows from the row, so a retried task gets the same."""
+    varying = ["ts"] if "ts" in rows.columns else [f.name for f in rows.schema if isinstance(f.dataType, AtomicType)]
+    return F.pmod(F.hash(*varying), F.lit(_SALTS))
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -66,7 +66,7 @@ class Autoencoder(Detector):
         Every shard trains its own copy for a while, then the copies are averaged and training goes on from the average
         (McMahan et al., AISTATS 2017). Only weights are exchanged.
         """
-        rows = rows.select(*keys, "shard", "shards", "draw", "is_holdout", "features")
+        rows = rows.select(*keys, "shard", "draw", "is_holdout", "features")
         networks = rows.limit(0).selectExpr(*keys, "0 AS input_width", "array(0D) AS weights")
         for stage, epochs in enumerate(np.array_split(np.arange(self.epochs), self.averagings)):
             networks = materialize(self._train_and_average(rows, networks, keys, stage, len(epochs)))

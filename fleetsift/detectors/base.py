@@ -54,6 +54,6 @@ class Detector(ABC):
         return rows
 
     def score_sharded(self, rows: DataFrame, keys: Sequence[str], models: DataFrame) -> DataFrame:
-        """Score rows from `into_shards` with their key's model. Keys without a model give no rows."""
+        """Score rows that have a `shard` with their key's model. Keys without a model give no rows."""
         schema = extended(rows, rows.columns, doubles(*self.columns))
         return per_shard(rows, models, keys, lambda shard, model: self.append_scores(shard, model), schema)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetsift.cluster import join_stored, materialize, max_group_rows
 from fleetsift.detectors.arrays import extended, matrix
 from fleetsift.detectors.base import Detector
-from fleetsift.detectors.sharding import grouped, into_shards
+from fleetsift.detectors.sharding import grouped, into_shards, into_stretches
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import doubles
 
@@ -44,7 +44,8 @@ def fit_and_score(
     if long is None:
         return fitted
     models = fitted.models
-    for detector in detectors:
+    for position, detector in enumerate(detectors):
+        long = materialize(long) if position else long
         long, new = _fit_across_tasks(long, timelines.keys, detector, saved if detector == keep else None)
         if detector == keep and new is not None:
             models = models.unionByName(new)
@@ -53,32 +54,25 @@ def fit_and_score(
 
 def score_saved(vectors: DataFrame, timelines: Timelines, detector: Detector, models: DataFrame) -> DataFrame:
     """Add the scores of each timeline's saved model. Timelines without one give no rows."""
-    keys = timelines.keys
-    short, long = _split(vectors, timelines)
-    scored = (
-        short.groupBy(*keys)
-        .cogroup(grouped(models, keys))
-        .applyInArrow(
-            lambda rows, model: detector.append_scores(rows, model),
-            extended(short, short.columns, doubles(*detector.columns)),
-        )
-    )
-    if long is None:
-        return scored
-    return scored.unionByName(detector.score_sharded(long, keys, models).select(*scored.columns))
+    keys, schema = timelines.keys, extended(vectors, vectors.columns, doubles(*detector.columns))
+    if timelines.is_sliced:
+        return detector.score_sharded(into_stretches(vectors), keys, models).select(*schema.names)
+    paired = vectors.groupBy(*keys).cogroup(grouped(models, keys))
+    return paired.applyInArrow(lambda rows, model: detector.append_scores(rows, model), schema)
 
 
 def _split(vectors: DataFrame, timelines: Timelines) -> tuple[DataFrame, DataFrame | None]:
-    """The vectors of short timelines, and the shards of long ones if there are any."""
+    """The vectors of short timelines, and the shards of long ones if there are any, stored for the passes to come."""
     if not timelines.is_sliced:
         return vectors, None
     keys = timelines.keys
-    vectors = materialize(vectors)
     lengths = vectors.groupBy(*keys).agg(F.count("*").alias("population"))
     too_long = materialize(lengths.where(F.col("population") > max_group_rows(vectors.sparkSession)))
     short = join_stored(vectors, too_long, keys, "left_anti").select(*vectors.columns)
     short = short.repartition(timelines.partitions(vectors), *keys)
-    return short, None if too_long.isEmpty() else into_shards(join_stored(vectors, too_long, keys), ["ts"])
+    if too_long.isEmpty():
+        return short, None
+    return short, materialize(into_shards(join_stored(vectors, too_long, keys), ["ts"]))
 
 
 def _fit_in_tasks(
@@ -128,13 +122,12 @@ def _fit_across_tasks(
     rows: DataFrame, keys: Sequence[str], detector: Detector, saved: DataFrame | None
 ) -> tuple[DataFrame, DataFrame | None]:
     if saved is None:
-        scored, models = detector.fit_and_score_sharded(rows, keys)
-        return materialize(scored), models
+        return detector.fit_and_score_sharded(rows, keys)
     widths = rows.where("sample_index = 0").select(*keys, F.size(F.array_compact("features")).alias("input_width"))
     usable = materialize(saved.join(widths, [*keys, "input_width"]))
-    covered, rest = (join_stored(rows, usable, keys, how) for how in ("left_semi", "left_anti"))
+    covered, rest = (join_stored(rows, usable.select(*keys), keys, how) for how in ("left_semi", "left_anti"))
     scored, models = detector.score_sharded(covered, keys, usable), None
     if not rest.isEmpty():
         fresh, models = detector.fit_and_score_sharded(rest, keys)
         scored = scored.unionByName(fresh)
-    return materialize(scored), models
+    return scored, models

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetsift.cluster import materialize, max_broadcast_bytes, max_group_rows
+from fleetsift.cluster import decoded_bytes, materialize, max_broadcast_bytes, max_group_rows
 from fleetsift.detectors.arrays import matrix
 
 # The rows of a large population that one task trains on or scores at a time.
@@ -21,12 +21,20 @@ def into_shards(rows: DataFrame, identity: Sequence[str], seed: int = 0) -> Data
     """Deal rows out to shards of bounded size, at random but repeatably.
 
     The rows need a column `population`, the number of rows that share their model. They gain `draw`, a uniform number
-    in [0, 1) that depends only on the seed and the identity columns, their `shard`, and the number of `shards`.
+    in [0, 1) that depends only on the seed and the identity columns, and their `shard`.
     """
-    size = min(_SHARD_ROWS, max_group_rows(rows.sparkSession))
     draw = f"shiftrightunsigned(xxhash64({', '.join(identity)}, {seed}), 11) / {2**53}"
-    rows = rows.selectExpr("*", f"{draw} AS draw", f"ceil(population / {size}) AS shards")
-    return rows.selectExpr("*", "floor(draw * shards) AS shard")
+    shards = f"ceil(population / {_shard_rows(rows)})"
+    return rows.selectExpr("*", f"{draw} AS draw").selectExpr("*", f"floor(draw * {shards}) AS shard")
+
+
+def into_stretches(rows: DataFrame) -> DataFrame:
+    """Cut numbered timelines into shards of consecutive rows. That suits scoring, and needs no count of the rows."""
+    return rows.selectExpr("*", f"sample_index div {_shard_rows(rows)} AS shard")
+
+
+def _shard_rows(rows: DataFrame) -> int:
+    return min(_SHARD_ROWS, max_group_rows(rows.sparkSession))
 
 
 def grouped(df: DataFrame, keys: Sequence[str]) -> GroupedData:
@@ -54,7 +62,7 @@ def per_shard(
     schema: StructType,
 ) -> DataFrame:
     """Call `work` with the rows of each shard and a copy of its key's model, which must be of bounded size."""
-    sizes = rows.groupBy(*keys).agg(F.max("shards").alias("shards"))
+    sizes = rows.groupBy(*keys).agg(F.expr("max(shard) + 1 AS shards"))
     # Copies are made in two stages, so that no task makes more than the square root of a key's share.
     strides = models.join(sizes, list(keys)).selectExpr("*", "ceil(sqrt(shards)) AS stride")
     seeds = _spread(strides.selectExpr("*", "explode(sequence(0, shards - 1, stride)) AS shard"), keys)
@@ -70,8 +78,7 @@ def sum_over_model(
     The model is measured first. If it is too large to broadcast, it is sent in parts, with one pass for each.
     """
     spark = vectors.sparkSession
-    size = model.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    if size is None:
+    if not (size := decoded_bytes(model)):
         raise ValueError(f"Can't compute {name}: the model has no rows.")
     parts = math.ceil(size / max_broadcast_bytes(spark))
     scored = vectors.withColumn(name, F.lit(0.0))

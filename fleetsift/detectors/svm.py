@@ -5,7 +5,8 @@ to make the weighted kernel sum over all pairs smallest. Unusual rows are those
 
 The solver is a decomposition method (Joachims, 1999): choose a small working set, optimize its weights, update
 everyone's kernel sums, and repeat until no weight can move from a row with a higher sum to one with a lower. For a
-short timeline this loop runs within a task. For a long one, the same steps are Spark stages.
+short timeline this loop runs within a task. For a long one the same steps are Spark stages, with a working set as large
+as a short timeline. Most rows lie far inside the boundary and never enter it, so a few passes over them suffice.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,6 +27,8 @@ from fleetsift.detectors.sharding import by_shard, per_shard, sum_over_model
 # Rows that may gain weight in one step, and as many that may lose some. Up to this number, Spark picks the top rows of
 # a window before it shuffles.
 _WORKING_ROWS = 1000
+# Across tasks, so many rows are tried for each unit of weight.
+_CANDIDATES_PER_WEIGHT = 4
 # How far kernel sums on the boundary may differ at the end, relative to their size.
 _TOLERANCE = 1e-4
 _SHARDED_TOLERANCE = 1e-3
@@ -58,16 +61,8 @@ class OneClassSvm(Detector):
         gamma = gamma or 1 / max(1, x.any(axis=0).sum())
         # The rows furthest from the centre get weight first, as they are the likeliest to keep it.
         x = x[np.argsort(-np.square(x).sum(axis=1), kind="stable")]
-        alpha, sums = np.zeros((2, len(x)))
-        while True:
-            order = np.argsort(sums, kind="stable")
-            chosen = np.union1d(order[alpha[order] < 1][:_WORKING_ROWS], order[alpha[order] > 0][-_WORKING_ROWS:])
-            better = _optimize(x[chosen], alpha[chosen], sums[chosen], gamma, self.nu * len(x) - alpha.sum())
-            sums += _kernel_sums(x[chosen], better - alpha[chosen], gamma, x)
-            alpha[chosen] = better
-            high, low = sums[alpha > 0].max(), sums[alpha < 1].min()
-            if self.nu * len(x) - alpha.sum() < _NEGLIGIBLE_WEIGHT and high - low <= _TOLERANCE * high:
-                return _as_model(x[alpha > 0], alpha[alpha > 0], gamma, (high + low) / 2)
+        alpha, rho = _solve(x, *np.zeros((2, len(x))), gamma, self.nu * len(x), _TOLERANCE)
+        return _as_model(x[alpha > 0], alpha[alpha > 0], gamma, rho)
 
     def score(self, model: pa.Table, x: np.ndarray) -> Sequence[np.ndarray]:
         gamma, rho = (np.full(len(x), model[name][0].as_py()) for name in ("gamma", "rho"))
@@ -109,29 +104,38 @@ class OneClassSvm(Detector):
         return model.withColumn("rho", F.lit(offsets.agg(F.avg("rho")).first()[0]))
 
     def _progress(self, state: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Per key: its `gamma`, the weight still `missing`, the current `rho`, and whether that is the optimum."""
+        """Per key: its `gamma`, the weight still `missing`, the current `rho`, and whether that is the optimum.
+
+        Shards are random samples, so each offers the same `quota` of rows to either half of the next working set.
+        """
+        wanted = f"greatest({_WORKING_ROWS}, {_CANDIDATES_PER_WEIGHT * self.nu}D * count(*))"
         totals = state.groupBy(*keys).agg(
             F.expr("1 / greatest(1, bround(avg(norm))) AS gamma"),
             F.expr(f"{self.nu}D * count(*) - sum(alpha) AS missing"),
+            F.expr(f"ceil(least({wanted}, {_half_set(state)}) / (max(shard) + 1)) AS quota"),
             F.expr("max(kernel_sum) FILTER (WHERE alpha > 0) AS high"),
             F.expr("min(kernel_sum) FILTER (WHERE alpha < 1) AS low"),
         )
         is_solved = f"missing < {_NEGLIGIBLE_WEIGHT} AND high - low <= {_SHARDED_TOLERANCE} * high AS is_solved"
-        return materialize(totals.selectExpr(*keys, "gamma", "missing", "(high + low) / 2 AS rho", is_solved))
+        return materialize(totals.selectExpr(*keys, "gamma", "missing", "quota", "(high + low) / 2 AS rho", is_solved))
 
     def _moves(self, state: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows of each key's working set whose weight changes, with the new `alpha` and the `change`."""
-        size = min(_WORKING_ROWS, max_group_rows(state.sparkSession) // 2)
 
         def first(rows: DataFrame, order: Column) -> DataFrame:
-            place = F.row_number().over(Window.partitionBy(*keys).orderBy(order, F.desc("norm"), "sample_index"))
-            return rows.withColumn("place", place).where(f"place <= {size}")
+            in_shard, in_key = (
+                F.row_number().over(Window.partitionBy(*group).orderBy(order, F.desc("norm"), "sample_index"))
+                for group in ([*keys, "shard"], keys)
+            )
+            offers = rows.withColumn("place", in_shard).where(f"place <= {_WORKING_ROWS} AND place <= quota")
+            return offers.withColumn("place", in_key).where(f"place <= {_half_set(state)}")
 
         def optimize(rows: pa.Table) -> pa.Table:
             rows = rows.take(np.unique(rows["sample_index"].to_numpy(), return_index=True)[1])
             rows = rows.sort_by([("kernel_sum", "ascending"), ("norm", "descending")])
             alpha, sums, gamma, missing = (rows[c].to_numpy() for c in ("alpha", "kernel_sum", "gamma", "missing"))
-            better = _optimize(matrix(rows["features"]), alpha, sums, gamma[0], missing[0])
+            added = _affordable(missing[0], alpha)
+            better, _ = _solve(matrix(rows["features"]), alpha, sums, gamma[0], added, _SHARDED_TOLERANCE / 2)
             moves = {"row": rows["sample_index"], "coords": rows["features"], "gamma": gamma, "alpha": better}
             return with_keys(pa.table(moves | {"change": better - alpha}).filter(better != alpha), keys, rows)
 
@@ -148,6 +152,10 @@ def score_with_support(vectors: DataFrame, support: DataFrame) -> DataFrame:
     return summed.withColumns({"gamma": F.lit(gamma), "rho": F.lit(rho), OneClassSvm.name: rho - F.col("kernel_sum")})
 
 
+def _half_set(rows: DataFrame) -> int:
+    return max(1, max_group_rows(rows.sparkSession) // 2)
+
+
 def _variance_scaled_gamma(rows: DataFrame) -> float:
     """1 over the number of features times the variance of all coordinates; 1 if there is no variance."""
     total = "aggregate(features, 0D, (total, x) -> total + x)"
@@ -191,6 +199,27 @@ def _kernel_sums(centres: np.ndarray, weights: np.ndarray, gamma: float, x: np.n
     return np.concatenate([kernel(part, centres, gamma) @ weights for part in parts])
 
 
+def _solve(
+    x: np.ndarray, alpha: np.ndarray, sums: np.ndarray, gamma: float, added: float, tolerance: float
+) -> tuple[np.ndarray, float]:
+    """The best weights of the rows in a task after adding to their total, and the kernel sum on their boundary."""
+    alpha, sums, total = alpha.copy(), sums.copy(), alpha.sum() + added
+    while True:
+        order = np.argsort(sums, kind="stable")
+        chosen = np.union1d(order[alpha[order] < 1][:_WORKING_ROWS], order[alpha[order] > 0][-_WORKING_ROWS:])
+        better = _optimize(x[chosen], alpha[chosen], sums[chosen], gamma, total - alpha.sum())
+        sums += _kernel_sums(x[chosen], better - alpha[chosen], gamma, x)
+        alpha[chosen] = better
+        high, low = sums[alpha > 0].max(), sums[alpha < 1].min()
+        if total - alpha.sum() < _NEGLIGIBLE_WEIGHT and high - low <= tolerance * high:
+            return alpha, (high + low) / 2
+
+
+def _affordable(missing: float, alpha: np.ndarray) -> float:
+    """How much missing weight some rows take at once. Room stays free, so that it can move to the rows that suit it."""
+    return min(missing, (1 - alpha).sum() * 0.8) if missing >= _NEGLIGIBLE_WEIGHT else 0
+
+
 def _optimize(x: np.ndarray, alpha: np.ndarray, sums: np.ndarray, gamma: float, missing: float) -> np.ndarray:
     """The best weights of a working set while all other rows keep theirs, after adding weight that is still missing.
 
@@ -198,9 +227,7 @@ def _optimize(x: np.ndarray, alpha: np.ndarray, sums: np.ndarray, gamma: float,
     """
     pairs = kernel(x, x, gamma)
     room = 1 - alpha
-    # Some room stays free, so that the new weight can still move to the rows that suit it.
-    wanted = min(missing, room.sum() * 0.8) if missing >= _NEGLIGIBLE_WEIGHT else 0
-    added = np.clip(wanted - (np.cumsum(room) - room), 0, room)
+    added = np.clip(_affordable(missing, alpha) - (np.cumsum(room) - room), 0, room)
     alpha, sums = alpha + added, sums + pairs @ added
     for step in count():
         open_sums = np.where(alpha < 1, sums, np.inf)

@@ -94,6 +94,10 @@ class FeatureSet:
             return df
         quotients = {name: f"try_divide({a}, {b} + {RATIO_OFFSET})" for name, (a, b) in self.ratios.items()}
         df = df.withColumns({name: finite_or_null(sql) for name, sql in quotients.items()})
+        if interpolate and timelines.is_sliced:
+            # Filling long timelines takes another shuffle, and ratios hardly ever need it.
+            gaps = (f"({name} IS NULL AND {a} + {b} IS NOT NULL)" for name, (a, b) in self.ratios.items())
+            interpolate = df.where(" OR ".join(gaps)).count() > 0
         df = fill_missing(df, timelines, list(quotients)) if interpolate else df.fillna(0.0, list(quotients))
         return with_sql(df, {name: f"if({a} + {b} IS NULL, NULL, {name})" for name, (a, b) in self.ratios.items()})
 

@@ -4,37 +4,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from fleetsift.functions.points import between_points
 from fleetsift.functions.sql_text import with_sql
 from fleetsift.operators.timelines import Timelines
 
 
-def known_point(column: str, position: str) -> str:
-    """SQL for a value together with its position; null if the value is missing."""
-    return f"if({column} IS NULL, NULL, named_struct('at', {position}, 'value', {column}))"
-
-
-def between_points(before: str, after: str, position: str) -> str:
-    """SQL for the value at a position on the line between two known points; null if either point is."""
-    rise, run = f"({after}.value - {before}.value)", f"({after}.at - {before}.at)"
-    return f"{before}.value + {rise} * ({position} - {before}.at) / {run}"
-
-
 def interpolate(df: DataFrame, timelines: Timelines, columns: Sequence[str], extend_back: bool = False) -> DataFrame:
-    """Interpolate by row position, not time, in numbered timelines.
+    """Number the rows and interpolate by that position, not by time.
 
     Rows after the last known value repeat it. Rows before the first one take it only with `extend_back`.
     """
-    before = {f"_{column}_before": known_point(column, "sample_index") for column in columns}
-    after = {f"_{column}_after": known_point(column, "sample_index") for column in columns}
+    before, after = ({f"_{column}_{side}": column for column in columns} for side in ("before", "after"))
     filled = {}
     for column, earlier, later in zip(columns, before, after):
         ends = f"{earlier}.value, {later}.value" if extend_back else f"{earlier}.value"
         filled[column] = f"coalesce({column}, {between_points(earlier, later, 'sample_index')}, {ends})"
-    return with_sql(timelines.with_neighbours(df, before, after), filled).drop(*before, *after)
+    return with_sql(timelines.with_gap_ends(df, before, after), filled).drop(*before, *after)
 
 
 def fill_missing(df: DataFrame, timelines: Timelines, columns: Sequence[str]) -> DataFrame:
-    """Leave no gap in numbered timelines: interpolate, extend to both ends, and use 0 if nothing is known."""
+    """Number the rows and leave no gap: interpolate, extend to both ends, and use 0 if nothing is known."""
     return interpolate(df, timelines, columns, extend_back=True).fillna(0.0, list(columns))
 
 

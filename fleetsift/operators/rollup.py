@@ -51,7 +51,7 @@ def fleet_totals(nodes: DataFrame, pods: DataFrame, step: timedelta) -> DataFram
 
 def complete_timelines(df: DataFrame, timelines: Timelines, metrics: Sequence[str] = HISTORY_METRICS) -> DataFrame:
     """Number the rows of each timeline and fill every gap in the metrics."""
-    return fill_missing(timelines.numbered(timelines.spread(df)), timelines, metrics)
+    return fill_missing(timelines.spread(df), timelines, metrics)
 
 
 def combine_runs(nodes: DataFrame, pods: DataFrame, runs: DataFrame, timelines: Timelines) -> DataFrame:

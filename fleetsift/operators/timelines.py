@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import attach, materialize, max_group_rows
+from fleetsift.functions.points import known_point
 from fleetsift.functions.sql_text import aggregates, with_sql
 from fleetsift.functions.times import micros, period_number, to_micros
 from fleetsift.operators.percentiles import exact_percentiles
@@ -32,6 +33,16 @@ def _over(partition: Sequence[str], order: str, frame: str = "") -> str:
     return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {frame})"
 
 
+def _position(partition: Sequence[str]) -> str:
+    return f"row_number() {_over(partition, 'ts')} - 1L"
+
+
+def _outermost_point(column: str, end: str) -> str:
+    """An aggregate for a column's known point with the `min` or `max` position."""
+    position = f"if({column} IS NULL, NULL, sample_index)"
+    return known_point(f"{end}_by({column}, {position})", f"{end}({position})")
+
+
 def _nearest(before: Mapping[str, str], after: Mapping[str, str], partition: Sequence[str], order: str) -> dict:
     """Window expressions that share one sort. A frame up to the last row would take quadratic time; `lead` doesn't."""
     earlier = {name: f"last({sql}, true) {_over(partition, order, _EARLIER)}" for name, sql in before.items()}
@@ -107,11 +118,35 @@ class Timelines:
     def numbered(self, df: DataFrame, name: str = "sample_index") -> DataFrame:
         """Add each row's 0-based position in its timeline."""
         if not self.is_sliced:
-            return with_sql(df, {name: f"row_number() {_over(self.keys, 'ts')} - 1L"})
+            return with_sql(df, {name: _position(self.keys)})
         rows, slices = self._sliced(df)
-        earlier = f"coalesce(sum(count) {_over(self.keys, _SLICE, _EARLIER)}, 0) AS _earlier"
-        rows = rows.join(rows.groupBy(*slices).count().selectExpr(*slices, earlier), slices)
-        return with_sql(rows, {name: f"_earlier + row_number() {_over(slices, 'ts')} - 1"}).drop(_SLICE, "_earlier")
+        rows = rows.join(self._summarize(rows, {}), slices)
+        return with_sql(rows, {name: f"_earlier + {_position(slices)}"}).drop(_SLICE, "_earlier")
+
+    def with_gap_ends(self, df: DataFrame, before: Mapping[str, str], after: Mapping[str, str]) -> DataFrame:
+        """Number the rows, and where a column is null, add its nearest `known_point` in earlier or later rows.
+
+        Long timelines need just one sort for both. Positions count within a slice at first, and are moved afterwards.
+        """
+        scope = [*self.keys, _SLICE] if self.is_sliced else self.keys
+        points = ({name: known_point(c, "sample_index") for name, c in side.items()} for side in (before, after))
+        nearest = _nearest(*points, scope, "ts")
+        if not self.is_sliced:
+            return with_sql(df if "sample_index" in df.columns else self.numbered(df), nearest)
+
+        rows = with_sql(self._with_slice(df), {"sample_index": _position(scope)})
+        in_gaps = {name: f"if({column} IS NULL, {nearest[name]}, NULL)" for name, column in (before | after).items()}
+        rows = materialize(with_sql(rows, in_gaps))
+
+        offers = {name: _outermost_point(column, "max") for name, column in before.items()}
+        offers |= {name: _outermost_point(column, "min") for name, column in after.items()}
+        moved = {name: known_point(f"{name}.value", f"{name}.at + _earlier") for name in offers}
+        outside = _nearest(*({f"{name}_outside": name for name in side} for side in (before, after)), self.keys, _SLICE)
+        edges = with_sql(with_sql(self._summarize(rows, offers), moved), outside).drop(*offers)
+
+        ends = {name: f"coalesce({sql}, {name}_outside)" for name, sql in moved.items()}
+        rows = with_sql(attach(rows, edges, scope), {**ends, "sample_index": "sample_index + _earlier"})
+        return rows.drop(_SLICE, "_earlier", *outside)
 
     def with_neighbours(
         self, df: DataFrame, before: Mapping[str, str] | None = None, after: Mapping[str, str] | None = None
@@ -172,4 +207,13 @@ class Timelines:
 
     def _sliced(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows with their slice, stored because both they and their summaries are needed."""
-        return materialize(df.withColumn(_SLICE, period_number("ts", self.slice_width))), [*self.keys, _SLICE]
+        return materialize(self._with_slice(df)), [*self.keys, _SLICE]
+
+    def _with_slice(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(_SLICE, period_number("ts", self.slice_width))
+
+    def _summarize(self, rows: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+        """Per slice, some aggregates and `_earlier`, the number of its timeline's rows in the slices before it."""
+        slices = rows.groupBy(*self.keys, _SLICE).agg(*aggregates({"_rows": "count(*)", **totals}))
+        earlier = f"coalesce(sum(_rows) {_over(self.keys, _SLICE, _EARLIER)}, 0)"
+        return with_sql(slices, {"_earlier": earlier}).drop("_rows")

@@ -82,7 +82,7 @@ def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Container usage with its gaps interpolated. The time before a metric's first reading stays empty."""
     readings, timelines = _containers(spark, data_dir)
     usage = readings.select(*CONTAINER, "ts", *POD_USAGE)
-    return interpolate(timelines.numbered(timelines.spread(usage)), timelines, POD_USAGE).select(*usage.columns)
+    return interpolate(timelines.spread(usage), timelines, POD_USAGE).select(*usage.columns)
 
 
 def forward_backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import job_folder
+from fleetsift.cluster import job_folder, parquet_writer
 from fleetsift.functions.labels import Selector, sorted_labels
 from fleetsift.functions.times import period_start
 from fleetsift.operators.metrics import evaluate_metrics, standard
@@ -63,8 +63,8 @@ def archive_samples(spark: SparkSession, data_dir: str, output_dir: str | None =
     raw = read_table(spark, data_dir, "raw_samples")
 
     def write(rows: DataFrame, name: str, *layout: str) -> None:
-        writer = gather_for_writing(rows, *layout).write.partitionBy(*layout)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{folder}/{name}")
+        writer = parquet_writer(gather_for_writing(rows, *layout)).partitionBy(*layout)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(f"{folder}/{name}")
 
     write(invalid_samples(raw).withColumn("day", F.col("received_at").cast("date")), "invalid_samples", "day")
     write(dedup_samples(spark, data_dir).withColumn("day", F.col("ts").cast("date")), "archive", "day", "metric")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetsift import folders
-from fleetsift.cluster import materialize
+from fleetsift.cluster import materialize, parquet_writer
 from fleetsift.functions.times import period_number_sql
 from fleetsift.operators.reshape import keep_greatest
 
@@ -117,7 +117,7 @@ class StoredTable:
         rows = rows.to(self.schema).withColumn("part", self.partition)
         if self.partition_by != UNPARTITIONED:
             rows = gather_for_writing(rows, "part")
-        rows.write.partitionBy("part").parquet(f"{self.folder}/{change}")
+        parquet_writer(rows).partitionBy("part").save(f"{self.folder}/{change}")
 
         written = [name.removeprefix("part=") for name in folders.list_names(self.spark, f"{self.folder}/{change}")]
         current = {number: paths for number, paths in self._state["folders"].items() if int(number) not in partitions}

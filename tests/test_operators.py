@@ -69,9 +69,10 @@ def test_the_first_row_borrows_features_from_the_second(spark):
     assert FeatureSet(("x",), rolling=False).names == ["x", "x_diff", "x_lag1", "hour_of_day"]
 
 
-def test_a_ratio_that_is_not_finite_is_filled(spark):
-    table = timeline(spark, network_receive_bytes=[5, 5, 0], network_transmit_bytes=[0, -1e-9, 0])
-    features = FeatureSet(("network_receive_bytes", "network_transmit_bytes")).derive(WHOLE.numbered(table), WHOLE)
+@pytest.mark.parametrize("timelines", [WHOLE, Timelines(("node",), timedelta(seconds=2), 1)], ids=["whole", "sliced"])
+def test_a_ratio_that_is_not_finite_is_filled(spark, timelines):
+    table = timelines.numbered(timeline(spark, network_receive_bytes=[5, 5, 0], network_transmit_bytes=[0, -1e-9, 0]))
+    features = FeatureSet(("network_receive_bytes", "network_transmit_bytes")).derive(table, timelines)
     assert column(features, "node_net_rx_tx_ratio") == pytest.approx([5e9, 2.5e9, 0])
 
 

@@ -1,9 +1,11 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 
 from fleetsift.cluster import (
@@ -11,6 +13,8 @@ from fleetsift.cluster import (
     MAX_GROUP_ROWS,
     attach,
     discarding_intermediates,
+    file_bytes,
+    join_stored,
     materialize,
     shared_folder,
 )
@@ -70,6 +74,29 @@ def test_only_small_facts_are_broadcast(spark, configure):
     assert "Broadcast" not in plan(attach(rows, facts, ["id"]))
 
 
+def test_facts_that_are_small_only_on_disk_are_not_broadcast(spark, configure):
+    configure(MAX_BROADCAST_BYTES, 100_000)
+    facts = materialize(spark.range(1000).selectExpr("id", "repeat('x', 1000) AS fact"))
+    assert file_bytes(facts) < 100_000
+    assert "Broadcast" not in plan(join_stored(spark.range(10), facts, ["id"]))
+
+
+@pytest.mark.parametrize(("how", "count"), [("inner", 900), ("left", 1000), ("left_semi", 900), ("left_anti", 100)])
+def test_a_hot_key_is_salted_when_its_facts_are_large(spark, configure, how, count):
+    configure(MAX_BROADCAST_BYTES, 1)
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(1000).selectExpr("if(id < 900, 'hot', 'unknown') AS node", "id")
+    joined = attach(rows, spark.sql("SELECT 'hot' AS node, 1 AS fact"), ["node"], how)
+    sizes = Counter(row[0] for row in joined.selectExpr("spark_partition_id()").collect())
+    assert sizes.total() == count and max(sizes.values()) < count / 2
+
+
+def test_only_labels_are_written_with_dictionaries(spark):
+    table = materialize(spark.range(100, numPartitions=1).selectExpr("'a' AS node", "1D AS x", "array(1D) AS vector"))
+    chunks = pq.read_metadata(urlsplit(table.inputFiles()[0]).path).row_group(0)
+    assert [chunks.column(i).has_dictionary_page for i in range(3)] == [True, False, False]
+
+
 def test_intermediate_tables_go_to_the_shared_folder_and_can_be_discarded(spark):
     def files(df):
         return [Path(urlsplit(path).path) for path in df.inputFiles()]
