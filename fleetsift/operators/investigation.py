@@ -1,27 +1,31 @@
 """Summaries of scored timelines that help someone decide where to look."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import attach, materialize
-from fleetsift.functions.sql_text import aggregates
+from fleetsift.functions.sql_text import aggregates, with_sql
 from fleetsift.functions.times import period_start
 from fleetsift.operators.scaling import PERCENTILE, TIE, exceeds, moments, z_scores
 from fleetsift.operators.timelines import Timelines
-from fleetsift.schemas import CONTAINER, POD_USAGE
+from fleetsift.schemas import CONTAINER, CONTAINER_LABELS, POD_USAGE
 
 
-def episodes(scored: DataFrame, timelines: Timelines) -> DataFrame:
-    """One row per unbroken run of flagged rows. Along a run, position minus rank among the flags stays the same."""
+def _in_episodes(scored: DataFrame, timelines: Timelines, totals: Mapping[str, str]) -> DataFrame:
+    """The flagged rows with their `episode` and aggregates over it. Along one, position minus rank stays the same."""
     flagged = timelines.numbered(scored.where("is_anomaly"), "flag_index")
-    runs = timelines.within("episode")
-    rows = runs.with_totals(flagged.withColumn("episode", F.expr("sample_index - flag_index")), {"peak": "max(score)"})
+    return timelines.within("episode").with_totals(with_sql(flagged, {"episode": "sample_index - flag_index"}), totals)
+
+
+def episodes(scored: DataFrame, timelines: Timelines) -> DataFrame:
+    """One row per unbroken run of flagged rows."""
     return (
-        rows.groupBy(*runs.keys)
+        _in_episodes(scored, timelines, {"peak": "max(score)"})
+        .groupBy(*timelines.keys, "episode")
         .agg(
             F.min("sample_index").alias("start_index"),
             F.min("ts").alias("start_ts"),
@@ -107,9 +111,12 @@ def furthest_features(rows: DataFrame, keys: Sequence[str], names: Sequence[str]
 
 
 def container_deviations(flagged: DataFrame, pods: DataFrame) -> DataFrame:
-    """The pod readings at flagged moments, each with its distance from its container's normal and its share of CPU."""
+    """The pod readings at flagged moments, each with its distance from its container's normal and its share of CPU.
+
+    `flagged` has one row per node and `ts`; its other columns are passed on.
+    """
     pods = materialize(pods.select(*CONTAINER, "ts", *POD_USAGE))
-    readings = materialize(pods.join(flagged.select("node", "ts", "score"), ["node", "ts"]))
+    readings = materialize(pods.join(flagged, ["node", "ts"]))
     normals = pods.groupBy(*CONTAINER).agg(*aggregates(moments(POD_USAGE)))
     totals = readings.groupBy("node", "ts").agg(F.sum("pod_cpu_usage").alias("node_cpu"))
     z = z_scores(POD_USAGE)
@@ -118,11 +125,25 @@ def container_deviations(flagged: DataFrame, pods: DataFrame) -> DataFrame:
         .join(normals, list(CONTAINER))
         .selectExpr(
             *CONTAINER,
-            "ts",
-            "score",
+            *flagged.drop("node").columns,
             *POD_USAGE,
             f"{z['pod_cpu_usage']} AS cpu_z",
             f"{z['pod_memory_usage']} AS memory_z",
             "try_divide(pod_cpu_usage, node_cpu) AS cpu_share",
         )
     )
+
+
+def suspects(scored: DataFrame, timelines: Timelines, pods: DataFrame, top: int) -> DataFrame:
+    """Per episode of a node, the `top` containers whose CPU or memory got furthest from their own normal during it."""
+    flagged = _in_episodes(scored, timelines, {"start_index": "min(sample_index)"}).select("node", "ts", "start_index")
+    furthest_first = Window.partitionBy("node", "start_index").orderBy(F.round("peak_z", 6).desc(), *CONTAINER_LABELS)
+    return (
+        container_deviations(flagged, pods)
+        .withColumn("z", F.expr("greatest(abs(cpu_z), abs(memory_z))"))
+        .where("z IS NOT NULL")
+        .groupBy("node", "start_index", *CONTAINER_LABELS)
+        .agg(F.count("*").alias("readings"), F.max("z").alias("peak_z"), F.max("cpu_share").alias("peak_cpu_share"))
+        .withColumn("suspect_rank", F.row_number().over(furthest_first))
+        .where(F.col("suspect_rank") <= top)
+    )

@@ -104,3 +104,25 @@ EXPORTED_NODES = f"SELECT DISTINCT node, ts, {each('if(isnan($), NULL, $) AS $',
 
 EXPORTED_PODS = f"""
     SELECT DISTINCT {CONTAINER_KEYS}, ts, {each("if(isnan($), NULL, $) AS $", POD_METRICS)} FROM pod_metrics"""
+
+STUCK_STRETCHES = f"""
+    SELECT node, metric, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS readings, value
+    FROM (SELECT *, row_number() OVER (PARTITION BY node, metric ORDER BY ts)
+                    - row_number() OVER (PARTITION BY node, metric, value ORDER BY ts) AS stretch
+          FROM ({NODE_VALUES}) WHERE value IS NOT NULL)
+    GROUP BY node, metric, value, stretch HAVING count(*) >= 20"""
+
+UNACCOUNTED_LOAD = f"""
+    WITH pairs AS (
+        SELECT node, metric, ts, value,
+               CASE metric WHEN 'cpu_usage' THEN aggregated_pod_cpu_usage
+                           WHEN 'memory_usage' THEN aggregated_pod_memory_usage END AS pod_sum
+        FROM ({NODE_VALUES}) JOIN ({POD_SUMS}) USING (node, ts) WHERE value IS NOT NULL AND pod_sum IS NOT NULL),
+    fitted AS (
+        SELECT *, if(stddev_pop(pod_sum) OVER w <= 1e-12 * greatest(1, abs(avg(pod_sum) OVER w)), avg(value) OVER w,
+                     regr_intercept(value, pod_sum) OVER w + regr_slope(value, pod_sum) OVER w * pod_sum) AS expected
+        FROM pairs WINDOW w AS (PARTITION BY node, metric))
+    SELECT *, (value - expected) / stddev_pop(value - expected) OVER w AS excess_z
+    FROM fitted WINDOW w AS (PARTITION BY node, metric)
+    QUALIFY excess_z > 3 AND var_pop(value - expected) OVER w > 1e-12 * var_pop(value) OVER w
+            AND stddev_pop(value) OVER w > 1e-12 * greatest(1, abs(avg(value) OVER w))"""

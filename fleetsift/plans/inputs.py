@@ -14,6 +14,7 @@ from fleetsift.operators.rollup import combine_runs, complete_timelines, fleet_t
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import CONTAINER, NODE, POD_USAGE, RUN, STEP
 from fleetsift.sources.metric_files import read_files, rows_of, run_status
+from fleetsift.sources.plain_csv import read_csv_file
 from fleetsift.sources.tables import node_readings, pod_readings, read_table
 
 
@@ -47,9 +48,23 @@ def container_timelines(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def fleet_timeline(spark: SparkSession, data_dir: str, step: timedelta = STEP) -> tuple[DataFrame, Timelines]:
     """The whole fleet as a single numbered, gap-free timeline, whose key is the column `scope`."""
     totals = fleet_totals(node_readings(spark, data_dir), pod_readings(spark, data_dir), step)
-    totals = materialize(totals.withColumn("scope", F.lit("fleet")))
-    timelines = Timelines.measure(["scope"], totals)
-    return complete_timelines(totals, timelines), timelines
+    return _single_timeline(totals, "fleet")
+
+
+def csv_pair_timeline(spark: SparkSession, node_csv: str, pod_csv: str) -> tuple[DataFrame, Timelines]:
+    """A node file beside the sums of a pod file, as a single timeline of the metrics that they have."""
+    nodes, pods = read_csv_file(spark, node_csv, "node"), read_csv_file(spark, pod_csv, "pod")
+    pod_metrics = pods.drop("ts").columns
+    joined = join_pod_sums(nodes, pods, [], pod_metrics) if pod_metrics else nodes
+    if joined.columns == ["ts"]:
+        raise ValueError(f"Neither {node_csv} nor {pod_csv} has rows with metrics.")
+    return _single_timeline(joined, "files")
+
+
+def _single_timeline(readings: DataFrame, scope: str) -> tuple[DataFrame, Timelines]:
+    rows = materialize(readings.withColumn("scope", F.lit(scope)))
+    timelines = Timelines.measure(["scope"], rows)
+    return complete_timelines(rows, timelines, readings.drop("ts").columns), timelines
 
 
 def run_grids(responses: DataFrame, step: timedelta = STEP) -> Timelines:

@@ -52,10 +52,15 @@ def fleet_anomaly_counts(spark: SparkSession, data_dir: str, period: timedelta =
 
 def anomaly_pod_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every flagged moment, the node's containers and how far each was from its own normal usage."""
-    flagged = score_timeline(spark, data_dir).where("is_anomaly")
+    flagged = score_timeline(spark, data_dir).where("is_anomaly").select("node", "ts", "score")
     return investigation.container_deviations(flagged, pod_readings(spark, data_dir))
 
 
+def episode_suspects(spark: SparkSession, data_dir: str, top: int = 3, percentile: float = PERCENTILE) -> DataFrame:
+    """For every episode, the containers to inspect first: those that got furthest from their own normal usage."""
+    return investigation.suspects(*_saved_scores(spark, data_dir, percentile), pod_readings(spark, data_dir), top)
+
+
 def anomaly_feature_drilldown(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """For every flagged moment, the features that were furthest from the node's normal."""
     filled, timelines = node_timelines(spark, data_dir)
@@ -74,6 +79,6 @@ def write_anomaly_indices(
     scored, timelines = _saved_scores(spark, data_dir, percentile)
     # The first row stands in for a node without flags.
     flags = materialize(scored.where("is_anomaly OR sample_index = 0").select("node", "sample_index", "is_anomaly"))
-    write_index_files(flags, timelines, folder)
+    write_index_files(flags, timelines, folder, span=None)
     files = read_index_files(flags.where("sample_index = 0").select("node"), folder)
     return files.selectExpr("node", "bigint(regexp_count(file_text, '\\n')) AS anomaly_count", "file_text")

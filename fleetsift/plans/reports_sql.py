@@ -71,6 +71,16 @@ CONTAINER_DEVIATIONS = f"""
           FROM ({POD_READINGS}) WINDOW w AS (PARTITION BY {CONTAINER_KEYS}))
     JOIN ({SCORE_TIMELINE}) USING (node, ts) WHERE is_anomaly"""
 
+EPISODE_SUSPECTS = f"""
+    SELECT node, start_index, namespace, pod, container, count(*) AS readings, max(z) AS peak_z,
+           max(cpu_share) AS peak_cpu_share,
+           row_number() OVER (PARTITION BY node, start_index
+                              ORDER BY round(max(z), 6) DESC, namespace, pod, container)::INT AS suspect_rank
+    FROM (SELECT *, greatest(abs(cpu_z), abs(memory_z)) AS z FROM ({CONTAINER_DEVIATIONS}))
+    JOIN ({EPISODES}) USING (node)
+    WHERE ts BETWEEN start_ts AND end_ts AND z IS NOT NULL
+    GROUP BY {CONTAINER_KEYS}, start_index QUALIFY suspect_rank <= 3"""
+
 FURTHEST_FEATURES = f"""
     SELECT node, ts,
            row_number() OVER (PARTITION BY node, ts ORDER BY round(abs(z), 6) DESC, place)::INT AS feature_rank,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from fleetsift.plans.common_sql import each, filled, label_json
+from fleetsift.plans.common_sql import by_metric, each, filled, label_json
 from fleetsift.schemas import NODE_METRICS, POD_METRICS
 
 
@@ -94,3 +94,12 @@ COMBINED_RUNS = f"""
            {each("if(list_contains(metrics, '$'), $, NULL) AS aggregated_$", POD_METRICS)}
     FROM ({filled(_JOINED, "run_id, node", (*NODE_METRICS, *POD_METRICS))}) JOIN ({_RUNS}) USING (run_id, node)
     WHERE ready"""
+
+OVERLAP_CONFLICTS = f"""
+    SELECT node, metric, count(*) AS known_times, count(*) FILTER (runs > 1) AS shared_times,
+           count(*) FILTER (versions > 1) AS conflicting_times, max(spread) AS max_spread
+    FROM (SELECT node, metric, count(DISTINCT run_id) AS runs, count(DISTINCT value) AS versions,
+                 max(value) - min(value) AS spread
+          FROM ({by_metric(NODE_FILE_ROWS, "run_id, node, ts", NODE_METRICS)})
+          WHERE value IS NOT NULL GROUP BY node, metric, ts)
+    GROUP BY node, metric"""

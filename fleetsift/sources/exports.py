@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from fleetsift import folders
 from fleetsift.functions.csv_text import quote
 from fleetsift.functions.labels import labels_of
+from fleetsift.functions.times import from_micros
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import NODE, NODE_METRICS, POD_METRICS, RUN, doubles
-from fleetsift.sources.metric_files import TIME_COLUMN, modification_time
+from fleetsift.sources.metric_files import TIME_COLUMN
 from fleetsift.sources.stored_table import no_rows
 
 # About five years of one node at the collector's step.
@@ -48,7 +49,8 @@ def _whole_files(spark: SparkSession, folder: str, layout: str) -> DataFrame:
     schema = f"value string, {layout}"
     if not folders.list_names(spark, folder):
         return no_rows(spark, f"{schema}, written_at timestamp_ntz")
-    return spark.read.schema(schema).text(folder, wholetext=True).withColumn("written_at", modification_time())
+    written_at = from_micros(F.unix_micros("_metadata.file_modification_time"))
+    return spark.read.schema(schema).text(folder, wholetext=True).withColumn("written_at", written_at)
 
 
 def _cells(metrics: Sequence[str]) -> list[Column]:
@@ -130,13 +132,20 @@ def load_run_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(*run, "kind", "written_at", F.col("value").alias("csv_text"))
 
 
-def write_index_files(scored: DataFrame, timelines: Timelines, folder: str) -> None:
-    """One file per timeline with the positions of its flagged rows, ascending, one per line."""
+def write_index_files(scored: DataFrame, timelines: Timelines, folder: str, span: int | None = MAX_FILE_ROWS) -> None:
+    """One file per timeline with the positions of its flagged rows, ascending, one per line.
+
+    A timeline with more than `span` rows is shared among tasks, and continues in further files in the order of their
+    names. Without a `span` there is always a single file.
+    """
     # Unflagged rows shrink to a single null, which the writer skips. So a timeline without flags gets an empty file.
     index = F.when(F.col("is_anomaly"), F.col("sample_index")).alias("index")
     rows = scored.select(_folder_name(timelines.keys).alias("timeline"), index).distinct()
-    ordered = rows.repartition(timelines.partitions(rows), "timeline").sortWithinPartitions("timeline", "index")
-    _replacing(ordered, "timeline").csv(folder, lineSep="\n")
+    if span and timelines.is_sliced and timelines.rows > span:
+        rows = rows.repartitionByRange(timelines.partitions(rows), "timeline", F.expr(f"coalesce(index, 0) div {span}"))
+    else:
+        rows = rows.repartition(timelines.partitions(rows), "timeline")
+    _replacing(rows.sortWithinPartitions("timeline", "index"), "timeline").csv(folder, lineSep="\n")
 
 
 def read_index_files(wanted: DataFrame, folder: str) -> DataFrame:

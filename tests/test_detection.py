@@ -197,7 +197,7 @@ def test_a_pair_of_plain_csv_files_is_enough(spark, tmp_path):
     node_csv.write_text(",cpu_usage\n" + "".join(f"{at(15 * i)},{9 if i == 30 else i % 3}\n" for i in range(41)))
     pod_csv.write_text("pod,timestamp,pod_cpu_usage\n" + "".join(f"007,{at(15 * i)},1\n" for i in range(41)))
     detection.detect_in_csv_pair(spark, str(node_csv), str(pod_csv), output_dir=str(tmp_path))
-    (text,) = file_texts(tmp_path / "run_indices").values()
+    (text,) = file_texts(tmp_path / "pair_indices").values()
     assert "30" in text.split()
 
 

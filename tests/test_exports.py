@@ -1,5 +1,7 @@
 """The exact content of written files, and what a rerun does to them."""
 
+from datetime import timedelta
+
 import pytest
 
 from fleetsift.cluster import MAX_GROUP_ROWS
@@ -68,6 +70,13 @@ def test_index_files_are_sorted_as_numbers_and_leave_no_old_indices(spark, tmp_p
     assert read_index_files(spark.sql("SELECT 'a' AS node"), str(tmp_path)).collect() == [("a", "")]
 
 
+def test_the_indices_of_a_huge_timeline_continue_in_ordered_files(spark, tmp_path):
+    scored = spark.range(200).selectExpr("'a' AS node", "id AS sample_index", "id % 3 = 0 AS is_anomaly")
+    write_index_files(scored, Timelines(NODE, timedelta(hours=1), 200), str(tmp_path), span=50)
+    texts = [file.read_text() for file in sorted(tmp_path.rglob("part-*"))]
+    assert len(texts) > 1 and "".join(texts) == "".join(f"{index}\n" for index in range(0, 200, 3))
+
+
 @pytest.mark.parametrize("job", [samples.archive_samples, samples.node_table_from_samples])
 def test_a_rerun_doubles_nothing(spark, odd_data, tmp_path, job):
     first = job(spark, odd_data, str(tmp_path)).toArrow()

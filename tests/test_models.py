@@ -15,7 +15,7 @@ from fleetsift.plans import models, models_sql
 from fleetsift.plans.inputs import node_vectors
 from fleetsift.sources.stored_table import StoredTable
 from tests import brute_force
-from tests.helpers import add_file, cached_sql, frame, node_matrices, rank_correlation
+from tests.helpers import INF, NAN, add_file, at, cached_sql, frame, node_matrices, rank_correlation
 from tests.odd_rows import ODD_NODE
 
 # The longest sample node is above the lower limit, and the others stay below it.
@@ -70,6 +70,20 @@ def test_autoencoder_per_node_learns_even_if_it_cannot_save(spark, configure, od
         assert rows.score[:trained].mean() < 0.3 * x[:trained].var(axis=0).mean()
 
 
+def test_the_holdout_report_shows_a_node_that_changed_in_its_last_fifth(spark, tmp_path):
+    noise = np.random.default_rng(0).normal(10, 0.1, (200, 4))
+    rows = [("steady", at(600 + 15 * i), *values) for i, values in enumerate(noise)]
+    rows += [("shifted", at(600 + 15 * i), *(values + 5 * (i >= 160))) for i, values in enumerate(noise)]
+    add_file(tmp_path, "node_metrics", [*rows, *rows[:9], ("single", at(0), None, NAN, INF, 1.0)])
+    report = frame(models.autoencoder_holdout_report(spark, add_file(tmp_path, "pod_metrics", [])), "node")
+    shifted, single, steady = report.itertuples()
+    assert (steady.training_rows, steady.holdout_rows, single.training_rows, single.holdout_rows) == (160, 40, 0, 1)
+    assert shifted.error_ratio > 10 * steady.error_ratio and np.isnan(single.error_ratio)
+    plain = brute_force.autoencoder_scores(node_matrices(str(tmp_path))["steady"])
+    assert steady.training_error == pytest.approx(plain[:160].mean(), rel=0.3)
+    assert steady.holdout_error == pytest.approx(plain[160:].mean(), rel=0.3)
+
+
 def test_networks_are_reused_or_trained_and_then_stay(spark, odd_data, tmp_path):
     runs = (models.load_or_fit_autoencoder(spark, odd_data, str(tmp_path)) for _ in range(2))
     first, second = (frame(result, "node").set_index("node") for result in runs)

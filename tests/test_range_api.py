@@ -1,6 +1,7 @@
 """Fetching from a metric server. A function stands in for it; the address and the answers are made up."""
 
 import io
+import json
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
@@ -61,3 +62,13 @@ def test_a_live_collection_writes_the_metrics_that_answered(spark, tmp_path):
     files = collect_from_server(spark, source, str(tmp_path), end=at(3600)).collect()
     shapes = {file.kind: (file.row_count, file.metric_count, file.label_count) for file in files}
     assert shapes == {"node": (3, 2, 0), "pod": (3, 2, 1)}
+
+
+def test_a_long_history_is_collected_as_consecutive_runs(spark, tmp_path):
+    def both_ends(url, timeout):
+        asked = parse_qs(urlsplit(url).query)
+        return 200, json.dumps({"data": {"result": [{"values": [[asked[end][0], "1"] for end in ("start", "end")]}]}})
+
+    files = collect_from_server(spark, HttpSource(SERVER, 2, both_ends), str(tmp_path), ["a", "b"], at(7200), windows=2)
+    spans = {(file.node, file.first_ts, file.last_ts, file.row_count) for file in files.collect()}
+    assert spans == {(node, at(start), at(start + 3600), 241) for node in "ab" for start in (0, 3600)}
