@@ -120,17 +120,13 @@ def container_deviations(flagged: DataFrame, pods: DataFrame) -> DataFrame:
     normals = pods.groupBy(*CONTAINER).agg(*aggregates(moments(POD_USAGE)))
     totals = readings.groupBy("node", "ts").agg(F.sum("pod_cpu_usage").alias("node_cpu"))
     z = z_scores(POD_USAGE)
-    return (
-        readings.join(totals, ["node", "ts"])
-        .join(normals, list(CONTAINER))
-        .selectExpr(
-            *CONTAINER,
-            *flagged.drop("node").columns,
-            *POD_USAGE,
-            f"{z['pod_cpu_usage']} AS cpu_z",
-            f"{z['pod_memory_usage']} AS memory_z",
-            "try_divide(pod_cpu_usage, node_cpu) AS cpu_share",
-        )
+    return attach(attach(readings, totals, ["node", "ts"]), normals, CONTAINER).selectExpr(
+        *CONTAINER,
+        *flagged.drop("node").columns,
+        *POD_USAGE,
+        f"{z['pod_cpu_usage']} AS cpu_z",
+        f"{z['pod_memory_usage']} AS memory_z",
+        "try_divide(pod_cpu_usage, node_cpu) AS cpu_share",
     )
 
 

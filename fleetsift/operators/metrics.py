@@ -65,12 +65,21 @@ def evaluate_metrics(
     if levels := {m.name: m.source for m in metrics if not m.is_rate and not m.minus}:
         parts.append(gauges(levels))
     if differences := [m for m in metrics if m.minus]:
-        subtracted = gauges({m.name: m.minus for m in differences}).withColumnRenamed("value", "less")
-        paired = gauges({m.name: m.source for m in differences}).join(subtracted.hint("merge"), [*SERIES, "ts"])
-        parts.append(paired.selectExpr(*SERIES, "ts", "value - less AS value"))
+        terms = {f"+{m.name}": m.source for m in differences} | {f"-{m.name}": m.minus for m in differences}
+        parts.append(_subtract(gauges(terms)))
     return reduce(DataFrame.unionByName, parts)
 
 
+def _subtract(terms: DataFrame) -> DataFrame:
+    """The metric `+name` less the metric `-name`, as `name`. Unlike a join, this needs only one scan for both."""
+    return (
+        terms.withColumns({"sign": F.expr("left(metric, 1)"), "metric": F.expr("substr(metric, 2)")})
+        .groupBy(*SERIES, "ts")
+        .agg(F.expr("max(value) FILTER (WHERE sign = '+') - max(value) FILTER (WHERE sign = '-') AS value"))
+        .where("value IS NOT NULL")
+    )
+
+
 def _samples_of(raw: DataFrame, selectors: dict[str, Selector]) -> DataFrame:
     """The unique, finite samples that each selector picks, under the name of the metric that it feeds."""
     names = F.array(*(F.when(selector.matches(), name) for name, selector in selectors.items()))

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import discarding_intermediates, job_folder, materialize
+from fleetsift.cluster import attach, discarding_intermediates, job_folder, materialize
 from fleetsift.detectors.autoencoder import Autoencoder
 from fleetsift.detectors.base import SEED
 from fleetsift.detectors.ensemble import SCORE_SCHEMA, detect
@@ -88,5 +88,5 @@ def _detect_hours(joined: DataFrame, store: NetworkStore, saves: DataFrame, seed
     store.save(trained)
 
     hours = vectors.where("sample_index = 0").select(*timelines.keys)
-    hourly_networks = hours.join(networks.unionByName(trained).hint("merge"), "node")
+    hourly_networks = attach(hours, networks.unionByName(trained), NODE)
     return detect(timelines.spread(vectors), timelines, seed, percentile, hourly_networks).scores

@@ -4,6 +4,7 @@ import json
 import uuid
 from collections.abc import Collection, Sequence
 from datetime import timedelta
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,13 @@ def by_time(spark: SparkSession, column: str = "ts") -> str:
 
 
 def gather_for_writing(rows: DataFrame, *layout: str) -> DataFrame:
-    """Give each folder a few writers instead of a small file from every task. Adaptive execution splits large ones."""
-    leading = [name for name, kind in rows.dtypes if "map<" not in kind][:3]
-    salted = rows.withColumn("_writer", F.pmod(F.xxhash64(*leading), F.lit(_WRITERS_PER_FOLDER)))
+    """Give each folder a few writers instead of a small file from every task. Adaptive execution splits large ones.
+
+    Rows are dealt out by their leading keys and their hour, so a hot node is shared but an hour of it stays together.
+    """
+    keys = [name for name, _ in takewhile(lambda column: column[1] in ("string", "bigint"), rows.dtypes[:3])]
+    hour = [F.hour("ts")] if "ts" in rows.columns else []
+    salted = rows.withColumn("_writer", F.pmod(F.xxhash64(*layout, *keys, *hour), F.lit(_WRITERS_PER_FOLDER)))
     return salted.hint("rebalance", *layout, "_writer").drop("_writer")
 
 

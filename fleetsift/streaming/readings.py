@@ -45,8 +45,8 @@ class ReadingHistory:
     def add(self, nodes: DataFrame, pods: DataFrame) -> set[int]:
         """Store new readings, and return the periods that they fall in."""
         periods = self.joined.partitions_of(nodes.select("ts").union(pods.select("ts")))
-        pods = self.pods.read(periods).union(pods.select(*self.pods.schema.names))
-        self.pods.replace(clean_readings(pods, CONTAINER, POD_USAGE), periods)
+        pods = clean_readings(pods, CONTAINER, POD_USAGE)
+        self.pods.append(pods.join(self.pods.read(periods), [*CONTAINER, "ts"], "left_anti"))
 
         columns = ["node", "ts", *NODE_METRICS]
         known = self.joined.read(periods).where("has_node_row").select(*columns)

@@ -1,4 +1,4 @@
-"""Run a stream until it has caught up."""
+"""Run a stream until it has caught up, or for as long as it is left running."""
 
 from collections.abc import Callable
 from typing import TypeVar
@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetsift.cluster import discarding_intermediates, job_folder
 
+TRIGGER_INTERVAL = "spark.fleetsift.triggerInterval"
+
 Job = TypeVar("Job", bound=Callable[[DataFrame, int], object])
 
 
 def catch_up(stream: DataFrame, open_job: Callable[[SparkSession, str], Job], output_dir: str | None, name: str) -> Job:
-    """Feed a job all that has arrived since its last run. Its tables and checkpoint are in `<output_dir>/<name>`."""
+    """Feed a job all that has arrived since its last run. Its tables and checkpoint are in `<output_dir>/<name>`.
+
+    If the session has a trigger interval, the stream then keeps looking for new files until it is stopped.
+    """
     folder = f"{job_folder(stream.sparkSession, output_dir)}/{name}"
     job = open_job(stream.sparkSession, folder)
 
@@ -20,7 +25,8 @@ def catch_up(stream: DataFrame, open_job: Callable[[SparkSession, str], Job], ou
             job(batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{folder}/checkpoint")
-    query = writer.trigger(availableNow=True).start()
+    interval = stream.sparkSession.conf.get(TRIGGER_INTERVAL, None)
+    query = (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
     finally:

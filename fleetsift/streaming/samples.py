@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import materialize
+from fleetsift.cluster import join_stored, materialize
 from fleetsift.functions.times import from_micros, micros, period_number, period_start
 from fleetsift.operators.rates import BLOCK, block_rates, in_blocks, reached_blocks
 from fleetsift.operators.samples import (
@@ -56,7 +56,8 @@ class CounterRates:
         reached = materialize(counters.select("node", "metric", reached_blocks().alias("block")).distinct())
         needed = reached.selectExpr(f"explode(array(block - {micros(LOOKBACK)}, block)) AS at")
         stored = self.samples.read(self.samples.partitions_of(needed.select(from_micros(F.col("at")).alias("ts"))))
-        self.rates.upsert(block_rates(in_blocks(stored).join(reached, reached.columns, "left_semi")), SAMPLE_KEY)
+        blocks = join_stored(in_blocks(stored), reached, reached.columns, "left_semi")
+        self.rates.upsert(block_rates(blocks), SAMPLE_KEY)
 
 
 class GaugeWindows:

@@ -43,8 +43,8 @@ def test_overlapping_reports_conflict_only_where_known_values_differ(spark):
 def test_each_episode_has_its_own_suspect(spark):
     flags = [("a", at(i), i, i in (3, 4, 8)) for i in range(10)]
     scored = spark.createDataFrame(flags, "node string, ts timestamp_ntz, sample_index bigint, is_anomaly boolean")
-    spikes = {"early": 4, "late": 8, "unflagged": 6}
-    usage = [("a", "ns", pod, "c", at(i), 1.0 + (i == s), None, None, None) for pod, s in spikes.items() for i in range(10)]
+    spikes = ("early", 4), ("late", 8), ("unflagged", 6)
+    usage = [("a", "ns", pod, "c", at(i), 1.0 + (i == s), None, None, None) for pod, s in spikes for i in range(10)]
     found = suspects(scored, Timelines(NODE, None, 10), spark.createDataFrame(usage, TABLES["pod_metrics"]), top=1)
     found = found.select("start_index", "pod", "readings", "peak_z", "peak_cpu_share").collect()
     assert sorted(found) == [(3, "early", 2, pytest.approx(3), 0.5), (8, "late", 1, pytest.approx(3), 0.5)]

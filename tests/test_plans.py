@@ -57,7 +57,8 @@ def test_copies_collapse_before_the_shuffle(spark, small_data):
 
 def test_filters_and_projections_reach_the_scan(spark, configure, small_data):
     configure("spark.sql.maxMetadataStringLength", 1000)
-    assert "EqualTo(metric,node_memory_MemFree_bytes)" in plan(samples.memory_used(spark, small_data))
+    memory = plan(samples.memory_used(spark, small_data))
+    assert "EqualTo(metric,node_memory_MemFree_bytes)" in memory and memory.count("FileScan") == 1
     assert "pod_network" not in plan(features.feature_table(spark, small_data))
 
 

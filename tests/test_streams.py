@@ -1,5 +1,8 @@
 """Streams and incremental jobs end in the same tables, whatever the order of arrival and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +11,8 @@ from fleetsift.plans import features_sql, run_files, run_files_sql
 from fleetsift.schemas import TABLES
 from fleetsift.sources.stored_table import PARTITION_HOURS, StoredTable
 from fleetsift.streaming import readings, runs, samples, scoring
-from tests.helpers import add_file, assert_same_rows, at, cached_sql, run_sql
+from fleetsift.streaming.runner import TRIGGER_INTERVAL
+from tests.helpers import add_file, assert_same_rows, at, cached_sql, column, run_sql
 from tests.odd_rows import ODD_NODE
 from tests.stated_jobs import STATEMENTS
 
@@ -53,6 +57,25 @@ def test_ingest_sets_each_invalid_row_aside_once(run_with_stop, stored, odd_data
     assert_same_rows(stored("ingest/invalid").select("sample_id"), run_sql(invalid, odd_data))
 
 
+def test_with_a_trigger_interval_a_stream_runs_until_it_is_stopped(spark, configure, tmp_path):
+    def deliver(sample_id):
+        return add_file(tmp_path, "raw_samples", [(sample_id, "a", "m", None, at(sample_id), 1.0, at(sample_id))])
+
+    configure(TRIGGER_INTERVAL, "1 second")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(samples.stream_ingest_samples, spark, deliver(1), f"{tmp_path}/out")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(2)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert column(running.result(), "sample_id") == [1, 2]
+
+
 def test_late_samples_revise_rates(run_with_stop):
     run_with_stop(samples.stream_counter_rate, "rates")
 
