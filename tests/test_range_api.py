@@ -53,7 +53,8 @@ def test_a_restart_asks_only_for_what_has_not_landed(spark, tmp_path):
         return [(row.outcome, row.body) for row in landed.orderBy("run_id").collect()]
 
     assert land(flaky) == [("fetched", "first ✓"), ("no_response", None), ("http_error", None)]
-    assert land(lambda url, timeout: (200, "second")) == [("fetched", body) for body in ("first ✓", "second", "second")]
+    again = land(lambda url, timeout: (200, "second"))
+    assert again == [("fetched", body) for body in ("first ✓", "second", "second")]
 
 
 def test_a_live_collection_writes_the_metrics_that_answered(spark, tmp_path):
