@@ -1,6 +1,5 @@
 """What jobs need from the cluster: a shared folder, size limits, and joins that respect those limits."""
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator, Sequence
@@ -16,6 +15,7 @@ MAX_GROUP_ROWS = "spark.fleetsift.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.fleetsift.maxBroadcastBytes"
 
 _SALTS = 16
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Per thread, the folders made in each open `discarding_intermediates` block.
 _intermediates: dict[int, list[list[str]]] = {}
 
@@ -31,19 +31,24 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may do without the setting."""
+    """The folder that every executor can reach. A local session without the setting uses its warehouse."""
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master != "local" and not context.master.startswith("local["):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp())
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def job_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The folder that the caller chose for a job's files, or else a new one in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/fleetsift-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    """The folder that the caller chose for a job's files, or else a new one that lasts as long as the application."""
+    if chosen:
+        return chosen
+    scratch = f"{shared_folder(spark)}/fleetsift-{spark.sparkContext.applicationId}"
+    file_system, path = folders.resolve(spark, scratch)
+    if not file_system.exists(path) and file_system.mkdirs(path):
+        file_system.deleteOnExit(path)
+    return f"{scratch}/{uuid.uuid4().hex}"
 
 
 def parquet_writer(df: DataFrame) -> DataFrameWriter:
@@ -53,17 +58,32 @@ def parquet_writer(df: DataFrame) -> DataFrameWriter:
     return df.write.format("parquet").options(**{f"parquet.enable.dictionary#{path}": False for path in plain})
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, outlive_block: bool = False) -> DataFrame:
     """Compute a table once into the shared folder, so that it can be reread even after executors are lost.
 
     It is written as Parquet rather than as a checkpoint: readers can skip columns, and the optimizer sees the true size
-    instead of an estimate that every join of an iterative job multiplies.
+    instead of an estimate that every join of an iterative job multiplies. With `outlive_block`, the table is the result
+    of the innermost `discarding_intermediates` block and survives it.
     """
-    path = job_folder(df.sparkSession, None)
-    if blocks := _intermediates.get(threading.get_ident()):
-        blocks[-1].append(path)
-    parquet_writer(df).save(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = job_folder(spark, None)
+    blocks = _intermediates.get(threading.get_ident(), [])
+    if owners := blocks[:-1] if outlive_block else blocks:
+        owners[-1].append(path)
+    with _releasing_shuffles(spark):
+        parquet_writer(df).save(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the queries within as each one ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager
@@ -92,6 +112,12 @@ def decoded_bytes(table: DataFrame) -> int:
     return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a table that is read from files is small enough for every executor, on disk and decoded."""
+    limit = max_broadcast_bytes(stored.sparkSession)
+    return file_bytes(stored) <= limit and decoded_bytes(stored) <= limit
+
+
 def join_stored(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join per-key facts, which are read from files, to a large table.
 
@@ -99,8 +125,7 @@ def join_stored(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str
     for every salt. That divides a hot key, and as no later step can reuse the partitioning, adaptive execution is free
     to split it further.
     """
-    limit = max_broadcast_bytes(rows.sparkSession)
-    if file_bytes(facts) <= limit and decoded_bytes(facts) <= limit:
+    if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), list(keys), how)
     copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return rows.withColumn("_salt", _salt(rows)).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
