@@ -31,7 +31,7 @@ from fleetsift.llm.texts import chunks
 
 _BAND_ROWS = 6
 _CHUNK_BYTES = 1 << 20
-_PIVOT_GROWTH = 8
+_PIVOT_GROWTH = 16
 # Up to 1,000 leading rows of a group are picked before the shuffle.
 _MOST_PIVOTS = 512
 
@@ -148,7 +148,7 @@ def _link_buckets(members: DataFrame, texts: DataFrame, similarity: _Similarity)
     pairs = followers.where(smaller + 1 > larger * float(similarity.threshold))
     roots = connect(similarity.confirm(pairs.select("doc_id", "other", (smaller + larger).alias("sizes")), texts))
 
-    unsettled = _unsettled(followers.drop("other", "other_size"), roots)
+    unsettled = _unsettled(followers, roots)
     if unsettled.isEmpty():
         return roots
     groups = similarity.rare_shingle_groups(texts, unsettled.select("doc_id", "size").distinct())
@@ -157,31 +157,40 @@ def _link_buckets(members: DataFrame, texts: DataFrame, similarity: _Similarity)
 
 def _link_by_pivots(members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
     """Extend the components in `roots` by all links within the groups."""
-    # The fewer shingles a document has to itself, the more of its group it can be similar to.
-    central_first = Window.partitionBy("group").orderBy((F.col("reach") / F.col("size")).desc(), "doc_id")
-    pivot_count = _PIVOT_GROWTH
+    # The centre is the likeliest to connect a group, and without the outsiders only one component is left of it.
+    order = F.col("doc_id") != F.col("centre"), F.col("component") == F.col("main_component"), -_centrality(), "doc_id"
+    rank, pivot_count = F.row_number().over(Window.partitionBy("group").orderBy(*order)), _PIVOT_GROWTH
     while not (members := _unsettled(members, roots)).isEmpty():
-        pivots = members.withColumn("rank", F.row_number().over(central_first)).where(F.col("rank") <= pivot_count)
-        pivots = materialize(pivots)
+        pivots = materialize(members.withColumn("rank", rank).where(F.col("rank") <= pivot_count))
         pairs = members.join(pivots.select("group", F.struct("*").alias("pivot")), "group").where(
             "component != pivot.component and size <= pivot.reach and pivot.size <= reach"
         )
         ends = "greatest(doc_id, pivot.doc_id) as doc_id", "least(doc_id, pivot.doc_id) as other"
         links = similarity.confirm(pairs.selectExpr(*ends, "size + pivot.size as sizes"), texts)
         roots = roots if links.isEmpty() else connect(roots.union(links))
-        members = members.join(pivots, ["group", "doc_id"], "left_anti").drop("component")
+        members = members.join(pivots, ["group", "doc_id"], "left_anti")
         pivot_count = min(pivot_count * _PIVOT_GROWTH, _MOST_PIVOTS)
     return roots
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members, with their `component`, whose group may still hold a link for them to another component."""
-    labelled = members.join(roots, "doc_id", "left").withColumn("component", F.coalesce("other", "doc_id"))
-    labelled = materialize(labelled.drop("other"))
+    """The members, with their `component`, whose group may still hold a link for them to another component.
+
+    Each also gets its group's `centre`, and as `main_component` that of a random member, which is probably the largest.
+    """
+    labelled = members.select("group", "doc_id", "size", "reach").join(roots, "doc_id", "left")
+    labelled = materialize(labelled.withColumn("component", F.coalesce("other", "doc_id")).drop("other"))
     groups = labelled.groupBy("group").agg(
         (F.min("component") < F.max("component")).alias("is_divided"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
+        F.max_by("doc_id", _centrality()).alias("centre"),
+        F.min_by("component", F.xxhash64("doc_id")).alias("main_component"),
     )
     divided = labelled.join(materialize(groups.where("is_divided")), "group")
-    return materialize(divided.where("reach >= least_size and size <= most_reach").select(*labelled.columns))
+    return materialize(divided.where("reach >= least_size and size <= most_reach"))
+
+
+def _centrality() -> Column:
+    """The fewer shingles a document has to itself, the more of its group it can be similar to."""
+    return F.col("reach") / F.col("size")
