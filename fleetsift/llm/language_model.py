@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetsift.cluster import discarding_intermediates, materialize
 from fleetsift.llm.arrays import columns, encode, mix
@@ -19,7 +20,9 @@ from fleetsift.llm.pitman_yor import GibbsSampler, PitmanYor
 from fleetsift.llm.texts import chunks
 
 _TOKEN = pa.schema({"doc_id": pa.int64(), "is_training": pa.bool_(), "context": pa.int64(), "word": pa.int64()})
-_SUMS = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_SUMS = pa.schema(dict.fromkeys(("doc_id", "n_tokens", "n_known", "base_score", "score"), pa.int64()))
+# Logarithms are added up as whole multiples of this, so their sum doesn't depend on the order of arrival.
+_UNIT = 2.0**-32
 
 
 def score_documents(
@@ -62,11 +65,18 @@ def score_documents(
             salts = mix(doc_ids).view(np.int64) % parts_of.value.reindex(buckets, fill_value=1).to_numpy()
             yield pack(pa.table([doc_ids, is_training, contexts, words], schema=_TOKEN), buckets + salts * dealer.buckets)
 
+    def send_sums(parcels: pa.Table, share: pa.Table) -> pa.Table:
+        sums = predictor.score(parcels, share)
+        return pa.table(pack(sums, mix(sums["doc_id"].to_numpy()) % dealer.buckets))
+
+    def add_sums(parcels: pa.Table) -> pa.Table:
+        by_document = unpack(parcels["parcel"], _SUMS).group_by("doc_id", use_threads=False)
+        return by_document.aggregate([(name, "sum") for name in _SUMS.names[1:]]).rename_columns(_SUMS.names)
+
     tokens = texts.mapInArrow(send_tokens, PARCELS).groupBy("bucket")
     by_part = tokens.cogroup(shares.withColumn("part", part).drop("bucket", "parts").groupBy("part"))
-    sums = by_part.applyInArrow(lambda parcels, share: predictor.score(parcels, share), _SUMS)
-    totals = sums.groupBy("doc_id").sum(*sums.columns[1:]).toDF(*sums.columns)
-    return totals.select(
+    totals = by_part.applyInArrow(send_sums, PARCELS).groupBy("bucket").applyInArrow(add_sums, from_arrow_schema(_SUMS))
+    return totals.withColumns({name: F.col(name) * _UNIT for name in ("base_score", "score")}).select(
         "doc_id",
         "n_tokens",
         "n_known",
@@ -108,15 +118,13 @@ class _Predictor:
         counts[: len(listed)] = listed["count"].to_numpy()
 
         word_counts = known["count"].to_numpy()[word]
-        per_bigram = {
-            "n_known": word_counts > 0,
-            "base_score": np.log10((word_counts + 1) / self.add_one_total),
-            "score": np.log10(self._mean_probability(known, listed, context, word, counts)),
-        }
+        probabilities = (word_counts + 1) / self.add_one_total, self._mean_probability(known, listed, context, word, counts)
+        per_bigram = np.ones(len(keys), bool), word_counts > 0, *(np.rint(np.log10(p) / _UNIT) for p in probabilities)
         document, documents = encode(doc_ids)
-        sums = {name: np.bincount(document, values[bigram]).astype(float) for name, values in per_bigram.items()}
-        sums["n_known"] = sums["n_known"].astype(np.int64)
-        return pa.table({"doc_id": documents, "n_tokens": np.bincount(document)} | sums)
+        sums = np.zeros((len(per_bigram), len(documents)), np.int64)
+        for total, values in zip(sums, per_bigram):
+            np.add.at(total, document, values.astype(np.int64)[bigram])
+        return pa.table([documents, *sums], schema=_SUMS)
 
     def _mean_probability(
         self, known: pa.Table, listed: pa.Table, context: np.ndarray, word: np.ndarray, counts: np.ndarray
