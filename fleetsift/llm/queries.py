@@ -5,12 +5,7 @@ keep and easy to compare between runs.
 """
 
 import os
-import zlib
-from collections.abc import Iterator
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,18 +88,10 @@ def store_and_account(docs: DataFrame, output_dir: str | None = None, tokenizer_
 
     The tokenizer defaults to the byte-level BPE of 50,000 tokens in the folder that `TOKENIZER_DIR` names.
     """
-
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, bounds = batch["ids"].values.to_numpy().astype("<u4"), batch["ids"].offsets.to_numpy()
-            sums = pa.array([zlib.crc32(ids[first:end]) for first, end in pairwise(bounds)], pa.int64())
-            counted = batch.drop_columns("ids").append_column("n_tokens", pa.array(np.diff(bounds), pa.int64()))
-            yield counted.append_column("ids_crc32", sums)
-
     folder = job_folder(docs.sparkSession, output_dir)
     write_token_store(docs, folder, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    stored = read_token_store(docs.sparkSession, folder)
-    return stored.mapInArrow(checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    stored = read_token_store(docs.sparkSession, folder, packed=True)
+    return stored.selectExpr("doc_id", "start", "octet_length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

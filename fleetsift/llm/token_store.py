@@ -34,7 +34,7 @@ from fleetsift.cluster import attach, discarding_intermediates, materialize
 from fleetsift.llm.arrays import bounds_of
 from fleetsift.llm.corpus import sample_by_id, select_texts
 from fleetsift.llm.parcels import bucket_count
-from fleetsift.llm.texts import chunks
+from fleetsift.llm.texts import binary_array, chunks
 from fleetsift.llm.tokenizing import Encoder
 
 MAGIC = b"FSTOKEN1"
@@ -62,6 +62,12 @@ class FrameFormat:
     def decompressor(self) -> zstandard.ZstdDecompressor:
         return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(self.dictionary))
 
+    def id_column(self, contents: list[bytes], packed: bool) -> pa.Array:
+        """The ids in some decompressed frames, widened to 32 bits."""
+        ids = np.frombuffer(b"".join(contents), f"<u{self.id_bytes}").astype("<i4")
+        bounds = bounds_of([len(content) for content in contents]) // self.id_bytes
+        return binary_array(ids, 4 * bounds).cast(pa.binary()) if packed else pa.ListArray.from_arrays(bounds, ids)
+
 
 @dataclass(frozen=True)
 class _Serializer:
@@ -127,10 +133,13 @@ def write_token_store(
     ).write.parquet(f"{folder}/format")
 
 
-def read_token_store(spark: SparkSession, folder: str, doc_ids: DataFrame | None = None) -> DataFrame:
+def read_token_store(
+    spark: SparkSession, folder: str, doc_ids: DataFrame | None = None, packed: bool = False
+) -> DataFrame:
     """`doc_id`, `start` and the `ids` of every document in a store, or only of those in `doc_ids`.
 
-    Only the frames asked for are read. A shard that was written with another dictionary, or is damaged, is an error.
+    The ids are an array, or with `packed` the bytes of little-endian 32-bit integers. Only the frames asked for are
+    decompressed. A shard that was written with another dictionary, or is damaged, is an error.
     """
     described = spark.read.parquet(f"{folder}/format").first()
     layout, shards = FrameFormat(bytes(described.dictionary), described.id_bytes), _shard_folder(spark, folder)
@@ -145,14 +154,12 @@ def read_token_store(spark: SparkSession, folder: str, doc_ids: DataFrame | None
                     raise ValueError(f"{shard} was not written with this store's dictionary.")
                 for _, nearby in groupby(in_shard, lambda entry: entry["start"] // _IDS_PER_BATCH):
                     nearby = list(nearby)
-                    ids = [decompressor.decompress(frame) for frame in _frames(file, nearby)]
-                    values = np.frombuffer(b"".join(ids), f"<u{layout.id_bytes}").astype(np.int32)
-                    lists = pa.ListArray.from_arrays(bounds_of([len(each) for each in ids]) // layout.id_bytes, values)
-                    yield pa.RecordBatch.from_pylist(nearby).select(["doc_id", "start"]).append_column("ids", lists)
+                    ids = layout.id_column([decompressor.decompress(frame) for frame in _frames(file, nearby)], packed)
+                    yield pa.RecordBatch.from_pylist(nearby).select(["doc_id", "start"]).append_column("ids", ids)
 
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
     wanted = index if doc_ids is None else index.join(doc_ids.select("doc_id"), "doc_id", "left_semi")
-    return wanted.mapInArrow(read_frames, "doc_id long, start long, ids array<int>")
+    return wanted.mapInArrow(read_frames, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
 
 def _frames(file: pa.NativeFile, entries: list[dict]) -> Iterator[bytes]:
