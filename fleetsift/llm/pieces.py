@@ -32,8 +32,8 @@ from fleetsift.llm.arrays import (
     unroll,
 )
 from fleetsift.llm.corpus import sample_by_id
-from fleetsift.llm.parcels import pack, unpack
-from fleetsift.llm.spans import SPAN_LISTS, Spans
+from fleetsift.llm.parcels import PARCELS, bucket_count, pack, unpack
+from fleetsift.llm.spans import Spans, gather_spans
 from fleetsift.llm.texts import Units, chunks, excerpts
 
 # Given the texts of pieces and their documents, the spans within those pieces that repeat an earlier document.
@@ -45,6 +45,7 @@ _SURVEYED_SHARE = 0.01
 _CROWDED_PIECES = 2000
 _MAX_CROWDED = 1 << 20
 _HELD_PIECES = 1 << 18
+_BUCKETS_PER_HOME = 12
 
 
 def find_runs(units: Units, window: int, width: int) -> tuple[Spans, np.ndarray]:
@@ -91,6 +92,11 @@ class Router:
     crowded: Broadcast
     buckets: int
 
+    @property
+    def homes(self) -> int:
+        """The number of buckets for records that only point to pieces, and are far smaller."""
+        return bucket_count(self.buckets, _BUCKETS_PER_HOME)
+
     def parcels(self, doc_ids: np.ndarray, units: Units, runs: Spans, minimisers: np.ndarray) -> pa.RecordBatch:
         """Rows of `PARCELS` that carry the given runs of a batch of documents."""
         pieces, copies = _set_copies_aside(_pieces(units, runs, minimisers, doc_ids, np.zeros_like(doc_ids)))
@@ -103,24 +109,24 @@ class Router:
         return pack(sent.drop_columns("route"), mix(sent["route"].to_numpy()) % self.buckets)
 
 
-def repeated_spans(parcels: DataFrame, judge: Judge) -> DataFrame:
+def repeated_spans(parcels: DataFrame, judge: Judge, homes: int) -> DataFrame:
     """Judge the pieces of every bucket, and return the spans found as `SPAN_LISTS`."""
 
     def judge_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, room = _PIECE.empty_table(), _HELD_PIECES
         for batch in chunks(batches, text_columns=["parcel"]):
             arrived = unpack(batch["parcel"], _PIECE)
-            yield _spans_of(arrived.filter(arrived["text"].is_null())).as_lists()
+            yield _spans_of(arrived.filter(arrived["text"].is_null())).as_parcels(homes)
             pieces = pa.concat_tables([pieces, arrived.drop_null()])
             # A piece that occurs everywhere still arrives once from every task.
             if len(pieces) > room:
                 pieces, copies = _set_copies_aside(pieces)
                 room = max(room, 2 * len(pieces))
-                yield copies.as_lists()
+                yield copies.as_parcels(homes)
         if len(pieces):
-            yield _judge_once_per_document(pieces, judge).as_lists()
+            yield _judge_once_per_document(pieces, judge).as_parcels(homes)
 
-    return parcels.groupBy("bucket").applyInArrow(judge_bucket, SPAN_LISTS)
+    return gather_spans(parcels.groupBy("bucket").applyInArrow(judge_bucket, PARCELS))
 
 
 def _pieces(units: Units, runs: Spans, routes: np.ndarray, doc_ids: np.ndarray, offsets: np.ndarray) -> pa.Table:

@@ -7,14 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fleetsift.llm.arrays import bounds_of, opens_run
+from fleetsift.llm.arrays import bounds_of, columns, mix, opens_run
+from fleetsift.llm.parcels import pack, unpack
 from fleetsift.llm.texts import Bytes, Units, binary_array, chunks
 
-# Some of a document's spans, as start, end, start, end and so on.
+# A document's spans, as start, end, start, end and so on.
 SPAN_LISTS = "doc_id long, edges array<int>"
 
+_SPAN = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "length": pa.int32()})
 _CUT = "doc_id long, content binary, spans array<struct<start: int, end: int>>, n_units long, n_removed long"
 
 
@@ -36,13 +37,10 @@ class Spans(NamedTuple):
         opens[1:] = (start + shift)[1:] > reach[:-1]
         return Spans(owner[opens], start[opens], (reach - shift)[np.roll(opens, -1)])
 
-    def as_lists(self) -> pa.RecordBatch:
-        """Rows of `SPAN_LISTS`, for spans whose owners are document ids."""
-        owner, start, end = self.merged()
-        first = np.flatnonzero(opens_run(owner))
-        edges = np.column_stack((start, end)).astype(np.int32).ravel()
-        lists = pa.ListArray.from_arrays(2 * np.append(first, len(owner)), edges)
-        return pa.record_batch({"doc_id": owner[first], "edges": lists})
+    def as_parcels(self, homes: int) -> pa.RecordBatch:
+        """Rows of `PARCELS` for `gather_spans`. The owners are document ids, and each has one of so many homes."""
+        doc_ids, start, end = self.merged()
+        return pack(pa.table([doc_ids, start, end - start], schema=_SPAN), mix(doc_ids) % homes)
 
     @classmethod
     def from_lists(cls, edges: pa.ListArray) -> "Spans":
@@ -52,10 +50,18 @@ class Spans(NamedTuple):
         return cls(np.repeat(np.arange(len(edges)), counts), flat[0::2], flat[1::2]).merged()
 
 
-def with_spans(texts: DataFrame, span_lists: DataFrame) -> DataFrame:
-    """The texts with the `edges` of all their spans, or null. A document's spans are bounded by its own length."""
-    gathered = span_lists.groupBy("doc_id").agg(F.flatten(F.collect_list("edges")).alias("edges"))
-    return texts.join(gathered, "doc_id", "left")
+def gather_spans(parcels: DataFrame) -> DataFrame:
+    """A row of `SPAN_LISTS` for every document that has spans. Their number is bounded by its own length."""
+
+    def gather(home: pa.Table) -> pa.Table:
+        doc_ids, start, length = columns(unpack(home["parcel"], _SPAN), *_SPAN.names)
+        doc_ids, start, end = Spans(doc_ids, start, start + length).merged()
+        first = np.flatnonzero(opens_run(doc_ids))
+        edges = np.column_stack((start, end)).astype(np.int32).ravel()
+        lists = pa.ListArray.from_arrays(2 * np.append(first, len(doc_ids)), edges)
+        return pa.table({"doc_id": doc_ids[first], "edges": lists})
+
+    return parcels.groupBy("bucket").applyInArrow(gather, SPAN_LISTS)
 
 
 def cut_out(marked: DataFrame, split: Callable[[pa.Array], Units]) -> DataFrame:

@@ -14,7 +14,7 @@ from fleetsift.llm.arrays import encode, group_minimum, opens_run, sliding_hash,
 from fleetsift.llm.corpus import text_bytes, unique_texts
 from fleetsift.llm.parcels import PARCELS, bucket_count
 from fleetsift.llm.pieces import Router, crowded_minimisers, find_runs, repeated_spans
-from fleetsift.llm.spans import Spans, cut_out, with_spans
+from fleetsift.llm.spans import Spans, cut_out
 from fleetsift.llm.texts import Words, chunks
 
 
@@ -39,8 +39,9 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, bucket_bytes: int =
             words = Words(batch["text"])
             yield router.parcels(batch["doc_id"].to_numpy(), words, *find_runs(words, window, width))
 
-    repeats = repeated_spans(texts.mapInArrow(send_super_kmers, PARCELS), partial(later_windows, window=window))
-    cut = cut_out(with_spans(texts, materialize(repeats)), Words)
+    parcels = texts.mapInArrow(send_super_kmers, PARCELS)
+    repeats = materialize(repeated_spans(parcels, partial(later_windows, window=window), router.homes))
+    cut = cut_out(texts.join(repeats, "doc_id", "left"), Words)
     text = F.col("content").cast("string").alias("text")
     return cut.select("doc_id", text, "spans", F.col("n_units").alias("n_words"), "n_removed")
 

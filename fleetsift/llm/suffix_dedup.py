@@ -20,12 +20,10 @@ from fleetsift.llm.arrays import columns, mix, opens_run, unroll
 from fleetsift.llm.corpus import text_bytes, unique_texts
 from fleetsift.llm.parcels import PARCELS, bucket_count, pack, unpack
 from fleetsift.llm.pieces import Router, crowded_minimisers, find_runs, repeated_spans
-from fleetsift.llm.spans import SPAN_LISTS, Spans, cut_out, with_spans
+from fleetsift.llm.spans import Spans, cut_out, gather_spans
 from fleetsift.llm.texts import Bytes, chunks
 
 _SIGHTING = pa.schema({"mark": pa.uint32(), "doc_id": pa.int64(), "start": pa.int32()})
-# A sighting is far smaller than the suffixes of its piece, so a bucket of the census covers this much more text.
-_CENSUS_FACTOR = 12
 _COMPARED_SUFFIXES = 1 << 11
 
 
@@ -58,10 +56,11 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 50, bucket_bytes: i
             yield router.parcels(batch["doc_id"].to_numpy(), units, runs, minimisers[sent])
 
     with discarding_intermediates(docs.sparkSession):
-        shared = _census(texts, min_length, width, crowded, bucket_count(size, _CENSUS_FACTOR * bucket_bytes))
-        parcels = with_spans(texts, materialize(shared)).mapInArrow(send_suffixes, PARCELS)
-        repeats = materialize(repeated_spans(parcels, partial(long_factors, min_length=min_length)), outlive_block=True)
-    cut = cut_out(with_spans(texts, repeats), Bytes)
+        shared = materialize(_census(texts, min_length, width, crowded, router.homes))
+        parcels = texts.join(shared, "doc_id", "left").mapInArrow(send_suffixes, PARCELS)
+        repeats = repeated_spans(parcels, partial(long_factors, min_length=min_length), router.homes)
+        repeats = materialize(repeats, outlive_block=True)
+    cut = cut_out(texts.join(repeats, "doc_id", "left"), Bytes)
     text = F.make_valid_utf8(F.col("content").cast("string")).alias("text")
     return cut.select("doc_id", "content", text, "spans", F.col("n_units").alias("n_bytes"), "n_removed")
 
@@ -87,9 +86,9 @@ def _census(texts: DataFrame, window: int, width: int, crowded: Broadcast, bucke
         first, owners = np.flatnonzero(opens_run(marks[order])), doc_ids[order]
         is_shared = np.minimum.reduceat(owners, first) < np.maximum.reduceat(owners, first)
         shared = order[np.repeat(is_shared, np.diff(first, append=len(order)))]
-        return pa.table(Spans(doc_ids[shared], starts[shared], starts[shared] + 1).as_lists())
+        return pa.table(Spans(doc_ids[shared], starts[shared], starts[shared] + 1).as_parcels(buckets))
 
-    return texts.mapInArrow(send_sightings, PARCELS).groupBy("bucket").applyInArrow(find_shared, SPAN_LISTS)
+    return gather_spans(texts.mapInArrow(send_sightings, PARCELS).groupBy("bucket").applyInArrow(find_shared, PARCELS))
 
 
 def long_factors(pieces: pa.ChunkedArray, doc_ids: np.ndarray, min_length: int) -> Spans:
