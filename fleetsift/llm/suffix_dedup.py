@@ -10,7 +10,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from fleetsift.llm.corpus import text_bytes, unique_texts
 from fleetsift.llm.parcels import PARCELS, bucket_count, pack, unpack
 from fleetsift.llm.pieces import Router, crowded_minimisers, find_runs, repeated_spans
 from fleetsift.llm.spans import Spans, cut_out, gather_spans
+from fleetsift.llm.suffix_array import long_factors
 from fleetsift.llm.texts import Bytes, chunks
 
 _SIGHTING = pa.schema({"mark": pa.uint32(), "doc_id": pa.int64(), "start": pa.int32()})
@@ -89,59 +89,3 @@ def _census(texts: DataFrame, window: int, width: int, crowded: Broadcast, bucke
         return pa.table(Spans(doc_ids[shared], starts[shared], starts[shared] + 1).as_parcels(buckets))
 
     return gather_spans(texts.mapInArrow(send_sightings, PARCELS).groupBy("bucket").applyInArrow(find_shared, PARCELS))
-
-
-def long_factors(pieces: pa.ChunkedArray, doc_ids: np.ndarray, min_length: int) -> Spans:
-    """The longest previous factor at every position of the pieces, where it has `min_length` bytes or more.
-
-    Among all suffixes of earlier documents, the one that shares the longest prefix with a given suffix is the nearest
-    before or after it in the suffix array (Crochemore and Ilie, 2008). Suffixes too short to match are left out.
-    """
-    text = Bytes(pieces)
-    sizes = np.diff(text.bounds)
-    piece, start = unroll(np.maximum(sizes - min_length + 1, 0))
-    lengths = sizes[piece] - start
-    suffixes = _spell_out(text.data, text.bounds[piece] + start, lengths)
-    suffix_array = np.argsort(suffixes.view(f"S{suffixes.shape[1]}").ravel())
-
-    factors = np.zeros(len(piece), np.int64)
-    for order in (suffix_array, suffix_array[::-1]):
-        nearest = previous_smaller(doc_ids[piece[order]])
-        ranks = np.flatnonzero(nearest >= 0)
-        for part in np.array_split(ranks, len(ranks) // _COMPARED_SUFFIXES + 1):
-            own, earlier = order[part], order[nearest[part]]
-            differs = suffixes.take(own, axis=0) != suffixes.take(earlier, axis=0)
-            differs[np.arange(len(own)), np.minimum(lengths[own], lengths[earlier])] = True
-            factors[own] = np.maximum(factors[own], differs.argmax(axis=1))
-    long = factors >= min_length
-    return Spans(piece[long], start[long], (start + factors)[long])
-
-
-def _spell_out(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A row per suffix, ended by zeros. Bytes are raised by one, for which UTF-8 has room, so the end sorts first."""
-    width = lengths.max(initial=0) + 1
-    rows = sliding_window_view(np.pad(data + 1, (0, width)), width)[starts]
-    for place in range(lengths.min(initial=width), width):
-        rows[:, place] *= lengths > place
-    return rows
-
-
-def previous_smaller(values: np.ndarray) -> np.ndarray:
-    """For each value, the index of the nearest smaller one before it, or -1.
-
-    Every search skips back over aligned blocks of growing size until one holds a smaller value, and then descends into
-    that block, so it takes logarithmically many steps whatever the values.
-    """
-    nearest = np.full(len(values), -1)
-    # At each level, a search that is still open has ruled out everything from block `edge` on.
-    searches, edge, minima, levels = np.arange(len(values)), np.arange(len(values)), values, []
-    while len(searches := searches[edge > 0]):
-        edge = edge[edge > 0]
-        found = minima[edge - 1] < values[searches]
-        block, wanted = edge[found] - 1, values[searches[found]]
-        for finer in reversed(levels):
-            block = 2 * block + (finer[2 * block + 1] < wanted)
-        nearest[searches[found]] = block
-        levels.append(minima)
-        searches, edge, minima = searches[~found], edge[~found] // 2, np.minimum(minima[:-1:2], minima[1::2])
-    return nearest

@@ -12,7 +12,8 @@ from fleetsift.llm import pieces
 from fleetsift.llm.line_dedup import remove_repeated_lines
 from fleetsift.llm.parcels import unpack
 from fleetsift.llm.substring_dedup import remove_repeated_words
-from fleetsift.llm.suffix_dedup import long_factors, previous_smaller, remove_repeated_bytes
+from fleetsift.llm.suffix_array import long_factors, previous_smaller
+from fleetsift.llm.suffix_dedup import remove_repeated_bytes
 from fleetsift.llm.texts import Bytes, Words
 from tests.llm.corpora import by_id, overlapping_texts, prose, runs, table, untidy
 
