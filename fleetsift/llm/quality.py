@@ -28,21 +28,19 @@ class QualityRules:
     max_repeated_percent: int = 20
     max_character_distance: float = 0.15
     max_word_distance: float = 0.25
+    # The words that hold sentences together are short, and unlike longer ones don't depend on the topic.
     common_words: int = 20
+    longest_common_word: int = 5
     # The histograms of a shorter text say too little to reject it.
-    min_words_to_compare: int = 20
+    min_words_to_compare: int = 30
     # A language with fewer distinct texts has no reference.
     min_reference_texts: int = 10
 
-    def __post_init__(self) -> None:
-        if not 0 < self.common_words <= statistics.MAX_COMMON_WORDS:
-            raise ValueError(f"There can be 1 to {statistics.MAX_COMMON_WORDS} common words.")
-
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Judge every document by its length, its repetitions, and its distance from the references of its `lang`.
 
-    There are two histograms: of character classes, and of the words that most documents of the language use. Their
+    There are two histograms: of character classes, and of the short words that the language uses most. Their
     references come from the whole corpus. Each is the median share per bin over distinct texts, so neither junk nor
     mass copies shift it. The distance allowed grows for short texts, whose histograms are noisy.
 
@@ -86,9 +84,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 
 def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language, the words of plain letters that stand in the most documents, as `common`."""
-    word = F.explode(F.array_distinct(statistics.words_of(F.col("text")))).alias("word")
-    counts = texts.where(F.col("lang") != _NO_LANGUAGE).select("lang", word).groupBy("lang", "word").count()
+    """Per language, the most frequent short words of lower-case letters, as `common`."""
+    word = F.explode(statistics.words_of(F.col("text"))).alias("word")
+    words = texts.where(F.col("lang") != _NO_LANGUAGE).select("lang", word)
+    counts = words.where(F.length("word") <= rules.longest_common_word).groupBy("lang", "word").count()
     # Written as one condition on the counts, so that it is tested once per distinct word.
     is_plain = F.when(F.col("count") > 1, F.col("word").rlike(rf"\A{statistics.CHARACTER_CLASSES['lower']}++\z"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))

@@ -1,12 +1,12 @@
 """Column expressions that describe a text: its characters, its words and its repetitions. None of them shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetsift.llm.corpus import WORD
-from fleetsift.llm.expressions import indexes, let, total, windows
+from fleetsift.llm.expressions import let, total
 
 # A character belongs to the first class that matches it, or else to one more class at the end.
 CHARACTER_CLASSES = {
@@ -18,37 +18,45 @@ CHARACTER_CLASSES = {
     "punctuation": r"\p{P}",
     "digit": r"\p{N}",
 }
-# Common words are tallied by way of one ASCII character each.
-MAX_COMMON_WORDS = 127
 
 
 def words_of(text: Column) -> Column:
-    """The words between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The words between ASCII white space. Splitting at one plain character is several times faster than a pattern."""
+    for white_space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(white_space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
-def character_histogram(text: Column, classes: Sequence[str] = tuple(CHARACTER_CLASSES.values())) -> Column:
+def occurrences(text: Column, part: Column) -> Column:
+    """How often a string stands in a text, without overlaps."""
+    return ((F.octet_length(text) - F.octet_length(F.replace(text, part))) / F.octet_length(part)).cast("int")
+
+
+def character_histogram(text: Column) -> Column:
     """The number of code points in each class. Each is counted by deleting it, so later ones scan less and less."""
-    if not classes:
-        return F.array(F.length(text))
 
-    def with_later_classes(rest: Column) -> Column:
-        return F.concat(F.array(F.length(text) - F.length(rest)), character_histogram(rest, classes[1:]))
+    def peel(text: Column, classes: Sequence[str]) -> Column:
+        def with_later_classes(rest: Column) -> Column:
+            return F.concat(F.array(F.length(text) - F.length(rest)), peel(rest, classes[1:]))
+
+        return let(F.regexp_replace(text, f"{classes[0]}+", ""), with_later_classes) if classes else F.array(F.length(text))
+
+    def add_plain_runs(rest: Column) -> Column:
+        plain = let(occurrences(text, F.lit(" ")), lambda n: F.array(F.length(text) - F.length(rest) - n, n))
+        return F.zip_with(peel(rest, [*CHARACTER_CLASSES.values()]), plain, lambda a, b: a + F.coalesce(b, F.lit(0)))
 
-    return let(F.regexp_replace(text, f"{classes[0]}++", ""), with_later_classes)
+    # Long runs of a-z and spaces, which are most of a text, go first and at once.
+    return let(F.regexp_replace(text, "[ a-z]+", ""), add_plain_runs)
 
 
 def word_histogram(words: Column, common: Column) -> Column:
     """How many of the words are none of the common ones, followed by the count of each of those."""
 
-    def tally(marks: Column) -> Column:
-        def count(number: Column) -> Column:
-            return F.octet_length(marks) - F.octet_length(F.replace(marks, F.char(number + 1)))
+    def count_each(padded: Column) -> Column:
+        return F.transform(common, lambda word: occurrences(padded, F.concat(F.lit(" "), word, F.lit(" "))))
 
-        return F.concat(F.array(F.size(words) - F.octet_length(marks)), F.transform(indexes(F.size(common)), count))
-
-    numbers = F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), F.lit(0).cast("long"))
-    return let(F.array_join(F.transform(numbers, F.char), ""), tally)
+    counts = let(F.concat(F.lit(" "), F.array_join(words, "  "), F.lit(" ")), count_each)
+    return let(counts, lambda counts: F.concat(F.array(F.size(words) - total(counts, "int")), counts))
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -58,23 +66,47 @@ def duplicate_lines(text: Column) -> Column:
 
 
 def repeated_words(words: Column, width: int) -> Column:
-    """The number of words that lie in a window of `width` words that the text has twice or more."""
+    """The number of words that lie in a window of `width` words that the text has twice or more.
+
+    Hashes rule out most windows cheaply, and the remaining ones are compared by their words.
+    """
+
+    def suspects(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda value, start: F.shiftleft(value.cast("long"), 32).bitwiseOR(start))
+        twins = _with_twins(placed, lambda entry: F.shiftright(entry, 32))
+        starts = F.transform(twins, lambda entry: entry.bitwiseAND(2**32 - 1).cast("int"))
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), starts).otherwise(F.array())
+
+    def spelled_out(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *(words[start + k] for k in range(width))).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(width))))
 
-    def starts_of_twins(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, i - 1)["words"], F.get(ordered, i + 1)["words"])
+    spelled = F.transform(let(_window_hashes(words, width), suspects), spelled_out)
+    return let(F.sort_array(_with_twins(spelled, lambda entry: entry["words"])["start"]), covered)
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A 32-bit hash of every window, made from those of two shorter windows that cover it."""
+    if width == 1:
+        return F.transform(words, lambda word: F.hash(word))
+    step = width // 2
+
+    def combine(hashes: Column) -> Column:
+        sides = (F.slice(hashes, first, F.greatest(F.size(hashes) - step, F.lit(0))) for first in (1, 1 + step))
+        return F.zip_with(*sides, lambda left, right: F.shiftleft(left, width).bitwiseXOR(right))
+
+    return let(_window_hashes(words, width - step), combine)
+
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another has too. Sorting the entries must bring equal keys together."""
 
-    def count(spelled_out: Column) -> Column:
-        placed = F.transform(spelled_out, lambda words, start: F.struct(words.alias("words"), start.alias("start")))
-        has_twins = F.size(F.array_distinct(spelled_out)) < F.size(spelled_out)
-        return F.when(has_twins, let(let(F.sort_array(placed), starts_of_twins), covered)).otherwise(0)
+    def among(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, i: key(entry).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
 
-    return let(windows(words, width, " "), count)
+    return let(F.sort_array(entries), among)
 
 
 def jensen_shannon_distance(left: Column, right: Column) -> Column:
