@@ -2,7 +2,7 @@
 
 A word is known by a 63-bit hash, stored as a negative number. The commonest words get small numbers instead, which
 compress far better. A bigram goes to the bucket of a word in it that isn't common, so that few buckets need to know
-such a word, and bigrams of two common words are spread evenly.
+such a word, and bigrams of two common words are spread evenly. What is known about each word is added up in its shard.
 """
 
 from collections.abc import Iterator
@@ -15,35 +15,35 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetsift.cluster import materialize
-from fleetsift.llm.arrays import columns, encode, mix
+from fleetsift.llm import mail
+from fleetsift.llm.arrays import columns, encode, opens_run
 from fleetsift.llm.corpus import sample_by_id, text_bytes
-from fleetsift.llm.parcels import PARCELS, bucket_count, pack, seal, unpack
+from fleetsift.llm.parcels import PARCELS, Route, bucket_count, unpack
 from fleetsift.llm.texts import Words, chunks, hash_each
 
 # The end of a text as a token, and the start of one as a context.
 BOUNDARY = 0
-# `tables` gains an element for every seating that is kept.
-BIGRAM = pa.schema({"context": pa.int64(), "word": pa.int64(), "count": pa.int64(), "tables": pa.list_(pa.int64())})
-
-_TALLY = pa.schema({"context": pa.int64(), "word": pa.int64(), "count": pa.int32(), "uses": pa.int32()})
-_COUNTED = pa.schema(
+BIGRAM = pa.schema({"context": pa.int64(), "word": pa.int64(), "count": pa.int64()})
+# What a bucket says about a word that its tokens mention: its count there, the number of bigrams seen once that end in
+# it and that start with it, and whether it occurs in a bigram seen more often.
+MENTION = pa.schema(
     {
-        "bucket": pa.int64(),
-        "parts": pa.int64(),
-        "bigrams": pa.binary(),
         "word": pa.int64(),
+        "sender": pa.int32(),
         "count": pa.int64(),
-        "served_once": pa.int64(),
-        "followed_once": pa.int64(),
+        "served_once": pa.int32(),
+        "followed_once": pa.int32(),
         "in_repeated": pa.bool_(),
     }
 )
+
+_TALLY = pa.schema({"context": pa.int64(), "word": pa.int64(), "count": pa.int32(), "uses": pa.int32()})
 _COMMON_WORDS = 1 << 18
-_SURVEYED_BYTES = 64 << 20
+_SURVEYED_BYTES = 48 << 20
 _BYTES_PER_TOKEN = 6
+_BUCKETS_PER_SHARD = 4
 
 
 @dataclass(frozen=True)
@@ -70,84 +70,74 @@ class Dealer:
         buckets = bucket_count(size, bucket_tokens * _BYTES_PER_TOKEN)
         return cls(texts.sparkSession.sparkContext.broadcast(pd.Index(common)), buckets, bucket_tokens)
 
+    def to_buckets(self, schema: pa.Schema) -> Route:
+        return Route(schema, self.buckets)
+
+    def to_shards(self, schema: pa.Schema) -> Route:
+        return Route(schema, bucket_count(self.buckets, _BUCKETS_PER_SHARD))
+
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, the context and the word of every token."""
+        """The number of tokens in each text, a code for every token, and the word of each code.
+
+        A token's context is the token before it, as texts end in the boundary.
+        """
         bounds, codes, hashes = _hashed_words(texts)
         rank = self.common_hashes.value.get_indexer(hashes)
-        words = np.insert(np.where(rank >= 0, rank + 1, hashes)[codes], bounds[1:], BOUNDARY)
-        return np.repeat(np.arange(len(texts)), np.diff(bounds) + 1), np.roll(words, 1), words
+        words = np.append(np.where(rank >= 0, rank + 1, hashes), BOUNDARY)
+        return np.diff(bounds) + 1, np.insert(codes, bounds[1:], len(hashes)), words
 
     def bucket_of(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        key = np.where(words < 0, words, np.where(contexts < 0, contexts, contexts << 32 | words))
-        return (mix(key) % self.buckets).astype(np.int64)
+        keys = np.where(words < 0, words, np.where(contexts < 0, contexts, contexts << 32 | words))
+        return self.to_buckets(BIGRAM).bucket_of(keys)
 
 
 def count_bigrams(texts: DataFrame, dealer: Dealer) -> DataFrame:
-    """Count the bigrams of the texts for which `is_training` holds.
-
-    Every row has a `bucket` and the number of `parts` that its tokens must be split into to be of the usual size. One
-    row per bucket lists its `bigrams` in a parcel. Those seen only once need no seating and are left out, as whoever
-    gets all the bucket's tokens can count them again; a bucket with several parts lists them too.
+    """Count the bigrams of the texts for which `is_training` holds. Returns `MAIL` of two kinds.
 
-    The other rows are about each `word` that the bucket's tokens mention: its `count` there, the number of bigrams
-    seen once that end in it (`served_once`) or start with it (`followed_once`), and whether it is `in_repeated` ones.
+    Each bucket sends `mentions` to the shards, and keeps its `bigrams`. The figure of those is the number of parts that
+    its tokens must be split into to be of the usual size. Bigrams seen only once need no seating and are left out, as
+    whoever gets all the bucket's tokens can count them again; a bucket with several parts lists them too.
     """
+    tallies, mentions = dealer.to_buckets(_TALLY), dealer.to_shards(MENTION)
 
     def send_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            rows, contexts, words = dealer.tokens(batch["text"])
-            counts = batch["is_training"].cast(pa.int32()).take(rows)
-            tallies = _add_up([pa.table([contexts, words, counts, np.ones(len(rows), np.int32)], schema=_TALLY)])
-            yield pack(tallies.cast(_TALLY), dealer.bucket_of(*columns(tallies, "context", "word")))
+            lengths, codes, vocabulary = dealer.tokens(batch["text"])
+            is_training, codes = np.repeat(*columns(batch, "is_training"), lengths), codes.astype(np.int64)
+            keys = np.sort(np.roll(codes, 1) << 32 | codes << 1 | is_training)
+            first = np.flatnonzero(opens_run(keys))
+            keys, uses = keys[first], np.diff(first, append=len(codes))
+            contexts, words = vocabulary[keys >> 32], vocabulary[keys.astype(np.uint32) >> 1]
+            yield tallies.pack([contexts, words, uses * (keys & 1), uses], dealer.bucket_of(contexts, words))
 
     def count_bucket(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
+        bucket, held = key[0].as_py(), []
         for batch in chunks(batches, text_columns=["parcel"]):
             if sum(map(len, held[1:])) > 2 * dealer.bucket_tokens:
                 held = [_add_up(held)]
             held.append(unpack(batch["parcel"], _TALLY))
         contexts, words, counts, uses = columns(_add_up(held), *_TALLY.names)
         held.clear()
-        parts = max(1, int(uses.sum()) // dealer.bucket_tokens)
-        is_single, is_repeated = counts == 1, counts > 1
+        parts, is_single, is_repeated = max(1, uses.sum() // dealer.bucket_tokens), counts == 1, counts > 1
 
         listed = np.flatnonzero(is_repeated | (is_single & (parts > 1)))
         listed = listed[np.lexsort((words[listed], contexts[listed]))]
-        no_seatings = as_lists(np.empty((len(listed), 0), np.int64))
-        parcel = seal(pa.record_batch([contexts[listed], words[listed], counts[listed], no_seatings], schema=BIGRAM))
-        yield sparse_rows(_COUNTED, 1, bucket=[key[0].as_py()], parts=[parts], bigrams=[parcel])
+        yield mail.keep("bigrams", bucket, pa.record_batch([contexts, words, counts], schema=BIGRAM).take(listed), [parts])
 
         codes, mentioned = encode(np.concatenate((contexts, words)))
         (as_context, as_word), size = codes.reshape(2, -1), len(mentioned)
-        yield sparse_rows(
-            _COUNTED,
-            size,
-            bucket=pa.repeat(key[0], size),
-            parts=np.full(size, parts),
-            word=mentioned,
-            count=np.bincount(as_word, counts, size).astype(np.int64),
-            served_once=np.bincount(as_word[is_single], minlength=size),
-            followed_once=np.bincount(as_context[is_single], minlength=size),
-            in_repeated=np.bincount(codes[np.tile(is_repeated, 2)], minlength=size) > 0,
-        )
-
-    buckets = texts.mapInArrow(send_tallies, PARCELS).groupBy("bucket")
-    return materialize(buckets.applyInArrow(count_bucket, from_arrow_schema(_COUNTED)))
-
-
-def sparse_rows(schema: pa.Schema, size: int, **filled: object) -> pa.RecordBatch:
-    """Rows that are null in all columns but those given."""
-    return pa.record_batch([filled.get(field.name, pa.nulls(size, field.type)) for field in schema], schema=schema)
-
-
-def as_lists(matrix: np.ndarray) -> pa.ListArray:
-    """A list for each row of a matrix."""
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
-
-
-def as_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
-    """The inverse of `as_lists`."""
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), width)
+        said = [
+            mentioned,
+            np.full(size, bucket),
+            np.bincount(as_word, counts, size),
+            np.bincount(as_word[is_single], minlength=size),
+            np.bincount(as_context[is_single], minlength=size),
+            np.bincount(codes[np.tile(is_repeated, 2)], minlength=size) > 0,
+        ]
+        yield mail.send("mentions", mentions.pack(said, mentions.bucket_of(mentioned.to_numpy())))
+
+    buckets = tallies.deliver(texts.mapInArrow(send_tallies, PARCELS)).groupBy("bucket")
+    return materialize(buckets.applyInArrow(count_bucket, mail.MAIL))
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetsift.cluster import discarding_intermediates, materialize
+from fleetsift.llm import mail
 from fleetsift.llm.arrays import columns, encode, mix
-from fleetsift.llm.bigrams import BIGRAM, Dealer, as_matrix, count_bigrams
+from fleetsift.llm.bigrams import BIGRAM, Dealer, count_bigrams
 from fleetsift.llm.corpus import unique_texts
-from fleetsift.llm.parcels import PARCELS, pack, unpack
-from fleetsift.llm.pitman_yor import GibbsSampler, PitmanYor
+from fleetsift.llm.parcels import PARCELS, Route, unpack
+from fleetsift.llm.pitman_yor import TABLES, GibbsSampler, Parent, PitmanYor
 from fleetsift.llm.texts import chunks
 
 _TOKEN = pa.schema({"doc_id": pa.int64(), "is_training": pa.bool_(), "context": pa.int64(), "word": pa.int64()})
@@ -45,96 +47,141 @@ def score_documents(
     dealer = Dealer.survey(texts, bucket_tokens)
     with discarding_intermediates(spark):
         counted = count_bigrams(texts, dealer)
-        seatings = GibbsSampler(counted, model).run()
+        sampler = GibbsSampler(counted, dealer, model)
+        seatings = sampler.run()
         # The common words, of which there is a fixed number at most, go to every task; the others where they are needed.
-        common_words = spark.sparkContext.broadcast(seatings.words.where("word >= 0").toArrow().combine_chunks())
-        rare_words = counted.where("word < 0").select("bucket", "parts", "word").join(seatings.words, "word")
-        shares = materialize(rare_words.unionByName(seatings.bigrams, allowMissingColumns=True), outlive_block=True)
-    predictor = _Predictor(model, common_words, seatings.unknown, seatings.tokens + seatings.distinct_tokens + 1)
-
-    # The tokens of an overfull bucket are split by document, and each part gets the bucket's share of the model.
-    overfull = shares.where("word is null and parts > 1").select("bucket", "parts").toArrow()
-    parts_of = spark.sparkContext.broadcast(pd.Series(*columns(overfull, "parts", "bucket")))
-    part = F.explode(F.sequence("bucket", F.col("parts") * dealer.buckets - 1, F.lit(dealer.buckets)))
+        common = unpack(seatings.common_words.toArrow()["parcel"], model.word_schema)
+        by_number = np.zeros((len(dealer.common_hashes.value) + 1, common.num_columns - 1))
+        by_number[common["word"].to_numpy()] = _statistics(common)
+        parts = _Parts.of(counted, dealer.buckets)
+        shares = {"bigrams": mail.of_kind(counted, "bigrams"), "words": seatings.rare_words}
+        shares |= {f"tables{number}": tables for number, tables in enumerate(seatings.tables)}
+        labelled = reduce(DataFrame.union, (rows.withColumn("kind", F.lit(kind)) for kind, rows in shares.items()))
+        stored = materialize(parts.copy_to_each(labelled), outlive_block=True)
+    add_one_total = sampler.tokens + sampler.distinct_tokens + 1
+    predictor = _Predictor(model, seatings.parents, spark.sparkContext.broadcast(by_number), add_one_total)
+    outward, homeward = Route(_TOKEN, parts.count), dealer.to_buckets(_SUMS)
 
     def send_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            rows, contexts, words = dealer.tokens(batch["text"])
-            doc_ids, is_training = (column[rows] for column in columns(batch, "doc_id", "is_training"))
-            buckets = dealer.bucket_of(contexts, words)
-            salts = mix(doc_ids).view(np.int64) % parts_of.value.reindex(buckets, fill_value=1).to_numpy()
-            yield pack(pa.table([doc_ids, is_training, contexts, words], schema=_TOKEN), buckets + salts * dealer.buckets)
+            lengths, codes, vocabulary = dealer.tokens(batch["text"])
+            doc_ids, is_training = (np.repeat(column, lengths) for column in columns(batch, "doc_id", "is_training"))
+            contexts = np.roll(words := vocabulary[codes], 1)
+            destinations = parts.choose(dealer.bucket_of(contexts, words), doc_ids)
+            yield outward.pack([doc_ids, is_training, contexts, words], destinations)
 
-    def send_sums(parcels: pa.Table, share: pa.Table) -> pa.Table:
-        sums = predictor.score(parcels, share)
-        return pa.table(pack(sums, mix(sums["doc_id"].to_numpy()) % dealer.buckets))
+    def send_sums(inbox: mail.Inbox) -> Iterator[pa.RecordBatch]:
+        sums = predictor.score(inbox)
+        yield homeward.pack(sums, homeward.bucket_of(sums["doc_id"].to_numpy()))
 
     def add_sums(parcels: pa.Table) -> pa.Table:
         by_document = unpack(parcels["parcel"], _SUMS).group_by("doc_id", use_threads=False)
         return by_document.aggregate([(name, "sum") for name in _SUMS.names[1:]]).rename_columns(_SUMS.names)
 
-    tokens = texts.mapInArrow(send_tokens, PARCELS).groupBy("bucket")
-    by_part = tokens.cogroup(shares.withColumn("part", part).drop("bucket", "parts").groupBy("part"))
-    totals = by_part.applyInArrow(send_sums, PARCELS).groupBy("bucket").applyInArrow(add_sums, from_arrow_schema(_SUMS))
+    tokens = outward.deliver(texts.mapInArrow(send_tokens, PARCELS))
+    sums = mail.per_bucket(send_sums, PARCELS, tokens=tokens, **{kind: mail.of_kind(stored, kind) for kind in shares})
+    totals = homeward.deliver(sums).groupBy("bucket").applyInArrow(add_sums, from_arrow_schema(_SUMS))
     return totals.withColumns({name: F.col(name) * _UNIT for name in ("base_score", "score")}).select(
         "doc_id",
         "n_tokens",
         "n_known",
-        F.lit(seatings.tokens).cast("long").alias("train_tokens"),
+        F.lit(sampler.tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
         F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
+@dataclass(frozen=True)
+class _Parts:
+    """Splits the tokens of overfull buckets by document. A bucket's further parts are numbered after all buckets."""
+
+    # Per overfull bucket, the `first` of its further parts and how many `further` ones it has.
+    overfull: Broadcast
+    count: int
+
+    @classmethod
+    def of(cls, counted: DataFrame, buckets: int) -> "_Parts":
+        sizes = counted.where("kind = 'bigrams'").selectExpr("bucket", "bigint(get(figures, 0)) - 1 AS further")
+        overfull = sizes.where("further > 0").toArrow().to_pandas().set_index("bucket")
+        overfull["first"] = buckets + overfull["further"].cumsum() - overfull["further"]
+        return cls(counted.sparkSession.sparkContext.broadcast(overfull), buckets + int(overfull["further"].sum()))
+
+    def choose(self, buckets: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+        """The part of each token."""
+        overfull, parts = self.overfull.value, buckets.copy()
+        row = overfull.index.get_indexer(buckets)
+        further, first = overfull[["further", "first"]].to_numpy()[row[row >= 0]].T
+        salt = mix(doc_ids[row >= 0]).view(np.int64) % (further + 1)
+        parts[row >= 0] = np.where(salt < further, first + salt, buckets[row >= 0])
+        return parts
+
+    def copy_to_each(self, parcels: DataFrame) -> DataFrame:
+        """The parcels of every bucket, once for each of its parts."""
+        overfull = parcels.sparkSession.createDataFrame(pa.table(self.overfull.value.reset_index()))
+        further = F.explode(F.sequence("first", F.col("first") + F.col("further") - 1))
+        return parcels.union(parcels.join(overfull, "bucket").withColumn("bucket", further).select(*parcels.columns))
+
+
 @dataclass(frozen=True)
 class _Predictor:
     """Scores the tokens of a bucket."""
 
     model: PitmanYor
+    parents: list[Parent]
     common_words: Broadcast
-    unknown: list[float]
     add_one_total: int
 
-    def score(self, parcels: pa.Table, share: pa.Table) -> pa.Table:
-        """Per document, the sums over its tokens among the parcels."""
-        doc_ids, is_training, contexts, words = columns(unpack(parcels["parcel"], _TOKEN), *_TOKEN.names)
-        listed = unpack(share["bigrams"].drop_null(), BIGRAM)
-        common = self.common_words.value
-        rare = share.filter(share["word"].is_valid()).select(common.column_names)
-        unseen = pa.table({"word": [None], "count": [0], "tables": [[0] * len(self.unknown)], "parent": [self.unknown]})
-        known = pa.concat_tables([unseen.cast(rare.schema), common.cast(rare.schema), rare])
-
-        # From here on a word is its row in `known`, and a bigram is two of those in one number.
-        rows = pd.Index(known["word"][1:].to_numpy())
-
-        def bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-            return (rows.get_indexer(contexts) + 1) << 32 | (rows.get_indexer(words) + 1)
-
-        listed_keys = bigram_keys(*columns(listed, "context", "word"))
-        bigram, keys = encode(np.concatenate((listed_keys, bigram_keys(contexts, words))))
-        bigram, (context, word) = bigram[len(listed) :], np.divmod(keys.to_numpy(), 1 << 32)
-        counts = np.bincount(bigram[is_training], minlength=len(keys))
+    def score(self, inbox: mail.Inbox) -> pa.Table:
+        """Per document, the sums over its tokens in the inbox."""
+        doc_ids, is_training, contexts, words = columns(inbox.open("tokens", _TOKEN), *_TOKEN.names)
+        listed, rare = inbox.open("bigrams", BIGRAM), inbox.open("words", self.model.word_schema)
+        common, rare_rows = self.common_words.value, pd.Index(rare["word"].to_numpy())
+        # The common words, a row of zeros for any word that training didn't see, and the rare words.
+        known = np.vstack((common, np.zeros(common.shape[1]), _statistics(rare)))
+
+        def rows_of(words: np.ndarray) -> np.ndarray:
+            rows, places = words.copy(), np.flatnonzero(words < 0)
+            rows[places] = len(common) + 1 + rare_rows.get_indexer(words[places])
+            return rows
+
+        def keys_of(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+            return rows_of(contexts) * len(known) + rows_of(words)
+
+        bigram, keys = encode(np.concatenate((keys_of(*columns(listed, "context", "word")), keys_of(contexts, words))))
+        bigram, (context, word) = bigram[len(listed) :], np.divmod(keys.to_numpy(), len(known))
+        counts = np.bincount(bigram[is_training], minlength=len(keys)).astype(float)
         counts[: len(listed)] = listed["count"].to_numpy()
+        tables = counts.copy()
+        seatings = [inbox.open(f"tables{number}", TABLES)["tables"].to_numpy() for number in range(self.model.samples)]
+        tables[: len(listed)] = np.mean(seatings, axis=0)
 
-        word_counts = known["count"].to_numpy()[word]
-        probabilities = (word_counts + 1) / self.add_one_total, self._mean_probability(known, listed, context, word, counts)
-        per_bigram = np.ones(len(keys), bool), word_counts > 0, *(np.rint(np.log10(p) / _UNIT) for p in probabilities)
+        scores = _log_units(self._mean_probability(known, context, word, counts, tables))
+        base_scores, is_known, word = _log_units((known[:, 0] + 1) / self.add_one_total), known[:, 0] > 0, word[bigram]
         document, documents = encode(doc_ids)
-        sums = np.zeros((len(per_bigram), len(documents)), np.int64)
-        for total, values in zip(sums, per_bigram):
-            np.add.at(total, document, values.astype(np.int64)[bigram])
+        sums = np.zeros((4, len(documents)), np.int64)
+        for total, values in zip(sums, (1, is_known[word].astype(np.int64), base_scores[word], scores[bigram])):
+            np.add.at(total, document, values)
         return pa.table([documents, *sums], schema=_SUMS)
 
     def _mean_probability(
-        self, known: pa.Table, listed: pa.Table, context: np.ndarray, word: np.ndarray, counts: np.ndarray
+        self, known: np.ndarray, context: np.ndarray, word: np.ndarray, counts: np.ndarray, mean_tables: np.ndarray
     ) -> np.ndarray:
-        """The predictive probability of bigrams, of which the listed ones come first. The others have a table each."""
-        discount, strength, samples = self.model.discount, self.model.strength, self.model.samples
-        all_tables, in_parent = as_matrix(known["tables"], samples), as_matrix(known["parent"], samples)
-        listed_tables, tables, total = as_matrix(listed["tables"], samples), counts.copy(), np.zeros(len(counts))
-        for seating in range(samples):
-            tables[: len(listed)] = listed_tables[:, seating]
-            total += counts - discount * tables
-            total += (strength + discount * all_tables[context, seating]) * in_parent[word, seating]
-        return total / samples / (strength + known["count"].to_numpy()[context])
+        """The chance that a context's next customer is served the word, at a table that has it or at a new one."""
+        model = self.model
+        weight = counts - model.discount * mean_tables
+        for parent, seating in zip(self.parents, np.split(known[:, 1:].T, model.samples)):
+            tables, served, parent_tables = seating
+            own_weight = served - model.parent_discount * parent_tables
+            in_parent = (own_weight + parent.base) / (model.parent_strength + parent.customers)
+            weight += (model.strength + model.discount * tables)[context] * (in_parent / model.samples)[word]
+        return weight / (model.strength + known[:, 0])[context]
+
+
+def _statistics(words: pa.Table) -> np.ndarray:
+    """A row per word with its count and its seatings."""
+    return np.column_stack(columns(words, *words.column_names[1:]))
+
+
+def _log_units(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(probabilities) / _UNIT).astype(np.int64)

@@ -4,16 +4,25 @@ Several operators shuffle a record for every few words of the corpus. As Spark r
 times the corpus in shuffle files, and most of the time would go into converting them.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
-from fleetsift.llm.arrays import opens_run
+from fleetsift.llm.arrays import mix, opens_run
+from fleetsift.llm.texts import chunks
 
 PARCELS = "bucket long, parcel binary"
 
+# A chunk of records is divided into no more parcels than this, or they would be too small to be worth their wrapping.
+_FAN_OUT = 1024
+_ADDRESS = pa.field("address", pa.int64())
+
 
 def bucket_count(total: int, per_bucket: int) -> int:
     """How many buckets it takes to hold the total; one at least."""
@@ -25,17 +34,56 @@ def seal(records: pa.RecordBatch) -> bytes:
     return zstandard.compress(records.serialize(), level=1)
 
 
-def pack(records: pa.Table, buckets: np.ndarray) -> pa.RecordBatch:
-    """A row of `PARCELS` for every bucket that gets records."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    records = pa.record_batch([column.combine_chunks() for column in records.columns], schema=records.schema)
-    cuts = np.flatnonzero(opens_run(buckets[order]))
-    parcels = [seal(records.take(order[first:end])) for first, end in pairwise([*cuts, len(order)])]
-    return pa.record_batch({"bucket": buckets[order[cuts]].astype(np.int64), "parcel": pa.array(parcels, pa.binary())})
-
-
 def unpack(parcels: pa.Array | pa.ChunkedArray, schema: pa.Schema) -> pa.Table:
     """The records of some parcels."""
     decompressor = zstandard.ZstdDecompressor()
     contents = (pa.py_buffer(decompressor.decompress(parcel.as_buffer())) for parcel in parcels)
     return pa.Table.from_batches([pa.ipc.read_record_batch(content, schema) for content in contents], schema)
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of one kind of record to so many buckets: tasks `pack` them, and the job `delivers` the parcels.
+
+    With very many buckets, a parcel first goes to a range of them and is divided further there, so that parcels keep
+    their size however large the corpus is. Every thousandfold growth costs one more shuffle.
+    """
+
+    schema: pa.Schema
+    buckets: int
+
+    def bucket_of(self, keys: np.ndarray) -> np.ndarray:
+        return (mix(keys) % self.buckets).view(np.int64)
+
+    def pack(self, records: pa.Table | list, buckets: np.ndarray) -> pa.RecordBatch:
+        """Rows of `PARCELS` that carry the records, given as a table or as its columns, to their buckets."""
+        return _bundle(pa.table(records, schema=self.schema), buckets, self._strides()[0])
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """What was packed, as parcels for single buckets."""
+        for stride in self._strides()[1:]:
+            gathered = parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+            parcels = gathered.mapInArrow(partial(self._divide, stride), PARCELS)
+        return parcels
+
+    def _strides(self) -> list[int]:
+        """The number of buckets that share a parcel on each leg."""
+        strides = [1]
+        while strides[0] * _FAN_OUT < self.buckets:
+            strides.insert(0, strides[0] * _FAN_OUT)
+        return strides
+
+    def _divide(self, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, text_columns=["parcel"]):
+            records = unpack(batch["parcel"], self.schema.append(_ADDRESS))
+            yield _bundle(records.drop_columns(_ADDRESS.name), records[_ADDRESS.name].to_numpy(), stride)
+
+
+def _bundle(records: pa.Table, buckets: np.ndarray, stride: int) -> pa.RecordBatch:
+    if stride > 1:
+        records, buckets = records.append_column(_ADDRESS, pa.array(buckets, _ADDRESS.type)), buckets // stride
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    records = pa.record_batch([column.take(order).combine_chunks() for column in records.columns], schema=records.schema)
+    cuts = np.flatnonzero(opens_run(buckets[order]))
+    parcels = [seal(records[first:end]) for first, end in pairwise([*cuts.tolist(), len(order)])]
+    return pa.record_batch({"bucket": buckets[order[cuts]].astype(np.int64), "parcel": pa.array(parcels, pa.binary())})

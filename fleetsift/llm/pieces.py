@@ -25,14 +25,13 @@ from fleetsift.llm.arrays import (
     distinct,
     encode,
     group_minimum,
-    mix,
     opens_run,
     sliding_hash,
     sliding_minimum,
     unroll,
 )
 from fleetsift.llm.corpus import sample_by_id
-from fleetsift.llm.parcels import PARCELS, bucket_count, pack, unpack
+from fleetsift.llm.parcels import PARCELS, Route, bucket_count, unpack
 from fleetsift.llm.spans import Spans, gather_spans
 from fleetsift.llm.texts import Units, chunks, excerpts
 
@@ -92,6 +91,10 @@ class Router:
     crowded: Broadcast
     buckets: int
 
+    @property
+    def route(self) -> Route:
+        return Route(_PIECE, self.buckets)
+
     @property
     def homes(self) -> int:
         """The number of buckets for records that only point to pieces, and are far smaller."""
@@ -100,47 +103,48 @@ class Router:
     def parcels(self, doc_ids: np.ndarray, units: Units, runs: Spans, minimisers: np.ndarray) -> pa.RecordBatch:
         """Rows of `PARCELS` that carry the given runs of a batch of documents."""
         pieces, copies = _set_copies_aside(_pieces(units, runs, minimisers, doc_ids, np.zeros_like(doc_ids)))
-        is_crowded = np.isin(pieces["route"].to_numpy(), self.crowded.value)
+        is_crowded = np.isin(pieces["key"].to_numpy(), self.crowded.value)
         crowded = pieces.filter(is_crowded)
         units = self.split(crowded["text"])
         singles = _pieces(units, *find_runs(units, self.window, self.window), *columns(crowded, "doc_id", "start"))
         singles, single_copies = _set_copies_aside(singles)
         sent = pa.concat_tables([pieces.filter(~is_crowded), singles, _textless(copies), _textless(single_copies)])
-        return pack(sent.drop_columns("route"), mix(sent["route"].to_numpy()) % self.buckets)
+        return self.route.pack(sent.drop_columns("key"), self.route.bucket_of(sent["key"].to_numpy()))
 
 
-def repeated_spans(parcels: DataFrame, judge: Judge, homes: int) -> DataFrame:
+def repeated_spans(parcels: DataFrame, router: Router, judge: Judge) -> DataFrame:
     """Judge the pieces of every bucket, and return the spans found as `SPAN_LISTS`."""
 
     def judge_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, room = _PIECE.empty_table(), _HELD_PIECES
         for batch in chunks(batches, text_columns=["parcel"]):
             arrived = unpack(batch["parcel"], _PIECE)
-            yield _spans_of(arrived.filter(arrived["text"].is_null())).as_parcels(homes)
+            yield _spans_of(arrived.filter(arrived["text"].is_null())).as_parcels(router.homes)
             pieces = pa.concat_tables([pieces, arrived.drop_null()])
             # A piece that occurs everywhere still arrives once from every task.
             if len(pieces) > room:
                 pieces, copies = _set_copies_aside(pieces)
                 room = max(room, 2 * len(pieces))
-                yield copies.as_parcels(homes)
+                yield copies.as_parcels(router.homes)
         if len(pieces):
-            yield _judge_once_per_document(pieces, judge).as_parcels(homes)
+            yield _judge_once_per_document(pieces, judge).as_parcels(router.homes)
 
-    return gather_spans(parcels.groupBy("bucket").applyInArrow(judge_bucket, PARCELS))
+    buckets = router.route.deliver(parcels).groupBy("bucket")
+    return gather_spans(buckets.applyInArrow(judge_bucket, PARCELS), router.homes)
 
 
-def _pieces(units: Units, runs: Spans, routes: np.ndarray, doc_ids: np.ndarray, offsets: np.ndarray) -> pa.Table:
+def _pieces(units: Units, runs: Spans, keys: np.ndarray, doc_ids: np.ndarray, offsets: np.ndarray) -> pa.Table:
     """The runs with their text. Text i of the units stands in document `doc_ids[i]`, from unit `offsets[i]` on."""
     row, start, end = runs
     text = excerpts(units, units.bounds[row] + start, units.bounds[row] + end)
     pieces = pa.table([doc_ids[row], offsets[row] + start, offsets[row] + end, text], schema=_PIECE)
-    return pieces.append_column("route", pa.array(routes))
+    return pieces.append_column("key", pa.array(keys))
 
 
 def _textless(copies: Spans) -> pa.Table:
     doc_ids, start, end = copies.merged()
     pieces = pa.table([doc_ids, start, end, pa.nulls(len(doc_ids), pa.binary())], schema=_PIECE)
-    return pieces.append_column("route", pa.array(doc_ids.astype(np.uint64)))
+    return pieces.append_column("key", pa.array(doc_ids.astype(np.uint64)))
 
 
 def _spans_of(pieces: pa.Table) -> Spans:

@@ -9,34 +9,31 @@ restaurant to open tables and for its weight in the parent, they are independent
 steps: the buckets reseat their bigrams, and then the words reseat the parent and draw their variables anew.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import DataFrame
 
 from fleetsift.cluster import materialize
-from fleetsift.llm.arrays import columns
-from fleetsift.llm.bigrams import BIGRAM, as_lists, as_matrix, sparse_rows
-from fleetsift.llm.parcels import bucket_count, seal, unpack
+from fleetsift.llm import mail
+from fleetsift.llm.arrays import columns, encode
+from fleetsift.llm.bigrams import BIGRAM, MENTION, Dealer
 from fleetsift.llm.seating import draw_tables
 
-# A row with a bucket's bigrams, or one with the tables there that serve a word and that stand in its restaurant.
-_RESEATED = pa.schema(
-    {
-        "bucket": pa.int64(),
-        "parts": pa.int64(),
-        "bigrams": pa.binary(),
-        "word": pa.int64(),
-        "served": pa.int64(),
-        "tables": pa.int64(),
-    }
-)
-_WORD_STATE = "word long, served long, tables long, parent_tables long, readiness double, weight double"
-_SHARD_WORDS = 1 << 17
+# The number of tables of each of a bucket's bigrams.
+TABLES = pa.schema({"tables": pa.int64()})
+
+# A word, the tables that serve it in any restaurant, and the tables that stand in its own.
+_TOTALS = pa.schema({"word": pa.int64(), "served": pa.int64(), "tables": pa.int64()})
+# The same for the bigrams seen once, which never change.
+_REPEATED_WORD = _TOTALS.append(pa.field("count", pa.int64()))
+_LISTING = pa.schema({"place": pa.int32(), "sender": pa.int32()})
+_VARIABLES = pa.schema({"word": pa.int64(), "readiness": pa.float32(), "weight": pa.float32()})
+_WORD_SEATING = pa.schema({"tables": pa.int64(), "served": pa.int64(), "parent_tables": pa.int64()})
+_TINY = np.finfo(np.float32).tiny
 
 
 @dataclass(frozen=True)
@@ -57,118 +54,155 @@ class PitmanYor:
         if min(self.strength, self.parent_strength, self.samples) <= 0 or self.burn_in < 0:
             raise ValueError("Strengths and the number of samples must be positive, and the burn-in not negative.")
 
+    @property
+    def word_schema(self) -> pa.Schema:
+        """What predictions need of a word: its count, and its part of every kept seating."""
+        seatings = (field.with_name(f"{field.name}{number}") for number in range(self.samples) for field in _WORD_SEATING)
+        return pa.schema([("word", pa.int64()), ("count", pa.int64()), *seatings])
 
-@dataclass(frozen=True)
-class Seatings:
-    """What predictions need of the kept seatings; every array has an element per seating.
 
-    `bigrams` has a parcel per bucket. `words` has each word's `count`, the `tables` in its restaurant, and its
-    probability in the `parent`. `unknown` is that probability for a word that training didn't see.
-    """
+@dataclass(frozen=True)
+class Parent:
+    """The totals of the parent restaurant. Its new tables give `base` to every word, beside the word's own weight."""
 
-    bigrams: DataFrame
-    words: DataFrame
-    unknown: list[float]
-    tokens: int
-    distinct_tokens: int
+    customers: float
+    tables: float
+    base: float
+    weight: float
 
 
 @dataclass(frozen=True)
-class _Parent:
-    """The parent restaurant after a sweep: the state of every repeated word, and the totals over all words."""
+class Seatings:
+    """The kept seatings, as `PARCELS` for the buckets that need them.
 
-    words: DataFrame
-    customers: int
-    tables: int
-    weight: float
+    Per seating there are the `tables` of the bigrams and the `parents`. Words come in the model's `word_schema`; the
+    `common_words` are for no bucket in particular.
+    """
+
+    tables: list[DataFrame]
+    parents: list[Parent]
+    rare_words: DataFrame
+    common_words: DataFrame
 
 
 class GibbsSampler:
     """Seats the tokens that `count_bigrams` counted. A word seen once has one table everywhere, and isn't sampled."""
 
-    def __init__(self, counted: DataFrame, model: PitmanYor) -> None:
-        self._model = model
-        self._bigrams = counted.where("word is null").select("bucket", "parts", "bigrams")
-        self._listings = counted.where("in_repeated").select("bucket", "word")
-        totals = counted.where("word is not null").groupBy("word").sum("count", "served_once", "followed_once")
-        self._vocabulary = materialize(totals.toDF("word", "count", "served", "tables").where("count > 0"))
-        sizes = self._vocabulary.agg(F.sum("count"), F.count("*"), F.count_if(F.col("count") == 1)).first()
-        self._tokens, self._distinct, self._seen_once = (size or 0 for size in sizes)
+    def __init__(self, counted: DataFrame, dealer: Dealer, model: PitmanYor) -> None:
+        self._dealer, self._model = dealer, model
+        self._bigrams = mail.of_kind(counted, "bigrams")
+        self._mentions = dealer.to_shards(MENTION).deliver(mail.of_kind(counted, "mentions"))
+        vocabulary = materialize(mail.per_bucket(_gather_vocabulary, mentions=self._mentions))
+        self._words, self._listings = mail.of_kind(vocabulary, "words"), mail.of_kind(vocabulary, "listings")
+        self.tokens, self.distinct_tokens, self._seen_once = map(int, mail.total_figures(vocabulary, "words", 3))
 
     def run(self) -> Seatings:
         """Start with a table for every customer, sweep, and keep the last seatings."""
-        model, repeated = self._model, self._vocabulary.where("count > 1")
-        parent = self._reseat_parent(repeated.selectExpr("word", "count served", "count tables"), self._distinct, 0)
-        bigrams, kept = self._bigrams, []
-        for sweep in range(1, model.burn_in + model.samples + 1):
-            reseated = self._reseat_contexts(bigrams, parent, sweep)
-            bigrams = reseated.where("word is null").select(*bigrams.columns)
-            both = reseated.where("word is not null").select("word", "served", "tables").union(repeated.drop("count"))
-            totals = both.groupBy("word").sum("served", "tables").toDF(*both.columns)
-            parent = self._reseat_parent(totals, parent.tables, sweep)
-            kept += [parent] * (sweep > model.burn_in)
-
-        words = self._vocabulary.select("word", "count")
-        for number, parent in enumerate(kept):
-            state = F.struct("tables", (F.col("served") - model.parent_discount * F.col("parent_tables")).alias("own"))
-            words = words.join(parent.words.select("word", state.alias(f"seating{number}")), "word", "left")
-        states = [F.col(f"seating{number}") for number in range(len(kept))]
-        tables = F.array(*(F.coalesce(state["tables"], F.lit(1)) for state in states)).alias("tables")
-        in_parent = F.array(*map(self._probability, kept, states)).alias("parent")
-        unknown = [self._base_weight(parent.tables) / (model.parent_strength + parent.customers) for parent in kept]
-        return Seatings(bigrams, words.select("word", "count", tables, in_parent), unknown, self._tokens, self._distinct)
-
-    def _base_weight(self, parent_tables: int) -> float:
-        """What the parent's new tables give to each word."""
-        return (self._model.parent_strength + self._model.parent_discount * parent_tables) / (self._distinct + 1)
-
-    def _probability(self, parent: _Parent, state: Column) -> Column:
-        own = F.coalesce(state["own"], F.lit(1 - self._model.parent_discount))
-        return (own + self._base_weight(parent.tables)) / (self._model.parent_strength + parent.customers)
-
-    def _reseat_contexts(self, bigrams: DataFrame, parent: _Parent, sweep: int) -> DataFrame:
-        model, total_weight = self._model, parent.weight
-
-        def reseat_bucket(stored: pa.Table, state: pa.Table) -> pa.Table:
-            listed, place = unpack(stored["bigrams"], BIGRAM), pd.Index(state["word"].to_numpy())
-            contexts, words, counts = columns(listed, "context", "word", "count")
-            repeated, tables = counts > 1, counts.copy()
+        shards, parent = self._reseat_parent(self._words.limit(0), self.distinct_tokens, sweep=0)
+        kept = []
+        for sweep in range(1, self._model.burn_in + self._model.samples + 1):
+            buckets = self._reseat_contexts(mail.of_kind(shards, "variables"), parent, sweep)
+            shards, parent = self._reseat_parent(mail.of_kind(buckets, "totals"), parent.tables, sweep)
+            kept.append((mail.of_kind(buckets, "tables"), parent, mail.of_kind(shards, "seating")))
+        tables, parents, seatings = map(list, zip(*kept[self._model.burn_in :]))
+        words = self._describe_words(seatings)
+        rare_words = self._dealer.to_buckets(self._model.word_schema).deliver(mail.of_kind(words, "rare"))
+        return Seatings(tables, parents, rare_words, mail.of_kind(words, "common"))
+
+    def _base_weight(self, parent_tables: float) -> float:
+        return (self._model.parent_strength + self._model.parent_discount * parent_tables) / (self.distinct_tokens + 1)
+
+    def _reseat_contexts(self, variables: DataFrame, parent: Parent, sweep: int) -> DataFrame:
+        """Every bucket keeps its new `tables`, and sends their `totals` to the shards."""
+        model, route = self._model, self._dealer.to_shards(_TOTALS)
+
+        def reseat_bucket(inbox: mail.Inbox) -> Iterator[pa.RecordBatch]:
+            contexts, words, counts = columns(inbox.open("bigrams", BIGRAM), *BIGRAM.names)
+            known, readiness, weight = columns(inbox.open("variables", _VARIABLES), *_VARIABLES.names)
+            repeated, tables, place = counts > 1, counts.copy(), pd.Index(known)
             context, word = place.get_indexer(contexts[repeated]), place.get_indexer(words[repeated])
-            readiness, weight = columns(state, "readiness", "weight")
-            random = np.random.default_rng([model.seed, sweep, 0, stored["bucket"][0].as_py()])
-            pull = readiness[context] * weight[word] / total_weight
+            pull = readiness[context].astype(float) * weight[word] / parent.weight
+            random = np.random.default_rng([model.seed, sweep, 0, inbox.bucket])
             tables[repeated] = drawn = draw_tables(counts[repeated], pull, model.discount, random)
+            yield mail.keep("tables", inbox.bucket, pa.record_batch([tables], schema=TABLES))
+            totals = [known, *(np.bincount(side, drawn, len(known)) for side in (word, context))]
+            yield mail.send("totals", route.pack(totals, route.bucket_of(known)))
 
-            own_row = stored.to_pydict()
-            if sweep > model.burn_in:
-                seatings = as_lists(np.column_stack((as_matrix(listed["tables"], sweep - model.burn_in - 1), tables)))
-                own_row["bigrams"] = [seal(pa.record_batch([contexts, words, counts, seatings], schema=BIGRAM))]
-            served, opened = (np.bincount(side, drawn, len(place)).astype(np.int64) for side in (word, context))
-            totals = sparse_rows(_RESEATED, len(place), word=place.to_numpy(), served=served, tables=opened)
-            return pa.Table.from_batches([sparse_rows(_RESEATED, 1, **own_row), totals])
+        variables = self._dealer.to_buckets(_VARIABLES).deliver(variables)
+        return materialize(mail.per_bucket(reseat_bucket, bigrams=self._bigrams, variables=variables))
 
-        state = self._listings.join(parent.words, "word").selectExpr("bucket as home", "word", "readiness", "weight")
-        buckets = bigrams.groupBy("bucket").cogroup(state.groupBy("home"))
-        return materialize(buckets.applyInArrow(reseat_bucket, from_arrow_schema(_RESEATED)))
-
-    def _reseat_parent(self, totals: DataFrame, parent_tables: int, sweep: int) -> _Parent:
-        model, base = self._model, self._base_weight(parent_tables)
+    def _reseat_parent(self, totals: DataFrame, parent_tables: float, sweep: int) -> tuple[DataFrame, Parent]:
+        """Every shard keeps its words' new `seating`, and sends their new `variables` to the buckets."""
+        model, base, route = self._model, self._base_weight(parent_tables), self._dealer.to_buckets(_VARIABLES)
         random = np.random.default_rng([model.seed, sweep, 1])
         readiness = model.parent_discount * random.gamma(model.parent_strength / model.parent_discount + parent_tables)
-        pull = readiness / (self._distinct + 1)
-
-        def reseat_shard(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-            rows = rows.select(["word", "served", "tables"]).sort_by("word")
-            served, tables = columns(rows, "served", "tables")
-            random = np.random.default_rng([model.seed, sweep, 2, key[0].as_py()])
-            in_parent = draw_tables(served, np.full(len(rows), pull), model.parent_discount, random)
+        pull = readiness / (self.distinct_tokens + 1)
+
+        def reseat_shard(inbox: mail.Inbox) -> Iterator[pa.RecordBatch]:
+            words, served, tables, counts = columns(inbox.open("words", _REPEATED_WORD), *_REPEATED_WORD.names)
+            if sweep:
+                reported, *amounts = columns(inbox.open("totals", _TOTALS), *_TOTALS.names)
+                place = pd.Index(words).get_indexer(reported)
+                served, tables = np.add((served, tables), [_sums(place, amount, len(words)) for amount in amounts])
+            else:
+                served = tables = counts
+            random = np.random.default_rng([model.seed, sweep, 2, inbox.bucket])
+            in_parent = draw_tables(served, np.full(len(words), pull), model.parent_discount, random)
             readiness = model.discount * random.gamma(model.strength / model.discount + tables)
             weight = random.gamma(served - model.parent_discount * in_parent + base)
-            drawn = {"parent_tables": in_parent, "readiness": readiness, "weight": weight}
-            return pa.table(dict(zip(rows.column_names, rows.columns)) | drawn)
 
-        shard = F.pmod(F.xxhash64("word"), F.lit(bucket_count(self._distinct - self._seen_once, _SHARD_WORDS)))
-        words = materialize(totals.withColumn("shard", shard).groupBy("shard").applyInArrow(reseat_shard, _WORD_STATE))
-        served, tables, weight = (total or 0 for total in words.groupBy().sum("served", "parent_tables", "weight").first())
+            seating = pa.record_batch([tables, served, in_parent], schema=_WORD_SEATING)
+            yield mail.keep("seating", inbox.bucket, seating, [served.sum(), in_parent.sum(), weight.sum()])
+            place, senders = columns(inbox.open("listings", _LISTING), *_LISTING.names)
+            variables = (drawn.astype(np.float32).clip(_TINY)[place] for drawn in (readiness, weight))
+            yield mail.send("variables", route.pack([words[place], *variables], senders))
+
+        totals = self._dealer.to_shards(_TOTALS).deliver(totals)
+        shards = materialize(mail.per_bucket(reseat_shard, words=self._words, listings=self._listings, totals=totals))
+        served, tables, weight = mail.total_figures(shards, "seating", 3)
         weight += random.gamma(self._seen_once * (1 - model.parent_discount + base) + base)
-        return _Parent(words, served + self._seen_once, tables + self._seen_once, weight)
+        tables += self._seen_once
+        return shards, Parent(served + self._seen_once, tables, self._base_weight(tables), weight)
+
+    def _describe_words(self, seatings: list[DataFrame]) -> DataFrame:
+        """Every shard lists its `common` words, and sends the `rare` ones to the buckets that mentioned them."""
+        route, kinds = self._dealer.to_buckets(self._model.word_schema), [f"seating{n}" for n in range(len(seatings))]
+
+        def describe(inbox: mail.Inbox) -> Iterator[pa.RecordBatch]:
+            mentioned, senders, counts = columns(inbox.open("mentions", MENTION), "word", "sender", "count")
+            codes, words = encode(mentioned)
+            words, counts = words.to_numpy(), _sums(codes, counts, len(words))
+            described, repeated = [words, counts], _repeated_in_order(words, counts)
+            for kind in kinds:
+                for drawn in columns(inbox.open(kind, _WORD_SEATING), *_WORD_SEATING.names):
+                    described.append(counts.copy())
+                    described[-1][repeated] = drawn
+            described = pa.record_batch(described, schema=route.schema)
+            yield mail.keep("common", inbox.bucket, described.filter(words >= 0))
+            wanted = (mentioned < 0) & (counts[codes] > 0)
+            yield mail.send("rare", route.pack(described.take(codes[wanted]).columns, senders[wanted]))
+
+        return materialize(mail.per_bucket(describe, mentions=self._mentions, **dict(zip(kinds, seatings))))
+
+
+def _gather_vocabulary(inbox: mail.Inbox) -> Iterator[pa.RecordBatch]:
+    """A shard's repeated `words`, and as `listings` the buckets whose seating depends on each."""
+    mentioned, senders, *amounts, in_repeated = columns(inbox.open("mentions", MENTION), *MENTION.names)
+    codes, words = encode(mentioned)
+    words, (counts, served, tables) = words.to_numpy(), (_sums(codes, amount, len(words)) for amount in amounts)
+    repeated, place = _repeated_in_order(words, counts), np.zeros(len(words), np.int32)
+    place[repeated] = np.arange(len(repeated))
+    described = pa.record_batch([words, served, tables, counts], schema=_REPEATED_WORD).take(repeated)
+    yield mail.keep("words", inbox.bucket, described, [counts.sum(), np.sum(counts > 0), np.sum(counts == 1)])
+    listings = pa.record_batch([place[codes[in_repeated]], senders[in_repeated]], schema=_LISTING)
+    yield mail.keep("listings", inbox.bucket, listings)
+
+
+def _repeated_in_order(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The places of the words seen twice or more, in an order that doesn't depend on how they arrived."""
+    repeated = np.flatnonzero(counts > 1)
+    return repeated[np.argsort(words[repeated])]
+
+
+def _sums(groups: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(groups, amounts, size).astype(np.int64)

@@ -8,8 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from fleetsift.llm.arrays import bounds_of, columns, mix, opens_run
-from fleetsift.llm.parcels import pack, unpack
+from fleetsift.llm.arrays import bounds_of, columns, opens_run
+from fleetsift.llm.parcels import Route, unpack
 from fleetsift.llm.texts import Bytes, Units, binary_array, chunks
 
 # A document's spans, as start, end, start, end and so on.
@@ -39,8 +39,8 @@ class Spans(NamedTuple):
 
     def as_parcels(self, homes: int) -> pa.RecordBatch:
         """Rows of `PARCELS` for `gather_spans`. The owners are document ids, and each has one of so many homes."""
-        doc_ids, start, end = self.merged()
-        return pack(pa.table([doc_ids, start, end - start], schema=_SPAN), mix(doc_ids) % homes)
+        (doc_ids, start, end), route = self.merged(), Route(_SPAN, homes)
+        return route.pack([doc_ids, start, end - start], route.bucket_of(doc_ids))
 
     @classmethod
     def from_lists(cls, edges: pa.ListArray) -> "Spans":
@@ -50,7 +50,7 @@ class Spans(NamedTuple):
         return cls(np.repeat(np.arange(len(edges)), counts), flat[0::2], flat[1::2]).merged()
 
 
-def gather_spans(parcels: DataFrame) -> DataFrame:
+def gather_spans(parcels: DataFrame, homes: int) -> DataFrame:
     """A row of `SPAN_LISTS` for every document that has spans. Their number is bounded by its own length."""
 
     def gather(home: pa.Table) -> pa.Table:
@@ -61,7 +61,7 @@ def gather_spans(parcels: DataFrame) -> DataFrame:
         lists = pa.ListArray.from_arrays(2 * np.append(first, len(doc_ids)), edges)
         return pa.table({"doc_id": doc_ids[first], "edges": lists})
 
-    return parcels.groupBy("bucket").applyInArrow(gather, SPAN_LISTS)
+    return Route(_SPAN, homes).deliver(parcels).groupBy("bucket").applyInArrow(gather, SPAN_LISTS)
 
 
 def cut_out(marked: DataFrame, split: Callable[[pa.Array], Units]) -> DataFrame:

@@ -40,7 +40,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, bucket_bytes: int =
             yield router.parcels(batch["doc_id"].to_numpy(), words, *find_runs(words, window, width))
 
     parcels = texts.mapInArrow(send_super_kmers, PARCELS)
-    repeats = materialize(repeated_spans(parcels, partial(later_windows, window=window), router.homes))
+    repeats = materialize(repeated_spans(parcels, router, partial(later_windows, window=window)))
     cut = cut_out(texts.join(repeats, "doc_id", "left"), Words)
     text = F.col("content").cast("string").alias("text")
     return cut.select("doc_id", text, "spans", F.col("n_units").alias("n_words"), "n_removed")

@@ -15,16 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import discarding_intermediates, materialize
-from fleetsift.llm.arrays import columns, mix, opens_run, unroll
+from fleetsift.llm.arrays import columns, opens_run, unroll
 from fleetsift.llm.corpus import text_bytes, unique_texts
-from fleetsift.llm.parcels import PARCELS, bucket_count, pack, unpack
+from fleetsift.llm.parcels import PARCELS, Route, bucket_count, unpack
 from fleetsift.llm.pieces import Router, crowded_minimisers, find_runs, repeated_spans
 from fleetsift.llm.spans import Spans, cut_out, gather_spans
 from fleetsift.llm.suffix_array import long_factors
 from fleetsift.llm.texts import Bytes, chunks
 
 _SIGHTING = pa.schema({"mark": pa.uint32(), "doc_id": pa.int64(), "start": pa.int32()})
-_COMPARED_SUFFIXES = 1 << 11
 
 
 def remove_repeated_bytes(docs: DataFrame, min_length: int = 50, bucket_bytes: int = 1 << 20) -> DataFrame:
@@ -58,7 +57,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 50, bucket_bytes: i
     with discarding_intermediates(docs.sparkSession):
         shared = materialize(_census(texts, min_length, width, crowded, router.homes))
         parcels = texts.join(shared, "doc_id", "left").mapInArrow(send_suffixes, PARCELS)
-        repeats = repeated_spans(parcels, partial(long_factors, min_length=min_length), router.homes)
+        repeats = repeated_spans(parcels, router, partial(long_factors, min_length=min_length))
         repeats = materialize(repeats, outlive_block=True)
     cut = cut_out(texts.join(repeats, "doc_id", "left"), Bytes)
     text = F.make_valid_utf8(F.col("content").cast("string")).alias("text")
@@ -71,14 +70,14 @@ def _census(texts: DataFrame, window: int, width: int, crowded: Broadcast, bucke
     Minimisers are told apart by their bucket and 32 more bits; a collision only lets some text through in vain. Crowded
     ones aren't counted, since they always go on.
     """
+    route = Route(_SIGHTING, buckets)
 
     def send_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             runs, minimisers = find_runs(Bytes(batch["text"]), window, width)
             counted = ~np.isin(minimisers, crowded.value)
             minimisers, doc_ids = minimisers[counted], batch["doc_id"].take(runs.owner[counted])
-            sightings = pa.table([minimisers.astype(np.uint32), doc_ids, runs.start[counted]], schema=_SIGHTING)
-            yield pack(sightings, mix(minimisers) % buckets)
+            yield route.pack([minimisers.astype(np.uint32), doc_ids, runs.start[counted]], route.bucket_of(minimisers))
 
     def find_shared(parcels: pa.Table) -> pa.Table:
         marks, doc_ids, starts = columns(unpack(parcels["parcel"], _SIGHTING), *_SIGHTING.names)
@@ -88,4 +87,5 @@ def _census(texts: DataFrame, window: int, width: int, crowded: Broadcast, bucke
         shared = order[np.repeat(is_shared, np.diff(first, append=len(order)))]
         return pa.table(Spans(doc_ids[shared], starts[shared], starts[shared] + 1).as_parcels(buckets))
 
-    return gather_spans(texts.mapInArrow(send_sightings, PARCELS).groupBy("bucket").applyInArrow(find_shared, PARCELS))
+    sightings = route.deliver(texts.mapInArrow(send_sightings, PARCELS))
+    return gather_spans(sightings.groupBy("bucket").applyInArrow(find_shared, PARCELS), buckets)

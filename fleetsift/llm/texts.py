@@ -25,7 +25,7 @@ def chunks(
             yield batch.slice(first, end - first)
 
 
-def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def binary_array(data: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
     """The bytes between consecutive bounds, as an Arrow array that shares their memory."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
@@ -60,18 +60,18 @@ class Words:
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPACE) -> None:
         raw = Bytes(texts)
-        self.data, self._in_word = raw.data, ~raw.is_any_of(separators)
+        self.data, self._separators, in_word = raw.data, separators, ~raw.is_any_of(separators)
         # Whether a word runs on across the gap before each byte.
         runs_on = np.zeros(len(self.data) + 1, bool)
-        runs_on[1:-1] = self._in_word[:-1] & self._in_word[1:]
+        runs_on[1:-1] = in_word[:-1] & in_word[1:]
         runs_on[raw.bounds] = False
-        self.starts = np.flatnonzero(self._in_word & ~runs_on[:-1])
-        self.ends = np.flatnonzero(self._in_word & ~runs_on[1:]) + 1
+        self.starts = np.flatnonzero(in_word & ~runs_on[:-1])
+        self.ends = np.flatnonzero(in_word & ~runs_on[1:]) + 1
         self.bounds = np.searchsorted(self.starts, raw.bounds)
 
     def array(self) -> pa.Array:
         """The words themselves."""
-        return binary_array(self.data[self._in_word], bounds_of(self.ends - self.starts))
+        return binary_array(self.data.tobytes().translate(None, self._separators), bounds_of(self.ends - self.starts))
 
     def values(self) -> np.ndarray:
         """A number for every unit, which is the same for equal units in any batch."""

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetsift.llm import bigrams
+from fleetsift.llm import bigrams, parcels
 from fleetsift.llm.language_model import score_documents
 from fleetsift.llm.pitman_yor import PitmanYor
 from fleetsift.llm.seating import draw_tables, log_stirling
@@ -46,6 +46,7 @@ def test_draws_for_many_customers_follow_the_exact_distribution(pull):
 @pytest.mark.parametrize("bucket_tokens", [1 << 20, 300])
 def test_counts_and_base_scores(spark, monkeypatch, bucket_tokens):
     monkeypatch.setattr(bigrams, "_COMMON_WORDS", 30)
+    monkeypatch.setattr(parcels, "_FAN_OUT", 7)
     texts = overlapping_texts(9) | {1000: "hot pair " * 5000}
     counts = Counter(token for doc_id, text in texts.items() if doc_id % 2 == 0 for token in tokens_of(text))
     scores = score_documents(untidy(table(spark, texts)), F.col("doc_id") % 2 == 0, QUICK, bucket_tokens)

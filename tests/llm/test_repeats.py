@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetsift.llm import pieces
+from fleetsift.llm import parcels, pieces
 from fleetsift.llm.line_dedup import remove_repeated_lines
 from fleetsift.llm.parcels import unpack
 from fleetsift.llm.substring_dedup import remove_repeated_words
@@ -29,12 +29,13 @@ def covered_by_earlier(sequences: dict, window: int) -> dict[int, set[int]]:
 
 @pytest.fixture(params=["plain", "crowded"])
 def bucket_bytes(request, monkeypatch):
-    """One bucket; or many, with every measure against skew set off at once."""
+    """One bucket; or many, reached in several legs, with every measure against skew set off at once."""
     if request.param == "plain":
         return 1 << 20
     monkeypatch.setattr(pieces, "_SURVEYED_SHARE", 1.0)
     monkeypatch.setattr(pieces, "_CROWDED_PIECES", 6)
     monkeypatch.setattr(pieces, "_HELD_PIECES", 5)
+    monkeypatch.setattr(parcels, "_FAN_OUT", 5)
     return 500
 
 
