@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetsift.cluster import join_stored, materialize
 from fleetsift.llm.arrays import columns
-from fleetsift.llm.corpus import WORD, unique_texts
+from fleetsift.llm.corpus import unique_texts
+from fleetsift.llm.text_statistics import words_of
 
 # The totals that the sample must keep: documents and words.
 _CONSTRAINTS = 2
@@ -51,7 +52,7 @@ def mix_sources(
         raise ValueError(f"A block must hold at least {4 * _CONSTRAINTS} rows.")
     # As an array, a null source joins like any other value.
     stratum = F.array(F.col("source").cast("string")).alias("stratum")
-    size = F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")
+    size = F.size(words_of(F.col("text"))).cast("long").alias("size")
     sizes = materialize(unique_texts(docs, stratum).select("doc_id", "stratum", size))
     sources = sizes.groupBy("stratum").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     weighted = sources.join(weights.groupBy(stratum).agg(F.max("weight").alias("weight")), "stratum", "left")
