@@ -16,6 +16,8 @@ POD = (*NODE, *POD_LABELS)
 CONTAINER = (*NODE, *CONTAINER_LABELS)
 SERIES = ("node", "metric", "series_id")
 RUN = ("run_id", "node")
+# The partition of a run in a stored table. Neighbouring ids share one, so a batch of recent runs touches few.
+BY_RUN = "pmod(xxhash64(run_id div 100000), 256)"
 # The node name of a run that covers the series of all nodes at once.
 ALL_NODES = "(all)"
 
@@ -25,6 +27,7 @@ WINDOW = timedelta(hours=1)
 LOOKBACK = timedelta(minutes=5)
 
 LAYERS = "array<struct<weights: array<array<double>>, bias: array<double>>>"
+SCALER = "array<struct<feature: string, mean: double, sigma: double>>"
 VERTICES = "array<struct<feature: int, cut: double, low: int, high: int, n_rows: int>>"
 
 

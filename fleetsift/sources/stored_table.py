@@ -1,6 +1,7 @@
 """A Parquet table that jobs can change without ever leaving it half written."""
 
 import json
+import time
 import uuid
 from collections.abc import Collection, Sequence
 from datetime import timedelta
@@ -16,6 +17,8 @@ from fleetsift.functions.times import period_number_sql
 from fleetsift.operators.reshape import keep_greatest
 
 PARTITION_HOURS = "spark.fleetsift.partitionHours"
+STREAM_PARTITION_MINUTES = "spark.fleetsift.streamPartitionMinutes"
+RETENTION_SECONDS = "spark.fleetsift.retentionSeconds"
 UNPARTITIONED = "0"
 
 # A partition that has grown by this many appends is rewritten in one piece.
@@ -28,6 +31,14 @@ def by_time(spark: SparkSession, column: str = "ts") -> str:
     return period_number_sql(column, timedelta(hours=int(spark.conf.get(PARTITION_HOURS, "24"))))
 
 
+def by_short_period(spark: SparkSession, column: str = "ts") -> str:
+    """The partitioning of a table that micro-batches change, so that each reads and rewrites about what it holds."""
+    minutes = int(spark.conf.get(STREAM_PARTITION_MINUTES, "15"))
+    if minutes <= 0 or minutes % 5:
+        raise ValueError(f"{STREAM_PARTITION_MINUTES} must be a multiple of 5, the length of rate and gauge windows.")
+    return period_number_sql(column, timedelta(minutes=minutes))
+
+
 def gather_for_writing(rows: DataFrame, *layout: str) -> DataFrame:
     """Give each folder a few writers instead of a small file from every task. Adaptive execution splits large ones.
 
@@ -44,7 +55,8 @@ class StoredTable:
 
     Overwriting Parquet in place loses data if the job stops halfway. Instead, a change writes its partitions to a new
     folder and then publishes a small numbered file that lists the current folders of all partitions. Until then
-    readers see the previous version. Nothing is ever deleted; `unused_folders` tells what may be cleared away.
+    readers see the previous version. A writer removes the folders that it wrote itself some time after it replaced
+    them. Those of earlier runs stay; `unused_folders` tells what may be cleared away.
 
     `schema` and `partition_by`, a SQL expression that gives a number, describe a new table. An existing one keeps its
     own. A change may carry the id of the micro-batch that makes it; replaying that batch then changes nothing.
@@ -61,6 +73,8 @@ class StoredTable:
             raise FileNotFoundError(f"There is no table in {folder}.")
         self.schema = StructType.fromDDL(self._state["schema"])
         self.partition_by = self._state["partition_by"]
+        # The folders that this writer made, and when it replaced them.
+        self._own_folders: dict[str, float | None] = {}
 
     @property
     def partition(self) -> Column:
@@ -130,6 +144,8 @@ class StoredTable:
         state = self._state | {"version": self._state["version"] + 1, "batch": batch, "folders": current}
         folders.publish_text(self.spark, f"{self.folder}/versions", f"{state['version']:012}.json", json.dumps(state))
         self._state = state
+        self._own_folders |= dict.fromkeys(f"{change}/part={number}" for number in written)
+        self._expire()
         return set(map(int, written))
 
     def unused_folders(self) -> list[str]:
@@ -142,6 +158,16 @@ class StoredTable:
         )
         return [f"{self.folder}/{path}" for path in written if path not in used]
 
+    def _expire(self) -> None:
+        """Remove own folders that were replaced so long ago that readers of older versions have finished."""
+        used, now = {path for paths in self._state["folders"].values() for path in paths}, time.monotonic()
+        for path in self._own_folders.keys() - used:
+            replaced_at = self._own_folders[path] = self._own_folders[path] or now
+            if now - replaced_at >= float(self.spark.conf.get(RETENTION_SECONDS, "600")):
+                file_system, folder = folders.resolve(self.spark, f"{self.folder}/{path}")
+                file_system.delete(folder, True)
+                del self._own_folders[path]
+
     def _crowded(self) -> set[int]:
         return {int(number) for number, paths in self._state["folders"].items() if len(paths) >= _MAX_PIECES}
 

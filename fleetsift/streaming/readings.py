@@ -14,7 +14,7 @@ from fleetsift.operators.reshape import stack_metrics
 from fleetsift.operators.rollup import HISTORY_METRICS, clean_readings, complete_timelines, sum_pods
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import CONTAINER, NODE, NODE_METRICS, POD_USAGE, TABLES, doubles, strings
-from fleetsift.sources.stored_table import StoredTable, by_time
+from fleetsift.sources.stored_table import StoredTable, by_short_period
 from fleetsift.sources.tables import stream_table
 from fleetsift.streaming.revisions import Reviser
 from fleetsift.streaming.runner import catch_up
@@ -34,7 +34,7 @@ class ReadingHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{strings(*CONTAINER)}, ts timestamp_ntz, {doubles(*POD_USAGE)}"
-        self.pods = StoredTable(spark, f"{folder}/pods", schema, by_time(spark))
+        self.pods = StoredTable(spark, f"{folder}/pods", schema, by_short_period(spark))
         metrics = doubles(*HISTORY_METRICS)
         schema = f"node string, ts timestamp_ntz, has_node_row boolean, series_count bigint, {metrics}"
         self.joined = StoredTable(spark, f"{folder}/joined", schema, self.pods.partition_by)
@@ -64,7 +64,7 @@ class FeatureRefresh:
         self.spark = spark
         self.history = ReadingHistory(spark, folder)
         schema = f"node string, ts timestamp_ntz, {doubles(*NODE_FEATURES.names[:-1])}, hour_of_day int"
-        self.features = StoredTable(spark, f"{folder}/features", schema, by_time(spark))
+        self.features = StoredTable(spark, f"{folder}/features", schema, by_short_period(spark))
         self._applied = f"{folder}/applied"
         self._reviser = Reviser(self.history.joined, HISTORY_METRICS, self.features, self._derive)
 
@@ -85,10 +85,10 @@ class RollingFeatures:
     """Keeps each node metric's lag, change and rolling statistics in `features`. None uses a later reading."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.readings = StoredTable(spark, f"{folder}/readings", TABLES["node_metrics"], by_time(spark))
+        self.readings = StoredTable(spark, f"{folder}/readings", TABLES["node_metrics"], by_short_period(spark))
         values = doubles("value", "lag1", "diff", "rolling_mean", "rolling_std")
         schema = f"node string, ts timestamp_ntz, metric string, {values}"
-        self.features = StoredTable(spark, f"{folder}/features", schema, by_time(spark))
+        self.features = StoredTable(spark, f"{folder}/features", schema, by_short_period(spark))
         self._reviser = Reviser(self.readings, NODE_METRICS, self.features, self._derive)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,9 +1,9 @@
 """Recompute only the part of a stored timeline that new readings can have changed.
 
 A fill reaches to the nearest known value and a frame over a fixed number of rows, however far back in time that is.
-So no fixed margin is safe. But a period in which every metric has a full frame of known values is settled: nothing on
-one side of it affects the other. Results are rewritten out to the nearest settled period on each side, from
-readings out to the second nearest. A small table of counts per node and period finds those without reading the history.
+So no fixed margin is safe. But a stretch in which every metric has a full frame of known values is settled: nothing on
+one side of it affects the other. Results are rewritten through the nearest settled stretch of periods on each side,
+from readings through the next one. A small table of counts per node and period finds those without reading the history.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from fleetsift.cluster import join_stored, materialize
 from fleetsift.functions.sql_text import with_sql
-from fleetsift.operators.features import FRAME_ROWS
+from fleetsift.operators.features import FRAME_ROWS, RATIO_OFFSET
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import NODE
 from fleetsift.sources.stored_table import StoredTable
 
-# Between values in this range no ratio can fail to be finite. Outside it, a ratio's own fill may cross any period.
-_TAME = "BETWEEN 0 AND 1e290"
+# A ratio can fail to be finite only with such a value, and its own fill may then cross any stretch.
+_IS_WILD = f"abs($) > 1e290 OR ($ < 0 AND $ > -2 * {RATIO_OFFSET})"
 _PERIODS_PER_PARTITION = 64
 
 
@@ -62,7 +62,7 @@ class Reviser:
         return self.history.read(periods).withColumn("period", self.history.partition)
 
     def _recount(self, periods: set[int]) -> None:
-        is_wild = " OR ".join(f"{metric} NOT {_TAME}" for metric in self.metrics)
+        is_wild = " OR ".join(_IS_WILD.replace("$", metric) for metric in self.metrics)
         known = (F.count(metric).alias(metric) for metric in self.metrics)
         readings = self._read(periods).groupBy("node", "period")
         fresh = readings.agg(F.count("*").alias("rows"), F.expr(f"count_if({is_wild}) > 0 AS is_wild"), *known)
@@ -75,14 +75,18 @@ class Reviser:
         period = self.history.partition
         touched = arrivals.groupBy("node").agg(F.min(period).alias("first"), F.max(period).alias("last"))
         node = "OVER (PARTITION BY node)"
-        covered = (f"({metric} >= {FRAME_ROWS} OR max({metric}) {node} = 0)" for metric in self.metrics)
-        is_settled = f"rows >= {FRAME_ROWS} AND NOT max(is_wild) {node} AND {' AND '.join(covered)}"
-        periods = with_sql(self.counts.read().join(touched, "node"), {"is_settled": is_settled})
 
-        def settled_between(side: str, direction: str) -> str:
-            nearer = f"PARTITION BY node ORDER BY period {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-            return f"count_if(is_settled AND {side}) OVER ({nearer})"
+        def beyond_settled(counted: str) -> str:
+            """Whether the counted periods between a period and the touched ones make a settled stretch."""
 
-        barriers = f"{settled_between('period < first', 'DESC')} + {settled_between('period > last', 'ASC')}"
-        near = with_sql(periods, {"barriers": barriers}).where("barriers < 2")
-        return near.selectExpr("node", "period", "barriers = 0 AS is_revised")
+            def between(column: str) -> str:
+                nearer = "OVER (PARTITION BY node ORDER BY period {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+                sides = ("period < first", nearer.format("DESC")), ("period > last", nearer.format("ASC"))
+                return " + ".join(f"coalesce(sum(if({counted} AND {on}, {column}, 0)) {over}, 0)" for on, over in sides)
+
+            covered = (f"({between(metric)} >= {FRAME_ROWS} OR max({metric}) {node} = 0)" for metric in self.metrics)
+            return f"({between('rows')} >= {FRAME_ROWS} AND NOT max(is_wild) {node} AND {' AND '.join(covered)})"
+
+        periods = with_sql(self.counts.read().join(touched, "node"), {"is_revised": f"NOT {beyond_settled('true')}"})
+        periods = with_sql(periods, {"is_read": f"NOT {beyond_settled('NOT is_revised')}"})
+        return periods.where("is_read").select("node", "period", "is_revised")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import join_stored, materialize
-from fleetsift.functions.times import from_micros, micros, period_number, period_start
-from fleetsift.operators.rates import BLOCK, block_rates, in_blocks, reached_blocks
+from fleetsift.functions.times import period_number, period_start, time_literal
+from fleetsift.operators.rates import BLOCK, counter_rates
 from fleetsift.operators.samples import (
     FIRST_ARRIVAL,
     SAMPLE_KEY,
@@ -19,7 +19,7 @@ from fleetsift.operators.samples import (
     valid_samples,
 )
 from fleetsift.schemas import LOOKBACK, SERIES, TABLES, strings
-from fleetsift.sources.stored_table import StoredTable, by_time
+from fleetsift.sources.stored_table import StoredTable, by_short_period
 from fleetsift.sources.tables import spread_if_small, stream_table
 from fleetsift.streaming.runner import catch_up
 
@@ -32,9 +32,9 @@ class SampleIngest:
     """Keeps the first valid arrival of every series and time in `samples`, and invalid rows in `invalid`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.samples = StoredTable(spark, f"{folder}/samples", SAMPLE_SCHEMA, by_time(spark))
+        self.samples = StoredTable(spark, f"{folder}/samples", SAMPLE_SCHEMA, by_short_period(spark))
         schema = f"{TABLES['raw_samples']}, reason string"
-        self.invalid = StoredTable(spark, f"{folder}/invalid", schema, by_time(spark, "received_at"))
+        self.invalid = StoredTable(spark, f"{folder}/invalid", schema, by_short_period(spark, "received_at"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.invalid.upsert(invalid_samples(batch).dropDuplicates(["sample_id"]), ["sample_id"])
@@ -42,22 +42,26 @@ class SampleIngest:
 
 
 class CounterRates:
-    """Keeps `rates` current by recomputing the blocks of time that new samples reach."""
+    """Keeps `rates` current by recomputing the periods that new samples reach."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.samples = StoredTable(spark, f"{folder}/samples", SAMPLE_SCHEMA, by_time(spark))
+        self.samples = StoredTable(spark, f"{folder}/samples", SAMPLE_SCHEMA, by_short_period(spark))
         schema = f"{strings(*SERIES)}, ts timestamp_ntz, rate double"
-        self.rates = StoredTable(spark, f"{folder}/rates", schema, by_time(spark))
+        self.rates = StoredTable(spark, f"{folder}/rates", schema, self.samples.partition_by)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         counters = finite_samples(spread_if_small(batch, "raw_samples").where(is_counter()))
         self.samples.upsert(identified(counters), SAMPLE_KEY, FIRST_ARRIVAL)
 
-        reached = materialize(counters.select("node", "metric", reached_blocks().alias("block")).distinct())
-        needed = reached.selectExpr(f"explode(array(block - {micros(LOOKBACK)}, block)) AS at")
-        stored = self.samples.read(self.samples.partitions_of(needed.select(from_micros(F.col("at")).alias("ts"))))
-        blocks = join_stored(in_blocks(stored), reached, reached.columns, "left_semi")
-        self.rates.upsert(block_rates(blocks), SAMPLE_KEY)
+        # A window is no longer than a period, so it reaches into the one before at most.
+        key, period = ["node", "metric", "period"], self.rates.partition.alias("period")
+        ends = counters.withColumn("ts", F.explode(F.array("ts", F.col("ts") + F.lit(LOOKBACK))))
+        reached = materialize(ends.select("node", "metric", period).distinct())
+        periods = {number for (number,) in reached.select("period").distinct().collect()}
+        stored = self.samples.read(periods | {number - 1 for number in periods})
+        own = join_stored(stored, reached, ["node", "metric"], "left_semi")
+        rates = counter_rates(own).select("*", period)
+        self.rates.upsert(join_stored(rates, reached, key, "left_semi"), SAMPLE_KEY)
 
 
 class GaugeWindows:
@@ -68,7 +72,7 @@ class GaugeWindows:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{SAMPLE_SCHEMA}, received_at timestamp_ntz"
-        self.samples = StoredTable(spark, f"{folder}/samples", schema, by_time(spark))
+        self.samples = StoredTable(spark, f"{folder}/samples", schema, by_short_period(spark))
         self.late = StoredTable(spark, f"{folder}/late", schema, self.samples.partition_by)
         schema = "node string, metric string, ts timestamp_ntz, on_time bigint, late bigint, mean_value double"
         self.windows = StoredTable(spark, f"{folder}/windows", schema, self.samples.partition_by)
@@ -92,9 +96,9 @@ class SeriesSessions:
     """Keeps the unbroken stretches in which each series reported in `sessions`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.times = StoredTable(spark, f"{folder}/times", f"{strings(*SERIES)}, ts timestamp_ntz", by_time(spark))
+        self.times = StoredTable(spark, f"{folder}/times", f"{strings(*SERIES)}, ts timestamp_ntz", by_short_period(spark))
         schema = f"{strings(*SERIES)}, first_ts timestamp_ntz, last_ts timestamp_ntz, samples bigint"
-        self.sessions = StoredTable(spark, f"{folder}/sessions", schema, by_time(spark, "last_ts"))
+        self.sessions = StoredTable(spark, f"{folder}/sessions", schema, by_short_period(spark, "last_ts"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         samples = finite_samples(batch)
@@ -108,7 +112,10 @@ class SeriesSessions:
         # Merging within blocks first leaves only a few rows of each series for the merge with the stored sessions.
         single = unseen.selectExpr(*SERIES, "ts AS first_ts", "ts AS last_ts", "1L AS samples")
         new = _merge_sessions(single.withColumn("block", period_number("first_ts", BLOCK)), [*SERIES, "block"])
-        affected = {partition for partition in self.sessions.partitions if partition >= min(reachable)}
+        later = self.sessions.read({partition for partition in self.sessions.partitions if partition >= min(reachable)})
+        latest = time_literal(samples.agg(F.max("ts")).first()[0] + SESSION_GAP)
+        within_reach = later.where(F.col("first_ts") <= latest).join(new, list(SERIES), "left_semi")
+        affected = self.sessions.partitions_of(within_reach)
         merged = _merge_sessions(new.drop("block").unionByName(self.sessions.read(affected)), list(SERIES))
         # Times count as seen only once the sessions hold them.
         self.sessions.replace(merged, affected, batch_id)

@@ -13,7 +13,7 @@ from fleetsift.operators.scaling import PERCENTILE, blend, blend_and_flag, excee
 from fleetsift.operators.timelines import Timelines
 from fleetsift.plans.inputs import node_timelines, saved_models
 from fleetsift.schemas import NODE
-from fleetsift.sources.stored_table import StoredTable, by_time, publish
+from fleetsift.sources.stored_table import StoredTable, by_short_period, publish
 from fleetsift.streaming.readings import ReadingHistory, stream_readings
 from fleetsift.streaming.revisions import Reviser
 from fleetsift.streaming.runner import catch_up
@@ -49,7 +49,7 @@ class LiveScores:
         self.models = SavedModels(*map(frozen, SavedModels._fields))
         self.calibration = frozen("calibration")
         self.history = ReadingHistory(spark, folder)
-        self.scores = StoredTable(spark, f"{folder}/scores", _SCORE_SCHEMA, by_time(spark))
+        self.scores = StoredTable(spark, f"{folder}/scores", _SCORE_SCHEMA, by_short_period(spark))
         self.alerts = StoredTable(spark, f"{folder}/alerts", _SCORE_SCHEMA, self.scores.partition_by)
         self._reviser = Reviser(self.history.joined, HISTORY_METRICS, self.scores, self._score)
 

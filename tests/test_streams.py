@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,7 +10,8 @@ import pytest
 
 from fleetsift.plans import features_sql, run_files, run_files_sql
 from fleetsift.schemas import TABLES
-from fleetsift.sources.stored_table import PARTITION_HOURS, StoredTable
+from fleetsift.sources.stored_table import RETENTION_SECONDS, STREAM_PARTITION_MINUTES, StoredTable
+from fleetsift.sources.tables import MAX_BATCH_FILES
 from fleetsift.streaming import readings, runs, samples, scoring
 from fleetsift.streaming.runner import TRIGGER_INTERVAL
 from tests.helpers import add_file, assert_same_rows, at, cached_sql, column, run_sql
@@ -28,9 +30,8 @@ def deliveries(data_dir, inbox, batches=2):
 
 
 @pytest.fixture
-def run_with_stop(spark, configure, odd_data, tmp_path, stop_before_commit):
+def run_with_stop(spark, odd_data, tmp_path, stop_before_commit):
     """Run a stream over two deliveries, and stop the second just before it changes one of its tables."""
-    configure(PARTITION_HOURS, 1)
 
     def run(job, table, **options):
         arrivals, output = deliveries(odd_data, tmp_path / "inbox"), f"{tmp_path}/out"
@@ -134,7 +135,7 @@ def test_history_stays_readable_when_a_merge_stops(spark, odd_data, tmp_path, st
 
 
 def test_refresh_rewrites_only_the_periods_that_a_late_batch_reaches(spark, configure, tmp_path, stop_before_commit):
-    configure(PARTITION_HOURS, 1)
+    configure(STREAM_PARTITION_MINUTES, 60)
     rng = np.random.default_rng(0)
     # Twelve clock hours of minutes. Memory is unknown in hours 4 to 6, except for the late reading in hour 5.
     nodes = [
@@ -157,3 +158,34 @@ def test_refresh_rewrites_only_the_periods_that_a_late_batch_reaches(spark, conf
     assert_same_rows(result, run_sql(features_sql.NODE_FEATURES, add_file(tmp_path, "pod_metrics", pods)))
     assert len(before) == 12 and len(set(before) - set(result.inputFiles())) == 5
     assert set(readings.refresh_features(spark, [late], str(tmp_path)).inputFiles()) == set(result.inputFiles())
+
+
+def test_the_cost_of_a_batch_does_not_grow_during_a_day(spark, configure, monkeypatch, tmp_path):
+    def rows_in(files):
+        return sum(pq.read_metadata(urlsplit(str(file)).path).num_rows for file in files)
+
+    def counting_read(table, partitions=None):
+        rows = read(table, partitions)
+        costs[-1] += 0 if table.folder.endswith("_counts") else rows_in(rows.inputFiles())
+        return rows
+
+    def counting_apply(job, batch, batch_id):
+        costs.append(0)
+        before = set(output.rglob("part-*"))
+        apply(job, batch, batch_id)
+        costs[-1] += rows_in(set(output.rglob("part-*")) - before)
+
+    configure(MAX_BATCH_FILES, 1)
+    configure(RETENTION_SECONDS, 0)
+    read, apply, costs, output = StoredTable.read, readings.RollingFeatures.__call__, [], tmp_path / "out"
+    monkeypatch.setattr(StoredTable, "read", counting_read)
+    monkeypatch.setattr(readings.RollingFeatures, "__call__", counting_apply)
+    for minutes in np.split(np.arange(150), 10):
+        add_file(tmp_path, "node_metrics", [("a", at(600.0 + 60 * m), np.sin(m), -5.0, 1.0, None) for m in minutes])
+        time.sleep(0.01)
+    result = readings.stream_rolling_features(spark, str(tmp_path), str(output))
+
+    assert_same_rows(result, run_sql(STATEMENTS[readings.stream_rolling_features], str(tmp_path)))
+    # The last figure includes reading the result.
+    assert len(costs) == 10 and max(*costs[5:-1], costs[-1] - result.count()) < 1.05 * costs[4]
+    assert rows_in(output.rglob("part-*")) < 1.05 * (150 + result.count())
