@@ -1,19 +1,27 @@
 """Checks without models, for the faults that a percentile of scores hides or that make its input misleading."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import attach, materialize
+from fleetsift.cluster import join_stored, materialize
 from fleetsift.functions.sql_text import aggregates, with_sql
+from fleetsift.functions.times import floor_to, from_micros, micros, to_micros
 from fleetsift.operators.fill import fill_forward
 from fleetsift.operators.reshape import stack_metrics
 from fleetsift.operators.scaling import is_constant, moments
 from fleetsift.operators.timelines import Timelines
+from fleetsift.schemas import CONTAINER, NODE, NODE_METRICS, POD_USAGE
 
-# A fit that leaves less than this share of the variance is exact, and what remains is rounding noise.
-_EXACT_FIT = 1e-12
+# Differences below this share of a value are rounding noise, and values beyond the largest can't be squared.
+_ROUNDING = 1e-6
+_LARGEST = 1e140
+# The standard deviation of a normal distribution over its median absolute deviation.
+_SIGMA_PER_MEDIAN = 1.4826
+# Readings within so many deviations of a line agree with it.
+_AGREEING = 3
 
 
 def stuck_stretches(df: DataFrame, timelines: Timelines, metrics: Sequence[str], min_readings: int) -> DataFrame:
@@ -30,35 +38,54 @@ def stuck_stretches(df: DataFrame, timelines: Timelines, metrics: Sequence[str],
     )
 
 
+def load_per_step(nodes: DataFrame, pods: DataFrame, step: timedelta) -> DataFrame:
+    """Each node's mean usage per step, beside the sum of its containers' means.
+
+    Steps start just before the node's first reading, so pods that are slightly out of phase share its steps.
+    """
+    anchors = materialize(nodes.groupBy("node").agg(F.min(to_micros("ts")).alias("anchor")))
+    start = from_micros(F.col("anchor") + floor_to(to_micros("ts") - F.col("anchor") + micros(step) // 8, micros(step)))
+
+    def means(readings: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+        steps = join_stored(readings, anchors, NODE).groupBy(*keys, start.alias("ts"))
+        return steps.agg(*(F.avg(metric).alias(metric) for metric in metrics))
+
+    sums = means(pods, CONTAINER, POD_USAGE).groupBy("node", "ts").agg(*(F.sum(m).alias(m) for m in POD_USAGE))
+    return means(nodes, NODE, NODE_METRICS[:2]).join(sums, ["node", "ts"])
+
+
 def unexplained_excess(
     df: DataFrame, keys: Sequence[str], explained_by: Mapping[str, str], deviations: float
 ) -> DataFrame:
     """The readings that lie more than so many deviations above what another column leads one to expect.
 
-    `explained_by` names that column for each metric. The expectation is the timeline's least-squares line through the
-    rows that have both, so a steady overhead or another unit doesn't count as excess.
+    `explained_by` names that column for each metric. The expectation is a line, so a steady overhead or another unit
+    doesn't count as excess. Excess on anything under half of the timeline doesn't shift it: its first slope is the
+    median over consecutive readings, which is then refitted to the readings that agree with it. Its level is the median
+    remainder, and the deviation comes from the median distance to that.
     """
     pairs = with_sql(df, {f"{metric}_cause": column for metric, column in explained_by.items()})
     pairs = stack_metrics(pairs, [*keys, "ts"], list(explained_by), value="{metric}", cause="{metric}_cause")
-    pairs = materialize(pairs.dropna(subset=["value", "cause"]))
-
-    line = [*keys, "metric"]
-    totals = moments(["value", "cause"]) | {"covariance": "covar_pop(value, cause)"}
-    slope = f"if({is_constant('cause__mean', 'cause__sigma')}, 0, covariance / pow(cause__sigma, 2))"
-    fits = (
-        pairs.groupBy(*line)
-        .agg(*aggregates(totals))
-        .where(f"NOT {is_constant('value__mean', 'value__sigma')}")
-        .withColumn("slope", F.expr(slope))
-        .withColumn("remainder", F.expr("nanvl(pow(value__sigma, 2) - slope * covariance, 0)"))
-        .where(f"remainder > {_EXACT_FIT} * pow(value__sigma, 2)")
-    )
-    return (
-        attach(pairs, fits, line)
-        .withColumn("expected", F.expr("value__mean + slope * (cause - cause__mean)"))
-        .selectExpr(*line, "ts", "value", "cause", "expected", "(value - expected) / sqrt(remainder) AS excess_z")
-        .where(F.col("excess_z") > deviations)
-    )
+    pairs = materialize(pairs.where(f"abs(value) < {_LARGEST} AND abs(cause) < {_LARGEST}"))
+    lines = Timelines.measure([*keys, "metric"], pairs)
+
+    def with_excess(rows: DataFrame) -> DataFrame:
+        rows = with_sql(rows.select(*pairs.columns, "slope"), {"rest": "value - slope * cause"})
+        rows = with_sql(lines.with_percentiles(rows, {"level": ("rest", 50)}), {"distance": "abs(rest - level)"})
+        sigma = f"greatest({_SIGMA_PER_MEDIAN} * usual_distance, {_ROUNDING} * abs(value))"
+        rows = lines.with_percentiles(rows, {"usual_distance": ("distance", 50)})
+        return with_sql(rows, {"expected": "level + slope * cause", "excess_z": f"try_divide(rest - level, {sigma})"})
+
+    rows = lines.with_neighbours(pairs, {"last_value": "value", "last_cause": "cause"})
+    has_changed = f"abs(cause - last_cause) > {_ROUNDING} * greatest(1, abs(cause))"
+    rows = with_sql(rows, {"ratio": f"if({has_changed}, (value - last_value) / (cause - last_cause), NULL)"})
+    rows = with_excess(lines.with_percentiles(rows, {"slope": ("ratio", 50)}).fillna(0.0, ["slope"]))
+
+    rows = with_sql(rows, {"x": f"if(abs(excess_z) <= {_AGREEING}, cause, NULL)"})
+    rows = lines.with_totals(rows, moments(["x"]) | {"covariance": "covar_pop(value, x)"})
+    refitted = f"if({is_constant('x__mean', 'x__sigma')}, NULL, covariance / pow(x__sigma, 2))"
+    rows = with_excess(with_sql(rows, {"slope": f"coalesce({refitted}, slope)"}))
+    return rows.where(F.col("excess_z") > deviations).select(*lines.keys, "ts", "value", "cause", "expected", "excess_z")
 
 
 def overlap_conflicts(df: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:

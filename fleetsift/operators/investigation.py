@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetsift.cluster import attach, materialize
 from fleetsift.functions.sql_text import aggregates, with_sql
-from fleetsift.functions.times import period_start
+from fleetsift.functions.times import micros, period_number, period_start, to_micros
 from fleetsift.operators.scaling import PERCENTILE, TIE, exceeds, moments, z_scores
 from fleetsift.operators.timelines import Timelines
-from fleetsift.schemas import CONTAINER, CONTAINER_LABELS, POD_USAGE
+from fleetsift.schemas import CONTAINER, CONTAINER_LABELS, POD_USAGE, STEP
 
 
 def _in_episodes(scored: DataFrame, timelines: Timelines, totals: Mapping[str, str]) -> DataFrame:
@@ -130,16 +130,29 @@ def container_deviations(flagged: DataFrame, pods: DataFrame) -> DataFrame:
     )
 
 
-def suspects(scored: DataFrame, timelines: Timelines, pods: DataFrame, top: int) -> DataFrame:
-    """Per episode of a node, the `top` containers whose CPU or memory got furthest from their own normal during it."""
-    flagged = _in_episodes(scored, timelines, {"start_index": "min(sample_index)"}).select("node", "ts", "start_index")
-    furthest_first = Window.partitionBy("node", "start_index").orderBy(F.round("peak_z", 6).desc(), *CONTAINER_LABELS)
-    return (
-        container_deviations(flagged, pods)
+def suspects(scored: DataFrame, timelines: Timelines, pods: DataFrame, top: int, step: timedelta = STEP) -> DataFrame:
+    """Per episode of a node, the `top` containers whose CPU or memory got furthest from their own normal during it.
+
+    Readings less than a step before or after it count too. An episode without any has one row with 0 `readings`.
+    """
+    episode = ["node", "start_index"]
+    flagged = _in_episodes(scored, timelines, {"start_index": "min(sample_index)"})
+    flagged = materialize(flagged.select(*episode, F.col("ts").alias("flagged_ts")))
+    own_step = period_number("flagged_ts", step)
+    around = flagged.withColumn("step", F.explode(F.sequence(own_step - 1, own_step + 1)))
+    times = pods.select("node", "ts").distinct().withColumn("step", period_number("ts", step))
+    near = times.join(around, ["node", "step"]).where(F.abs(to_micros("ts") - to_micros("flagged_ts")) < micros(step))
+    moments_in_episodes = near.groupBy("node", "ts").agg(F.collect_set("start_index").alias("episodes"))
+
+    furthest_first = Window.partitionBy(*episode).orderBy(F.round("peak_z", 6).desc(), *CONTAINER_LABELS)
+    ranked = (
+        container_deviations(moments_in_episodes, pods)
+        .withColumn("start_index", F.explode("episodes"))
         .withColumn("z", F.expr("greatest(abs(cpu_z), abs(memory_z))"))
         .where("z IS NOT NULL")
-        .groupBy("node", "start_index", *CONTAINER_LABELS)
+        .groupBy(*episode, *CONTAINER_LABELS)
         .agg(F.count("*").alias("readings"), F.max("z").alias("peak_z"), F.max("cpu_share").alias("peak_cpu_share"))
         .withColumn("suspect_rank", F.row_number().over(furthest_first))
         .where(F.col("suspect_rank") <= top)
     )
+    return flagged.select(*episode).distinct().join(ranked, episode, "left").fillna(0, ["readings"])

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from fleetsift.cluster import job_folder, materialize
 from fleetsift.functions.times import MICROS_PER_SECOND
-from fleetsift.operators.audits import stuck_stretches, unexplained_excess
+from fleetsift.operators.audits import load_per_step, stuck_stretches, unexplained_excess
 from fleetsift.operators.features import FRAME_ROWS, frame_lengths, rolling_by_duration
 from fleetsift.operators.fill import interpolate
 from fleetsift.operators.grid import clock_alignment, filled_grid, grid_gaps, regular_grid
 from fleetsift.operators.percentiles import exact_percentiles
 from fleetsift.operators.reshape import stack_metrics
-from fleetsift.operators.rollup import complete_timelines, join_pod_sums, sum_pods
+from fleetsift.operators.rollup import complete_timelines, sum_pods
 from fleetsift.operators.scaling import PERCENTILE, extremes
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import CONTAINER, CONTAINER_LABELS, LOOKBACK, NODE, NODE_METRICS, POD_METRICS, POD_USAGE, STEP
@@ -144,11 +144,13 @@ def flag_metric_peaks(spark: SparkSession, data_dir: str, percentile: float = PE
     return peaks.select("node", "metric", "ts", "sample_index", "value", "scaled", "threshold")
 
 
-def unaccounted_load(spark: SparkSession, data_dir: str, deviations: float = 3) -> DataFrame:
-    """The moments at which a node used far more CPU or memory than its pods explain, as under a hidden process."""
-    joined = join_pod_sums(node_readings(spark, data_dir), pod_readings(spark, data_dir), NODE)
-    pod_sums = {"cpu_usage": "aggregated_pod_cpu_usage", "memory_usage": "aggregated_pod_memory_usage"}
-    return unexplained_excess(joined, NODE, pod_sums, deviations).withColumnRenamed("cause", "pod_sum")
+def unaccounted_load(
+    spark: SparkSession, data_dir: str, deviations: float = 3, step: timedelta = timedelta(minutes=1)
+) -> DataFrame:
+    """The steps in which a node used far more CPU or memory than its pods explain, as under a hidden process."""
+    load = load_per_step(node_readings(spark, data_dir), pod_readings(spark, data_dir), step)
+    pod_sums = {"cpu_usage": "pod_cpu_usage", "memory_usage": "pod_memory_usage"}
+    return unexplained_excess(load, NODE, pod_sums, deviations).withColumnRenamed("cause", "pod_sum")
 
 
 def fleet_percentile_thresholds(

@@ -112,17 +112,28 @@ STUCK_STRETCHES = f"""
           FROM ({NODE_VALUES}) WHERE value IS NOT NULL)
     GROUP BY node, metric, value, stretch HAVING count(*) >= 20"""
 
+_STEP_START = "anchor + to_minutes(floor((epoch_us(ts) - epoch_us(anchor) + 7500000) / 60000000)::BIGINT) AS ts"
+_LINE = "OVER (PARTITION BY node, metric)"
+_EXCESS = f"""
+    SELECT *, (rest - level) / nullif(greatest(1.4826 * median(abs(rest - level)) {_LINE}, 1e-6 * abs(value)), 0) AS z
+    FROM (SELECT *, value - slope * pod_sum AS rest, median(value - slope * pod_sum) {_LINE} AS level FROM $)"""
+
 UNACCOUNTED_LOAD = f"""
-    WITH pairs AS (
-        SELECT node, metric, ts, value,
-               CASE metric WHEN 'cpu_usage' THEN aggregated_pod_cpu_usage
-                           WHEN 'memory_usage' THEN aggregated_pod_memory_usage END AS pod_sum
-        FROM ({NODE_VALUES}) JOIN ({POD_SUMS}) USING (node, ts) WHERE value IS NOT NULL AND pod_sum IS NOT NULL),
-    fitted AS (
-        SELECT *, if(stddev_pop(pod_sum) OVER w <= 1e-12 * greatest(1, abs(avg(pod_sum) OVER w)), avg(value) OVER w,
-                     regr_intercept(value, pod_sum) OVER w + regr_slope(value, pod_sum) OVER w * pod_sum) AS expected
-        FROM pairs WINDOW w AS (PARTITION BY node, metric))
-    SELECT *, (value - expected) / stddev_pop(value - expected) OVER w AS excess_z
-    FROM fitted WINDOW w AS (PARTITION BY node, metric)
-    QUALIFY excess_z > 3 AND var_pop(value - expected) OVER w > 1e-12 * var_pop(value) OVER w
-            AND stddev_pop(value) OVER w > 1e-12 * greatest(1, abs(avg(value) OVER w))"""
+    WITH anchors AS (SELECT node, min(ts) AS anchor FROM node_metrics GROUP BY node),
+    nodes AS (SELECT node, metric, {_STEP_START}, avg(value) AS value
+              FROM ({NODE_VALUES}) JOIN anchors USING (node) GROUP BY 1, 2, 3),
+    containers AS (SELECT node, metric[5:] AS metric, {_STEP_START}, avg(value) AS mean
+                   FROM ({by_metric(POD_READINGS, f"{CONTAINER_KEYS}, ts", POD_METRICS[:2])}) JOIN anchors USING (node)
+                   GROUP BY 1, 2, 3, namespace, pod, container),
+    pairs AS (SELECT node, metric, ts, value, sum(mean) AS pod_sum FROM nodes JOIN containers USING (node, metric, ts)
+              GROUP BY ALL HAVING abs(value) < 1e140 AND abs(pod_sum) < 1e140),
+    rough AS (SELECT node, metric, ts, value, pod_sum,
+                     coalesce(median(if(abs(run) > 1e-6 * greatest(1, abs(pod_sum)), rise / run, NULL)) {_LINE}, 0) AS slope
+              FROM (SELECT *, value - lag(value) OVER w AS rise, pod_sum - lag(pod_sum) OVER w AS run
+                    FROM pairs WINDOW w AS (PARTITION BY node, metric ORDER BY ts))),
+    refitted AS (SELECT node, metric, ts, value, pod_sum,
+                        if(stddev_pop(x) {_LINE} > 1e-12 * greatest(1, abs(avg(x) {_LINE})),
+                           regr_slope(value, x) {_LINE}, slope) AS slope
+                 FROM (SELECT *, if(abs(z) <= 3, pod_sum, NULL) AS x FROM ({each(_EXCESS, ["rough"])})))
+    SELECT node, metric, ts, value, pod_sum, level + slope * pod_sum AS expected, z AS excess_z
+    FROM ({each(_EXCESS, ["refitted"])}) WHERE z > 3"""

@@ -13,7 +13,7 @@ from fleetsift.operators.features import NODE_FEATURES
 from fleetsift.operators.scaling import PERCENTILE, TIE, blend_and_flag, standardize
 from fleetsift.operators.timelines import Timelines
 from fleetsift.plans.inputs import node_timelines, node_vectors, saved_models
-from fleetsift.schemas import NODE
+from fleetsift.schemas import NODE, STEP
 from fleetsift.sources.exports import read_index_files, write_index_files
 from fleetsift.sources.tables import pod_readings
 
@@ -56,9 +56,12 @@ def anomaly_pod_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.container_deviations(flagged, pod_readings(spark, data_dir))
 
 
-def episode_suspects(spark: SparkSession, data_dir: str, top: int = 3, percentile: float = PERCENTILE) -> DataFrame:
+def episode_suspects(
+    spark: SparkSession, data_dir: str, top: int = 3, percentile: float = PERCENTILE, step: timedelta = STEP
+) -> DataFrame:
     """For every episode, the containers to inspect first: those that got furthest from their own normal usage."""
-    return investigation.suspects(*_saved_scores(spark, data_dir, percentile), pod_readings(spark, data_dir), top)
+    scored, timelines = _saved_scores(spark, data_dir, percentile)
+    return investigation.suspects(scored, timelines, pod_readings(spark, data_dir), top, step)
 
 
 def anomaly_feature_drilldown(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
@@ -79,6 +82,6 @@ def write_anomaly_indices(
     scored, timelines = _saved_scores(spark, data_dir, percentile)
     # The first row stands in for a node without flags.
     flags = materialize(scored.where("is_anomaly OR sample_index = 0").select("node", "sample_index", "is_anomaly"))
-    write_index_files(flags, timelines, folder, span=None)
+    write_index_files(flags, timelines, folder)
     files = read_index_files(flags.where("sample_index = 0").select("node"), folder)
     return files.selectExpr("node", "bigint(regexp_count(file_text, '\\n')) AS anomaly_count", "file_text")

@@ -64,22 +64,27 @@ FLEET_COUNTS = f"""
 
 _OWN_Z = f"if($ IS NULL, NULL, {z_score('$', 'avg($) OVER w', 'stddev_pop($) OVER w')})"
 
+_ALL_DEVIATIONS = f"""
+    SELECT *, {each(_OWN_Z, ["pod_cpu_usage"])} AS cpu_z, {each(_OWN_Z, ["pod_memory_usage"])} AS memory_z,
+           pod_cpu_usage / nullif(sum(pod_cpu_usage) OVER (PARTITION BY node, ts), 0) AS cpu_share
+    FROM ({POD_READINGS}) WINDOW w AS (PARTITION BY {CONTAINER_KEYS})"""
+
 CONTAINER_DEVIATIONS = f"""
     SELECT {CONTAINER_KEYS}, ts, score, pod_cpu_usage, pod_memory_usage, cpu_z, memory_z, cpu_share
-    FROM (SELECT *, {each(_OWN_Z, ["pod_cpu_usage"])} AS cpu_z, {each(_OWN_Z, ["pod_memory_usage"])} AS memory_z,
-                 pod_cpu_usage / nullif(sum(pod_cpu_usage) OVER (PARTITION BY node, ts), 0) AS cpu_share
-          FROM ({POD_READINGS}) WINDOW w AS (PARTITION BY {CONTAINER_KEYS}))
-    JOIN ({SCORE_TIMELINE}) USING (node, ts) WHERE is_anomaly"""
+    FROM ({_ALL_DEVIATIONS}) JOIN ({SCORE_TIMELINE}) USING (node, ts) WHERE is_anomaly"""
 
 EPISODE_SUSPECTS = f"""
-    SELECT node, start_index, namespace, pod, container, count(*) AS readings, max(z) AS peak_z,
-           max(cpu_share) AS peak_cpu_share,
-           row_number() OVER (PARTITION BY node, start_index
-                              ORDER BY round(max(z), 6) DESC, namespace, pod, container)::INT AS suspect_rank
-    FROM (SELECT *, greatest(abs(cpu_z), abs(memory_z)) AS z FROM ({CONTAINER_DEVIATIONS}))
-    JOIN ({EPISODES}) USING (node)
-    WHERE ts BETWEEN start_ts AND end_ts AND z IS NOT NULL
-    GROUP BY {CONTAINER_KEYS}, start_index QUALIFY suspect_rank <= 3"""
+    WITH episodes AS MATERIALIZED ({EPISODES}),
+    ranked AS (
+        SELECT node, start_index, namespace, pod, container, count(*) AS readings, max(z) AS peak_z,
+               max(cpu_share) AS peak_cpu_share,
+               row_number() OVER (PARTITION BY node, start_index
+                                  ORDER BY round(max(z), 6) DESC, namespace, pod, container)::INT AS suspect_rank
+        FROM (SELECT *, greatest(abs(cpu_z), abs(memory_z)) AS z FROM ({_ALL_DEVIATIONS})) JOIN episodes USING (node)
+        WHERE ts > start_ts - INTERVAL 15 SECOND AND ts < end_ts + INTERVAL 15 SECOND AND z IS NOT NULL
+        GROUP BY {CONTAINER_KEYS}, start_index QUALIFY suspect_rank <= 3)
+    SELECT * REPLACE (coalesce(readings, 0) AS readings)
+    FROM (SELECT node, start_index FROM episodes) LEFT JOIN ranked USING (node, start_index)"""
 
 FURTHEST_FEATURES = f"""
     SELECT node, ts,

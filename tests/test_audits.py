@@ -8,8 +8,9 @@ import pytest
 from fleetsift.operators.audits import overlap_conflicts, stuck_stretches, unexplained_excess
 from fleetsift.operators.investigation import suspects
 from fleetsift.operators.timelines import Timelines
+from fleetsift.plans.history import unaccounted_load
 from fleetsift.schemas import NODE, TABLES
-from tests.helpers import at
+from tests.helpers import add_file, at
 
 READINGS = "node string, ts timestamp_ntz, x double"
 
@@ -30,8 +31,20 @@ def test_only_load_that_its_cause_does_not_explain_is_an_excess(spark):
     rows = [(node, at(i), float(x), float(pods[i])) for node, load in nodes.items() for i, x in enumerate(load)]
     readings = spark.createDataFrame([*rows, ("hidden", at(100), 99.0, None)], f"{READINGS}, pods double")
     (found,) = unexplained_excess(readings, NODE, {"x": "pods"}, deviations=3).collect()
-    excess = hidden - np.polyval(np.polyfit(pods, hidden, 1), pods)
-    assert (found.node, found.ts, found.excess_z) == ("hidden", at(70), pytest.approx(excess[70] / excess.std()))
+    assert (found.node, found.ts, found.expected) == ("hidden", at(70), pytest.approx(0.3 + pods[70] / 4, abs=0.01))
+
+
+def test_lasting_hidden_load_is_found_even_if_pods_are_out_of_phase(spark, tmp_path):
+    rng, nodes, pods, hidden = np.random.default_rng(1), [], [], set()
+    for node, (percent, delay) in enumerate([(5, 0), (12, 0), (30, 0), (5, 1), (12, -1), (30, 1)]):
+        for i, load in enumerate(rng.uniform(0, 8, 400)):
+            is_hidden = 200 <= i < 200 + 4 * percent
+            nodes.append((str(node), at(15 * i), 0.3 + load / 4 + rng.uniform(0, 0.01) + 50 * is_hidden, None, None, None))
+            pods.append((str(node), "ns", "p", "c", at(15 * i + delay), load, None, None, None))
+            hidden |= {(str(node), at(60 * (i // 4)))} if is_hidden else set()
+    add_file(tmp_path, "node_metrics", nodes)
+    found = unaccounted_load(spark, add_file(tmp_path, "pod_metrics", pods), deviations=5)
+    assert {(row.node, row.ts) for row in found.collect()} == hidden
 
 
 def test_overlapping_reports_conflict_only_where_known_values_differ(spark):
@@ -40,11 +53,12 @@ def test_overlapping_reports_conflict_only_where_known_values_differ(spark):
     assert overlap_conflicts(readings, NODE, ["x"]).collect() == [("a", "x", 4, 2, 1, 4)]
 
 
-def test_each_episode_has_its_own_suspect(spark):
-    flags = [("a", at(i), i, i in (3, 4, 8)) for i in range(10)]
+def test_each_episode_has_its_own_suspect_or_says_that_it_has_none(spark):
+    flags = [("a", at(15 * i), i, i in (3, 4, 8, 12)) for i in range(13)]
     scored = spark.createDataFrame(flags, "node string, ts timestamp_ntz, sample_index bigint, is_anomaly boolean")
     spikes = ("early", 4), ("late", 8), ("unflagged", 6)
-    usage = [("a", "ns", pod, "c", at(i), 1.0 + (i == s), None, None, None) for pod, s in spikes for i in range(10)]
+    usage = [("a", "ns", p, "c", at(15 * i + 1), 1.0 + (i == s), None, None, None) for p, s in spikes for i in range(10)]
     found = suspects(scored, Timelines(NODE, None, 10), spark.createDataFrame(usage, TABLES["pod_metrics"]), top=1)
     found = found.select("start_index", "pod", "readings", "peak_z", "peak_cpu_share").collect()
-    assert sorted(found) == [(3, "early", 2, pytest.approx(3), 0.5), (8, "late", 1, pytest.approx(3), 0.5)]
+    peak = pytest.approx(3), 0.5
+    assert sorted(found) == [(3, "early", 3, *peak), (8, "late", 2, *peak), (12, None, 0, None, None)]
