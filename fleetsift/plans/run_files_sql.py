@@ -14,7 +14,7 @@ def _cells(line: str) -> str:
 _FILES = f"""
     SELECT *, if(kind = 'node', 1, list_position(header, 'timestamp')) AS time_at,
            list_intersect(header, if(kind = 'node', {list(NODE_METRICS)}, {list(POD_METRICS)})) AS metrics
-    FROM (SELECT *, {_cells("lines[1]")} AS header
+    FROM (SELECT *, [if(kind = 'node' AND i = 1, '', name) FOR name, i IN {_cells("lines[1]")}] AS header
           FROM (SELECT DISTINCT run_id, node, kind, written_at,
                        [rtrim(l, chr(13)) FOR l IN string_split(csv_text, chr(10))
                         IF trim(l, ' ' || chr(13)) <> ''] AS lines

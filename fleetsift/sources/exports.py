@@ -1,7 +1,8 @@
 """Text files for other tools: node and pod CSVs, and lists of anomaly indices.
 
 Every timeline has its own folder. Spark stages the files and swaps in only the folders that got rows, so a rerun
-replaces a timeline's earlier files, leaves those of others alone, and never shows a partial file.
+replaces a timeline's earlier files, leaves those of others alone, and never shows a partial file. Folders are named
+after their keys. A name that would be too long is shortened, and the table `<folder>_names` maps it back.
 """
 
 from collections.abc import Sequence
@@ -10,16 +11,17 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetsift import folders
+from fleetsift.cluster import join_stored
 from fleetsift.functions.csv_text import quote
 from fleetsift.functions.labels import labels_of
 from fleetsift.functions.times import from_micros
 from fleetsift.operators.timelines import Timelines
-from fleetsift.schemas import NODE, NODE_METRICS, POD_METRICS, RUN, doubles
+from fleetsift.schemas import NODE, NODE_METRICS, POD_METRICS, RUN, doubles, strings
 from fleetsift.sources.metric_files import TIME_COLUMN
-from fleetsift.sources.stored_table import no_rows
+from fleetsift.sources.stored_table import StoredTable, no_rows
 
-# About five years of one node at the collector's step.
-MAX_FILE_ROWS = 10_000_000
+# Spark's own escaping can triple the length of a name, and file systems allow 255 bytes.
+_LONGEST_NAME = 72
 
 # Standard CSV that keeps text exactly as it is.
 _CSV = {
@@ -31,11 +33,35 @@ _CSV = {
 }
 
 
-def _folder_name(keys: Sequence[str]) -> Column:
-    """Key values as one name that is safe on any file system."""
+def _full_name(keys: Sequence[str]) -> Column:
+    """Key values as one name with no character that a file system minds."""
     return F.concat_ws("@", *(F.url_encode(F.col(key).cast("string")) for key in keys))
 
 
+def _folder_name(keys: Sequence[str]) -> Column:
+    """The full name, or its start and its hash if it is too long. No full name holds a tilde."""
+    name = _full_name(keys)
+    shortened = F.concat(F.substring(name, 1, 24), F.lit("~"), F.substring(F.sha2(name, 256), 1, 40))
+    return F.when(F.length(name) <= _LONGEST_NAME, name).otherwise(shortened)
+
+
+def _record_names(rows: DataFrame, keys: Sequence[str], folder: str) -> None:
+    """Note in `<folder>_names` what the shortened folder names of some rows stand for."""
+    names = rows.select(_folder_name(keys).alias("name"), _full_name(keys).alias("full_name"))
+    shortened = names.where(F.length("full_name") > _LONGEST_NAME)
+    if not shortened.isEmpty():
+        table = StoredTable(rows.sparkSession, f"{folder}_names", strings(*names.columns))
+        table.upsert(shortened.distinct(), ["name"])
+
+
+def _with_full_names(rows: DataFrame, column: str, folder: str) -> DataFrame:
+    """Rows read from a folder, with the shortened names in a column restored."""
+    if not folders.exists(rows.sparkSession, f"{folder}_names/versions"):
+        return rows
+    names = StoredTable(rows.sparkSession, f"{folder}_names").read().withColumnRenamed("name", column)
+    return join_stored(rows, names, [column], "left").withColumn(column, F.coalesce("full_name", column))
+
+
 def _key_in(name: str, position: int = 0) -> Column:
     return F.url_decode(F.split(F.coalesce(name, F.lit("")), "@")[position])
 
@@ -57,15 +83,11 @@ def _cells(metrics: Sequence[str]) -> list[Column]:
     return [F.expr(f"nanvl({metric}, NULL) AS {metric}") for metric in metrics]
 
 
-def write_node_csv(nodes: DataFrame, timelines: Timelines, folder: str, max_file_rows: int = MAX_FILE_ROWS) -> None:
-    """One CSV per node, in time order, with the time in an unnamed first column.
-
-    A file is the work of one task, so a node with more than `max_file_rows` continues in further files.
-    """
-    piece = F.expr(f"sample_index div {max_file_rows}")
-    rows = timelines.numbered(nodes) if timelines.is_sliced else nodes.withColumn("sample_index", F.lit(0))
-    rows = rows.withColumn("node", _folder_name(NODE))
-    ordered = rows.repartition(timelines.partitions(rows), "node", piece).sortWithinPartitions("node", "ts")
+def write_node_csv(nodes: DataFrame, timelines: Timelines, folder: str) -> None:
+    """One CSV per node, in time order, with the time in an unnamed first column. A file is the work of one task."""
+    _record_names(nodes, NODE, folder)
+    rows = nodes.withColumn("node", _folder_name(NODE))
+    ordered = rows.repartition(timelines.partitions(rows), "node").sortWithinPartitions("node", "ts")
     cells = ordered.select("node", F.col("ts").cast("string").alias(""), *_cells(NODE_METRICS))
     _replacing(cells, "node").options(**_CSV, emptyValue="").csv(folder)
 
@@ -73,11 +95,12 @@ def write_node_csv(nodes: DataFrame, timelines: Timelines, folder: str, max_file
 def read_node_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of all files that `write_node_csv` left in a folder."""
     rows = spark.read.schema(f"ts timestamp_ntz, {doubles(*NODE_METRICS)}, node string").options(**_CSV).csv(folder)
-    return rows.select(_key_in("node").alias("node"), "ts", *NODE_METRICS)
+    return _with_full_names(rows, "node", folder).select(_key_in("node").alias("node"), "ts", *NODE_METRICS)
 
 
 def write_pod_csv(pods: DataFrame, labels: Sequence[str], folder: str) -> None:
     """One folder of CSVs per node. Adaptive execution shares a large node out among several tasks and files."""
+    _record_names(pods, NODE, folder)
     time = F.col("ts").cast("string").alias(TIME_COLUMN)
     cells = pods.select(_folder_name(NODE).alias("node"), *labels, time, *_cells(POD_METRICS))
     _replacing(cells.hint("rebalance", "node"), "node").options(**_CSV).csv(folder)
@@ -87,12 +110,14 @@ def read_pod_csv(spark: SparkSession, labels: Sequence[str], folder: str) -> Dat
     """The rows of all files that `write_pod_csv` left in a folder."""
     columns = [*(f"{label} string" for label in labels), f"{TIME_COLUMN} timestamp_ntz", doubles(*POD_METRICS)]
     rows = spark.read.schema(f"{', '.join(columns)}, node string").options(**_CSV, multiLine=True).csv(folder)
+    rows = _with_full_names(rows, "node", folder)
     rows = rows.select(_key_in("node").alias("node"), *labels, F.col(TIME_COLUMN).alias("ts"), *POD_METRICS)
     return rows.fillna("", list(labels))
 
 
-def write_run_files(nodes: DataFrame, pods: DataFrame, timelines: Timelines, folder: str) -> None:
+def write_run_files(runs: DataFrame, nodes: DataFrame, pods: DataFrame, timelines: Timelines, folder: str) -> None:
     """One node CSV and one pod CSV per collector run, with columns only for the labels and metrics that the run has."""
+    _record_names(runs, RUN, folder)
     time = F.col("ts").cast("string")
     names = F.transform(F.map_keys("labels"), lambda name: _text_cell(_label_heading(name)))
     labels = F.transform(F.map_values("labels"), _text_cell)
@@ -108,13 +133,16 @@ def write_run_files(nodes: DataFrame, pods: DataFrame, timelines: Timelines, fol
 
 
 def _label_heading(name: Column) -> Column:
-    """A label's name, with a prefix if it would pass for the time or a metric."""
-    return F.when(name.isin(TIME_COLUMN, *POD_METRICS), F.concat(F.lit("label_"), name)).otherwise(name)
+    """A label's name, with a prefix if it would pass for the time, a metric, or another name with that prefix."""
+    is_taken = name.rlike(rf"^(?:label_)*(?:{'|'.join((TIME_COLUMN, *POD_METRICS))})\z")
+    return F.when(is_taken, F.concat(F.lit("label_"), name)).otherwise(name)
 
 
 def _text_cell(text: Column) -> Column:
-    """Text as a cell of a run's file, in which no cell may hold a line break."""
-    return quote(F.regexp_replace(text, r"[\r\n]", r"\\n"))
+    """Text as a cell of a run's file, in which no cell may hold a line break. Different texts stay different."""
+    for character, escaped in (("\\", r"\\"), ("\n", r"\n"), ("\r", r"\r")):
+        text = F.replace(text, F.lit(character), F.lit(escaped))
+    return quote(text)
 
 
 def _lines(rows: DataFrame, kind: str, metrics: Sequence[str], names: list[Column], cells: list[Column]) -> DataFrame:
@@ -127,24 +155,18 @@ def _lines(rows: DataFrame, kind: str, metrics: Sequence[str], names: list[Colum
 
 def load_run_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that `write_run_files` left in a folder, in the shape of the `metric_files` table."""
-    files = _whole_files(spark, folder, "kind string, run string")
+    files = _with_full_names(_whole_files(spark, folder, "kind string, run string"), "run", folder)
     run = _key_in("run").cast("bigint").alias("run_id"), _key_in("run", 1).alias("node")
     return files.select(*run, "kind", "written_at", F.col("value").alias("csv_text"))
 
 
-def write_index_files(scored: DataFrame, timelines: Timelines, folder: str, span: int | None = MAX_FILE_ROWS) -> None:
-    """One file per timeline with the positions of its flagged rows, ascending, one per line.
-
-    A timeline with more than `span` rows is shared among tasks, and continues in further files in the order of their
-    names. Without a `span` there is always a single file.
-    """
+def write_index_files(scored: DataFrame, timelines: Timelines, folder: str) -> None:
+    """One file per timeline with the positions of its flagged rows, ascending, one per line."""
+    _record_names(scored, timelines.keys, folder)
     # Unflagged rows shrink to a single null, which the writer skips. So a timeline without flags gets an empty file.
     index = F.when(F.col("is_anomaly"), F.col("sample_index")).alias("index")
     rows = scored.select(_folder_name(timelines.keys).alias("timeline"), index).distinct()
-    if span and timelines.is_sliced and timelines.rows > span:
-        rows = rows.repartitionByRange(timelines.partitions(rows), "timeline", F.expr(f"coalesce(index, 0) div {span}"))
-    else:
-        rows = rows.repartition(timelines.partitions(rows), "timeline")
+    rows = rows.repartition(timelines.partitions(rows), "timeline")
     _replacing(rows.sortWithinPartitions("timeline", "index"), "timeline").csv(folder, lineSep="\n")
 
 

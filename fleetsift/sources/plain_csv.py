@@ -1,4 +1,4 @@
-"""Read a single node CSV or pod CSV by its path. Spark splits the file among tasks, so it may be of any size."""
+"""Read a node CSV or pod CSV by its path: a file of any size, or a folder of files with the same header."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,8 @@ from fleetsift.sources.metric_files import METRICS_BY_KIND, TIME_COLUMN
 def read_csv_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """The first line per series and time, as `ts` and the metrics that the header names; only `ts` if it has no rows.
 
-    Columns have the same roles as in `metric_files`. A line with a bad time or a surplus value is an error.
+    Columns have the same roles as in `metric_files`. A line with a bad time or a surplus value is an error. Where
+    the files of a folder overlap, the one whose name sorts last wins.
     """
     header = _header(spark, path, kind)
     cells = {name: f"cell_{position}" for position, name in enumerate(header)}
@@ -25,7 +26,7 @@ def read_csv_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
     lines = spark.read.csv(path, strings(*cells.values(), "surplus"), header=True, escape='"').select(
         parse_clock_time(F.when(F.isnull("surplus"), F.col(cells[TIME_COLUMN]))).alias("ts"),
         F.array(*(F.coalesce(cell, F.lit(ABSENT)) for cell in labels)).alias("labels"),
-        F.struct(-F.col("_metadata.file_block_start"), -F.monotonically_increasing_id()).alias("earliness"),
+        F.expr("struct(_metadata.file_name, -_metadata.file_block_start, -monotonically_increasing_id()) AS earliness"),
         *(parse_number(F.col(cells[metric])).alias(metric) for metric in metrics),
     )
     first = keep_greatest(lines, ["labels", "ts"], "earliness")
@@ -39,8 +40,14 @@ def read_csv_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
 def _header(spark: SparkSession, path: str, kind: str) -> list[str]:
     """The file's column names, with a node file's first one named as the time."""
     lines = spark.read.csv(path, escape='"')
-    if len(lines.inputFiles()) != 1 or not (names := lines.first()):
-        raise ValueError(f"{path} must be a single file with a header.")
+    if any(not name.startswith("_c") for name in lines.columns):
+        raise ValueError(f"{path} holds the folders of several timelines; name one of them.")
+    if not (names := lines.first()):
+        raise ValueError(f"{path} must start with a header.")
+    if (files := len(lines.inputFiles())) > 1:
+        text = spark.read.text(path)
+        if text.where(F.col("value") == text.first().value).select("_metadata.file_path").distinct().count() < files:
+            raise ValueError(f"The files in {path} must all have the same header.")
     header = [TIME_COLUMN, *names[1:]] if kind == "node" else list(names)
     if TIME_COLUMN not in header or len(set(header)) < len(header):
         raise ValueError(f"The header of {path} must name the time, and no column twice.")

@@ -29,22 +29,44 @@ def test_node_files_are_in_time_order_and_replaced_one_by_one(spark, tmp_path):
     }
 
 
-def test_a_huge_node_continues_in_further_files(spark, configure, tmp_path):
+def test_a_long_timeline_is_one_file(spark, configure, tmp_path):
     configure(MAX_GROUP_ROWS, 20)
     nodes = spark.createDataFrame([("a", at(i), 1.0, 1.0, 1.0, 1.0) for i in range(200)], TABLES["node_metrics"])
-    write_node_csv(nodes, Timelines.measure(NODE, nodes), str(tmp_path), max_file_rows=20)
-    files = [file.read_text().splitlines()[1:] for file in tmp_path.rglob("part-*")]
-    assert len(files) > 1 and sum(map(len, files)) == 200 and all(lines == sorted(lines) for lines in files)
+    write_node_csv(nodes, Timelines.measure(NODE, nodes), str(tmp_path))
+    assert file_texts(tmp_path) == {"node=a": NODE_HEADER + "".join(f"{at(i)},1.0,1.0,1.0,1.0\n" for i in range(200))}
+
+
+def test_long_names_come_back_from_short_folders(spark, tmp_path):
+    names = ["a", "节点" * 100, "节点" * 100 + "2"]
+    add_file(tmp_path, "node_metrics", [(name, at(0), 1.0, 1.0, 1.0, 1.0) for name in names])
+    add_file(tmp_path, "pod_metrics", [(name, "ns", "p", "c", at(0), 1.0, 1.0, 1.0, 1.0) for name in names])
+    for job in (history.write_node_files, history.write_pod_files):
+        assert sorted(row.node for row in job(spark, str(tmp_path)).collect()) == names
+
+
+def test_labels_that_differ_only_in_escapes_stay_apart(spark, tmp_path):
+    series = (({"label_timestamp": "x", "pod": pod, "timestamp": "y"}, [(0, "5")]) for pod in ("\n", "\r", "\\n"))
+    add_file(tmp_path, "range_responses", [(7, "节点" * 100, "pod_cpu_usage", at(0), at(30), 200, answer(*series))])
+    files = collector.collect_and_save_metrics(spark, str(tmp_path), str(tmp_path))
+    assert files.where("written").select("node", "row_count").collect() == [("节点" * 100, 3)]
+    header, *lines = next(iter(file_texts(tmp_path / "runs").values())).splitlines()
+    assert header == "label_label_timestamp,pod,label_timestamp,timestamp,pod_cpu_usage"
+    assert sorted(line.split(",")[1] for line in lines) == [r"\\n", r"\n", r"\r"]
 
 
 def test_run_files_have_only_the_columns_of_their_run_and_survive_an_empty_rerun(spark, tmp_path):
     def collect(name, bodies):
         rows = [(7, "n", metric, at(0), at(30), 200, body) for metric, body in bodies.items()]
-        collector.collect_and_save_metrics(spark, add_file(tmp_path / name, "range_responses", rows), str(tmp_path))
+        data_dir = add_file(tmp_path / name, "range_responses", rows)
+        return collector.collect_and_save_metrics(spark, data_dir, str(tmp_path))
 
     pods = answer(({"pod": 'a,"b"', "timestamp": "x"}, [(0, "5")]), ({"pod": "c"}, [(15, "6")]))
     collect("old", {"cpu_usage": answer(({}, [(0, "9")])), "pod_memory_usage": pods})
-    collect("new", {"memory_usage": answer(({}, [(30, "3"), (0, "1"), (0, "8")])), "pod_memory_usage": None})
+    files = collect("new", {"memory_usage": answer(({}, [(30, "3"), (0, "1"), (0, "8")])), "pod_memory_usage": None})
+    assert sorted(files.collect()) == [
+        (7, "n", "node", True, 3, 1, 0, at(0), at(30)),
+        (7, "n", "pod", False, 0, 0, 0, None, None),
+    ]
     assert file_texts(tmp_path / "runs") == {
         "kind=node/run=7@n": f",memory_usage\n{at(0)},1.0\n{at(15)},2.0\n{at(30)},3.0\n",
         "kind=pod/run=7@n": (
@@ -70,11 +92,10 @@ def test_index_files_are_sorted_as_numbers_and_leave_no_old_indices(spark, tmp_p
     assert read_index_files(spark.sql("SELECT 'a' AS node"), str(tmp_path)).collect() == [("a", "")]
 
 
-def test_the_indices_of_a_huge_timeline_continue_in_ordered_files(spark, tmp_path):
+def test_the_indices_of_a_long_timeline_are_one_file(spark, tmp_path):
     scored = spark.range(200).selectExpr("'a' AS node", "id AS sample_index", "id % 3 = 0 AS is_anomaly")
-    write_index_files(scored, Timelines(NODE, timedelta(hours=1), 200), str(tmp_path), span=50)
-    texts = [file.read_text() for file in sorted(tmp_path.rglob("part-*"))]
-    assert len(texts) > 1 and "".join(texts) == "".join(f"{index}\n" for index in range(0, 200, 3))
+    write_index_files(scored, Timelines(NODE, timedelta(hours=1), 200), str(tmp_path))
+    assert file_texts(tmp_path) == {"timeline=a": "".join(f"{index}\n" for index in range(0, 200, 3))}
 
 
 @pytest.mark.parametrize("job", [samples.archive_samples, samples.node_table_from_samples])

@@ -73,3 +73,10 @@ def test_a_long_history_is_collected_as_consecutive_runs(spark, tmp_path):
     files = collect_from_server(spark, HttpSource(SERVER, 2, both_ends), str(tmp_path), ["a", "b"], at(7200), windows=2)
     spans = {(file.node, file.first_ts, file.last_ts, file.row_count) for file in files.collect()}
     assert spans == {(node, at(start), at(start + 3600), 241) for node in "ab" for start in (0, 3600)}
+
+
+def test_nodes_are_found_on_the_server_and_asked_for_one_by_one(spark, tmp_path):
+    roll_call, own = answer(({"node": "a"}, [(0, "1")]), ({"node": "b"}, [(0, "1")])), answer(({}, [(0, "1")]))
+    source = HttpSource(SERVER, 2, lambda url, timeout: (200, own if "node%3D" in url else roll_call))
+    files = collect_from_server(spark, source, str(tmp_path), end=at(3600)).collect()
+    assert sorted((file.node, file.row_count) for file in files) == [("a", 1), ("a", 1), ("b", 1), ("b", 1)]
