@@ -3,10 +3,12 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass
 from datetime import datetime, timedelta
 from types import UnionType
 from typing import get_args, get_origin
 
+from fleetsift import folders
 from fleetsift.cluster import discarding_intermediates
 from fleetsift.plans import backfill, collector, detection, features, history, models, reports, run_files, samples
 from fleetsift.session import session_builder
@@ -15,6 +17,8 @@ from fleetsift.streaming import samples as sample_streams
 
 _MODULES = (samples, collector, run_files, history, features, models, detection, backfill, reports)
 _STREAM_MODULES = (sample_streams, readings, scoring, runs)
+# Fixed folders let a second run find the outputs and the models of the first.
+_FOLDERS = {"output_dir": "fleetsift-output", "model_dir": "fleetsift-models"}
 # How each type of parameter is read from text, and what the help calls it.
 _READERS = {
     str: (str, "TEXT"),
@@ -25,6 +29,12 @@ _READERS = {
 }
 
 
+def _parameters(function: Callable) -> list[inspect.Parameter]:
+    """A job's parameters, with the fields of a group of settings in place of the group."""
+    own = inspect.signature(function).parameters.values()
+    return [each for p in own for each in (_parameters(p.annotation) if is_dataclass(p.annotation) else [p])]
+
+
 def _option(parameter: inspect.Parameter) -> dict | None:
     """The `argparse` settings of a parameter; None if its type can't be given as text."""
     kind = parameter.annotation
@@ -32,14 +42,15 @@ def _option(parameter: inspect.Parameter) -> dict | None:
     is_list = get_origin(kind) is Sequence
     if not (reader := _READERS.get(get_args(kind)[0] if is_list else kind)):
         return None
-    is_required = parameter.default is parameter.empty
+    default = _FOLDERS.get(parameter.name, parameter.default)
+    is_required = default is parameter.empty
     return {
         "type": reader[0],
         "metavar": reader[1],
         "nargs": "+" if is_list else None,
         "required": is_required,
-        "default": argparse.SUPPRESS,
-        "help": None if is_required else f"default: {parameter.default}",
+        "default": _FOLDERS.get(parameter.name, argparse.SUPPRESS),
+        "help": None if is_required else f"default: {default}",
     }
 
 
@@ -63,7 +74,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=function.__doc__.splitlines()[0], description=function.__doc__)
         command.set_defaults(job=function)
         command.add_argument("--result", metavar="FOLDER", help="write the result as Parquet instead of showing it")
-        for parameter in inspect.signature(function).parameters.values():
+        for parameter in _parameters(function):
             if option := _option(parameter):
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
     return parser
@@ -73,7 +84,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the chosen job, and write its result or show the first rows."""
     options = vars(build_parser().parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result")
+    for name, parameter in inspect.signature(job).parameters.items():
+        if is_dataclass(group := parameter.annotation):
+            options[name] = group(**{field.name: options.pop(field.name) for field in fields(group) if field.name in options})
     spark = session_builder().getOrCreate()
+    for name in sorted(_FOLDERS.keys() & options.keys()):
+        file_system, path = folders.resolve(spark, options[name])
+        options[name] = file_system.makeQualified(path).toString()
+        print(f"{name}: {options[name]}")
     with discarding_intermediates(spark):
         result = job(spark, **options)
         if result_dir:

@@ -1,5 +1,6 @@
 """Dense autoencoder: unusual rows are those that a network trained on the usual ones reconstructs badly."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -41,83 +42,87 @@ def layer_widths(features: int) -> tuple[int, ...]:
 
 @dataclass(frozen=True, kw_only=True)
 class Autoencoder(Detector):
-    """Three hidden ReLU layers and a linear output, trained with Adam. The score is the mean squared error."""
+    """Three hidden ReLU layers and a linear output, trained with Adam. The score is the mean squared error.
+
+    Training rows are dealt out to shards of at most `shard_rows`. The epochs are divided into `rounds`, in which every
+    shard goes on from the common weights and optimizer state, and after which those are averaged (McMahan et al.,
+    AISTATS 2017). With one shard, that is a single uninterrupted run of Adam.
+    """
 
     name = "autoencoder"
-    model_schema = f"input_width int, layers {LAYERS}"
+    model_schema = f"input_width int, layers {LAYERS}, training_rows bigint"
 
     epochs: int = 100
     batch_rows: int = 64
     learning_rate: float = 0.001
-    # How often the shards of a large population average their weights in the course of the epochs.
-    averagings: int = 4
+    shard_rows: int = 100_000
+    rounds: int = 4
 
     def fit(self, x: np.ndarray) -> pa.Table:
-        width = x.shape[1]
-        weights = self._train(self._initial_weights(width), x[: int(len(x) * TRAINING_SHARE)], self.epochs)
-        return _as_model(weights, width)
+        state, x = self._initial_state(x.shape[1]), x[: int(len(x) * TRAINING_SHARE)]
+        shards = max(1, math.ceil(len(x) / self.shard_rows))
+        for stage in range(self.rounds):
+            state = np.mean([self._train(state, x[shard::shards], stage) for shard in range(shards)], axis=0)
+        return _as_model(state, x.shape[1], len(x))
 
     def score(self, model: pa.Table, x: np.ndarray) -> Sequence[np.ndarray]:
         return [reconstruction_errors(model, x)]
 
-    def fit_sharded(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One network per key, from all its rows whose `is_holdout` is false.
-
-        Every shard trains its own copy for a while, then the copies are averaged and training goes on from the average
-        (McMahan et al., AISTATS 2017). Only weights are exchanged.
-        """
-        rows = rows.select(*keys, "shard", "draw", "is_holdout", "features")
-        networks = rows.limit(0).selectExpr(*keys, "0 AS input_width", "array(0D) AS weights")
-        for stage, epochs in enumerate(np.array_split(np.arange(self.epochs), self.averagings)):
-            networks = materialize(self._train_and_average(rows, networks, keys, stage, len(epochs)))
+    def fit_sharded(self, rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+        """One network per key, from the rows of each `shard` whose `is_holdout` is false. Only states are exchanged."""
+        rows = rows.select(*keys, "shard", F.col(order).alias("place"), "is_holdout", "features")
+        networks = rows.limit(0).selectExpr(*keys, "array(0D) AS state")
+        for stage in range(self.rounds):
+            networks = materialize(self._train_and_average(rows, networks, keys, stage))
 
         def finish(network: pa.Table) -> pa.Table:
-            return with_keys(_as_model(matrix(network["weights"])[0], network["input_width"][0].as_py()), keys, network)
+            width, trained_on = (network[name][0].as_py() for name in ("input_width", "training_rows"))
+            return with_keys(_as_model(matrix(network["state"])[0], width, trained_on), keys, network)
 
         return networks.groupBy(*keys).applyInArrow(finish, extended(rows, keys, self.model_schema))
 
     def fit_and_score_sharded(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        networks = self.fit_sharded(rows.withColumn("is_holdout", is_holdout("population")), keys)
+        shards = F.greatest(F.lit(1), F.ceil(training_rows("population") / self.shard_rows))
+        dealt = rows.withColumns({"is_holdout": is_holdout("population"), "shard": F.col("sample_index") % shards})
+        networks = self.fit_sharded(dealt, keys, "sample_index")
         return self.score_sharded(rows, keys, networks), networks
 
-    def _train_and_average(
-        self, rows: DataFrame, networks: DataFrame, keys: Sequence[str], stage: int, epochs: int
-    ) -> DataFrame:
+    def _train_and_average(self, rows: DataFrame, networks: DataFrame, keys: Sequence[str], stage: int) -> DataFrame:
         def train(shard: pa.Table, network: pa.Table) -> pa.Table:
             if not len(shard):
                 return pa.table({})
-            shard = shard.sort_by("draw")
+            shard = shard.sort_by("place")
             x = matrix(shard["features"])[~shard["is_holdout"].to_numpy()]
-            start = matrix(network["weights"])[0] if len(network) else self._initial_weights(x.shape[1])
-            weights = self._train(start, x, epochs, stage).astype(np.float64)
-            copy = {"input_width": np.int32([x.shape[1]]), "share": [max(len(x), 1)], "weights": [weights]}
+            start = matrix(network["state"])[0] if len(network) else self._initial_state(x.shape[1])
+            copy = {"input_width": np.int32([x.shape[1]]), "rows": [len(x)], "state": [self._train(start, x, stage)]}
             return with_keys(pa.table(copy), keys, shard)
 
-        schema = extended(rows, keys, "input_width int, share bigint, weights array<double>")
+        schema = extended(rows, keys, "input_width int, rows bigint, state array<double>")
         return (
             per_shard(rows, networks, keys, train, schema)
-            .selectExpr(*keys, "input_width", "share", "posexplode(weights) AS (position, weight)")
+            .selectExpr(*keys, "input_width", "rows", "posexplode(state) AS (position, value)")
             .groupBy(*keys, "input_width", "position")
-            .agg(F.expr("sum(share * weight) / sum(share) AS weight"))
-            .groupBy(*keys, "input_width")
-            .agg(F.expr("sort_array(collect_list(struct(position, weight))).weight AS weights"))
+            .agg(F.avg("value").alias("value"), F.sum("rows").alias("training_rows"))
+            .groupBy(*keys, "input_width", "training_rows")
+            .agg(F.expr("sort_array(collect_list(struct(position, value))).value AS state"))
         )
 
-    def _initial_weights(self, features: int) -> np.ndarray:
-        """Glorot-uniform weights and zero biases, as one flat vector."""
+    def _initial_state(self, features: int) -> np.ndarray:
+        """Glorot-uniform weights and zero biases, Adam's two moments of each, and its number of steps, as one vector."""
         rng = np.random.default_rng(self.seed)
         parts = []
         for inputs, outputs in pairwise(layer_widths(features)):
             parts += [rng.uniform(-1, 1, inputs * outputs) * np.sqrt(6 / (inputs + outputs)), np.zeros(outputs)]
-        return np.concatenate(parts)
+        return np.concatenate([*parts, np.zeros(2 * sum(map(len, parts)) + 1)])
 
-    def _train(self, start: np.ndarray, x: np.ndarray, epochs: int, stage: int = 0) -> np.ndarray:
+    def _train(self, state: np.ndarray, x: np.ndarray, stage: int) -> np.ndarray:
+        """The state after the epochs of one round on one shard."""
         rng = np.random.default_rng([self.seed, stage + 1])
-        x, weights = steady(x).astype(np.float32), start.astype(np.float32)
-        gradient, momentum, energy = np.zeros((3, len(weights)), np.float32)
+        x, step = steady(x).astype(np.float32), float(state[-1])
+        weights, momentum, energy = state[:-1].astype(np.float32).reshape(3, -1)
+        gradient = np.zeros_like(weights)
         layers, slopes = split_layers(weights, x.shape[1]), split_layers(gradient, x.shape[1])
-        step = 0
-        for _ in range(epochs):
+        for _ in range(stage, self.epochs, self.rounds):
             shuffled = x[rng.permutation(len(x))]
             for first in range(0, len(x), self.batch_rows):
                 backpropagate(layers, shuffled[first : first + self.batch_rows], slopes)
@@ -126,7 +131,7 @@ class Autoencoder(Detector):
                 energy += (1 - _BETA_2) * (gradient * gradient - energy)
                 rate = self.learning_rate * (1 - _BETA_2**step) ** 0.5 / (1 - _BETA_1**step)
                 weights -= rate * momentum / (np.sqrt(energy) + _EPSILON)
-        return weights
+        return np.concatenate([weights, momentum, energy, [step]])
 
 
 def score_with_network(vectors: DataFrame, network: DataFrame) -> DataFrame:
@@ -169,7 +174,7 @@ def backpropagate(layers: list, batch: np.ndarray, slopes: list) -> None:
             error = np.dot(error, layers[depth][0].T) * (signals[depth] > 0)
 
 
-def _as_model(flat: np.ndarray, features: int) -> pa.Table:
-    layers = split_layers(flat.astype(np.float64), features)
-    described = [{"weights": list(weights), "bias": bias} for weights, bias in layers]
-    return pa.table({"input_width": np.int32([features]), "layers": pa.array([described], _LAYERS_TYPE)})
+def _as_model(state: np.ndarray, features: int, trained_on: int) -> pa.Table:
+    described = [{"weights": list(weights), "bias": bias} for weights, bias in split_layers(state, features)]
+    layers = pa.array([described], _LAYERS_TYPE)
+    return pa.table({"input_width": np.int32([features]), "layers": layers, "training_rows": [trained_on]})

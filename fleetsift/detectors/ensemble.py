@@ -1,6 +1,7 @@
 """Run the three detectors together and flag the rows that they find most unusual on average."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from fleetsift.detectors.base import SEED
 from fleetsift.detectors.forest import IsolationForest, score_with_forest
 from fleetsift.detectors.per_timeline import Fitted, fit_and_score, score_saved
 from fleetsift.detectors.svm import OneClassSvm, score_with_support
-from fleetsift.operators.features import FeatureSet
+from fleetsift.operators.features import FRAME_ROWS, FeatureSet
 from fleetsift.operators.reshape import numeric_columns
 from fleetsift.operators.rollup import RUN_METRICS, clean_readings, complete_timelines
 from fleetsift.operators.scaling import PERCENTILE, blend_and_flag
@@ -24,19 +25,37 @@ SCORE_COLUMNS = ("sample_index", *DETECTORS, "score", "threshold", "is_anomaly")
 SCORE_SCHEMA = f"sample_index bigint, {doubles(*DETECTORS, 'score', 'threshold')}, is_anomaly boolean"
 
 
+@dataclass(frozen=True)
+class Tuning:
+    """The rows in a rolling frame and in a lag, the forest's trees, the autoencoder's epochs and the SVM's `nu`."""
+
+    frame_rows: int = FRAME_ROWS
+    lag_rows: int = 1
+    trees: int = IsolationForest.trees
+    epochs: int = Autoencoder.epochs
+    nu: float = OneClassSvm.nu
+    # Beyond so many training rows, the autoencoder is trained in shards.
+    shard_rows: int = Autoencoder.shard_rows
+
+    def vectors(self, features: FeatureSet, filled: DataFrame, timelines: Timelines, with_scaler: bool = False) -> DataFrame:
+        """The standardized vectors of gap-free timelines, with this frame and lag."""
+        return replace(features, frame_rows=self.frame_rows, lag_rows=self.lag_rows).vectors(filled, timelines, with_scaler)
+
+
 def detect(
     vectors: DataFrame,
     timelines: Timelines,
     seed: int = SEED,
     percentile: float = PERCENTILE,
     networks: DataFrame | None = None,
+    tuning: Tuning = Tuning(),
 ) -> Fitted:
     """Fit the detectors to each timeline, and flag the rows whose mean scaled score is above its percentile.
 
     If saved `networks` are passed, they are reused where they fit, and the newly trained ones are returned too.
     """
-    autoencoder = Autoencoder(seed=seed)
-    detectors = IsolationForest(seed=seed), autoencoder, OneClassSvm()
+    autoencoder = Autoencoder(seed=seed, epochs=tuning.epochs, shard_rows=tuning.shard_rows)
+    detectors = IsolationForest(seed=seed, trees=tuning.trees), autoencoder, OneClassSvm(nu=tuning.nu)
     scores, trained = fit_and_score(vectors, timelines, detectors, None if networks is None else autoencoder, networks)
     marked = blend_and_flag(scores, timelines, DETECTORS, percentile)
     return Fitted(marked.select(*timelines.keys, "ts", *SCORE_COLUMNS), trained)
@@ -48,6 +67,7 @@ def find_anomalies(
     metrics: Sequence[str] | None = None,
     seed: int = SEED,
     percentile: float = PERCENTILE,
+    tuning: Tuning = Tuning(),
 ) -> DataFrame:
     """Run the whole detector on any wide table with a zone-less `ts`: fill, derive features, fit, blend and flag.
 
@@ -67,8 +87,9 @@ def find_anomalies(
     if not readings.where(" OR ".join(f"{key} IS NULL" for key in timeline)).isEmpty():
         raise ValueError(f"The key columns {list(keys)} must not be null.")
     timelines = Timelines.measure(timeline, readings)
-    vectors = features.vectors(complete_timelines(readings, timelines, features.metrics), timelines)
-    return detect(vectors, timelines, seed, percentile).scores.drop("scope").toDF(*keys, "ts", *SCORE_COLUMNS)
+    vectors = tuning.vectors(features, complete_timelines(readings, timelines, features.metrics), timelines)
+    scores, _ = detect(vectors, timelines, seed, percentile, tuning=tuning)
+    return scores.drop("scope").toDF(*keys, "ts", *SCORE_COLUMNS)
 
 
 class SavedModels(NamedTuple):

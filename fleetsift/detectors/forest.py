@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetsift.cluster import attach, materialize
 from fleetsift.detectors.arrays import extended, matrix, steady, with_keys
 from fleetsift.detectors.base import Detector
 from fleetsift.detectors.sharding import sum_over_model
@@ -32,12 +33,7 @@ class IsolationForest(Detector):
     sample_rows: int = SAMPLE_ROWS
 
     def fit(self, x: np.ndarray) -> pa.Table:
-        rng = np.random.default_rng(self.seed)
-        if len(x) > self.sample_rows:
-            samples = np.stack([rng.choice(len(x), self.sample_rows, replace=False) for _ in range(self.trees)])
-        else:
-            samples = np.tile(np.arange(len(x)), (self.trees, 1))
-        return _grow(steady(x), samples, rng)
+        return self._fit_drawn(x[self._drawn(len(x))], len(x))
 
     def score(self, model: pa.Table, x: np.ndarray) -> Sequence[np.ndarray]:
         grown_on = model["vertices"][0][0]["n_rows"].as_py()
@@ -45,23 +41,48 @@ class IsolationForest(Detector):
             return [np.zeros(len(x))]
         return [2 ** (-path_sums(model, x) / len(model) / expected_path(grown_on)) - 0.5]
 
-    def fit_sharded(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One forest per key. A forest never sees more rows than its trees draw, however large the population.
-
-        So a uniform pool of that size is drawn across the cluster, and the trees draw from the pool.
-        """
+    def fit_and_score_sharded(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The same forests as `fit` grows. Only the rows that the trees draw are brought together."""
 
-        def grow(pool: pa.Table) -> pa.Table:
-            return with_keys(self.fit(matrix(pool.sort_by("draw")["features"])), keys, pool)
+        def draw(timeline: pa.Table) -> pa.Table:
+            return with_keys(pa.table({"sample_index": self._drawn(timeline["population"][0].as_py())}), keys, timeline)
 
-        pool_rows = max(self.trees, 10) * self.sample_rows
-        pool = rows.where(f"draw * population < {pool_rows}").select(*keys, "draw", "features")
-        return pool.groupBy(*keys).applyInArrow(grow, extended(rows, keys, self.model_schema))
+        def grow(drawn: pa.Table) -> pa.Table:
+            x = matrix(drawn.sort_by("sample_index")["features"])
+            return with_keys(self._fit_drawn(x, drawn["population"][0].as_py()), keys, drawn)
 
-    def fit_and_score_sharded(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        forests = self.fit_sharded(rows, keys)
+        timelines = rows.where("sample_index = 0").select(*keys, "population").groupBy(*keys)
+        wanted = timelines.applyInArrow(draw, extended(rows, keys, "sample_index bigint"))
+        drawn = attach(rows, wanted, wanted.columns).select(*wanted.columns, "population", "features")
+        forests = materialize(drawn.groupBy(*keys).applyInArrow(grow, extended(rows, keys, self.model_schema)))
         return self.score_sharded(rows, keys, forests), forests
 
+    def fit_pooled(self, rows: DataFrame, population: int) -> DataFrame:
+        """One forest for all rows from `into_shards`. They have no order, so random rows take the drawn positions."""
+
+        def grow(drawn: pa.Table) -> pa.Table:
+            return self._fit_drawn(matrix(drawn.sort_by("draw")["features"]), population)
+
+        needed = len(self._drawn(population))
+        # The filter only spares the sort. It lets through twice as many rows as needed, and a hundred more.
+        drawn = rows.where(f"draw * population < {2 * needed + 100}").orderBy("draw").limit(needed)
+        return drawn.select("draw", "features").groupBy().applyInArrow(grow, self.model_schema)
+
+    def _samples(self, population: int) -> np.ndarray:
+        """Per tree, the positions of its rows."""
+        if population <= self.sample_rows:
+            return np.tile(np.arange(population), (self.trees, 1))
+        rng = np.random.default_rng([self.seed, 1])
+        return np.stack([rng.choice(population, self.sample_rows, replace=False) for _ in range(self.trees)])
+
+    def _drawn(self, population: int) -> np.ndarray:
+        """The positions that any tree draws, in ascending order."""
+        return np.unique(self._samples(population))
+
+    def _fit_drawn(self, x: np.ndarray, population: int) -> pa.Table:
+        _, samples = np.unique(self._samples(population), return_inverse=True)
+        return _grow(steady(x), samples, np.random.default_rng(self.seed))
+
 
 def score_with_forest(vectors: DataFrame, trees: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Add `mean_path` and the score `iforest` from one forest whose trees were each grown on so many rows."""

@@ -15,7 +15,8 @@ from fleetsift.cluster import materialize
 from fleetsift.detectors.autoencoder import Autoencoder
 from fleetsift.functions.times import time_literal
 from fleetsift.operators.reshape import keep_greatest
-from fleetsift.sources.stored_table import StoredTable, no_rows
+from fleetsift.schemas import SCALER
+from fleetsift.sources.stored_table import UNPARTITIONED, StoredTable, no_rows
 
 _log = logging.getLogger(__name__)
 _STORAGE_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
@@ -39,21 +40,35 @@ def usable_networks(saves: DataFrame, keys: Sequence[str], width: int) -> DataFr
 
 
 class NetworkStore:
-    """The current network of each key. It only saves work, so trouble with it is logged and never stops a job."""
-
-    def __init__(self, spark: SparkSession, folder: str, key_schema: str):
+    """The current network of each key, with the number of rows and the scaled features that it was trained on.
+
+    The store only saves work, so trouble with it is logged and never stops a job. Given a table with the `wanted`
+    keys, it reads only the partitions that hold those.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key_schema: str,
+        partition_by: str = UNPARTITIONED,
+        wanted: DataFrame | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.keys = StructType.fromDDL(key_schema).names
         self._schema = f"{key_schema}, model_id bigint, saved_at timestamp_ntz, {Autoencoder.model_schema}"
+        self._schema += f", scaler {SCALER}"
+        self._partition_by, self._wanted = partition_by, wanted
 
     def saves(self, initial: DataFrame | None = None) -> DataFrame:
         """The current save of each key, intact or not. An empty or unreadable store starts from the `initial` saves."""
-        start = no_rows(self.spark, self._schema) if initial is None else current_saves(initial, self.keys)
+        start = no_rows(self.spark, self._schema) if initial is None else self._complete(current_saves(initial, self.keys))
         with self._tolerating("read"):
             if (table := self._open()).partitions:
                 # Reading everything now makes damaged files fail here rather than in the job.
-                return materialize(table.read())
+                partitions = None if self._wanted is None else table.partitions_of(self._wanted)
+                return materialize(self._complete(table.read(partitions)))
             if initial is None:
                 return start
         with self._tolerating("start"):
@@ -65,17 +80,21 @@ class NetworkStore:
     def networks(self, saves: DataFrame | None = None) -> DataFrame:
         """The intact networks among the saves, in the form that scoring takes."""
         saves = self.saves() if saves is None else saves
-        return saves.where(is_intact()).select(*self.keys, "input_width", "layers")
+        return saves.where(is_intact()).select(*self.keys, "input_width", "layers", "training_rows")
 
     def save(self, networks: DataFrame) -> None:
         """Make newly trained networks the current ones of their keys."""
         stamped = networks.withColumn("saved_at", time_literal(datetime.now(UTC)))
         saves = stamped.withColumn("model_id", F.shiftrightunsigned(F.xxhash64(*self.keys, "saved_at"), 1))
         with self._tolerating("update"):
-            self._open().upsert(saves, self.keys)
+            self._open().upsert(self._complete(saves), self.keys)
+
+    def _complete(self, saves: DataFrame) -> DataFrame:
+        """Saves from elsewhere, with null for what they don't tell."""
+        return no_rows(self.spark, self._schema).unionByName(saves, allowMissingColumns=True)
 
     def _open(self) -> StoredTable:
-        return StoredTable(self.spark, self.folder, self._schema)
+        return StoredTable(self.spark, self.folder, self._schema, self._partition_by)
 
     @contextmanager
     def _tolerating(self, action: str) -> Iterator[None]:

@@ -1,7 +1,8 @@
 """Give every timeline its own models.
 
 A short timeline is fitted and scored by one task, where its vectors already are, so the models never travel. A
-timeline that is too long for that is dealt out to shards, and each detector fits it across the cluster.
+timeline that is too long for that is dealt out to shards, and each detector fits it across the cluster. It does so
+by the same rule, so the limit decides where the work runs and not what comes of it.
 """
 
 from collections.abc import Sequence
@@ -36,20 +37,21 @@ def fit_and_score(
 ) -> Fitted:
     """Fit the detectors to each timeline, and replace `features` by their scores.
 
-    The models of the detector `keep` are returned too. `saved` may hold earlier models of that detector; a timeline
-    whose saved `input_width` matches its vectors uses that model and fits none.
+    The models of the detector `keep` are returned too, with the vectors' `scaler` if they have one. `saved` may hold
+    earlier networks. A timeline uses its own and fits none if the `input_width` matches, unless that network had no
+    `training_rows` and now there are some.
     """
     short, long = _split(vectors, timelines)
     fitted = _fit_in_tasks(short, timelines.keys, detectors, keep, saved)
     if long is None:
         return fitted
-    models = fitted.models
-    for position, detector in enumerate(detectors):
-        long = materialize(long) if position else long
-        long, new = _fit_across_tasks(long, timelines.keys, detector, saved if detector == keep else None)
+    keys, models, scores = list(timelines.keys), fitted.models, long
+    for detector in detectors:
+        scored, new = _fit_across_tasks(long.drop("scaler"), keys, detector, saved if detector == keep else None)
+        scores = scores.join(scored.select(*keys, "ts", *detector.columns), [*keys, "ts"])
         if detector == keep and new is not None:
-            models = models.unionByName(new)
-    return Fitted(fitted.scores.unionByName(long.select(*fitted.scores.columns)), models)
+            models = models.unionByName(new.join(long.where("sample_index = 0").select(*keys, *_scaler(long)), keys))
+    return Fitted(fitted.scores.unionByName(scores.select(*fitted.scores.columns)), models)
 
 
 def score_saved(vectors: DataFrame, timelines: Timelines, detector: Detector, models: DataFrame) -> DataFrame:
@@ -88,6 +90,7 @@ def _fit_in_tasks(
         rows = rows.sort_by("ts")
         x = matrix(rows["features"])
         is_reused = known is not None and known["input_width"].to_pylist() == [x.shape[1]]
+        is_reused = is_reused and (len(x) == 1 or known["training_rows"].to_pylist() != [0])
         models = {d: known if d == keep and is_reused else d.fit(x) for d in detectors}
         for detector, model in models.items():
             rows = detector.append_scores(rows, model)
@@ -106,9 +109,13 @@ def _fit_in_tasks(
         paired = groups.cogroup(grouped(saved, keys))
         result = paired.applyInArrow(lambda rows, known: run(rows, known.drop_columns(keys)), schema)
     if not keep:
-        return Fitted(result, None)
+        return Fitted(result.drop("scaler"), None)
     result = materialize(result)
-    return Fitted(result.drop("model"), result.select(*keys, F.inline("model")))
+    return Fitted(result.drop("model", "scaler"), result.select(*keys, F.inline("model"), *_scaler(result)))
+
+
+def _scaler(vectors: DataFrame) -> list[str]:
+    return ["scaler"] if "scaler" in vectors.columns else []
 
 
 def _on_first_row(model: pa.Table, rows: int, is_wanted: bool) -> pa.Array:
@@ -124,7 +131,7 @@ def _fit_across_tasks(
     if saved is None:
         return detector.fit_and_score_sharded(rows, keys)
     widths = rows.where("sample_index = 0").select(*keys, F.size(F.array_compact("features")).alias("input_width"))
-    usable = materialize(saved.join(widths, [*keys, "input_width"]))
+    usable = materialize(saved.where("training_rows IS DISTINCT FROM 0").join(widths, [*keys, "input_width"]))
     covered, rest = (join_stored(rows, usable.select(*keys), keys, how) for how in ("left_semi", "left_anti"))
     scored, models = detector.score_sharded(covered, keys, usable), None
     if not rest.isEmpty():

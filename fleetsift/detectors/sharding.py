@@ -14,17 +14,18 @@ from fleetsift.cluster import decoded_bytes, materialize, max_broadcast_bytes, m
 from fleetsift.detectors.arrays import matrix
 
 # The rows of a large population that one task trains on or scores at a time.
-_SHARD_ROWS = 8192
+SHARD_ROWS = 8192
 
 
-def into_shards(rows: DataFrame, identity: Sequence[str], seed: int = 0) -> DataFrame:
+def into_shards(rows: DataFrame, identity: Sequence[str], seed: int = 0, shard_rows: int | None = None) -> DataFrame:
     """Deal rows out to shards of bounded size, at random but repeatably.
 
     The rows need a column `population`, the number of rows that share their model. They gain `draw`, a uniform number
-    in [0, 1) that depends only on the seed and the identity columns, and their `shard`.
+    in [0, 1) that depends only on the seed and the identity columns, and their `shard`. Where the shards shape the
+    model, pass `shard_rows`; otherwise their size follows the session's limit.
     """
     draw = f"shiftrightunsigned(xxhash64({', '.join(identity)}, {seed}), 11) / {2**53}"
-    shards = f"ceil(population / {_shard_rows(rows)})"
+    shards = f"ceil(population / {shard_rows or _shard_rows(rows)})"
     return rows.selectExpr("*", f"{draw} AS draw").selectExpr("*", f"floor(draw * {shards}) AS shard")
 
 
@@ -34,7 +35,7 @@ def into_stretches(rows: DataFrame) -> DataFrame:
 
 
 def _shard_rows(rows: DataFrame) -> int:
-    return min(_SHARD_ROWS, max_group_rows(rows.sparkSession))
+    return min(SHARD_ROWS, max_group_rows(rows.sparkSession))
 
 
 def grouped(df: DataFrame, keys: Sequence[str]) -> GroupedData:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import join_stored, materialize, max_group_rows
+from fleetsift.cluster import attach, join_stored, materialize, max_group_rows
 from fleetsift.detectors.arrays import extended, list_array, matrix, steady, with_keys
 from fleetsift.detectors.base import Detector
 from fleetsift.detectors.sharding import by_shard, per_shard, sum_over_model
@@ -31,7 +31,6 @@ _WORKING_ROWS = 1000
 _CANDIDATES_PER_WEIGHT = 4
 # How far kernel sums on the boundary may differ at the end, relative to their size.
 _TOLERANCE = 1e-4
-_SHARDED_TOLERANCE = 1e-3
 _PRECISE_STEPS = 10_000
 _NEGLIGIBLE_WEIGHT = 1e-7
 # Keeps the projection solvable when landmarks nearly coincide.
@@ -70,17 +69,22 @@ class OneClassSvm(Detector):
         return gamma, rho, sums, rho - sums
 
     def fit_and_score_sharded(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """The exact optimum. No task holds more than a shard and a working set, not even all the support vectors."""
-        state = rows.selectExpr("*", f"{_SQUARED_NORM} AS norm", "0D AS alpha", "0D AS kernel_sum")
+        """The same optimum as `fit` finds. No task holds more than a shard and a working set.
+
+        Each pass stores only the weights and kernel sums; the vectors stay where they are.
+        """
+        vectors, row = rows.select(*keys, "shard", "sample_index", "features"), [*keys, "sample_index"]
+        state = vectors.selectExpr(*row, "shard", f"{_SQUARED_NORM} AS norm", "0D AS alpha", "0D AS kernel_sum")
         progress, solved = self._progress(state, keys), []
-        while not progress.where("NOT is_solved").isEmpty():
-            active = join_stored(state, progress.where("NOT is_solved"), keys)
-            moves = self._moves(active, keys)
-            state = materialize(per_shard(active.select(*state.columns), moves, keys, _apply_moves, state.schema))
+        while not (unsolved := progress.where("NOT is_solved")).isEmpty():
+            active = join_stored(state, unsolved, keys)
+            moves = self._moves(active, vectors, keys)
+            both = active.unionByName(join_stored(vectors, unsolved, keys, "left_semi"), allowMissingColumns=True)
+            state = materialize(per_shard(both.select(*state.columns, "features"), moves, keys, _apply_moves, state.schema))
             progress = self._progress(state, keys)
             if not progress.where("is_solved").isEmpty():
                 solved.append(join_stored(state, progress.where("is_solved"), keys))
-        final = reduce(DataFrame.unionByName, solved)
+        final = rows.join(reduce(DataFrame.unionByName, solved).select(*row, "alpha", *self.details), row)
         scored = final.selectExpr(*rows.columns, *self.details, f"rho - kernel_sum AS {self.name}")
         support = final.where("alpha > 0")
         return scored, support.selectExpr(*keys, "alpha", "gamma", "rho", "array_compact(features) AS coords")
@@ -116,10 +120,10 @@ class OneClassSvm(Detector):
             F.expr("max(kernel_sum) FILTER (WHERE alpha > 0) AS high"),
             F.expr("min(kernel_sum) FILTER (WHERE alpha < 1) AS low"),
         )
-        is_solved = f"missing < {_NEGLIGIBLE_WEIGHT} AND high - low <= {_SHARDED_TOLERANCE} * high AS is_solved"
+        is_solved = f"missing < {_NEGLIGIBLE_WEIGHT} AND high - low <= {_TOLERANCE} * high AS is_solved"
         return materialize(totals.selectExpr(*keys, "gamma", "missing", "quota", "(high + low) / 2 AS rho", is_solved))
 
-    def _moves(self, state: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _moves(self, state: DataFrame, vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows of each key's working set whose weight changes, with the new `alpha` and the `change`."""
 
         def first(rows: DataFrame, order: Column) -> DataFrame:
@@ -135,14 +139,16 @@ class OneClassSvm(Detector):
             rows = rows.sort_by([("kernel_sum", "ascending"), ("norm", "descending")])
             alpha, sums, gamma, missing = (rows[c].to_numpy() for c in ("alpha", "kernel_sum", "gamma", "missing"))
             added = _affordable(missing[0], alpha)
-            better, _ = _solve(matrix(rows["features"]), alpha, sums, gamma[0], added, _SHARDED_TOLERANCE / 2)
+            better, _ = _solve(matrix(rows["features"]), alpha, sums, gamma[0], added, _TOLERANCE / 2)
+            _require_progress((better != alpha).any())
             moves = {"row": rows["sample_index"], "coords": rows["features"], "gamma": gamma, "alpha": better}
             return with_keys(pa.table(moves | {"change": better - alpha}).filter(better != alpha), keys, rows)
 
         rising = first(state.where("alpha < 1"), F.asc("kernel_sum"))
         falling = first(state.where("alpha > 0"), F.desc("kernel_sum"))
         schema = extended(state, keys, "row bigint, coords array<double>, gamma double, alpha double, change double")
-        return rising.union(falling).groupBy(*keys).applyInArrow(optimize, schema)
+        working_set = attach(vectors.drop("shard"), rising.union(falling), [*keys, "sample_index"])
+        return working_set.groupBy(*keys).applyInArrow(optimize, schema)
 
 
 def score_with_support(vectors: DataFrame, support: DataFrame) -> DataFrame:
@@ -209,10 +215,16 @@ def _solve(
         chosen = np.union1d(order[alpha[order] < 1][:_WORKING_ROWS], order[alpha[order] > 0][-_WORKING_ROWS:])
         better = _optimize(x[chosen], alpha[chosen], sums[chosen], gamma, total - alpha.sum())
         sums += _kernel_sums(x[chosen], better - alpha[chosen], gamma, x)
-        alpha[chosen] = better
+        has_moved, alpha[chosen] = (better != alpha[chosen]).any(), better
         high, low = sums[alpha > 0].max(), sums[alpha < 1].min()
         if total - alpha.sum() < _NEGLIGIBLE_WEIGHT and high - low <= tolerance * high:
             return alpha, (high + low) / 2
+        _require_progress(has_moved)
+
+
+def _require_progress(has_moved: bool) -> None:
+    if not has_moved:
+        raise ArithmeticError("The one-class SVM has stalled short of its optimum. Are all features finite?")
 
 
 def _affordable(missing: float, alpha: np.ndarray) -> float:
@@ -240,17 +252,20 @@ def _optimize(x: np.ndarray, alpha: np.ndarray, sums: np.ndarray, gamma: float,
         curvature = np.maximum(2 - 2 * pairs[gainer], 1e-12)
         loser = (excess * np.abs(excess) / curvature).argmax()
         moved = min(excess[loser] / curvature[loser], 1 - alpha[gainer], alpha[loser])
+        _require_progress(alpha[loser] - moved < alpha[loser])
         alpha[gainer] += moved
         alpha[loser] -= moved
         sums += moved * (pairs[gainer] - pairs[loser])
 
 
-def _apply_moves(shard: pa.Table, moves: pa.Table) -> pa.Table:
-    """A shard with the new weights of its own rows, and kernel sums that reflect all changed weights."""
+def _apply_moves(rows: pa.Table, moves: pa.Table) -> pa.Table:
+    """Given a shard's state and its vectors, the state with its new weights and with kernel sums that reflect all."""
+    rows = rows.sort_by("sample_index")
+    shard, vectors = rows.drop_columns("features").filter(rows["features"].is_null()), rows["features"].drop_null()
     if not len(shard) or not len(moves):
         return shard
     gamma = moves["gamma"][0].as_py()
-    change = _kernel_sums(matrix(moves["coords"]), moves["change"].to_numpy(), gamma, matrix(shard["features"]))
+    change = _kernel_sums(matrix(moves["coords"]), moves["change"].to_numpy(), gamma, matrix(vectors))
     alpha = shard["alpha"].to_numpy().copy()
     _, here, there = np.intersect1d(shard["sample_index"].to_numpy(), moves["row"].to_numpy(), return_indices=True)
     alpha[here] = moves["alpha"].to_numpy()[there]

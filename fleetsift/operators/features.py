@@ -14,7 +14,7 @@ from fleetsift.functions.times import micros
 from fleetsift.operators.fill import fill_missing
 from fleetsift.operators.grid import sampling_steps
 from fleetsift.operators.rollup import HISTORY_METRICS, RUN_METRICS
-from fleetsift.operators.scaling import standardize
+from fleetsift.operators.scaling import moments, standardize, z_scores
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import POD_USAGE
 
@@ -36,6 +36,7 @@ class FeatureSet:
 
     metrics: tuple[str, ...]
     frame_rows: int = FRAME_ROWS
+    lag_rows: int = 1
     rolling: bool = True
 
     @property
@@ -51,7 +52,7 @@ class FeatureSet:
             *self.metrics,
             *(f"{metric}_diff" for metric in self.metrics),
             *(f"{metric}_{statistic}" for metric in self.metrics for statistic in statistics),
-            *(f"{metric}_lag1" for metric in self.metrics),
+            *(f"{metric}_lag{self.lag_rows}" for metric in self.metrics),
             *self.ratios,
             "hour_of_day",
         ]
@@ -63,7 +64,7 @@ class FeatureSet:
         null throughout a timeline gives null features there.
         """
         rows = self._with_ratios(filled, timelines, interpolate_ratios)
-        rows = timelines.with_trailing(rows, self.frame_rows, self._windows)
+        rows = timelines.with_trailing(rows, max(self.frame_rows, self.lag_rows + 1), self._windows)
         # The first row has no past. It takes the second row's lag, change and deviation, or 0 if it is alone.
         columns = {"hour_of_day": "hour(ts)"}
         for m in self.metrics:
@@ -76,9 +77,18 @@ class FeatureSet:
         features = (f"{columns.get(name, name)} AS {name}" for name in self.names)
         return rows.selectExpr(*timelines.keys, "ts", "sample_index", *features)
 
-    def vectors(self, filled: DataFrame, timelines: Timelines) -> DataFrame:
-        """Derive the features, standardize them within each timeline and assemble them."""
-        return self.assemble(standardize(self.derive(filled, timelines), timelines, self.names))
+    def vectors(self, filled: DataFrame, timelines: Timelines, with_scaler: bool = False) -> DataFrame:
+        """Derive the features, standardize them within each timeline and assemble them.
+
+        On request, the first row of each timeline gets a `scaler` with the name, mean and deviation of its features.
+        """
+        if not with_scaler:
+            return self.assemble(standardize(self.derive(filled, timelines), timelines, self.names))
+        features = timelines.with_totals(self.derive(filled, timelines), moments(self.names))
+        entries = ", ".join(f"struct('{n}' AS feature, {n}__mean AS mean, {n}__sigma AS sigma)" for n in self.names)
+        scaler = f"if(sample_index = 0, filter(array({entries}), entry -> entry.mean IS NOT NULL), NULL) AS scaler"
+        vector = f"array({', '.join(z_scores(self.names).values())}) AS features"
+        return features.selectExpr(*timelines.keys, "ts", "sample_index", scaler, vector)
 
     def assemble(self, features: DataFrame) -> DataFrame:
         """Replace the feature columns by one array, `features`. Null features stay in it; the models skip them."""
@@ -87,7 +97,14 @@ class FeatureSet:
 
     def _windows(self, partition: str) -> dict[str, str]:
         following = {f"{m}_next": f"lead({m}) OVER ({partition} ORDER BY ts)" for m in self.metrics}
-        return trailing_windows(partition, self.metrics, self.frame_rows) | following
+        return trailing_windows(partition, self.metrics, self.frame_rows) | following | self._longer_lags(partition)
+
+    def _longer_lags(self, partition: str) -> dict[str, str]:
+        """Rows with too short a past take the first value, or 0 if no row of the timeline has a past that long."""
+        lag, order = self.lag_rows, f"{partition} ORDER BY ts"
+        near = f"OVER ({order} ROWS BETWEEN {lag} PRECEDING AND {lag} FOLLOWING)"
+        sql = f"coalesce(lag($, {lag}) OVER ({order}), if(count(*) {near} > {lag}, first($) {near}, $ * 0))"
+        return {f"{metric}_lag{lag}": sql.replace("$", metric) for metric in self.metrics if lag > 1}
 
     def _with_ratios(self, df: DataFrame, timelines: Timelines, interpolate: bool) -> DataFrame:
         if not self.ratios:

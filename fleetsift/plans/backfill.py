@@ -77,8 +77,9 @@ def _is_in(hours: Sequence[int]) -> Column:
 def _detect_hours(joined: DataFrame, store: NetworkStore, saves: DataFrame, seed: int, percentile: float) -> DataFrame:
     """Score hourly timelines. A node without a network first gets one, from its first hour with more than one row."""
     timelines = Timelines.measure(["node", "hour_start"], joined)
-    vectors = materialize(NODE_FEATURES.vectors(complete_timelines(joined, timelines), timelines))
+    vectors = materialize(NODE_FEATURES.vectors(complete_timelines(joined, timelines), timelines, with_scaler=True))
     networks = store.networks(saves).where(F.col("input_width") == len(NODE_FEATURES.names))
+    networks = networks.where("training_rows IS DISTINCT FROM 0")
 
     lacking = vectors.where("sample_index = 1").join(networks.select("node"), "node", "left_anti")
     first_hours = lacking.groupBy("node").agg(F.min("hour_start").alias("hour_start"))
@@ -88,5 +89,5 @@ def _detect_hours(joined: DataFrame, store: NetworkStore, saves: DataFrame, seed
     store.save(trained)
 
     hours = vectors.where("sample_index = 0").select(*timelines.keys)
-    hourly_networks = attach(hours, networks.unionByName(trained), NODE)
+    hourly_networks = attach(hours, networks.unionByName(trained.drop("scaler")), NODE)
     return detect(timelines.spread(vectors), timelines, seed, percentile, hourly_networks).scores

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetsift.cluster import job_folder, materialize
 from fleetsift.detectors.ensemble import SavedModels
 from fleetsift.detectors.network_store import NetworkStore, usable_networks
-from fleetsift.detectors.pooled import PooledModels
+from fleetsift.detectors.pooled import PooledModels, Pooling
 from fleetsift.operators.features import NODE_FEATURES
 from fleetsift.operators.rollup import combine_runs, complete_timelines, fleet_totals, join_pod_sums
 from fleetsift.operators.timelines import Timelines
@@ -32,10 +32,10 @@ def node_timelines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Timel
     return complete_timelines(joined, timelines), timelines
 
 
-def node_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Timelines]:
+def node_vectors(spark: SparkSession, data_dir: str, with_scaler: bool = False) -> tuple[DataFrame, Timelines]:
     """Every node's standardized feature vectors."""
     filled, timelines = node_timelines(spark, data_dir)
-    return NODE_FEATURES.vectors(filled, timelines), timelines
+    return NODE_FEATURES.vectors(filled, timelines, with_scaler), timelines
 
 
 def container_timelines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Timelines]:
@@ -95,8 +95,11 @@ def node_network_store(spark: SparkSession, model_dir: str | None) -> NetworkSto
     return NetworkStore(spark, f"{job_folder(spark, model_dir)}/node_autoencoder", "node string")
 
 
-def pooled_models(spark: SparkSession, data_dir: str, model_dir: str | None, seed: int) -> PooledModels:
+def pooled_models(
+    spark: SparkSession, data_dir: str, model_dir: str | None, seed: int, pooling: Pooling
+) -> PooledModels:
     """The fleet-wide models in a model folder, over the vectors of all nodes."""
     vectors, timelines = node_vectors(spark, data_dir)
     require_rows(timelines)
-    return PooledModels(vectors, timelines, NODE_FEATURES.names, f"{job_folder(spark, model_dir)}/pooled", seed)
+    folder = f"{job_folder(spark, model_dir)}/pooled"
+    return PooledModels(vectors, timelines, NODE_FEATURES.names, folder, seed, pooling)

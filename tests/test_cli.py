@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetsift import cli
+from fleetsift.sources.stored_table import StoredTable
 from tests.helpers import at
 from tests.stated_jobs import STATEMENTS
 
@@ -25,3 +26,24 @@ def test_options_reach_the_job_with_their_types(spark, odd_data, tmp_path):
 def test_the_input_folder_is_required():
     with pytest.raises(SystemExit):
         cli.main(["feature_table"])
+
+
+def test_the_detector_reads_a_folder_takes_tuning_and_says_where_it_writes(spark, tmp_path, capsys):
+    (tmp_path / "node.csv").write_text(",cpu_usage\n" + "".join(f"{at(15 * i)},{i}\n" for i in range(10)))
+    (tmp_path / "pods").mkdir()
+    for pod in "ab":
+        (tmp_path / "pods" / f"{pod}.csv").write_text(f"pod,timestamp,pod_cpu_usage\n{pod},{at(0)},1\n")
+    paths = {"node-csv": "node.csv", "pod-csv": "pods", "model-dir": "models", "output-dir": "out"}
+    options = [f"--{option}={tmp_path / name}" for option, name in paths.items()]
+    cli.main(["detect_in_csv_pair", *options, "--lag-rows=3", "--frame-rows=2", "--trees=5", "--epochs=2", "--nu=0.3"])
+
+    assert f"output_dir: file:{tmp_path}/out" in capsys.readouterr().out
+    scaler = StoredTable(spark, f"{tmp_path}/models/pair_autoencoder").read().first().scaler
+    means = {entry.feature: entry.mean for entry in scaler}
+    wanted = ("aggregated_pod_cpu_usage", "cpu_usage_lag3", "cpu_usage_rolling_mean")
+    assert [means[name] for name in wanted] == pytest.approx([2, 2.1, 4.05])
+
+
+def test_folders_have_fixed_defaults():
+    options = cli.build_parser().parse_args(["detect_node_anomalies", "--data-dir=metrics"])
+    assert (options.output_dir, options.model_dir) == ("fleetsift-output", "fleetsift-models")

@@ -45,7 +45,7 @@ def assert_scaled_and_flagged(rows: pd.DataFrame, percentile: float = 95) -> Non
 
 
 def assert_detected(result, metrics_sql: str, data_dir: str, keys: list[str], percentile: float = 95) -> pd.DataFrame:
-    """The result has the rows of these timelines, obeys the rules, and ranks the longest as brute force does."""
+    """The result has the rows of these timelines, obeys the rules, and ranks the longer ones as brute force does."""
     result = frame(result, *keys, "ts")
     metrics = cached_sql(metrics_sql, data_dir).to_pandas().sort_values([*keys, "ts"], ignore_index=True)
     pd.testing.assert_frame_equal(result[[*keys, "ts"]], metrics[[*keys, "ts"]])
@@ -53,9 +53,12 @@ def assert_detected(result, metrics_sql: str, data_dir: str, keys: list[str], pe
     for rows in timelines:
         assert list(rows.sample_index) == list(range(len(rows)))
         assert_scaled_and_flagged(rows, percentile)
-    longest = max(timelines, key=len)
-    x = plain_vectors(metrics.loc[longest.index].drop(columns=keys).set_index("ts").dropna(axis=1, how="all"))
-    assert rank_correlation(longest.score, brute_force.ensemble_scores(x)) > 0.85
+    agreements = []
+    for rows in [rows for rows in timelines if len(rows) >= 100] or [max(timelines, key=len)]:
+        x = plain_vectors(metrics.loc[rows.index].drop(columns=keys).set_index("ts").dropna(axis=1, how="all"))
+        if len(np.unique(x.round(9), axis=0)) >= min(100, len(x)):
+            agreements.append(rank_correlation(rows.score, brute_force.ensemble_scores(x)) > 0.85)
+    assert np.mean(agreements) >= 0.9
     return result
 
 

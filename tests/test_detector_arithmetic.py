@@ -108,3 +108,10 @@ def test_svm_ends_when_every_row_is_on_the_boundary():
     angles = np.random.default_rng(0).uniform(0, 2 * np.pi, 200)
     assert np.ptp(scores(OneClassSvm(), np.column_stack([np.sin(angles), np.cos(angles)]))) < 1e-3
     assert np.ptp(scores(OneClassSvm(), vectors(4))) < 1e-9
+
+
+def test_a_stalled_svm_is_an_error():
+    x = vectors(50)
+    x[3, 2] = np.nan
+    with pytest.raises(ArithmeticError, match="stalled"):
+        OneClassSvm().fit(x)

@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetsift.cluster import MAX_GROUP_ROWS
+from fleetsift.detectors.autoencoder import Autoencoder
 from fleetsift.detectors.forest import IsolationForest
-from fleetsift.detectors.per_timeline import score_saved
+from fleetsift.detectors.per_timeline import fit_and_score, score_saved
+from fleetsift.detectors.pooled import Pooling
 from fleetsift.detectors.svm import OneClassSvm, kernel_sums
 from fleetsift.operators.features import NODE_FEATURES
 from fleetsift.plans import models, models_sql
@@ -70,6 +72,33 @@ def test_autoencoder_per_node_learns_even_if_it_cannot_save(spark, configure, od
         assert rows.score[:trained].mean() < 0.3 * x[:trained].var(axis=0).mean()
 
 
+def test_the_row_limit_decides_only_where_the_work_runs(spark, configure, small_data):
+    def scores(limit):
+        configure(MAX_GROUP_ROWS, limit)
+        detectors = IsolationForest(), Autoencoder(shard_rows=150), OneClassSvm()
+        return frame(fit_and_score(*node_vectors(spark, small_data), detectors).scores)
+
+    within, across = scores(50_000), scores(250)
+    assert within.sample_index.max() > 250
+    np.testing.assert_allclose(across[["iforest", "autoencoder"]], within[["iforest", "autoencoder"]], atol=1e-9)
+    assert (np.abs(across.ocsvm - within.ocsvm) < 1e-3 * within.rho).all()
+
+
+def test_a_node_first_seen_with_one_row_is_trained_once_it_has_more(spark, tmp_path):
+    def run(first, end):
+        add_file(tmp_path, "node_metrics", [("a", at(15 * i), np.sin(i), 4.0, 1.0, 1.0) for i in range(first, end)])
+        return models.load_or_fit_autoencoder(spark, str(tmp_path), str(tmp_path)).first()
+
+    add_file(tmp_path, "pod_metrics", [])
+    add_file(tmp_path, "saved_autoencoders", [])
+    assert run(0, 1).trained_rows == 0
+    grown = run(1, 300)
+    assert grown.trained_rows == 240 and grown.mean_score < 0.05
+    (save,) = StoredTable(spark, f"{tmp_path}/node_autoencoder").read().collect()
+    assert save.training_rows == 240 and [entry.feature for entry in save.scaler] == NODE_FEATURES.names
+    assert save.scaler[1] == ("memory_usage", 4, 0)
+
+
 def test_the_holdout_report_shows_a_node_that_changed_in_its_last_fifth(spark, tmp_path):
     noise = np.random.default_rng(0).normal(10, 0.1, (200, 4))
     rows = [("steady", at(600 + 15 * i), *values) for i, values in enumerate(noise)]
@@ -120,7 +149,8 @@ def test_scores_ignore_row_order_and_other_nodes(spark, small_data, odd_data, tm
 
 def fit_and_reload(job, spark, data_dir, model_dir, name):
     """A pooled job's result and all vectors. Another seed changes nothing once the model is saved."""
-    result = frame(job(spark, data_dir, str(model_dir)))
+    # Many shards, whose support vectors outnumber the landmarks.
+    result = frame(job(spark, data_dir, str(model_dir), pooling=Pooling(shard_rows=2000, landmarks=512)))
     pd.testing.assert_frame_equal(frame(job(spark, data_dir, str(model_dir), seed=1)), result)
     assert StoredTable(spark, f"{model_dir}/pooled/{name}").read().first().feature_names == NODE_FEATURES.names
     return result, np.concatenate(list(node_matrices(data_dir).values()))
