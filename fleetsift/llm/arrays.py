@@ -44,6 +44,12 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[opens_run(values)]
 
 
+def union(*ascending: np.ndarray) -> np.ndarray:
+    """The distinct values of arrays that are each in order already, which a stable sort only has to merge."""
+    values = np.sort(np.concatenate(ascending), kind="stable")
+    return values[opens_run(values)]
+
+
 def group_minimum(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     """For every element, the least value in its group. Groups are numbered from 0."""
     least = np.full(groups.max(initial=0) + 1, np.iinfo(np.int64).max)

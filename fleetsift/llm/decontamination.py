@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import materialize
-from fleetsift.llm.arrays import distinct, encode, opens_run
+from fleetsift.llm.arrays import encode, opens_run, union
 from fleetsift.llm.corpus import join_by_id, text_bytes, unique_texts
 from fleetsift.llm.parcels import bucket_count
 from fleetsift.llm.spans import SPAN_LISTS, cut_out
@@ -100,7 +100,7 @@ class ItemMatcher:
     def _stretches(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
         """Row, first word and tokens of the stretches between words that no item has, if a match can fit in them."""
         tokens = pc.index_in(words.array(), self.vocabulary).fill_null(-1).to_numpy()
-        cuts = distinct(np.concatenate((np.flatnonzero(opens_run(tokens >= 0)), words.bounds)))
+        cuts = union(np.flatnonzero(opens_run(tokens >= 0)), words.bounds)
         fits = (tokens[cuts[:-1]] >= 0) & (np.diff(cuts) >= self.shortest)
         starts, ends = cuts[:-1][fits], cuts[1:][fits]
         rows = np.searchsorted(words.bounds, starts, "right") - 1

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from fleetsift.llm.arrays import (
     bounds_of,
     columns,
-    distinct,
     encode,
     group_minimum,
     opens_run,
     sliding_hash,
     sliding_minimum,
+    union,
     unroll,
 )
 from fleetsift.llm.corpus import sample_by_id
@@ -59,7 +59,7 @@ def find_runs(units: Units, window: int, width: int) -> tuple[Spans, np.ndarray]
     changes, minimisers = np.concatenate(changes), np.concatenate(minimisers)
 
     past_last_window = np.maximum(bounds[1:] - window + 1, bounds[:-1])
-    cuts = distinct(np.concatenate((changes[opens_run(minimisers)], bounds, past_last_window)))
+    cuts = union(changes[opens_run(minimisers)], bounds, past_last_window)
     row = np.searchsorted(bounds, cuts[:-1], "right") - 1
     counts = np.where(cuts[:-1] < past_last_window[row], np.diff(cuts), 0)
     # Periodic text keeps its minimiser for ever; cut it into runs of the usual length.

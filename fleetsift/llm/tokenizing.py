@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from fleetsift.llm.arrays import bounds_of, distinct, encode
+from fleetsift.llm.arrays import bounds_of, encode, union
 from fleetsift.llm.texts import WHITE_SPACE, Bytes, binary_array
 
 _REMEMBERED_WORDS = 1 << 20
@@ -36,7 +36,7 @@ class Encoder:
         if self._token_bytes is None:
             return self._encode_whole(texts)
         raw = Bytes(texts)
-        cuts = distinct(np.concatenate((_word_ends(raw), raw.bounds)))
+        cuts = union(_word_ends(raw), raw.bounds)
         codes, words = encode(binary_array(raw.data, cuts))
         ids = self._recall(words).take(codes)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, raw.bounds)]
@@ -57,7 +57,7 @@ class Encoder:
         """A call costs more than a word, so words are strung together, and their ids told apart by the bytes spelled."""
         raw = Bytes(words)
         cannot_join = raw.bounds[~np.isin(raw.bounds, _word_ends(raw))]
-        cuts = distinct(np.concatenate((cannot_join, raw.bounds[::_WORDS_PER_CALL])))
+        cuts = union(cannot_join, raw.bounds[::_WORDS_PER_CALL])
         ids, _ = self._encode_whole(binary_array(raw.data, cuts))
         return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), raw.bounds), ids)
 
