@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +15,8 @@ from fleetsift.llm.text_statistics import words_of
 
 # The totals that the sample must keep: documents and words.
 _CONSTRAINTS = 2
+# So many documents of a source are left to the landing, where small ones can make up for rounding a large one.
+_LANDING_DOCUMENTS = 10
 _DECIDED_WITHIN = 1e-9
 
 
@@ -98,20 +99,20 @@ def _balance_block(seed: tuple[int, ...], must_land: bool, rows: pa.Table) -> pa
     doc_ids, sizes, copies = columns(rows, "doc_id", "size", "copies")
     chances, whole = np.modf(copies)
     random = np.random.default_rng(np.array([*seed, doc_ids[0]], np.int64).view(np.uint64))
-    chances = fly(chances, sizes, random)
+    chances = fly(chances, sizes, random, _LANDING_DOCUMENTS if must_land else _CONSTRAINTS)
     copies = whole + (land(chances, sizes) if must_land else chances)
     return rows.set_column(rows.schema.get_field_index("copies"), rows.field("copies"), pa.array(copies))
 
 
-def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """The flight phase: move all probabilities but two to 0 or 1, keeping their expectations and both totals.
+def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, leave: int = _CONSTRAINTS) -> np.ndarray:
+    """The flight phase: move all probabilities but `leave` to 0 or 1, keeping their expectations and both totals.
 
     Three undecided documents can move along the null space of the two constraints, which is the cross product of those,
     until one of them is decided. Disjoint triples move at once.
     """
     chances = chances.copy()
-    while len(undecided := np.flatnonzero(chances % 1)) > _CONSTRAINTS:
-        triples = undecided[: len(undecided) // 3 * 3].reshape(-1, 3)
+    while len(undecided := np.flatnonzero(chances % 1)) > leave:
+        triples = undecided[: 3 * min(len(undecided) // 3, len(undecided) - leave)].reshape(-1, 3)
         direction = np.cross(sizes[triples], np.ones(3))
         # With three equal sizes the constraints coincide, and any exchange between two documents keeps both.
         direction[~direction.any(axis=1)] = (1, -1, 0)
@@ -126,13 +127,11 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
 
 
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The landing phase: decide the last documents so as to come closest to the words, then to the documents, wanted."""
+    """The landing phase: of all ways to decide the last documents that nearly keep their number, the best in words."""
     undecided = np.flatnonzero(chances % 1)
-
-    def imbalance(choice: tuple[int, ...]) -> tuple[float, float]:
-        change = np.array(choice) - chances[undecided]
-        return abs(change @ sizes[undecided]), abs(change.sum())
-
+    choices = np.arange(2 ** len(undecided))[:, None] >> np.arange(len(undecided)) & 1
+    changes = choices - chances[undecided]
+    words_off, documents_off = np.abs(changes @ sizes[undecided]), np.abs(changes.sum(axis=1))
     landed = chances.copy()
-    landed[undecided] = min(product((0, 1), repeat=len(undecided)), key=imbalance)
+    landed[undecided] = choices[np.lexsort((documents_off, words_off, documents_off > _CONSTRAINTS - 1e-6))[0]]
     return landed
