@@ -122,7 +122,8 @@ def count_bigrams(texts: DataFrame, dealer: Dealer) -> DataFrame:
 
         listed = np.flatnonzero(is_repeated | (is_single & (parts > 1)))
         listed = listed[np.lexsort((words[listed], contexts[listed]))]
-        yield mail.keep("bigrams", bucket, pa.record_batch([contexts, words, counts], schema=BIGRAM).take(listed), [parts])
+        bigrams = pa.record_batch([contexts, words, counts], schema=BIGRAM).take(listed)
+        yield mail.keep("bigrams", bucket, bigrams, [parts])
 
         codes, mentioned = encode(np.concatenate((contexts, words)))
         (as_context, as_word), size = codes.reshape(2, -1), len(mentioned)

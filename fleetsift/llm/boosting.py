@@ -72,7 +72,9 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _grow(features: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int, rate: float) -> Split | float:
+def _grow(
+    features: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int, rate: float
+) -> Split | float:
     residual, curvature = residuals.sum(), curvatures.sum()
     best, best_gain = None, residual**2 / (curvature + _RIDGE)
     for feature in range(features.shape[1] if depth else 0):

@@ -49,7 +49,7 @@ def score_documents(
         counted = count_bigrams(texts, dealer)
         sampler = GibbsSampler(counted, dealer, model)
         seatings = sampler.run()
-        # The common words, of which there is a fixed number at most, go to every task; the others where they are needed.
+        # The common words, whose number is bounded, go to every task; the others go where they are needed.
         common = unpack(seatings.common_words.toArrow()["parcel"], model.word_schema)
         by_number = np.zeros((len(dealer.common_hashes.value) + 1, common.num_columns - 1))
         by_number[common["word"].to_numpy()] = _statistics(common)

@@ -30,7 +30,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     filled = F.array_remove(F.transform(lines, _trimmed), "")
     every_window = F.posexplode(let(filled, lambda filled: windows(filled, window, "\n"))).alias("place", "lines")
     fingerprint = F.substring(F.unhex(F.sha2("lines", 256)), 1, 16)
-    firsts = texts.select("doc_id", every_window).groupBy(fingerprint).agg(F.min(F.struct("doc_id", "place")).alias("at"))
+    by_window = texts.select("doc_id", every_window).groupBy(fingerprint)
+    firsts = by_window.agg(F.min(F.struct("doc_id", "place")).alias("at"))
     own = firsts.select("at.*").groupBy("doc_id").agg(F.collect_list("place").alias("first_places"))
 
     first_places = F.coalesce("first_places", F.array().cast("array<int>"))

@@ -46,7 +46,9 @@ class Inbox:
         return unpack(self._rows["parcel"].filter(pc.equal(self._rows["kind"], kind)), schema)
 
 
-def per_bucket(work: Callable[[Inbox], Iterable[pa.RecordBatch]], schema: str = MAIL, **parcels: DataFrame) -> DataFrame:
+def per_bucket(
+    work: Callable[[Inbox], Iterable[pa.RecordBatch]], schema: str = MAIL, **parcels: DataFrame
+) -> DataFrame:
     """Call `work` for every bucket, with its parcels of the named kinds."""
     labelled = (rows.select("bucket", "parcel", F.lit(kind).alias("kind")) for kind, rows in parcels.items())
     buckets = reduce(DataFrame.union, labelled).groupBy("bucket")

@@ -83,7 +83,8 @@ def _bundle(records: pa.Table, buckets: np.ndarray, stride: int) -> pa.RecordBat
     if stride > 1:
         records, buckets = records.append_column(_ADDRESS, pa.array(buckets, _ADDRESS.type)), buckets // stride
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    records = pa.record_batch([column.take(order).combine_chunks() for column in records.columns], schema=records.schema)
+    ordered = [column.take(order).combine_chunks() for column in records.columns]
+    records = pa.record_batch(ordered, schema=records.schema)
     cuts = np.flatnonzero(opens_run(buckets[order]))
     parcels = [seal(records[first:end]) for first, end in pairwise([*cuts.tolist(), len(order)])]
     return pa.record_batch({"bucket": buckets[order[cuts]].astype(np.int64), "parcel": pa.array(parcels, pa.binary())})

@@ -25,6 +25,7 @@ class Generator(NamedTuple):
 _NAME, _HOST = r"[\p{L}\p{N}._%+-]", r"[\p{L}\p{N}-]{1,63}+"
 _AT, _DOT = r"(?: ?@ ?| ?[\[({](?i:at)[\])}] ?)", r"(?:\.| ?[\[({](?i:dot)[\])}] ?)"
 _COUNTRY = r"(?:(?:\+|00)[0-9]{1,3}[ .-]?)?"
+_AREA = r"(?:\([0-9]{1,5}\) ?)?"
 
 GENERATORS = (
     Generator("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", True),
@@ -38,7 +39,7 @@ GENERATORS = (
     Generator("card", r"(?<![0-9])[0-9]{13,19}(?![0-9])"),
     Generator("card", r"(?<![0-9])[0-9]{4}([ .-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})(?![0-9])"),
     Generator("phone", rf"(?<![0-9]){_COUNTRY}(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[ .-])[0-9]{{3}}[ .-][0-9]{{4}}(?![0-9])"),
-    Generator("phone", rf"(?<![0-9]){_COUNTRY}(?:\([0-9]{{1,5}}\) ?)?[0-9]{{1,5}}(?:[ ./-][0-9]{{2,8}}){{1,4}}(?![0-9])"),
+    Generator("phone", rf"(?<![0-9]){_COUNTRY}{_AREA}[0-9]{{1,5}}(?:[ ./-][0-9]{{2,8}}){{1,4}}(?![0-9])"),
     Generator("phone", r"(?<![0-9])[0-9]{7,12}(?![0-9])"),
 )
 

@@ -26,7 +26,11 @@ _CASES = (
     ("card", ("4##############L", "5### #### #### ###L", "4###-####-####-###L", "37## ###### ####L"), _PLAIN + _TO_PAY),
     ("card", ("################", "#### #### #### ####", "34############L"), _PLAIN + _TO_PAY),
     ("phone", ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "+1 (###) N##-####"), _PLAIN + _TO_CALL),
-    ("phone", ("0# ## ## ## ##", "0N# #### ####", "0N## #######", "+N# N## ### ###", "00N# N# ######"), _PLAIN + _TO_CALL),
+    (
+        "phone",
+        ("0# ## ## ## ##", "0N# #### ####", "0N## #######", "+N# N## ### ###", "00N# N# ######"),
+        _PLAIN + _TO_CALL,
+    ),
     ("phone", ("N#########", "0N########", "N##-####", "N## ### ###", "0N#/#######"), _TO_CALL),
     (None, ("W@W", "W@#.#.##", "W @ ##.##", "W @W", "W at W dot WW", "W@W.WW"), _PLAIN),
     (None, ("#.#.#.#", "#.##.#.B", "##.#.B.##"), ("~ version {} ~", "release {}\n~", "~ v{} ~", "~ section {}, ~")),

@@ -57,7 +57,7 @@ class PitmanYor:
     @property
     def word_schema(self) -> pa.Schema:
         """What predictions need of a word: its count, and its part of every kept seating."""
-        seatings = (field.with_name(f"{field.name}{number}") for number in range(self.samples) for field in _WORD_SEATING)
+        seatings = (field.with_name(f"{field.name}{n}") for n in range(self.samples) for field in _WORD_SEATING)
         return pa.schema([("word", pa.int64()), ("count", pa.int64()), *seatings])
 
 

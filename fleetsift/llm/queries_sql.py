@@ -41,7 +41,8 @@ WITH texts AS (
     SELECT id, place, ahead[1:widths.width] AS ahead
     FROM runs, (SELECT DISTINCT width FROM item_windows) AS widths WHERE NOT is_item
 ), hits AS (
-    SELECT id, item_id, unnest(range(place, place + width)) AS place FROM document_windows JOIN item_windows USING (ahead)
+    SELECT id, item_id, unnest(range(place, place + width)) AS place
+    FROM document_windows JOIN item_windows USING (ahead)
 ), totals AS (
     SELECT id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
            array_to_string(list_sort(list_distinct(list(item_id::VARCHAR))), ',') AS items

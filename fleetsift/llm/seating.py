@@ -46,7 +46,9 @@ def log_stirling(customers: int, discount: float) -> np.ndarray:
     return table
 
 
-def _draw_for_crowds(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def _draw_for_crowds(
+    customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator
+) -> np.ndarray:
     """A binomial draw around the saddle point, stretched to the variance, which is the mean's slope in log pull."""
     share, nudged = (_tables_per_customer(customers / pull / np.exp(step), discount) for step in (0, _NUDGE))
     stretch = np.sqrt(np.maximum(nudged - share, 0) / _NUDGE / np.maximum(share * (1 - share), 1e-300))

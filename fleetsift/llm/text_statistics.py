@@ -39,7 +39,9 @@ def character_histogram(text: Column) -> Column:
         def with_later_classes(rest: Column) -> Column:
             return F.concat(F.array(F.length(text) - F.length(rest)), peel(rest, classes[1:]))
 
-        return let(F.regexp_replace(text, f"{classes[0]}+", ""), with_later_classes) if classes else F.array(F.length(text))
+        if not classes:
+            return F.array(F.length(text))
+        return let(F.regexp_replace(text, f"{classes[0]}+", ""), with_later_classes)
 
     def add_plain_runs(rest: Column) -> Column:
         plain = let(occurrences(text, F.lit(" ")), lambda n: F.array(F.length(text) - F.length(rest) - n, n))
@@ -78,7 +80,8 @@ def repeated_words(words: Column, width: int) -> Column:
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), starts).otherwise(F.array())
 
     def spelled_out(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *(words[start + k] for k in range(width))).alias("words"), start.alias("start"))
+        window = F.concat_ws(" ", *(words[start + k] for k in range(width)))
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(width))))
@@ -104,7 +107,10 @@ def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
     """The entries whose key another has too. Sorting the entries must bring equal keys together."""
 
     def among(ordered: Column) -> Column:
-        return F.filter(ordered, lambda entry, i: key(entry).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
+        def has_twin(entry: Column, i: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return let(F.sort_array(entries), among)
 

@@ -84,7 +84,8 @@ class _Serializer:
             encoder = encoder or Encoder(self.definition.value)
             ids, bounds = encoder.encode(batch["text"])
             ids = np.insert(ids, bounds[1:], self.end_id).astype(f"<u{self.id_bytes}")
-            yield batch["doc_id"], [ids[first:end].tobytes() for first, end in pairwise(bounds + np.arange(len(bounds)))]
+            bounds = bounds + np.arange(len(bounds))
+            yield batch["doc_id"], [ids[first:end].tobytes() for first, end in pairwise(bounds)]
 
 
 def write_token_store(
@@ -103,7 +104,8 @@ def write_token_store(
     attempts enter the index, so a lost executor leaves at worst a file that nothing refers to.
 
     Every row is written, also if its id repeats, because a mix repeats documents on purpose; such rows are ordered by
-    text. A null or empty text is the end id alone. Rows without an id are left out. An empty table gives an empty store.
+    text. A null or empty text is the end id alone. Rows without an id are left out. An empty table gives an empty
+    store.
     """
     spark, texts = docs.sparkSession, select_texts(docs)
     if folders.list_names(spark, folder):

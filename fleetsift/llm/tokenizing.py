@@ -54,7 +54,7 @@ class Encoder:
         return ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        """A call costs more than a word, so words are strung together, and their ids told apart by the bytes spelled."""
+        """A call costs more than a word, so words are strung together, and their ids told apart by their lengths."""
         raw = Bytes(words)
         cannot_join = raw.bounds[~np.isin(raw.bounds, _word_ends(raw))]
         cuts = union(cannot_join, raw.bounds[::_WORDS_PER_CALL])
@@ -83,7 +83,8 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
         and isinstance(model, models.BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(byte in vocabulary for byte in splitter.alphabet())
-        and not any(token.rstrip or token.lstrip or token.content.split() != [token.content] for token in added.values())
+        and not any(token.rstrip or token.lstrip for token in added.values())
+        and all(token.content.split() == [token.content] for token in added.values())
     )
     if not is_plain:
         return None

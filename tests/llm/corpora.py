@@ -39,7 +39,8 @@ def overlapping_texts(seed: int, count: int = 60) -> dict[int, str | None]:
     while len(texts) < count:
         lender = random.choice(texts) or ""
         start = random.randrange(len(lender) + 1)
-        parts = [prose(random, random.randrange(60)), lender[start : start + random.randrange(300)], boilerplate, lender]
+        own = prose(random, random.randrange(60))
+        parts = [own, lender[start : start + random.randrange(300)], boilerplate, lender]
         texts.append("".join(random.sample(parts, random.randint(1, 3))))
     return dict(zip([*random.sample(range(-500, 500), count - 2), 2**63 - 1, -(2**63)], texts))
 

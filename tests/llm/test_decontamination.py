@@ -37,7 +37,7 @@ def test_the_automaton_reports_every_window_of_every_sequence(items, tokens):
 def test_hits_do_not_depend_on_the_number_of_automata(spark, shard_bytes):
     texts, random = overlapping_texts(2), Random(2)
     quoted = [text[40:160].upper().replace(" ", "; ") for text in random.sample(list(filter(None, texts.values())), 12)]
-    items = [*enumerate(quoted), (20, "Two-words"), (20, "Two-words"), (21, None), (22, "?!"), (None, "one"), (3, "w7 w1")]
+    items = [*enumerate(quoted), *[(20, "Two-words")] * 2, (21, None), (22, "?!"), (None, "one"), (3, "w7 w1")]
     result = remove_benchmark_passages(untidy(table(spark, texts)), benchmark(spark, items), shard_bytes=shard_bytes)
     found = by_id(result, "text", "spans", "n_words", "n_hit", "item_ids")
     assert found.keys() == texts.keys()

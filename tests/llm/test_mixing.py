@@ -42,12 +42,14 @@ def test_sources_meet_their_targets_whatever_the_partitioning(spark):
     mixed = mix_sources(untidy(docs), rotating_weights(untidy(docs), (3, 1, 2)), volume=1.5, block_rows=20)
 
     rows = mixed.toArrow().to_pylist()
-    own = {source: [row for row in rows if row["source"] == source] for source in ["", "Zed", "a", "hot", "void", "é", None]}
+    in_order = ["", "Zed", "a", "hot", "void", "é", None]
+    own = {source: [row for row in rows if row["source"] == source] for source in in_order}
     sizes = {source: sum(len((texts[row["doc_id"]] or "").split()) for row in own[source]) for source in own}
     targets = reshared_targets(sizes, dict(zip(own, (3, 1, 2) * 3)), 1.5, 2)
     assert len(rows) == len(texts) and {row["copies"] for row in rows} <= {0, 1, 2}
     for source, rows in own.items():
-        assert all(row["source_size"] == sizes[source] and row["target"] == pytest.approx(targets[source]) for row in rows)
+        assert all(row["source_size"] == sizes[source] for row in rows)
+        assert all(row["target"] == pytest.approx(targets[source]) for row in rows)
         taken = sum(row["size"] * row["copies"] for row in rows)
         assert abs(taken - targets[source]) <= max(row["size"] for row in rows) / 2 + 1e-6
         assert abs(sum(row["copies"] for row in rows) - len(rows) * targets[source] / max(sizes[source], 1)) < 2

@@ -29,7 +29,8 @@ def expected_groups(texts, width, percent):
         sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))} - {()}
     pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
     links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
-    return {doc_id: (len(sets[doc_id]), root, root == doc_id) for doc_id, root in smallest_reachable(sets, links).items()}
+    roots = smallest_reachable(sets, links)
+    return {doc_id: (len(sets[doc_id]), root, root == doc_id) for doc_id, root in roots.items()}
 
 
 def found_groups(docs, width, percent):

@@ -79,7 +79,8 @@ def test_accuracy_on_sentences_that_training_did_not_see(spark, model):
 
 
 def test_very_long_runs_and_very_many_spans(spark, model):
-    texts = {1: "a" * 200_000 + " @ ", 2: "1 " * 20_000, 3: "7" * 200_000, 4: "é 10.0.0.1 and " * 5000, 5: "a@b" + ".c" * 20_000}
+    texts = {1: "a" * 200_000 + " @ ", 2: "1 " * 20_000, 3: "7" * 200_000}
+    texts |= {4: "é 10.0.0.1 and " * 5000, 5: "a@b" + ".c" * 20_000}
     found = by_id(redact_personal_data(table(spark, texts), model), "text")
     assert found == {doc_id: (text,) for doc_id, text in (texts | {4: "é [IP] and " * 5000, 5: "[EMAIL]"}).items()}
 

@@ -28,7 +28,8 @@ def test_counts(spark):
     texts = overlapping_texts(10) | {1000: "a <b>\n\n \na <b>\n \na <b>\r\n#5 & 6%", 1001: prose(Random(0), 100_000)}
     judged = judge_quality(untidy(table(spark, texts, lang=["xx", "yy", None, ""] * 15 + ["rare", "xx"])))
     found = by_id(judged, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
-    assert {doc_id: row[:-1] for doc_id, row in found.items()} == {n: counts_of(text or "") for n, text in texts.items()}
+    expected = {doc_id: counts_of(text or "") for doc_id, text in texts.items()}
+    assert {doc_id: row[:-1] for doc_id, row in found.items()} == expected
     assert all(kept is not None and not (failed and kept) for *_, failed, kept in found.values())
 
 

@@ -27,6 +27,10 @@ def covered_by_earlier(sequences: dict, window: int) -> dict[int, set[int]]:
     return covered
 
 
+def without(data: bytes, places: set[int]) -> bytes:
+    return bytes(byte for place, byte in enumerate(data) if place not in places)
+
+
 @pytest.fixture(params=["plain", "crowded"])
 def bucket_bytes(request, monkeypatch):
     """One bucket; or many, reached in several legs, with every measure against skew set off at once."""
@@ -58,7 +62,7 @@ def test_repeated_bytes(spark, bucket_bytes, min_length):
     data = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
     result = remove_repeated_bytes(untidy(table(spark, texts)), min_length, bucket_bytes)
     assert by_id(result, "content", "spans", "n_bytes", "n_removed") == {
-        doc_id: (bytes(b for i, b in enumerate(data[doc_id]) if i not in gone), runs(gone), len(data[doc_id]), len(gone))
+        doc_id: (without(data[doc_id], gone), runs(gone), len(data[doc_id]), len(gone))
         for doc_id, gone in covered_by_earlier(data, min_length).items()
     }
 
