@@ -86,7 +86,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, result_dir = options.pop("job"), options.pop("result")
     for name, parameter in inspect.signature(job).parameters.items():
         if is_dataclass(group := parameter.annotation):
-            options[name] = group(**{field.name: options.pop(field.name) for field in fields(group) if field.name in options})
+            given = options.keys() & {field.name for field in fields(group)}
+            options[name] = group(**{field: options.pop(field) for field in given})
     spark = session_builder().getOrCreate()
     for name in sorted(_FOLDERS.keys() & options.keys()):
         file_system, path = folders.resolve(spark, options[name])

@@ -77,7 +77,7 @@ def materialize(df: DataFrame, outlive_block: bool = False) -> DataFrame:
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of the queries within as each one ends, not at some later garbage collection."""
+    """Have Spark free the shuffle files of each query within as it ends, not at some later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -108,7 +108,7 @@ class Autoencoder(Detector):
         )
 
     def _initial_state(self, features: int) -> np.ndarray:
-        """Glorot-uniform weights and zero biases, Adam's two moments of each, and its number of steps, as one vector."""
+        """Glorot-uniform weights and zero biases, Adam's two moments of each, and its step count, as one vector."""
         rng = np.random.default_rng(self.seed)
         parts = []
         for inputs, outputs in pairwise(layer_widths(features)):

@@ -37,9 +37,12 @@ class Tuning:
     # Beyond so many training rows, the autoencoder is trained in shards.
     shard_rows: int = Autoencoder.shard_rows
 
-    def vectors(self, features: FeatureSet, filled: DataFrame, timelines: Timelines, with_scaler: bool = False) -> DataFrame:
+    def vectors(
+        self, features: FeatureSet, filled: DataFrame, timelines: Timelines, with_scaler: bool = False
+    ) -> DataFrame:
         """The standardized vectors of gap-free timelines, with this frame and lag."""
-        return replace(features, frame_rows=self.frame_rows, lag_rows=self.lag_rows).vectors(filled, timelines, with_scaler)
+        tuned = replace(features, frame_rows=self.frame_rows, lag_rows=self.lag_rows)
+        return tuned.vectors(filled, timelines, with_scaler)
 
 
 def detect(

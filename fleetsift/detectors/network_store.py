@@ -63,7 +63,9 @@ class NetworkStore:
 
     def saves(self, initial: DataFrame | None = None) -> DataFrame:
         """The current save of each key, intact or not. An empty or unreadable store starts from the `initial` saves."""
-        start = no_rows(self.spark, self._schema) if initial is None else self._complete(current_saves(initial, self.keys))
+        start = no_rows(self.spark, self._schema)
+        if initial is not None:
+            start = self._complete(current_saves(initial, self.keys))
         with self._tolerating("read"):
             if (table := self._open()).partitions:
                 # Reading everything now makes damaged files fail here rather than in the job.

@@ -80,7 +80,8 @@ class OneClassSvm(Detector):
             active = join_stored(state, unsolved, keys)
             moves = self._moves(active, vectors, keys)
             both = active.unionByName(join_stored(vectors, unsolved, keys, "left_semi"), allowMissingColumns=True)
-            state = materialize(per_shard(both.select(*state.columns, "features"), moves, keys, _apply_moves, state.schema))
+            both = both.select(*state.columns, "features")
+            state = materialize(per_shard(both, moves, keys, _apply_moves, state.schema))
             progress = self._progress(state, keys)
             if not progress.where("is_solved").isEmpty():
                 solved.append(join_stored(state, progress.where("is_solved"), keys))

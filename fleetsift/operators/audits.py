@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import join_stored, materialize
-from fleetsift.functions.sql_text import aggregates, with_sql
+from fleetsift.functions.sql_text import with_sql
 from fleetsift.functions.times import floor_to, from_micros, micros, to_micros
 from fleetsift.operators.fill import fill_forward
 from fleetsift.operators.reshape import stack_metrics
@@ -85,7 +85,8 @@ def unexplained_excess(
     rows = lines.with_totals(rows, moments(["x"]) | {"covariance": "covar_pop(value, x)"})
     refitted = f"if({is_constant('x__mean', 'x__sigma')}, NULL, covariance / pow(x__sigma, 2))"
     rows = with_excess(with_sql(rows, {"slope": f"coalesce({refitted}, slope)"}))
-    return rows.where(F.col("excess_z") > deviations).select(*lines.keys, "ts", "value", "cause", "expected", "excess_z")
+    excess = rows.where(F.col("excess_z") > deviations)
+    return excess.select(*lines.keys, "ts", "value", "cause", "expected", "excess_z")
 
 
 def overlap_conflicts(df: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:

@@ -128,7 +128,8 @@ UNACCOUNTED_LOAD = f"""
     pairs AS (SELECT node, metric, ts, value, sum(mean) AS pod_sum FROM nodes JOIN containers USING (node, metric, ts)
               GROUP BY ALL HAVING abs(value) < 1e140 AND abs(pod_sum) < 1e140),
     rough AS (SELECT node, metric, ts, value, pod_sum,
-                     coalesce(median(if(abs(run) > 1e-6 * greatest(1, abs(pod_sum)), rise / run, NULL)) {_LINE}, 0) AS slope
+                     coalesce(median(if(abs(run) > 1e-6 * greatest(1, abs(pod_sum)), rise / run, NULL))
+                              {_LINE}, 0) AS slope
               FROM (SELECT *, value - lag(value) OVER w AS rise, pod_sum - lag(pod_sum) OVER w AS run
                     FROM pairs WINDOW w AS (PARTITION BY node, metric ORDER BY ts))),
     refitted AS (SELECT node, metric, ts, value, pod_sum,

@@ -96,7 +96,8 @@ class SeriesSessions:
     """Keeps the unbroken stretches in which each series reported in `sessions`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.times = StoredTable(spark, f"{folder}/times", f"{strings(*SERIES)}, ts timestamp_ntz", by_short_period(spark))
+        schema = f"{strings(*SERIES)}, ts timestamp_ntz"
+        self.times = StoredTable(spark, f"{folder}/times", schema, by_short_period(spark))
         schema = f"{strings(*SERIES)}, first_ts timestamp_ntz, last_ts timestamp_ntz, samples bigint"
         self.sessions = StoredTable(spark, f"{folder}/sessions", schema, by_short_period(spark, "last_ts"))
 

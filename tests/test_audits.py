@@ -39,7 +39,8 @@ def test_lasting_hidden_load_is_found_even_if_pods_are_out_of_phase(spark, tmp_p
     for node, (percent, delay) in enumerate([(5, 0), (12, 0), (30, 0), (5, 1), (12, -1), (30, 1)]):
         for i, load in enumerate(rng.uniform(0, 8, 400)):
             is_hidden = 200 <= i < 200 + 4 * percent
-            nodes.append((str(node), at(15 * i), 0.3 + load / 4 + rng.uniform(0, 0.01) + 50 * is_hidden, None, None, None))
+            cpu = 0.3 + load / 4 + rng.uniform(0, 0.01) + 50 * is_hidden
+            nodes.append((str(node), at(15 * i), cpu, None, None, None))
             pods.append((str(node), "ns", "p", "c", at(15 * i + delay), load, None, None, None))
             hidden |= {(str(node), at(60 * (i // 4)))} if is_hidden else set()
     add_file(tmp_path, "node_metrics", nodes)
@@ -57,7 +58,7 @@ def test_each_episode_has_its_own_suspect_or_says_that_it_has_none(spark):
     flags = [("a", at(15 * i), i, i in (3, 4, 8, 12)) for i in range(13)]
     scored = spark.createDataFrame(flags, "node string, ts timestamp_ntz, sample_index bigint, is_anomaly boolean")
     spikes = ("early", 4), ("late", 8), ("unflagged", 6)
-    usage = [("a", "ns", p, "c", at(15 * i + 1), 1.0 + (i == s), None, None, None) for p, s in spikes for i in range(10)]
+    usage = [("a", "ns", p, "c", at(15 * i + 1), 1.0 + (i == s), *[None] * 3) for p, s in spikes for i in range(10)]
     found = suspects(scored, Timelines(NODE, None, 10), spark.createDataFrame(usage, TABLES["pod_metrics"]), top=1)
     found = found.select("start_index", "pod", "readings", "peak_z", "peak_cpu_share").collect()
     peak = pytest.approx(3), 0.5
