@@ -10,12 +10,23 @@ from typing import get_args, get_origin
 
 from fleetsift import folders
 from fleetsift.cluster import discarding_intermediates
-from fleetsift.plans import backfill, collector, detection, features, history, models, reports, run_files, samples
+from fleetsift.plans import (
+    backfill,
+    collector,
+    detection,
+    features,
+    history,
+    models,
+    reports,
+    run_files,
+    samples,
+    tuning,
+)
 from fleetsift.session import session_builder
 from fleetsift.streaming import readings, runs, scoring
 from fleetsift.streaming import samples as sample_streams
 
-_MODULES = (samples, collector, run_files, history, features, models, detection, backfill, reports)
+_MODULES = (samples, collector, run_files, history, features, models, detection, tuning, backfill, reports)
 _STREAM_MODULES = (sample_streams, readings, scoring, runs)
 # Fixed folders let a second run find the outputs and the models of the first.
 _FOLDERS = {"output_dir": "fleetsift-output", "model_dir": "fleetsift-models"}
@@ -90,8 +101,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             options[name] = group(**{field: options.pop(field) for field in given})
     spark = session_builder().getOrCreate()
     for name in sorted(_FOLDERS.keys() & options.keys()):
-        file_system, path = folders.resolve(spark, options[name])
-        options[name] = file_system.makeQualified(path).toString()
+        options[name] = folders.full_path(spark, options[name])
         print(f"{name}: {options[name]}")
     with discarding_intermediates(spark):
         result = job(spark, **options)

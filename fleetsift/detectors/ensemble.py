@@ -37,12 +37,24 @@ class Tuning:
     # Beyond so many training rows, the autoencoder is trained in shards.
     shard_rows: int = Autoencoder.shard_rows
 
+    def __post_init__(self):
+        if min(self.frame_rows, self.lag_rows, self.trees, self.shard_rows) < 1 or self.epochs < 0:
+            raise ValueError(f"Frames, lags and shards need a row, a forest a tree, and epochs 0 or more: {self}.")
+
+    def applied_to(self, features: FeatureSet) -> FeatureSet:
+        """The same features with this frame and lag."""
+        return replace(features, frame_rows=self.frame_rows, lag_rows=self.lag_rows)
+
+    def detectors(self, seed: int) -> tuple[IsolationForest, Autoencoder, OneClassSvm]:
+        """The three models with these parameters."""
+        autoencoder = Autoencoder(seed=seed, epochs=self.epochs, shard_rows=self.shard_rows)
+        return IsolationForest(seed=seed, trees=self.trees), autoencoder, OneClassSvm(nu=self.nu)
+
     def vectors(
         self, features: FeatureSet, filled: DataFrame, timelines: Timelines, with_scaler: bool = False
     ) -> DataFrame:
         """The standardized vectors of gap-free timelines, with this frame and lag."""
-        tuned = replace(features, frame_rows=self.frame_rows, lag_rows=self.lag_rows)
-        return tuned.vectors(filled, timelines, with_scaler)
+        return self.applied_to(features).vectors(filled, timelines, with_scaler)
 
 
 def detect(
@@ -57,8 +69,7 @@ def detect(
 
     If saved `networks` are passed, they are reused where they fit, and the newly trained ones are returned too.
     """
-    autoencoder = Autoencoder(seed=seed, epochs=tuning.epochs, shard_rows=tuning.shard_rows)
-    detectors = IsolationForest(seed=seed, trees=tuning.trees), autoencoder, OneClassSvm(nu=tuning.nu)
+    _, autoencoder, _ = detectors = tuning.detectors(seed)
     scores, trained = fit_and_score(vectors, timelines, detectors, None if networks is None else autoencoder, networks)
     marked = blend_and_flag(scores, timelines, DETECTORS, percentile)
     return Fitted(marked.select(*timelines.keys, "ts", *SCORE_COLUMNS), trained)

@@ -12,6 +12,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from its root, so that different spellings of it become equal."""
+    file_system, target = resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, target = resolve(spark, path)

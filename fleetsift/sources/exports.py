@@ -115,6 +115,15 @@ def read_pod_csv(spark: SparkSession, labels: Sequence[str], folder: str) -> Dat
     return rows.fillna("", list(labels))
 
 
+def read_cells(spark: SparkSession, folder: str, names: Sequence[str], has_line_breaks: bool) -> DataFrame:
+    """Every line of a node or pod export, headers too, as `node`, `file` and text cells. Absent cells are empty."""
+    if not folders.list_names(spark, folder):
+        return no_rows(spark, strings("node", "file", *names))
+    reader = spark.read.schema(strings(*names, "node")).options(**_CSV)
+    lines = reader.csv(folder, header=False, multiLine=has_line_breaks).withColumn("file", F.col("_metadata.file_name"))
+    return _with_full_names(lines, "node", folder).select(_key_in("node").alias("node"), "file", *names).fillna("")
+
+
 def write_run_files(runs: DataFrame, nodes: DataFrame, pods: DataFrame, timelines: Timelines, folder: str) -> None:
     """One node CSV and one pod CSV per collector run, with columns only for the labels and metrics that the run has."""
     _record_names(runs, RUN, folder)

@@ -25,12 +25,12 @@ RATIOS = [
 ]
 
 
-def plain_vectors(metrics: pd.DataFrame) -> np.ndarray:
+def plain_vectors(metrics: pd.DataFrame, frame_rows: int = 20, lag_rows: int = 1) -> np.ndarray:
     """The standardized features of one timeline's metrics, worked out in pandas."""
     base = metrics.reset_index(drop=True).interpolate(limit_direction="both").fillna(0)
     ratios = [base[a] / (base[b] + 1e-9) for a, b in RATIOS if a in base and b in base]
-    rolling = base.rolling(20, min_periods=1)
-    parts = [base, base.diff(), rolling.mean(), rolling.std(), base.shift(), *ratios, pd.Series(metrics.index.hour)]
+    rolling, lagged = base.rolling(frame_rows, min_periods=1), base.shift(lag_rows)
+    parts = [base, base.diff(), rolling.mean(), rolling.std(), lagged, *ratios, pd.Series(metrics.index.hour)]
     x = pd.concat(parts, axis=1, ignore_index=True).bfill().to_numpy(float)
     varies = x.std(axis=0) > 1e-9 * np.maximum(1, np.abs(x.mean(axis=0)))
     return np.where(varies, x - x.mean(axis=0), 0) / np.where(varies, x.std(axis=0), 1)
