@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import materialize
+from fleetsift.cluster import discarding_intermediates, materialize
 from fleetsift.llm import mail
 from fleetsift.llm.arrays import columns, encode, opens_run
 from fleetsift.llm.corpus import sample_by_id, text_bytes
@@ -137,8 +137,10 @@ def count_bigrams(texts: DataFrame, dealer: Dealer) -> DataFrame:
         ]
         yield mail.send("mentions", mentions.pack(said, mentions.bucket_of(mentioned.to_numpy())))
 
-    buckets = tallies.deliver(texts.mapInArrow(send_tallies, PARCELS)).groupBy("bucket")
-    return materialize(buckets.applyInArrow(count_bucket, mail.MAIL))
+    parcels = texts.mapInArrow(send_tallies, PARCELS)
+    with discarding_intermediates(texts.sparkSession):
+        counted = tallies.in_waves(parcels, lambda own: own.groupBy("bucket").applyInArrow(count_bucket, mail.MAIL))
+        return materialize(counted, outlive_block=True)
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

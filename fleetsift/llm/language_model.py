@@ -78,8 +78,11 @@ def score_documents(
         by_document = unpack(parcels["parcel"], _SUMS).group_by("doc_id", use_threads=False)
         return by_document.aggregate([(name, "sum") for name in _SUMS.names[1:]]).rename_columns(_SUMS.names)
 
-    tokens = outward.deliver(texts.mapInArrow(send_tokens, PARCELS))
-    sums = mail.per_bucket(send_sums, PARCELS, tokens=tokens, **{kind: mail.of_kind(stored, kind) for kind in shares})
+    sums = outward.in_waves(
+        texts.mapInArrow(send_tokens, PARCELS),
+        lambda tokens, **own_shares: mail.per_bucket(send_sums, PARCELS, tokens=tokens, **own_shares),
+        **{kind: mail.of_kind(stored, kind) for kind in shares},
+    )
     totals = homeward.deliver(sums).groupBy("bucket").applyInArrow(add_sums, from_arrow_schema(_SUMS))
     return totals.withColumns({name: F.col(name) * _UNIT for name in ("base_score", "score")}).select(
         "doc_id",

@@ -4,16 +4,18 @@ Several operators shuffle a record for every few words of the corpus. As Spark r
 times the corpus in shuffle files, and most of the time would go into converting them.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from fleetsift.cluster import materialize
 from fleetsift.llm.arrays import mix, opens_run
 from fleetsift.llm.texts import chunks
 
@@ -66,12 +68,28 @@ class Route:
             parcels = gathered.mapInArrow(partial(self._divide, stride), PARCELS)
         return parcels
 
+    def in_waves(self, parcels: DataFrame, work: Callable[..., DataFrame], **waiting: DataFrame) -> DataFrame:
+        """Deliver parcels to `work`, along with the named tables of rows that are `waiting` in their `bucket`.
+
+        The shuffle files of all legs lie on disk at once. So the buckets are served in as many waves as there are legs,
+        and each wave's result is stored and its shuffle files are freed before the next. That reads the input once per
+        wave, and needs room for one copy of the parcels at any size.
+        """
+        strides = self._strides()
+        if (waves := len(strides)) == 1:
+            return work(parcels, **waiting)
+        results = []
+        for wave in range(waves):
+            arrived = self.deliver(parcels.where(f"bucket % {waves} = {wave}"))
+            own = {name: rows.where(f"(bucket div {strides[0]}) % {waves} = {wave}") for name, rows in waiting.items()}
+            results.append(materialize(work(arrived, **own)))
+        return reduce(DataFrame.union, results)
+
     def _strides(self) -> list[int]:
-        """The number of buckets that share a parcel on each leg."""
-        strides = [1]
-        while strides[0] * _FAN_OUT < self.buckets:
-            strides.insert(0, strides[0] * _FAN_OUT)
-        return strides
+        """The number of buckets that share a parcel on each leg. All legs divide alike, so no parcels are tiny."""
+        legs = next(legs for legs in count(1) if _FAN_OUT**legs >= self.buckets)
+        fan_out = math.ceil(self.buckets ** (1 / legs))
+        return [fan_out**later_legs for later_legs in reversed(range(legs))]
 
     def _divide(self, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, text_columns=["parcel"]):

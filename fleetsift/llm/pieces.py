@@ -129,8 +129,8 @@ def repeated_spans(parcels: DataFrame, router: Router, judge: Judge) -> DataFram
         if len(pieces):
             yield _judge_once_per_document(pieces, judge).as_parcels(router.homes)
 
-    buckets = router.route.deliver(parcels).groupBy("bucket")
-    return gather_spans(buckets.applyInArrow(judge_bucket, PARCELS), router.homes)
+    spans = router.route.in_waves(parcels, lambda own: own.groupBy("bucket").applyInArrow(judge_bucket, PARCELS))
+    return gather_spans(spans, router.homes)
 
 
 def _pieces(units: Units, runs: Spans, keys: np.ndarray, doc_ids: np.ndarray, offsets: np.ndarray) -> pa.Table:

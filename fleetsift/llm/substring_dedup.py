@@ -9,7 +9,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import materialize
+from fleetsift.cluster import discarding_intermediates, materialize
 from fleetsift.llm.arrays import encode, group_minimum, opens_run, sliding_hash, unroll
 from fleetsift.llm.corpus import text_bytes, unique_texts
 from fleetsift.llm.parcels import PARCELS, bucket_count
@@ -40,7 +40,9 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, bucket_bytes: int =
             yield router.parcels(batch["doc_id"].to_numpy(), words, *find_runs(words, window, width))
 
     parcels = texts.mapInArrow(send_super_kmers, PARCELS)
-    repeats = materialize(repeated_spans(parcels, router, partial(later_windows, window=window)))
+    with discarding_intermediates(docs.sparkSession):
+        repeats = repeated_spans(parcels, router, partial(later_windows, window=window))
+        repeats = materialize(repeats, outlive_block=True)
     cut = cut_out(texts.join(repeats, "doc_id", "left"), Words)
     text = F.col("content").cast("string").alias("text")
     return cut.select("doc_id", text, "spans", F.col("n_units").alias("n_words"), "n_removed")

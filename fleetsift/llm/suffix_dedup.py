@@ -87,5 +87,6 @@ def _census(texts: DataFrame, window: int, width: int, crowded: Broadcast, bucke
         shared = order[np.repeat(is_shared, np.diff(first, append=len(order)))]
         return pa.table(Spans(doc_ids[shared], starts[shared], starts[shared] + 1).as_parcels(buckets))
 
-    sightings = route.deliver(texts.mapInArrow(send_sightings, PARCELS))
-    return gather_spans(sightings.groupBy("bucket").applyInArrow(find_shared, PARCELS), buckets)
+    sightings = texts.mapInArrow(send_sightings, PARCELS)
+    shared = route.in_waves(sightings, lambda own: own.groupBy("bucket").applyInArrow(find_shared, PARCELS))
+    return gather_spans(shared, buckets)
