@@ -5,11 +5,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import join_stored, materialize
-from fleetsift.llm.arrays import columns
+from fleetsift.cluster import attach, join_stored, materialize
+from fleetsift.llm.arrays import bounds_of, columns
 from fleetsift.llm.corpus import unique_texts
 from fleetsift.llm.text_statistics import words_of
 
@@ -18,13 +18,23 @@ _CONSTRAINTS = 2
 # So many documents of a source are left to the landing, where small ones can make up for rounding a large one.
 _LANDING_DOCUMENTS = 10
 _DECIDED_WITHIN = 1e-9
+_EXACT = "decimal(38, 18)"
 
 
 def rotating_weights(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """`source` and `weight`: the sources in code point order, null last, take the weights in turn."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in weights])[place % len(weights)]
-    return unique_texts(docs, "source").select("source").distinct().withColumn("weight", weight)
+    """`source` and `weight`: the sources in code point order, null last, take the weights in turn.
+
+    Sources can be as many as web sites, so they are sorted in ranges, and only the sizes of those are added up here.
+    """
+    sources = unique_texts(docs, "source").select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    numbers = {"range": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    sources = materialize(sources.withColumns(numbers))
+    ranges = sources.groupBy("range").agg(F.min("row").alias("first_row"), F.count("*").alias("rows"))
+    ranges = ranges.toArrow().sort_by("range")
+    ranges = ranges.append_column("earlier", pa.array(bounds_of(ranges["rows"].to_numpy())[:-1], pa.int64()))
+    place = F.col("earlier") + F.col("row") - F.col("first_row")
+    weight = F.lit([float(weight) for weight in weights])[place % len(weights)].alias("weight")
+    return attach(sources, docs.sparkSession.createDataFrame(ranges), ["range"]).select("source", weight)
 
 
 def mix_sources(
@@ -80,17 +90,23 @@ def mix_sources(
 def _with_targets(sources: DataFrame, volume: float, max_repeats: float) -> DataFrame:
     """Add each source's `target` to a table with one row per source.
 
-    Sources reach their caps in the order of cap over weight. Capping any first few and sharing the rest gives a number
-    of words per unit of weight, and the right number is the greatest of those.
+    All sources below their caps give the same number of words per unit of weight. Each pass caps those that this level
+    takes too far, and raises it to make up for them. That is Newton's method, so a few passes settle any number of
+    sources. The sums are decimal, and thus the same in whatever order the rows come.
     """
-    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
+    sources = materialize(sources)
+    weight = F.greatest(F.col("weight").cast(_EXACT), F.lit(0))
     cap = F.when(weight > 0, F.col("source_size") * float(max_repeats)).otherwise(0.0)
-    everything, by_room = Window.partitionBy(), Window.orderBy(F.try_divide(cap, weight), "stratum")
-    before = by_room.rowsBetween(Window.unboundedPreceding, -1)
-    words_left = volume * F.sum("source_size").over(everything) - F.coalesce(F.sum(cap).over(before), F.lit(0.0))
-    weight_left = F.sum(weight).over(everything) - F.coalesce(F.sum(weight).over(before), F.lit(0.0))
-    levels = sources.withColumn("level", F.try_divide(words_left, weight_left))
-    return levels.withColumn("target", F.least(cap, weight * F.max("level").over(everything))).drop("level", "weight")
+    level = 0.0
+    while True:
+        is_capped = cap <= weight * level
+        capped_words = F.sum(F.when(is_capped & (weight > 0), F.col("source_size")).otherwise(0))
+        words_left = volume * F.sum("source_size") - max_repeats * capped_words
+        free_weight = F.sum(F.when(~is_capped, weight)).cast("double")
+        raised = sources.agg(F.try_divide(words_left, free_weight)).first()[0] or 0.0
+        if raised <= level:
+            return sources.withColumn("target", F.least(cap, weight * level)).drop("weight")
+        level = raised
 
 
 def _balance_block(seed: tuple[int, ...], must_land: bool, rows: pa.Table) -> pa.Table:

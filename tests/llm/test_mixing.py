@@ -62,3 +62,15 @@ def test_a_source_without_weight_gives_nothing_and_the_cap_holds(spark):
     docs = table(spark, {1: "a b", 2: "c d e f g h"}, source=["wanted", "other"])
     mixed = mix_sources(docs, spark.sql("select 'wanted' source, 1 weight"))
     assert by_id(mixed, "target", "copies") == {1: (4.0, 2), 2: (0.0, 0)}
+
+
+def test_many_sources_are_weighed_and_capped_across_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    random = Random(3)
+    sizes = {f"site-{number:04}": int(200 ** random.random()) for number in range(400)} | {None: 5}
+    docs = table(spark, enumerate("w " * size for size in sizes.values()), source=list(sizes)).repartition(3)
+    weights = rotating_weights(docs, (3, 1, 2))
+    in_turn = dict(zip(sizes, (3, 1, 2) * len(sizes)))
+    assert dict(weights.collect()) == in_turn
+    targets = dict(mix_sources(docs, weights, volume=1.5).select("source", "target").collect())
+    assert targets == pytest.approx(reshared_targets(sizes, in_turn, 1.5, 2))
