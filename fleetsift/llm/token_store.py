@@ -101,14 +101,15 @@ def write_token_store(
 
     The dictionary is trained on at most `dictionary_sample` texts of up to 8 KB. A shard holds the ids of about
     `shard_bytes` of text at most. Every attempt of a task writes a file of its own, and only those of the successful
-    attempts enter the index, so a lost executor leaves at worst a file that nothing refers to.
+    attempts enter the index, so a lost executor leaves at worst a file that nothing refers to. For the same reason, a
+    job that stopped before it wrote the index can be run again into the same folder.
 
     Every row is written, also if its id repeats, because a mix repeats documents on purpose; such rows are ordered by
     text. A null or empty text is the end id alone. Rows without an id are left out. An empty table gives an empty
     store.
     """
     spark, texts = docs.sparkSession, select_texts(docs)
-    if folders.list_names(spark, folder):
+    if set(folders.list_names(spark, folder)) - {"shards"}:
         raise FileExistsError(f"{folder} is not empty.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
