@@ -1,10 +1,14 @@
 """Turn a raw corpus into training tokens: filter, deduplicate, decontaminate, mix and encode."""
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsift.cluster import discarding_intermediates, materialize
 from fleetsift.llm import stages
-from fleetsift.llm.corpus import read_documents
+from fleetsift.llm.staging import apply_stages
+from fleetsift.session import session_builder
 
 STAGES = [
     ("quality_rules", stages.drop_low_quality),
@@ -15,15 +19,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to `<sf_dir>/documents.parquet`, and return the account of the token store in `output_dir`.
 
-    Each stage's result is written as Parquet to the shared folder, and read from there by the next.
+    Each stage's result is written as Parquet, and read from there by the next. With a `work_dir` those results are kept
+    in it, and a job that was stopped goes on after the last stage that it finished.
     """
     *filters, (_, write_tokens) = STAGES
-    docs = read_documents(spark, sf_dir)
     with discarding_intermediates(spark):
-        for _, stage in filters:
-            with discarding_intermediates(spark):
-                docs = materialize(stage(spark, docs, sf_dir), outlive_block=True)
+        docs = apply_stages(spark, filters, sf_dir, work_dir)
         return materialize(write_tokens(spark, docs, sf_dir, output_dir), outlive_block=True)
+
+
+def main() -> None:
+    """Run the pipeline from `spark-submit`, and report what each stage leaves."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="the folder for the token store")
+    parser.add_argument("--work-dir", help="keep each stage's documents here, and resume from them")
+    options = parser.parse_args()
+    logging.basicConfig(level=logging.INFO, format="%(message)s")
+    account = run(session_builder().getOrCreate(), options.data_dir, options.output_dir, options.work_dir)
+    account.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
