@@ -64,5 +64,5 @@ def blend_and_flag(
 ) -> DataFrame:
     """`blend` the scores within each timeline, and add the percentile `threshold` of the result and `is_anomaly`."""
     blended = blend(timelines.with_totals(df, extremes(scores)), scores)
-    marked = timelines.with_percentiles(blended, {"threshold": ("score", percentile)})
+    marked = timelines.with_percentiles(blended, {"threshold": ("score", percentile)}, is_stored=True)
     return with_sql(marked, {"is_anomaly": exceeds("score", "threshold", tie)})

@@ -190,12 +190,17 @@ class Timelines:
         rows = materialize(df)
         return attach(rows, rows.groupBy(*self.keys).agg(*aggregates(totals)), self.keys)
 
-    def with_percentiles(self, df: DataFrame, wanted: Mapping[str, tuple[str, float]]) -> DataFrame:
-        """Add exact percentiles over the whole timeline. `wanted` maps each new name to a column and a percentile."""
+    def with_percentiles(
+        self, df: DataFrame, wanted: Mapping[str, tuple[str, float]], is_stored: bool = False
+    ) -> DataFrame:
+        """Add exact percentiles over the whole timeline. `wanted` maps each new name to a column and a percentile.
+
+        Long timelines are read several times, so they are stored first, unless `with_totals` has just done that.
+        """
         if not self.is_sliced:
             totals = {name: f"percentile({column}, {percent / 100}D)" for name, (column, percent) in wanted.items()}
             return self.with_totals(df, totals)
-        rows = materialize(df)
+        rows = df if is_stored else materialize(df)
         columns, percents = (sorted(set(part)) for part in zip(*wanted.values()))
         values = rows.unpivot(list(self.keys), columns, "_column", "_value")
         found = exact_percentiles(values, [*self.keys, "_column"], "_value", percents)
