@@ -3,9 +3,11 @@
 A fill reaches to the nearest known value and a frame over a fixed number of rows, however far back in time that is.
 So no fixed margin is safe. But a stretch in which every metric has a full frame of known values is settled: nothing on
 one side of it affects the other. Results are rewritten through the nearest settled stretch of periods on each side,
-from readings through the next one. A small table of counts per node and period finds those without reading the history.
+from readings through the next one. Counts per node and period find those without reading the history. Of the counts,
+too, only those around the new readings are read; a table with one row per node tells whether any lie further out.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -21,6 +23,7 @@ from fleetsift.sources.stored_table import StoredTable
 # A ratio can fail to be finite only with such a value, and its own fill may then cross any stretch.
 _IS_WILD = f"abs($) > 1e290 OR ($ < 0 AND $ > -2 * {RATIO_OFFSET})"
 _PERIODS_PER_PARTITION = 64
+_WIDENING = 4
 
 
 class Reviser:
@@ -41,6 +44,9 @@ class Reviser:
         schema = f"node string, period bigint, rows bigint, is_wild boolean, {counts}"
         partition_by = f"floor(period / {_PERIODS_PER_PARTITION})"
         self.counts = StoredTable(history.spark, f"{history.folder}_counts", schema, partition_by)
+        ever_known = ", ".join(f"has_{metric} boolean" for metric in metrics)
+        schema = f"node string, earliest bigint, latest bigint, was_wild boolean, {ever_known}"
+        self.nodes = StoredTable(history.spark, f"{history.folder}_nodes", schema)
 
     def revise(self, arrivals: DataFrame, periods: set[int]) -> set[int]:
         """Catch up with readings that were just stored in some periods. Returns the target's changed partitions."""
@@ -51,7 +57,7 @@ class Reviser:
             readings = self.history.read().select("node", "ts", *self.metrics)
             return self.target.overwrite(self.compute(readings, Timelines.measure(NODE, readings)))
 
-        scope = materialize(self._scope(arrivals))
+        scope = materialize(self._scope(arrivals, periods))
         readings = self._read({period for (period,) in scope.select("period").distinct().collect()})
         in_scope = join_stored(readings, scope, ["node", "period"], "left_semi").select("node", "ts", *self.metrics)
         result = self.compute(in_scope, Timelines.measure(NODE, readings)).withColumn("period", self.history.partition)
@@ -70,11 +76,37 @@ class Reviser:
         others = self.counts.read(partitions).where(~F.col("period").isin(periods))
         self.counts.replace(fresh.unionByName(others), partitions)
 
-    def _scope(self, arrivals: DataFrame) -> DataFrame:
-        """The periods to read for each node that got readings, and whether each `is_revised` or only read."""
+        counted = self.counts.read(partitions if self.nodes.partitions else None)
+        seen = counted.select("node", "period", "period", "is_wild", *(F.col(metric) > 0 for metric in self.metrics))
+        greatest = (F.max(column).alias(column) for column in self.nodes.schema.names[2:])
+        by_node = self.nodes.read().union(seen).groupBy("node")
+        self.nodes.overwrite(by_node.agg(F.min("earliest").alias("earliest"), *greatest))
+
+    def _scope(self, arrivals: DataFrame, periods: set[int]) -> DataFrame:
+        """The periods to read for each node that got readings, and whether each `is_revised` or only read.
+
+        The search widens for as long as some node needs its outermost period in sight and has more beyond it.
+        """
         period = self.history.partition
         touched = arrivals.groupBy("node").agg(F.min(period).alias("first"), F.max(period).alias("last"))
-        node = "OVER (PARTITION BY node)"
+        touched = touched.join(self.nodes.read(), "node")
+        is_open = F.expr(
+            """(min_by(is_read, period) AND min(period) > min(earliest))
+            OR (max_by(is_read, period) AND max(period) < max(latest)) AS is_open"""
+        )
+
+        stored, margin = sorted(self.counts.partitions), 1
+        low = bisect_left(stored, min(periods) // _PERIODS_PER_PARTITION)
+        high = bisect_right(stored, max(periods) // _PERIODS_PER_PARTITION)
+        while True:
+            in_sight = stored[max(0, low - margin) : high + margin]
+            marked = self._mark(self.counts.read(in_sight).join(touched, "node"))
+            if in_sight == stored or marked.groupBy("node").agg(is_open).where("is_open").isEmpty():
+                return marked.where("is_read").select("node", "period", "is_revised")
+            margin *= _WIDENING
+
+    def _mark(self, counts: DataFrame) -> DataFrame:
+        """Add `is_revised` and `is_read` to counts that stand beside their node's `first` and `last` new period."""
 
         def beyond_settled(counted: str) -> str:
             """Whether the counted periods between a period and the touched ones make a settled stretch."""
@@ -84,9 +116,8 @@ class Reviser:
                 sides = ("period < first", nearer.format("DESC")), ("period > last", nearer.format("ASC"))
                 return " + ".join(f"coalesce(sum(if({counted} AND {on}, {column}, 0)) {over}, 0)" for on, over in sides)
 
-            covered = (f"({between(metric)} >= {FRAME_ROWS} OR max({metric}) {node} = 0)" for metric in self.metrics)
-            return f"({between('rows')} >= {FRAME_ROWS} AND NOT max(is_wild) {node} AND {' AND '.join(covered)})"
+            covered = (f"({between(metric)} >= {FRAME_ROWS} OR NOT has_{metric})" for metric in self.metrics)
+            return f"({between('rows')} >= {FRAME_ROWS} AND NOT was_wild AND {' AND '.join(covered)})"
 
-        periods = with_sql(self.counts.read().join(touched, "node"), {"is_revised": f"NOT {beyond_settled('true')}"})
-        periods = with_sql(periods, {"is_read": f"NOT {beyond_settled('NOT is_revised')}"})
-        return periods.where("is_read").select("node", "period", "is_revised")
+        periods = with_sql(counts, {"is_revised": f"NOT {beyond_settled('true')}"})
+        return with_sql(periods, {"is_read": f"NOT {beyond_settled('NOT is_revised')}"})
