@@ -38,7 +38,8 @@ def main() -> None:
     parser.add_argument("output_dir", help="the folder for the token store")
     parser.add_argument("--work-dir", help="keep each stage's documents here, and resume from them")
     options = parser.parse_args()
-    logging.basicConfig(level=logging.INFO, format="%(message)s")
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("fleetsift").setLevel(logging.INFO)
     account = run(session_builder().getOrCreate(), options.data_dir, options.output_dir, options.work_dir)
     account.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
