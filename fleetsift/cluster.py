@@ -66,17 +66,23 @@ def materialize(df: DataFrame, outlive_block: bool = False) -> DataFrame:
     of the innermost `discarding_intermediates` block and survives it.
     """
     spark = df.sparkSession
+    path = intermediate_folder(spark, outlive_block)
+    with releasing_shuffles(spark):
+        parquet_writer(df).save(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def intermediate_folder(spark: SparkSession, outlive_block: bool = False) -> str:
+    """A new folder that goes with the innermost `discarding_intermediates` block, or with the one around that."""
     path = job_folder(spark, None)
     blocks = _intermediates.get(threading.get_ident(), [])
     if owners := blocks[:-1] if outlive_block else blocks:
         owners[-1].append(path)
-    with _releasing_shuffles(spark):
-        parquet_writer(df).save(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return path
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each query within as it ends, not at some later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")

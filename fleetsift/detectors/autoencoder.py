@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetsift.cluster import materialize
 from fleetsift.detectors.arrays import extended, matrix, steady, with_keys
 from fleetsift.detectors.base import Detector
-from fleetsift.detectors.sharding import per_shard, sum_over_model
+from fleetsift.detectors.sharding import per_shard, store_shards, sum_over_model
 from fleetsift.schemas import LAYERS
 
 # The start of a timeline is trained on; the rest is held out.
@@ -70,7 +70,7 @@ class Autoencoder(Detector):
 
     def fit_sharded(self, rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
         """One network per key, from the rows of each `shard` whose `is_holdout` is false. Only states are exchanged."""
-        rows = rows.select(*keys, "shard", F.col(order).alias("place"), "is_holdout", "features")
+        rows = store_shards(rows.select(*keys, "shard", F.col(order).alias("place"), "is_holdout", "features"), keys)
         networks = rows.limit(0).selectExpr(*keys, "array(0D) AS state")
         for stage in range(self.rounds):
             networks = materialize(self._train_and_average(rows, networks, keys, stage))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetsift.cluster import join_stored, materialize, max_group_rows
 from fleetsift.detectors.arrays import extended, matrix
 from fleetsift.detectors.base import Detector
-from fleetsift.detectors.sharding import grouped, into_shards, into_stretches
+from fleetsift.detectors.sharding import grouped, into_shards, into_stretches, store_shards
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import doubles
 
@@ -74,7 +74,7 @@ def _split(vectors: DataFrame, timelines: Timelines) -> tuple[DataFrame, DataFra
     short = short.repartition(timelines.partitions(vectors), *keys)
     if too_long.isEmpty():
         return short, None
-    return short, materialize(into_shards(join_stored(vectors, too_long, keys), ["ts"]))
+    return short, store_shards(into_shards(join_stored(vectors, too_long, keys), ["ts"]), keys)
 
 
 def _fit_in_tasks(

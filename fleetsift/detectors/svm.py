@@ -16,6 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,17 +72,18 @@ class OneClassSvm(Detector):
     def fit_and_score_sharded(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The same optimum as `fit` finds. No task holds more than a shard and a working set.
 
-        Each pass stores only the weights and kernel sums; the vectors stay where they are.
+        A pass moves and stores only weights, kernel sums and the working set. Rows from `store_shards` stay in place.
         """
         vectors, row = rows.select(*keys, "shard", "sample_index", "features"), [*keys, "sample_index"]
         state = vectors.selectExpr(*row, "shard", f"{_SQUARED_NORM} AS norm", "0D AS alpha", "0D AS kernel_sum")
+        effect_schema = extended(state, [*row, "shard"], "new_alpha double, gain double")
         progress, solved = self._progress(state, keys), []
         while not (unsolved := progress.where("NOT is_solved")).isEmpty():
             active = join_stored(state, unsolved, keys)
             moves = self._moves(active, vectors, keys)
-            both = active.unionByName(join_stored(vectors, unsolved, keys, "left_semi"), allowMissingColumns=True)
-            both = both.select(*state.columns, "features")
-            state = materialize(per_shard(both, moves, keys, _apply_moves, state.schema))
+            effects = per_shard(join_stored(vectors, unsolved, keys, "left_semi"), moves, keys, _effects, effect_schema)
+            moved = {"alpha": F.coalesce("new_alpha", "alpha"), "kernel_sum": F.col("kernel_sum") + F.col("gain")}
+            state = materialize(effects.join(state, [*row, "shard"]).withColumns(moved).select(*state.columns))
             progress = self._progress(state, keys)
             if not progress.where("is_solved").isEmpty():
                 solved.append(join_stored(state, progress.where("is_solved"), keys))
@@ -259,20 +261,14 @@ def _optimize(x: np.ndarray, alpha: np.ndarray, sums: np.ndarray, gamma: float,
         sums += moved * (pairs[gainer] - pairs[loser])
 
 
-def _apply_moves(rows: pa.Table, moves: pa.Table) -> pa.Table:
-    """Given a shard's state and its vectors, the state with its new weights and with kernel sums that reflect all."""
-    rows = rows.sort_by("sample_index")
-    shard, vectors = rows.drop_columns("features").filter(rows["features"].is_null()), rows["features"].drop_null()
-    if not len(shard) or not len(moves):
-        return shard
-    gamma = moves["gamma"][0].as_py()
-    change = _kernel_sums(matrix(moves["coords"]), moves["change"].to_numpy(), gamma, matrix(vectors))
-    alpha = shard["alpha"].to_numpy().copy()
-    _, here, there = np.intersect1d(shard["sample_index"].to_numpy(), moves["row"].to_numpy(), return_indices=True)
-    alpha[here] = moves["alpha"].to_numpy()[there]
-    for name, values in (("alpha", alpha), ("kernel_sum", shard["kernel_sum"].to_numpy() + change)):
-        shard = shard.set_column(shard.column_names.index(name), name, pa.array(values))
-    return shard
+def _effects(shard: pa.Table, moves: pa.Table) -> pa.Table:
+    """Per row of a shard, its `new_alpha` if its own weight moved, and the `gain` of its kernel sum from all moves."""
+    if not len(shard):
+        return pa.table({})
+    centres, gamma = matrix(moves["coords"]), moves["gamma"][0].as_py()
+    gain = _kernel_sums(centres, moves["change"].to_numpy(), gamma, matrix(shard["features"]))
+    new_alpha = moves["alpha"].take(pc.index_in(shard["sample_index"], moves["row"]))
+    return shard.drop_columns("features").append_column("new_alpha", new_alpha).append_column("gain", pa.array(gain))
 
 
 def _as_model(centres: np.ndarray, weights: np.ndarray, gamma: float, rho: float) -> pa.Table:

@@ -1,5 +1,8 @@
 """Build small tables and compare results."""
 
+import io
+import re
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from functools import lru_cache
 from pathlib import Path
@@ -90,3 +93,11 @@ def file_texts(folder) -> dict[str, str]:
 
 def column(df: DataFrame, name: str, order: str = "ts") -> list:
     return [row[name] for row in df.orderBy(order).collect()]
+
+
+def shuffled_columns(df: DataFrame) -> set[str]:
+    """The columns that pass through some shuffle of a query that has not run yet."""
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput .*", plan.getvalue(), re.MULTILINE)
+    return set(re.findall(r"(\w+)#\d", " ".join(inputs)))
