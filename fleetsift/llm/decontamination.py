@@ -1,7 +1,7 @@
 """Find and remove the passages of a corpus that quote test items."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial, reduce
 
@@ -15,6 +15,7 @@ from fleetsift.cluster import materialize
 from fleetsift.llm.arrays import encode, opens_run, union
 from fleetsift.llm.corpus import join_by_id, text_bytes, unique_texts
 from fleetsift.llm.parcels import bucket_count
+from fleetsift.llm.screening import Screen
 from fleetsift.llm.spans import SPAN_LISTS, cut_out
 from fleetsift.llm.suffix_automaton import SuffixAutomaton
 from fleetsift.llm.texts import Words, chunks
@@ -23,54 +24,70 @@ from fleetsift.llm.texts import Words, chunks
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
-def remove_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, min_length: int = 10, min_coverage: float = 1.0, shard_bytes: int = 2 << 20
+def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
+    """Cut out what `find_benchmark_passages` finds with the given options. Odd rows are treated as there.
+
+    Returns per document `doc_id`, the remaining `text`, the removed `spans` in words, `n_words`, `n_hit`, and the
+    sorted `item_ids` that it quotes.
+    """
+    found = find_benchmark_passages(docs, benchmark, **options)
+    marked = join_by_id(unique_texts(docs), found, "left")
+    return cut_out(marked, partial(Words, separators=_SEPARATORS), "item_ids").select(
+        "doc_id",
+        F.col("content").cast("string").alias("text"),
+        "spans",
+        F.col("n_units").alias("n_words"),
+        F.col("n_removed").alias("n_hit"),
+        F.coalesce("item_ids", F.array().cast(found.schema["item_ids"].dataType)).alias("item_ids"),
+    )
+
+
+def find_benchmark_passages(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_length: int = 10,
+    min_coverage: float = 1.0,
+    shard_bytes: int = 2 << 20,
+    screen_bytes: int = 128 << 20,
 ) -> DataFrame:
-    """Remove the runs of words that match `min_length` words of a test item, or `min_coverage` of all its words.
+    """Find the runs of words that match `min_length` words of a test item, or `min_coverage` of all its words.
 
     `benchmark` has `item_id` and `text`. Case in A-Z and ASCII punctuation make no difference. An item without words
-    matches nothing, and one without an id is removed but not listed. A null text has no words. Rows without a `doc_id`
+    matches nothing, and one without an id is found but not listed. A null text has no words. Rows without a `doc_id`
     are left out, and rows that share one are one document.
 
     The corpus is streamed through a suffix automaton of the items, which every executor holds. A benchmark of more than
-    `shard_bytes` is divided between several automata, with a pass over the corpus for each and the same result.
+    `shard_bytes` is divided between several automata. So that the corpus isn't read again for each, one pass through a
+    Bloom filter of up to `screen_bytes` then picks out the documents that may quote an item. The result is the same.
 
-    Returns per document `doc_id`, the remaining `text`, the removed `spans` in words, `n_words`, `n_hit`, and the
-    sorted `item_ids` that it quotes.
+    Returns for each document with a quotation `doc_id`, the `edges` of its spans in words, and the sorted `item_ids`.
     """
     if min_length < 1 or not 0 < min_coverage <= 1:
         raise ValueError("A match must hold at least one word, and cover a share of an item above 0 and up to 1.")
-    texts = unique_texts(docs)
+    texts, limit_of = unique_texts(docs), partial(_match_limit, min_length, Fraction(str(min_coverage)))
     items = benchmark.select("item_id", F.col("text").cast("string")).dropna(subset="text").distinct()
-    id_list = f"array<{items.schema['item_id'].dataType.simpleString()}>"
-    shards, passes = bucket_count(text_bytes(items), shard_bytes), []
+    size = text_bytes(items)
+    if (shards := bucket_count(size, shard_bytes)) > 1:
+        items = materialize(items)
+        texts = materialize(Screen.build(items, _normalised_words, limit_of, min(size, screen_bytes)).suspects(texts))
+
+    schema, passes = f"{SPAN_LISTS}, item_ids array<{items.schema['item_id'].dataType.simpleString()}>", []
     for shard in range(shards):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
-        matcher = ItemMatcher(own, min_length, min_coverage)
-        passes.append(materialize(texts.mapInArrow(partial(_scan, matcher), f"{SPAN_LISTS}, item_ids {id_list}")))
-
-    found = reduce(DataFrame.union, passes).groupBy("doc_id")
-    edges = found.agg(F.flatten(F.collect_list("edges")).alias("edges"))
-    quoted = found.agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
-    cut = cut_out(join_by_id(texts, edges, "left"), partial(Words, separators=_SEPARATORS))
-    return join_by_id(cut, quoted, "left").select(
-        "doc_id",
-        F.col("content").cast("string").alias("text"),
-        "spans",
-        F.col("n_units").alias("n_words"),
-        F.col("n_removed").alias("n_hit"),
-        F.coalesce(F.array_compact("item_ids"), F.array().cast(id_list)).alias("item_ids"),
-    )
+        passes.append(materialize(texts.mapInArrow(partial(_scan, ItemMatcher(own, limit_of)), schema)))
+    edges, item_ids = (F.flatten(F.collect_list(name)) for name in ("edges", "item_ids"))
+    item_ids = F.sort_array(F.array_distinct(F.array_compact(item_ids)))
+    return reduce(DataFrame.union, passes).groupBy("doc_id").agg(edges.alias("edges"), item_ids.alias("item_ids"))
 
 
 class ItemMatcher:
     """Some test items, ready to be looked for in texts."""
 
-    def __init__(self, items: pa.Table, min_length: int, min_coverage: float) -> None:
+    def __init__(self, items: pa.Table, limit_of: Callable[[int], int]) -> None:
         words = _normalised_words(items["text"])
         codes, self.vocabulary = encode(words.array())
         sequences = [part.tolist() for part in np.split(codes, words.bounds[1:])[:-1]]
-        limits = [min(min_length, math.ceil(Fraction(str(min_coverage)) * len(item))) for item in sequences]
+        limits = [limit_of(len(item)) for item in sequences]
         self.automaton = SuffixAutomaton(sequences, limits)
         self.shortest = min(filter(None, limits), default=1)
         self.item_ids = items["item_id"].combine_chunks()
@@ -108,6 +125,11 @@ class ItemMatcher:
             yield row, offset, tokens[start:end].tolist()
 
 
+def _match_limit(min_length: int, min_coverage: Fraction, item_words: int) -> int:
+    """How many consecutive words of an item make a quotation."""
+    return min(min_length, math.ceil(min_coverage * item_words))
+
+
 def _normalised_words(texts: pa.Array | pa.ChunkedArray) -> Words:
     return Words(pc.ascii_lower(texts), _SEPARATORS)
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from fleetsift.llm.arrays import bounds_of, columns, opens_run
 from fleetsift.llm.parcels import Route, unpack
@@ -64,10 +65,11 @@ def gather_spans(parcels: DataFrame, homes: int) -> DataFrame:
     return Route(_SPAN, homes).deliver(parcels).groupBy("bucket").applyInArrow(gather, SPAN_LISTS)
 
 
-def cut_out(marked: DataFrame, split: Callable[[pa.Array], Units]) -> DataFrame:
+def cut_out(marked: DataFrame, split: Callable[[pa.Array], Units], *carried: str) -> DataFrame:
     """Remove the spans in `edges` from `text`.
 
-    Returns `doc_id`, the remaining bytes as `content`, the merged `spans`, `n_units` and `n_removed`.
+    Returns `doc_id`, the remaining bytes as `content`, the merged `spans`, `n_units`, `n_removed` and the columns
+    named as `carried`.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,10 +86,12 @@ def cut_out(marked: DataFrame, split: Callable[[pa.Array], Units]) -> DataFrame:
                     "spans": pa.ListArray.from_arrays(per_row, spans),
                     "n_units": np.diff(units.bounds),
                     "n_removed": np.diff(bounds_of(end - start)[per_row]),
+                    **{name: batch[name] for name in carried},
                 }
             )
 
-    return marked.select("doc_id", "text", "edges").mapInArrow(cut, _CUT)
+    schema = StructType([*StructType.fromDDL(_CUT), *(marked.schema[name] for name in carried)])
+    return marked.select("doc_id", "text", "edges", *carried).mapInArrow(cut, schema)
 
 
 def _without(texts: Bytes, starts: np.ndarray, ends: np.ndarray, per_row: np.ndarray) -> pa.Array:

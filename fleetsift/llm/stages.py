@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsift.llm.corpus import free_name, join_by_id, one_row_each, read_benchmark
-from fleetsift.llm.decontamination import remove_benchmark_passages
+from fleetsift.llm.decontamination import find_benchmark_passages
 from fleetsift.llm.near_dedup import group_near_duplicates
 from fleetsift.llm.quality import judge_quality
 from fleetsift.llm.queries import standard_mix, store_and_account
@@ -31,7 +31,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     Texts without words quote nothing and stay. Rows without an id go, and rows that share one become one.
     """
-    return _without(docs, remove_benchmark_passages(docs, read_benchmark(spark, data_dir)).where("n_hit > 0"))
+    return _without(docs, find_benchmark_passages(docs, read_benchmark(spark, data_dir)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from fleetsift.llm.decontamination import remove_benchmark_passages
+from fleetsift.llm.screening import Screen
 from fleetsift.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.corpora import by_id, overlapping_texts, runs, table, untidy
+from fleetsift.llm.texts import Words
+from tests.llm.corpora import by_id, overlapping_texts, prose, runs, table, untidy
 
 
 def words_of(text):
@@ -59,6 +61,17 @@ def test_a_short_match_counts_if_it_covers_enough_of_an_item(spark):
     assert by_id(result, "text")[1] == ("So: . Then",)
 
 
+@pytest.mark.parametrize("size, most_passing", [(100_000, 110), (1, 1100)], ids=["roomy", "overfull"])
+def test_the_screen_passes_every_quoting_text_and_with_room_few_others(spark, size, most_passing):
+    random = Random(5)
+    items = [prose(random, random.randint(6, 60)).split() for _ in range(500)]
+    quoting = [f"{prose(random, number % 3)} {' '.join(item[-10:])}" for number, item in enumerate(items[:100])]
+    texts = table(spark, enumerate([*quoting, *(prose(random, number % 300) for number in range(1000))]))
+    screen = Screen.build(table(spark, enumerate(["", *map(" ".join, items)])), Words, lambda n: min(n, 10), size)
+    passing = by_id(screen.suspects(texts)).keys()
+    assert set(range(100)) <= passing and len(passing) <= most_passing
+
+
 def test_an_empty_benchmark_changes_nothing(spark):
     result = remove_benchmark_passages(table(spark, {1: "a b"}), benchmark(spark, {}))
     assert by_id(result, "text", "n_hit") == {1: ("a b", 0)}
