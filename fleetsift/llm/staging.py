@@ -1,6 +1,11 @@
-"""Hand documents from stage to stage as Parquet, so that a stopped job needn't repeat what it finished."""
+"""Hand documents from stage to stage as Parquet, so that a stopped job needn't repeat what it finished.
+
+Every stage joins its decisions to the documents by id, and in a large corpus they are too many to broadcast. So the
+documents are handed on in buckets of ids: the first stage shuffles the texts, and after it only decisions travel.
+"""
 
 import hashlib
+import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
@@ -10,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsift import folders
-from fleetsift.cluster import discarding_intermediates, materialize
+from fleetsift.bucketing import Buckets
+from fleetsift.cluster import discarding_intermediates, file_bytes
 from fleetsift.llm.corpus import read_benchmark, read_documents
+from fleetsift.llm.parcels import bucket_count
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_BUCKET_FILE_BYTES = 64 << 20
+
 _log = logging.getLogger(__name__)
 
 
@@ -27,19 +36,27 @@ def apply_stages(
     files and the names of the stages so far are the same. Take a new folder after changing what a stage does.
     """
     docs = read_documents(spark, data_dir)
-    lineage = _input_version(spark, data_dir) if work_dir else ""
+    layout, lineage = id_buckets(docs), _input_version(spark, data_dir) if work_dir else ""
     for name, stage in stages:
         lineage = hashlib.sha256(f"{lineage}/{name}".encode()).hexdigest()[:16]
         with discarding_intermediates(spark):
             if work_dir:
-                docs = _read_or_write(spark, f"{work_dir}/{name}-{lineage}", partial(stage, spark, docs, data_dir))
+                compute = partial(stage, spark, docs, data_dir)
+                docs = _read_or_write(spark, f"{work_dir}/{name}-{lineage}", compute, layout)
             else:
-                docs = materialize(stage(spark, docs, data_dir), outlive_block=True)
+                docs = layout.materialize(stage(spark, docs, data_dir), outlive_block=True)
         if _log.isEnabledFor(logging.INFO):
             _log.info("%s leaves %d rows", name, docs.count())
     return docs
 
 
+def id_buckets(docs: DataFrame) -> Buckets:
+    """Enough buckets for a corpus that is read from files to keep all cores busy and each task's share small."""
+    spark = docs.sparkSession
+    count = max(bucket_count(file_bytes(docs), _BUCKET_FILE_BYTES), spark.sparkContext.defaultParallelism)
+    return Buckets(min(count, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))), ["doc_id"])
+
+
 def _input_version(spark: SparkSession, data_dir: str) -> str:
     """A digest of the paths, sizes and times of the input files. No column of theirs is read for it."""
     file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
@@ -47,11 +64,12 @@ def _input_version(spark: SparkSession, data_dir: str) -> str:
     return str(files.distinct().agg(F.bit_xor("file")).first()[0])
 
 
-def _read_or_write(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Every attempt writes a subfolder of its own, and the file `finished` names the one that got to its end."""
+def _read_or_write(spark: SparkSession, folder: str, compute: Callable[[], DataFrame], layout: Buckets) -> DataFrame:
+    """Every attempt writes a subfolder of its own, and the file `finished` describes the one that got to its end."""
     if not folders.exists(spark, f"{folder}/finished"):
-        attempt = uuid.uuid4().hex
-        compute().write.parquet(f"{folder}/{attempt}")
-        folders.publish_text(spark, folder, "finished", attempt)
-    attempt = folders.read_text(spark, f"{folder}/finished")
-    return spark.read.parquet(f"{folder}/{attempt}")
+        docs, attempt = compute(), uuid.uuid4().hex
+        layout.write(docs, f"{folder}/{attempt}")
+        described = {"attempt": attempt, "buckets": layout.count, "schema": docs.schema.toDDL()}
+        folders.publish_text(spark, folder, "finished", json.dumps(described))
+    finished = json.loads(folders.read_text(spark, f"{folder}/finished"))
+    return Buckets(finished["buckets"], layout.keys).read(spark, f"{folder}/{finished['attempt']}", finished["schema"])

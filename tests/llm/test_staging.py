@@ -4,9 +4,12 @@ import os
 
 import pytest
 
-from fleetsift.llm.staging import apply_stages
+import corpus_pipeline
+from fleetsift.cluster import MAX_BROADCAST_BYTES
+from fleetsift.llm.staging import apply_stages, id_buckets
 from fleetsift.llm.token_store import read_token_store, write_token_store
-from tests.llm.corpora import by_id, table
+from tests.helpers import shuffled_columns
+from tests.llm.corpora import by_id, table, untidy
 from tests.llm.test_queries import corpus_folder
 
 
@@ -33,6 +36,22 @@ def test_finished_stages_are_reused_until_the_input_changes(spark, small_data, t
     assert texts_left() == ["c", "new"] and called[3:] == ["a", "b"]
 
 
+def test_later_stages_apply_their_decisions_without_shuffling_texts(spark, configure, small_data, tmp_path):
+    configure(MAX_BROADCAST_BYTES, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    text = " ".join(f"w{number}" for number in range(12))
+    folder = corpus_folder(tmp_path, small_data, [text, text, None])
+    docs = apply_stages(spark, [("first", lambda spark, docs, data_dir: untidy(docs))], folder)
+
+    left = {}
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        result = stage(spark, docs, folder).repartition(id_buckets(docs).count, "doc_id")
+        assert "text" not in shuffled_columns(result) and "doc_id" in shuffled_columns(result)
+        left[name] = sorted(row.doc_id for row in result.collect())
+    assert left["near_dedup"] == [0, 2] and left["decontamination"] == [0, 1, 2]
+    assert sum(doc_id < 2 for doc_id in left["source_mix"]) == 3
+
+
 def test_a_token_store_is_written_beside_the_shards_of_a_stopped_attempt(spark, tmp_path):
     (tmp_path / "shards").mkdir()
     # A shard that was cut off, made up for the test.
