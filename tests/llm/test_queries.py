@@ -79,12 +79,14 @@ def test_the_language_model_beats_unigrams_on_held_out_documents(spark, medium_d
     assert base_score < score < 0
 
 
-def test_each_stage_acts_on_its_decisions_and_keeps_the_columns(spark, small_data):
+def test_each_stage_acts_on_its_decisions_and_keeps_the_columns(spark, small_data, tmp_path):
     good = read_documents(spark, small_data).join(spark.read.parquet(f"{small_data}/labels.parquet"), "doc_id")
     first, second = (row.text for row in good.where("quality = 1 and n_chars > 2000").orderBy("doc_id").take(2))
     quoting = f"{second[:900]} {read_benchmark(spark, small_data).first().text}"
     planted = table(spark, {-1: first, 1000: None, 1001: "spam " * 50_000, 1002: f"{first} more", 1003: quoting})
     docs = untidy(read_documents(spark, small_data).unionByName(planted, allowMissingColumns=True))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    read_benchmark(spark, small_data).write.parquet(f"{tmp_path}/benchmark.parquet")
 
     left = {}
     for name, stage in corpus_pipeline.STAGES:
@@ -97,3 +99,4 @@ def test_each_stage_acts_on_its_decisions_and_keeps_the_columns(spark, small_dat
     assert set(left["source_mix"]) <= set(left["decontamination"])
     assert len(left["source_mix"]) > 1.3 * len(left["decontamination"])
     assert left["token_ids"] == left["source_mix"]
+    assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), docs.toArrow())
