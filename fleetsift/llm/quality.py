@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import attach, materialize
+from fleetsift.cluster import attach, discarding_intermediates, materialize
 from fleetsift.llm import text_statistics as statistics
 from fleetsift.llm.corpus import unique_texts
 from fleetsift.llm.expressions import total
@@ -40,9 +40,9 @@ class QualityRules:
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Judge every document by its length, its repetitions, and its distance from the references of its `lang`.
 
-    There are two histograms: of character classes, and of the short words that the language uses most. Their
-    references come from the whole corpus. Each is the median share per bin over distinct texts, so neither junk nor
-    mass copies shift it. The distance allowed grows for short texts, whose histograms are noisy.
+    There are two histograms: of character classes, and of the short words that most texts of the language use. Those
+    words, and the median share per bin that is the reference, come from all distinct texts that are neither too short
+    nor too repetitive, so mass copies count once. The distance allowed grows for short texts, as they are noisy.
 
     A document whose language is null, or too rare for a reference, has its characters compared with those of all
     languages together, and its words with nothing. A null text has no words and fails. Rows without an id are left
@@ -52,7 +52,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     (too short or too repetitive), `kept`, `character_distance` and `word_distance`.
     """
     texts = unique_texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit(_NO_LANGUAGE)).alias("lang"))
-    profiles = materialize(_profiles(attach(texts, _common_words(texts, rules), ["lang"], "left"), rules))
+    with discarding_intermediates(docs.sparkSession):
+        counted = materialize(_profiles(texts, rules))
+        profiles = materialize(_with_word_histograms(counted, rules), outlive_block=True)
 
     usable = profiles.where("not base_failed").select("lang", "text_hash", "n_words", "characters", "words").distinct()
     references = _references(usable, rules)
@@ -83,11 +85,12 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     )
 
 
-def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language, the most frequent short words of lower-case letters, as `common`."""
-    word = F.explode(statistics.words_of(F.col("text"))).alias("word")
-    words = texts.where(F.col("lang") != _NO_LANGUAGE).select("lang", word)
-    counts = words.where(F.length("word") <= rules.longest_common_word).groupBy("lang", "word").count()
+def _common_words(profiles: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per language, the short words of lower-case letters that the most distinct usable texts have, as `common`."""
+    usable = profiles.where(~F.col("base_failed") & (F.col("lang") != _NO_LANGUAGE))
+    vocabulary = F.array_join(F.array_distinct(F.split("short_words", " ")), " ").alias("vocabulary")
+    texts = usable.select("lang", "text_hash", vocabulary).distinct()
+    counts = texts.select("lang", F.explode(F.split("vocabulary", " ")).alias("word")).groupBy("lang", "word").count()
     # Written as one condition on the counts, so that it is tested once per distinct word.
     is_plain = F.when(F.col("count") > 1, F.col("word").rlike(rf"\A{statistics.CHARACTER_CLASSES['lower']}++\z"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
@@ -96,8 +99,9 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """The counts and the two histograms of every text, in one pass."""
+    """The counts, the character histogram and the short words of every text, in one pass."""
     text, words = F.col("text"), F.col("word_list")
+    short_words = F.filter(words, lambda word: F.length(word) <= rules.longest_common_word)
     counted = texts.withColumn("word_list", statistics.words_of(text)).select(
         "doc_id",
         "lang",
@@ -106,12 +110,19 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
         statistics.duplicate_lines(text).cast("long").alias("n_dup_lines"),
         statistics.repeated_words(words, rules.repeat_window).alias("n_repeat_words"),
         statistics.character_histogram(text).alias("characters"),
-        F.when(F.col("common").isNotNull(), statistics.word_histogram(words, F.col("common"))).alias("words"),
+        F.array_join(short_words, " ").alias("short_words"),
     )
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < rules.min_words) | is_repetitive)
 
 
+def _with_word_histograms(profiles: DataFrame, rules: QualityRules) -> DataFrame:
+    """Replace the short words of every text by `words`, its histogram of the common words of its language."""
+    histogram = statistics.word_histogram(F.split("short_words", " "), F.col("common"), F.col("n_words").cast("int"))
+    with_common = attach(profiles, _common_words(profiles, rules), ["lang"], "left")
+    return with_common.withColumn("words", F.when(F.col("common").isNotNull(), histogram)).drop("short_words", "common")
+
+
 def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """`usual_characters` and `usual_words` per language, and the former for all texts under the empty language.
 

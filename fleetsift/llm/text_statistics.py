@@ -51,14 +51,18 @@ def character_histogram(text: Column) -> Column:
     return let(F.regexp_replace(text, "[ a-z]+", ""), add_plain_runs)
 
 
-def word_histogram(words: Column, common: Column) -> Column:
-    """How many of the words are none of the common ones, followed by the count of each of those."""
+def word_histogram(words: Column, common: Column, n_words: Column | None = None) -> Column:
+    """How many of the words are none of the common ones, followed by the count of each of those.
+
+    Given `n_words`, the length of the whole text, `words` may leave out any that can't be common.
+    """
+    whole = F.size(words) if n_words is None else n_words
 
     def count_each(padded: Column) -> Column:
         return F.transform(common, lambda word: occurrences(padded, F.concat(F.lit(" "), word, F.lit(" "))))
 
     counts = let(F.concat(F.lit(" "), F.array_join(words, "  "), F.lit(" ")), count_each)
-    return let(counts, lambda counts: F.concat(F.array(F.size(words) - total(counts, "int")), counts))
+    return let(counts, lambda counts: F.concat(F.array(whole - total(counts, "int")), counts))
 
 
 def duplicate_lines(text: Column) -> Column:

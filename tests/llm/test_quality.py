@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from itertools import product
 from random import Random
 
 import pytest
@@ -65,3 +66,21 @@ def test_a_text_under_the_wrong_language_fails_but_one_without_a_language_passes
     added = table(spark, {-1: german, -2: german, -3: german}, lang=["en", None, "rare"]).select(*docs.columns)
     verdicts = by_id(judge_quality(docs.union(added)).where("doc_id < 0"), "kept")
     assert verdicts == {-1: (False,), -2: (True,), -3: (True,)}
+
+
+@pytest.mark.parametrize("flood", ["copies", "repetitive", "one long page"])
+def test_pages_of_keywords_do_not_choose_the_common_words(spark, medium_data, flood):
+    docs = read_documents(spark, medium_data).select("doc_id", "text", "lang")
+    good = docs.join(spark.read.parquet(f"{medium_data}/labels.parquet").where("quality = 1"), "doc_id")
+    german = good.where("lang = 'de'").orderBy(F.length("text").desc()).first().text
+    # The keyword pages are made up for the test. 500 of them are a third of the rows.
+    keywords = ["".join(letters) for letters in product("zq", "aeiou", "xjvk")]
+    pages = {
+        "copies": [" ".join(Random(0).choices(keywords, k=800))] * 500,
+        "repetitive": [" ".join([*keywords * 20, str(number)]) for number in range(1000)],
+        "one long page": [" ".join(Random(0).choices(keywords, k=200_000))],
+    }[flood]
+    added = table(spark, {-1 - n: text for n, text in enumerate([german, *pages])}, lang=["en"] * (len(pages) + 1))
+    verdicts = by_id(judge_quality(docs.union(added.select(*docs.columns))), "kept", "base_failed")
+    assert verdicts[-1] == (False, False)
+    assert verdicts[-2] == (False, flood == "repetitive")
