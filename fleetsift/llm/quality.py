@@ -31,7 +31,7 @@ class QualityRules:
     # The words that hold sentences together are short, and unlike longer ones don't depend on the topic.
     common_words: int = 20
     longest_common_word: int = 5
-    # The histograms of a shorter text say too little to reject it.
+    # One phone number can fill much of a shorter text, so its characters must be odd without the digits too.
     min_words_to_compare: int = 30
     # A language with fewer distinct texts has no reference.
     min_reference_texts: int = 10
@@ -43,6 +43,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     There are two histograms: of character classes, and of the short words that most texts of the language use. Those
     words, and the median share per bin that is the reference, come from all distinct texts that are neither too short
     nor too repetitive, so mass copies count once. The distance allowed grows for short texts, as they are noisy.
+    Below `min_words_to_compare`, characters reject a text only if they lie too far both with and without its digits.
 
     A document whose language is null, or too rare for a reference, has its characters compared with those of all
     languages together, and its words with nothing. A null text has no words and fails. Rows without an id are left
@@ -67,10 +68,13 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         }
     )
 
-    odd_characters = _is_beyond("character_distance", rules.max_character_distance, "characters")
-    odd_words = _is_beyond("word_distance", rules.max_word_distance, "words")
-    rejected = F.col("base_failed") | ((odd_characters | odd_words) & (F.col("n_words") >= rules.min_words_to_compare))
-    characters = F.col("characters")
+    characters, is_long = F.col("characters"), F.col("n_words") >= rules.min_words_to_compare
+    non_digits = _without_digits(characters)
+    non_digit_distance = statistics.jensen_shannon_distance(non_digits, _without_digits(usual_characters))
+    odd_non_digits = _is_beyond(non_digit_distance, rules.max_character_distance, non_digits)
+    odd_characters = _is_beyond(F.col("character_distance"), rules.max_character_distance, characters)
+    odd_words = _is_beyond(F.col("word_distance"), rules.max_word_distance, F.col("words"))
+    rejected = F.col("base_failed") | odd_words | (odd_characters & (is_long | odd_non_digits))
     return measured.select(
         "doc_id",
         "n_words",
@@ -148,7 +152,11 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     return materialize(by_language.agg(reference("usual_characters"), reference("usual_words")))
 
 
-def _is_beyond(distance: str, limit: float, histogram: str) -> Column:
+def _without_digits(characters: Column) -> Column:
+    return F.filter(characters, lambda _, place: place != _CLASS["digit"])
+
+
+def _is_beyond(distance: Column, limit: float, histogram: Column) -> Column:
     """Whether a distance exceeds the limit by more than the shortness of the text explains."""
-    noise = F.try_divide(_NOISE_BITS * F.size(histogram), total(F.col(histogram)))
-    return F.coalesce(F.col(distance) ** 2 > limit**2 + noise, F.lit(False))
+    noise = F.try_divide(_NOISE_BITS * F.size(histogram), total(histogram))
+    return F.coalesce(distance**2 > limit**2 + noise, F.lit(False))

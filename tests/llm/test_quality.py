@@ -84,3 +84,19 @@ def test_pages_of_keywords_do_not_choose_the_common_words(spark, medium_data, fl
     verdicts = by_id(judge_quality(docs.union(added.select(*docs.columns))), "kept", "base_failed")
     assert verdicts[-1] == (False, False)
     assert verdicts[-2] == (False, flood == "repetitive")
+
+
+def test_short_junk_fails_but_a_short_text_with_phone_numbers_passes(spark, small_data):
+    docs = read_documents(spark, small_data).select("doc_id", "text", "lang")
+    # The texts, their corruption and the phone numbers are made up for the test.
+    words = "The shop at the end of the road is open, and it has a phone.".split()
+    texts = {
+        -1: " ".join(words),
+        -2: " ".join([*words, "(202) 555-0143 or (202) 555-0178"]),
+        -3: " ".join(f"{word}%%%" for word in words),
+        -4: " ".join(f"{word}{'#$&*'[place % 4] * 3}" for place, word in enumerate((words * 2)[:27])),
+        -5: " ".join(str(7919 * number) for number in range(20)),
+    }
+    added = table(spark, texts, lang=["en"] * len(texts)).select(*docs.columns)
+    verdicts = by_id(judge_quality(docs.union(added)).where("doc_id < 0 and not base_failed"), "kept")
+    assert verdicts == {-1: (True,), -2: (True,), -3: (False,), -4: (False,), -5: (False,)}
