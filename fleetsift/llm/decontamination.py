@@ -3,11 +3,13 @@
 import math
 from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,8 +59,9 @@ def find_benchmark_passages(
     are left out, and rows that share one are one document.
 
     The corpus is streamed through a suffix automaton of the items, which every executor holds. A benchmark of more than
-    `shard_bytes` is divided between several automata. So that the corpus isn't read again for each, one pass through a
-    Bloom filter of up to `screen_bytes` then picks out the documents that may quote an item. The result is the same.
+    `shard_bytes` is divided between several automata, which executors build and apply side by side. So that the corpus
+    isn't read again for each, one pass through a Bloom filter of up to `screen_bytes` then picks out the documents that
+    may quote an item. The result is the same.
 
     Returns for each document with a quotation `doc_id`, the `edges` of its spans in words, and the sorted `item_ids`.
     """
@@ -66,18 +69,18 @@ def find_benchmark_passages(
         raise ValueError("A match must hold at least one word, and cover a share of an item above 0 and up to 1.")
     texts, limit_of = unique_texts(docs), partial(_match_limit, min_length, Fraction(str(min_coverage)))
     items = benchmark.select("item_id", F.col("text").cast("string")).dropna(subset="text").distinct()
-    size = text_bytes(items)
+    size, schema = text_bytes(items), f"{SPAN_LISTS}, item_ids array<{items.schema['item_id'].dataType.simpleString()}>"
     if (shards := bucket_count(size, shard_bytes)) > 1:
         items = materialize(items)
         texts = materialize(Screen.build(items, _normalised_words, limit_of, min(size, screen_bytes)).suspects(texts))
-
-    schema, passes = f"{SPAN_LISTS}, item_ids array<{items.schema['item_id'].dataType.simpleString()}>", []
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
-        passes.append(materialize(texts.mapInArrow(partial(_scan, ItemMatcher(own, limit_of)), schema)))
+        # Each task reads one part of either table from the shared folder; neither is broadcast or shuffled.
+        pairs = _stored_matchers(items, shards, limit_of).hint("shuffle_replicate_nl").crossJoin(_stored_blocks(texts))
+        found = pairs.mapInArrow(_scan_pairs, schema)
+    else:
+        found = texts.mapInArrow(partial(_scan, ItemMatcher(items.toArrow(), limit_of)), schema)
     edges, item_ids = (F.flatten(F.collect_list(name)) for name in ("edges", "item_ids"))
     item_ids = F.sort_array(F.array_distinct(F.array_compact(item_ids)))
-    return reduce(DataFrame.union, passes).groupBy("doc_id").agg(edges.alias("edges"), item_ids.alias("item_ids"))
+    return materialize(found).groupBy("doc_id").agg(edges.alias("edges"), item_ids.alias("item_ids"))
 
 
 class ItemMatcher:
@@ -136,3 +139,36 @@ def _normalised_words(texts: pa.Array | pa.ChunkedArray) -> Words:
 
 def _scan(matcher: ItemMatcher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return map(matcher.find, chunks(batches))
+
+
+def _stored_matchers(items: DataFrame, shards: int, limit_of: Callable[[int], int]) -> DataFrame:
+    """Per `shard` of the items, its serialised `matcher`."""
+
+    def build(own: pa.Table) -> pa.Table:
+        matcher = zstandard.compress(cloudpickle.dumps(ItemMatcher(own, limit_of)), level=1)
+        return pa.table({"shard": own["shard"][:1], "matcher": [matcher]})
+
+    dealt = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))).repartition(shards, "shard")
+    return materialize(dealt.groupBy("shard").applyInArrow(build, "shard long, matcher binary"))
+
+
+def _stored_blocks(texts: DataFrame) -> DataFrame:
+    """The texts with a few megabytes in each `block`, so that a matcher isn't repeated for every document."""
+
+    def as_block(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch({"block": pa.ListArray.from_arrays([0, len(batch)], batch.to_struct_array())})
+
+    schema = "block array<struct<doc_id: long, text: string>>"
+    return materialize(texts.mapInArrow(lambda batches: map(as_block, chunks(batches)), schema))
+
+
+def _scan_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Search every block with the matcher beside it. A shard's rows come together, so a task loads its matcher once."""
+    loaded, matcher = None, None
+    for batch in batches:
+        for shard, stored, block in zip(batch["shard"].to_pylist(), batch["matcher"], batch["block"]):
+            if shard != loaded:
+                # Free the last automaton first, so that a task never holds two.
+                del matcher
+                loaded, matcher = shard, cloudpickle.loads(zstandard.decompress(stored.as_buffer()))
+            yield matcher.find(pa.RecordBatch.from_struct_array(block.values))

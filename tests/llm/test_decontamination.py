@@ -6,8 +6,9 @@ from random import Random
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
-from fleetsift.llm.decontamination import remove_benchmark_passages
+from fleetsift.llm.decontamination import ItemMatcher, remove_benchmark_passages
 from fleetsift.llm.screening import Screen
 from fleetsift.llm.suffix_automaton import SuffixAutomaton
 from fleetsift.llm.texts import Words
@@ -54,6 +55,25 @@ def test_hits_do_not_depend_on_the_number_of_automata(spark, shard_bytes):
         assert words_of(text) == [word for place, word in enumerate(words) if place not in hit]
 
 
+def test_tasks_build_the_automata_and_more_of_them_take_no_more_jobs(spark, monkeypatch):
+    build = ItemMatcher.__init__
+
+    def build_in_a_task(*arguments):
+        if TaskContext.get() is None:
+            raise RuntimeError("An automaton was built outside the tasks.")
+        build(*arguments)
+
+    monkeypatch.setattr(ItemMatcher, "__init__", build_in_a_task)
+    items = {number: " ".join(f"w{number}x{place}" for place in range(12)) for number in range(40)}
+    docs, context, jobs = table(spark, {n: f"before {item} after" for n, item in items.items()}), spark.sparkContext, []
+    for shard_bytes in (2000, 200):
+        before = max(context.statusTracker().getJobIdsForGroup(), default=-1)
+        result = remove_benchmark_passages(docs, benchmark(spark, items), shard_bytes=shard_bytes)
+        assert by_id(result, "n_hit", "item_ids") == {number: (12, [number]) for number in items}
+        jobs.append(max(context.statusTracker().getJobIdsForGroup()) - before)
+    assert jobs[1] <= jobs[0] + 2
+
+
 def test_a_short_match_counts_if_it_covers_enough_of_an_item(spark):
     docs = table(spark, {1: "So: a, B c. Then", 2: "a b then", 3: "filler " * 100_000 + "b c d"})
     result = remove_benchmark_passages(docs, benchmark(spark, {7: "a b c d e"}), min_coverage=0.6)
