@@ -15,15 +15,20 @@ SCRATCH_DATABASE = "spark.fleetsift.scratchDatabase"
 
 @dataclass(frozen=True)
 class Buckets:
-    """A layout that costs one shuffle when it is first written, and spares the table every later one by its keys."""
+    """A layout that costs one shuffle when it is first written, and spares the table every later one by its keys.
+
+    Where all rows of a task share their keys anyway, they can be written `in_place`, without even that shuffle.
+    """
 
     count: int
     keys: Sequence[str]
+    in_place: bool = False
 
     def write(self, df: DataFrame, folder: str) -> None:
         """Write a new folder with a file per bucket. Rows that come from the same layout are not shuffled."""
         spark = df.sparkSession
-        writer = parquet_writer(df.repartition(self.count, *self.keys)).bucketBy(self.count, *self.keys)
+        rows = df if self.in_place else df.repartition(self.count, *self.keys)
+        writer = parquet_writer(rows).bucketBy(self.count, *self.keys)
         with _listing(spark) as name, releasing_shuffles(spark):
             writer.saveAsTable(name, path=folders.full_path(spark, folder))
 

@@ -30,6 +30,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(16 << 20)))
 
 
+def task_count(spark: SparkSession) -> int:
+    """Enough partitions to keep the cluster busy with parts of uneven size."""
+    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. A local session without the setting uses its warehouse."""
     context = spark.sparkContext

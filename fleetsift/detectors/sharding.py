@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetsift.bucketing import Buckets
-from fleetsift.cluster import decoded_bytes, materialize, max_broadcast_bytes, max_group_rows
+from fleetsift.cluster import decoded_bytes, materialize, max_broadcast_bytes, max_group_rows, task_count
 from fleetsift.detectors.arrays import matrix
 
 # The rows of a large population that one task trains on or scores at a time.
@@ -46,17 +46,12 @@ def grouped(df: DataFrame, keys: Sequence[str]) -> GroupedData:
 
 def store_shards(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Store sharded rows as `by_shard` wants them. From then on only models travel, and the rows stay in place."""
-    return Buckets(_task_count(rows), [*keys, "shard"]).materialize(rows)
+    return Buckets(task_count(rows.sparkSession), [*keys, "shard"]).materialize(rows)
 
 
 def _spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle by shard into partitions that Spark won't merge: the work on a shard is far greater than its size."""
-    return df.repartition(_task_count(df), *keys, "shard")
-
-
-def _task_count(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(task_count(df.sparkSession), *keys, "shard")
 
 
 def by_shard(df: DataFrame, keys: Sequence[str]) -> GroupedData:
