@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import fits_broadcast, materialize
+from fleetsift.bucketing import Buckets
+from fleetsift.cluster import fits_broadcast, materialize, task_count
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -68,3 +69,26 @@ def join_by_id(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     """Join facts about documents to them. The facts are stored first, and the texts stay put if those prove small."""
     facts = materialize(facts)
     return docs.join(F.broadcast(facts) if fits_broadcast(facts) else facts, "doc_id", how)
+
+
+class SettledTexts:
+    """The `unique_texts` of a corpus, stored by the input split that they came from, so that they are never shuffled.
+
+    Each task writes its own split to a bucket. Facts about documents learn their split from the two narrow columns,
+    and go to that bucket. That is one plan at every size, and nothing in it relies on a broadcast.
+    """
+
+    def __init__(self, docs: DataFrame) -> None:
+        self._layout = Buckets(task_count(docs.sparkSession), ["split"], in_place=True)
+        self._stored = self._layout.materialize(unique_texts(docs).withColumn("split", F.spark_partition_id()))
+        self.texts = self._stored.drop("split")
+
+    def with_fact(self, facts: DataFrame, name: str) -> DataFrame:
+        """`doc_id`, `text`, and a column of a table that has one row per document at most; null without that row."""
+        addressed = facts.select("doc_id", name).join(self._stored.drop("text").hint("merge"), "doc_id")
+        sides = self._stored, addressed.repartition(self._layout.count, "split")
+        texts, facts = (side.withColumnRenamed("split", "bucket") for side in sides)
+        # A join would shuffle both sides by all its keys. A union of equal layouts keeps them, and suits the window.
+        both = texts.unionByName(facts, allowMissingColumns=True)
+        fact = F.first(name, ignorenulls=True).over(Window.partitionBy("bucket", "doc_id"))
+        return both.select("doc_id", "text", fact.alias(name)).where("text is not null")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetsift.llm.corpus import unique_texts
+from fleetsift.llm.corpus import SettledTexts
 from fleetsift.llm.expressions import indexes, let, windows
 
 _BLANKS = " \t\v\f\r"
@@ -24,18 +24,18 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """
     if window < 1:
         raise ValueError("A window must hold at least one line.")
-    texts = unique_texts(docs)
+    corpus = SettledTexts(docs)
     lines = F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array().cast("array<string>"))
 
     filled = F.array_remove(F.transform(lines, _trimmed), "")
     every_window = F.posexplode(let(filled, lambda filled: windows(filled, window, "\n"))).alias("place", "lines")
     fingerprint = F.substring(F.unhex(F.sha2("lines", 256)), 1, 16)
-    by_window = texts.select("doc_id", every_window).groupBy(fingerprint)
+    by_window = corpus.texts.select("doc_id", every_window).groupBy(fingerprint)
     firsts = by_window.agg(F.min(F.struct("doc_id", "place")).alias("at"))
     own = firsts.select("at.*").groupBy("doc_id").agg(F.collect_list("place").alias("first_places"))
 
     first_places = F.coalesce("first_places", F.array().cast("array<int>"))
-    marked = texts.join(own, "doc_id", "left").select("doc_id", lines.alias("lines"), first_places.alias("firsts"))
+    marked = corpus.with_fact(own, "first_places").select("doc_id", lines.alias("lines"), first_places.alias("firsts"))
     marked = marked.select("doc_id", "lines", _repeats(F.col("lines"), F.col("firsts"), window).alias("spans"))
     removed = F.flatten(F.transform("spans", lambda span: F.sequence(span["start"], span["end"] - 1)))
     kept = F.transform(F.array_except(indexes(F.size("lines")), removed), lambda number: F.col("lines")[number])

@@ -1,4 +1,4 @@
-"""Remove word sequences that an earlier document has too, by super-k-mer partitioning."""
+"""Remove word sequences that an earlier document has too, by partitioning super-k-mers, packed in shorthand."""
 
 from collections.abc import Iterator
 from functools import partial
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from fleetsift.cluster import discarding_intermediates, materialize
 from fleetsift.llm.arrays import encode, group_minimum, opens_run, sliding_hash, unroll
-from fleetsift.llm.corpus import text_bytes, unique_texts
+from fleetsift.llm.corpus import SettledTexts, text_bytes
 from fleetsift.llm.parcels import PARCELS, bucket_count
 from fleetsift.llm.pieces import Router, crowded_minimisers, find_runs, repeated_spans
+from fleetsift.llm.shorthand import Shorthand, ShortWords
 from fleetsift.llm.spans import Spans, cut_out
 from fleetsift.llm.texts import Words, chunks
 
@@ -30,20 +31,21 @@ def remove_repeated_words(docs: DataFrame, window: int = 13, bucket_bytes: int =
     """
     if window < 1:
         raise ValueError("A window must hold at least one word.")
-    texts, width = unique_texts(docs), max(1, window // 3)
-    crowded = crowded_minimisers(texts, Words, window, width)
-    router = Router(Words, window, crowded, bucket_count(text_bytes(texts), bucket_bytes))
+    corpus, width = SettledTexts(docs), max(1, window // 3)
+    shorthand = Shorthand.survey(corpus.texts, size := text_bytes(corpus.texts))
+    crowded = crowded_minimisers(corpus.texts, shorthand.rewrite, window, width)
+    router = Router(ShortWords, window, crowded, bucket_count(size, bucket_bytes))
 
     def send_super_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            words = Words(batch["text"])
+            words = shorthand.rewrite(batch["text"])
             yield router.parcels(batch["doc_id"].to_numpy(), words, *find_runs(words, window, width))
 
-    parcels = texts.mapInArrow(send_super_kmers, PARCELS)
+    parcels = corpus.texts.mapInArrow(send_super_kmers, PARCELS)
     with discarding_intermediates(docs.sparkSession):
         repeats = repeated_spans(parcels, router, partial(later_windows, window=window))
         repeats = materialize(repeats, outlive_block=True)
-    cut = cut_out(texts.join(repeats, "doc_id", "left"), Words)
+    cut = cut_out(corpus.with_fact(repeats, "edges"), Words)
     text = F.col("content").cast("string").alias("text")
     return cut.select("doc_id", text, "spans", F.col("n_units").alias("n_words"), "n_removed")
 
@@ -54,7 +56,7 @@ def later_windows(pieces: pa.ChunkedArray, doc_ids: np.ndarray, window: int) ->
     Sorting by hash sets aside the windows that occur once. The rest are sorted by their words, so a collision of hashes
     can't remove anything.
     """
-    words = Words(pieces)
+    words = ShortWords(pieces)
     codes, _ = encode(words.array())
     piece, start = unroll(np.diff(words.bounds) - window + 1)
     first_word = words.bounds[piece] + start

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetsift.cluster import discarding_intermediates, materialize
 from fleetsift.llm.arrays import columns, opens_run, unroll
-from fleetsift.llm.corpus import text_bytes, unique_texts
+from fleetsift.llm.corpus import SettledTexts, text_bytes
 from fleetsift.llm.parcels import PARCELS, Route, bucket_count, unpack
 from fleetsift.llm.pieces import Router, crowded_minimisers, find_runs, repeated_spans
 from fleetsift.llm.spans import Spans, cut_out, gather_spans
@@ -39,7 +39,8 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 50, bucket_bytes: i
     """
     if min_length < 1:
         raise ValueError("A match must hold at least one byte.")
-    texts, width = unique_texts(docs), max(1, min_length // 2)
+    corpus = SettledTexts(docs)
+    texts, width = corpus.texts, max(1, min_length // 2)
     size, crowded = text_bytes(texts), crowded_minimisers(texts, Bytes, min_length, width)
     router = Router(Bytes, min_length, crowded, bucket_count(size, bucket_bytes))
 
@@ -56,10 +57,10 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 50, bucket_bytes: i
 
     with discarding_intermediates(docs.sparkSession):
         shared = materialize(_census(texts, min_length, width, crowded, router.homes))
-        parcels = texts.join(shared, "doc_id", "left").mapInArrow(send_suffixes, PARCELS)
+        parcels = corpus.with_fact(shared, "edges").mapInArrow(send_suffixes, PARCELS)
         repeats = repeated_spans(parcels, router, partial(long_factors, min_length=min_length))
         repeats = materialize(repeats, outlive_block=True)
-    cut = cut_out(texts.join(repeats, "doc_id", "left"), Bytes)
+    cut = cut_out(corpus.with_fact(repeats, "edges"), Bytes)
     text = F.make_valid_utf8(F.col("content").cast("string")).alias("text")
     return cut.select("doc_id", "content", text, "spans", F.col("n_units").alias("n_bytes"), "n_removed")
 

@@ -8,13 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetsift.llm import parcels, pieces
+from fleetsift.llm import parcels, pieces, shorthand
 from fleetsift.llm.line_dedup import remove_repeated_lines
 from fleetsift.llm.parcels import unpack
 from fleetsift.llm.substring_dedup import remove_repeated_words
 from fleetsift.llm.suffix_array import long_factors, previous_smaller
 from fleetsift.llm.suffix_dedup import remove_repeated_bytes
 from fleetsift.llm.texts import Bytes, Words
+from tests.helpers import shuffled_columns
 from tests.llm.corpora import by_id, overlapping_texts, prose, runs, table, untidy
 
 
@@ -40,6 +41,7 @@ def bucket_bytes(request, monkeypatch):
     monkeypatch.setattr(pieces, "_CROWDED_PIECES", 6)
     monkeypatch.setattr(pieces, "_HELD_PIECES", 5)
     monkeypatch.setattr(parcels, "_FAN_OUT", 5)
+    monkeypatch.setattr(shorthand, "_COMMON_WORDS", 30)
     return 500
 
 
@@ -96,6 +98,24 @@ def test_a_very_long_text_is_kept_once(spark, remove):
     assert by_id(remove(table(spark, {1: text, 2: text})), "text") == {1: (text,), 2: ("",)}
 
 
+@pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes, remove_repeated_lines])
+def test_spans_go_to_the_texts_without_a_broadcast_and_the_texts_stay(spark, configure, remove):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    text = "\n".join(f"line number {number}" for number in range(9))
+    result = remove(table(spark, dict.fromkeys(range(30), text)).repartition(5))
+    assert "doc_id" in shuffled_columns(result) and "text" not in shuffled_columns(result)
+    assert by_id(result, "text") == {0: (text,)} | dict.fromkeys(range(1, 30), ("",))
+
+
+def test_shorthand_is_short_and_gives_every_word_back(spark, monkeypatch):
+    monkeypatch.setattr(shorthand, "_COMMON_WORDS", 17_000)
+    texts = [text or "" for text in overlapping_texts(3).values()] + [" ".join(f"wörd{n}" for n in range(20_000))]
+    codes = shorthand.Shorthand.survey(table(spark, enumerate(texts)), size=1)
+    plain, short = Words(pa.array(texts)), codes.rewrite(pa.array(texts))
+    assert codes.words_of(short.array()).equals(plain.array()) and short.bounds.tolist() == plain.bounds.tolist()
+    assert len(short.data) < len(plain.data) / 2
+
+
 def test_a_stock_phrase_does_not_fill_one_bucket(spark, monkeypatch):
     monkeypatch.setattr(pieces, "_SURVEYED_SHARE", 0.5)
     random = Random(1)
