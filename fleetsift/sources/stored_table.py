@@ -24,6 +24,8 @@ UNPARTITIONED = "0"
 # A partition that has grown by this many appends is rewritten in one piece.
 _MAX_PIECES = 16
 _WRITERS_PER_FOLDER = 8
+# So many version files share a folder. The first lists all partitions, and the others only those that they changed.
+_GENERATION = 32
 
 
 def by_time(spark: SparkSession, column: str = "ts") -> str:
@@ -54,7 +56,7 @@ class StoredTable:
     """A table in numbered partitions, with one writer at a time.
 
     Overwriting Parquet in place loses data if the job stops halfway. Instead, a change writes its partitions to a new
-    folder and then publishes a small numbered file that lists the current folders of all partitions. Until then
+    folder and then publishes a small numbered file that says which folders those partitions now have. Until then
     readers see the previous version. A writer removes the folders that it wrote itself some time after it replaced
     them. Those of earlier runs stay; `unused_folders` tells what may be cleared away.
 
@@ -65,8 +67,8 @@ class StoredTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str | None = None, partition_by: str = UNPARTITIONED):
         self.spark = spark
         self.folder = folder
-        if versions := folders.list_names(spark, f"{folder}/versions"):
-            self._state = json.loads(folders.read_text(spark, f"{folder}/versions/{versions[-1]}"))
+        if state := _latest_state(spark, f"{folder}/versions"):
+            self._state = state
         elif schema:
             self._state = {"version": 0, "schema": schema, "partition_by": partition_by, "batch": None, "folders": {}}
         else:
@@ -111,23 +113,39 @@ class StoredTable:
         """Add rows or replace those with the same keys, which must determine the partition. Returns those touched.
 
         With `keep`, a SQL expression, keys may repeat, and the stored or new row with its greatest value wins.
-        Otherwise the new rows must be unique, and always win. Either way a repeated upsert changes nothing.
+        Otherwise the new rows must be unique, and win if they differ at all. Only winners are written.
         """
         rows = rows.select(*self.schema.names)
         rows = keep_greatest(rows, keys, keep) if keep else rows
         if not self.partitions:
             return self.overwrite(rows)
-        rows = materialize(rows)
-        touched = self.partitions_of(rows)
-        if keep:
-            rivals = self.read(touched).selectExpr(*keys, f"{keep} AS _rival")
-            winners = rows.join(rivals, list(keys), "left").where(f"_rival IS NULL OR {keep} > _rival")
-            rows = materialize(winners.drop("_rival"))
-        # Most rows are new or mere redeliveries, so a partition is rewritten only if one of its rows is replaced.
-        rewritten = self.partitions_of(self.read(touched).join(rows, list(keys), "left_semi")) | self._crowded()
-        self.replace(rows.unionByName(self.read(rewritten).join(rows, list(keys), "left_anti")), rewritten)
+        rows = materialize(rows.to(self.schema))
+        touched, outdated = self.partitions_of(rows), set()
+        if touched & self.partitions:
+            # Maps can only be compared as text.
+            content = ", ".join(f"to_json({name})" if "map<" in kind else name for name, kind in rows.dtypes)
+            standing, beats = (keep, ">") if keep else (f"struct({content})", "!=")
+            rivals = self.read(touched).selectExpr(*keys, f"{standing} AS _rival", "true AS _is_stored")
+            winners = rows.join(rivals, list(keys), "left").where(f"_rival IS NULL OR {standing} {beats} _rival")
+            winners = materialize(winners.drop("_rival"))
+            rows, outdated = winners.drop("_is_stored"), self.partitions_of(winners.where("_is_stored"))
+        self._supersede(rows, keys, outdated)
         return touched
 
+    def replace_groups(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Like `upsert` for keys with any number of rows: all new rows of a key take the place of all stored ones."""
+        outdated = set()
+        if self.partitions:
+            rows = materialize(rows)
+            outdated = self.partitions_of(self.read(self.partitions_of(rows)).join(rows, list(keys), "left_semi"))
+        self._supersede(rows, keys, outdated)
+
+    def synchronize(self, rows: DataFrame, partitions: set[int]) -> None:
+        """Make unique rows the content of some partitions. Those that lose none keep their files and gain the rest."""
+        rows = rows.select(*self.schema.names)
+        rewritten = self.partitions_of(self.read(partitions).subtract(rows)) | (self._crowded() & partitions)
+        self.replace(rows.subtract(self.read(partitions - rewritten)), rewritten)
+
     def replace(self, rows: DataFrame, partitions: Collection[int], batch: int | None = None) -> set[int]:
         """Drop the content of some partitions and add rows, in one step. Returns the partitions that got rows."""
         if batch is not None and batch == self._state["batch"]:
@@ -142,8 +160,7 @@ class StoredTable:
         current = {number: paths for number, paths in self._state["folders"].items() if int(number) not in partitions}
         current |= {number: [*current.get(number, []), f"{change}/part={number}"] for number in written}
         state = self._state | {"version": self._state["version"] + 1, "batch": batch, "folders": current}
-        folders.publish_text(self.spark, f"{self.folder}/versions", f"{state['version']:012}.json", json.dumps(state))
-        self._state = state
+        self._publish(state)
         self._own_folders |= dict.fromkeys(f"{change}/part={number}" for number in written)
         self._expire()
         return set(map(int, written))
@@ -158,6 +175,19 @@ class StoredTable:
         )
         return [f"{self.folder}/{path}" for path in written if path not in used]
 
+    def _supersede(self, rows: DataFrame, keys: Sequence[str], holding_keys: set[int]) -> None:
+        """Add rows in place of those with the same keys. Only the partitions that hold such rows are rewritten."""
+        rewritten = holding_keys | self._crowded()
+        self.replace(rows.unionByName(self.read(rewritten).join(rows, list(keys), "left_anti")), rewritten)
+
+    def _publish(self, state: dict) -> None:
+        generation, age = divmod(self._state["version"], _GENERATION)
+        before, now = self._state["folders"], state["folders"]
+        changes = {number: now.get(number, []) for number in before | now if before.get(number) != now.get(number)}
+        text = json.dumps(state | {"folders": changes if age else now})
+        folders.publish_text(self.spark, f"{self.folder}/versions/{generation:010}", f"{age:04}.json", text)
+        self._state = state
+
     def _expire(self) -> None:
         """Remove own folders that were replaced so long ago that readers of older versions have finished."""
         used, now = {path for paths in self._state["folders"].values() for path in paths}, time.monotonic()
@@ -172,6 +202,15 @@ class StoredTable:
         return {int(number) for number, paths in self._state["folders"].items() if len(paths) >= _MAX_PIECES}
 
 
+def _latest_state(spark: SparkSession, folder: str) -> dict | None:
+    for generation in reversed(folders.list_names(spark, folder)):
+        names = folders.list_names(spark, f"{folder}/{generation}")
+        if versions := [json.loads(folders.read_text(spark, f"{folder}/{generation}/{name}")) for name in names]:
+            latest = {number: paths for version in versions for number, paths in version["folders"].items()}
+            return versions[-1] | {"folders": {number: paths for number, paths in latest.items() if paths}}
+    return None
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS blank) LIMIT 0")

@@ -1,7 +1,10 @@
 """Stored tables change all at once or not at all."""
 
+import json
+
 import pytest
 
+from fleetsift.sources import stored_table
 from fleetsift.sources.stored_table import StoredTable
 
 SCHEMA = "id bigint, age bigint, note string"
@@ -40,6 +43,24 @@ def test_new_and_losing_rows_rewrite_nothing(table):
     assert notes(table) == [(1, "a"), (2, "b"), (3, "d"), (11, "c")] and table.unused_folders() == []
 
 
+def test_rows_that_are_stored_as_they_are_rewrite_nothing(table):
+    table.upsert(rows(table, (1, 5, "a"), (3, None, "d"), (11, 5, None)), ["id"])
+    table.synchronize(rows(table, (1, 5, "a"), (2, 5, "b"), (3, None, "d"), (4, 0, "e")), {0})
+    assert notes(table) == [(1, "a"), (2, "b"), (3, "d"), (4, "e"), (11, None)]
+    assert [folder[-6:] for folder in table.unused_folders()] == ["part=1"]
+    table.synchronize(rows(table, (4, 0, "e")), {0, 1})
+    assert notes(table) == [(4, "e")]
+
+
+def test_most_version_files_list_only_what_they_changed(table, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "_GENERATION", 3)
+    for number in range(2, 6):
+        StoredTable(table.spark, table.folder).replace(rows(table, (10 * number, 0, "x")), [number - 2])
+    assert notes(table) == [(40, "x"), (50, "x")]
+    listed = [sorted(json.loads(file.read_text())["folders"]) for file in sorted(tmp_path.glob("versions/*/*.json"))]
+    assert listed == [["0", "1"], ["0", "2"], ["1", "3"], ["3", "4"], ["3", "5"]]
+
+
 def test_a_replayed_batch_adds_nothing(table):
     StoredTable(table.spark, table.folder).append(rows(table, (1, 5, "a")), batch=0)
     assert len(notes(table)) == 3
