@@ -1,13 +1,13 @@
 """Streams of node and pod readings, and the features that follow from them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsift import folders
-from fleetsift.cluster import job_folder
+from fleetsift.cluster import discarding_intermediates, job_folder
 from fleetsift.operators.features import FRAME_ROWS, NODE_FEATURES, trailing_windows
 from fleetsift.operators.fill import fill_forward
 from fleetsift.operators.reshape import stack_metrics
@@ -16,6 +16,7 @@ from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import CONTAINER, NODE, NODE_METRICS, POD_USAGE, TABLES, doubles, strings
 from fleetsift.sources.stored_table import StoredTable, by_short_period
 from fleetsift.sources.tables import stream_table
+from fleetsift.streaming.reach import Reach
 from fleetsift.streaming.revisions import Reviser
 from fleetsift.streaming.runner import catch_up
 
@@ -26,6 +27,11 @@ def stream_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.unionByName(pods, allowMissingColumns=True).withColumn("is_node", F.col("pod").isNull())
 
 
+def _add_unseen(table: StoredTable, readings: DataFrame, keys: Sequence[str], periods: set[int]) -> None:
+    """Store the readings of some periods, except where their series has one at that time already."""
+    table.append(readings.join(table.read(periods), [*keys, "ts"], "left_anti"))
+
+
 class ReadingHistory:
     """Keeps every node's readings beside the sums of its pods in `joined`, unfilled.
 
@@ -43,17 +49,18 @@ class ReadingHistory:
         return self.add(batch.where("is_node"), batch.where("NOT is_node"))
 
     def add(self, nodes: DataFrame, pods: DataFrame) -> set[int]:
-        """Store new readings, and return the periods that they fall in."""
-        periods = self.joined.partitions_of(nodes.select("ts").union(pods.select("ts")))
-        pods = clean_readings(pods, CONTAINER, POD_USAGE)
-        self.pods.append(pods.join(self.pods.read(periods), [*CONTAINER, "ts"], "left_anti"))
-
-        columns = ["node", "ts", *NODE_METRICS]
-        known = self.joined.read(periods).where("has_node_row").select(*columns)
-        nodes = clean_readings(known.union(nodes.select(*columns)), NODE, NODE_METRICS)
-        sums = sum_pods(self.pods.read(periods), NODE, POD_USAGE, F.count("*").alias("series_count"))
-        joined = nodes.withColumn("has_node_row", F.lit(True)).join(sums, ["node", "ts"], "full")
-        self.joined.replace(joined.fillna({"has_node_row": False, "series_count": 0}), periods)
+        """Store new readings, and return the periods that they fall in. Only their own moments are summed anew."""
+        moment = ["node", "ts"]
+        moments = nodes.select(*moment).union(pods.select(*moment))
+        periods = self.joined.partitions_of(moments)
+        _add_unseen(self.pods, clean_readings(pods, CONTAINER, POD_USAGE), CONTAINER, periods)
+
+        known, pods = (table.read(periods).join(moments, moment, "left_semi") for table in (self.joined, self.pods))
+        known = known.where("has_node_row").select(*moment, *NODE_METRICS)
+        nodes = known.unionByName(clean_readings(nodes, NODE, NODE_METRICS).join(known, moment, "left_anti"))
+        sums = sum_pods(pods, NODE, POD_USAGE, F.count("*").alias("series_count"))
+        joined = nodes.withColumn("has_node_row", F.lit(True)).join(sums, moment, "full")
+        self.joined.upsert(joined.fillna({"has_node_row": False, "series_count": 0}), moment)
         return periods
 
 
@@ -66,14 +73,16 @@ class FeatureRefresh:
         schema = f"node string, ts timestamp_ntz, {doubles(*NODE_FEATURES.names[:-1])}, hour_of_day int"
         self.features = StoredTable(spark, f"{folder}/features", schema, by_short_period(spark))
         self._applied = f"{folder}/applied"
-        self._reviser = Reviser(self.history.joined, HISTORY_METRICS, self.features, self._derive)
+        reach = Reach(HISTORY_METRICS, interpolates=True)
+        self._reviser = Reviser(self.history.joined, reach, self.features, self._derive)
 
     def apply(self, name: str, nodes: DataFrame, pods: DataFrame) -> None:
         """Apply a named batch of readings, unless it is on record as applied. A half-applied batch is finished."""
         record = f"batch-{quote(name, safe='')}"
         if not folders.exists(self.spark, f"{self._applied}/{record}"):
             arrivals = nodes.select("node", "ts").union(pods.select("node", "ts"))
-            self._reviser.revise(arrivals, self.history.add(nodes, pods))
+            with discarding_intermediates(self.spark):
+                self._reviser.revise(arrivals, self.history.add(nodes, pods))
             folders.publish_text(self.spark, self._applied, record, "")
 
     @staticmethod
@@ -89,10 +98,13 @@ class RollingFeatures:
         values = doubles("value", "lag1", "diff", "rolling_mean", "rolling_std")
         schema = f"node string, ts timestamp_ntz, metric string, {values}"
         self.features = StoredTable(spark, f"{folder}/features", schema, by_short_period(spark))
-        self._reviser = Reviser(self.readings, NODE_METRICS, self.features, self._derive)
+        reach = Reach(NODE_METRICS, interpolates=False)
+        self._reviser = Reviser(self.readings, reach, self.features, self._derive, ["node", "ts", "metric"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self._reviser.revise(batch, self.readings.upsert(clean_readings(batch, NODE, NODE_METRICS), ["node", "ts"]))
+        periods = self.readings.partitions_of(batch)
+        _add_unseen(self.readings, clean_readings(batch, NODE, NODE_METRICS), NODE, periods)
+        self._reviser.revise(batch, periods)
 
     @staticmethod
     def _derive(readings: DataFrame, timelines: Timelines) -> DataFrame:

@@ -1,123 +1,117 @@
-"""Recompute only the part of a stored timeline that new readings can have changed.
+"""Recompute only those parts of a stored timeline that new readings can have changed.
 
-A fill reaches to the nearest known value and a frame over a fixed number of rows, however far back in time that is.
-So no fixed margin is safe. But a stretch in which every metric has a full frame of known values is settled: nothing on
-one side of it affects the other. Results are rewritten through the nearest settled stretch of periods on each side,
-from readings through the next one. Counts per node and period find those without reading the history. Of the counts,
-too, only those around the new readings are read; a table with one row per node tells whether any lie further out.
+A fill reaches to the nearest known value and a frame over a fixed number of rows, however far away in time that is, so
+no fixed margin is safe. Two small tables tell how far each really goes, without reading the history: a summary per node
+and period, and one per node. Of the former, too, only those around new readings are read.
 """
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import join_stored, materialize
-from fleetsift.functions.sql_text import with_sql
-from fleetsift.operators.features import FRAME_ROWS, RATIO_OFFSET
+from fleetsift.functions.sql_text import aggregates, with_sql
+from fleetsift.operators.features import RATIO_OFFSET
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import NODE
 from fleetsift.sources.stored_table import StoredTable
+from fleetsift.streaming.reach import Reach
 
-# A ratio can fail to be finite only with such a value, and its own fill may then cross any stretch.
+# A ratio can fail to be finite only with such a value, and its own interpolation may then cross any stretch.
 _IS_WILD = f"abs($) > 1e290 OR ($ < 0 AND $ > -2 * {RATIO_OFFSET})"
-_PERIODS_PER_PARTITION = 64
-_WIDENING = 4
+# The periods that are looked at on either side of new readings at first, and how fast that grows where it must.
+_FIRST_MARGIN, _WIDENING = 4, 8
+_POINT = "struct<ts: timestamp_ntz, value: double>"
 
 
 class Reviser:
-    """Keeps `target` equal to `compute` over all the node timelines in `history`."""
+    """Keeps `target` equal to `compute` over all the node timelines in `history`, whose known values never vanish."""
 
     def __init__(
         self,
         history: StoredTable,
-        metrics: Sequence[str],
+        reach: Reach,
         target: StoredTable,
         compute: Callable[[DataFrame, Timelines], DataFrame],
+        keys: Sequence[str] = ("node", "ts"),
     ):
         self.history = history
-        self.metrics = metrics
+        self.reach = reach
         self.target = target
         self.compute = compute
-        counts = ", ".join(f"{metric} bigint" for metric in metrics)
-        schema = f"node string, period bigint, rows bigint, is_wild boolean, {counts}"
-        partition_by = f"floor(period / {_PERIODS_PER_PARTITION})"
-        self.counts = StoredTable(history.spark, f"{history.folder}_counts", schema, partition_by)
-        ever_known = ", ".join(f"has_{metric} boolean" for metric in metrics)
-        schema = f"node string, earliest bigint, latest bigint, was_wild boolean, {ever_known}"
-        self.nodes = StoredTable(history.spark, f"{history.folder}_nodes", schema)
+        self.keys = keys
+        points = (f"{metric}_first {_POINT}, {metric}_last {_POINT}" for metric in reach.metrics)
+        extent = f"node string, first_ts timestamp_ntz, last_ts timestamp_ntz, is_wild boolean, {', '.join(points)}"
+        schema = f"{extent}, period bigint, rows bigint"
+        self.summaries = StoredTable(history.spark, f"{history.folder}_periods", schema, "period")
+        self.nodes = StoredTable(history.spark, f"{history.folder}_nodes", extent)
 
     def revise(self, arrivals: DataFrame, periods: set[int]) -> set[int]:
-        """Catch up with readings that were just stored in some periods. Returns the target's changed partitions."""
+        """Catch up with readings that were just stored in some periods. Only results that differ are written.
+
+        Returns the target's partitions that were looked at, which are the same if the batch is replayed.
+        """
         if not periods:
             return set()
-        self._recount(periods)
-        if periods == self.history.partitions:
-            readings = self.history.read().select("node", "ts", *self.metrics)
+        self._summarize(periods)
+        if periods == self.history.partitions and not self.target.partitions:
+            readings = self.history.read().select("node", "ts", *self.reach.metrics)
             return self.target.overwrite(self.compute(readings, Timelines.measure(NODE, readings)))
 
-        scope = materialize(self._scope(arrivals, periods))
-        readings = self._read({period for (period,) in scope.select("period").distinct().collect()})
-        in_scope = join_stored(readings, scope, ["node", "period"], "left_semi").select("node", "ts", *self.metrics)
-        result = self.compute(in_scope, Timelines.measure(NODE, readings)).withColumn("period", self.history.partition)
+        scope = self._scope(arrivals, periods)
+        stored = self._read({period for (period,) in scope.select("period").distinct().collect()})
+        carried = (f"coalesce({m}, if(ts = first_ts, {m}_carried, NULL)) AS {m}" for m in self.reach.metrics)
+        readings = join_stored(stored, scope, ["node", "period"]).selectExpr("node", "ts", *carried)
+        result = self.compute(readings, Timelines.measure(NODE, stored)).withColumn("period", self.history.partition)
         revised = join_stored(result, scope.where("is_revised"), ["node", "period"], "left_semi")
-        return self.target.upsert(revised, ["node", "ts"])
+        return self.target.upsert(revised, self.keys)
 
     def _read(self, periods: set[int]) -> DataFrame:
         return self.history.read(periods).withColumn("period", self.history.partition)
 
-    def _recount(self, periods: set[int]) -> None:
-        is_wild = " OR ".join(_IS_WILD.replace("$", metric) for metric in self.metrics)
-        known = (F.count(metric).alias(metric) for metric in self.metrics)
-        readings = self._read(periods).groupBy("node", "period")
-        fresh = readings.agg(F.count("*").alias("rows"), F.expr(f"count_if({is_wild}) > 0 AS is_wild"), *known)
-        partitions = {period // _PERIODS_PER_PARTITION for period in periods}
-        others = self.counts.read(partitions).where(~F.col("period").isin(periods))
-        self.counts.replace(fresh.unionByName(others), partitions)
-
-        counted = self.counts.read(partitions if self.nodes.partitions else None)
-        seen = counted.select("node", "period", "period", "is_wild", *(F.col(metric) > 0 for metric in self.metrics))
-        greatest = (F.max(column).alias(column) for column in self.nodes.schema.names[2:])
-        by_node = self.nodes.read().union(seen).groupBy("node")
-        self.nodes.overwrite(by_node.agg(F.min("earliest").alias("earliest"), *greatest))
+    def _summarize(self, periods: set[int]) -> None:
+        """Bring the summaries of some periods and of all nodes up to date."""
+        is_wild = " OR ".join(_IS_WILD.replace("$", metric) for metric in self.reach.metrics)
+        of_rows = {"first_ts": "min(ts)", "last_ts": "max(ts)", "is_wild": f"count_if({is_wild}) > 0"}
+        of_periods = {"first_ts": "min(first_ts)", "last_ts": "max(last_ts)", "is_wild": "max(is_wild)"}
+        for m in self.reach.metrics:
+            # The sum of a moment's pods can still grow, so of two points at one time the fresh one counts.
+            for name, outermost, freshness in ((f"{m}_first", "min", "NOT is_fresh"), (f"{m}_last", "max", "is_fresh")):
+                at = f"if({m} IS NULL, NULL, ts)"
+                point = f"struct({outermost}({at}) AS ts, {outermost}_by({m}, {at}) AS value)"
+                of_rows[name] = f"if(count({m}) = 0, NULL, {point})"
+                of_periods[name] = f"{outermost}_by({name}, ({name}.ts, {freshness})) FILTER (WHERE {name} IS NOT NULL)"
+        fresh = self._read(periods).groupBy("node", "period").agg(*aggregates(of_rows | {"rows": "count(*)"}))
+        self.summaries.replace(fresh, periods)
+
+        known, fresh = self.nodes.read(), self.summaries.read(periods).select(*self.nodes.schema.names)
+        both = with_sql(known, {"is_fresh": "false"}).union(with_sql(fresh, {"is_fresh": "true"}))
+        self.nodes.overwrite(both.groupBy("node").agg(*aggregates(of_periods)))
 
     def _scope(self, arrivals: DataFrame, periods: set[int]) -> DataFrame:
-        """The periods to read for each node that got readings, and whether each `is_revised` or only read.
-
-        The search widens for as long as some node needs its outermost period in sight and has more beyond it.
-        """
-        period = self.history.partition
-        touched = arrivals.groupBy("node").agg(F.min(period).alias("first"), F.max(period).alias("last"))
-        touched = touched.join(self.nodes.read(), "node")
-        is_open = F.expr(
-            """(min_by(is_read, period) AND min(period) > min(earliest))
-            OR (max_by(is_read, period) AND max(period) < max(latest)) AS is_open"""
-        )
-
-        stored, margin = sorted(self.counts.partitions), 1
-        low = bisect_left(stored, min(periods) // _PERIODS_PER_PARTITION)
-        high = bisect_right(stored, max(periods) // _PERIODS_PER_PARTITION)
+        """The marked periods that must be read. The search widens only for the nodes whose marks are cut off."""
+        by_period = arrivals.groupBy("node", self.history.partition.alias("period"))
+        news = by_period.agg(F.min("ts").alias("first_new"), F.max("ts").alias("last_new"))
+        wholes = self.nodes.read().select("node", F.struct("*").alias("whole"))
+        pending, margin, found = news.select("node"), _FIRST_MARGIN, []
         while True:
-            in_sight = stored[max(0, low - margin) : high + margin]
-            marked = self._mark(self.counts.read(in_sight).join(touched, "node"))
-            if in_sight == stored or marked.groupBy("node").agg(is_open).where("is_open").isEmpty():
-                return marked.where("is_read").select("node", "period", "is_revised")
+            own = self._around(periods, margin).join(wholes.join(pending, "node", "left_semi"), "node")
+            marked = materialize(self.reach.mark(own.join(news, ["node", "period"], "left")).where("is_read"))
+            pending = marked.where("is_cut_off").select("node")
+            if pending.isEmpty():
+                return materialize(reduce(DataFrame.union, found, marked)) if found else marked
+            found.append(marked.join(pending, "node", "left_anti"))
             margin *= _WIDENING
 
-    def _mark(self, counts: DataFrame) -> DataFrame:
-        """Add `is_revised` and `is_read` to counts that stand beside their node's `first` and `last` new period."""
-
-        def beyond_settled(counted: str) -> str:
-            """Whether the counted periods between a period and the touched ones make a settled stretch."""
-
-            def between(column: str) -> str:
-                nearer = "OVER (PARTITION BY node ORDER BY period {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-                sides = ("period < first", nearer.format("DESC")), ("period > last", nearer.format("ASC"))
-                return " + ".join(f"coalesce(sum(if({counted} AND {on}, {column}, 0)) {over}, 0)" for on, over in sides)
-
-            covered = (f"({between(metric)} >= {FRAME_ROWS} OR NOT has_{metric})" for metric in self.metrics)
-            return f"({between('rows')} >= {FRAME_ROWS} AND NOT was_wild AND {' AND '.join(covered)})"
-
-        periods = with_sql(counts, {"is_revised": f"NOT {beyond_settled('true')}"})
-        return with_sql(periods, {"is_read": f"NOT {beyond_settled('NOT is_revised')}"})
+    def _around(self, periods: set[int], margin: int) -> DataFrame:
+        """The summaries within so many stored periods of the given ones. Runs of them without a hole share a `view`."""
+        stored = np.array(sorted(self.summaries.partitions))
+        in_sight = np.zeros(len(stored), bool)
+        for place in np.searchsorted(stored, sorted(periods)):
+            in_sight[max(0, place - margin) : place + margin + 1] = True
+        holes = stored[1:][in_sight[:-1] & ~in_sight[1:]].tolist()
+        view = F.size(F.filter(F.lit(holes).cast("array<bigint>"), lambda hole: hole < F.col("period")))
+        return self.summaries.read(stored[in_sight].tolist()).withColumn("view", view)

@@ -14,6 +14,7 @@ from fleetsift.operators.timelines import Timelines
 from fleetsift.plans.inputs import node_timelines, saved_models
 from fleetsift.schemas import NODE
 from fleetsift.sources.stored_table import StoredTable, by_short_period, publish
+from fleetsift.streaming.reach import Reach
 from fleetsift.streaming.readings import ReadingHistory, stream_readings
 from fleetsift.streaming.revisions import Reviser
 from fleetsift.streaming.runner import catch_up
@@ -51,11 +52,12 @@ class LiveScores:
         self.history = ReadingHistory(spark, folder)
         self.scores = StoredTable(spark, f"{folder}/scores", _SCORE_SCHEMA, by_short_period(spark))
         self.alerts = StoredTable(spark, f"{folder}/alerts", _SCORE_SCHEMA, self.scores.partition_by)
-        self._reviser = Reviser(self.history.joined, HISTORY_METRICS, self.scores, self._score)
+        reach = Reach(HISTORY_METRICS, interpolates=False)
+        self._reviser = Reviser(self.history.joined, reach, self.scores, self._score)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self._reviser.revise(batch, self.history(batch, batch_id))
-        self.alerts.replace(self.scores.read(changed).where("is_anomaly"), changed)
+        revised = self._reviser.revise(batch, self.history(batch, batch_id))
+        self.alerts.synchronize(self.scores.read(revised).where("is_anomaly"), revised)
 
     def _score(self, readings: DataFrame, timelines: Timelines) -> DataFrame:
         filled = fill_forward(timelines.numbered(timelines.spread(readings)), timelines, HISTORY_METRICS)

@@ -1,33 +1,99 @@
-"""Revising a long stored history looks only as far as the new readings reach."""
+"""Revising a long stored history reads only as far as the new readings reach, and writes only what they change."""
 
+from pathlib import Path
+
+import numpy as np
+import pytest
+
+from fleetsift.plans import features_sql
 from fleetsift.schemas import TABLES
 from fleetsift.sources.stored_table import StoredTable
-from fleetsift.streaming.readings import RollingFeatures
-from tests.helpers import assert_same_rows, at
+from fleetsift.streaming import final_tables_sql
+from fleetsift.streaming.readings import FeatureRefresh, RollingFeatures
+from tests.helpers import add_file, assert_same_rows, at, run_sql
+
+BOTH_FILLS = pytest.mark.parametrize("interpolates", [False, True], ids=["forward", "interpolated"])
+
+
+class Deliveries:
+    """Hands batches of node readings to a job that is restarted for each, and compares its table with SQL every time."""
+
+    def __init__(self, spark, folder: Path, interpolates: bool, monkeypatch):
+        def noting_read(table, partitions=None):
+            asked = table.partitions if partitions is None else table.partitions & set(partitions)
+            self.read.setdefault(Path(table.folder).name, set()).update(asked)
+            return read(table, partitions)
+
+        self.spark, self.folder, self.interpolates, read = spark, folder, interpolates, StoredTable.read
+        self.history = "joined" if interpolates else "readings"
+        add_file(folder, "pod_metrics", [])
+        monkeypatch.setattr(StoredTable, "read", noting_read)
+
+    def deliver(self, rows: list[tuple]) -> None:
+        """Afterwards `read` and `written` hold each table's partitions, and `changed` those of the results that differ."""
+        self.read, self.written, before = {}, {}, set(self.folder.glob("job/*/data/*/part=*"))
+        inbox = Path(add_file(self.folder, "node_metrics", rows), "node_metrics.parquet")
+        name = f"part-{len(list(inbox.iterdir())) - 1}.parquet"
+        batch = self.spark.read.schema(TABLES["node_metrics"]).parquet(str(inbox / name))
+        if self.interpolates:
+            job, sql = FeatureRefresh(self.spark, f"{self.folder}/job"), features_sql.NODE_FEATURES
+            earlier = job.features.read()
+            job.apply(name, batch, self.spark.read.parquet(f"{self.folder}/pod_metrics.parquet"))
+        else:
+            job, sql = RollingFeatures(self.spark, f"{self.folder}/job"), final_tables_sql.CAUSAL_FEATURES
+            earlier = job.features.read()
+            job(batch, 0)
+        for folder in set(self.folder.glob("job/*/data/*/part=*")) - before:
+            self.written.setdefault(folder.parts[-4], set()).add(int(folder.name.removeprefix("part=")))
+        self.changed, self.job = job.features.partitions_of(job.features.read().subtract(earlier)), job
+        assert_same_rows(job.features.read(), run_sql(sql, str(self.folder)))
+
+
+@pytest.fixture
+def deliveries(spark, tmp_path, interpolates, monkeypatch):
+    return Deliveries(spark, tmp_path, interpolates, monkeypatch)
 
-DAYS = 8
 
+def reading(node: str, minute: float, memory_until: float = np.inf) -> tuple:
+    """Minute 0 starts a period. The third metric is never known."""
+    memory = 5 + np.cos(minute) if minute < memory_until else None
+    return node, at(600.0 + 60 * minute), 2 + np.sin(minute), memory, None, 1.0 + minute % 7
 
-def readings(node: str, day: int, steps: range) -> list[tuple]:
-    return [(node, at(86_400 * day + 15 * step), float(day + step % 7), 2.0, None, float(step)) for step in steps]
 
+@BOTH_FILLS
+def test_a_late_row_and_a_dead_metric_cost_only_their_own_periods(deliveries):
+    minutes = np.arange(0, 360, 0.5)
+    dead = [reading("dead", minute, memory_until=20) for minute in minutes]
+    deliveries.deliver([*(reading("live", minute) for minute in minutes if minute != 47), *dead])
 
-def test_counts_are_read_around_a_batch_and_further_only_for_a_sparse_node(spark, tmp_path, monkeypatch):
-    rows = [row for day in range(DAYS) for row in readings("dense", day, range(160)) + readings("rare", day, range(1))]
-    job = RollingFeatures(spark, f"{tmp_path}/revised")
-    job(spark.createDataFrame(rows, TABLES["node_metrics"]), 0)
-    counts, asked = job._reviser.counts, []
+    deliveries.deliver([reading("live", 47), reading("live", 360), reading("dead", 360, memory_until=20)])
+    assert deliveries.written["features"] == deliveries.changed and len(deliveries.changed) == 2
+    assert len(deliveries.read[deliveries.history]) <= 6 and len(deliveries.job.features.partitions) == 25
+    assert len(deliveries.read[f"{deliveries.history}_periods"]) == 13
 
-    def read_counts(partitions=None):
-        asked.append(len(counts.partitions if partitions is None else partitions))
-        return StoredTable.read(counts, partitions)
+    # Readings in order replace nothing, so a job that is restarted for each batch leaves no results behind.
+    replaced = deliveries.job.features.unused_folders()
+    deliveries.deliver([reading("live", 360), reading("live", 361), reading("dead", 361, memory_until=20)])
+    assert deliveries.job.features.unused_folders() == replaced and len(replaced) == 1
+    assert len(deliveries.written["features"]) == 1 and len(deliveries.read[deliveries.history]) == 2
 
-    monkeypatch.setattr(counts, "read", read_counts)
-    for node, partitions_needed in (("dense", 2), ("rare", DAYS)):
-        rows += (batch := readings(node, DAYS - 1, range(160, 163)))
-        job(spark.createDataFrame(batch, TABLES["node_metrics"]), len(rows))
-        assert max(asked) == partitions_needed
 
-    at_once = RollingFeatures(spark, f"{tmp_path}/at_once")
-    at_once(spark.createDataFrame(rows, TABLES["node_metrics"]), 0)
-    assert_same_rows(job.features.read(), at_once.features.read())
+@BOTH_FILLS
+def test_gaps_of_any_length_and_sparse_nodes_stay_right(deliveries):
+    random, first, late, later = np.random.default_rng(4), [], [], []
+    for number in range(60):
+        minutes = np.arange(0, 400, random.choice([0.5, 1, 4, 15, 45]))
+        values = random.uniform(1, 2, (len(minutes), 4)).astype(object)
+        for metric in range(4):
+            start, end = np.sort(random.uniform(-150, 550, 2))
+            is_silent = ((start < minutes) & (minutes < end)) ^ (number % 3 == 0)
+            values[is_silent | (random.random(len(minutes)) < 0.1), metric] = None
+        turns = random.choice(3, len(minutes), p=[1 - 2 / len(minutes), 1 / len(minutes), 1 / len(minutes)])
+        turns[number % 7 : number % 7 + number % 2] = 1
+        # Some late rows revive a metric in the middle of its gap, before its first value or after its last.
+        values[(turns > 0) & (random.random(len(minutes)) < 0.3)] = 9.0
+        for turn, minute, row in zip(turns, minutes, values):
+            (first, late, later)[turn].append((f"node-{number}", at(600.0 + 60 * minute), *row))
+    for batch in (first, late, [row for row in later if not at(3000) < row[1] < at(22_000)]):
+        deliveries.deliver(batch)
+        assert deliveries.written["features"] == deliveries.changed

@@ -166,7 +166,7 @@ def test_the_cost_of_a_batch_does_not_grow_during_a_day(spark, configure, monkey
 
     def counting_read(table, partitions=None):
         rows = read(table, partitions)
-        costs[-1] += 0 if table.folder.endswith("_counts") else rows_in(rows.inputFiles())
+        costs[-1] += rows_in(rows.inputFiles())
         return rows
 
     def counting_apply(job, batch, batch_id):
