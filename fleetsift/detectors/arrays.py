@@ -25,6 +25,11 @@ def steady(x: np.ndarray) -> np.ndarray:
     return np.round(x, 6)
 
 
+def training_matrix(x: np.ndarray) -> np.ndarray:
+    """`steady` vectors in single precision, in which networks are trained."""
+    return steady(x).astype(np.float32)
+
+
 def with_keys(table: pa.Table, keys: Sequence[str], group: pa.Table) -> pa.Table:
     """A group's output with that group's key columns in front."""
     for position, key in enumerate(keys):

@@ -1,9 +1,9 @@
 """Dense autoencoder: unusual rows are those that a network trained on the usual ones reconstructs badly."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,22 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import materialize
-from fleetsift.detectors.arrays import extended, matrix, steady, with_keys
+from fleetsift.detectors.arrays import extended, matrix, training_matrix, with_keys
 from fleetsift.detectors.base import Detector
+from fleetsift.detectors.network import Training
+from fleetsift.detectors.relay import relay
 from fleetsift.detectors.sharding import per_shard, store_shards, sum_over_model
 from fleetsift.schemas import LAYERS
 
-# The start of a timeline is trained on; the rest is held out.
-TRAINING_SHARE = 0.8
-
-# Adam's decay rates and offset (Kingma and Ba, ICLR 2015).
-_BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
+# Multiples of the golden ratio fall evenly between whole numbers, and follow no rhythm that a timeline could have.
+_GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 _LAYERS_TYPE = pa.list_(pa.struct({"weights": pa.list_(pa.list_(pa.float64())), "bias": pa.list_(pa.float64())}))
+_LAYER_FITS = "size(layer.weights) = width AND forall(layer.weights, row -> size(row) = size(layer.bias))"
 
 
 def training_rows(row_count: str) -> Column:
     """How many of a timeline's rows are trained on."""
-    return F.floor(F.col(row_count) * TRAINING_SHARE)
+    return F.floor(F.col(row_count) * Autoencoder.training_share)
 
 
 def is_holdout(row_count: str) -> Column:
@@ -34,104 +34,111 @@ def is_holdout(row_count: str) -> Column:
     return F.col("sample_index") >= training_rows(row_count)
 
 
-def layer_widths(features: int) -> tuple[int, ...]:
-    """The widths from input to output. The narrowest layer has half as many units as there are features."""
-    code = max(2, features // 2)
-    return features, 2 * code, code, 2 * code, features
-
-
 @dataclass(frozen=True, kw_only=True)
 class Autoencoder(Detector):
     """Three hidden ReLU layers and a linear output, trained with Adam. The score is the mean squared error.
 
-    Training rows are dealt out to shards of at most `shard_rows`. The epochs are divided into `rounds`, in which every
-    shard goes on from the common weights and optimizer state, and after which those are averaged (McMahan et al.,
-    AISTATS 2017). With one shard, that is a single uninterrupted run of Adam.
+    Training rows are dealt out to shards of about `shard_rows` at most, each an even sample of the timeline. At any
+    length there is one uninterrupted run of Adam: every epoch goes through the shards in turn and shuffles each anew.
+
+    That can't be sped up by more machines. With `averaging_rounds` it can: the epochs are divided into so many rounds,
+    in which all shards go on side by side from a common state, and after which their states are averaged (McMahan et
+    al., AISTATS 2017).
     """
 
     name = "autoencoder"
-    model_schema = f"input_width int, layers {LAYERS}, training_rows bigint"
+    model_schema = f"layers {LAYERS}"
+    # The layers fit together, and lead back to as many features as they start from.
+    intact_if = f"""size(layers) > 0 AND input_width =
+        aggregate(layers, input_width, (width, layer) -> if({_LAYER_FITS}, size(layer.bias), NULL))"""
+    training_share = 0.8
 
     epochs: int = 100
     batch_rows: int = 64
     learning_rate: float = 0.001
     shard_rows: int = 100_000
-    rounds: int = 4
+    averaging_rounds: int = 0
 
     def fit(self, x: np.ndarray) -> pa.Table:
-        state, x = self._initial_state(x.shape[1]), x[: int(len(x) * TRAINING_SHARE)]
-        shards = max(1, math.ceil(len(x) / self.shard_rows))
-        for stage in range(self.rounds):
-            state = np.mean([self._train(state, x[shard::shards], stage) for shard in range(shards)], axis=0)
-        return _as_model(state, x.shape[1], len(x))
+        x, features = training_matrix(x[: self.training_rows(len(x))]), x.shape[1]
+        count = max(1, math.ceil(len(x) / self.shard_rows))
+        numbers = np.floor(np.arange(len(x)) * _GOLDEN_RATIO % 1 * count)
+        shards, state = [x[numbers == number] for number in range(count)], None
+        if not self.averaging_rounds:
+            state = self._advance(features, state, product(range(self.epochs), shards))
+        for stage in range(self.averaging_rounds):
+            state = np.mean([self._train_round(state, shard, stage) for shard in shards], axis=0)
+        return self._as_model(features, state)
 
     def score(self, model: pa.Table, x: np.ndarray) -> Sequence[np.ndarray]:
         return [reconstruction_errors(model, x)]
 
-    def fit_sharded(self, rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-        """One network per key, from the rows of each `shard` whose `is_holdout` is false. Only states are exchanged."""
-        rows = store_shards(rows.select(*keys, "shard", F.col(order).alias("place"), "is_holdout", "features"), keys)
-        networks = rows.limit(0).selectExpr(*keys, "array(0D) AS state")
-        for stage in range(self.rounds):
-            networks = materialize(self._train_and_average(rows, networks, keys, stage))
-
-        def finish(network: pa.Table) -> pa.Table:
-            width, trained_on = (network[name][0].as_py() for name in ("input_width", "training_rows"))
-            return with_keys(_as_model(matrix(network["state"])[0], width, trained_on), keys, network)
-
-        return networks.groupBy(*keys).applyInArrow(finish, extended(rows, keys, self.model_schema))
-
     def fit_and_score_sharded(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        shards = F.greatest(F.lit(1), F.ceil(training_rows("population") / self.shard_rows))
-        dealt = rows.withColumns({"is_holdout": is_holdout("population"), "shard": F.col("sample_index") % shards})
-        networks = self.fit_sharded(dealt, keys, "sample_index")
+        """The same networks as `fit` trains. No task holds more than a shard."""
+        count = F.greatest(F.lit(1), F.ceil(training_rows("population") / self.shard_rows))
+        shard = F.floor(F.col("sample_index") * _GOLDEN_RATIO % 1 * count)
+        dealt = rows.withColumns({"is_holdout": is_holdout("population"), "shard": shard})
+        if self.averaging_rounds:
+            networks = self.fit_by_averaging(dealt, keys, "sample_index")
+        else:
+            networks = self._as_models(relay(dealt, keys, self.epochs, self._advance), keys)
         return self.score_sharded(rows, keys, networks), networks
 
-    def _train_and_average(self, rows: DataFrame, networks: DataFrame, keys: Sequence[str], stage: int) -> DataFrame:
-        def train(shard: pa.Table, network: pa.Table) -> pa.Table:
+    def fit_by_averaging(self, rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+        """One network per key, from the rows of each `shard` whose `is_holdout` is false. Only states are exchanged."""
+        rows = store_shards(rows.select(*keys, "shard", F.col(order).alias("place"), "is_holdout", "features"), keys)
+        states = rows.limit(0).selectExpr(*keys, "array(0D) AS state")
+        for stage in range(self.averaging_rounds):
+            states = materialize(self._train_and_average(rows, states, keys, stage))
+        return self._as_models(states, keys)
+
+    def _train_and_average(self, rows: DataFrame, states: DataFrame, keys: Sequence[str], stage: int) -> DataFrame:
+        def train(shard: pa.Table, common: pa.Table) -> pa.Table:
             if not len(shard):
                 return pa.table({})
             shard = shard.sort_by("place")
-            x = matrix(shard["features"])[~shard["is_holdout"].to_numpy()]
-            start = matrix(network["state"])[0] if len(network) else self._initial_state(x.shape[1])
-            copy = {"input_width": np.int32([x.shape[1]]), "rows": [len(x)], "state": [self._train(start, x, stage)]}
-            return with_keys(pa.table(copy), keys, shard)
+            x = training_matrix(matrix(shard["features"])[~shard["is_holdout"].to_numpy()])
+            state = self._train_round(matrix(common["state"])[0] if len(common) else None, x, stage)
+            return with_keys(pa.table({"input_width": np.int32([x.shape[1]]), "state": [state]}), keys, shard)
 
-        schema = extended(rows, keys, "input_width int, rows bigint, state array<double>")
         return (
-            per_shard(rows, networks, keys, train, schema)
-            .selectExpr(*keys, "input_width", "rows", "posexplode(state) AS (position, value)")
+            per_shard(rows, states, keys, train, extended(rows, keys, "input_width int, state array<double>"))
+            .selectExpr(*keys, "input_width", "posexplode(state) AS (position, value)")
             .groupBy(*keys, "input_width", "position")
-            .agg(F.avg("value").alias("value"), F.sum("rows").alias("training_rows"))
-            .groupBy(*keys, "input_width", "training_rows")
+            .agg(F.avg("value").alias("value"))
+            .groupBy(*keys, "input_width")
             .agg(F.expr("sort_array(collect_list(struct(position, value))).value AS state"))
         )
 
-    def _initial_state(self, features: int) -> np.ndarray:
-        """Glorot-uniform weights and zero biases, Adam's two moments of each, and its step count, as one vector."""
-        rng = np.random.default_rng(self.seed)
-        parts = []
-        for inputs, outputs in pairwise(layer_widths(features)):
-            parts += [rng.uniform(-1, 1, inputs * outputs) * np.sqrt(6 / (inputs + outputs)), np.zeros(outputs)]
-        return np.concatenate([*parts, np.zeros(2 * sum(map(len, parts)) + 1)])
-
-    def _train(self, state: np.ndarray, x: np.ndarray, stage: int) -> np.ndarray:
-        """The state after the epochs of one round on one shard."""
-        rng = np.random.default_rng([self.seed, stage + 1])
-        x, step = steady(x).astype(np.float32), float(state[-1])
-        weights, momentum, energy = state[:-1].astype(np.float32).reshape(3, -1)
-        gradient = np.zeros_like(weights)
-        layers, slopes = split_layers(weights, x.shape[1]), split_layers(gradient, x.shape[1])
-        for _ in range(stage, self.epochs, self.rounds):
-            shuffled = x[rng.permutation(len(x))]
-            for first in range(0, len(x), self.batch_rows):
-                backpropagate(layers, shuffled[first : first + self.batch_rows], slopes)
-                step += 1
-                momentum += (1 - _BETA_1) * (gradient - momentum)
-                energy += (1 - _BETA_2) * (gradient * gradient - energy)
-                rate = self.learning_rate * (1 - _BETA_2**step) ** 0.5 / (1 - _BETA_1**step)
-                weights -= rate * momentum / (np.sqrt(energy) + _EPSILON)
-        return np.concatenate([weights, momentum, energy, [step]])
+    def _take_up(self, features: int, state: np.ndarray | None) -> Training:
+        return Training(features, self.seed, self.batch_rows, self.learning_rate, state)
+
+    def _advance(self, features: int, state: np.ndarray | None, visits: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
+        training = self._take_up(features, state)
+        for epoch, shard in visits:
+            training.learn(shard, epoch)
+        return training.state
+
+    def _train_round(self, state: np.ndarray | None, shard: np.ndarray, stage: int) -> np.ndarray:
+        """The state after one round's epochs on a single shard."""
+        training = self._take_up(shard.shape[1], state)
+        for epoch in range(stage, self.epochs, self.averaging_rounds):
+            training.learn(shard, epoch)
+        training.finish_epoch()
+        return training.state
+
+    def _as_model(self, features: int, state: np.ndarray | None) -> pa.Table:
+        training = self._take_up(features, state)
+        training.finish_epoch()
+        layers = [{"weights": weights.tolist(), "bias": bias.tolist()} for weights, bias in training.layers]
+        return pa.table({"layers": pa.array([layers], _LAYERS_TYPE)})
+
+    def _as_models(self, states: DataFrame, keys: Sequence[str]) -> DataFrame:
+        def finish(own: pa.Table) -> pa.Table:
+            state = matrix(own["state"])[0] if own["state"][0].is_valid else None
+            return with_keys(self._as_model(own["input_width"][0].as_py(), state), keys, own)
+
+        return states.groupBy(*keys).applyInArrow(finish, extended(states, keys, self.model_schema))
 
 
 def score_with_network(vectors: DataFrame, network: DataFrame) -> DataFrame:
@@ -148,33 +155,3 @@ def reconstruction_errors(model: pa.Table, x: np.ndarray) -> np.ndarray:
         if depth < len(layers) - 1:
             signal = np.maximum(signal, 0)
     return np.mean((signal - x) ** 2, axis=1)
-
-
-def split_layers(flat: np.ndarray, features: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Views of a flat vector as each layer's weights and bias."""
-    layers = []
-    for inputs, outputs in pairwise(layer_widths(features)):
-        weights, bias, flat = np.split(flat, [inputs * outputs, (inputs + 1) * outputs])
-        layers.append((weights.reshape(inputs, outputs), bias))
-    return layers
-
-
-def backpropagate(layers: list, batch: np.ndarray, slopes: list) -> None:
-    """Write the gradient of the batch's mean squared error into `slopes`, which is shaped like `layers`."""
-    signals = [batch]
-    for weights, bias in layers[:-1]:
-        signals.append(np.maximum(np.dot(signals[-1], weights) + bias, 0))
-    weights, bias = layers[-1]
-    error = (np.dot(signals[-1], weights) + bias - batch) * (2 / batch.size)
-    ones = np.ones(len(batch), batch.dtype)
-    for depth in reversed(range(len(layers))):
-        np.dot(signals[depth].T, error, out=slopes[depth][0])
-        np.dot(ones, error, out=slopes[depth][1])
-        if depth:
-            error = np.dot(error, layers[depth][0].T) * (signals[depth] > 0)
-
-
-def _as_model(state: np.ndarray, features: int, trained_on: int) -> pa.Table:
-    described = [{"weights": list(weights), "bias": bias} for weights, bias in split_layers(state, features)]
-    layers = pa.array([described], _LAYERS_TYPE)
-    return pa.table({"input_width": np.int32([features]), "layers": layers, "training_rows": [trained_on]})

@@ -22,7 +22,11 @@ class Detector(ABC):
 
     name: ClassVar[str]
     model_schema: ClassVar[str]
+    # SQL that tells whether a row of `saved_schema` can be used.
+    intact_if: ClassVar[str]
     details: ClassVar[tuple[str, ...]] = ()
+    # A model is fitted to this much of the start of a timeline; the rest is held out.
+    training_share: ClassVar[float] = 1.0
 
     seed: int = SEED
 
@@ -31,6 +35,15 @@ class Detector(ABC):
         """The columns that scoring adds. The last, named after the detector, is the score."""
         return (*self.details, self.name)
 
+    @property
+    def saved_schema(self) -> str:
+        """The columns of a model, and those that tell what it was fitted to."""
+        return f"input_width int, {self.model_schema}, training_rows bigint"
+
+    def training_rows(self, rows: int) -> int:
+        """How many rows of a timeline the model is fitted to."""
+        return int(rows * self.training_share)
+
     @abstractmethod
     def fit(self, x: np.ndarray) -> pa.Table:
         """The rows of the model for one timeline's vectors, which are in time order."""

@@ -11,7 +11,8 @@ from fleetsift.cluster import materialize
 from fleetsift.detectors.autoencoder import Autoencoder
 from fleetsift.detectors.base import SEED
 from fleetsift.detectors.forest import IsolationForest, score_with_forest
-from fleetsift.detectors.per_timeline import Fitted, fit_and_score, score_saved
+from fleetsift.detectors.model_store import Recipe
+from fleetsift.detectors.per_timeline import fit_and_score, score_saved
 from fleetsift.detectors.svm import OneClassSvm, score_with_support
 from fleetsift.operators.features import FRAME_ROWS, FeatureSet
 from fleetsift.operators.reshape import numeric_columns
@@ -25,6 +26,21 @@ SCORE_COLUMNS = ("sample_index", *DETECTORS, "score", "threshold", "is_anomaly")
 SCORE_SCHEMA = f"sample_index bigint, {doubles(*DETECTORS, 'score', 'threshold')}, is_anomaly boolean"
 
 
+class Recipes(NamedTuple):
+    """One recipe for each kind of model."""
+
+    forest: Recipe
+    autoencoder: Recipe
+    svm: Recipe
+
+
+class Detection(NamedTuple):
+    """Scored and flagged rows, and the networks that were newly trained if there were saved ones to add them to."""
+
+    scores: DataFrame
+    networks: DataFrame | None
+
+
 @dataclass(frozen=True)
 class Tuning:
     """The rows in a rolling frame and in a lag, the forest's trees, the autoencoder's epochs and the SVM's `nu`."""
@@ -34,12 +50,15 @@ class Tuning:
     trees: int = IsolationForest.trees
     epochs: int = Autoencoder.epochs
     nu: float = OneClassSvm.nu
-    # Beyond so many training rows, the autoencoder is trained in shards.
+    # The autoencoder goes through shards of so many training rows in turn, or side by side with rounds of averaging.
     shard_rows: int = Autoencoder.shard_rows
+    averaging_rounds: int = Autoencoder.averaging_rounds
 
     def __post_init__(self):
-        if min(self.frame_rows, self.lag_rows, self.trees, self.shard_rows) < 1 or self.epochs < 0:
-            raise ValueError(f"Frames, lags and shards need a row, a forest a tree, and epochs 0 or more: {self}.")
+        if min(self.frame_rows, self.lag_rows, self.trees, self.shard_rows) < 1:
+            raise ValueError(f"Frames, lags and shards need a row, and a forest a tree: {self}.")
+        if min(self.epochs, self.averaging_rounds) < 0:
+            raise ValueError(f"Epochs and rounds can't be negative: {self}.")
 
     def applied_to(self, features: FeatureSet) -> FeatureSet:
         """The same features with this frame and lag."""
@@ -47,8 +66,13 @@ class Tuning:
 
     def detectors(self, seed: int) -> tuple[IsolationForest, Autoencoder, OneClassSvm]:
         """The three models with these parameters."""
-        autoencoder = Autoencoder(seed=seed, epochs=self.epochs, shard_rows=self.shard_rows)
-        return IsolationForest(seed=seed, trees=self.trees), autoencoder, OneClassSvm(nu=self.nu)
+        training = {"epochs": self.epochs, "shard_rows": self.shard_rows, "averaging_rounds": self.averaging_rounds}
+        forest, svm = IsolationForest(seed=seed, trees=self.trees), OneClassSvm(seed=seed, nu=self.nu)
+        return forest, Autoencoder(seed=seed, **training), svm
+
+    def recipes(self, features: FeatureSet, seed: int) -> Recipes:
+        """The recipes under which the three models are saved."""
+        return Recipes(*(Recipe(self.applied_to(features), detector) for detector in self.detectors(seed)))
 
     def vectors(
         self, features: FeatureSet, filled: DataFrame, timelines: Timelines, with_scaler: bool = False
@@ -64,15 +88,15 @@ def detect(
     percentile: float = PERCENTILE,
     networks: DataFrame | None = None,
     tuning: Tuning = Tuning(),
-) -> Fitted:
+) -> Detection:
     """Fit the detectors to each timeline, and flag the rows whose mean scaled score is above its percentile.
 
     If saved `networks` are passed, they are reused where they fit, and the newly trained ones are returned too.
     """
     _, autoencoder, _ = detectors = tuning.detectors(seed)
-    scores, trained = fit_and_score(vectors, timelines, detectors, None if networks is None else autoencoder, networks)
+    scores, trained = fit_and_score(vectors, timelines, detectors, {} if networks is None else {autoencoder: networks})
     marked = blend_and_flag(scores, timelines, DETECTORS, percentile)
-    return Fitted(marked.select(*timelines.keys, "ts", *SCORE_COLUMNS), trained)
+    return Detection(marked.select(*timelines.keys, "ts", *SCORE_COLUMNS), trained.get(autoencoder))
 
 
 def find_anomalies(

@@ -28,6 +28,10 @@ class IsolationForest(Detector):
 
     name = "iforest"
     model_schema = f"tree_id bigint, vertices {VERTICES}"
+    # Every cut is on one of the features, and leads to two later vertices.
+    intact_if = """size(vertices) > 0 AND size(vertices) = size(filter(vertices, (v, place) -> v.n_rows >= 0 AND (
+        v.feature IS NULL OR v.feature < input_width AND v.low > place AND v.high > place
+        AND greatest(v.low, v.high) < size(vertices))))"""
 
     trees: int = 200
     sample_rows: int = SAMPLE_ROWS

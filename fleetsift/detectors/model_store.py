@@ -1,46 +1,72 @@
-"""Saved autoencoders, one per key, that later runs reuse instead of training again."""
+"""Saved models, one per key and recipe, that later runs reuse instead of fitting again."""
 
+import hashlib
+import json
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetsift.cluster import materialize
 from fleetsift.detectors.autoencoder import Autoencoder
+from fleetsift.detectors.base import Detector
 from fleetsift.functions.times import time_literal
+from fleetsift.operators.features import FeatureSet
 from fleetsift.operators.reshape import keep_greatest
 from fleetsift.schemas import SCALER
 from fleetsift.sources.stored_table import UNPARTITIONED, StoredTable, no_rows
 
 _log = logging.getLogger(__name__)
 _STORAGE_ERRORS = (PySparkException, Py4JJavaError, OSError, ValueError)
+_ORIGIN = f"model_rows bigint, feature_names array<string>, scaler {SCALER}, settings string, fitted_in string"
 
 
-def current_saves(saves: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's latest save. An older save never stands in for it, even if it is unusable."""
-    return keep_greatest(saves, keys, "struct(saved_at, model_id)")
+@dataclass(frozen=True)
+class Recipe:
+    """All that decides what a model is, apart from its rows: the features, and the detector with its parameters."""
+
+    features: FeatureSet
+    detector: Detector
 
+    @property
+    def settings(self) -> str:
+        """Every field of the features and of the detector, as JSON."""
+        return json.dumps(asdict(self.features) | asdict(self.detector), sort_keys=True)
 
-def is_intact() -> Column:
-    """Whether a save's layers fit together, and lead from `input_width` features back to as many."""
-    fits = "size(layer.weights) = width AND forall(layer.weights, row -> size(row) = size(layer.bias))"
-    output_width = f"aggregate(layers, input_width, (width, layer) -> if({fits}, size(layer.bias), NULL))"
-    return F.expr(f"coalesce(size(layers) > 0 AND {output_width} = input_width, false)")
+    @property
+    def is_standard(self) -> bool:
+        """Whether nothing is tuned. Such models are told apart by their width alone, as are those from elsewhere."""
+        return self == Recipe(FeatureSet(self.features.metrics), type(self.detector)())
+
+    @property
+    def name(self) -> str:
+        """The detector's name, followed by a fingerprint of the settings unless they are the standard ones."""
+        fingerprint = hashlib.sha256(self.settings.encode()).hexdigest()[:16]
+        return self.detector.name if self.is_standard else f"{self.detector.name}-{fingerprint}"
+
+
+def current_saves(saves: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's latest save of a network. An older save never stands in for it, even if it is unusable."""
+    return keep_greatest(saves, keys, "struct(saved_at, model_id)")
 
 
 def usable_networks(saves: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     """The current saves that can score vectors of this width."""
-    return current_saves(saves, keys).where(is_intact() & (F.col("input_width") == width))
+    return current_saves(saves, keys).where(Autoencoder.intact_if).where(F.col("input_width") == width)
+
 
+class ModelStore:
+    """The current model of each key under one recipe, in the folder `<prefix>_<name of the recipe>`.
 
-class NetworkStore:
-    """The current network of each key, with the number of rows and the scaled features that it was trained on.
+    Other settings lead to another folder, so they neither get these models nor replace them. A model is saved with its
+    settings, its feature names and scaler, and as `fitted_in` the name of the `run`, by default the application's id.
 
     The store only saves work, so trouble with it is logged and never stops a job. Given a table with the `wanted`
     keys, it reads only the partitions that hold those.
@@ -49,47 +75,67 @@ class NetworkStore:
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        prefix: str,
         key_schema: str,
+        recipe: Recipe,
         partition_by: str = UNPARTITIONED,
         wanted: DataFrame | None = None,
+        run: str | None = None,
     ):
-        self.spark = spark
-        self.folder = folder
+        self.spark, self.recipe, self.run = spark, recipe, run or spark.sparkContext.applicationId
+        self.folder = f"{prefix}_{recipe.name}"
         self.keys = StructType.fromDDL(key_schema).names
-        self._schema = f"{key_schema}, model_id bigint, saved_at timestamp_ntz, {Autoencoder.model_schema}"
-        self._schema += f", scaler {SCALER}"
+        model = recipe.detector.saved_schema
+        self._schema = f"{key_schema}, model_id bigint, saved_at timestamp_ntz, {model}, {_ORIGIN}"
         self._partition_by, self._wanted = partition_by, wanted
+        self._unreadable: set[int] = set()
 
     def saves(self, initial: DataFrame | None = None) -> DataFrame:
-        """The current save of each key, intact or not. An empty or unreadable store starts from the `initial` saves."""
-        start = no_rows(self.spark, self._schema)
-        if initial is not None:
-            start = self._complete(current_saves(initial, self.keys))
+        """The rows of each key's current save, intact or not.
+
+        An empty or unreadable store of the standard recipe starts from the `initial` saves of networks.
+        """
+        start, initial = no_rows(self.spark, self._schema), initial if self.recipe.is_standard else None
         with self._tolerating("read"):
             if (table := self._open()).partitions:
                 # Reading everything now makes damaged files fail here rather than in the job.
-                partitions = None if self._wanted is None else table.partitions_of(self._wanted)
-                return materialize(self._complete(table.read(partitions)))
-            if initial is None:
-                return start
-        with self._tolerating("start"):
-            table = self._open()
-            table.overwrite(start)
-            return table.read()
+                self._unreadable = table.partitions if self._wanted is None else table.partitions_of(self._wanted)
+                saves, self._unreadable = materialize(self._complete(table.read(self._unreadable))), set()
+                return saves
+        if initial is not None:
+            start = self._complete(current_saves(initial, self.keys))
+            with self._tolerating("start"):
+                (table := self._open()).overwrite(start)
+                self._unreadable = set()
+                return table.read()
         return start
 
-    def networks(self, saves: DataFrame | None = None) -> DataFrame:
-        """The intact networks among the saves, in the form that scoring takes."""
-        saves = self.saves() if saves is None else saves
-        return saves.where(is_intact()).select(*self.keys, "input_width", "layers", "training_rows")
-
-    def save(self, networks: DataFrame) -> None:
-        """Make newly trained networks the current ones of their keys."""
-        stamped = networks.withColumn("saved_at", time_literal(datetime.now(UTC)))
+    def models(self, saves: DataFrame | None = None) -> DataFrame:
+        """The models among the saves whose rows are all there and intact, in the form that scoring takes."""
+        detector = self.recipe.detector
+        intact = (self.saves() if saves is None else saves).where(detector.intact_if)
+        incomplete = intact.groupBy(*self.keys, "model_rows").count().where("count < model_rows")
+        whole = intact.join(incomplete.select(*self.keys), self.keys, "left_anti")
+        return whole.select(*self.keys, *StructType.fromDDL(detector.saved_schema).names, "fitted_in")
+
+    def save(self, models: DataFrame) -> None:
+        """Make newly fitted models the current ones of their keys. Saves that proved unreadable are given up."""
+        names = F.lit(self.recipe.features.names)
+        origin = {
+            "saved_at": time_literal(datetime.now(UTC)),
+            "feature_names": F.col("scaler.feature") if "scaler" in models.columns else names,
+            "settings": F.lit(self.recipe.settings),
+            "fitted_in": F.lit(self.run),
+        }
+        sizes = models.groupBy(*self.keys).agg(F.count("*").alias("model_rows"))
+        stamped = models.join(sizes, self.keys).withColumns(origin)
         saves = stamped.withColumn("model_id", F.shiftrightunsigned(F.xxhash64(*self.keys, "saved_at"), 1))
         with self._tolerating("update"):
-            self._open().upsert(self._complete(saves), self.keys)
+            table = self._open()
+            if self._unreadable:
+                table.replace(no_rows(self.spark, self._schema), self._unreadable)
+                self._unreadable = set()
+            table.replace_groups(self._complete(saves), self.keys)
 
     def _complete(self, saves: DataFrame) -> DataFrame:
         """Saves from elsewhere, with null for what they don't tell."""
@@ -103,4 +149,4 @@ class NetworkStore:
         try:
             yield
         except _STORAGE_ERRORS as error:
-            _log.warning("Can't %s the network store in %s: %s", action, self.folder, error)
+            _log.warning("Can't %s the model store in %s: %s", action, self.folder, error)

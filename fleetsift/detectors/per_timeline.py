@@ -5,11 +5,13 @@ timeline that is too long for that is dealt out to shards, and each detector fit
 by the same rule, so the limit decides where the work runs and not what comes of it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,37 +22,39 @@ from fleetsift.detectors.sharding import grouped, into_shards, into_stretches, s
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import doubles
 
+# The detectors whose new models are wanted, each with its saved ones if there are any to reuse.
+Kept = Mapping[Detector, DataFrame | None]
+
+_INPUT_WIDTH = "size(array_compact(features)) AS input_width"
+
 
 class Fitted(NamedTuple):
     """Scored rows, and the models that were newly fitted and asked for."""
 
     scores: DataFrame
-    models: DataFrame | None
+    models: dict[Detector, DataFrame]
 
 
 def fit_and_score(
-    vectors: DataFrame,
-    timelines: Timelines,
-    detectors: Sequence[Detector],
-    keep: Detector | None = None,
-    saved: DataFrame | None = None,
+    vectors: DataFrame, timelines: Timelines, detectors: Sequence[Detector], kept: Kept | None = None
 ) -> Fitted:
     """Fit the detectors to each timeline, and replace `features` by their scores.
 
-    The models of the detector `keep` are returned too, with the vectors' `scaler` if they have one. `saved` may hold
-    earlier networks. A timeline uses its own and fits none if the `input_width` matches, unless that network had no
-    `training_rows` and now there are some.
+    The new models of the `kept` detectors are returned too, with the vectors' `scaler` if they have one. A timeline
+    uses its saved model and fits none if the `input_width` matches, unless it had a single row then and has more now.
     """
-    short, long = _split(vectors, timelines)
-    fitted = _fit_in_tasks(short, timelines.keys, detectors, keep, saved)
+    kept, (short, long) = kept or {}, _split(vectors, timelines)
+    fitted = _fit_in_tasks(short, timelines.keys, detectors, kept)
     if long is None:
         return fitted
     keys, models, scores = list(timelines.keys), fitted.models, long
     for detector in detectors:
-        scored, new = _fit_across_tasks(long.drop("scaler"), keys, detector, saved if detector == keep else None)
+        scored, new = _fit_across_tasks(long.drop("scaler"), keys, detector, kept.get(detector))
         scores = scores.join(scored.select(*keys, "ts", *detector.columns), [*keys, "ts"])
-        if detector == keep and new is not None:
-            models = models.unionByName(new.join(long.where("sample_index = 0").select(*keys, *_scaler(long)), keys))
+        if detector in kept and new is not None:
+            training_rows = f"floor(population * {detector.training_share}D) AS training_rows"
+            fitted_to = long.where("sample_index = 0").selectExpr(*keys, _INPUT_WIDTH, training_rows, *_scaler(long))
+            models[detector] = models[detector].unionByName(new.join(fitted_to, keys))
     return Fitted(fitted.scores.unionByName(scores.select(*fitted.scores.columns)), models)
 
 
@@ -77,52 +81,59 @@ def _split(vectors: DataFrame, timelines: Timelines) -> tuple[DataFrame, DataFra
     return short, store_shards(into_shards(join_stored(vectors, too_long, keys), ["ts"]), keys)
 
 
-def _fit_in_tasks(
-    vectors: DataFrame,
-    keys: Sequence[str],
-    detectors: Sequence[Detector],
-    keep: Detector | None,
-    saved: DataFrame | None,
-) -> Fitted:
-    def run(rows: pa.Table, known: pa.Table | None) -> pa.Table:
+def _fit_in_tasks(vectors: DataFrame, keys: Sequence[str], detectors: Sequence[Detector], kept: Kept) -> Fitted:
+    kinds = {detector: f"model_{number}" for number, detector in enumerate(kept)}
+    work = [(detector, kinds.get(detector)) for detector in detectors]
+
+    def run(rows: pa.Table, saved: pa.Table | None) -> pa.Table:
         if not len(rows):
             return pa.table({})
         rows = rows.sort_by("ts")
         x = matrix(rows["features"])
-        is_reused = known is not None and known["input_width"].to_pylist() == [x.shape[1]]
-        is_reused = is_reused and (len(x) == 1 or known["training_rows"].to_pylist() != [0])
-        models = {d: known if d == keep and is_reused else d.fit(x) for d in detectors}
-        for detector, model in models.items():
+        for detector, kind in work:
+            known = saved.filter(pc.equal(saved["kind"], kind)) if saved and kind else None
+            model = known if known and _suits(known, detector, x) else _described(detector.fit(x), detector, x)
             rows = detector.append_scores(rows, model)
-        if keep:
-            rows = rows.append_column("model", _on_first_row(models[keep], len(rows), is_wanted=not is_reused))
+            if kind:
+                new = model.select(model_columns[kind]).slice(0, 0 if model is known else None)
+                rows = rows.append_column(kind, _on_first_row(new, len(rows)))
         return rows.drop_columns("features")
 
-    added = doubles(*(column for detector in detectors for column in detector.columns))
-    if keep:
-        added += f", model array<struct<{keep.model_schema}>>"
-    schema = extended(vectors, [column for column in vectors.columns if column != "features"], added)
+    added = [doubles(*detector.columns) for detector in detectors]
+    added += [f"{kind} array<struct<{detector.saved_schema}>>" for detector, kind in kinds.items()]
+    schema = extended(vectors, [column for column in vectors.columns if column != "features"], ", ".join(added))
+    model_columns = {kind: schema[kind].dataType.elementType.names for kind in kinds.values()}
     groups = vectors.groupBy(*keys)
-    if saved is None:
-        result = groups.applyInArrow(lambda rows: run(rows, None), schema)
+    if saves := [saved.withColumn("kind", F.lit(kinds[d])) for d, saved in kept.items() if saved is not None]:
+        saves = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), saves)
+        result = groups.cogroup(grouped(saves, keys)).applyInArrow(lambda rows, saved: run(rows, saved), schema)
     else:
-        paired = groups.cogroup(grouped(saved, keys))
-        result = paired.applyInArrow(lambda rows, known: run(rows, known.drop_columns(keys)), schema)
-    if not keep:
-        return Fitted(result.drop("scaler"), None)
-    result = materialize(result)
-    return Fitted(result.drop("model", "scaler"), result.select(*keys, F.inline("model"), *_scaler(result)))
+        result = groups.applyInArrow(lambda rows: run(rows, None), schema)
+    result = materialize(result) if kept else result
+    models = {detector: result.select(*keys, F.inline(kind), *_scaler(result)) for detector, kind in kinds.items()}
+    return Fitted(result.drop(*kinds.values(), "scaler"), models)
+
+
+def _suits(model: pa.Table, detector: Detector, x: np.ndarray) -> bool:
+    is_outgrown = len(x) > 1 and model["training_rows"][0].as_py() == detector.training_rows(1)
+    return model["input_width"][0].as_py() == x.shape[1] and not is_outgrown
+
+
+def _described(model: pa.Table, detector: Detector, x: np.ndarray) -> pa.Table:
+    model = model.append_column("input_width", pa.array(np.full(len(model), x.shape[1], np.int32)))
+    return model.append_column("training_rows", pa.array(np.full(len(model), detector.training_rows(len(x)))))
 
 
 def _scaler(vectors: DataFrame) -> list[str]:
     return ["scaler"] if "scaler" in vectors.columns else []
 
 
-def _on_first_row(model: pa.Table, rows: int, is_wanted: bool) -> pa.Array:
-    """A column of arrays that are all empty, except that the first holds the model's rows if they are wanted."""
-    offsets = np.full(rows + 1, len(model) if is_wanted else 0, np.int32)
+def _on_first_row(model: pa.Table, rows: int) -> pa.Array:
+    """A column of arrays that are all empty, except that the first holds the model's rows."""
+    offsets = np.full(rows + 1, len(model), np.int32)
     offsets[0] = 0
-    return pa.ListArray.from_arrays(offsets, model.to_struct_array().combine_chunks())
+    entries = pa.StructArray.from_arrays([column.combine_chunks() for column in model.columns], model.column_names)
+    return pa.ListArray.from_arrays(offsets, entries)
 
 
 def _fit_across_tasks(
@@ -130,8 +141,10 @@ def _fit_across_tasks(
 ) -> tuple[DataFrame, DataFrame | None]:
     if saved is None:
         return detector.fit_and_score_sharded(rows, keys)
-    widths = rows.where("sample_index = 0").select(*keys, F.size(F.array_compact("features")).alias("input_width"))
-    usable = materialize(saved.where("training_rows IS DISTINCT FROM 0").join(widths, [*keys, "input_width"]))
+    widths = rows.where("sample_index = 0").selectExpr(*keys, _INPUT_WIDTH)
+    grown = saved.where(f"training_rows IS DISTINCT FROM {detector.training_rows(1)}")
+    if (usable := materialize(grown.join(widths, [*keys, "input_width"]))).isEmpty():
+        return detector.fit_and_score_sharded(rows, keys)
     covered, rest = (join_stored(rows, usable.select(*keys), keys, how) for how in ("left_semi", "left_anti"))
     scored, models = detector.score_sharded(covered, keys, usable), None
     if not rest.isEmpty():

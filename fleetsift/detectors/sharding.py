@@ -26,16 +26,17 @@ def into_shards(rows: DataFrame, identity: Sequence[str], seed: int = 0, shard_r
     model, pass `shard_rows`; otherwise their size follows the session's limit.
     """
     draw = f"shiftrightunsigned(xxhash64({', '.join(identity)}, {seed}), 11) / {2**53}"
-    shards = f"ceil(population / {shard_rows or _shard_rows(rows)})"
+    shards = f"ceil(population / {shard_rows or shard_size(rows)})"
     return rows.selectExpr("*", f"{draw} AS draw").selectExpr("*", f"floor(draw * {shards}) AS shard")
 
 
 def into_stretches(rows: DataFrame) -> DataFrame:
     """Cut numbered timelines into shards of consecutive rows. That suits scoring, and needs no count of the rows."""
-    return rows.selectExpr("*", f"sample_index div {_shard_rows(rows)} AS shard")
+    return rows.selectExpr("*", f"sample_index div {shard_size(rows)} AS shard")
 
 
-def _shard_rows(rows: DataFrame) -> int:
+def shard_size(rows: DataFrame) -> int:
+    """The rows in a shard whose size doesn't shape the model."""
     return min(SHARD_ROWS, max_group_rows(rows.sparkSession))
 
 

@@ -2,43 +2,25 @@
 
 Every row has a weight `alpha` between 0 and 1, and the weights add up to `nu` times the number of rows. They are chosen
 to make the weighted kernel sum over all pairs smallest. Unusual rows are those whose own `kernel_sum` is low.
-
-The solver is a decomposition method (Joachims, 1999): choose a small working set, optimize its weights, update
-everyone's kernel sums, and repeat until no weight can move from a row with a higher sum to one with a lower. For a
-short timeline this loop runs within a task. For a long one the same steps are Spark stages, with a working set as large
-as a short timeline. Most rows lie far inside the boundary and never enter it, so a few passes over them suffice.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import attach, join_stored, materialize, max_group_rows
-from fleetsift.detectors.arrays import extended, list_array, matrix, steady, with_keys
+from fleetsift.cluster import attach, materialize
+from fleetsift.detectors.arrays import list_array, matrix, steady
 from fleetsift.detectors.base import Detector
-from fleetsift.detectors.sharding import by_shard, per_shard, sum_over_model
+from fleetsift.detectors.sharding import SHARD_ROWS, by_shard, sum_over_model
+from fleetsift.detectors.svm_passes import SQUARED_NORM, sharded_kernel_sums, solve_sharded
+from fleetsift.detectors.svm_solver import best_weights, boundary, kernel, kernel_sums
 
-# Rows that may gain weight in one step, and as many that may lose some. Up to this number, Spark picks the top rows of
-# a window before it shuffles.
-_WORKING_ROWS = 1000
-# Across tasks, so many rows are tried for each unit of weight.
-_CANDIDATES_PER_WEIGHT = 4
-# How far kernel sums on the boundary may differ at the end, relative to their size.
-_TOLERANCE = 1e-4
-_PRECISE_STEPS = 10_000
-_NEGLIGIBLE_WEIGHT = 1e-7
 # Keeps the projection solvable when landmarks nearly coincide.
 _RIDGE = 1e-6
-# Kernel values that are computed at once.
-_KERNEL_CELLS = 1 << 17
-_SQUARED_NORM = "aggregate(array_compact(features), 0D, (total, x) -> total + x * x)"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -47,10 +29,12 @@ class OneClassSvm(Detector):
 
     name = "ocsvm"
     model_schema = "alpha double, gamma double, rho double, coords array<double>"
+    intact_if = "size(coords) = input_width AND NOT isnan(alpha + gamma + rho) AND alpha + gamma + rho IS NOT NULL"
     details = ("gamma", "rho", "kernel_sum")
 
     nu: float = 0.01
-    # The size of an approximate model.
+    # An approximate model is made from the solutions of shards of so many rows, and has so many support vectors.
+    shard_rows: int = SHARD_ROWS
     landmarks: int = 1024
 
     def __post_init__(self):
@@ -59,10 +43,8 @@ class OneClassSvm(Detector):
 
     def fit(self, x: np.ndarray, gamma: float | None = None) -> pa.Table:
         gamma = gamma or 1 / max(1, x.any(axis=0).sum())
-        # The rows furthest from the centre get weight first, as they are the likeliest to keep it.
-        x = x[np.argsort(-np.square(x).sum(axis=1), kind="stable")]
-        alpha, rho = _solve(x, *np.zeros((2, len(x))), gamma, self.nu * len(x), _TOLERANCE)
-        return _as_model(x[alpha > 0], alpha[alpha > 0], gamma, rho)
+        alpha, sums = best_weights(x, gamma, self.nu)
+        return _as_model(x[alpha > 0], alpha[alpha > 0], gamma, np.mean(boundary(alpha, sums)))
 
     def score(self, model: pa.Table, x: np.ndarray) -> Sequence[np.ndarray]:
         gamma, rho = (np.full(len(x), model[name][0].as_py()) for name in ("gamma", "rho"))
@@ -70,27 +52,16 @@ class OneClassSvm(Detector):
         return gamma, rho, sums, rho - sums
 
     def fit_and_score_sharded(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """The same optimum as `fit` finds. No task holds more than a shard and a working set.
+        """The same optimum as `fit` finds, by passes over the rows near the boundary and a check of all."""
+        final = rows.join(solve_sharded(rows, keys, self.nu), [*keys, "sample_index"])
+        support = final.where("alpha > 0").selectExpr(*keys, "alpha", "gamma", "rho", "array_compact(features) coords")
+        return self._with_score(final, rows.columns), support
 
-        A pass moves and stores only weights, kernel sums and the working set. Rows from `store_shards` stay in place.
-        """
-        vectors, row = rows.select(*keys, "shard", "sample_index", "features"), [*keys, "sample_index"]
-        state = vectors.selectExpr(*row, "shard", f"{_SQUARED_NORM} AS norm", "0D AS alpha", "0D AS kernel_sum")
-        effect_schema = extended(state, [*row, "shard"], "new_alpha double, gain double")
-        progress, solved = self._progress(state, keys), []
-        while not (unsolved := progress.where("NOT is_solved")).isEmpty():
-            active = join_stored(state, unsolved, keys)
-            moves = self._moves(active, vectors, keys)
-            effects = per_shard(join_stored(vectors, unsolved, keys, "left_semi"), moves, keys, _effects, effect_schema)
-            moved = {"alpha": F.coalesce("new_alpha", "alpha"), "kernel_sum": F.col("kernel_sum") + F.col("gain")}
-            state = materialize(effects.join(state, [*row, "shard"]).withColumns(moved).select(*state.columns))
-            progress = self._progress(state, keys)
-            if not progress.where("is_solved").isEmpty():
-                solved.append(join_stored(state, progress.where("is_solved"), keys))
-        final = rows.join(reduce(DataFrame.unionByName, solved).select(*row, "alpha", *self.details), row)
-        scored = final.selectExpr(*rows.columns, *self.details, f"rho - kernel_sum AS {self.name}")
-        support = final.where("alpha > 0")
-        return scored, support.selectExpr(*keys, "alpha", "gamma", "rho", "array_compact(features) AS coords")
+    def score_sharded(self, rows: DataFrame, keys: Sequence[str], models: DataFrame) -> DataFrame:
+        """Unlike the other models, this one grows with its timeline, so it reaches the shards in parts."""
+        offsets = models.groupBy(*keys).agg(F.max("gamma").alias("gamma"), F.max("rho").alias("rho"))
+        summed = rows.join(sharded_kernel_sums(rows, keys, models), [*keys, "sample_index"])
+        return self._with_score(attach(summed, offsets, keys), rows.columns)
 
     def fit_approximately(self, rows: DataFrame) -> DataFrame:
         """One model of bounded size for all rows from `into_shards`, in time linear in their number.
@@ -110,48 +81,8 @@ class OneClassSvm(Detector):
         offsets = score_with_support(rows, model).groupBy("shard").agg(F.percentile("kernel_sum", self.nu).alias("rho"))
         return model.withColumn("rho", F.lit(offsets.agg(F.avg("rho")).first()[0]))
 
-    def _progress(self, state: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Per key: its `gamma`, the weight still `missing`, the current `rho`, and whether that is the optimum.
-
-        Shards are random samples, so each offers the same `quota` of rows to either half of the next working set.
-        """
-        wanted = f"greatest({_WORKING_ROWS}, {_CANDIDATES_PER_WEIGHT * self.nu}D * count(*))"
-        totals = state.groupBy(*keys).agg(
-            F.expr("1 / greatest(1, bround(avg(norm))) AS gamma"),
-            F.expr(f"{self.nu}D * count(*) - sum(alpha) AS missing"),
-            F.expr(f"ceil(least({wanted}, {_half_set(state)}) / (max(shard) + 1)) AS quota"),
-            F.expr("max(kernel_sum) FILTER (WHERE alpha > 0) AS high"),
-            F.expr("min(kernel_sum) FILTER (WHERE alpha < 1) AS low"),
-        )
-        is_solved = f"missing < {_NEGLIGIBLE_WEIGHT} AND high - low <= {_TOLERANCE} * high AS is_solved"
-        return materialize(totals.selectExpr(*keys, "gamma", "missing", "quota", "(high + low) / 2 AS rho", is_solved))
-
-    def _moves(self, state: DataFrame, vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows of each key's working set whose weight changes, with the new `alpha` and the `change`."""
-
-        def first(rows: DataFrame, order: Column) -> DataFrame:
-            in_shard, in_key = (
-                F.row_number().over(Window.partitionBy(*group).orderBy(order, F.desc("norm"), "sample_index"))
-                for group in ([*keys, "shard"], keys)
-            )
-            offers = rows.withColumn("place", in_shard).where(f"place <= {_WORKING_ROWS} AND place <= quota")
-            return offers.withColumn("place", in_key).where(f"place <= {_half_set(state)}")
-
-        def optimize(rows: pa.Table) -> pa.Table:
-            rows = rows.take(np.unique(rows["sample_index"].to_numpy(), return_index=True)[1])
-            rows = rows.sort_by([("kernel_sum", "ascending"), ("norm", "descending")])
-            alpha, sums, gamma, missing = (rows[c].to_numpy() for c in ("alpha", "kernel_sum", "gamma", "missing"))
-            added = _affordable(missing[0], alpha)
-            better, _ = _solve(matrix(rows["features"]), alpha, sums, gamma[0], added, _TOLERANCE / 2)
-            _require_progress((better != alpha).any())
-            moves = {"row": rows["sample_index"], "coords": rows["features"], "gamma": gamma, "alpha": better}
-            return with_keys(pa.table(moves | {"change": better - alpha}).filter(better != alpha), keys, rows)
-
-        rising = first(state.where("alpha < 1"), F.asc("kernel_sum"))
-        falling = first(state.where("alpha > 0"), F.desc("kernel_sum"))
-        schema = extended(state, keys, "row bigint, coords array<double>, gamma double, alpha double, change double")
-        working_set = attach(vectors.drop("shard"), rising.union(falling), [*keys, "sample_index"])
-        return working_set.groupBy(*keys).applyInArrow(optimize, schema)
+    def _with_score(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return rows.selectExpr(*columns, *self.details, f"rho - kernel_sum AS {self.name}")
 
 
 def score_with_support(vectors: DataFrame, support: DataFrame) -> DataFrame:
@@ -161,14 +92,10 @@ def score_with_support(vectors: DataFrame, support: DataFrame) -> DataFrame:
     return summed.withColumns({"gamma": F.lit(gamma), "rho": F.lit(rho), OneClassSvm.name: rho - F.col("kernel_sum")})
 
 
-def _half_set(rows: DataFrame) -> int:
-    return max(1, max_group_rows(rows.sparkSession) // 2)
-
-
 def _variance_scaled_gamma(rows: DataFrame) -> float:
     """1 over the number of features times the variance of all coordinates; 1 if there is no variance."""
     total = "aggregate(features, 0D, (total, x) -> total + x)"
-    spread = rows.selectExpr(f"avg({_SQUARED_NORM}) - pow(avg({total}), 2) / max(size(features))").first()[0]
+    spread = rows.selectExpr(f"avg({SQUARED_NORM}) - pow(avg({total}), 2) / max(size(features))").first()[0]
     return 1 / spread if spread > 0 else 1.0
 
 
@@ -179,8 +106,7 @@ def _project(support: DataFrame, gamma: float, landmarks: int) -> pa.Table:
 
     def sum_at_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = _kernel_sums(matrix(batch["coords"]), batch["alpha"].to_numpy(), gamma, centres)
-            yield pa.record_batch({"centre": np.arange(len(centres)), "total": sums})
+            yield pa.record_batch({"centre": np.arange(len(centres)), "total": kernel_sums(batch, centres)})
 
     totals = support.mapInArrow(sum_at_centres, "centre bigint, total double").groupBy("centre").sum("total")
     targets = totals.toArrow().sort_by("centre").column(1).to_numpy()
@@ -188,89 +114,6 @@ def _project(support: DataFrame, gamma: float, landmarks: int) -> pa.Table:
     return _as_model(centres, weights, gamma, rho=0.0)
 
 
-def kernel_sums(model: pa.Table, x: np.ndarray) -> np.ndarray:
-    """Each vector's kernel values to a model's support vectors, weighted and summed."""
-    centres, alpha, gammas = matrix(model["coords"]), model["alpha"].to_numpy(), model["gamma"].to_numpy()
-    return sum(_kernel_sums(centres, alpha * (gammas == gamma), gamma, x) for gamma in np.unique(gammas))
-
-
-def kernel(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
-    """`exp(-gamma * squared distance)` between the rows of two small matrices."""
-    exponent = (2 * gamma * a) @ b.T
-    exponent -= gamma * np.square(a).sum(axis=1)[:, None]
-    exponent -= gamma * np.square(b).sum(axis=1)
-    return np.exp(exponent, out=exponent)
-
-
-def _kernel_sums(centres: np.ndarray, weights: np.ndarray, gamma: float, x: np.ndarray) -> np.ndarray:
-    centres, weights = centres[weights != 0], weights[weights != 0]
-    parts = np.array_split(x, 1 + len(x) * len(centres) // _KERNEL_CELLS)
-    return np.concatenate([kernel(part, centres, gamma) @ weights for part in parts])
-
-
-def _solve(
-    x: np.ndarray, alpha: np.ndarray, sums: np.ndarray, gamma: float, added: float, tolerance: float
-) -> tuple[np.ndarray, float]:
-    """The best weights of the rows in a task after adding to their total, and the kernel sum on their boundary."""
-    alpha, sums, total = alpha.copy(), sums.copy(), alpha.sum() + added
-    while True:
-        order = np.argsort(sums, kind="stable")
-        chosen = np.union1d(order[alpha[order] < 1][:_WORKING_ROWS], order[alpha[order] > 0][-_WORKING_ROWS:])
-        better = _optimize(x[chosen], alpha[chosen], sums[chosen], gamma, total - alpha.sum())
-        sums += _kernel_sums(x[chosen], better - alpha[chosen], gamma, x)
-        has_moved, alpha[chosen] = (better != alpha[chosen]).any(), better
-        high, low = sums[alpha > 0].max(), sums[alpha < 1].min()
-        if total - alpha.sum() < _NEGLIGIBLE_WEIGHT and high - low <= tolerance * high:
-            return alpha, (high + low) / 2
-        _require_progress(has_moved)
-
-
-def _require_progress(has_moved: bool) -> None:
-    if not has_moved:
-        raise ArithmeticError("The one-class SVM has stalled short of its optimum. Are all features finite?")
-
-
-def _affordable(missing: float, alpha: np.ndarray) -> float:
-    """How much missing weight some rows take at once. Room stays free, so that it can move to the rows that suit it."""
-    return min(missing, (1 - alpha).sum() * 0.8) if missing >= _NEGLIGIBLE_WEIGHT else 0
-
-
-def _optimize(x: np.ndarray, alpha: np.ndarray, sums: np.ndarray, gamma: float, missing: float) -> np.ndarray:
-    """The best weights of a working set while all other rows keep theirs, after adding weight that is still missing.
-
-    Each step moves weight between the pair of rows that gains most (Fan, Chen and Lin, JMLR 2005).
-    """
-    pairs = kernel(x, x, gamma)
-    room = 1 - alpha
-    added = np.clip(_affordable(missing, alpha) - (np.cumsum(room) - room), 0, room)
-    alpha, sums = alpha + added, sums + pairs @ added
-    for step in count():
-        open_sums = np.where(alpha < 1, sums, np.inf)
-        gainer = open_sums.argmin()
-        excess = np.where(alpha > 0, sums - open_sums[gainer], 0)
-        # The range of the scores is later stretched to 1, so a narrow one is worth some steps of extra precision.
-        scale = 2 * excess.max() / _TOLERANCE
-        if scale <= sums[gainer] and (scale <= np.ptp(sums) + 1e-8 or step >= _PRECISE_STEPS):
-            return alpha
-        curvature = np.maximum(2 - 2 * pairs[gainer], 1e-12)
-        loser = (excess * np.abs(excess) / curvature).argmax()
-        moved = min(excess[loser] / curvature[loser], 1 - alpha[gainer], alpha[loser])
-        _require_progress(alpha[loser] - moved < alpha[loser])
-        alpha[gainer] += moved
-        alpha[loser] -= moved
-        sums += moved * (pairs[gainer] - pairs[loser])
-
-
-def _effects(shard: pa.Table, moves: pa.Table) -> pa.Table:
-    """Per row of a shard, its `new_alpha` if its own weight moved, and the `gain` of its kernel sum from all moves."""
-    if not len(shard):
-        return pa.table({})
-    centres, gamma = matrix(moves["coords"]), moves["gamma"][0].as_py()
-    gain = _kernel_sums(centres, moves["change"].to_numpy(), gamma, matrix(shard["features"]))
-    new_alpha = moves["alpha"].take(pc.index_in(shard["sample_index"], moves["row"]))
-    return shard.drop_columns("features").append_column("new_alpha", new_alpha).append_column("gain", pa.array(gain))
-
-
 def _as_model(centres: np.ndarray, weights: np.ndarray, gamma: float, rho: float) -> pa.Table:
     ones = np.ones(len(centres))
     return pa.table({"alpha": weights, "gamma": gamma * ones, "rho": rho * ones, "coords": list_array(centres)})

@@ -7,17 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import attach, discarding_intermediates, job_folder, materialize
-from fleetsift.detectors.autoencoder import Autoencoder
 from fleetsift.detectors.base import SEED
-from fleetsift.detectors.ensemble import SCORE_SCHEMA, detect
-from fleetsift.detectors.network_store import NetworkStore
+from fleetsift.detectors.ensemble import SCORE_SCHEMA, Tuning, detect
+from fleetsift.detectors.model_store import ModelStore
 from fleetsift.detectors.per_timeline import fit_and_score
 from fleetsift.functions.times import EPOCH, as_utc, period_number_sql, period_start, time_literal
 from fleetsift.operators.features import NODE_FEATURES
 from fleetsift.operators.rollup import complete_timelines, join_pod_sums
 from fleetsift.operators.scaling import PERCENTILE
 from fleetsift.operators.timelines import Timelines
-from fleetsift.plans.inputs import node_network_store
+from fleetsift.plans.inputs import node_model_store
 from fleetsift.schemas import NODE
 from fleetsift.sources.stored_table import StoredTable
 from fleetsift.sources.tables import node_readings, pod_readings, read_table
@@ -36,6 +35,7 @@ def backfill_hourly_anomalies(
     batch_rows: int = 1_000_000_000,
     seed: int = SEED,
     percentile: float = PERCENTILE,
+    tuning: Tuning = Tuning(),
 ) -> DataFrame:
     """Rerun the hourly detector over all history: each node and clock hour is a timeline of its own.
 
@@ -43,7 +43,7 @@ def backfill_hourly_anomalies(
     in batches of about `batch_rows` readings. A restart skips the stored hours, except those that `redo` points into.
     """
     scores = StoredTable(spark, f"{job_folder(spark, output_dir)}/hourly_scores", _SCHEMA, _HOUR_NUMBER)
-    store = node_network_store(spark, model_dir)
+    store = node_model_store(spark, model_dir, tuning.recipes(NODE_FEATURES, seed).autoencoder)
     finished = scores.partitions - {(as_utc(moment) - EPOCH) // _HOUR for moment in redo}
     nodes, pods = (read_table(spark, data_dir, name).select("ts") for name in ("node_metrics", "pod_metrics"))
     sizes = nodes.union(pods).groupBy(scores.partition).count().collect()
@@ -53,7 +53,7 @@ def backfill_hourly_anomalies(
         with discarding_intermediates(spark):
             joined = materialize(join_pod_sums(*readings, NODE).withColumn("hour_start", period_start("ts", _HOUR)))
             saves = store.saves(initial=read_table(spark, data_dir, "saved_autoencoders"))
-            scores.replace(_detect_hours(joined, store, saves, seed, percentile), hours)
+            scores.replace(_detect_hours(joined, store, saves, seed, percentile, tuning), hours)
     return scores.read()
 
 
@@ -74,20 +74,24 @@ def _is_in(hours: Sequence[int]) -> Column:
     return F.col("ts").between(start, end) & F.expr(f"{_HOUR_NUMBER} IN ({', '.join(map(str, hours))})")
 
 
-def _detect_hours(joined: DataFrame, store: NetworkStore, saves: DataFrame, seed: int, percentile: float) -> DataFrame:
+def _detect_hours(
+    joined: DataFrame, store: ModelStore, saves: DataFrame, seed: int, percentile: float, tuning: Tuning
+) -> DataFrame:
     """Score hourly timelines. A node without a network first gets one, from its first hour with more than one row."""
     timelines = Timelines.measure(["node", "hour_start"], joined)
-    vectors = materialize(NODE_FEATURES.vectors(complete_timelines(joined, timelines), timelines, with_scaler=True))
-    networks = store.networks(saves).where(F.col("input_width") == len(NODE_FEATURES.names))
-    networks = networks.where("training_rows IS DISTINCT FROM 0")
+    filled = complete_timelines(joined, timelines)
+    vectors = materialize(tuning.vectors(NODE_FEATURES, filled, timelines, with_scaler=True))
+    networks = store.models(saves).where(F.col("input_width") == len(NODE_FEATURES.names))
+    networks = networks.where("training_rows IS DISTINCT FROM 0").drop("fitted_in")
 
     lacking = vectors.where("sample_index = 1").join(networks.select("node"), "node", "left_anti")
     first_hours = lacking.groupBy("node").agg(F.min("hour_start").alias("hour_start"))
     training = timelines.spread(vectors.join(first_hours, list(timelines.keys), "left_semi"))
-    autoencoder = Autoencoder(seed=seed)
-    trained = fit_and_score(training, timelines, [autoencoder], keep=autoencoder).models.drop("hour_start")
+    autoencoder = store.recipe.detector
+    _, models = fit_and_score(training, timelines, [autoencoder], {autoencoder: None})
+    trained = models[autoencoder].drop("hour_start")
     store.save(trained)
 
     hours = vectors.where("sample_index = 0").select(*timelines.keys)
     hourly_networks = attach(hours, networks.unionByName(trained.drop("scaler")), NODE)
-    return detect(timelines.spread(vectors), timelines, seed, percentile, hourly_networks).scores
+    return detect(timelines.spread(vectors), timelines, seed, percentile, hourly_networks, tuning).scores

@@ -1,5 +1,6 @@
 """The timelines, vectors and models that several jobs start from."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 
 from fleetsift.cluster import job_folder, materialize
 from fleetsift.detectors.ensemble import SavedModels
-from fleetsift.detectors.network_store import NetworkStore, usable_networks
+from fleetsift.detectors.model_store import ModelStore, Recipe, usable_networks
 from fleetsift.detectors.pooled import PooledModels, Pooling
-from fleetsift.operators.features import NODE_FEATURES
+from fleetsift.operators.features import NODE_FEATURES, FeatureSet
 from fleetsift.operators.rollup import combine_runs, complete_timelines, fleet_totals, join_pod_sums
 from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import CONTAINER, NODE, POD_USAGE, RUN, STEP
@@ -32,10 +33,12 @@ def node_timelines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Timel
     return complete_timelines(joined, timelines), timelines
 
 
-def node_vectors(spark: SparkSession, data_dir: str, with_scaler: bool = False) -> tuple[DataFrame, Timelines]:
+def node_vectors(
+    spark: SparkSession, data_dir: str, with_scaler: bool = False, features: FeatureSet = NODE_FEATURES
+) -> tuple[DataFrame, Timelines]:
     """Every node's standardized feature vectors."""
     filled, timelines = node_timelines(spark, data_dir)
-    return NODE_FEATURES.vectors(filled, timelines, with_scaler), timelines
+    return features.vectors(filled, timelines, with_scaler), timelines
 
 
 def container_timelines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Timelines]:
@@ -90,16 +93,16 @@ def saved_models(spark: SparkSession, data_dir: str) -> SavedModels:
     )
 
 
-def node_network_store(spark: SparkSession, model_dir: str | None) -> NetworkStore:
-    """The store of the nodes' autoencoders in a model folder."""
-    return NetworkStore(spark, f"{job_folder(spark, model_dir)}/node_autoencoder", "node string")
+def node_model_store(spark: SparkSession, model_dir: str | None, recipe: Recipe, run: str | None = None) -> ModelStore:
+    """The store of the nodes' own models of one recipe in a model folder."""
+    return ModelStore(spark, f"{job_folder(spark, model_dir)}/node", "node string", recipe, run=run)
 
 
 def pooled_models(
     spark: SparkSession, data_dir: str, model_dir: str | None, seed: int, pooling: Pooling
 ) -> PooledModels:
     """The fleet-wide models in a model folder, over the vectors of all nodes."""
-    vectors, timelines = node_vectors(spark, data_dir)
+    features = replace(NODE_FEATURES, frame_rows=pooling.frame_rows, lag_rows=pooling.lag_rows)
+    vectors, timelines = node_vectors(spark, data_dir, features=features)
     require_rows(timelines)
-    folder = f"{job_folder(spark, model_dir)}/pooled"
-    return PooledModels(vectors, timelines, NODE_FEATURES.names, folder, seed, pooling)
+    return PooledModels(vectors, timelines, features, f"{job_folder(spark, model_dir)}/pooled", seed, pooling)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetsift.cluster import MAX_GROUP_ROWS
-from fleetsift.detectors.ensemble import find_anomalies
+from fleetsift.detectors.ensemble import Tuning, find_anomalies
 from fleetsift.plans import collector_sql, detection, features, features_sql, run_files_sql, samples_sql
 from fleetsift.plans.backfill import backfill_hourly_anomalies
 from fleetsift.sources.stored_table import StoredTable
@@ -87,13 +87,24 @@ def test_node_detection_resumes_with_its_saved_networks(spark, odd_data, tmp_pat
     assert set(kept.collect()) == set(saves.collect()) and kept.count() == result.node.nunique()
 
 
+def test_networks_saved_under_another_tuning_are_neither_used_nor_replaced(spark, small_data, tmp_path):
+    untrained = frame(detection.detect_node_anomalies(spark, small_data, str(tmp_path), tuning=Tuning(epochs=0)))
+    (folder,) = tmp_path.iterdir()
+    files = set(folder.rglob("*"))
+    trained = frame(detection.detect_node_anomalies(spark, small_data, str(tmp_path)))
+    assert np.abs(trained.autoencoder - untrained.autoencoder).max() > 0.1
+    assert set(folder.rglob("*")) == files and (tmp_path / "node_autoencoder").exists()
+
+
 def test_long_fleet_timeline_is_fitted_across_tasks_and_reuses_its_network(spark, configure, small_data, tmp_path):
     first = detection.detect_fleet_anomalies(spark, small_data, str(tmp_path), str(tmp_path))
     metrics = f"SELECT ts, {', '.join(features_sql.METRICS)} FROM ({features_sql.FLEET_FEATURES})"
     first = assert_detected(first, metrics, small_data, [])
 
     configure(MAX_GROUP_ROWS, 250)
-    again = frame(detection.detect_fleet_anomalies(spark, small_data, str(tmp_path), str(tmp_path), seed=1), "ts")
+    saves = set(tmp_path.glob("fleet_autoencoder*/**/part-*"))
+    again = frame(detection.detect_fleet_anomalies(spark, small_data, str(tmp_path), str(tmp_path)), "ts")
+    assert set(tmp_path.glob("fleet_autoencoder*/**/part-*")) == saves != set()
     assert_scaled_and_flagged(again)
     assert_index_files(again, [], tmp_path / "fleet_indices")
     np.testing.assert_allclose(again.autoencoder, first.autoencoder, atol=1e-9)
@@ -124,7 +135,9 @@ def test_detection_from_files_skips_and_reports_bad_runs(spark, odd_data, tmp_pa
     skipped = StoredTable(spark, f"{tmp_path}/problem_runs").read().where("NOT ready AND run_id >= 9000")
     assert {row.run_id for row in skipped.collect()} == set(range(9004, 9009))
 
-    again = detection.detect_anomalies_from_files(spark, odd_data, str(tmp_path), str(tmp_path), seed=1)
+    saves = set(tmp_path.glob("run_autoencoder*/**/part-*"))
+    again = detection.detect_anomalies_from_files(spark, odd_data, str(tmp_path), str(tmp_path))
+    assert set(tmp_path.glob("run_autoencoder*/**/part-*")) == saves != set()
     np.testing.assert_allclose(frame(again, *keys, "ts").autoencoder, result.autoencoder, atol=1e-9)
 
 

@@ -3,10 +3,13 @@
 import numpy as np
 import pytest
 
-from fleetsift.detectors.autoencoder import Autoencoder, backpropagate, layer_widths, split_layers
+from fleetsift.detectors import network
+from fleetsift.detectors.autoencoder import Autoencoder
 from fleetsift.detectors.base import matrix
 from fleetsift.detectors.forest import IsolationForest, expected_path
-from fleetsift.detectors.svm import OneClassSvm, kernel_sums
+from fleetsift.detectors.network import Training, backpropagate, layer_widths, split_layers
+from fleetsift.detectors.svm import OneClassSvm
+from fleetsift.detectors.svm_solver import kernel_sums
 from tests import brute_force
 
 DETECTORS = [IsolationForest(), Autoencoder(), OneClassSvm()]
@@ -86,6 +89,43 @@ def test_held_out_rows_do_not_shape_the_network():
     assert not Autoencoder().fit(trained_on).equals(Autoencoder().fit(x))
 
 
+@pytest.mark.parametrize("shard_rows", [100_000, 50])
+def test_training_is_one_plain_run_of_adam_however_many_shards_there_are(monkeypatch, shard_rows):
+    def record(layers, batch, slopes):
+        batches.append(batch.astype(float))
+        backpropagate(layers, batch, slopes)
+
+    x, batches = vectors(375).round(3), []
+    monkeypatch.setattr(network, "backpropagate", record)
+    model = Autoencoder(epochs=3, shard_rows=shard_rows).fit(x)
+    assert [len(batch) for batch in batches] == [64, 64, 64, 64, 44] * 3
+    epochs = np.split(np.concatenate(batches), 3)
+    assert not np.array_equal(epochs[0], epochs[1])
+    for epoch in epochs:
+        np.testing.assert_allclose(np.sort(epoch, axis=0), np.sort(x[:300], axis=0), atol=1e-6)
+
+    weights = network.initial_weights(6, Autoencoder.seed)
+    gradient, first, second = np.zeros((3, len(weights)))
+    for step, batch in enumerate(batches, 1):
+        backpropagate(split_layers(weights, 6), batch, split_layers(gradient, 6))
+        first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
+        weights -= 0.001 * np.sqrt(1 - 0.999**step) / (1 - 0.9**step) * first / (np.sqrt(second) + 1e-7)
+    for layer, (plain, _) in zip(model["layers"][0].as_py(), split_layers(weights, 6)):
+        np.testing.assert_allclose(layer["weights"], plain, atol=1e-5)
+
+
+def test_training_can_be_put_down_after_any_shard():
+    shards = np.array_split(vectors(200).astype(np.float32), 3)
+    unbroken, state = Training(6, 1, 64, 0.001), None
+    for epoch in range(2):
+        for shard in shards:
+            resumed = Training(6, 1, 64, 0.001, state)
+            for training in (unbroken, resumed):
+                training.learn(shard, epoch)
+            state = resumed.state
+    assert np.array_equal(state, unbroken.state)
+
+
 @pytest.mark.parametrize("rows", [4, 100, 450])
 def test_svm_reaches_the_optimum(rows):
     x = vectors(rows)

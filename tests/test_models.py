@@ -1,18 +1,25 @@
 """The jobs that fit one detector, per node and pooled, within a task and across tasks."""
 
+import logging
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from fleetsift.cluster import MAX_GROUP_ROWS
+from fleetsift.detectors import relay, svm_passes
+from fleetsift.detectors.arrays import list_array
 from fleetsift.detectors.autoencoder import Autoencoder
 from fleetsift.detectors.forest import IsolationForest
 from fleetsift.detectors.per_timeline import fit_and_score, score_saved
 from fleetsift.detectors.pooled import Pooling
-from fleetsift.detectors.svm import OneClassSvm, kernel_sums
+from fleetsift.detectors.svm import OneClassSvm
+from fleetsift.detectors.svm_solver import kernel_sums
 from fleetsift.operators.features import NODE_FEATURES
+from fleetsift.operators.timelines import Timelines
 from fleetsift.plans import models, models_sql
 from fleetsift.plans.inputs import node_vectors
 from fleetsift.sources.stored_table import StoredTable
@@ -84,6 +91,53 @@ def test_the_row_limit_decides_only_where_the_work_runs(spark, configure, small_
     assert (np.abs(across.ocsvm - within.ocsvm) < 1e-3 * within.rho).all()
 
 
+def as_vectors(spark, matrices: dict[str, np.ndarray]):
+    """The vectors of some nodes, and their layout."""
+    tables = [
+        pa.table({"node": [node] * len(x), "ts": [*map(at, range(len(x)))], "sample_index": range(len(x))})
+        .append_column("features", list_array(x))
+        for node, x in matrices.items()
+    ]
+    schema = "node string, ts timestamp_ntz, sample_index bigint, features array<double>"
+    vectors = spark.createDataFrame(pa.concat_tables(tables), schema)
+    return vectors, Timelines.measure(["node"], vectors)
+
+
+def scattered(rows: int) -> np.ndarray:
+    x = np.random.default_rng(rows).standard_t(8, (rows, 5))
+    return (x - x.mean(axis=0)) / x.std(axis=0)
+
+
+@pytest.mark.parametrize(("leg_rows", "averaging_rounds"), [(1000, 0), (300, 0), (300, 2)])
+def test_networks_do_not_depend_on_where_the_legs_end(spark, configure, monkeypatch, leg_rows, averaging_rounds):
+    configure(MAX_GROUP_ROWS, 150)
+    configure(relay.LEG_ROWS, leg_rows)
+    monkeypatch.setattr(relay, "_PACK_ROWS", 30)
+    matrices = {"long": scattered(500), "shorter": scattered(200)}
+    autoencoder = Autoencoder(epochs=3, shard_rows=100, averaging_rounds=averaging_rounds)
+    networks = fit_and_score(*as_vectors(spark, matrices), [autoencoder], {autoencoder: None}).models[autoencoder]
+    found = {row["node"]: (row["training_rows"], row["layers"]) for row in networks.toArrow().to_pylist()}
+    assert found == {node: (0.8 * len(x), autoencoder.fit(x)["layers"][0].as_py()) for node, x in matrices.items()}
+
+
+@pytest.mark.parametrize("candidates", [4, 0], ids=["good_start", "start_misses_rows"])
+def test_svm_passes_shrink_and_the_check_finds_the_optimum(spark, configure, monkeypatch, caplog, candidates):
+    configure(MAX_GROUP_ROWS, 300)
+    monkeypatch.setattr(svm_passes, "_CANDIDATES_PER_WEIGHT", candidates)
+    matrices = {"long": scattered(6000), "shorter": scattered(400), "still": np.zeros((500, 5))}
+    svm = OneClassSvm(nu=0.06)
+    with caplog.at_level(logging.INFO, svm_passes.__name__):
+        result = frame(fit_and_score(*as_vectors(spark, matrices), [svm]).scores)
+    for node, x in matrices.items():
+        best = np.column_stack(svm.score(svm.fit(x), x)[:3])
+        np.testing.assert_allclose(result[result.node == node][list(svm.details)], best, rtol=1e-3)
+
+    steps, rows, _ = zip(*(record.args for record in caplog.records if record.name == svm_passes.__name__))
+    passes = rows[: steps.index("check")]
+    assert list(passes) == sorted(passes, reverse=True) and 1.5 * passes[-1] < passes[0] < len(result) / 3
+    assert steps[-1] == "check" and (candidates or steps.count("check") > 1)
+
+
 def test_a_node_first_seen_with_one_row_is_trained_once_it_has_more(spark, tmp_path):
     def run(first, end):
         add_file(tmp_path, "node_metrics", [("a", at(15 * i), np.sin(i), 4.0, 1.0, 1.0) for i in range(first, end)])
@@ -148,11 +202,14 @@ def test_scores_ignore_row_order_and_other_nodes(spark, small_data, odd_data, tm
 
 
 def fit_and_reload(job, spark, data_dir, model_dir, name):
-    """A pooled job's result and all vectors. Another seed changes nothing once the model is saved."""
+    """A pooled job's result and all vectors. A second call with the same settings uses the saved model."""
     # Many shards, whose support vectors outnumber the landmarks.
-    result = frame(job(spark, data_dir, str(model_dir), pooling=Pooling(shard_rows=2000, landmarks=512)))
-    pd.testing.assert_frame_equal(frame(job(spark, data_dir, str(model_dir), seed=1)), result)
-    assert StoredTable(spark, f"{model_dir}/pooled/{name}").read().first().feature_names == NODE_FEATURES.names
+    pooling = Pooling(shard_rows=2000, landmarks=512)
+    result, files = frame(job(spark, data_dir, str(model_dir), pooling=pooling)), set(model_dir.rglob("*"))
+    pd.testing.assert_frame_equal(frame(job(spark, data_dir, str(model_dir), pooling=pooling)), result)
+    assert set(model_dir.rglob("*")) == files
+    (folder,) = model_dir.glob(f"pooled/fleet_{name}*")
+    assert StoredTable(spark, str(folder)).read().first().feature_names == NODE_FEATURES.names
     return result, np.concatenate(list(node_matrices(data_dir).values()))
 
 
