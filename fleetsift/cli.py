@@ -10,6 +10,7 @@ from typing import get_args, get_origin
 
 from fleetsift import folders
 from fleetsift.cluster import discarding_intermediates
+from fleetsift.detectors.incidents import Incident
 from fleetsift.plans import (
     backfill,
     collector,
@@ -37,6 +38,7 @@ _READERS = {
     float: (float, "NUMBER"),
     datetime: (datetime.fromisoformat, "ISO_TIME"),
     timedelta: (lambda text: timedelta(seconds=float(text)), "SECONDS"),
+    Incident: (Incident.parse, "NAME:METRIC+METRIC:FACTOR"),
 }
 
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetsift import cli
+from fleetsift.detectors.incidents import Incident
 from fleetsift.sources.stored_table import StoredTable
 from tests.helpers import at
 from tests.stated_jobs import STATEMENTS
@@ -38,12 +39,18 @@ def test_the_detector_reads_a_folder_takes_tuning_and_says_where_it_writes(spark
     cli.main(["detect_in_csv_pair", *options, "--lag-rows=3", "--frame-rows=2", "--trees=5", "--epochs=2", "--nu=0.3"])
 
     assert f"output_dir: file:{tmp_path}/out" in capsys.readouterr().out
-    scaler = StoredTable(spark, f"{tmp_path}/models/pair_autoencoder").read().first().scaler
+    (networks,) = tmp_path.glob("models/pair_autoencoder-*")
+    scaler = StoredTable(spark, str(networks)).read().first().scaler
     means = {entry.feature: entry.mean for entry in scaler}
     wanted = ("aggregated_pod_cpu_usage", "cpu_usage_lag3", "cpu_usage_rolling_mean")
     assert [means[name] for name in wanted] == pytest.approx([2, 2.1, 4.05])
 
 
+def test_incidents_can_be_named():
+    arguments = ["planted_incident_recall", "--data-dir=metrics", "--incidents", "leak:memory_usage+cpu_usage:1.5"]
+    assert cli.build_parser().parse_args(arguments).incidents == [Incident("leak", ("memory_usage", "cpu_usage"), 1.5)]
+
+
 def test_folders_have_fixed_defaults():
     options = cli.build_parser().parse_args(["detect_node_anomalies", "--data-dir=metrics"])
     assert (options.output_dir, options.model_dir) == ("fleetsift-output", "fleetsift-models")
