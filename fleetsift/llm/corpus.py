@@ -22,6 +22,11 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations: `conv_id`, `turn`, `role`, `text`."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """A column name that the table doesn't use."""
     taken = {column.lower() for column in df.columns}
