@@ -1,6 +1,7 @@
 """NumPy building blocks for ragged data, where consecutive stretches of one flat array belong to different rows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,17 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """The consecutive rows that agree in some columns, as one table each, wherever the batches end."""
+
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        opens = np.logical_or.reduce([opens_run(values) for values in columns(batch, *keys)])
+        return (batch[first:end] for first, end in pairwise([*np.flatnonzero(opens), len(batch)]))
+
+    parts = (part for batch in batches for part in cut(batch))
+    return (pa.Table.from_batches(run) for _, run in groupby(parts, lambda part: [part[key][0] for key in keys]))
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order."""
     values = np.sort(values)
