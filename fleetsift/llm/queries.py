@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import job_folder
+from fleetsift.llm.collocations import mine_collocations
 from fleetsift.llm.corpus import read_benchmark, read_documents
 from fleetsift.llm.decontamination import remove_benchmark_passages
 from fleetsift.llm.language_model import score_documents
@@ -19,7 +20,9 @@ from fleetsift.llm.near_dedup import group_near_duplicates
 from fleetsift.llm.pii import fit_pii_model, redact_personal_data
 from fleetsift.llm.pii_candidates import KINDS
 from fleetsift.llm.pii_examples import made_up_examples
+from fleetsift.llm.postings import Bm25
 from fleetsift.llm.quality import judge_quality
+from fleetsift.llm.search import build_index, search
 from fleetsift.llm.substring_dedup import remove_repeated_words
 from fleetsift.llm.suffix_dedup import remove_repeated_bytes
 from fleetsift.llm.token_store import read_token_store, write_token_store
@@ -123,3 +126,16 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distances from its language, and whether it is kept."""
     return judge_quality(read_documents(spark, data_dir))
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each test item best, by BM25 with k1 = 0.8 and b = 0.75."""
+    index = build_index(read_documents(spark, data_dir), Bm25(k1_tenths=8, b_percent=75))
+    return search(index, read_benchmark(spark, data_dir), top=10)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases, with the counts a, l, r, n of each, its parts and all words."""
+    found = mine_collocations(read_documents(spark, data_dir), longest=4, min_count=30, contained_percent=80, top=2000)
+    counts = "count AS a", "left_count AS l", "right_count AS r", "n_words AS n"
+    return found.selectExpr("lang", "rank", "phrase", *counts, "score")

@@ -78,3 +78,56 @@ WITH RECURSIVE split AS (
 SELECT doc_id, n_shingles, min(reached) AS component_id, min(reached) = doc_id AS kept
 FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+BEST_MATCHES = r"""
+WITH texts AS (
+    SELECT doc_id AS id, false AS is_item, text FROM documents
+    UNION ALL SELECT item_id, true, max(text) FROM benchmark WHERE item_id IS NOT NULL GROUP BY item_id
+), counts AS MATERIALIZED (
+    SELECT id, is_item, term, count(*) AS tf FROM texts, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS terms (term)
+    GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT id) AS n_documents, sum(tf) AS n_terms FROM counts WHERE NOT is_item
+), postings AS (
+    SELECT id AS doc_id, term, tf, 25 + 75 * sum(tf) OVER (PARTITION BY id) * n_documents // n_terms AS norm,
+           floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight
+    FROM counts, corpus WHERE NOT is_item
+), scores AS (
+    SELECT asked.id AS item_id, doc_id,
+           sum(asked.tf * weight * (1000000000 * postings.tf // (1000 * postings.tf + 8 * norm)))::BIGINT AS score
+    FROM counts AS asked JOIN postings USING (term) WHERE is_item GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+STRONGEST_PHRASES = r"""
+WITH pieces AS MATERIALIZED (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')),
+        '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS MATERIALIZED (
+    SELECT lang, words[place:place + width - 1] AS words, count(*) AS a
+    FROM (SELECT *, unnest(range(1, len(words) - width + 2)) AS place FROM pieces, range(1, 5) AS widths (width))
+    GROUP BY 1, 2 HAVING a >= 30
+), parts AS MATERIALIZED (
+    SELECT whole.*, low, high, part.words AS part, part.a AS part_count
+    FROM counts AS whole, range(1, 5) AS lows (low), range(1, 5) AS highs (high), counts AS part
+    WHERE low <= high AND high <= len(whole.words) AND high - low + 1 < len(whole.words)
+      AND part.lang = whole.lang AND part.words = whole.words[low:high]
+), cuts AS (
+    SELECT lang, words, array_to_string(words, ' ') AS phrase, a, head.part_count AS l, rest.part_count AS r,
+           (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM parts AS head JOIN parts AS rest USING (lang, words, a)
+    WHERE head.low = 1 AND rest.low = head.high + 1 AND rest.high = len(words)
+    QUALIFY row_number() OVER (PARTITION BY lang, words ORDER BY score, head.high) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM cuts JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+ANTI JOIN (SELECT lang, part AS words FROM parts WHERE 100 * a >= 80 * part_count) USING (lang, words)
+QUALIFY rank <= 2000
+"""

@@ -22,7 +22,10 @@ STATEMENTS = {
     queries.substring_dedup: queries_sql.KEPT_WORDS,
     queries.benchmark_decontamination: queries_sql.BENCHMARK_HITS,
     queries.near_dedup: queries_sql.SIMILAR_GROUPS,
+    queries.ranked_search: queries_sql.BEST_MATCHES,
+    queries.phrase_collocations: queries_sql.STRONGEST_PHRASES,
 }
+FIRST_COLUMNS = {queries.ranked_search: "item_id", queries.phrase_collocations: "lang"}
 OTHER_JOBS = (
     queries.personal_data,
     queries.line_dedup,
@@ -54,7 +57,7 @@ def test_jobs_agree_with_their_sql(spark, medium_data, job):
 @pytest.mark.parametrize("job", [*STATEMENTS, *OTHER_JOBS])
 def test_an_empty_corpus_gives_no_rows(spark, small_data, tmp_path, job):
     result = job(spark, corpus_folder(tmp_path, small_data, []))
-    assert result.columns[0] == "doc_id" and result.collect() == []
+    assert result.columns[0] == FIRST_COLUMNS.get(job, "doc_id") and result.collect() == []
 
 
 def test_digests(spark, small_data, tmp_path):
