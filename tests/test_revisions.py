@@ -16,7 +16,7 @@ BOTH_FILLS = pytest.mark.parametrize("interpolates", [False, True], ids=["forwar
 
 
 class Deliveries:
-    """Hands batches of node readings to a job that is restarted for each, and compares its table with SQL every time."""
+    """Hands batches of node readings to a job that is restarted for each, and compares its table with SQL."""
 
     def __init__(self, spark, folder: Path, interpolates: bool, monkeypatch):
         def noting_read(table, partitions=None):
@@ -30,7 +30,7 @@ class Deliveries:
         monkeypatch.setattr(StoredTable, "read", noting_read)
 
     def deliver(self, rows: list[tuple]) -> None:
-        """Afterwards `read` and `written` hold each table's partitions, and `changed` those of the results that differ."""
+        """Afterwards `read` and `written` hold each table's partitions, and `changed` those with other results."""
         self.read, self.written, before = {}, {}, set(self.folder.glob("job/*/data/*/part=*"))
         inbox = Path(add_file(self.folder, "node_metrics", rows), "node_metrics.parquet")
         name = f"part-{len(list(inbox.iterdir())) - 1}.parquet"
