@@ -34,7 +34,7 @@ def score_documents(
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end token. Nothing is pruned: the
     model is divided between buckets of about `bucket_tokens` tokens, and each token goes to its bucket to be scored.
-    Its probability is the mean over the kept seatings. The result depends only on the rows and the arguments.
+    Its probability is the mean over the kept seatings. The result depends on the rows and the model, not on buckets.
 
     A null or empty text is the end token alone. Without any training text, every token is the unknown word and has
     probability 1. Rows without an id are left out, and rows that share one are one document.

@@ -6,7 +6,8 @@ word.
 
 Dishes depend on one another only through totals per word. Given two gamma variables per word, for the readiness of its
 restaurant to open tables and for its weight in the parent, they are independent. A sweep therefore has two parallel
-steps: the buckets reseat their bigrams, and then the words reseat the parent and draw their variables anew.
+steps: the buckets reseat their bigrams, and then the words reseat the parent and draw their variables anew. Every
+draw follows from the seed, the sweep and its own word or bigram, so the number of buckets has no effect on it.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from fleetsift.cluster import materialize
 from fleetsift.llm import mail
 from fleetsift.llm.arrays import columns, encode
 from fleetsift.llm.bigrams import BIGRAM, MENTION, Dealer
+from fleetsift.llm.draws import Draws
 from fleetsift.llm.seating import draw_tables
 
 # The number of tables of each of a bucket's bigrams.
@@ -34,6 +36,8 @@ _LISTING = pa.schema({"place": pa.int32(), "sender": pa.int32()})
 _VARIABLES = pa.schema({"word": pa.int64(), "readiness": pa.float32(), "weight": pa.float32()})
 _WORD_SEATING = pa.schema({"tables": pa.int64(), "served": pa.int64(), "parent_tables": pa.int64()})
 _TINY = np.finfo(np.float32).tiny
+# What a sweep draws.
+_SEATING, _PARENT_READINESS, _PARENT_SEATING, _READINESS, _WEIGHT, _REMAINING_WEIGHT = range(6)
 
 
 @dataclass(frozen=True)
@@ -54,6 +58,10 @@ class PitmanYor:
         if min(self.strength, self.parent_strength, self.samples) <= 0 or self.burn_in < 0:
             raise ValueError("Strengths and the number of samples must be positive, and the burn-in not negative.")
 
+    def draws(self, sweep: int, purpose: int, *words: np.ndarray) -> Draws:
+        """The sources of chance for one purpose in a sweep: one per word or bigram, or else a single one."""
+        return Draws.seeded(self.seed).fork(sweep, purpose, *words)
+
     @property
     def word_schema(self) -> pa.Schema:
         """What predictions need of a word: its count, and its part of every kept seating."""
@@ -122,8 +130,8 @@ class GibbsSampler:
             repeated, tables, place = counts > 1, counts.copy(), pd.Index(known)
             context, word = place.get_indexer(contexts[repeated]), place.get_indexer(words[repeated])
             pull = readiness[context].astype(float) * weight[word] / parent.weight
-            random = np.random.default_rng([model.seed, sweep, 0, inbox.bucket])
-            tables[repeated] = drawn = draw_tables(counts[repeated], pull, model.discount, random)
+            draws = model.draws(sweep, _SEATING, contexts[repeated], words[repeated])
+            tables[repeated] = drawn = draw_tables(counts[repeated], pull, model.discount, draws)
             yield mail.keep("tables", inbox.bucket, pa.record_batch([tables], schema=TABLES))
             totals = [known, *(np.bincount(side, drawn, len(known)) for side in (word, context))]
             yield mail.send("totals", route.pack(totals, route.bucket_of(known)))
@@ -134,9 +142,8 @@ class GibbsSampler:
     def _reseat_parent(self, totals: DataFrame, parent_tables: float, sweep: int) -> tuple[DataFrame, Parent]:
         """Every shard keeps its words' new `seating`, and sends their new `variables` to the buckets."""
         model, base, route = self._model, self._base_weight(parent_tables), self._dealer.to_buckets(_VARIABLES)
-        random = np.random.default_rng([model.seed, sweep, 1])
-        readiness = model.parent_discount * random.gamma(model.parent_strength / model.parent_discount + parent_tables)
-        pull = readiness / (self.distinct_tokens + 1)
+        shape = model.parent_strength / model.parent_discount + parent_tables
+        pull = model.parent_discount * model.draws(sweep, _PARENT_READINESS).gamma(shape) / (self.distinct_tokens + 1)
 
         def reseat_shard(inbox: mail.Inbox) -> Iterator[pa.RecordBatch]:
             words, served, tables, counts = columns(inbox.open("words", _REPEATED_WORD), *_REPEATED_WORD.names)
@@ -146,10 +153,10 @@ class GibbsSampler:
                 served, tables = np.add((served, tables), [_sums(place, amount, len(words)) for amount in amounts])
             else:
                 served = tables = counts
-            random = np.random.default_rng([model.seed, sweep, 2, inbox.bucket])
-            in_parent = draw_tables(served, np.full(len(words), pull), model.parent_discount, random)
-            readiness = model.discount * random.gamma(model.strength / model.discount + tables)
-            weight = random.gamma(served - model.parent_discount * in_parent + base)
+            draws = {purpose: model.draws(sweep, purpose, words) for purpose in (_PARENT_SEATING, _READINESS, _WEIGHT)}
+            in_parent = draw_tables(served, np.full(len(words), pull), model.parent_discount, draws[_PARENT_SEATING])
+            readiness = model.discount * draws[_READINESS].gamma(model.strength / model.discount + tables)
+            weight = draws[_WEIGHT].gamma(served - model.parent_discount * in_parent + base)
 
             seating = pa.record_batch([tables, served, in_parent], schema=_WORD_SEATING)
             yield mail.keep("seating", inbox.bucket, seating, [served.sum(), in_parent.sum(), weight.sum()])
@@ -160,7 +167,8 @@ class GibbsSampler:
         totals = self._dealer.to_shards(_TOTALS).deliver(totals)
         shards = materialize(mail.per_bucket(reseat_shard, words=self._words, listings=self._listings, totals=totals))
         served, tables, weight = mail.total_figures(shards, "seating", 3)
-        weight += random.gamma(self._seen_once * (1 - model.parent_discount + base) + base)
+        remaining = self._seen_once * (1 - model.parent_discount + base) + base
+        weight += model.draws(sweep, _REMAINING_WEIGHT).gamma(remaining).item()
         tables += self._seen_once
         return shards, Parent(served + self._seen_once, tables, self._base_weight(tables), weight)
 

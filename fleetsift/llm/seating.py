@@ -2,70 +2,98 @@
 
 Predictions depend on a seating only through the number of tables that serve each dish. So all customers of a dish are
 reseated in one draw: given everything else, c customers take t tables with a probability proportional to
-S(c, t) * pull ** t, where S is the generalised Stirling number that sums over their arrangements (Teh, 2006), and
-`pull` is the weight of opening a table.
+S(c, t) * pull ** t, where S is the generalised Stirling number and `pull` is the weight of opening a table.
 """
 
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 
 from fleetsift.llm.arrays import opens_run
+from fleetsift.llm.draws import Draws
+from fleetsift.llm.stirling import log_stirling, log_stirling_at
 
 _TABULATED_CUSTOMERS = 256
-_BISECTIONS = 50
+_BISECTIONS = 40
 _NUDGE = 0.01
 
 
-def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """Draw the number of tables of every dish. Beyond 256 customers, S is taken from its saddle point."""
-    tables = np.minimum(customers, 1)
+def draw_tables(customers: np.ndarray, pull: np.ndarray, discount: float, draws: Draws) -> np.ndarray:
+    """Draw the number of tables of every dish from its exact distribution, each by its own source of chance.
+
+    For few customers it is quickest to list all probabilities. For many, rejection needs only a handful of them.
+    """
+    tables, chances = np.minimum(customers, 1), draws.uniform()
     few = np.flatnonzero((customers > 1) & (customers <= _TABULATED_CUSTOMERS))
     few = few[np.argsort(customers[few].astype(np.uint16), kind="stable")]
     stirling = log_stirling(int(customers[few].max(initial=1)), discount)
     for first, end in pairwise([*np.flatnonzero(opens_run(customers[few])), len(few)]):
-        dishes, count = few[first:end], customers[few[first]]
-        log_weights = stirling[count, 1 : count + 1, None] + np.arange(count)[:, None] * np.log(pull[dishes])
+        dishes, seated = few[first:end], customers[few[first]]
+        log_weights = stirling[seated, 1 : seated + 1, None] + np.arange(seated)[:, None] * np.log(pull[dishes])
         cumulative = np.exp(log_weights - log_weights.max(axis=0)).cumsum(axis=0)
-        tables[dishes] += (cumulative < random.random(len(dishes)) * cumulative[-1]).sum(axis=0)
+        tables[dishes] += (cumulative < chances[dishes] * cumulative[-1]).sum(axis=0)
 
-    many = np.flatnonzero(customers > _TABULATED_CUSTOMERS)
-    tables[many] = _draw_for_crowds(customers[many], pull[many], discount, random)
+    if len(many := np.flatnonzero(customers > _TABULATED_CUSTOMERS)):
+        tables[many] = _draw_by_rejection(customers[many], pull[many], discount, draws[many])
     return tables
 
 
-def log_stirling(customers: int, discount: float) -> np.ndarray:
-    """log S(c, t) for all c and t up to `customers`. The next customer either opens a table or joins one."""
-    table = np.full((customers + 1, customers + 1), -np.inf)
-    table[0, 0] = 0
-    for seated in range(customers):
-        table[seated + 1, 1:] = table[seated, :-1]
-        taken = np.arange(1, seated + 1)
-        joining = table[seated, taken] + np.log(seated - discount * taken)
-        table[seated + 1, taken] = np.logaddexp(table[seated + 1, taken], joining)
-    return table
+def _draw_by_rejection(customers: np.ndarray, pull: np.ndarray, discount: float, draws: Draws) -> np.ndarray:
+    """Adaptive rejection (Gilks and Wild, 1992). The log weights are concave in t, so two tangents cover them all."""
+
+    def tangent(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """The place, height and slope of the line through the log weights of so many tables and of one more."""
+        tables = np.clip(np.floor(tables), 1, customers[dishes] - 1)
+        (height, slope), log_pull = log_stirling_at(customers[dishes], tables, discount), np.log(pull[dishes])
+        return np.stack((tables, height + tables * log_pull, slope + log_pull))
+
+    drawn, pending = np.zeros_like(customers), np.arange(len(customers))
+    mean, nudged = (_likeliest_tables(customers, pull * np.exp(step), discount) for step in (0, _NUDGE))
+    spread = np.sqrt(np.maximum((nudged - mean) / _NUDGE, 1))
+    lower, upper = np.hsplit(tangent(np.tile(pending, 2), np.append(mean - spread, mean + spread)), 2)
+    for attempt in count():
+        side, place, bar = (draws[pending].fork(attempt, part).uniform() for part in range(3))
+        drawn[pending], ceiling, mass = _propose(lower, upper, customers[pending], side, place)
+        found = tangent(pending, drawn[pending])
+        is_rejected = np.log(bar) > _height(found, drawn[pending]) - ceiling
+        if not is_rejected.any():
+            return drawn
+        kept = np.where(found[2] > 0, upper, lower)
+        rivals = np.where(found[0] < kept[0], (found, kept), (kept, found))
+        is_tighter = _propose(*rivals, customers[pending], side, place)[2] < mass
+        pending, (lower, upper) = pending[is_rejected], np.where(is_tighter, rivals, (lower, upper))[..., is_rejected]
+
+
+def _height(line: np.ndarray, tables: np.ndarray | float) -> np.ndarray:
+    return line[1] + line[2] * (tables - line[0])
 
 
-def _draw_for_crowds(
-    customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator
-) -> np.ndarray:
-    """A binomial draw around the saddle point, stretched to the variance, which is the mean's slope in log pull."""
-    share, nudged = (_tables_per_customer(customers / pull / np.exp(step), discount) for step in (0, _NUDGE))
-    stretch = np.sqrt(np.maximum(nudged - share, 0) / _NUDGE / np.maximum(share * (1 - share), 1e-300))
-    mean = (customers - 1) * share
-    further = mean + (random.binomial(customers - 1, share) - mean) * stretch
-    return np.clip(np.floor(1 + further + random.random(len(customers))), 1, customers)
+def _propose(
+    lower: np.ndarray, upper: np.ndarray, customers: np.ndarray, side: np.ndarray, place: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A draw from under two tangents, their height there, and the log of their mass. Each gives a geometric series."""
+    crossing = lower[0] + (_height(upper, lower[0]) - lower[1]) / np.maximum(lower[2] - upper[2], 1e-200)
+    split, proposals, heights, masses = np.floor(np.clip(crossing, lower[0], upper[0])), [], [], []
+    for line, first, last in ((lower, 1, split), (upper, split + 1, customers)):
+        rises, decay = line[2] > 0, np.maximum(np.abs(line[2]), 1e-200)
+        summit, covered = np.where(rises, last, first), np.expm1(-decay * (last - first + 1))
+        descent = np.minimum(np.floor(-np.log1p(place * covered) / decay), last - first)
+        proposals.append(summit + np.where(rises, -descent, descent))
+        heights.append(_height(line, proposals[-1]))
+        masses.append(_height(line, summit) + np.log(covered / np.expm1(-decay)))
+    is_lower = np.log(side) < masses[0] - np.logaddexp(*masses)
+    return np.where(is_lower, *proposals), np.where(is_lower, *heights), np.logaddexp(*masses)
 
 
-def _tables_per_customer(customers_per_pull: np.ndarray, discount: float) -> np.ndarray:
-    """The most likely share of tables among many customers.
+def _likeliest_tables(customers: np.ndarray, pull: np.ndarray, discount: float) -> np.ndarray:
+    """About where the weights peak. It places the first tangents, and so affects only how many proposals fail.
 
     With z between 0 and 1 such that z * (1 - z) ** (discount - 1) is the number of customers per unit of pull, there
     are (1 - (1 - z) ** discount) / discount tables per unit. The bisection runs on the logit of z.
     """
-    low, high = np.full(len(customers_per_pull), -100.0), np.full(len(customers_per_pull), 10_000.0)
+    low, high = np.full(len(customers), -100.0), np.full(len(customers), 10_000.0)
     for _ in range(_BISECTIONS):
         logit = (low + high) / 2
-        too_high = logit - discount * np.logaddexp(0, logit) > np.log(customers_per_pull)
+        too_high = logit - discount * np.logaddexp(0, logit) > np.log(customers / pull)
         low, high = np.where(too_high, low, logit), np.where(too_high, logit, high)
-    return np.minimum(-np.expm1(-discount * np.logaddexp(0, high)) / discount / customers_per_pull, 1)
+    return -np.expm1(-discount * np.logaddexp(0, high)) / discount * pull

@@ -1,7 +1,8 @@
 """The sampler against a restaurant that reseats one customer at a time, and the scores against plain counting."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -9,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetsift.llm import bigrams, parcels
+from fleetsift.llm.draws import Draws
 from fleetsift.llm.language_model import score_documents
 from fleetsift.llm.pitman_yor import PitmanYor
-from fleetsift.llm.seating import draw_tables, log_stirling
-from tests.llm.corpora import by_id, overlapping_texts, table, untidy
+from fleetsift.llm.seating import draw_tables
+from fleetsift.llm.stirling import log_stirling, log_stirling_at
+from tests.llm.corpora import by_id, overlapping_texts, prose, table, untidy
 
 QUICK = PitmanYor(burn_in=0, samples=2)
 
@@ -21,6 +24,68 @@ def tokens_of(text):
     return [*(text or "").encode().lower().split(), None]
 
 
+def sources(count):
+    return Draws.seeded(9).fork(np.arange(count))
+
+
+class PlainRestaurant:
+    """Keeps the size of every table, and seats and unseats one customer at a time."""
+
+    def __init__(self, discount, strength, parent, random, dishes=None):
+        self.discount, self.strength, self.parent, self.random, self.dishes = discount, strength, parent, random, dishes
+        self.sizes, self.customers, self.tables = defaultdict(list), 0, 0
+
+    def weights(self, dish):
+        base = self.parent.chance(dish) if self.parent else 1 / self.dishes
+        opening = (self.strength + self.discount * self.tables) * base
+        return [*(size - self.discount for size in self.sizes[dish]), opening]
+
+    def chance(self, dish):
+        return sum(self.weights(dish)) / (self.strength + self.customers)
+
+    def move(self, dish, step):
+        """Add a customer if the step is 1, or take one away if it is -1."""
+        sizes = [*self.sizes[dish], 0]
+        sizes[self.random.choices(range(len(sizes)), self.weights(dish) if step > 0 else sizes)[0]] += step
+        opened = np.count_nonzero(sizes) - len(self.sizes[dish])
+        self.sizes[dish] = [size for size in sizes if size]
+        self.customers, self.tables = self.customers + step, self.tables + opened
+        if opened and self.parent:
+            self.parent.move(dish, step)
+
+
+def plain_scores(texts, training, model, sweeps=40):
+    bigrams = {doc_id: [*pairwise([None, *tokens_of(text)])] for doc_id, text in texts.items()}
+    seated, random, chances = [pair for doc_id in training for pair in bigrams[doc_id]], Random(0), Counter()
+    dishes = len({word for _, word in seated}) + 1
+    parent = PlainRestaurant(model.parent_discount, model.parent_strength, None, random, dishes)
+    contexts = defaultdict(lambda: PlainRestaurant(model.discount, model.strength, parent, random))
+    for sweep in range(2 * sweeps):
+        for context, word in seated:
+            for step in (-1, 1) if sweep else (1,):
+                contexts[context].move(word, step)
+        if sweep >= sweeps:
+            chances.update({(c, w): contexts[c].chance(w) / sweeps for own in bigrams.values() for c, w in own})
+    return {doc_id: sum(math.log10(chances[pair]) for pair in own) for doc_id, own in bigrams.items()}
+
+
+def test_scores_are_those_of_a_sequential_sampler_and_do_not_depend_on_the_buckets(spark):
+    random, model = Random(2), PitmanYor(burn_in=3, samples=4)
+    texts = {doc_id: prose(random, 150, 60) + " stock phrase" * 15 for doc_id in range(30)}
+    runs = (score_documents(table(spark, texts), F.col("doc_id") < 24, model, size) for size in (1 << 20, 700))
+    whole, divided = ({doc_id: score for doc_id, (score,) in by_id(run, "score").items()} for run in runs)
+    assert whole == divided
+    plain = plain_scores(texts, range(24), model)
+    assert whole == pytest.approx(plain, rel=0.01)
+    assert sum(whole.values()) == pytest.approx(sum(plain.values()), rel=0.003)
+
+
+@pytest.mark.parametrize("shape", [0.3, 1, 40])
+def test_gamma_draws_have_the_right_moments(shape):
+    drawn = sources(200_000).gamma(shape)
+    assert [drawn.mean(), drawn.var()] == pytest.approx([shape, shape], rel=0.03)
+
+
 def test_block_draws_agree_with_reseating_single_customers():
     random, tables, seen = Random(9), [6], Counter()
     for _ in range(40_000):
@@ -28,19 +93,33 @@ def test_block_draws_agree_with_reseating_single_customers():
         tables = [size for size in tables if size] + [0]
         tables[random.choices(range(len(tables)), [size - 0.6 if size else 1.5 for size in tables])[0]] += 1
         seen[np.count_nonzero(tables)] += 1
-    drawn = draw_tables(np.full(40_000, 6), np.full(40_000, 1.5), 0.6, np.random.default_rng(9))
+    drawn = draw_tables(np.full(40_000, 6), np.full(40_000, 1.5), 0.6, sources(40_000))
     assert np.bincount(drawn)[1:] == pytest.approx([seen[count] for count in range(1, 7)], abs=800)
 
 
-@pytest.mark.parametrize("pull", [0.5, 30, 400, 20_000])
+@pytest.mark.parametrize("discount", [0.02, 0.3, 0.7, 0.85, 0.99])
+@pytest.mark.parametrize("customers", [257, 1500])
+def test_integrated_stirling_numbers_are_those_of_the_recurrence(customers, discount):
+    exact = log_stirling(customers, discount)[customers, 1:]
+    found = log_stirling_at(np.full(customers - 1, customers), np.arange(1, customers), discount)
+    np.testing.assert_allclose(found, [exact[:-1], np.diff(exact)], rtol=0, atol=1e-8)
+
+
+@pytest.mark.parametrize("customers", [10**5, 10**9])
+def test_stirling_numbers_of_great_counts_follow_the_closed_form_for_a_discount_of_one_half(customers):
+    tables = np.unique(np.geomspace(1, customers - 1, 300).astype(np.int64))
+    _, steps = log_stirling_at(np.full(len(tables), customers), tables, 0.5)
+    ratios = 4 * (customers - tables) / tables / (2 * customers - tables - 1)
+    np.testing.assert_allclose(steps, np.log(ratios), atol=1e-5)
+
+
+@pytest.mark.parametrize("pull", [1e-6, 0.5, 30, 130, 400, 20_000, 1e9])
 def test_draws_for_many_customers_follow_the_exact_distribution(pull):
-    tables = np.arange(1, 401)
-    log_weights = log_stirling(400, 0.85)[400, 1:] + tables * math.log(pull)
+    log_weights = log_stirling(400, 0.85)[400, 1:] + np.arange(1, 401) * math.log(pull)
     exact = np.exp(log_weights - np.logaddexp.reduce(log_weights))
-    mean, spread = exact @ tables, math.sqrt(exact @ tables**2 - (exact @ tables) ** 2)
-    drawn = draw_tables(np.full(4000, 400), np.full(4000, pull), 0.85, np.random.default_rng(9))
-    assert drawn.mean() == pytest.approx(mean, abs=0.2 * spread)
-    assert drawn.std() == pytest.approx(spread, rel=0.1)
+    drawn = draw_tables(np.full(8000, 400), np.full(8000, pull), 0.85, sources(8000))
+    # Chance alone exceeds this distance between the cumulative distributions once in a thousand times.
+    assert np.abs((np.bincount(drawn, minlength=401)[1:] / 8000 - exact).cumsum()).max() < 1.95 / math.sqrt(8000)
 
 
 @pytest.mark.parametrize("bucket_tokens", [1 << 20, 300])
