@@ -5,15 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import attach, discarding_intermediates, materialize
+from fleetsift.cluster import attach, discarding_intermediates, join_stored, materialize
 from fleetsift.llm import text_statistics as statistics
 from fleetsift.llm.corpus import unique_texts
 from fleetsift.llm.expressions import total
 
 _NO_LANGUAGE = ""
 _CLASS = {name: number for number, name in enumerate(statistics.CHARACTER_CLASSES)}
-# A longer text counts more towards a reference, up to this many words.
-_FULL_WEIGHT_WORDS = 1000
 _SHARE_DIGITS = 4
 # Chance alone puts n items over k bins about k / (8 n ln 2) bits from their source. This is three times that.
 _NOISE_BITS = 0.54
@@ -33,17 +31,29 @@ class QualityRules:
     longest_common_word: int = 5
     # One phone number can fill much of a shorter text, so its characters must be odd without the digits too.
     min_words_to_compare: int = 30
-    # A language with fewer distinct texts has no reference.
+    # A language with fewer families of texts has no reference.
     min_reference_texts: int = 10
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """What is usual in a corpus: per `lang` its `common` words, `usual_characters` and `usual_words`.
+
+    Fit them to texts that you trust and pass them to `judge_quality`, and no flood in another corpus can shift them.
+    """
+    with discarding_intermediates(docs.sparkSession):
+        return materialize(_describe(docs, rules, None)[1], outlive_block=True)
+
+
+def judge_quality(
+    docs: DataFrame, rules: QualityRules = QualityRules(), references: DataFrame | None = None
+) -> DataFrame:
     """Judge every document by its length, its repetitions, and its distance from the references of its `lang`.
 
-    There are two histograms: of character classes, and of the short words that most texts of the language use. Those
-    words, and the median share per bin that is the reference, come from all distinct texts that are neither too short
-    nor too repetitive, so mass copies count once. The distance allowed grows for short texts, as they are noisy.
-    Below `min_words_to_compare`, characters reject a text only if they lie too far both with and without its digits.
+    There are two histograms: of character classes, and of the short words that most texts of the language use. Unless
+    `references` are given, those words and the median share per bin come from all texts that are neither too short nor
+    too repetitive. Texts with the same min-hash are a family with one vote, so neither mass copies, near copies nor
+    long texts outweigh the others. The distance allowed grows for short texts, as they are noisy. Below
+    `min_words_to_compare`, characters reject a text only if they lie too far both with and without its digits.
 
     A document whose language is null, or too rare for a reference, has its characters compared with those of all
     languages together, and its words with nothing. A null text has no words and fails. Rows without an id are left
@@ -52,13 +62,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     Returns per document `doc_id`, `n_words`, `word_chars`, `n_symbols`, `n_dup_lines`, `n_repeat_words`, `base_failed`
     (too short or too repetitive), `kept`, `character_distance` and `word_distance`.
     """
-    texts = unique_texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit(_NO_LANGUAGE)).alias("lang"))
-    with discarding_intermediates(docs.sparkSession):
-        counted = materialize(_profiles(texts, rules))
-        profiles = materialize(_with_word_histograms(counted, rules), outlive_block=True)
-
-    usable = profiles.where("not base_failed").select("lang", "text_hash", "n_words", "characters", "words").distinct()
-    references = _references(usable, rules)
+    profiles, references = _describe(docs, rules, references)
     overall = references.where(F.col("lang") == _NO_LANGUAGE).select("usual_characters").first()
     usual_characters = F.coalesce("usual_characters", F.lit(overall and overall[0]).cast("array<double>"))
     measured = attach(profiles, references.where(F.col("lang") != _NO_LANGUAGE), ["lang"], "left").withColumns(
@@ -89,11 +93,30 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     )
 
 
+def _describe(docs: DataFrame, rules: QualityRules, references: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The counts and both histograms of every text, and the references: those given, or else those of these texts."""
+    texts = unique_texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit(_NO_LANGUAGE)).alias("lang"))
+    with discarding_intermediates(docs.sparkSession):
+        counted = materialize(_profiles(texts, rules))
+        common = _common_words(counted, rules) if references is None else references.select("lang", "common")
+        common = materialize(common, outlive_block=True)
+        profiles = materialize(_with_word_histograms(counted, common), outlive_block=True)
+    if references is None:
+        medians = _medians(_one_per_family(profiles, F.col("characters"), F.col("words")), rules)
+        references = materialize(medians.join(common, "lang", "left"))
+    return profiles, references
+
+
+def _one_per_family(profiles: DataFrame, *columns: Column) -> DataFrame:
+    """`lang` and some columns of a random usable text of each family. A large family shrinks before the shuffle."""
+    voters = profiles.where("not base_failed").groupBy("lang", "family")
+    return voters.agg(F.min_by(F.struct(*columns), "text_hash").alias("vote")).select("lang", "vote.*")
+
+
 def _common_words(profiles: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per language, the short words of lower-case letters that the most distinct usable texts have, as `common`."""
-    usable = profiles.where(~F.col("base_failed") & (F.col("lang") != _NO_LANGUAGE))
+    """Per language, the short words of lower-case letters that the most families of texts have, as `common`."""
     vocabulary = F.array_join(F.array_distinct(F.split("short_words", " ")), " ").alias("vocabulary")
-    texts = usable.select("lang", "text_hash", vocabulary).distinct()
+    texts = _one_per_family(profiles.where(F.col("lang") != _NO_LANGUAGE), vocabulary)
     counts = texts.select("lang", F.explode(F.split("vocabulary", " ")).alias("word")).groupBy("lang", "word").count()
     # Written as one condition on the counts, so that it is tested once per distinct word.
     is_plain = F.when(F.col("count") > 1, F.col("word").rlike(rf"\A{statistics.CHARACTER_CLASSES['lower']}++\z"))
@@ -104,15 +127,17 @@ def _common_words(profiles: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     """The counts, the character histogram and the short words of every text, in one pass."""
-    text, words = F.col("text"), F.col("word_list")
+    text, words, hashes = F.col("text"), F.col("word_list"), F.col("hashes")
     short_words = F.filter(words, lambda word: F.length(word) <= rules.longest_common_word)
-    counted = texts.withColumn("word_list", statistics.words_of(text)).select(
+    split = texts.withColumn("word_list", statistics.words_of(text))
+    counted = split.withColumn("hashes", statistics.window_hashes(words, rules.repeat_window)).select(
         "doc_id",
         "lang",
         F.xxhash64(text).alias("text_hash"),
+        statistics.family_of(words, hashes, rules.repeat_window).alias("family"),
         F.size(words).cast("long").alias("n_words"),
         statistics.duplicate_lines(text).cast("long").alias("n_dup_lines"),
-        statistics.repeated_words(words, rules.repeat_window).alias("n_repeat_words"),
+        statistics.repeated_words(words, hashes, rules.repeat_window).alias("n_repeat_words"),
         statistics.character_histogram(text).alias("characters"),
         F.array_join(short_words, " ").alias("short_words"),
     )
@@ -120,14 +145,14 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     return counted.withColumn("base_failed", (F.col("n_words") < rules.min_words) | is_repetitive)
 
 
-def _with_word_histograms(profiles: DataFrame, rules: QualityRules) -> DataFrame:
+def _with_word_histograms(profiles: DataFrame, common: DataFrame) -> DataFrame:
     """Replace the short words of every text by `words`, its histogram of the common words of its language."""
     histogram = statistics.word_histogram(F.split("short_words", " "), F.col("common"), F.col("n_words").cast("int"))
-    with_common = attach(profiles, _common_words(profiles, rules), ["lang"], "left")
+    with_common = join_stored(profiles, common, ["lang"], "left")
     return with_common.withColumn("words", F.when(F.col("common").isNotNull(), histogram)).drop("short_words", "common")
 
 
-def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
+def _medians(profiles: DataFrame, rules: QualityRules) -> DataFrame:
     """`usual_characters` and `usual_words` per language, and the former for all texts under the empty language.
 
     Shares are rounded, so the exact median needs only a bounded table of counts, which tasks merge.
@@ -138,10 +163,9 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
 
     own = F.nullif("lang", F.lit(_NO_LANGUAGE))
     histograms = histogram("characters", own), histogram("words", own), histogram("characters", F.lit(_NO_LANGUAGE))
-    weight = F.least("n_words", F.lit(_FULL_WEIGHT_WORDS)).alias("weight")
-    listed = profiles.select(weight, F.inline(F.array(*histograms))).where("lang is not null")
+    listed = profiles.select(F.inline(F.array(*histograms))).where("lang is not null")
     bins = listed.withColumn("whole", total(F.col("counts"))).select("*", F.posexplode("counts").alias("bin", "n"))
-    median = F.percentile(F.round(F.try_divide("n", "whole"), _SHARE_DIGITS), 0.5, F.col("weight")).alias("share")
+    median = F.percentile(F.round(F.try_divide("n", "whole"), _SHARE_DIGITS), 0.5).alias("share")
     medians = bins.groupBy("lang", "kind", "bin").agg(median, F.count("*").alias("texts"))
     by_language = medians.where(F.col("texts") >= rules.min_reference_texts).groupBy("lang")
 
@@ -149,7 +173,7 @@ def _references(profiles: DataFrame, rules: QualityRules) -> DataFrame:
         shares = F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("bin", "share"))))["share"]
         return F.when(F.size(shares) > 0, shares).alias(kind)
 
-    return materialize(by_language.agg(reference("usual_characters"), reference("usual_words")))
+    return by_language.agg(reference("usual_characters"), reference("usual_words"))
 
 
 def _without_digits(characters: Column) -> Column:

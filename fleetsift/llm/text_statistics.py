@@ -71,10 +71,10 @@ def duplicate_lines(text: Column) -> Column:
     return let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def repeated_words(words: Column, width: int) -> Column:
+def repeated_words(words: Column, hashes: Column, width: int) -> Column:
     """The number of words that lie in a window of `width` words that the text has twice or more.
 
-    Hashes rule out most windows cheaply, and the remaining ones are compared by their words.
+    Their `window_hashes` rule out most windows cheaply, and the remaining ones are compared by their words.
     """
 
     def suspects(hashes: Column) -> Column:
@@ -90,11 +90,17 @@ def repeated_words(words: Column, width: int) -> Column:
     def covered(starts: Column) -> Column:
         return total(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(width))))
 
-    spelled = F.transform(let(_window_hashes(words, width), suspects), spelled_out)
+    spelled = F.transform(let(hashes, suspects), spelled_out)
     return let(F.sort_array(_with_twins(spelled, lambda entry: entry["words"])["start"]), covered)
 
 
-def _window_hashes(words: Column, width: int) -> Column:
+def family_of(words: Column, hashes: Column, width: int) -> Column:
+    """A number that two texts share as likely as they are similar. It names their window with the least hash."""
+    least = F.greatest(F.array_position(hashes, F.array_min(hashes)), F.lit(1)).cast("int")
+    return F.xxhash64(F.slice(words, least, width))
+
+
+def window_hashes(words: Column, width: int) -> Column:
     """A 32-bit hash of every window, made from those of two shorter windows that cover it."""
     if width == 1:
         return F.transform(words, lambda word: F.hash(word))
@@ -104,7 +110,7 @@ def _window_hashes(words: Column, width: int) -> Column:
         sides = (F.slice(hashes, first, F.greatest(F.size(hashes) - step, F.lit(0))) for first in (1, 1 + step))
         return F.zip_with(*sides, lambda left, right: F.shiftleft(left, width).bitwiseXOR(right))
 
-    return let(_window_hashes(words, width - step), combine)
+    return let(window_hashes(words, width - step), combine)
 
 
 def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:

@@ -2,18 +2,24 @@
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from itertools import product
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fleetsift.llm.corpus import read_documents
-from fleetsift.llm.quality import judge_quality
+from fleetsift.llm.quality import fit_references, judge_quality
+from fleetsift.llm.stages import drop_low_quality
 from fleetsift.llm.text_statistics import character_histogram, jensen_shannon_distance, word_histogram
 from tests.llm.corpora import by_id, overlapping_texts, prose, table, untidy
 
+# Pages of these words are spam that is made up for the tests.
+KEYWORDS = ["".join(letters) for letters in product("zq", "aeiou", "xjvk")]
+
 
 def counts_of(text):
     words = re.findall(r"\S+", text, re.ASCII)
@@ -73,12 +79,11 @@ def test_pages_of_keywords_do_not_choose_the_common_words(spark, medium_data, fl
     docs = read_documents(spark, medium_data).select("doc_id", "text", "lang")
     good = docs.join(spark.read.parquet(f"{medium_data}/labels.parquet").where("quality = 1"), "doc_id")
     german = good.where("lang = 'de'").orderBy(F.length("text").desc()).first().text
-    # The keyword pages are made up for the test. 500 of them are a third of the rows.
-    keywords = ["".join(letters) for letters in product("zq", "aeiou", "xjvk")]
+    # 500 pages are a third of the rows.
     pages = {
-        "copies": [" ".join(Random(0).choices(keywords, k=800))] * 500,
-        "repetitive": [" ".join([*keywords * 20, str(number)]) for number in range(1000)],
-        "one long page": [" ".join(Random(0).choices(keywords, k=200_000))],
+        "copies": [" ".join(Random(0).choices(KEYWORDS, k=800))] * 500,
+        "repetitive": [" ".join([*KEYWORDS * 20, str(number)]) for number in range(1000)],
+        "one long page": [" ".join(Random(0).choices(KEYWORDS, k=200_000))],
     }[flood]
     added = table(spark, {-1 - n: text for n, text in enumerate([german, *pages])}, lang=["en"] * (len(pages) + 1))
     verdicts = by_id(judge_quality(docs.union(added.select(*docs.columns))), "kept", "base_failed")
@@ -86,6 +91,58 @@ def test_pages_of_keywords_do_not_choose_the_common_words(spark, medium_data, fl
     assert verdicts[-2] == (False, flood == "repetitive")
 
 
+def test_a_third_of_the_rows_as_numbered_copies_of_one_page_neither_pass_nor_oust_clean_texts(spark, medium_data):
+    docs = read_documents(spark, medium_data).select("doc_id", "text", "lang")
+    good = docs.join(spark.read.parquet(f"{medium_data}/labels.parquet").where("quality = 1"), "doc_id")
+    page, clean = " ".join(Random(0).choices(KEYWORDS, k=800)), by_id(good.where("lang = 'en'")).keys()
+    spam = table(spark, {-1 - n: f"{page} {n}" for n in range(500)}, lang=["en"] * 500).select(*docs.columns)
+    left = by_id(drop_low_quality(spark, docs.union(spam), medium_data)).keys()
+    assert min(left) >= 0 and len(clean & left) >= 0.95 * len(clean)
+
+
+def character_class(character):
+    category = unicodedata.category(character)
+    is_lower, is_space = category in ("Ll", "Lo", "Lm") or category[0] == "M", character in " \t\n\v\f\r"
+    marks = character in "#*$%&|<>", character in "!?", category[0] == "P"
+    return [is_lower, is_space, category[0] == "L", *marks, category[0] == "N", True].index(True)
+
+
+def is_too_far(counts, usual, limit):
+    p, q = counts / counts.sum(), np.array(usual) / sum(usual)
+    divergence = sum(a * math.log2(2 * a / (a + b)) for a, b in [*zip(p, q), *zip(q, p)] if a) / 2
+    return divergence > limit**2 + 0.54 * len(counts) / counts.sum()
+
+
+def test_references_and_verdicts_agree_with_plain_python(spark, small_data, medium_data):
+    def histograms(text, common):
+        words = Counter(re.findall(r"\S+", text, re.ASCII))
+        counts = [words[word] for word in common]
+        return np.bincount([*map(character_class, text)], minlength=8), np.array([words.total() - sum(counts), *counts])
+
+    # Texts that share no window with an earlier one are a family each.
+    trusted, seen = [], set()
+    for row in read_documents(spark, small_data).where("lang = 'en'").collect():
+        windows = set(zip(*(row.text.split()[start:] for start in range(5))))
+        trusted += [row.text] if seen.isdisjoint(windows) and not counts_of(row.text)[-1] else []
+        seen |= windows
+    holders = Counter(w for text in trusted for w in set(text.split()) if len(w) <= 5 and w.isalpha() and w.islower())
+    common = sorted(holders, key=lambda word: (-holders[word], word))[:20]
+    both = zip(*(histograms(text, common) for text in trusted))
+    usual = [np.median([counts / counts.sum() for counts in kind], axis=0) for kind in both]
+    references = fit_references(table(spark, enumerate(trusted * 2), lang=["en"] * 2 * len(trusted)))
+    english = references.where("lang = 'en'").first()
+    assert english.common == common
+    assert [*english.usual_characters, *english.usual_words] == pytest.approx(np.concatenate(usual), abs=1e-4)
+
+    docs, expected = read_documents(spark, medium_data).withColumn("lang", F.lit("en")), {}
+    for row in docs.collect():
+        (characters, words), (n_words, *_, failed) = histograms(row.text, common), counts_of(row.text)
+        if not failed and is_too_far(characters, english.usual_characters, 0.15):
+            failed = n_words >= 30 or is_too_far(np.delete(characters, 6), np.delete(english.usual_characters, 6), 0.15)
+        expected[row.doc_id] = (not (failed or is_too_far(words, english.usual_words, 0.25)),)
+    assert by_id(judge_quality(docs, references=references), "kept") == expected
+
+
 def test_short_junk_fails_but_a_short_text_with_phone_numbers_passes(spark, small_data):
     docs = read_documents(spark, small_data).select("doc_id", "text", "lang")
     # The texts, their corruption and the phone numbers are made up for the test.
