@@ -7,8 +7,9 @@ bucket may hold a third of the corpus. Instead:
 2. Each document is compared with the first of its bucket. That settles the bucket if the rest end up connected.
 3. The documents of the remaining buckets are regrouped by their rarest shingles, of which any two similar sets share
    one (prefix filtering; Xiao et al., WWW 2008). Boilerplate drops out here, as it isn't rare.
-4. Those groups are settled in rounds: a few pivots are compared with the members that they aren't connected to yet, and
-   leave the group. Nothing is capped; the rounds go on until no group has unconnected members.
+4. Documents that share such groups, as the pages of one template do, are packed into blocks. Blocks that share a group
+   meet in a task, which gets each text once, finds all links between the two, and returns only enough to connect them.
+   Nothing is capped. A family of many blocks that stays unconnected sends each text once per block.
 """
 
 import hashlib
@@ -22,18 +23,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import discarding_intermediates, materialize
-from fleetsift.llm.arrays import bounds_of
+from fleetsift.cluster import attach, discarding_intermediates, materialize
+from fleetsift.llm.arrays import bounds_of, columns, encode
 from fleetsift.llm.components import connect
 from fleetsift.llm.corpus import join_by_id, unique_texts
+from fleetsift.llm.overlaps import join_similar
 from fleetsift.llm.shingles import Shingles, band_keys
 from fleetsift.llm.texts import chunks
 
 _BAND_ROWS = 6
 _CHUNK_BYTES = 1 << 20
-_PIVOT_GROWTH = 16
-# Up to 1,000 leading rows of a group are picked before the shuffle.
-_MOST_PIVOTS = 512
+# A block holds about so many shingles, and a document counts as no fewer than so many.
+_BLOCK_SHINGLES, _LEAST_SHINGLES = 600_000, 100
+# Documents become one family through so many shared groups in a row.
+_FAMILY_HOPS = 2
 
 
 def group_near_duplicates(
@@ -117,6 +120,21 @@ class _Similarity:
         both = pairs.distinct().join(texts, "doc_id").join(texts.toDF("other", "other_text"), "other")
         return materialize(both.mapInArrow(compare_texts, "doc_id long, other long"))
 
+    def confirm_in_blocks(self, meetings: DataFrame, texts: DataFrame) -> DataFrame:
+        """Links of `doc_id` and `other` that connect all documents whose full sets are similar across a meeting."""
+
+        def compare_blocks(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("is_guest")
+            (doc_ids, is_guest), everyone = columns(rows, "doc_id", "is_guest"), range(len(rows))
+            sets, shingles = Shingles(rows["text"].combine_chunks(), self.width).sets(np.arange(len(rows)))
+            hosts = np.count_nonzero(~is_guest)
+            sides = everyone[:hosts], everyone[hosts:] or everyone
+            others = doc_ids[join_similar(sets, encode(shingles)[0], np.bincount(sets), *sides, self.threshold)]
+            return pa.table({"doc_id": doc_ids, "other": others}).filter(doc_ids != others)
+
+        gathered = join_by_id(texts, meetings, "inner").groupBy("host", "guest")
+        return materialize(gathered.applyInArrow(compare_blocks, "doc_id long, other long"))
+
     def rare_shingle_groups(self, texts: DataFrame, sizes: DataFrame) -> DataFrame:
         """Put each document in a `group` for every shingle that can be the rarest it shares with a similar one."""
 
@@ -152,45 +170,48 @@ def _link_buckets(members: DataFrame, texts: DataFrame, similarity: _Similarity)
     if unsettled.isEmpty():
         return roots
     groups = similarity.rare_shingle_groups(texts, unsettled.select("doc_id", "size").distinct())
-    return _link_by_pivots(groups, roots, texts, similarity)
-
-
-def _link_by_pivots(members: DataFrame, roots: DataFrame, texts: DataFrame, similarity: _Similarity) -> DataFrame:
-    """Extend the components in `roots` by all links within the groups."""
-    # The centre is the likeliest to connect a group, and without the outsiders only one component is left of it.
-    order = F.col("doc_id") != F.col("centre"), F.col("component") == F.col("main_component"), -_centrality(), "doc_id"
-    rank, pivot_count = F.row_number().over(Window.partitionBy("group").orderBy(*order)), _PIVOT_GROWTH
-    while not (members := _unsettled(members, roots)).isEmpty():
-        pivots = materialize(members.withColumn("rank", rank).where(F.col("rank") <= pivot_count))
-        pairs = members.join(pivots.select("group", F.struct("*").alias("pivot")), "group").where(
-            "component != pivot.component and size <= pivot.reach and pivot.size <= reach"
-        )
-        ends = "greatest(doc_id, pivot.doc_id) as doc_id", "least(doc_id, pivot.doc_id) as other"
-        links = similarity.confirm(pairs.selectExpr(*ends, "size + pivot.size as sizes"), texts)
-        roots = roots if links.isEmpty() else connect(roots.union(links))
-        members = members.join(pivots, ["group", "doc_id"], "left_anti")
-        pivot_count = min(pivot_count * _PIVOT_GROWTH, _MOST_PIVOTS)
-    return roots
+    if (unsettled := _unsettled(groups, roots)).isEmpty():
+        return roots
+    links = similarity.confirm_in_blocks(_meetings(unsettled), texts)
+    return roots if links.isEmpty() else connect(roots.union(links))
 
 
-def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members, with their `component`, whose group may still hold a link for them to another component.
+def _meetings(members: DataFrame) -> DataFrame:
+    """For every two blocks `host` and `guest` that share a group, their documents, and whether each `is_guest`.
 
-    Each also gets its group's `centre`, and as `main_component` that of a random member, which is probably the largest.
+    A component that fills much of a block gets blocks of its own, which needn't meet each other.
     """
+    families = members.withColumn("family", F.col("doc_id"))
+    for _ in range(_FAMILY_HOPS):
+        reached = attach(members, families.groupBy("group").agg(F.min("family").alias("family")), ["group"])
+        docs = materialize(reached.groupBy("doc_id", "size", "component").agg(F.min("family").alias("family")))
+        families = members.join(docs.select("doc_id", "family"), "doc_id")
+
+    blocks_filled = F.sum(F.greatest("size", F.lit(_LEAST_SHINGLES))) / _BLOCK_SHINGLES
+    large = docs.groupBy("component").agg((blocks_filled > 0.5).alias("is_large")).where("is_large")
+    sorted_out = attach(docs, large, ["component"], "left").selectExpr(
+        "doc_id", "size", "is_large IS NOT NULL AS is_connected", "if(is_large, component, family) AS owner"
+    )
+    counts = sorted_out.groupBy("is_connected", "owner").agg(F.ceil(blocks_filled).alias("blocks"))
+    block = "struct(is_connected, owner, pmod(xxhash64(doc_id), blocks) AS part) AS block"
+    placed = materialize(attach(sorted_out, counts, ["is_connected", "owner"]).selectExpr("doc_id", block))
+
+    present = materialize(members.join(placed, "doc_id").select("group", "block").distinct())
+    pairs = present.toDF("group", "host").join(present.toDF("group", "guest"), "group")
+    is_settled = "host.is_connected AND guest.is_connected AND host.owner = guest.owner"
+    pairs = pairs.where(f"host <= guest AND NOT ({is_settled})").select("host", "guest").distinct()
+    invited = attach(placed, pairs.selectExpr("*", "explode(array_distinct(array(host, guest))) AS block"), ["block"])
+    return invited.selectExpr("doc_id", "host", "guest", "block != host AS is_guest")
+
+
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members, with their `component`, whose group may still hold a link for them to another component."""
     labelled = members.select("group", "doc_id", "size", "reach").join(roots, "doc_id", "left")
     labelled = materialize(labelled.withColumn("component", F.coalesce("other", "doc_id")).drop("other"))
     groups = labelled.groupBy("group").agg(
         (F.min("component") < F.max("component")).alias("is_divided"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
-        F.max_by("doc_id", _centrality()).alias("centre"),
-        F.min_by("component", F.xxhash64("doc_id")).alias("main_component"),
     )
     divided = labelled.join(materialize(groups.where("is_divided")), "group")
     return materialize(divided.where("reach >= least_size and size <= most_reach"))
-
-
-def _centrality() -> Column:
-    """The fewer shingles a document has to itself, the more of its group it can be similar to."""
-    return F.col("reach") / F.col("size")

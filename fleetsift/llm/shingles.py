@@ -29,6 +29,10 @@ class Shingles:
 
     def union_sizes(self, groups: np.ndarray) -> np.ndarray:
         """The exact number of distinct shingles in each group of texts, given every text's group from 0 on."""
+        return np.bincount(self.sets(groups)[0], minlength=groups.max() + 1)
+
+    def sets(self, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Group after group, each distinct shingle's group and a number that only equal shingles of the batch share."""
         radix, group_count = len(self._vocabulary) + 1, int(groups.max()) + 1
         room = np.iinfo(np.int64).max // max(radix, group_count)
         # A shingle is a number with its words as digits, renumbered whenever another digit would overflow.
@@ -37,7 +41,7 @@ class Shingles:
             numbers, limit = numbers * radix + self._codes[self._starts + place], limit * radix
             if limit > room:
                 numbers, limit = encode(numbers)[0].astype(np.int64), len(numbers)
-        return np.bincount(distinct(groups[self._rows] * limit + numbers) // limit, minlength=group_count)
+        return np.divmod(distinct(groups[self._rows] * limit + numbers), limit)
 
     def signatures(self, permutations: int) -> np.ndarray:
         """Per text, the least hash under every permutation and then the greatest; zeros for a text without words.

@@ -1,5 +1,6 @@
 """Grouping near duplicates, against a comparison of all pairs."""
 
+from fractions import Fraction
 from itertools import combinations, pairwise
 from random import Random
 
@@ -10,6 +11,7 @@ import pytest
 from fleetsift.llm import near_dedup
 from fleetsift.llm.components import connect
 from fleetsift.llm.near_dedup import group_near_duplicates
+from fleetsift.llm.overlaps import join_similar
 from fleetsift.llm.shingles import Shingles
 from tests.llm.corpora import by_id, overlapping_texts, table, untidy
 
@@ -47,7 +49,7 @@ def test_odd_rows_and_long_texts(spark):
 
 
 def test_no_link_is_lost_among_many_texts_close_to_the_threshold(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "_PIVOT_GROWTH", 5)
+    monkeypatch.setattr(near_dedup, "_BLOCK_SHINGLES", 1000)
     random, variants = Random(4), [numbered_words(0, 100).split()]
     for number in range(120):
         words = list(random.choice(variants[: 1 + number // 3]))
@@ -75,6 +77,37 @@ def test_a_large_group_of_copies_takes_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 5 * len(texts)
 
 
+def test_the_pages_of_a_template_travel_once_instead_of_in_pairs(spark, monkeypatch):
+    def counting(name, texts_per_row):
+        def count_and_confirm(similarity, rows, texts):
+            sent[name] = texts_per_row * rows.distinct().count()
+            return confirm(similarity, rows, texts)
+
+        confirm = getattr(near_dedup._Similarity, name)
+        monkeypatch.setattr(near_dedup._Similarity, name, count_and_confirm)
+
+    random, sent = Random(5), {}
+    counting("confirm", 2)
+    counting("confirm_in_blocks", 1)
+    slots = range(9, 120, 10)
+    pages = ([f"w{n}{random.choice('abcd') if n in slots else ''}" for n in range(130)] for _ in range(700))
+    texts = dict(enumerate(map(" ".join, pages)))
+    expected = expected_groups(texts, 3, 85)
+    assert found_groups(table(spark, texts), 3, 85) == expected and sum(kept for *_, kept in expected.values()) < 650
+    assert sent["confirm_in_blocks"] <= len(texts) and sent["confirm"] < 60 * len(texts)
+
+
+@pytest.mark.parametrize(("left", "right"), [(range(300), range(300)), (range(140), range(140, 300))])
+def test_blocks_with_common_and_rare_shingles_are_compared_exactly(left, right):
+    random = Random(8)
+    rare = [range(6 + n % 100 * 4, 10 + n % 100 * 4) for n in range(300)]
+    sets = [{*random.sample(range(6), 3), *random.sample(own, 3)} for own in rare]
+    links = [(a, b) for a in left for b in right if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])]
+    owners, shingles = np.array([(number, shingle) for number, own in enumerate(sets) for shingle in own]).T
+    roots = join_similar(owners, shingles, np.bincount(owners), left, right, Fraction(1, 2))
+    assert dict(enumerate(roots)) == smallest_reachable(range(300), links) and 100 < len(set(roots)) < 250
+
+
 def test_minima_and_maxima_both_estimate_the_similarity():
     first, second = Shingles(pa.array([numbered_words(0, 300), numbered_words(100, 400)]), 1).signatures(2000)
     assert np.mean((first == second).reshape(2, -1), axis=1) == pytest.approx([0.5, 0.5], abs=0.04)
