@@ -10,20 +10,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import materialize
+from fleetsift.cluster import attach, discarding_intermediates, join_stored, materialize, task_count
 from fleetsift.llm.arrays import encode, opens_run, union
 from fleetsift.llm.corpus import join_by_id, text_bytes, unique_texts
 from fleetsift.llm.parcels import bucket_count
-from fleetsift.llm.screening import Screen
+from fleetsift.llm.screening import Screen, list_runs
 from fleetsift.llm.spans import SPAN_LISTS, cut_out
 from fleetsift.llm.suffix_automaton import SuffixAutomaton
 from fleetsift.llm.texts import Words, chunks
 
 # Words are separated by every ASCII character but letters and digits.
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+# About the most text that a task searches with one of several automata at once.
+_PART_BYTES = 32 << 20
+_MATCHERS = "shard long, parts long, matcher binary"
 
 
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -60,8 +63,8 @@ def find_benchmark_passages(
 
     The corpus is streamed through a suffix automaton of the items, which every executor holds. A benchmark of more than
     `shard_bytes` is divided between several automata, which executors build and apply side by side. So that the corpus
-    isn't read again for each, one pass through a Bloom filter of up to `screen_bytes` then picks out the documents that
-    may quote an item. The result is the same.
+    isn't read again for each, one pass through a Bloom filter of up to `screen_bytes` then picks out the runs of words
+    that may be quotations, and a document goes only to the automata that have one of its runs. The result is the same.
 
     Returns for each document with a quotation `doc_id`, the `edges` of its spans in words, and the sorted `item_ids`.
     """
@@ -70,17 +73,18 @@ def find_benchmark_passages(
     texts, limit_of = unique_texts(docs), partial(_match_limit, min_length, Fraction(str(min_coverage)))
     items = benchmark.select("item_id", F.col("text").cast("string")).dropna(subset="text").distinct()
     size, schema = text_bytes(items), f"{SPAN_LISTS}, item_ids array<{items.schema['item_id'].dataType.simpleString()}>"
-    if (shards := bucket_count(size, shard_bytes)) > 1:
-        items = materialize(items)
-        texts = materialize(Screen.build(items, _normalised_words, limit_of, min(size, screen_bytes)).suspects(texts))
-        # Each task reads one part of either table from the shared folder; neither is broadcast or shuffled.
-        pairs = _stored_matchers(items, shards, limit_of).hint("shuffle_replicate_nl").crossJoin(_stored_blocks(texts))
-        found = pairs.mapInArrow(_scan_pairs, schema)
-    else:
-        found = texts.mapInArrow(partial(_scan, ItemMatcher(items.toArrow(), limit_of)), schema)
+    with discarding_intermediates(docs.sparkSession):
+        if (shards := bucket_count(size, shard_bytes)) > 1:
+            items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
+            items = materialize(items.repartition(min(shards, task_count(docs.sparkSession)), "shard"))
+            screen = Screen.build(items, _normalised_words, limit_of, min(size, screen_bytes))
+            found = _scan_by_shard(_route(texts, items, screen, limit_of), items, limit_of, schema)
+        else:
+            found = texts.mapInArrow(partial(_scan, ItemMatcher(items.toArrow(), limit_of)), schema)
+        found = materialize(found, outlive_block=True)
     edges, item_ids = (F.flatten(F.collect_list(name)) for name in ("edges", "item_ids"))
     item_ids = F.sort_array(F.array_distinct(F.array_compact(item_ids)))
-    return materialize(found).groupBy("doc_id").agg(edges.alias("edges"), item_ids.alias("item_ids"))
+    return found.groupBy("doc_id").agg(edges.alias("edges"), item_ids.alias("item_ids"))
 
 
 class ItemMatcher:
@@ -141,34 +145,32 @@ def _scan(matcher: ItemMatcher, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     return map(matcher.find, chunks(batches))
 
 
-def _stored_matchers(items: DataFrame, shards: int, limit_of: Callable[[int], int]) -> DataFrame:
-    """Per `shard` of the items, its serialised `matcher`."""
+def _route(texts: DataFrame, items: DataFrame, screen: Screen, limit_of: Callable[[int], int]) -> DataFrame:
+    """A copy of each text for every `shard` of the items that has the hash of one of its runs."""
+    sightings = materialize(screen.sightings(texts))
+    runs = attach(list_runs(items, _normalised_words, limit_of), sightings.select("run").distinct(), ["run"])
+    shards = attach(sightings, runs.distinct(), ["run"]).select("doc_id", "shard").distinct()
+    return materialize(join_by_id(texts, shards, "inner"))
 
-    def build(own: pa.Table) -> pa.Table:
-        matcher = zstandard.compress(cloudpickle.dumps(ItemMatcher(own, limit_of)), level=1)
-        return pa.table({"shard": own["shard"][:1], "matcher": [matcher]})
-
-    dealt = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))).repartition(shards, "shard")
-    return materialize(dealt.groupBy("shard").applyInArrow(build, "shard long, matcher binary"))
-
-
-def _stored_blocks(texts: DataFrame) -> DataFrame:
-    """The texts with a few megabytes in each `block`, so that a matcher isn't repeated for every document."""
 
-    def as_block(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"block": pa.ListArray.from_arrays([0, len(batch)], batch.to_struct_array())})
+def _scan_by_shard(routed: DataFrame, items: DataFrame, limit_of: Callable[[int], int], schema: str) -> DataFrame:
+    """Build the automaton of each shard that has texts. Those are searched in parts, and each part gets it once."""
 
-    schema = "block array<struct<doc_id: long, text: string>>"
-    return materialize(texts.mapInArrow(lambda batches: map(as_block, chunks(batches)), schema))
-
-
-def _scan_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search every block with the matcher beside it. A shard's rows come together, so a task loads its matcher once."""
-    loaded, matcher = None, None
-    for batch in batches:
-        for shard, stored, block in zip(batch["shard"].to_pylist(), batch["matcher"], batch["block"]):
-            if shard != loaded:
-                # Free the last automaton first, so that a task never holds two.
-                del matcher
-                loaded, matcher = shard, cloudpickle.loads(zstandard.decompress(stored.as_buffer()))
-            yield matcher.find(pa.RecordBatch.from_struct_array(block.values))
+    def build(own: pa.Table) -> pa.Table:
+        matcher = zstandard.compress(cloudpickle.dumps(ItemMatcher(own, limit_of)), level=1)
+        return own.select(["shard", "parts"])[:1].append_column("matcher", pa.array([matcher]))
+
+    def scan(part: pa.Table, stored: pa.Table) -> pa.Table:
+        if not len(part):
+            return pa.table({})
+        matcher = cloudpickle.loads(zstandard.decompress(stored["matcher"][0].as_buffer()))
+        return pa.Table.from_batches(_scan(matcher, part.to_batches()))
+
+    def spread(rows: DataFrame, *keys: str) -> GroupedData:
+        return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
+
+    parts = materialize(routed.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("text")) / _PART_BYTES).alias("parts")))
+    matchers = spread(join_stored(items, parts, ["shard"]), "shard").applyInArrow(build, _MATCHERS)
+    copies = matchers.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    dealt = join_stored(routed, parts, ["shard"]).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+    return spread(dealt, "shard", "part").cogroup(spread(copies, "shard", "part")).applyInArrow(scan, schema)

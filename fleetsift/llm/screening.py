@@ -1,4 +1,4 @@
-"""A Bloom filter of runs of words (Bloom, 1970). One pass with it tells which texts may hold any of very many runs."""
+"""A Bloom filter of runs of words (Bloom, 1970). One pass with it tells which of very many runs a text may hold."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -21,7 +21,7 @@ _PAGE_BYTES = 4096
 
 @dataclass(frozen=True)
 class Screen:
-    """Passes every text that holds one of the runs, and a few that don't. The fuller it is, the more of those."""
+    """Passes every one of the runs, and a few others. The fuller it is, the more of those."""
 
     bitmap: Broadcast
     widths: list[int]
@@ -37,7 +37,7 @@ class Screen:
 
         def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in chunks(batches):
-                for width, hashes in _runs(words_of(batch["text"]), width_of):
+                for width, _, hashes in _runs(words_of(batch["text"]), width_of):
                     for probe in range(_PROBES):
                         page, bit = np.divmod(_bit_of(hashes, probe, bits), page_bits)
                         yield pa.record_batch({"page": page, "bit": bit, "width": np.full(len(bit), width)})
@@ -50,12 +50,17 @@ class Screen:
         widths = pc.unique(pc.list_flatten(filled["widths"])).to_pylist()
         return cls(items.sparkSession.sparkContext.broadcast(pages.ravel()), widths, words_of)
 
-    def suspects(self, texts: DataFrame) -> DataFrame:
-        """The rows whose `text` passes."""
-        return texts.mapInArrow(lambda batches: map(self._passing, chunks(batches)), texts.schema)
+    def sightings(self, texts: DataFrame) -> DataFrame:
+        """The `doc_id` and the hash `run` of every run in a `text` that passes."""
 
-    def _passing(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, bitmap, passes = self.words_of(batch["text"]), self.bitmap.value, np.zeros(len(batch), bool)
+        def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in chunks(batches):
+                yield from self._passing(batch)
+
+        return texts.mapInArrow(sight, "doc_id long, run long")
+
+    def _passing(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words, bitmap = self.words_of(batch["text"]), self.bitmap.value
         values = words.values()
         for width in self.widths:
             hashes = sliding_hash(values, width)
@@ -64,18 +69,30 @@ class Screen:
             for probe in range(_PROBES):
                 byte, bit = np.divmod(_bit_of(hashes[starts], probe, 8 * len(bitmap)), 8)
                 starts = starts[(bitmap[byte] >> bit) % 2 == 1]
-            passes[np.searchsorted(words.bounds, starts, "right") - 1] = True
-        return batch.filter(passes)
+            doc_ids = batch["doc_id"].take(np.searchsorted(words.bounds, starts, "right") - 1)
+            yield pa.record_batch({"doc_id": doc_ids, "run": hashes[starts].view(np.int64)})
+
+
+def list_runs(items: DataFrame, words_of: Callable[[pa.Array], Words], width_of: Callable[[int], int]) -> DataFrame:
+    """The hash `run` of every run that a screen of these items holds, beside its item's `shard`."""
+
+    def list_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            for _, rows, hashes in _runs(words_of(batch["text"]), width_of):
+                yield pa.record_batch({"run": hashes.view(np.int64), "shard": batch["shard"].take(rows)})
+
+    return items.mapInArrow(list_own, "run long, shard long")
 
 
-def _runs(words: Words, width_of: Callable[[int], int]) -> Iterator[tuple[int, np.ndarray]]:
-    """Each width that some text asks for, with the hashes of those texts' runs."""
+def _runs(words: Words, width_of: Callable[[int], int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each width that some text asks for, with the text and the hash of all those texts' runs."""
     lengths = np.diff(words.bounds)
     widths = np.array([width_of(length) for length in lengths.tolist()])
     rows, places = unroll(np.where(widths > 0, lengths - widths + 1, 0))
     starts, values = words.bounds[rows] + places, words.values()
     for width in np.unique(widths[rows]).tolist():
-        yield width, sliding_hash(values, width)[starts[widths[rows] == width]]
+        own = widths[rows] == width
+        yield width, rows[own], sliding_hash(values, width)[starts[own]]
 
 
 def _bit_of(hashes: np.ndarray, probe: int, bits: int) -> np.ndarray:

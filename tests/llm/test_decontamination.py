@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
+from fleetsift.llm import decontamination
 from fleetsift.llm.decontamination import ItemMatcher, remove_benchmark_passages
 from fleetsift.llm.screening import Screen
 from fleetsift.llm.suffix_automaton import SuffixAutomaton
@@ -74,6 +75,22 @@ def test_tasks_build_the_automata_and_more_of_them_take_no_more_jobs(spark, monk
     assert jobs[1] <= jobs[0] + 2
 
 
+def test_among_a_hundred_automata_a_document_meets_only_those_that_it_quotes(spark, monkeypatch):
+    def count_and_scan(routed, *rest):
+        copies.append(routed.count())
+        return scan(routed, *rest)
+
+    copies, scan = [], decontamination._scan_by_shard
+    monkeypatch.setattr(decontamination, "_scan_by_shard", count_and_scan)
+    monkeypatch.setattr(decontamination, "_PART_BYTES", 3000)
+    items = {number: " ".join(f"w{number}x{place}" for place in range(12)) for number in range(400)}
+    quoted = {n: [0, n] for n in range(1, 150)} | {n: [] for n in range(150, 300)}
+    docs = table(spark, {n: " and ".join(["start", *map(items.get, own)]) for n, own in quoted.items()})
+    shard_bytes = sum(map(len, items.values())) // 100
+    found = by_id(remove_benchmark_passages(docs, benchmark(spark, items), shard_bytes=shard_bytes), "item_ids")
+    assert found == {n: (own,) for n, own in quoted.items()} and copies[0] <= 2 * 149
+
+
 def test_a_short_match_counts_if_it_covers_enough_of_an_item(spark):
     docs = table(spark, {1: "So: a, B c. Then", 2: "a b then", 3: "filler " * 100_000 + "b c d"})
     result = remove_benchmark_passages(docs, benchmark(spark, {7: "a b c d e"}), min_coverage=0.6)
@@ -88,7 +105,7 @@ def test_the_screen_passes_every_quoting_text_and_with_room_few_others(spark, si
     quoting = [f"{prose(random, number % 3)} {' '.join(item[-10:])}" for number, item in enumerate(items[:100])]
     texts = table(spark, enumerate([*quoting, *(prose(random, number % 300) for number in range(1000))]))
     screen = Screen.build(table(spark, enumerate(["", *map(" ".join, items)])), Words, lambda n: min(n, 10), size)
-    passing = by_id(screen.suspects(texts)).keys()
+    passing = by_id(screen.sightings(texts).select("doc_id").distinct()).keys()
     assert set(range(100)) <= passing and len(passing) <= most_passing
 
 
