@@ -15,8 +15,8 @@ from fleetsift.llm.text_statistics import words_of
 
 # The totals that the sample must keep: documents and words.
 _CONSTRAINTS = 2
-# So many documents of a source are left to the landing, where small ones can make up for rounding a large one.
-_LANDING_DOCUMENTS = 10
+# So many of a block's largest documents are decided one by one, and so many others of all sizes make up for them.
+_LARGEST, _COUNTERWEIGHTS = 32, 200
 _DECIDED_WITHIN = 1e-9
 _EXACT = "decimal(38, 18)"
 
@@ -50,9 +50,9 @@ def mix_sources(
     The sources share `volume` times the words of the corpus by `weights` (`source`, `weight`). None gives more than
     `max_repeats` times its own words; the excess is shared again. A source's rate is its target over its size. Each
     document gets the whole part of that rate, and one more copy with the fractional part as its probability. These
-    draws are balanced: a source misses its target by at most half of one document's words, and its expected number of
-    documents by less than two. The result depends only on the rows, `seed` and `block_rows`, which is about the most
-    rows that a task balances at once.
+    draws keep those probabilities exactly, and are balanced: a source misses its target by less than the words of one
+    document, mostly a small one, and its expected number of documents by less than two. The result depends only on the
+    rows, `seed` and `block_rows`, which is about the most rows that a task balances at once.
 
     A null source is a source like any other, and one without a positive weight gives nothing. A null text has no words.
     Rows without an id are left out, and rows that share one are one document.
@@ -115,39 +115,58 @@ def _balance_block(seed: tuple[int, ...], must_land: bool, rows: pa.Table) -> pa
     doc_ids, sizes, copies = columns(rows, "doc_id", "size", "copies")
     chances, whole = np.modf(copies)
     random = np.random.default_rng(np.array([*seed, doc_ids[0]], np.int64).view(np.uint64))
-    chances = fly(chances, sizes, random, _LANDING_DOCUMENTS if must_land else _CONSTRAINTS)
-    copies = whole + (land(chances, sizes) if must_land else chances)
+    chances = fly(chances, sizes, random)
+    copies = whole + (land(chances, sizes, random) if must_land else chances)
     return rows.set_column(rows.schema.get_field_index("copies"), rows.field("copies"), pa.array(copies))
 
 
-def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, leave: int = _CONSTRAINTS) -> np.ndarray:
-    """The flight phase: move all probabilities but `leave` to 0 or 1, keeping their expectations and both totals.
+def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The flight phase: move all probabilities but two to 0 or 1, keeping their expectations and both totals.
 
-    Three undecided documents can move along the null space of the two constraints, which is the cross product of those,
-    until one of them is decided. Disjoint triples move at once.
+    The documents come largest first. Any three can move along the null space of the two constraints, which is the cross
+    product of those, until one of them is decided; disjoint triples move at once. That is quick, but leaves the largest
+    for last. So those are set aside, and then moved one by one against many others, which leaves small ones to land.
     """
-    chances = chances.copy()
-    while len(undecided := np.flatnonzero(chances % 1)) > leave:
-        triples = undecided[: 3 * min(len(undecided) // 3, len(undecided) - leave)].reshape(-1, 3)
-        direction = np.cross(sizes[triples], np.ones(3))
+    chances, is_set_aside = chances.copy(), np.arange(len(chances)) < _LARGEST
+    is_set_aside[:: max(1, len(chances) // _COUNTERWEIGHTS)] = True
+    while len(undecided := np.flatnonzero(chances % 1 * ~is_set_aside)) > _CONSTRAINTS:
+        triples = undecided[: len(undecided) // 3 * 3].reshape(-1, 3)
+        directions = np.cross(sizes[triples], np.ones(3))
         # With three equal sizes the constraints coincide, and any exchange between two documents keeps both.
-        direction[~direction.any(axis=1)] = (1, -1, 0)
-        now = chances[triples]
-        with np.errstate(divide="ignore"):
-            forward = (np.where(direction > 0, 1 - now, now) / np.abs(direction)).min(axis=1)
-            backward = (np.where(direction > 0, now, 1 - now) / np.abs(direction)).min(axis=1)
-        step = np.where(random.random(len(triples)) * (forward + backward) < backward, forward, -backward)
-        moved = now + step[:, None] * direction
-        chances[triples] = np.where(np.abs(moved - moved.round()) < _DECIDED_WITHIN, moved.round(), moved)
+        directions[~directions.any(axis=1)] = (1, -1, 0)
+        chances[triples] = _move(chances[triples], directions, random)
+    while len(undecided := np.flatnonzero(chances % 1)) > _CONSTRAINTS:
+        direction = _first_against_rest(chances[undecided], sizes[undecided])
+        chances[undecided] = _move(chances[undecided], direction, random)
+    return chances
+
+
+def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The landing phase: give up the number of documents, and for the last one the words too. Expectations hold."""
+    chances = chances.copy()
+    while len(undecided := np.flatnonzero(chances % 1)[:2]):
+        can_trade = len(undecided) == 2 and sizes[undecided].any()
+        direction = sizes[undecided[::-1]] * (1, -1) if can_trade else np.ones(len(undecided))
+        chances[undecided] = _move(chances[undecided], direction, random)
     return chances
 
 
-def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The landing phase: of all ways to decide the last documents that nearly keep their number, the best in words."""
-    undecided = np.flatnonzero(chances % 1)
-    choices = np.arange(2 ** len(undecided))[:, None] >> np.arange(len(undecided)) & 1
-    changes = choices - chances[undecided]
-    words_off, documents_off = np.abs(changes @ sizes[undecided]), np.abs(changes.sum(axis=1))
-    landed = chances.copy()
-    landed[undecided] = choices[np.lexsort((documents_off, words_off, documents_off > _CONSTRAINTS - 1e-6))[0]]
-    return landed
+def _first_against_rest(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The direction in the null space that moves the first document and the others least, given the room they have."""
+    room, direction = (chances * (1 - chances))[1:], np.zeros(len(chances))
+    if sizes[1] == sizes[-1]:
+        direction[-2:] = (1, -1)
+        return direction
+    offsets = sizes - sizes[1 + room.argmax()]
+    offsets = offsets - np.average(offsets[1:], weights=room)
+    return np.append(1, -room * (1 / room.sum() + offsets[0] * offsets[1:] / (room @ offsets[1:] ** 2)))
+
+
+def _move(chances: np.ndarray, direction: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Go forth or back until a probability is 0 or 1, by odds that keep the expectations. Each row moves on its own."""
+    with np.errstate(divide="ignore"):
+        forward = (np.where(direction > 0, 1 - chances, chances) / np.abs(direction)).min(axis=-1, keepdims=True)
+        backward = (np.where(direction > 0, chances, 1 - chances) / np.abs(direction)).min(axis=-1, keepdims=True)
+    step = np.where(random.random(forward.shape) * (forward + backward) < backward, forward, -backward)
+    moved = chances + step * direction
+    return np.where(np.abs(moved - moved.round()) < _DECIDED_WITHIN, moved.round(), moved)

@@ -30,8 +30,25 @@ def test_flight_keeps_both_totals_and_every_expectation():
     assert flights.mean(axis=0) == pytest.approx(chances, abs=0.04)
 
 
-def test_landing_comes_closest_to_the_words_wanted():
-    assert land(np.array([1, 0.4, 0.6]), np.array([5, 100, 30])).tolist() == [1, 0, 1]
+def test_landing_keeps_every_expectation_and_misses_by_less_than_a_document():
+    random, sizes, chances = np.random.default_rng(0), np.array([5, 100, 30]), np.array([1, 0.4, 0.6])
+    landings = np.array([land(chances, sizes, random) for _ in range(3000)])
+    assert set(landings.ravel()) == {0, 1} and landings.mean(axis=0) == pytest.approx(chances, abs=0.03)
+    assert np.abs((landings - chances) @ sizes).max() < 100
+
+
+def test_large_documents_are_decided_in_flight_so_that_the_landing_misses_by_little():
+    random = np.random.default_rng(1)
+    sizes, chances = np.sort(random.lognormal(5, 1.3, 900).astype(int))[::-1], np.full(900, 0.4)
+    misses = [(land(fly(chances, sizes, random), sizes, random) - chances) @ sizes for _ in range(20)]
+    assert np.abs(misses).mean() < sizes[0] / 20
+
+
+def test_sources_of_one_document_keep_their_share_of_the_mix(spark):
+    docs = table(spark, dict.fromkeys(range(600), "w " * 20), source=[f"site-{number}" for number in range(600)])
+    weights = rotating_weights(docs, (1,))
+    taken = [by_id(mix_sources(docs, weights, volume=0.4, seed=seed).where("copies = 1")).keys() for seed in (1, 2)]
+    assert [len(own) for own in taken] == pytest.approx([240, 240], abs=40) and taken[0] != taken[1]
 
 
 def test_sources_meet_their_targets_whatever_the_partitioning(spark):
