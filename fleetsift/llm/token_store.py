@@ -4,15 +4,18 @@ A store is a folder with:
 
 - `shards/*.bin`: `FSTOKEN1`, the SHA-256 of the dictionary, then one Zstandard frame per document, in the order of ids.
   A frame holds the document's ids as little-endian unsigned integers.
-- `index` (Parquet): per document, its `shard`, the `offset` and `length` of its frame, `n_tokens`, and `start`, the
-  number of ids in all documents before it.
-- `format` (Parquet, one row, written last): the `dictionary`, its `dictionary_sha256`, and `id_bytes`, 2 or 4.
+- `index/<attempt>` (Parquet): per document, its `shard`, the `offset` and `length` of its frame, `n_tokens`, and
+  `start`, the number of ids in all documents before it.
+- `format.json`: the `dictionary` in Base64, its `dictionary_sha256`, `id_bytes`, 2 or 4, and the `index` that counts.
+  This file appears last and at once, and it alone makes the store complete.
 
 The dictionary gives a short document the compression of a long file, and the index makes reading it a single seek.
 Tasks open shards through PyArrow, so the folder must be on a shared mount, HDFS, S3 or GCS.
 """
 
+import base64
 import hashlib
+import json
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -102,15 +105,15 @@ def write_token_store(
     The dictionary is trained on at most `dictionary_sample` texts of up to 8 KB. A shard holds the ids of about
     `shard_bytes` of text at most. Every attempt of a task writes a file of its own, and only those of the successful
     attempts enter the index, so a lost executor leaves at worst a file that nothing refers to. For the same reason, a
-    job that stopped before it wrote the index can be run again into the same folder.
+    job that stopped at any point can be run again into the same folder.
 
     Every row is written, also if its id repeats, because a mix repeats documents on purpose; such rows are ordered by
     text. A null or empty text is the end id alone. Rows without an id are left out. An empty table gives an empty
     store.
     """
     spark, texts = docs.sparkSession, select_texts(docs)
-    if set(folders.list_names(spark, folder)) - {"shards"}:
-        raise FileExistsError(f"{folder} is not empty.")
+    if set(folders.list_names(spark, folder)) - {"shards", "index"}:
+        raise FileExistsError(f"{folder} holds a complete store, or other files.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     serializer = _Serializer(spark.sparkContext.broadcast(definition), end_id, 2 if largest_id < 1 << 16 else 4)
@@ -123,17 +126,20 @@ def write_token_store(
 
     shards = max(bucket_count(size or 0, shard_bytes), spark.sparkContext.defaultParallelism)
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    index_folder = f"index/{uuid.uuid4().hex}"
     with discarding_intermediates(spark):
         frames = materialize(_write_shards(ordered, _shard_folder(spark, folder), serializer, layout))
         totals = frames.groupBy("shard").agg(F.sum("n_tokens").alias("ids"))
         before = totals.select("shard", (F.sum("ids").over(Window.orderBy("shard")) - F.col("ids")).alias("before"))
         index = attach(frames, before, ["shard"]).withColumn("start", F.col("start") + F.col("before"))
-        index.select(*frames.columns).write.parquet(f"{folder}/index")
-    spark.range(1, numPartitions=1).select(
-        F.lit(layout.dictionary).alias("dictionary"),
-        F.lit(hashlib.sha256(layout.dictionary).hexdigest()).alias("dictionary_sha256"),
-        F.lit(layout.id_bytes).alias("id_bytes"),
-    ).write.parquet(f"{folder}/format")
+        index.select(*frames.columns).write.parquet(f"{folder}/{index_folder}")
+    described = {
+        "dictionary": base64.b64encode(layout.dictionary).decode(),
+        "dictionary_sha256": hashlib.sha256(layout.dictionary).hexdigest(),
+        "id_bytes": layout.id_bytes,
+        "index": index_folder,
+    }
+    folders.publish_text(spark, folder, "format.json", json.dumps(described))
 
 
 def read_token_store(
@@ -144,8 +150,8 @@ def read_token_store(
     The ids are an array, or with `packed` the bytes of little-endian 32-bit integers. Only the frames asked for are
     decompressed. A shard that was written with another dictionary, or is damaged, is an error.
     """
-    described = spark.read.parquet(f"{folder}/format").first()
-    layout, shards = FrameFormat(bytes(described.dictionary), described.id_bytes), _shard_folder(spark, folder)
+    described, shards = json.loads(folders.read_text(spark, f"{folder}/format.json")), _shard_folder(spark, folder)
+    layout = FrameFormat(base64.b64decode(described["dictionary"]), described["id_bytes"])
 
     def read_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = FileSystem.from_uri(shards)
@@ -160,7 +166,7 @@ def read_token_store(
                     ids = layout.id_column([decompressor.decompress(frame) for frame in _frames(file, nearby)], packed)
                     yield pa.RecordBatch.from_pylist(nearby).select(["doc_id", "start"]).append_column("ids", ids)
 
-    index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
+    index = spark.read.schema(_INDEX).parquet(f"{folder}/{described['index']}")
     wanted = index if doc_ids is None else index.join(doc_ids.select("doc_id"), "doc_id", "left_semi")
     return wanted.mapInArrow(read_frames, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 

@@ -50,13 +50,21 @@ def test_every_row_with_an_id_comes_back_in_order(spark, tmp_path):
 def test_the_dictionary_shrinks_short_documents_and_single_ones_can_be_read(spark, small_data, tmp_path):
     write_token_store(read_documents(spark, small_data), str(tmp_path), tokenizer_file())
     stored = by_id(read_token_store(spark, str(tmp_path)), "ids")
-    short = spark.read.parquet(f"{tmp_path}/index").where("n_tokens < 300")
+    short = spark.read.parquet(f"{tmp_path}/index/*").where("n_tokens < 300")
     lengths = by_id(short, "length")
     assert by_id(read_token_store(spark, str(tmp_path), short), "ids") == {doc_id: stored[doc_id] for doc_id in lengths}
     alone = (zstandard.compress(pa.array(stored[doc_id][0], pa.uint16()).to_numpy().tobytes()) for doc_id in lengths)
     assert sum(length for (length,) in lengths.values()) < 0.9 * sum(map(len, alone))
 
 
+def test_a_store_that_stopped_after_its_index_can_be_written_again(spark, tmp_path, stop_before_commit):
+    with stop_before_commit(str(tmp_path)):
+        write_token_store(table(spark, {1: "first attempt"}), str(tmp_path), tokenizer_file())
+    assert spark.read.parquet(f"{tmp_path}/index/*").count() == 1
+    write_token_store(table(spark, {2: None}), str(tmp_path), tokenizer_file())
+    assert by_id(read_token_store(spark, str(tmp_path)), "start", "ids") == {2: (0, [0])}
+
+
 def test_foreign_shards_and_used_folders_are_refused(spark, tmp_path):
     docs = table(spark, {1: "some words"})
     write_token_store(docs, str(tmp_path), tokenizer_file(), end_id=70_000)
