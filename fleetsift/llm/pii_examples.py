@@ -1,7 +1,8 @@
 """Labelled sentences for training the personal-data classifier where no annotated texts are at hand.
 
 All values are made up. In a format, `#` is any digit, `N` one from 2 to 9, `B` a number up to 255, `H` a hexadecimal
-digit, `W` a word, `T` a top-level domain, `Y` a year, `D` a day or month, and a final `L` the Luhn check digit.
+digit, `W` a word, `T` a top-level domain, `Y` a year, and `D` a day or month. A final `L` is the Luhn check digit, and
+a final `F` any other.
 """
 
 import json
@@ -18,13 +19,17 @@ _PLAIN = ("~ {} ~", "~, {}. ~", "~ ({}) ~", "~.\n{}\n~", "{} ~", "~ {}")
 _TO_CALL = ("~ call {} ~", "phone: {}\n~", "~ tel. {}, ~", "~ mobile number is {}.", "telefon {} ~", "~ appelez le {}")
 _TO_PAY = ("~ card {} ~", "visa: {}\n~", "~ credit card number {}, ~", "kreditkarte {} ~", "~ tarjeta {}.")
 _TO_TRACE = ("~ order {} ~", "invoice no. {}\n~", "~ tracking number {}.", "serial: {} ~", "~ id {}, ~", "rechnung {}")
+_UNCHECKED = ("###############F", "#### #### #### ###F", "####-####-####-###F", "##############F")
 _CASES = (
     ("email", ("W@W.T", "W.W##@W.W.T", "Wé@Wü.T", "W @ W.T"), (*_PLAIN, "email: {}\n~", "~ write to {} ~")),
     ("email", ("W [at] W [dot] T", "W.W(at)W.T", "W at W dot T", "W{at}W{dot}T"), (*_PLAIN, "~ contact {} ~")),
     ("ip", ("B.B.B.B", "B[.]B[.]B[.]B", "B.B.B[.]B"), (*_PLAIN, "~ login from {} ~", "ip: {}\n~")),
     ("ip", ("2HHH:HHH:HHHH:HH:HHHH:HHHH:HHH:HHHH", "2HHH:HHH::HH:HHHH", "2HHH:HHH::H"), (*_PLAIN, "~ host {} ~")),
     ("card", ("4##############L", "5### #### #### ###L", "4###-####-####-###L", "37## ###### ####L"), _PLAIN + _TO_PAY),
-    ("card", ("################", "#### #### #### ####", "34############L"), _PLAIN + _TO_PAY),
+    ("card", ("34############L", "3###########L"), _PLAIN + _TO_PAY),
+    # A number that fails the check is a mistyped card only if the text says so.
+    ("card", _UNCHECKED, _TO_PAY),
+    (None, _UNCHECKED, _PLAIN),
     ("phone", ("(N##) N##-####", "N##-N##-####", "N##.N##.####", "+1 (###) N##-####"), _PLAIN + _TO_CALL),
     (
         "phone",
@@ -75,9 +80,12 @@ def _fill(template: str, random: Random) -> str:
         "~": lambda: " ".join(word() for _ in range(random.randint(1, 6))),
     }
     text = "".join(str(makers[symbol]()) if symbol in makers else symbol for symbol in template)
-    return text[:-1] + _check_digit(text) if template.endswith("L") else text
+    if template.endswith(("L", "F")):
+        error = random.randrange(1, 10) if template.endswith("F") else 0
+        return text[:-1] + str((_check_digit(text) + error) % 10)
+    return text
 
 
-def _check_digit(text: str) -> str:
+def _check_digit(text: str) -> int:
     digits = [int(symbol) for symbol in reversed(text) if symbol.isdigit()]
-    return str(-sum(sum(divmod(digit * (2 - place % 2), 10)) for place, digit in enumerate(digits)) % 10)
+    return -sum(sum(divmod(digit * (2 - place % 2), 10)) for place, digit in enumerate(digits)) % 10

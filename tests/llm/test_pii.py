@@ -59,6 +59,9 @@ def test_redaction_depends_on_format_and_context(spark, model):
         "Seen at 2001:db8::8a:7334 and 192.0.2.7": "Seen at [IP] and [IP]",
         "then +1 (202) 555-0143 4111111111111111 more": "then [PHONE] [CARD] more",
         "Amex 3782 822463 10005 expired": "Amex [CARD] expired",
+        "My card 4111 1111 1111 1112 expired": "My card [CARD] expired",
+        "Then 4111 1111 1111 1112 came up": None,
+        "Then 7203984751620394 came up": None,
         "On 2024-03-15 at 12:30:45, 1 250 000 people saw version 3.11.": None,
         "": None,
     }
