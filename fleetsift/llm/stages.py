@@ -1,4 +1,8 @@
-"""The operators as stages of a pipeline. Each takes the documents that are left, and acts on its decisions."""
+"""The operators as stages of a pipeline. Each takes the documents that are left, and acts on its decisions.
+
+Every stage reads texts of any length whole, and makes an empty table of an empty one. All but the last return the
+columns that they got, whatever their names, and accept nulls in any of them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +41,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give each document as many rows as the standard mix takes of it: none, one or two, all with its own id.
 
-    A null source is a source of its own. Rows without an id go, and rows that share one count as one document.
+    A null source is a source of its own. Texts without words are drawn like any others, and add nothing to a source's
+    size. Rows without an id go, and rows that share one count as one document.
     """
     name = free_name(docs, "copies")
     taken = standard_mix(docs).where("copies > 0").select("doc_id", F.col("copies").alias(name))
@@ -46,7 +51,10 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every row with an id to a token store, repeats included, and return the account of what it holds."""
+    """Write every row with an id to a token store, repeats included, and return the account of what it holds.
+
+    A null or empty text is stored as the end id alone.
+    """
     return store_and_account(docs, output_dir)
 
 

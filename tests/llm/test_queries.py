@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections import Counter
 from hashlib import sha256
 
 import duckdb
@@ -16,7 +17,9 @@ from fleetsift.cluster import materialize
 from fleetsift.llm import queries, queries_sql
 from fleetsift.llm.corpus import read_benchmark, read_documents
 from tests.helpers import assert_same_rows
-from tests.llm.corpora import by_id, table, untidy
+from tests.llm.corpora import by_id, overlapping_texts, runs, table, untidy
+from tests.llm.test_quality import counts_of
+from tests.llm.test_repeats import covered_by_earlier, without
 
 STATEMENTS = {
     queries.substring_dedup: queries_sql.KEPT_WORDS,
@@ -76,6 +79,44 @@ def test_digests(spark, small_data, tmp_path):
     }
 
 
+def test_the_figures_of_byte_dedup_line_dedup_mixing_and_quality_rules(spark, small_data, tmp_path):
+    shared = "\n".join(f"this is line {number} of those that two texts share" for number in "abc")
+    texts = [f"first\n{shared}", f"{shared}\nsécond {shared}", None, " ".join(f"w{number}" for number in range(12))]
+    folder, data = corpus_folder(tmp_path, small_data, texts), [(text or "").encode() for text in texts]
+    assert by_id(queries.suffix_array_dedup(spark, folder), "n_bytes", "n_removed", "n_spans", "kept_sha256") == {
+        n: (len(data[n]), len(gone), len(runs(gone)), sha256(without(data[n], gone)).hexdigest())
+        for n, gone in covered_by_earlier(dict(enumerate(data)), 50).items()
+    }
+    lines = by_id(queries.line_dedup(spark, folder), "n_lines", "n_removed", "n_spans", "kept_sha256")
+    assert lines[0] == (4, 0, 0, sha256(data[0]).hexdigest())
+    assert lines[1] == (6, 3, 1, sha256(f"sécond {shared}".encode()).hexdigest())
+
+    mixed, sizes = sorted(queries.source_mix(spark, folder).collect()), [len(text.split()) for text in data]
+    assert [row[1:4] for row in mixed] == [(size, sum(sizes), 1.5 * sum(sizes)) for size in sizes]
+    assert all(row.taken in (row.size, 2 * row.size) for row in mixed)
+    assert abs(sum(row.taken for row in mixed) - 1.5 * sum(sizes)) < max(sizes)
+    judged = sorted(queries.quality_rules(spark, folder).collect())
+    assert [row[1:8] for row in judged] == [(*(own := counts_of(text or "")), not own[-1]) for text in texts]
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_directly(spark, small_data, name, stage):
+    quoting = f"{' '.join(f'w{number}' for number in range(100_000))} {read_benchmark(spark, small_data).first().text}"
+    texts = overlapping_texts(1, 20) | {1000: quoting, 1001: quoting, 1002: None, 1003: None, 1004: ""}
+    docs = untidy(table(spark, texts))
+    result = stage(spark, docs, small_data)
+    left = Counter(row.doc_id for row in result.select("doc_id").collect())
+    assert left.keys() <= texts.keys() and (name == "token_ids" or result.dtypes == docs.dtypes)
+    copies = [left[doc_id] for doc_id in range(1000, 1005)]
+    if name == "source_mix":
+        assert set(copies) <= {1, 2}
+    elif name == "quality_rules":
+        assert copies[0] == copies[1] <= 1 and copies[2:] == [0, 0, 0]
+    else:
+        expected = {"near_dedup": [1, 0, 1, 1, 1], "decontamination": [0, 0, 1, 1, 1], "token_ids": [3, 3, 2, 2, 3]}
+        assert copies == expected[name]
+
+
 def test_the_language_model_beats_unigrams_on_held_out_documents(spark, medium_data):
     totals = queries.language_model_scores(spark, medium_data).where("held_out").groupBy().sum("score", "base_score")
     score, base_score = totals.first()
