@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import discarding_intermediates, materialize
-from fleetsift.llm.phrase_counts import count_phrases
-from fleetsift.llm.texts import CHUNK_BYTES
+from fleetsift.llm.phrase_counts import SHARD_BYTES, count_phrases
 
 # A score is the Dice coefficient in millionths.
 _FULL_SCORE = 1_000_000
@@ -19,7 +18,7 @@ def mine_collocations(
     min_count: int = 30,
     contained_percent: int = 80,
     top: int = 2000,
-    shard_bytes: int = CHUNK_BYTES,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Rank the phrases of two to `longest` words that a language has `min_count` times or more; its `top` ones stay.
 
@@ -38,7 +37,7 @@ def mine_collocations(
     if longest < 2 or min(min_count, top) < 1:
         raise ValueError("A collocation has at least two words, and the counts asked for must be positive.")
     with discarding_intermediates(docs.sparkSession):
-        counts = count_phrases(docs, longest, min_count, shard_bytes, bucket_bytes=shard_bytes)
+        counts = count_phrases(docs, longest, min_count, shard_bytes)
         candidates = counts.where("length >= 2").join(_extensions(counts), ["lang", "phrase"], "left").fillna(0)
         commonest = "CAST(greatest(left_extension, right_extension) AS decimal(20))"
         free = candidates.where(f"{commonest} * 100 < greatest(CAST(count AS decimal(20)) * {contained_percent}, 1)")

@@ -13,34 +13,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import discarding_intermediates, materialize
-from fleetsift.llm.arrays import encode, mix, opens_run
+from fleetsift.llm.arrays import columns, encode, mix, opens_run
 from fleetsift.llm.corpus import text_bytes, unique_texts
 from fleetsift.llm.fm_index import SEPARATOR, BidirectionalIndex
 from fleetsift.llm.parcels import PARCELS, Route, bucket_count, unpack
 from fleetsift.llm.shorthand import Shorthand, ShortWords
-from fleetsift.llm.texts import CHUNK_BYTES, Bytes, Words, binary_array, chunks
+from fleetsift.llm.texts import Bytes, Words, binary_array, chunks
 
 UNKNOWN_LANGUAGE = "und"
+SHARD_BYTES = 2 << 20
+
 # No phrase reaches across these.
 _BREAKS = b".,;:!?\n\v\f\r"
 
 # Phrases of one language and length: their words end to end in shorthand, and their counts.
 _LISTING = pa.schema({"lang": pa.string(), "length": pa.int32(), "words": pa.binary(), "counts": pa.list_(pa.int32())})
 _TOTALS = "lang string, length int, phrase binary, count long"
-_HELD_PHRASES = 1 << 21
+# Most phrases are rare. A bucket first adds them up in slots by a hash, and groups only those whose slot holds enough.
+_SLOTS = 1 << 20
+_PHRASE = ["lang", "length", "phrase", "slot"]
+_ARRIVING_BYTES, _HELD_PHRASES = 1 << 20, 1 << 21
 
 
-def count_phrases(
-    docs: DataFrame, longest: int, min_count: int, shard_bytes: int = CHUNK_BYTES, bucket_bytes: int = CHUNK_BYTES
-) -> DataFrame:
+def count_phrases(docs: DataFrame, longest: int, min_count: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """`lang`, `length`, `phrase` and `count` of all phrases of up to `longest` words that occur `min_count` times.
 
     The empty phrase of each language counts all its words. An index covers about `shard_bytes` of text, and a bucket
-    takes the phrases of about `bucket_bytes`. Both bound the memory of a task, and neither affects the result.
+    takes as many phrases as two shards have. That bounds the memory of a task, and doesn't affect the result.
     """
     texts = unique_texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
     shorthand = Shorthand.survey(texts, size := text_bytes(texts), _split_words)
-    route = Route(_LISTING, bucket_count(size, bucket_bytes))
+    route = Route(_LISTING, bucket_count(size, 2 * shard_bytes))
 
     def send_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, shard_bytes):
@@ -48,16 +51,15 @@ def count_phrases(
             yield route.pack(pa.concat_tables(listings), np.concatenate(buckets))
 
     def add_up_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in chunks(batches, text_columns=["parcel"]):
-            held.append(_one_row_each(unpack(batch["parcel"], _LISTING)))
+        held, slot_totals = [], np.zeros(_SLOTS, np.int64)
+        for batch in chunks(batches, _ARRIVING_BYTES, ["parcel"]):
+            held.append(arrived := _one_row_each(unpack(batch["parcel"], _LISTING)))
+            np.add.at(slot_totals, *columns(arrived, "slot", "count"))
+            yield from _word_totals(arrived).to_batches()
             # A phrase that occurs everywhere still arrives once from every shard.
             if sum(map(len, held[1:])) > _HELD_PHRASES:
                 held = [_add_up(held)]
-        totals = _add_up(held)
-        words = totals.filter(pc.equal(totals["length"], 1))
-        blank = [words["lang"], np.zeros(len(words), np.int32), pa.repeat(b"", len(words)), words["count"]]
-        yield from _add_up([pa.table(blank, schema=totals.schema)]).to_batches()
+        totals = _add_up([rows.filter(slot_totals[rows["slot"].to_numpy()] >= min_count) for rows in held])
         yield from _spelled_out(totals.filter(pc.greater_equal(totals["count"], min_count)), shorthand).to_batches()
 
     parcels = texts.select("text", "lang").mapInArrow(send_phrases, PARCELS)
@@ -104,17 +106,25 @@ def _list_phrases(
 def _one_row_each(listings: pa.Table) -> pa.Table:
     counts, words = listings["counts"].combine_chunks(), ShortWords(listings["words"])
     rows = listings.select(["lang", "length"]).take(counts.value_parent_indices())
-    phrases = binary_array(words.data, np.append(0, words.ends[np.cumsum(rows["length"].to_numpy()) - 1]))
-    rows = rows.append_column("phrase", phrases.cast(pa.binary()))
-    return rows.append_column("count", counts.flatten().cast(pa.int64()))
+    bounds = np.append(0, words.ends[np.cumsum(rows["length"].to_numpy()) - 1])
+    slots = np.add.reduceat(mix(np.arange(256)).astype(np.uint32)[words.data], bounds[:-1], dtype=np.uint32) % _SLOTS
+    phrases, counts = binary_array(words.data, bounds).cast(pa.binary()), counts.flatten().cast(pa.int64())
+    return pa.table([*rows.columns, phrases, slots, counts], [*_PHRASE, "count"])
 
 
 def _add_up(counted: list[pa.Table]) -> pa.Table:
-    grouped = pa.concat_tables(counted).group_by(["lang", "length", "phrase"], use_threads=False)
+    grouped = pa.concat_tables(counted).group_by(_PHRASE, use_threads=False)
     return grouped.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
 
 
+def _word_totals(counted: pa.Table) -> pa.Table:
+    words = counted.filter(pc.equal(counted["length"], 1)).group_by("lang", use_threads=False)
+    langs, totals = words.aggregate([("count", "sum")]).columns
+    blank = {"length": np.zeros(len(langs), np.int32), "phrase": pa.repeat(b"", len(langs))}
+    return pa.table({"lang": langs, **blank, "count": totals})
+
+
 def _spelled_out(totals: pa.Table, shorthand: Shorthand) -> pa.Table:
     codes = ShortWords(totals["phrase"])
     words = pa.ListArray.from_arrays(codes.bounds, shorthand.words_of(codes.array()).cast(pa.binary()))
-    return totals.set_column(totals.column_names.index("phrase"), "phrase", pc.binary_join(words, b" "))
+    return totals.set_column(_PHRASE.index("phrase"), "phrase", pc.binary_join(words, b" ")).drop_columns("slot")

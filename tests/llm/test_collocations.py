@@ -41,7 +41,7 @@ def plain_collocations(texts: list[str | None], min_count: int) -> list[tuple]:
     return sorted(found, key=lambda row: (-row[5], -row[1], row[0].encode()))
 
 
-@pytest.mark.parametrize(("shard_bytes", "top"), [(1 << 22, 5000), (9000, 12)], ids=["one_shard", "many_shards"])
+@pytest.mark.parametrize(("shard_bytes", "top"), [(1 << 22, 5000), (4500, 12)], ids=["one_shard", "many_shards"])
 def test_rankings(spark, monkeypatch, shard_bytes, top):
     monkeypatch.setattr(shorthand, "_COMMON_WORDS", 20)
     monkeypatch.setattr(parcels, "_FAN_OUT", 9)
