@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetsift.cluster import attach
 from fleetsift.functions.numbers import finite_or_null
@@ -13,6 +12,7 @@ from fleetsift.functions.sql_text import with_sql
 from fleetsift.functions.times import micros
 from fleetsift.operators.fill import fill_missing
 from fleetsift.operators.grid import sampling_steps
+from fleetsift.operators.moments import with_rolling_moments
 from fleetsift.operators.rollup import HISTORY_METRICS, RUN_METRICS
 from fleetsift.operators.scaling import moments, standardize, z_scores
 from fleetsift.operators.timelines import Timelines
@@ -147,11 +147,5 @@ def rolling_by_duration(df: DataFrame, timelines: Timelines, metrics: Sequence[s
     """Add rolling statistics and `frame_rows`, over frames whose length follows each timeline's own step."""
     lengths = frame_lengths(df, timelines, duration).select(*timelines.keys, "frame_length")
     rows = attach(timelines.numbered(timelines.spread(df)), lengths, timelines.keys)
-    # Frame bounds must be literals. On this axis a distance of 1 covers exactly `frame_length` rows, whatever it is.
-    rows = rows.withColumn("_axis", F.expr("sample_index / (frame_length - 0.5D)"))
-
-    def columns(partition: str) -> dict[str, str]:
-        window = f"{partition} ORDER BY _axis RANGE 1 PRECEDING"
-        return _rolling(metrics, window) | {"frame_rows": "least(sample_index + 1, frame_length)"}
-
-    return timelines.with_trailing(rows, "frame_length", columns).drop("_axis")
+    rolled = with_rolling_moments(rows, timelines, metrics, "frame_length")
+    return with_sql(rolled, {"frame_rows": "least(sample_index + 1, frame_length)"})

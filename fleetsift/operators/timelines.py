@@ -166,20 +166,21 @@ class Timelines:
         return with_sql(rows.join(outside, slices), nearest).drop(_SLICE)
 
     def with_trailing(
-        self, df: DataFrame, frame_rows: int | str, columns: Callable[[str], Mapping[str, str]]
+        self, df: DataFrame, frame_rows: int | str, *steps: Callable[[str], Mapping[str, str]]
     ) -> DataFrame:
         """Add window expressions that see a row and those just before it, `frame_rows` in all.
 
-        `df` must be numbered. `columns` receives the PARTITION BY clause to use. Long timelines are cut into blocks,
-        and each block gets copies of the rows that lead up to it.
+        `df` must be numbered. Each step receives the PARTITION BY clause to use, and may build on the steps before.
+        Long timelines are cut into blocks no shorter than a frame, and each gets copies of the rows that lead up to it.
         """
-        keys = ", ".join(self.keys)
+        partition = f"PARTITION BY {', '.join(self.keys)}"
         if not self.is_sliced:
-            return with_sql(df, columns(f"PARTITION BY {keys}"))
-        size = max(2, max_group_rows(df.sparkSession) // 4)
+            return reduce(with_sql, (step(partition) for step in steps), df)
+        size = f"greatest({max(2, max_group_rows(df.sparkSession) // 4)}, {frame_rows})"
         own_block = f"sample_index div {size}"
-        blocks = f"explode(sequence({own_block}, (sample_index + {frame_rows} - 1) div {size}))"
-        framed = with_sql(with_sql(df, {"_block": blocks}), columns(f"PARTITION BY {keys}, _block"))
+        last_block = f"(sample_index + {frame_rows} - 1) div {size}"
+        blocks = with_sql(df, {"_block": f"explode(sequence({own_block}, {last_block}))"})
+        framed = reduce(with_sql, (step(f"{partition}, _block") for step in steps), blocks)
         return framed.where(f"_block = {own_block}").drop("_block")
 
     def with_totals(self, df: DataFrame, totals: Mapping[str, str]) -> DataFrame:
