@@ -49,7 +49,11 @@ def standard(*names: str) -> list[Metric]:
 
 
 def evaluate_metrics(
-    raw: DataFrame, metrics: Sequence[Metric] = STANDARD_METRICS, step: timedelta = STEP, lookback: timedelta = LOOKBACK
+    raw: DataFrame,
+    metrics: Sequence[Metric] = STANDARD_METRICS,
+    step: timedelta = STEP,
+    lookback: timedelta = LOOKBACK,
+    slice_width: timedelta | None = None,
 ) -> DataFrame:
     """The `value` of every series of the metrics at every step. All metrics are read at the same instants.
 
@@ -57,11 +61,12 @@ def evaluate_metrics(
     """
 
     def gauges(selectors: dict[str, Selector]) -> DataFrame:
-        return gauge_values(_samples_of(raw, selectors), step, lookback).drop("sample_ts")
+        return gauge_values(_samples_of(raw, selectors), step, lookback, slice_width).drop("sample_ts")
 
     parts = []
     if counters := {m.name: m.source for m in metrics if m.is_rate}:
-        parts.append(counter_rates(_samples_of(raw, counters), step, lookback).withColumnRenamed("rate", "value"))
+        rates = counter_rates(_samples_of(raw, counters), step, lookback, slice_width)
+        parts.append(rates.withColumnRenamed("rate", "value"))
     if levels := {m.name: m.source for m in metrics if not m.is_rate and not m.minus}:
         parts.append(gauges(levels))
     if differences := [m for m in metrics if m.minus]:

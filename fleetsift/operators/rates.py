@@ -2,15 +2,21 @@
 
 The input is unique, finite samples. A step looks back only a few minutes, so series are cut into blocks of time that
 overlap by that much. However long a series is, no task sees more than one block of it at once.
+
+However dense a series is, a block stays small too. Between two window edges only the first and the last sample matter,
+with the number of those between and what their resets lost. So dense series are first condensed to that, in slices of
+bounded size that spread over tasks. The results are the same either way.
 """
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsift.functions.sql_text import with_sql
 from fleetsift.functions.times import MICROS_PER_SECOND, floor_to, from_micros, micros, period_number, to_micros
+from fleetsift.operators.timelines import Timelines
 from fleetsift.schemas import LOOKBACK, SERIES, STEP
 
 BLOCK = timedelta(hours=1)
@@ -18,17 +24,39 @@ BLOCK = timedelta(hours=1)
 _EDGE_GAPS = 1.1
 
 _IN_BLOCK = f"OVER (PARTITION BY {', '.join(SERIES)}, block ORDER BY at)"
+_LOSS = "if(value < previous, previous, 0)"
 
 
-def reached_blocks(lookback: timedelta = LOOKBACK) -> Column:
-    """One row for the start of each block that has steps whose window holds the sample."""
-    at, size = to_micros("ts"), micros(BLOCK)
-    return F.explode(F.sequence(floor_to(at, size), floor_to(at + (micros(lookback) - 1), size), F.lit(size)))
-
+def dense_slice_width(raw: DataFrame) -> timedelta | None:
+    """The `slice_width` that suits the densest series among some samples, or None if every block fits into a task.
 
-def in_blocks(samples: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """A copy of each sample for every `block` that it reaches, with its time `at` in microseconds."""
-    return samples.select(*SERIES, to_micros("ts").alias("at"), "value", reached_blocks(lookback).alias("block"))
+    Only `node`, `metric` and `ts` are read. No series has more times than all those of its node and metric together.
+    """
+    blocks = raw.withColumn("block", period_number("ts", BLOCK))
+    return Timelines.measure(["node", "metric", "block"], blocks).slice_width
+
+
+def _in_blocks(samples: DataFrame, step: timedelta, lookback: timedelta, slice_width: timedelta | None) -> DataFrame:
+    """A copy of each sample for every `block` whose steps see it, with its time `at` in microseconds."""
+    rows = samples.select(*SERIES, to_micros("ts").alias("at"), "value")
+    if slice_width:
+        rows = _condense(rows, math.gcd(micros(step), micros(lookback)), micros(slice_width))
+    at, size = F.col("at"), micros(BLOCK)
+    reached = F.sequence(floor_to(at, size), floor_to(at + (micros(lookback) - 1), size), F.lit(size))
+    rows = rows.withColumn("block", F.explode(reached))
+    return rows if slice_width else with_sql(rows, {"stands_for": "1", "carried_loss": "double(NULL)"})
+
+
+def _condense(rows: DataFrame, edge_distance: int, slice_width: int) -> DataFrame:
+    """The first and last sample of each slice. The last `stands_for` the rest too, and has their `carried_loss`."""
+    until = F.least(*(-floor_to(-F.col("at"), width) for width in (edge_distance, slice_width)))
+    previous = F.lag("value").over(Window.partitionBy(*SERIES, "until").orderBy("at"))
+    slices = rows.withColumn("until", until).withColumn("previous", previous).groupBy(*SERIES, "until")
+    ends = slices.agg(
+        F.expr("struct(min(at) at, min_by(value, at) value, 1L stands_for, double(NULL) carried_loss) AS first"),
+        F.expr(f"struct(max(at) at, max_by(value, at) value, count(*) - 1 stands_for, sum({_LOSS}) carried_loss) last"),
+    )
+    return ends.selectExpr(*SERIES, "inline(array(first, last))").where("stands_for > 0")
 
 
 def _steps(start: str, stop: str, step: timedelta) -> str:
@@ -38,37 +66,37 @@ def _steps(start: str, stop: str, step: timedelta) -> str:
     return f"if({first} < {stop}, sequence({first}, {stop} - 1, {micros(step)}L), array())"
 
 
-def gauge_values(samples: DataFrame, step: timedelta = STEP, lookback: timedelta = LOOKBACK) -> DataFrame:
+def gauge_values(
+    samples: DataFrame, step: timedelta = STEP, lookback: timedelta = LOOKBACK, slice_width: timedelta | None = None
+) -> DataFrame:
     """At each step `ts`, the series' latest sample in `(ts - lookback, ts]`; no row if there is none."""
-    rows = with_sql(in_blocks(samples, lookback), {"until": f"least(lead(at) {_IN_BLOCK}, at + {micros(lookback)})"})
+    blocks = _in_blocks(samples, step, lookback, slice_width)
+    rows = with_sql(blocks, {"until": f"least(lead(at) {_IN_BLOCK}, at + {micros(lookback)})"})
     steps = with_sql(rows, {"t": f"explode({_steps('at', 'until', step)})"})
     return steps.select(
         *SERIES, from_micros(F.col("t")).alias("ts"), from_micros(F.col("at")).alias("sample_ts"), "value"
     )
 
 
-def counter_rates(samples: DataFrame, step: timedelta = STEP, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """At each step `ts` with at least two samples in `(ts - lookback, ts]`, the counter's `rate` per second."""
-    return block_rates(in_blocks(samples, lookback), step, lookback)
-
-
-def block_rates(blocks: DataFrame, step: timedelta = STEP, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """The rates at all steps of the given blocks, corrected for resets and extrapolated to the window's edges.
+def counter_rates(
+    samples: DataFrame, step: timedelta = STEP, lookback: timedelta = LOOKBACK, slice_width: timedelta | None = None
+) -> DataFrame:
+    """At each step `ts` with at least two samples in `(ts - lookback, ts]`, the counter's `rate` per second.
 
-    With running totals on every sample, a window is described by its first and last sample alone. So a sample goes
-    only to the steps whose window it opens or closes, not to all that hold it.
+    It is corrected for resets and extrapolated to the window's edges. With running totals on every sample, a window is
+    described by its first and last sample alone. So a sample goes only to the steps whose window it opens or closes.
     """
     reach = micros(lookback)
     rows = with_sql(
-        blocks,
+        _in_blocks(samples, step, lookback, slice_width),
         {
-            "position": f"row_number() {_IN_BLOCK}",
+            "position": f"sum(stands_for) {_IN_BLOCK}",
             "opens_from": f"greatest(lag(at) {_IN_BLOCK} + {reach}, at)",
             "closes_until": f"least(lead(at) {_IN_BLOCK}, at + {reach})",
             "previous": f"lag(value) {_IN_BLOCK}",
         },
     )
-    rows = with_sql(rows, {"lost": f"sum(if(value < previous, previous, 0)) {_IN_BLOCK}"})
+    rows = with_sql(rows, {"lost": f"sum(coalesce(carried_loss, {_LOSS})) {_IN_BLOCK}"})
     opened, closed = _steps("opens_from", f"at + {reach}", step), _steps("at", "closes_until", step)
     windows = (
         with_sql(rows, {"t": f"explode(concat({opened}, {closed}))"})

@@ -10,7 +10,7 @@ from fleetsift.cluster import job_folder, parquet_writer
 from fleetsift.functions.labels import Selector, sorted_labels
 from fleetsift.functions.times import period_start
 from fleetsift.operators.metrics import evaluate_metrics, standard
-from fleetsift.operators.rates import counter_increases, counter_rates, gauge_values
+from fleetsift.operators.rates import counter_increases, counter_rates, dense_slice_width, gauge_values
 from fleetsift.operators.samples import (
     SAMPLE_SCHEMA,
     finite_samples,
@@ -45,8 +45,12 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, "raw_samples")
 
 
+def _slice_width(spark: SparkSession, data_dir: str) -> timedelta | None:
+    return dense_slice_width(read_table(spark, data_dir, "raw_samples"))
+
+
 def _evaluate(spark: SparkSession, data_dir: str, names: Sequence[str], step: timedelta) -> DataFrame:
-    return evaluate_metrics(_raw(spark, data_dir), standard(*names), step)
+    return evaluate_metrics(_raw(spark, data_dir), standard(*names), step, slice_width=_slice_width(spark, data_dir))
 
 
 def dedup_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +136,8 @@ def counter_rate(
     spark: SparkSession, data_dir: str, step: timedelta = STEP, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
     """Every counter's per-second rate at every step, corrected for resets and extrapolated to the window's edges."""
-    return counter_rates(first_arrivals(finite_samples(_raw(spark, data_dir).where(is_counter()))), step, lookback)
+    counters = first_arrivals(finite_samples(_raw(spark, data_dir).where(is_counter())))
+    return counter_rates(counters, step, lookback, _slice_width(spark, data_dir))
 
 
 def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +149,8 @@ def gauge_at_steps(
     spark: SparkSession, data_dir: str, step: timedelta = STEP, lookback: timedelta = LOOKBACK
 ) -> DataFrame:
     """Every gauge's latest recent sample at every step."""
-    return gauge_values(first_arrivals(finite_samples(_raw(spark, data_dir).where(~is_counter()))), step, lookback)
+    gauges = first_arrivals(finite_samples(_raw(spark, data_dir).where(~is_counter())))
+    return gauge_values(gauges, step, lookback, _slice_width(spark, data_dir))
 
 
 def memory_used(spark: SparkSession, data_dir: str, step: timedelta = STEP) -> DataFrame:
@@ -155,7 +161,7 @@ def memory_used(spark: SparkSession, data_dir: str, step: timedelta = STEP) -> D
 
 def standard_metrics(spark: SparkSession, data_dir: str, step: timedelta = STEP) -> DataFrame:
     """The collector's eight metrics for every series and step, as the metric server would answer them."""
-    return evaluate_metrics(_raw(spark, data_dir), step=step)
+    return evaluate_metrics(_raw(spark, data_dir), step=step, slice_width=_slice_width(spark, data_dir))
 
 
 def node_table_from_samples(

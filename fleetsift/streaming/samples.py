@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetsift.cluster import join_stored, materialize
 from fleetsift.functions.times import period_number, period_start, time_literal
-from fleetsift.operators.rates import BLOCK, counter_rates
+from fleetsift.operators.rates import BLOCK, counter_rates, dense_slice_width
 from fleetsift.operators.samples import (
     FIRST_ARRIVAL,
     SAMPLE_KEY,
@@ -60,7 +60,7 @@ class CounterRates:
         periods = {number for (number,) in reached.select("period").distinct().collect()}
         stored = self.samples.read(periods | {number - 1 for number in periods})
         own = join_stored(stored, reached, ["node", "metric"], "left_semi")
-        rates = counter_rates(own).select("*", period)
+        rates = counter_rates(own, slice_width=dense_slice_width(stored)).select("*", period)
         self.rates.upsert(join_stored(rates, reached, key, "left_semi"), SAMPLE_KEY)
 
 

@@ -11,17 +11,18 @@ from hypothesis import strategies as st
 from fleetsift.cluster import MAX_GROUP_ROWS
 from fleetsift.functions.labels import Selector
 from fleetsift.functions.times import period_number
+from fleetsift.operators import rates
 from fleetsift.operators.features import FeatureSet
 from fleetsift.operators.label_merge import merge_on_shared_labels
 from fleetsift.operators.percentiles import exact_percentiles
-from fleetsift.operators.rates import counter_rates, gauge_values
+from fleetsift.operators.rates import counter_rates, dense_slice_width, gauge_values
 from fleetsift.operators.rollup import complete_timelines
 from fleetsift.operators.scaling import blend_and_flag, standardize
 from fleetsift.operators.timelines import Timelines
 from fleetsift.plans import history, history_sql, samples, samples_sql
 from fleetsift.plans.common_sql import by_metric
 from fleetsift.schemas import POD_METRICS, POD_USAGE
-from tests.helpers import at, column, frame, run_sql
+from tests.helpers import add_file, assert_same_rows, at, column, frame, run_sql
 
 WHOLE = Timelines(("node",), None, 1)
 SLICED = Timelines(("node",), timedelta(seconds=40), 1)
@@ -108,10 +109,43 @@ def test_exact_percentiles_agree_with_numpy(spark, configure):
 
 
 def test_a_rate_counts_the_rise_before_a_reset(spark):
-    rates = counter_rates(series(spark, [(30, 100), (90, 160), (150, 20), (210, 80), (270, 140)]))
-    rates = {row.ts: row.rate for row in rates.collect()}
-    assert rates[at(300)] == pytest.approx(200 / 240)
-    assert (min(rates), max(rates)) == (at(90), at(495))
+    found = counter_rates(series(spark, [(30, 100), (90, 160), (150, 20), (210, 80), (270, 140)]))
+    found = {row.ts: row.rate for row in found.collect()}
+    assert found[at(300)] == pytest.approx(200 / 240)
+    assert (min(found), max(found)) == (at(90), at(495))
+
+
+def test_a_dense_hour_is_condensed_in_bounded_slices_with_the_same_results(spark, configure, tmp_path):
+    random = np.random.default_rng(6)
+    times = np.unique(np.concatenate([random.integers(3000, 9000, 9000) / 10, np.arange(0, 1500, 15.0)]))
+    values = random.random(len(times)).cumsum() % 9
+    points = [(metric, *point) for metric in ("dense_total", "dense_level") for point in zip(times, values)]
+    rows = [(number, "a", metric, None, at(t), value, at(t)) for number, (metric, t, value) in enumerate(points)]
+    data_dir = add_file(tmp_path, "raw_samples", rows)
+    dense = series(spark, [*zip(times.tolist(), values.tolist())])
+    assert dense_slice_width(dense) is None
+
+    configure(MAX_GROUP_ROWS, 100)
+    assert_same_rows(samples.counter_rate(spark, data_dir), run_sql(samples_sql.COUNTER_RATES, data_dir))
+    assert_same_rows(samples.gauge_at_steps(spark, data_dir), run_sql(samples_sql.GAUGE_STEPS, data_dir))
+    width, uneven = dense_slice_width(dense), (timedelta(seconds=21), timedelta(seconds=70))
+    assert_same_rows(counter_rates(dense, *uneven, width), counter_rates(dense, *uneven))
+    # Two samples stay of each slice, and slices also end at every multiple of seven seconds.
+    assert rates._in_blocks(dense, *uneven, width).count() <= 2 * (600 / 7 + 600 / width.total_seconds() + 60)
+
+
+@pytest.mark.parametrize(("frame_rows", "limit"), [(1, 50_000), (700, 50_000), (333, 400)])
+def test_rolling_moments_of_any_frame_length_are_precise(spark, configure, tmp_path, frame_rows, limit):
+    configure(MAX_GROUP_ROWS, limit)
+    random = np.random.default_rng(frame_rows)
+    values = np.where(random.random(2000) < 0.2, np.nan, 1e9 + random.random(2000))
+    values[300:700], values[1100:1900] = np.nan, 0.1
+    add_file(tmp_path, "node_metrics", [("a", at(i), value, None, 0.1, 1.0) for i, value in enumerate(values)])
+    found = history.rolling_stats_by_duration(spark, str(tmp_path), timedelta(seconds=frame_rows))
+    found = frame(found.where("metric = 'cpu_usage'"))
+    frames = [pd.Series(values[max(0, end - frame_rows) : end]).dropna() for end in range(1, 2001)]
+    np.testing.assert_allclose(found.rolling_mean, [known.mean() for known in frames], rtol=1e-12)
+    np.testing.assert_allclose(found.rolling_std, [(known - known.max()).std() for known in frames], rtol=1e-5)
 
 
 def test_a_gauge_sample_expires_after_exactly_five_minutes(spark):
