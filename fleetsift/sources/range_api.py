@@ -45,8 +45,15 @@ def query_template(metric: Metric) -> str:
     return f"{select(metric.source)} - {select(metric.minus)}" if metric.minus else select(metric.source)
 
 
+def query_for(metric: str, node: str) -> str:
+    """The query for one metric and node. Any other than the standard metrics is asked for by its name."""
+    node_test = "" if node == ALL_NODES else f"node={json.dumps(node, ensure_ascii=False)},"
+    templates = (query_template(standard) for standard in STANDARD_METRICS if standard.name == metric)
+    return next(templates, f"{metric}{{%1$s}}").replace("%1$s", node_test)
+
+
 def _query_text() -> Column:
-    """The query for a row's metric and node. Any other than the standard metrics is asked for by its name."""
+    """`query_for` a row's metric and node."""
     node_test = F.expr(f"if(node = '{ALL_NODES}', '', concat('node=', trim(BOTH '[]' FROM to_json(array(node))), ','))")
     name = F.col("metric")
     standard = (F.when(name == m.name, F.format_string(query_template(m), node_test)) for m in STANDARD_METRICS)
@@ -94,11 +101,12 @@ class HttpSource:
         # Bodies may be large, so each is handed back before the next is fetched.
         for batch in batches:
             for position, request in enumerate(batch.to_pylist()):
-                status, body = self._fetch(request)
+                status, body = self.fetch(request)
                 answered = batch.slice(position, 1).append_column("http_status", pa.array([status], pa.int32()))
                 yield answered.append_column("body", pa.array([body], pa.string()))
 
-    def _fetch(self, request: dict) -> tuple[int | None, str | None]:
+    def fetch(self, request: dict) -> tuple[int | None, str | None]:
+        """The status and body for one row of `range_requests`."""
         fields = {"query": "query", "start": "start_epoch", "end": "end_epoch", "step": "step_seconds"}
         arguments = urlencode({name: request[column] for name, column in fields.items()})
         try:

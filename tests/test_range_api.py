@@ -5,8 +5,9 @@ import json
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
-from fleetsift.plans.collector import collect_from_server
-from fleetsift.sources.range_api import HttpSource, http_get, land_answers, range_requests
+from fleetsift.plans.collector import collect_from_server, query_server
+from fleetsift.sources.range_api import HttpSource, http_get, land_answers, query_for, range_requests
+from fleetsift.sources.server_table import ServerTable
 from tests.helpers import at
 from tests.odd_rows import answer
 
@@ -29,6 +30,7 @@ def test_requests_carry_query_range_step_and_timeout(spark):
         ["node_memory_MemTotal_bytes{} - node_memory_MemFree_bytes{}"],
         ['node_load1{node="n",}'],
     ]
+    assert [row.query for row in answers] == [query_for(metric, node) for node, metric in wanted]
     assert sent == [{"start": ["1772934600"], "end": ["1772938200"], "step": ["15.0"]}] * 3
     assert answers[0].body.startswith(f"{SERVER}api/v1/query_range?") and answers[0].http_status == 60
 
@@ -80,3 +82,49 @@ def test_nodes_are_found_on_the_server_and_asked_for_one_by_one(spark, tmp_path)
     source = HttpSource(SERVER, 2, lambda url, timeout: (200, own if "node%3D" in url else roll_call))
     files = collect_from_server(spark, source, str(tmp_path), end=at(3600)).collect()
     assert sorted((file.node, file.row_count) for file in files) == [("a", 1), ("a", 1), ("b", 1), ("b", 1)]
+
+
+def logging_server(log):
+    """A server that notes every request in a file, and answers with a point at each end of the range."""
+
+    def get(url, timeout):
+        with open(log, "a") as file:
+            print(url, file=file)
+        if "broken" in url:
+            raise TimeoutError
+        asked = parse_qs(urlsplit(url).query)
+        values = [[asked[end][0], asked["start"][0]] for end in ("start", "end")]
+        return 200, json.dumps({"data": {"result": [{"values": values}]}})
+
+    log.touch()
+    return HttpSource(SERVER, 3, get)
+
+
+def test_filters_on_the_server_table_decide_which_requests_are_made(spark, tmp_path):
+    def rows_and_requests(condition):
+        log.write_text("")
+        return sorted(table.read(spark, condition).collect()), len(log.read_text().splitlines())
+
+    log = tmp_path / "requests"
+    table = ServerTable(logging_server(log), ["web-1", "web-2", "db", "broken", "db"], at(0), at(9000))
+    whole, requests = rows_and_requests("true")
+    assert requests == len(whole) == 3 * 4 * 8 and whole[-1].range_end == at(9000)
+    assert {row.node for row in whole if row.http_status is None} == {"broken"}
+    for condition, wanted in {
+        f"node LIKE 'web%' AND range_end > TIMESTAMP_NTZ '{at(7200)}'": 2 * 8,
+        f"node != 'db' AND metric IN ('cpu_usage', 'other') AND range_start <= TIMESTAMP_NTZ '{at(3600)}'": 2 * 3,
+        "node = 'unknown'": 0,
+        "true": len(whole),
+    }.items():
+        rows, requests = rows_and_requests(condition)
+        assert requests == len(rows) == wanted and set(rows) <= set(whole)
+    both = table.read(spark, "node = 'db'").union(table.read(spark, "node = 'web-1'"))
+    assert sorted(both.collect()) == [row for row in whole if row.node in ("db", "web-1")]
+
+
+def test_a_server_can_be_queried_for_samples(spark, tmp_path):
+    source = logging_server(tmp_path / "requests")
+    found = query_server(spark, source, at(0), at(7200), "metric = 'cpu_usage' AND node > 'a'", ["a", "b", "broken"])
+    first = 1772934600
+    expected = [("b", "cpu_usage", "{}", at(seconds), first + min(seconds, 3600)) for seconds in (0, 3600, 7200)]
+    assert sorted(found.collect()) == expected and len((tmp_path / "requests").read_text().splitlines()) == 4
