@@ -4,17 +4,20 @@ Each task indexes the documents that it reads, so no text is shuffled. A search
 Only the blocks that match travel, still compressed, to the task that searches their shard, and Spark merges the heaps.
 """
 
+import json
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetsift import folders
 from fleetsift.cluster import attach, discarding_intermediates, materialize
 from fleetsift.llm.arrays import bounds_of, encode, runs_of
 from fleetsift.llm.corpus import unique_texts
@@ -31,6 +34,19 @@ class LexicalIndex:
     documents: int
     scoring: Bm25
 
+    def save(self, folder: str) -> None:
+        """Keep the index beyond this application. Its description comes last, so a stopped save can be repeated."""
+        described = {"blocks": f"blocks/{uuid.uuid4().hex}", "documents": self.documents, **asdict(self.scoring)}
+        self.blocks.write.parquet(f"{folder}/{described['blocks']}")
+        folders.publish_text(self.blocks.sparkSession, folder, "index.json", json.dumps(described))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LexicalIndex":
+        """An index that was saved."""
+        described = json.loads(folders.read_text(spark, f"{folder}/index.json"))
+        blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/{described.pop('blocks')}")
+        return cls(blocks, described.pop("documents"), Bm25(**described))
+
 
 def build_index(
     docs: DataFrame, scoring: Bm25 = Bm25(), shard_bytes: int = 16 << 20, block_size: int = 64

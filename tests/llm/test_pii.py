@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from fleetsift.llm.boosting import BoostedTrees
+from fleetsift.llm.corpus import read_documents
 from fleetsift.llm.pii import fit_pii_model, redact_personal_data
 from fleetsift.llm.pii_examples import made_up_examples
 from tests.llm.corpora import ODD_TEXTS, by_id, table, untidy
@@ -81,6 +82,17 @@ def test_accuracy_on_sentences_that_training_did_not_see(spark, model):
     assert len(added & marked) > 0.95 * len(added) > 200
 
 
+def test_numbers_in_the_corpus_that_fail_the_check_are_no_cards_without_a_cue(spark, medium_data, model):
+    docs = read_documents(spark, medium_data)
+    texts, failing = by_id(docs, "text"), []
+    for doc_id, (spans,) in by_id(redact_personal_data(docs, model), "spans").items():
+        cards = {(span["start"], span["end"]) for span in spans if span["kind"] == "card"}
+        for match in re.finditer(PLAIN_RULES["card"][0], texts[doc_id][0]):
+            if len(digits(match[0])) == 16 and not is_card(match[0]):
+                failing.append(match.span() in cards)
+    assert len(failing) > 5 and not any(failing)
+
+
 def test_very_long_runs_and_very_many_spans(spark, model):
     texts = {1: "a" * 200_000 + " @ ", 2: "1 " * 20_000, 3: "7" * 200_000}
     texts |= {4: "é 10.0.0.1 and " * 5000, 5: "a@b" + ".c" * 20_000}

@@ -7,13 +7,14 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import MAX_BROADCAST_BYTES
 from fleetsift.llm.max_score import Heap
 from fleetsift.llm.postings import Bm25, Shard, index_shard
-from fleetsift.llm.search import build_index, search
+from fleetsift.llm.search import LexicalIndex, build_index, search
 from tests.llm.corpora import ODD_TEXTS, overlapping_texts, prose, table, untidy
 
 
@@ -54,6 +55,12 @@ def test_rankings(spark, configure, is_tight):
     assert sorted(found.collect()) == sorted(expected)
 
 
+def test_a_saved_index_keeps_its_scoring(spark, tmp_path):
+    build_index(table(spark, {1: "a a b", 2: "b"}), Bm25(k1_tenths=0)).save(str(tmp_path))
+    found = search(LexicalIndex.load(spark, str(tmp_path)), spark.sql("select 7 as item_id, 'A' as text"))
+    assert found.collect() == [(7, 1, 1, math.floor(1000 * math.log(2)) * 10**6)]
+
+
 def test_most_blocks_stay_compressed(monkeypatch):
     def counting(shard, blocks):
         opened.update(blocks.tolist())
@@ -64,7 +71,7 @@ def test_most_blocks_stay_compressed(monkeypatch):
     plain, query = PlainRanking(texts), "w1 w2 w3 w4 w700 w900"
     batch = pa.record_batch({"doc_id": list(texts), "text": list(texts.values())})
     rows, terms = pa.Table.from_batches(index_shard(batch, Bm25(), plain.corpus, 32)), sorted(terms_of(query))
-    rows = rows.filter(pa.compute.is_in(rows["term"], pa.array([b"", *terms]))).sort_by("term")
+    rows = rows.filter(pc.is_in(rows["term"], pa.array([b"", *terms]))).sort_by("term")
     monkeypatch.setattr(Shard, "decompress", counting)
     heap = Heap(3)
     heap.search(Shard(rows, Bm25()), np.arange(len(terms)), np.array([*map(plain.weight, terms)]))

@@ -2,8 +2,6 @@
 
 import os
 
-import pytest
-
 import corpus_pipeline
 from fleetsift.cluster import MAX_BROADCAST_BYTES
 from fleetsift.llm.staging import apply_stages, id_buckets
