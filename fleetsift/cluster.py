@@ -31,8 +31,9 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Enough partitions to keep the cluster busy with parts of uneven size."""
-    return max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Enough partitions to keep the cluster busy with parts of uneven size, and no more than a table has buckets."""
+    wanted = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -119,7 +119,7 @@ class ModelStore:
         return whole.select(*self.keys, *StructType.fromDDL(detector.saved_schema).names, "fitted_in")
 
     def save(self, models: DataFrame) -> None:
-        """Make newly fitted models the current ones of their keys. Saves that proved unreadable are given up."""
+        """Make new models, whose rows tell their `model_rows`, the current ones. Unreadable saves are given up."""
         names = F.lit(self.recipe.features.names)
         origin = {
             "saved_at": time_literal(datetime.now(UTC)),
@@ -127,8 +127,7 @@ class ModelStore:
             "settings": F.lit(self.recipe.settings),
             "fitted_in": F.lit(self.run),
         }
-        sizes = models.groupBy(*self.keys).agg(F.count("*").alias("model_rows"))
-        stamped = models.join(sizes, self.keys).withColumns(origin)
+        stamped = models.withColumns(origin)
         saves = stamped.withColumn("model_id", F.shiftrightunsigned(F.xxhash64(*self.keys, "saved_at"), 1))
         with self._tolerating("update"):
             table = self._open()

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import join_stored, materialize, max_group_rows
+from fleetsift.cluster import attach, join_stored, materialize, max_group_rows
 from fleetsift.detectors.arrays import extended, matrix
 from fleetsift.detectors.base import Detector
 from fleetsift.detectors.sharding import grouped, into_shards, into_stretches, store_shards
@@ -40,8 +40,9 @@ def fit_and_score(
 ) -> Fitted:
     """Fit the detectors to each timeline, and replace `features` by their scores.
 
-    The new models of the `kept` detectors are returned too, with the vectors' `scaler` if they have one. A timeline
-    uses its saved model and fits none if the `input_width` matches, unless it had a single row then and has more now.
+    The new models of the `kept` detectors are returned too, with the number of their `model_rows`, and with the
+    vectors' `scaler` if they have one. A timeline uses its saved model and fits none if the `input_width` matches,
+    unless it had a single row then and has more now.
     """
     kept, (short, long) = kept or {}, _split(vectors, timelines)
     fitted = _fit_in_tasks(short, timelines.keys, detectors, kept)
@@ -54,7 +55,8 @@ def fit_and_score(
         if detector in kept and new is not None:
             training_rows = f"floor(population * {detector.training_share}D) AS training_rows"
             fitted_to = long.where("sample_index = 0").selectExpr(*keys, _INPUT_WIDTH, training_rows, *_scaler(long))
-            models[detector] = models[detector].unionByName(new.join(fitted_to, keys))
+            sizes = new.groupBy(*keys).agg(F.count("*").alias("model_rows"))
+            models[detector] = models[detector].unionByName(attach(new, fitted_to.join(sizes, keys), keys))
     return Fitted(fitted.scores.unionByName(scores.select(*fitted.scores.columns)), models)
 
 
@@ -110,7 +112,10 @@ def _fit_in_tasks(vectors: DataFrame, keys: Sequence[str], detectors: Sequence[D
     else:
         result = groups.applyInArrow(lambda rows: run(rows, None), schema)
     result = materialize(result) if kept else result
-    models = {detector: result.select(*keys, F.inline(kind), *_scaler(result)) for detector, kind in kinds.items()}
+    models = {
+        detector: result.select(*keys, F.size(kind).cast("long").alias("model_rows"), F.inline(kind), *_scaler(result))
+        for detector, kind in kinds.items()
+    }
     return Fitted(result.drop(*kinds.values(), "scaler"), models)
 
 

@@ -93,5 +93,5 @@ def _detect_hours(
     store.save(trained)
 
     hours = vectors.where("sample_index = 0").select(*timelines.keys)
-    hourly_networks = attach(hours, networks.unionByName(trained.drop("scaler")), NODE)
+    hourly_networks = attach(hours, networks.unionByName(trained.drop("scaler", "model_rows")), NODE)
     return detect(timelines.spread(vectors), timelines, seed, percentile, hourly_networks, tuning).scores
