@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetsift.cluster import join_stored, materialize
 from fleetsift.functions.sql_text import with_sql
 from fleetsift.functions.times import floor_to, from_micros, micros, to_micros
+from fleetsift.operators.moments import with_rolling_moments
 from fleetsift.operators.fill import fill_forward
 from fleetsift.operators.reshape import stack_metrics
 from fleetsift.operators.scaling import is_constant, moments
@@ -22,6 +23,8 @@ _LARGEST = 1e140
 _SIGMA_PER_MEDIAN = 1.4826
 # Readings within so many deviations of a line agree with it.
 _AGREEING = 3
+# Even a metric that never varies counts as noisy by this share of its level.
+_LEAST_NOISE = 1e-3
 
 
 def stuck_stretches(df: DataFrame, timelines: Timelines, metrics: Sequence[str], min_readings: int) -> DataFrame:
@@ -104,3 +107,34 @@ def overlap_conflicts(df: DataFrame, keys: Sequence[str], metrics: Sequence[str]
             F.max("spread").alias("max_spread"),
         )
     )
+
+
+def lasting_shifts(values: DataFrame, timelines: Timelines, frame_rows: int, deviations: float) -> DataFrame:
+    """The moments from which a known `value` stays on another level, with its mean `level_before` and `level_after`.
+
+    A moment's `strength` is the distance between the means of the `frame_rows` values before it and of those from it
+    on, in deviations within those two frames. A spike widens the deviation more than it moves the mean, and a steady
+    slope stays below 3.5. Of consecutive moments stronger than `deviations`, the strongest is reported.
+    """
+
+    def one_frame_back(partition: str) -> dict[str, str]:
+        over = f"OVER ({partition} ORDER BY sample_index)"
+        return {
+            "level_before": f"lag(value_rolling_mean, {frame_rows}) {over}",
+            "noise_before": f"lag(value_rolling_std, {frame_rows}) {over}",
+            "since": f"lag(ts, {frame_rows - 1}) {over}",
+        }
+
+    if frame_rows < 2:
+        raise ValueError("A frame needs two rows to have a deviation.")
+    rolled = with_rolling_moments(timelines.numbered(values), timelines, ["value"], str(frame_rows))
+    frames = timelines.with_trailing(rolled, frame_rows + 1, one_frame_back)
+    frames = frames.where(f"sample_index >= {2 * frame_rows - 1}").selectExpr("*", "value_rolling_mean AS level_after")
+    level = "greatest(abs(level_before), abs(level_after))"
+    noise = f"hypot(noise_before, value_rolling_std) / sqrt(2) + {_LEAST_NOISE}D * {level}"
+    measured = frames.withColumn("strength", F.expr(f"nanvl(try_divide(abs(level_after - level_before), {noise}), 0)"))
+    strong = timelines.numbered(measured.where(F.col("strength") > deviations), "strong_index")
+    # Rounding lets the earlier of two moments win if they differ only in their last digits.
+    peak = F.expr("min(struct(-round(strength, 6) AS order, since AS ts, level_before, level_after, strength)) AS peak")
+    peaks = strong.groupBy(*timelines.keys, F.expr("sample_index - strong_index")).agg(peak)
+    return peaks.select(*timelines.keys, "peak.*").drop("order")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetsift.cluster import job_folder, materialize
 from fleetsift.functions.times import MICROS_PER_SECOND
-from fleetsift.operators.audits import load_per_step, stuck_stretches, unexplained_excess
+from fleetsift.operators.audits import lasting_shifts, load_per_step, stuck_stretches, unexplained_excess
 from fleetsift.operators.features import FRAME_ROWS, frame_lengths, rolling_by_duration
 from fleetsift.operators.fill import interpolate
 from fleetsift.operators.grid import clock_alignment, filled_grid, grid_gaps, regular_grid
@@ -144,6 +144,14 @@ def flag_metric_peaks(spark: SparkSession, data_dir: str, percentile: float = PE
     return peaks.select("node", "metric", "ts", "sample_index", "value", "scaled", "threshold")
 
 
+def level_shifts(spark: SparkSession, data_dir: str, frame_rows: int = 40, deviations: float = 4) -> DataFrame:
+    """When each node metric moved to another level and stayed there. Fitted models come to take that for normal."""
+    readings, timelines = _nodes(spark, data_dir)
+    values = stack_metrics(timelines.spread(readings), ["node", "ts"], NODE_METRICS, value="{metric}")
+    per_metric = timelines.within("metric", fan_out=len(NODE_METRICS))
+    return lasting_shifts(values.where("value IS NOT NULL"), per_metric, frame_rows, deviations)
+
+
 def unaccounted_load(
     spark: SparkSession, data_dir: str, deviations: float = 3, step: timedelta = timedelta(minutes=1)
 ) -> DataFrame:

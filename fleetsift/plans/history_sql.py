@@ -76,6 +76,24 @@ ROLLING_BY_DURATION = f"""
                  ) AS frame
           FROM ({NODE_VALUES}) JOIN ({SAMPLING_STEPS}) USING (node))"""
 
+LEVEL_SHIFTS = f"""
+    WITH framed AS (
+        SELECT *, row_number() OVER (PARTITION BY node, metric ORDER BY ts) AS i,
+               avg(value) OVER past AS level_before, avg(value) OVER future AS level_after,
+               sqrt((var_samp(value) OVER past + var_samp(value) OVER future) / 2) AS noise
+        FROM ({NODE_VALUES}) WHERE value IS NOT NULL
+        WINDOW past AS (PARTITION BY node, metric ORDER BY ts ROWS BETWEEN 40 PRECEDING AND 1 PRECEDING),
+               future AS (PARTITION BY node, metric ORDER BY ts ROWS BETWEEN CURRENT ROW AND 39 FOLLOWING)
+        QUALIFY count(*) OVER past + count(*) OVER future = 80),
+    measured AS (
+        SELECT *, abs(level_after - level_before)
+                  / nullif(noise + 0.001 * greatest(abs(level_before), abs(level_after)), 0) AS strength
+        FROM framed)
+    SELECT node, metric, ts, level_before, level_after, strength
+    FROM (SELECT *, i - row_number() OVER (PARTITION BY node, metric ORDER BY ts) AS run
+          FROM measured WHERE strength > 4)
+    QUALIFY row_number() OVER (PARTITION BY node, metric, run ORDER BY round(strength, 6) DESC, ts) = 1"""
+
 POD_SUMS = f"""
     SELECT node, ts, count(*) AS series_count, count(DISTINCT (namespace, pod)) AS pod_count,
            {each("coalesce(sum($), 0) AS aggregated_$", POD_METRICS)}

@@ -5,12 +5,14 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from fleetsift.cluster import MAX_GROUP_ROWS
 from fleetsift.operators.audits import overlap_conflicts, stuck_stretches, unexplained_excess
 from fleetsift.operators.investigation import suspects
 from fleetsift.operators.timelines import Timelines
-from fleetsift.plans.history import unaccounted_load
+from fleetsift.plans.history import level_shifts, unaccounted_load
+from fleetsift.plans.history_sql import LEVEL_SHIFTS
 from fleetsift.schemas import NODE, TABLES
-from tests.helpers import add_file, at
+from tests.helpers import add_file, assert_same_rows, at, run_sql
 
 READINGS = "node string, ts timestamp_ntz, x double"
 
@@ -63,3 +65,15 @@ def test_each_episode_has_its_own_suspect_or_says_that_it_has_none(spark):
     found = found.select("start_index", "pod", "readings", "peak_z", "peak_cpu_share").collect()
     peak = pytest.approx(3), 0.5
     assert sorted(found) == [(3, "early", 3, *peak), (8, "late", 2, *peak), (12, None, 0, None, None)]
+
+
+@pytest.mark.parametrize("limit", [50_000, 100], ids=["whole", "sliced"])
+def test_steps_are_level_shifts_but_spikes_and_slopes_are_not(spark, configure, tmp_path, limit):
+    configure(MAX_GROUP_ROWS, limit)
+    place, noise = np.arange(500), np.random.default_rng(0).normal(10, 0.1, 500)
+    steps = np.where(place % 9 == 4, np.nan, noise + 2 * (place >= 150) - 3 * (place >= 333))
+    columns = steps, noise + place, noise + 50 * (place == 200), 7.0 * (place >= 420)
+    data_dir = add_file(tmp_path, "node_metrics", [("a", at(15 * i), *row) for i, row in enumerate(zip(*columns))] * 2)
+    found = level_shifts(spark, data_dir).toArrow().sort_by("ts")
+    assert found["ts"].to_pylist() == [at(15 * 150), at(15 * 333), at(15 * 420)]
+    assert_same_rows(found, run_sql(LEVEL_SHIFTS, data_dir))
