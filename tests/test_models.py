@@ -134,8 +134,9 @@ def test_svm_passes_shrink_and_the_check_finds_the_optimum(spark, configure, mon
 
     steps, rows, _ = zip(*(record.args for record in caplog.records if record.name == svm_passes.__name__))
     passes = rows[: steps.index("check")]
-    assert list(passes) == sorted(passes, reverse=True) and 1.5 * passes[-1] < passes[0] < len(result) / 3
-    assert steps[-1] == "check" and (candidates or steps.count("check") > 1)
+    assert list(passes) == sorted(passes, reverse=True) and passes[-1] < passes[0] < len(result) / 3
+    # A start with spare rows sheds many. One without them lacks some, which only a check can bring back.
+    assert steps[-1] == "check" and (1.5 * passes[-1] < passes[0] if candidates else steps.count("check") > 1)
 
 
 def test_a_node_first_seen_with_one_row_is_trained_once_it_has_more(spark, tmp_path):
