@@ -6,6 +6,8 @@ import numpy as np
 
 _RIDGE = 1.0
 _NEWTON_STEPS = 25
+_MOST_CUTS = 32
+_LEAST_GAIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -29,22 +31,30 @@ class BoostedTrees:
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, trees: int, depth: int, rate: float) -> "BoostedTrees":
         """Grow each tree as a Newton step on the logistic loss of those before it."""
+        cuts = [(number, cut) for number, values in enumerate(features.T) for cut in _cuts(values)]
+        sides = (features[:, [number for number, _ in cuts]] <= [cut for _, cut in cuts]).astype(float)
         grown, margins = [], np.zeros(len(labels))
         for _ in range(trees):
             predicted = _sigmoid(margins)
-            grown.append(_grow(features, labels - predicted, predicted * (1 - predicted), depth, rate))
+            grown.append(_grow(cuts, sides, labels - predicted, predicted * (1 - predicted), depth, rate))
             margins += _predict(grown[-1], features)
         return cls(tuple(grown))
 
+    @classmethod
+    def cross_fit(
+        cls, features: np.ndarray, labels: np.ndarray, folds: np.ndarray, trees: int, depth: int, rate: float
+    ) -> tuple["BoostedTrees", np.ndarray]:
+        """Trees of all rows, calibrated on each row's margin without its fold; and those held-out probabilities."""
+        margins = np.zeros(len(labels))
+        for held_out in (folds == fold for fold in np.unique(folds)):
+            blind = cls.fit(features[~held_out], labels[~held_out], trees, depth, rate)
+            margins[held_out] = blind._margins(features[held_out])
+        scale, shift = _calibration(margins, labels)
+        return cls(cls.fit(features, labels, trees, depth, rate).trees, scale, shift), _sigmoid(scale * margins + shift)
+
     def calibrated(self, features: np.ndarray, labels: np.ndarray) -> "BoostedTrees":
-        """The same trees with the scale and shift that make their probabilities fit held-out rows (Platt, 1999)."""
-        design = np.column_stack((self._margins(features), np.ones(len(labels))))
-        weights = np.zeros(2)
-        for _ in range(_NEWTON_STEPS):
-            predicted = _sigmoid(design @ weights)
-            curvature = design.T * (predicted * (1 - predicted)) @ design + _RIDGE * np.eye(2)
-            weights += np.linalg.solve(curvature, design.T @ (labels - predicted) - _RIDGE * weights)
-        return BoostedTrees(self.trees, *weights.tolist())
+        """The same trees with the scale and shift that make their probabilities fit held-out rows."""
+        return BoostedTrees(self.trees, *_calibration(self._margins(features), labels))
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         return _sigmoid(self.scale * self._margins(features) + self.shift)
@@ -60,34 +70,59 @@ class BoostedTrees:
 
 
 def threshold_for_precision(probabilities: np.ndarray, labels: np.ndarray, precision: float) -> float:
-    """The lowest probability, from one half up, at which the rows that reach it are right with the given precision."""
-    for threshold in np.linspace(0.5, 0.99, 50).tolist():
-        chosen = labels[probabilities >= threshold]
-        if chosen.sum() >= precision * len(chosen):
-            return threshold
-    return 1.0
+    """The lowest probability, from one half up, at which the rows that reach it are right with the given precision.
+
+    If there is none that some row reaches, it is the one that makes the fewest errors.
+    """
+    thresholds = np.linspace(0.5, 0.99, 50)
+    is_chosen = probabilities >= thresholds[:, None]
+    chosen, right = is_chosen.sum(axis=1), is_chosen @ labels
+    is_precise = (chosen > 0) & (right >= precision * chosen)
+    return float(thresholds[is_precise.argmax() if is_precise.any() else (2 * right - chosen).argmax()])
+
+
+def _calibration(margins: np.ndarray, labels: np.ndarray) -> list[float]:
+    """The scale and the shift that turn margins into the log-odds of the labels (Platt, 1999)."""
+    design, weights = np.column_stack((margins, np.ones(len(labels)))), np.zeros(2)
+    for _ in range(_NEWTON_STEPS):
+        predicted = _sigmoid(design @ weights)
+        curvature = design.T * (predicted * (1 - predicted)) @ design + _RIDGE * np.eye(2)
+        weights += np.linalg.solve(curvature, design.T @ (labels - predicted) - _RIDGE * weights)
+    return weights.tolist()
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
+def _cuts(values: np.ndarray) -> list[float]:
+    """A bounded number of places between a feature's distinct values."""
+    distinct = np.unique(values)
+    return ((distinct[:-1] + distinct[1:]) / 2)[:: 1 + len(distinct) // _MOST_CUTS].tolist()
+
+
 def _grow(
-    features: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int, rate: float
+    cuts: list[tuple[int, float]],
+    sides: np.ndarray,
+    residuals: np.ndarray,
+    curvatures: np.ndarray,
+    depth: int,
+    rate: float,
 ) -> Split | float:
+    """A tree for some rows. `sides` has a column per cut, which is 1 for the rows below it."""
     residual, curvature = residuals.sum(), curvatures.sum()
-    best, best_gain = None, residual**2 / (curvature + _RIDGE)
-    for feature in range(features.shape[1] if depth else 0):
-        values, bins = np.unique(features[:, feature], return_inverse=True)
-        below, weight = (np.bincount(bins, each).cumsum()[:-1] for each in (residuals, curvatures))
-        gains = below**2 / (weight + _RIDGE) + (residual - below) ** 2 / (curvature - weight + _RIDGE)
-        if len(gains) and gains.max() > best_gain:
-            best, best_gain = (feature, float(values[gains.argmax() : gains.argmax() + 2].mean())), gains.max()
-    if best is None:
-        return float(rate * residual / (curvature + _RIDGE))
-    is_low = features[:, best[0]] <= best[1]
-    branches = (_grow(features[side], residuals[side], curvatures[side], depth - 1, rate) for side in (is_low, ~is_low))
-    return Split(*best, *branches)
+    leaf = float(rate * residual / (curvature + _RIDGE))
+    if not depth or not cuts:
+        return leaf
+    below, weight = residuals @ sides, curvatures @ sides
+    gains = below**2 / (weight + _RIDGE) + (residual - below) ** 2 / (curvature - weight + _RIDGE)
+    if gains.max() <= residual**2 / (curvature + _RIDGE) + _LEAST_GAIN:
+        return leaf
+    # Of cuts that part the rows alike, the first is taken, whatever the rounding of their sums.
+    best = (gains >= gains.max() - _LEAST_GAIN).argmax()
+    is_low = sides[:, best] > 0
+    branches = (_grow(cuts, sides[own], residuals[own], curvatures[own], depth - 1, rate) for own in (is_low, ~is_low))
+    return Split(*cuts[best], *branches)
 
 
 def _predict(tree: Split | float, features: np.ndarray) -> np.ndarray | float:

@@ -5,6 +5,7 @@ threshold per kind selects those to redact. The trees become a SQL expression, s
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -18,15 +19,23 @@ from fleetsift.llm.expressions import let
 from fleetsift.llm.pii_candidates import KINDS
 
 _SPANS = "array<struct<start: long, end: long, kind: string, is_certain: boolean, probability: double>>"
-_HELD_OUT_ONE_IN = 3
+_FOLDS = 5
+
+
+class Accuracy(NamedTuple):
+    """How many of the selected candidates are personal data, and how many of those that are get selected."""
+
+    precision: float
+    recall: float
 
 
 @dataclass(frozen=True)
 class PiiModel:
-    """The classifier of candidates, and the probability that a candidate of each kind must reach."""
+    """The classifier of candidates, and per kind the probability to reach and the accuracy on held-out families."""
 
     classifier: BoostedTrees
     thresholds: dict[str, float]
+    held_out: dict[str, Accuracy]
 
 
 def fit_pii_model(
@@ -34,27 +43,31 @@ def fit_pii_model(
 ) -> PiiModel:
     """Train on texts whose personal data is marked in `spans`, each with `kind`, `start` and `end`.
 
-    At most `max_candidates` of their candidates are used. Those of a third of the texts are held out, to calibrate the
-    probabilities and to find the threshold at which each kind reaches the given `precision`.
+    At most `max_candidates` of their candidates are used. Each fifth of the texts is held out in turn, to calibrate the
+    probabilities and to find the threshold at which each kind reaches the given `precision`; a kind that can't gets the
+    threshold with the fewest errors. Texts that share a `family`, such as a format or a site, are held out together, so
+    the thresholds are set for families that training didn't see. Without that column, each text is its own family.
     """
-    texts = materialize(unique_texts(labelled, "spans"))
+    family = F.col("family") if "family" in labelled.columns else F.lit(None)
+    family = F.coalesce(family.cast("string"), F.col("doc_id").cast("string"))
+    texts = materialize(unique_texts(labelled, "spans", F.pmod(F.xxhash64(family), F.lit(_FOLDS)).alias("fold")))
     marked = texts.select("doc_id", F.inline("spans")).select("doc_id", "kind", "start", "end").distinct()
-    proposed = candidates.propose(texts).where(~candidates.is_strict())
+    proposed = candidates.propose(texts).where(~candidates.is_strict()).join(texts.select("doc_id", "fold"), "doc_id")
     judged = proposed.join(marked.withColumn("label", F.lit(1)), marked.columns, "left")
     sample = judged.orderBy(F.xxhash64("doc_id", "generator", "start")).limit(max_candidates)
-    is_held_out = F.pmod(F.xxhash64("doc_id"), F.lit(_HELD_OUT_ONE_IN)) == 0
-    rows = sample.select(candidates.features(), F.coalesce("label", F.lit(0)), "kind", is_held_out).collect()
+    rows = sample.select(candidates.features(), F.coalesce("label", F.lit(0)), "kind", "fold").collect()
     if not rows:
         raise ValueError("The labelled texts hold no candidates to learn from.")
 
-    features, labels, kinds, held_out = map(np.array, zip(*rows))
-    classifier = BoostedTrees.fit(features[~held_out], labels[~held_out], trees, depth, rate=0.3)
-    classifier = classifier.calibrated(features[held_out], labels[held_out])
-    probabilities, thresholds = classifier.probabilities(features), {}
+    features, labels, kinds, folds = map(np.array, zip(*rows))
+    classifier, probabilities = BoostedTrees.cross_fit(features, labels, folds, trees, depth, rate=0.3)
+    thresholds, held_out = {}, {}
     for kind in KINDS:
-        own = held_out & (kinds == kind)
-        thresholds[kind] = threshold_for_precision(probabilities[own], labels[own], precision)
-    return PiiModel(classifier, thresholds)
+        own, truths = probabilities[kinds == kind], labels[kinds == kind]
+        thresholds[kind] = threshold_for_precision(own, truths, precision)
+        selected = truths[own >= thresholds[kind]]
+        held_out[kind] = Accuracy(*(float(selected.sum() / max(whole, 1)) for whole in (len(selected), truths.sum())))
+    return PiiModel(classifier, thresholds, held_out)
 
 
 def redact_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:

@@ -44,7 +44,7 @@ GENERATORS = (
 )
 
 # Every match of every generator holds one of these, and most texts hold none.
-_TRIGGER = r"[0-9@]|[\[({](?i:at)[\])}]| (?i:dot) |:\p{XDigit}"
+TRIGGER = r"[0-9@]|[\[({](?i:at)[\])}]| (?i:dot) |:\p{XDigit}"
 _CONTEXT_CHARS = 32
 
 # Words that announce each kind, or another sort of number, in English, German, French and Spanish.
@@ -86,7 +86,7 @@ def propose(texts: DataFrame) -> DataFrame:
         return let(F.split("text", generator.pattern), between)
 
     every_match = F.concat(*(matches(number, generator) for number, generator in enumerate(GENERATORS)))
-    found = texts.where(F.col("text").rlike(_TRIGGER)).select("doc_id", F.inline(every_match))
+    found = texts.where(F.col("text").rlike(TRIGGER)).select("doc_id", F.inline(every_match))
     so_far = Window.partitionBy("doc_id", "generator").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     placed = found.withColumn("end", F.sum(F.col("gap") + F.length("match")).over(so_far))
     kind = F.lit([generator.kind for generator in GENERATORS])[F.col("generator")]

@@ -6,15 +6,22 @@ a final `F` any other.
 """
 
 import json
+from collections.abc import Sequence
 from random import Random
 from string import ascii_lowercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LABELLED_TEXTS = "doc_id long, text string, spans array<struct<kind: string, start: long, end: long>>"
+from fleetsift.llm.corpus import select_texts
+from fleetsift.llm.pii_candidates import TRIGGER
 
-# Per kind, or None for lookalikes: formats, and the sentences that they stand in. `~` is a few words.
+LABELLED_TEXTS = "doc_id long, text string, spans array<struct<kind: string, start: long, end: long>>, family string"
+
+_PASSAGE_CHARS, _MOST_FILLER_WORDS = 120, 6
+
+# Per kind, or None for lookalikes: formats, and the sentences that they stand in. `~` is a few words. Every trait
+# has several formats, so that it can still be learned while some are held out.
 _PLAIN = ("~ {} ~", "~, {}. ~", "~ ({}) ~", "~.\n{}\n~", "{} ~", "~ {}")
 _TO_CALL = ("~ call {} ~", "phone: {}\n~", "~ tel. {}, ~", "~ mobile number is {}.", "telefon {} ~", "~ appelez le {}")
 _TO_PAY = ("~ card {} ~", "visa: {}\n~", "~ credit card number {}, ~", "kreditkarte {} ~", "~ tarjeta {}.")
@@ -24,6 +31,7 @@ _CASES = (
     ("email", ("W@W.T", "W.W##@W.W.T", "Wé@Wü.T", "W @ W.T"), (*_PLAIN, "email: {}\n~", "~ write to {} ~")),
     ("email", ("W [at] W [dot] T", "W.W(at)W.T", "W at W dot T", "W{at}W{dot}T"), (*_PLAIN, "~ contact {} ~")),
     ("ip", ("B.B.B.B", "B[.]B[.]B[.]B", "B.B.B[.]B"), (*_PLAIN, "~ login from {} ~", "ip: {}\n~")),
+    ("ip", ("10.B.B.B", "192.168.B.B", "172.N#.B.B", "B[.]B.B.B"), (*_PLAIN, "~ client {} ~")),
     ("ip", ("2HHH:HHH:HHHH:HH:HHHH:HHHH:HHH:HHHH", "2HHH:HHH::HH:HHHH", "2HHH:HHH::H"), (*_PLAIN, "~ host {} ~")),
     ("card", ("4##############L", "5### #### #### ###L", "4###-####-####-###L", "37## ###### ####L"), _PLAIN + _TO_PAY),
     ("card", ("34############L", "3###########L"), _PLAIN + _TO_PAY),
@@ -40,7 +48,9 @@ _CASES = (
     (None, ("W@W", "W@#.#.##", "W @ ##.##", "W @W", "W at W dot WW", "W@W.WW"), _PLAIN),
     (None, ("#.#.#.#", "#.##.#.B", "##.#.B.##"), ("~ version {} ~", "release {}\n~", "~ v{} ~", "~ section {}, ~")),
     (None, ("N##.9##.B.B", "D:D:D", "#:D:D", "B.B.B.B.B.B"), _PLAIN),
-    (None, ("Y-D-D", "D.D.Y", "D/D/Y", "Y-Y", "Y-D-D D:D", "Y Y Y Y", "YDD"), _PLAIN),
+    (None, ("B.B.B.9##", "B.3##.B.B", "B.B.7##.B", "4##.B.B.B", "B.B.B.B.B", "1.3.6.1.#.#.B", "#.B.B.B.B.#"), _PLAIN),
+    (None, ("N##.N##.####", "0N## #######", "###-###-####", "0N#-####-####", "N## N## ####", "N##-####"), _TO_TRACE),
+    (None, ("Y-D-D", "D.D.Y", "D/D/Y", "Y-Y", "Y-D-D D:D", "Y Y Y Y", "Y-Y-Y-Y", "Y Y Y", "YDD"), _PLAIN),
     (None, ("#.##", "N##.##", "N#-N##", "N.######", "N# ### ###", "N.###.###", "## ## ##", "N#.####"), _PLAIN),
     (None, ("N######", "N########", "1#########", "1############", "978##########", "978-#-###-#####-#"), _PLAIN),
     (None, ("################", "#### #### #### ####", "N#################", "N#########", "N##-N##-####"), _TO_TRACE),
@@ -50,24 +60,53 @@ _CASES = (
 )
 
 
-def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 42) -> DataFrame:
-    """Sentences as `LABELLED_TEXTS`, each with one piece of personal data or one lookalike."""
+def planted_examples(docs: DataFrame, count: int = 6000, max_passages: int = 2000, seed: int = 42) -> DataFrame:
+    """`made_up_examples` amid the corpus's own words, so that training meets its punctuation and its accidental cues.
+
+    The words come from one short passage of each of at most `max_passages` documents. A passage that could hold
+    personal data itself isn't used, as that would be unmarked. If none is left, the words are made up too.
+    """
+    draw = F.xxhash64("doc_id", F.lit(seed))
+    start = F.pmod(draw, F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))).cast("int") + 1
+    cut = select_texts(docs).select(draw.alias("draw"), F.substring("text", start, _PASSAGE_CHARS).alias("passage"))
+    usable = cut.where(F.col("passage").contains(" ") & ~F.col("passage").rlike(TRIGGER))
+    sample = usable.orderBy("draw", "passage").limit(max_passages).collect()
+    # The first and the last word of a passage may be cut.
+    passages = [words for row in sample if (words := row.passage.split()[1:-1])]
+    return made_up_examples(docs.sparkSession, count, seed, passages)
+
+
+def made_up_examples(
+    spark: SparkSession, count: int = 6000, seed: int = 42, passages: Sequence[Sequence[str]] = ()
+) -> DataFrame:
+    """Sentences as `LABELLED_TEXTS`, each with one piece of personal data or one lookalike.
+
+    A sentence's `family` is the format of its value. The words around it are runs from the `passages`, or random.
+    """
     random, rows = Random(seed), []
     for number in range(count):
         kind, formats, sentences = random.choice(_CASES)
-        before, after = (_fill(part, random) for part in random.choice(sentences).split("{}"))
-        value = _fill(random.choice(formats), random)
+        before, after = (_fill(part, random, passages) for part in random.choice(sentences).split("{}"))
+        value = _fill(family := random.choice(formats), random)
         spans = [{"kind": kind, "start": len(before), "end": len(before + value)}] if kind else []
-        rows.append({"doc_id": number, "text": before + value + after, "spans": spans})
+        rows.append({"doc_id": number, "text": before + value + after, "spans": spans, "family": family})
     # As one literal, the rows reach the executors without a Python worker.
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{LABELLED_TEXTS}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def _fill(template: str, random: Random) -> str:
+def _fill(template: str, random: Random, passages: Sequence[Sequence[str]] = ()) -> str:
     def word() -> str:
         return "".join(random.choices(ascii_lowercase, k=random.randint(3, 8)))
 
+    def filler() -> str:
+        length = random.randint(1, _MOST_FILLER_WORDS)
+        if not passages:
+            return " ".join(word() for _ in range(length))
+        words = random.choice(passages)
+        first = random.randrange(len(words))
+        return " ".join(words[first : first + length])
+
     makers = {
         "#": lambda: random.randrange(10),
         "N": lambda: random.randrange(2, 10),
@@ -77,7 +116,7 @@ def _fill(template: str, random: Random) -> str:
         "D": lambda: f"{random.randrange(1, 29):02d}",
         "T": lambda: random.choice(("com", "org", "net", "de", "fr", "es")),
         "W": word,
-        "~": lambda: " ".join(word() for _ in range(random.randint(1, 6))),
+        "~": filler,
     }
     text = "".join(str(makers[symbol]()) if symbol in makers else symbol for symbol in template)
     if template.endswith(("L", "F")):

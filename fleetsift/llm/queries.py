@@ -19,7 +19,7 @@ from fleetsift.llm.mixing import mix_sources, rotating_weights
 from fleetsift.llm.near_dedup import group_near_duplicates
 from fleetsift.llm.pii import fit_pii_model, redact_personal_data
 from fleetsift.llm.pii_candidates import KINDS
-from fleetsift.llm.pii_examples import made_up_examples
+from fleetsift.llm.pii_examples import planted_examples
 from fleetsift.llm.postings import Bm25
 from fleetsift.llm.quality import judge_quality
 from fleetsift.llm.search import build_index, search
@@ -64,7 +64,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         by_kind = F.concat(*(of_kind(spans, kind) for kind in KINDS))
         return F.array_join(F.transform(by_kind, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    found = redact_personal_data(read_documents(spark, data_dir), fit_pii_model(made_up_examples(spark)))
+    docs = read_documents(spark, data_dir)
+    found = redact_personal_data(docs, fit_pii_model(planted_examples(docs)))
     certain = F.filter("spans", lambda span: span["is_certain"])
     return found.select(
         "doc_id",

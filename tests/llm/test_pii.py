@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetsift.llm.boosting import BoostedTrees
+from fleetsift.llm.boosting import BoostedTrees, threshold_for_precision
 from fleetsift.llm.corpus import read_documents
 from fleetsift.llm.pii import fit_pii_model, redact_personal_data
-from fleetsift.llm.pii_examples import made_up_examples
+from fleetsift.llm.pii_examples import made_up_examples, planted_examples
 from tests.llm.corpora import ODD_TEXTS, by_id, table, untidy
 
 
@@ -32,8 +32,8 @@ PLAIN_RULES = {
 
 
 @pytest.fixture(scope="module")
-def model(spark):
-    return fit_pii_model(made_up_examples(spark))
+def model(spark, medium_data):
+    return fit_pii_model(planted_examples(read_documents(spark, medium_data)))
 
 
 def test_certain_spans_are_those_of_the_plain_rules(spark, model):
@@ -82,6 +82,20 @@ def test_accuracy_on_sentences_that_training_did_not_see(spark, model):
     assert len(added & marked) > 0.95 * len(added) > 200
 
 
+def test_accuracy_on_formats_that_training_did_not_see(model):
+    assert all(precision > 0.9 and recall > 0.7 for precision, recall in model.held_out.values()), model.held_out
+
+
+def test_examples_are_planted_amid_corpus_words_that_hold_no_personal_data(spark):
+    def words_of(texts):
+        examples = planted_examples(untidy(table(spark, enumerate(texts))), count=200)
+        return {word for (text,) in by_id(examples, "text").values() for word in text.split()}
+
+    words = words_of([*ODD_TEXTS, "lorem ipsum " * 50, "unmarked jo@example.org " * 50])
+    assert {"lorem", "ipsum", "echo"} <= words and "unmarked" not in words
+    assert words_of([]) == words_of([None, ""]) != words
+
+
 def test_numbers_in_the_corpus_that_fail_the_check_are_no_cards_without_a_cue(spark, medium_data, model):
     docs = read_documents(spark, medium_data)
     texts, failing = by_id(docs, "text"), []
@@ -109,3 +123,22 @@ def test_boosted_trees_are_calibrated_and_the_same_in_sql(spark):
     assert np.abs(trees.probabilities(features) - chances).mean() < 0.03
     in_sql = spark.createDataFrame(pa.table({"f": list(features[:50])})).selectExpr(trees.sql("f")).collect()
     assert [row[0] for row in in_sql] == pytest.approx(trees.probabilities(features[:50]))
+
+
+def test_cross_fitting_does_not_trust_what_holds_only_within_a_family():
+    random = np.random.default_rng(1)
+    traits, verdicts = random.integers(0, 2, (300, 12)).astype(float), random.integers(0, 2, 300)
+    families = np.repeat(np.arange(300), 5)
+
+    def confidence(folds):
+        trees, _ = BoostedTrees.cross_fit(traits[families], verdicts[families], folds, 40, 5, 0.5)
+        return np.abs(trees.probabilities(traits) - 0.5).mean()
+
+    assert confidence(families % 5) < 0.2 < 0.4 < confidence(np.arange(len(families)) % 5)
+
+
+def test_a_precision_out_of_reach_gives_the_threshold_with_the_fewest_errors():
+    probabilities, labels = np.array([0.555, 0.555, 0.8, 0.8, 0.9]), np.array([0, 0, 1, 1, 0])
+    assert threshold_for_precision(probabilities, labels, 0.4) == 0.5
+    assert threshold_for_precision(probabilities, labels, 0.98) == pytest.approx(0.56)
+    assert threshold_for_precision(probabilities[:0], labels[:0], 0.98) == 0.5
