@@ -4,7 +4,7 @@ The solver is a decomposition method (Joachims, 1999): choose a small working se
 everyone's kernel sums, and repeat until no weight can move from a row with a higher sum to one with a lower.
 """
 
-from itertools import count
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,8 @@ TOLERANCE = 1e-4
 _WORKING_ROWS = 1000
 _PRECISE_STEPS = 10_000
 _NEGLIGIBLE_WEIGHT = 1e-7
-# Kernel values that are computed at once.
-_KERNEL_CELLS = 1 << 17
+# The kernel is computed in tiles of so many rows and support vectors, which stay in the processor's cache.
+_TILE_ROWS, _TILE_CENTRES = 128, 512
 
 
 def kernel_sums(model: pa.Table, x: np.ndarray) -> np.ndarray:
@@ -30,16 +30,30 @@ def kernel_sums(model: pa.Table, x: np.ndarray) -> np.ndarray:
 
 def kernel(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
     """`exp(-gamma * squared distance)` between the rows of two small matrices."""
-    exponent = (2 * gamma * a) @ b.T
-    exponent -= gamma * np.square(a).sum(axis=1)[:, None]
-    exponent -= gamma * np.square(b).sum(axis=1)
+    left, right = _exponent_factors(a, b, gamma)
+    exponent = left @ right.T
     return np.exp(exponent, out=exponent)
 
 
+def _exponent_factors(a: np.ndarray, b: np.ndarray, gamma: float) -> tuple[np.ndarray, np.ndarray]:
+    """Both matrices with two more columns, so that the product of two rows is `-gamma * squared distance`."""
+    left = np.column_stack((2 * gamma * a, -gamma * np.square(a).sum(axis=1), np.ones(len(a))))
+    right = np.column_stack((b, np.ones(len(b)), -gamma * np.square(b).sum(axis=1)))
+    return left, right
+
+
 def _kernel_sums(centres: np.ndarray, weights: np.ndarray, gamma: float, x: np.ndarray) -> np.ndarray:
-    centres, weights = centres[weights != 0], weights[weights != 0]
-    parts = np.array_split(x, 1 + len(x) * len(centres) // _KERNEL_CELLS)
-    return np.concatenate([kernel(part, centres, gamma) @ weights for part in parts])
+    """Exact sums, tile by tile, so that a pair of vectors costs the same however large the model is."""
+    left, right = _exponent_factors(x, centres[weights != 0], gamma)
+    weights, sums = weights[weights != 0], np.zeros(len(x))
+    for own, rows in product(_tiles(len(weights), _TILE_CENTRES), _tiles(len(x), _TILE_ROWS)):
+        exponent = left[rows] @ right[own].T
+        sums[rows] += np.exp(exponent, out=exponent) @ weights[own]
+    return sums
+
+
+def _tiles(length: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, length, size)]
 
 
 def best_weights(x: np.ndarray, gamma: float, nu: float) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """What each detector computes within one task."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetsift.detectors import network
@@ -144,6 +145,16 @@ def test_svm_is_optimal_beyond_one_working_set():
     assert (kernel_sums(model, x) < rho * 0.999).sum() <= (alpha == 1).sum()
 
 
+@pytest.mark.parametrize(("rows", "centres"), [(0, 3), (1, 1), (128, 512), (300, 2500)])
+def test_kernel_sums_are_exact_across_tiles(rows, centres):
+    random = np.random.default_rng(centres)
+    x, coords = random.normal(size=(rows, 5)), random.normal(size=(centres, 5))
+    alpha, gamma = random.choice([-0.5, 0, 0.25, 1], centres), random.choice([0.1, 0.2], centres)
+    model = pa.table({"alpha": alpha, "gamma": gamma, "coords": list(coords)})
+    expected = np.exp(-gamma * np.square(x[:, None] - coords).sum(axis=2)) @ alpha
+    np.testing.assert_allclose(kernel_sums(model, x), expected, rtol=1e-10)
+
+
 def test_svm_ends_when_every_row_is_on_the_boundary():
     angles = np.random.default_rng(0).uniform(0, 2 * np.pi, 200)
     assert np.ptp(scores(OneClassSvm(), np.column_stack([np.sin(angles), np.cos(angles)]))) < 1e-3
