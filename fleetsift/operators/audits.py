@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetsift.cluster import join_stored, materialize
 from fleetsift.functions.sql_text import with_sql
-from fleetsift.functions.times import floor_to, from_micros, micros, to_micros
+from fleetsift.functions.times import floor_to, from_micros, micros, period_number, period_start, to_micros
 from fleetsift.operators.moments import with_rolling_moments
 from fleetsift.operators.fill import fill_forward
 from fleetsift.operators.reshape import stack_metrics
@@ -41,6 +41,41 @@ def stuck_stretches(df: DataFrame, timelines: Timelines, metrics: Sequence[str],
     )
 
 
+def rising_floors(
+    df: DataFrame, keys: Sequence[str], metric: str, period: timedelta, min_periods: int, min_rise: float
+) -> DataFrame:
+    """One row per stretch of `min_periods` or more in which a metric's lowest value rose from each period to the next.
+
+    That floor must rise by more than the share `min_rise` every time, so longer periods find slower growth. Spikes and
+    the sawtooth of a garbage collector leave it alone, and a level shift raises it only once. A period without a value
+    ends a stretch. Repeated rows change nothing, so the readings shrink to a row per period before they are shuffled.
+
+    Returns the keys, the starts `first_ts` and `last_ts` of the outer periods, `periods`, `first_floor`, `last_floor`
+    and `growth_per_hour`.
+    """
+    if min_periods < 2:
+        raise ValueError(f"A rise takes two periods or more, not {min_periods}.")
+    periods = df.where(F.col(metric).isNotNull()).groupBy(*keys, period_start("ts", period).alias("ts"))
+    floors = materialize(periods.agg(F.min(metric).alias("floor")).withColumn("period", period_number("ts", period)))
+    timelines = Timelines.measure(keys, floors)
+    rows = timelines.with_neighbours(floors, {"previous_floor": "floor", "previous_period": "period"})
+    rises = f"period = previous_period + 1 AND floor - previous_floor > {min_rise}D * abs(previous_floor)"
+    starts = {"first_ts": f"if({rises}, NULL, ts)"}
+    growth = f"(last_floor - first_floor) / (periods - 1) * {timedelta(hours=1) / period}D"
+    return (
+        fill_forward(with_sql(rows, starts), timelines, list(starts))
+        .groupBy(*keys, "first_ts")
+        .agg(
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("periods"),
+            F.min("floor").alias("first_floor"),
+            F.max("floor").alias("last_floor"),
+        )
+        .where(F.col("periods") >= min_periods)
+        .withColumn("growth_per_hour", F.expr(growth))
+    )
+
+
 def load_per_step(nodes: DataFrame, pods: DataFrame, step: timedelta) -> DataFrame:
     """Each node's mean usage per step, beside the sum of its containers' means.
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import job_folder, materialize
+from fleetsift.functions.numbers import finite_or_null
 from fleetsift.functions.times import MICROS_PER_SECOND
-from fleetsift.operators.audits import lasting_shifts, load_per_step, stuck_stretches, unexplained_excess
+from fleetsift.operators.audits import lasting_shifts, load_per_step, rising_floors, stuck_stretches, unexplained_excess
 from fleetsift.operators.features import FRAME_ROWS, frame_lengths, rolling_by_duration
 from fleetsift.operators.fill import interpolate
 from fleetsift.operators.grid import clock_alignment, filled_grid, grid_gaps, regular_grid
@@ -152,6 +153,18 @@ def level_shifts(spark: SparkSession, data_dir: str, frame_rows: int = 40, devia
     return lasting_shifts(values.where("value IS NOT NULL"), per_metric, frame_rows, deviations)
 
 
+def memory_leaks(
+    spark: SparkSession,
+    data_dir: str,
+    period: timedelta = timedelta(minutes=2),
+    min_periods: int = 6,
+    min_rise: float = 0.01,
+) -> DataFrame:
+    """The stretches in which a container's lowest memory usage kept rising. No one reading of a leak stands out."""
+    usage = read_table(spark, data_dir, "pod_metrics").withColumn("bytes", finite_or_null("pod_memory_usage"))
+    return rising_floors(usage, CONTAINER, "bytes", period, min_periods, min_rise)
+
+
 def unaccounted_load(
     spark: SparkSession, data_dir: str, deviations: float = 3, step: timedelta = timedelta(minutes=1)
 ) -> DataFrame:

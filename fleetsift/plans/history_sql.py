@@ -94,6 +94,22 @@ LEVEL_SHIFTS = f"""
           FROM measured WHERE strength > 4)
     QUALIFY row_number() OVER (PARTITION BY node, metric, run ORDER BY round(strength, 6) DESC, ts) = 1"""
 
+MEMORY_LEAKS = f"""
+    WITH floors AS (
+        SELECT {CONTAINER_KEYS}, time_bucket(INTERVAL 2 MINUTE, ts) AS period, min(pod_memory_usage) AS lowest
+        FROM pod_metrics WHERE isfinite(pod_memory_usage) GROUP BY ALL),
+    compared AS (
+        SELECT *, period = lag(period) OVER w + INTERVAL 2 MINUTE
+                  AND lowest - lag(lowest) OVER w > 0.01 * abs(lag(lowest) OVER w) AS rises
+        FROM floors WINDOW w AS (PARTITION BY {CONTAINER_KEYS} ORDER BY period))
+    SELECT {CONTAINER_KEYS}, min(period) AS first_ts, max(period) AS last_ts, count(*) AS periods,
+           min(lowest) AS first_floor, max(lowest) AS last_floor,
+           (max(lowest) - min(lowest)) / (count(*) - 1) * 30 AS growth_per_hour
+    FROM (SELECT *, count_if(rises IS NOT TRUE) OVER (PARTITION BY {CONTAINER_KEYS} ORDER BY period) AS stretch
+          FROM compared)
+    GROUP BY {CONTAINER_KEYS}, stretch
+    HAVING periods >= 6"""
+
 POD_SUMS = f"""
     SELECT node, ts, count(*) AS series_count, count(DISTINCT (namespace, pod)) AS pod_count,
            {each("coalesce(sum($), 0) AS aggregated_$", POD_METRICS)}

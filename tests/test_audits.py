@@ -9,8 +9,8 @@ from fleetsift.cluster import MAX_GROUP_ROWS
 from fleetsift.operators.audits import overlap_conflicts, stuck_stretches, unexplained_excess
 from fleetsift.operators.investigation import suspects
 from fleetsift.operators.timelines import Timelines
-from fleetsift.plans.history import level_shifts, unaccounted_load
-from fleetsift.plans.history_sql import LEVEL_SHIFTS
+from fleetsift.plans.history import level_shifts, memory_leaks, unaccounted_load
+from fleetsift.plans.history_sql import LEVEL_SHIFTS, MEMORY_LEAKS
 from fleetsift.schemas import NODE, TABLES
 from tests.helpers import add_file, assert_same_rows, at, run_sql
 
@@ -77,3 +77,28 @@ def test_steps_are_level_shifts_but_spikes_and_slopes_are_not(spark, configure,
     found = level_shifts(spark, data_dir).toArrow().sort_by("ts")
     assert found["ts"].to_pylist() == [at(15 * 150), at(15 * 333), at(15 * 420)]
     assert_same_rows(found, run_sql(LEVEL_SHIFTS, data_dir))
+
+
+@pytest.mark.parametrize("limit", [50_000, 6], ids=["whole", "sliced"])
+def test_a_rising_floor_is_a_leak_but_sawteeth_steps_and_slow_creep_are_not(spark, configure, tmp_path, limit):
+    configure(MAX_GROUP_ROWS, limit)
+    i = np.arange(240.0)
+    usage = {
+        "leak under a sawtooth": 100 + i + i % 5 * 80,
+        "restarted leak": 100 + i % 120,
+        "interrupted leak": np.where(i // 10 % 5 == 4, -np.inf, 100 + i),
+        "sawtooth": 100 + i % 30 * 50,
+        "creep": 10_000 + i,
+        "creep with a step": np.where(i < 125, 10_000, 90_000) + i,
+    }
+    readings = [(pod, at(12 * row), value) for pod, own in usage.items() for row, value in enumerate(own)]
+    rows = [("a", "web", pod, "app", ts, None, value, None, None) for pod, ts, value in readings]
+    data_dir = add_file(tmp_path, "pod_metrics", rows + rows[::7])
+    found = memory_leaks(spark, data_dir)
+    leaks = sorted(found.select("pod", "first_ts", "periods", "growth_per_hour").collect())
+    assert leaks == [
+        ("leak under a sawtooth", at(0), 24, 300),
+        ("restarted leak", at(0), 12, 300),
+        ("restarted leak", at(1440), 12, 300),
+    ]
+    assert_same_rows(found, run_sql(MEMORY_LEAKS, data_dir))
