@@ -13,7 +13,7 @@ from string import ascii_lowercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsift.llm.corpus import select_texts
+from fleetsift.llm.corpus import sample_by_id, select_texts
 from fleetsift.llm.pii_candidates import TRIGGER
 
 LABELLED_TEXTS = "doc_id long, text string, spans array<struct<kind: string, start: long, end: long>>, family string"
@@ -66,11 +66,13 @@ def planted_examples(docs: DataFrame, count: int = 6000, max_passages: int = 200
     The words come from one short passage of each of at most `max_passages` documents. A passage that could hold
     personal data itself isn't used, as that would be unmarked. If none is left, the words are made up too.
     """
+    # Thinning comes first, as a limit alone would still fetch that many passages from every partition.
+    texts = sample_by_id(select_texts(docs), max_passages / max(docs.count(), 1))
     draw = F.xxhash64("doc_id", F.lit(seed))
     start = F.pmod(draw, F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))).cast("int") + 1
-    cut = select_texts(docs).select(draw.alias("draw"), F.substring("text", start, _PASSAGE_CHARS).alias("passage"))
+    cut = texts.select(draw.alias("draw"), F.substring("text", start, _PASSAGE_CHARS).alias("passage"))
     usable = cut.where(F.col("passage").contains(" ") & ~F.col("passage").rlike(TRIGGER))
-    sample = usable.orderBy("draw", "passage").limit(max_passages).collect()
+    sample = usable.distinct().orderBy("draw", "passage").limit(max_passages).collect()
     # The first and the last word of a passage may be cut.
     passages = [words for row in sample if (words := row.passage.split()[1:-1])]
     return made_up_examples(docs.sparkSession, count, seed, passages)
