@@ -27,6 +27,8 @@ class Detector(ABC):
     details: ClassVar[tuple[str, ...]] = ()
     # A model is fitted to this much of the start of a timeline; the rest is held out.
     training_share: ClassVar[float] = 1.0
+    # The parameters that concern only scoring, and leave the model as it is.
+    scoring_parameters: ClassVar[tuple[str, ...]] = ()
 
     seed: int = SEED
 

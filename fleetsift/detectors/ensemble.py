@@ -53,6 +53,8 @@ class Tuning:
     # The autoencoder goes through shards of so many training rows in turn, or side by side with rounds of averaging.
     shard_rows: int = Autoencoder.shard_rows
     averaging_rounds: int = Autoencoder.averaging_rounds
+    # The share by which the kernel sums of a timeline's own SVM may be off. They are exact by default.
+    kernel_error: float = OneClassSvm.kernel_error
 
     def __post_init__(self):
         if min(self.frame_rows, self.lag_rows, self.trees, self.shard_rows) < 1:
@@ -67,8 +69,8 @@ class Tuning:
     def detectors(self, seed: int) -> tuple[IsolationForest, Autoencoder, OneClassSvm]:
         """The three models with these parameters."""
         training = {"epochs": self.epochs, "shard_rows": self.shard_rows, "averaging_rounds": self.averaging_rounds}
-        forest, svm = IsolationForest(seed=seed, trees=self.trees), OneClassSvm(seed=seed, nu=self.nu)
-        return forest, Autoencoder(seed=seed, **training), svm
+        svm = OneClassSvm(seed=seed, nu=self.nu, kernel_error=self.kernel_error)
+        return IsolationForest(seed=seed, trees=self.trees), Autoencoder(seed=seed, **training), svm
 
     def recipes(self, features: FeatureSet, seed: int) -> Recipes:
         """The recipes under which the three models are saved."""

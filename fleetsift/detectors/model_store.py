@@ -37,13 +37,15 @@ class Recipe:
 
     @property
     def settings(self) -> str:
-        """Every field of the features and of the detector, as JSON."""
-        return json.dumps(asdict(self.features) | asdict(self.detector), sort_keys=True)
+        """Every field of the features and of the detector that shapes the model, as JSON."""
+        fields = asdict(self.features) | asdict(self.detector)
+        shaping = {name: value for name, value in fields.items() if name not in self.detector.scoring_parameters}
+        return json.dumps(shaping, sort_keys=True)
 
     @property
     def is_standard(self) -> bool:
         """Whether nothing is tuned. Such models are told apart by their width alone, as are those from elsewhere."""
-        return self == Recipe(FeatureSet(self.features.metrics), type(self.detector)())
+        return self.settings == Recipe(FeatureSet(self.features.metrics), type(self.detector)()).settings
 
     @property
     def name(self) -> str:

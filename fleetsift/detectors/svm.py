@@ -9,11 +9,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetsift.cluster import attach, materialize
 from fleetsift.detectors.arrays import list_array, matrix, steady
+from fleetsift.detectors.ball_tree import bounded_sums, kernel_floors
 from fleetsift.detectors.base import Detector
 from fleetsift.detectors.sharding import SHARD_ROWS, by_shard, sum_over_model
 from fleetsift.detectors.svm_passes import SQUARED_NORM, sharded_kernel_sums, solve_sharded
@@ -21,6 +22,8 @@ from fleetsift.detectors.svm_solver import best_weights, boundary, kernel, kerne
 
 # Keeps the projection solvable when landmarks nearly coincide.
 _RIDGE = 1e-6
+# Rounding can't lift a floor above its kernel sum by this share.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -31,15 +34,20 @@ class OneClassSvm(Detector):
     model_schema = "alpha double, gamma double, rho double, coords array<double>"
     intact_if = "size(coords) = input_width AND NOT isnan(alpha + gamma + rho) AND alpha + gamma + rho IS NOT NULL"
     details = ("gamma", "rho", "kernel_sum")
+    scoring_parameters = ("kernel_error",)
 
     nu: float = 0.01
     # An approximate model is made from the solutions of shards of so many rows, and has so many support vectors.
     shard_rows: int = SHARD_ROWS
     landmarks: int = 1024
+    # A row's `kernel_sum` may be off by this share, which spares it the vectors that matter least. 0 is exact.
+    kernel_error: float = 0.0
 
     def __post_init__(self):
         if not 0 < self.nu < 1:
             raise ValueError(f"nu must lie between 0 and 1, not {self.nu}.")
+        if not 0 <= self.kernel_error < 1:
+            raise ValueError(f"kernel_error must be at least 0 and below 1, not {self.kernel_error}.")
 
     def fit(self, x: np.ndarray, gamma: float | None = None) -> pa.Table:
         gamma = gamma or 1 / max(1, x.any(axis=0).sum())
@@ -48,19 +56,19 @@ class OneClassSvm(Detector):
 
     def score(self, model: pa.Table, x: np.ndarray) -> Sequence[np.ndarray]:
         gamma, rho = (np.full(len(x), model[name][0].as_py()) for name in ("gamma", "rho"))
-        sums = kernel_sums(model, x)
+        sums = bounded_sums(model, x, self.kernel_error)
         return gamma, rho, sums, rho - sums
 
     def fit_and_score_sharded(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The same optimum as `fit` finds, by passes over the rows near the boundary and a check of all."""
-        final = rows.join(solve_sharded(rows, keys, self.nu), [*keys, "sample_index"])
+        final = rows.join(solve_sharded(rows, keys, self.nu, self.kernel_error), [*keys, "sample_index"])
         support = final.where("alpha > 0").selectExpr(*keys, "alpha", "gamma", "rho", "array_compact(features) coords")
         return self._with_score(final, rows.columns), support
 
     def score_sharded(self, rows: DataFrame, keys: Sequence[str], models: DataFrame) -> DataFrame:
         """Unlike the other models, this one grows with its timeline, so it reaches the shards in parts."""
         offsets = models.groupBy(*keys).agg(F.max("gamma").alias("gamma"), F.max("rho").alias("rho"))
-        summed = rows.join(sharded_kernel_sums(rows, keys, models), [*keys, "sample_index"])
+        summed = rows.join(sharded_kernel_sums(rows, keys, models, self.kernel_error), [*keys, "sample_index"])
         return self._with_score(attach(summed, offsets, keys), rows.columns)
 
     def fit_approximately(self, rows: DataFrame) -> DataFrame:
@@ -92,6 +100,22 @@ def score_with_support(vectors: DataFrame, support: DataFrame) -> DataFrame:
     return summed.withColumns({"gamma": F.lit(gamma), "rho": F.lit(rho), OneClassSvm.name: rho - F.col("kernel_sum")})
 
 
+def outside_boundary(vectors: DataFrame, support: DataFrame) -> DataFrame:
+    """Exactly the rows of `score_with_support` whose score is positive, without summing the kernel for most others.
+
+    A row whose kernel sum can't be below `rho` is dismissed by that bound alone. Nothing is shuffled.
+    """
+    rho = support.agg(F.max("rho")).first()[0]
+    floors = sum_over_model(vectors, support.select("alpha", "gamma", "coords"), kernel_floors, "kernel_floor")
+    doubtful = _rows_where(floors, F.col("kernel_floor") <= rho + abs(rho) * _ROUNDING).drop("kernel_floor")
+    return _rows_where(score_with_support(doubtful, support), F.col(OneClassSvm.name) > 0)
+
+
+def _rows_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """A filter that stays where it is. Pushed down, it would have Python compute the columns that it tests twice."""
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def _variance_scaled_gamma(rows: DataFrame) -> float:
     """1 over the number of features times the variance of all coordinates; 1 if there is no variance."""
     total = "aggregate(features, 0D, (total, x) -> total + x)"

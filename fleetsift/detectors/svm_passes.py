@@ -9,6 +9,9 @@ Most rows lie far inside the boundary and never get weight, so the passes leave
 3. Once the active rows are optimal, a check brings the kernel sums of all rows up to date, which are also the scores.
    Should it find a row on the wrong side, the rows near the boundary become active again.
 
+Where the scores may have an error, a check takes them from a ball tree, and sums exactly only for the rows that could be
+near the boundary within that error. The weights and `rho` are as good as without it.
+
 What is left out thus affects the effort, but not the optimum. No task holds more than a shard and a working set.
 """
 
@@ -25,7 +28,8 @@ from pyspark.sql import functions as F
 
 from fleetsift.cluster import attach, discarding_intermediates, join_stored, materialize, max_group_rows
 from fleetsift.detectors.arrays import extended, matrix, with_keys
-from fleetsift.detectors.sharding import per_shard, shard_size
+from fleetsift.detectors.ball_tree import bounded_sums
+from fleetsift.detectors.sharding import per_shard, shard_size, store_shards
 from fleetsift.detectors.svm_solver import TOLERANCE, best_weights, improve, kernel_sums, require_progress
 from fleetsift.functions.sql_text import with_sql
 from fleetsift.schemas import doubles
@@ -40,7 +44,7 @@ _MARGIN = "greatest((high - low) / 2, 0.02 * high)"
 _IS_NEAR = f"(alpha > 0 OR kernel_sum <= high + {_MARGIN}) AND (alpha < 1 OR kernel_sum >= low - {_MARGIN})"
 
 
-def solve_sharded(rows: DataFrame, keys: Sequence[str], nu: float) -> DataFrame:
+def solve_sharded(rows: DataFrame, keys: Sequence[str], nu: float, error: float = 0) -> DataFrame:
     """For rows from `into_shards`: the keys, `sample_index`, and the best `alpha`, `gamma`, `rho` and `kernel_sum`."""
     vectors, row = rows.select(*keys, "shard", "draw", "sample_index", "features"), [*keys, "sample_index"]
     with discarding_intermediates(rows.sparkSession):
@@ -49,10 +53,10 @@ def solve_sharded(rows: DataFrame, keys: Sequence[str], nu: float) -> DataFrame:
         checked, solved = vectors.selectExpr(*row, "0D AS alpha", "0D AS kernel_sum"), []
         while True:
             moved = _descend(active, keys)
-            changes = moved.selectExpr(*keys, "gamma", "features AS coords", "alpha - checked_alpha AS alpha")
-            gains = sharded_kernel_sums(vectors, keys, changes).withColumnRenamed("kernel_sum", "gain")
-            both = gains.join(checked, row).join(moved.selectExpr(*row, "alpha AS moved"), row, "left")
-            checked = materialize(both.selectExpr(*row, "nvl(moved, alpha) alpha", "kernel_sum + gain AS kernel_sum"))
+            if error:
+                checked = _checked_within(error, vectors, checked, moved, gammas, keys)
+            else:
+                checked = _checked_exactly(vectors, checked, moved, keys)
             bounds, unsolved = _bounds(checked, keys, "check")
             placed = join_stored(checked, materialize(bounds.join(gammas, list(keys))), keys)
             solved.append(placed.where("is_solved"))
@@ -65,26 +69,61 @@ def solve_sharded(rows: DataFrame, keys: Sequence[str], nu: float) -> DataFrame:
             active = materialize(attach(vectors, near, row))
 
 
-def sharded_kernel_sums(rows: DataFrame, keys: Sequence[str], support: DataFrame) -> DataFrame:
+def sharded_kernel_sums(rows: DataFrame, keys: Sequence[str], support: DataFrame, error: float = 0) -> DataFrame:
     """The keys, `sample_index` and `kernel_sum` of sharded rows, given any number of support vectors per key.
 
-    The vectors go to the shards in parts of bounded size.
+    The vectors go to the shards in parts of bounded size, and shards that are smaller than a part share a copy of it.
+    A sum may be off by `error` times its true value.
     """
 
     def sum_in_shard(shard: pa.Table, part: pa.Table) -> pa.Table:
-        sums = kernel_sums(part, matrix(shard["features"])) if len(shard) and len(part) else np.zeros(len(shard))
+        has_pairs = len(shard) and len(part)
+        sums = bounded_sums(part, matrix(shard["features"]), error) if has_pairs else np.zeros(len(shard))
         return shard.select(row).append_column("kernel_sum", pa.array(sums))
 
     rows, row, totals = rows.select(*keys, "shard", "sample_index", "features"), [*keys, "sample_index"], None
     support = materialize(support.groupBy(*keys, "gamma", "coords").agg(F.sum("alpha").alias("alpha")))
     largest = support.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
-    for part in range(parts := math.ceil(largest / max_group_rows(rows.sparkSession))):
+    parts = math.ceil(largest / max_group_rows(rows.sparkSession))
+    if (sharing := largest // parts // shard_size(rows)) > 1:
+        rows = store_shards(with_sql(rows, {"shard": f"shard div {sharing}"}), keys)
+    for part in range(parts):
         own = support.where(F.pmod(F.xxhash64("coords"), F.lit(parts)) == part)
         sums = per_shard(rows, own, keys, sum_in_shard, extended(rows, row, "kernel_sum double"))
         totals = materialize(totals.union(sums).groupBy(*row).sum("kernel_sum").toDF(*sums.columns)) if part else sums
     return totals
 
 
+def _checked_exactly(vectors: DataFrame, checked: DataFrame, moved: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row's `alpha` and `kernel_sum` after the moves, from those of the last check."""
+    row = [*keys, "sample_index"]
+    changes = moved.selectExpr(*keys, "gamma", "features AS coords", "alpha - checked_alpha AS alpha")
+    gains = sharded_kernel_sums(vectors, keys, changes).withColumnRenamed("kernel_sum", "gain")
+    both = gains.join(checked, row).join(moved.selectExpr(*row, "alpha AS moved"), row, "left")
+    return materialize(both.selectExpr(*row, "nvl(moved, alpha) alpha", "kernel_sum + gain AS kernel_sum"))
+
+
+def _checked_within(
+    error: float, vectors: DataFrame, checked: DataFrame, moved: DataFrame, gammas: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Each row's `alpha` and `kernel_sum` after the moves. The sums of all rows that may become active are exact."""
+    row = [*keys, "sample_index"]
+    both = checked.where("alpha > 0").join(moved.selectExpr(*row, "alpha AS moved"), row, "full")
+    weights = materialize(both.selectExpr(*row, "nvl(moved, alpha) AS alpha").where("alpha > 0"))
+    support = join_stored(join_stored(vectors, weights, row), gammas, keys)
+    support = materialize(support.selectExpr(*keys, "gamma", "features AS coords", "alpha"))
+    rough = join_stored(sharded_kernel_sums(vectors, keys, support, error), weights, row, "left")
+    rough = materialize(rough.fillna(0.0, ["alpha"]))
+
+    widest = with_sql(_boundaries(rough, keys), {"high": f"high / {1 - error}D", "low": f"low / {1 + error}D"})
+    doubtful = attach(rough, widest, keys).where(f"alpha > 0 OR kernel_sum / {1 + error}D <= high + {_MARGIN}")
+    near = materialize(attach(vectors, doubtful.select(*row), row, "left_semi"))
+    near = attach(near, near.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {shard_size(near)}) AS shards")), keys)
+    exact = sharded_kernel_sums(with_sql(near, {"shard": "floor(draw * shards)"}), keys, support)
+    refined = attach(rough, exact.withColumnRenamed("kernel_sum", "exact"), row, "left")
+    return materialize(refined.selectExpr(*row, "alpha", "nvl(exact, kernel_sum) AS kernel_sum"))
+
+
 def _first_active_set(vectors: DataFrame, gammas: DataFrame, keys: Sequence[str], nu: float) -> DataFrame:
     """The rows near the boundary of their own shard, with the weights that it gave them and their true kernel sums."""
     spare_share = min(_CANDIDATES_PER_WEIGHT * nu, _MOST_CANDIDATES)
@@ -120,14 +159,18 @@ def _descend(active: DataFrame, keys: Sequence[str]) -> DataFrame:
         active = materialize(per_shard(staying, moves, keys, _after_moves, staying.schema))
 
 
-def _bounds(state: DataFrame, keys: Sequence[str], step: str) -> tuple[DataFrame, int]:
-    """Per key its `high`, its `low` and whether it `is_solved`, and how many keys are not."""
-    bounds = state.groupBy(*keys).agg(
+def _boundaries(state: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return state.groupBy(*keys).agg(
         F.expr("count(*) AS active_rows"),
         F.expr("max(kernel_sum) FILTER (WHERE alpha > 0) AS high"),
         F.expr("min(kernel_sum) FILTER (WHERE alpha < 1) AS low"),
     )
-    bounds = materialize(with_sql(bounds, {"is_solved": f"low IS NULL OR high - low <= {TOLERANCE} * high"}))
+
+
+def _bounds(state: DataFrame, keys: Sequence[str], step: str) -> tuple[DataFrame, int]:
+    """Per key its `high`, its `low` and whether it `is_solved`, and how many keys are not."""
+    is_solved = f"low IS NULL OR high - low <= {TOLERANCE} * high"
+    bounds = materialize(with_sql(_boundaries(state, keys), {"is_solved": is_solved}))
     rows, unsolved = bounds.selectExpr("sum(active_rows)", "count_if(NOT is_solved)").first()
     _log.info("SVM %s over %d rows; timelines short of their optimum: %d", step, rows, unsolved)
     return bounds, unsolved

@@ -30,12 +30,12 @@ def kernel_sums(model: pa.Table, x: np.ndarray) -> np.ndarray:
 
 def kernel(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
     """`exp(-gamma * squared distance)` between the rows of two small matrices."""
-    left, right = _exponent_factors(a, b, gamma)
+    left, right = exponent_factors(a, b, gamma)
     exponent = left @ right.T
     return np.exp(exponent, out=exponent)
 
 
-def _exponent_factors(a: np.ndarray, b: np.ndarray, gamma: float) -> tuple[np.ndarray, np.ndarray]:
+def exponent_factors(a: np.ndarray, b: np.ndarray, gamma: float) -> tuple[np.ndarray, np.ndarray]:
     """Both matrices with two more columns, so that the product of two rows is `-gamma * squared distance`."""
     left = np.column_stack((2 * gamma * a, -gamma * np.square(a).sum(axis=1), np.ones(len(a))))
     right = np.column_stack((b, np.ones(len(b)), -gamma * np.square(b).sum(axis=1)))
@@ -44,15 +44,15 @@ def _exponent_factors(a: np.ndarray, b: np.ndarray, gamma: float) -> tuple[np.nd
 
 def _kernel_sums(centres: np.ndarray, weights: np.ndarray, gamma: float, x: np.ndarray) -> np.ndarray:
     """Exact sums, tile by tile, so that a pair of vectors costs the same however large the model is."""
-    left, right = _exponent_factors(x, centres[weights != 0], gamma)
+    left, right = exponent_factors(x, centres[weights != 0], gamma)
     weights, sums = weights[weights != 0], np.zeros(len(x))
-    for own, rows in product(_tiles(len(weights), _TILE_CENTRES), _tiles(len(x), _TILE_ROWS)):
+    for own, rows in product(tiles(len(weights), _TILE_CENTRES), tiles(len(x), _TILE_ROWS)):
         exponent = left[rows] @ right[own].T
         sums[rows] += np.exp(exponent, out=exponent) @ weights[own]
     return sums
 
 
-def _tiles(length: int, size: int) -> list[slice]:
+def tiles(length: int, size: int) -> list[slice]:
     return [slice(start, start + size) for start in range(0, length, size)]
 
 

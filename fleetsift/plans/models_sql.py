@@ -59,3 +59,4 @@ def svm_scores(vectors: str) -> str:
 FOREST_SCORES = forest_scores(f"({NODE_VECTORS})")
 AUTOENCODER_SCORES = autoencoder_scores(f"({NODE_VECTORS})")
 SVM_SCORES = svm_scores(f"({NODE_VECTORS})")
+SVM_OUTLIERS = f"SELECT * FROM ({SVM_SCORES}) WHERE score > 0"
