@@ -9,8 +9,8 @@ Most rows lie far inside the boundary and never get weight, so the passes leave
 3. Once the active rows are optimal, a check brings the kernel sums of all rows up to date, which are also the scores.
    Should it find a row on the wrong side, the rows near the boundary become active again.
 
-Where the scores may have an error, a check takes them from a ball tree, and sums exactly only for the rows that could be
-near the boundary within that error. The weights and `rho` are as good as without it.
+Where the scores may have an error, a check takes them from a ball tree, and sums exactly only for the rows that could
+be near the boundary within that error. The weights and `rho` are as good as without it.
 
 What is left out thus affects the effort, but not the optimum. No task holds more than a shard and a working set.
 """
