@@ -54,6 +54,7 @@ def evaluate_metrics(
     step: timedelta = STEP,
     lookback: timedelta = LOOKBACK,
     slice_width: timedelta | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The `value` of every series of the metrics at every step. All metrics are read at the same instants.
 
@@ -61,24 +62,25 @@ def evaluate_metrics(
     """
 
     def gauges(selectors: dict[str, Selector]) -> DataFrame:
-        return gauge_values(_samples_of(raw, selectors), step, lookback, slice_width).drop("sample_ts")
+        return gauge_values(_samples_of(raw, selectors), step, lookback, slice_width, tasks).drop("sample_ts")
 
     parts = []
     if counters := {m.name: m.source for m in metrics if m.is_rate}:
-        rates = counter_rates(_samples_of(raw, counters), step, lookback, slice_width)
+        rates = counter_rates(_samples_of(raw, counters), step, lookback, slice_width, tasks)
         parts.append(rates.withColumnRenamed("rate", "value"))
     if levels := {m.name: m.source for m in metrics if not m.is_rate and not m.minus}:
         parts.append(gauges(levels))
     if differences := [m for m in metrics if m.minus]:
         terms = {f"+{m.name}": m.source for m in differences} | {f"-{m.name}": m.minus for m in differences}
-        parts.append(_subtract(gauges(terms)))
+        parts.append(_subtract(gauges(terms), tasks))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _subtract(terms: DataFrame) -> DataFrame:
+def _subtract(terms: DataFrame, tasks: int | None) -> DataFrame:
     """The metric `+name` less the metric `-name`, as `name`. Unlike a join, this needs only one scan for both."""
+    signed = terms.withColumns({"sign": F.expr("left(metric, 1)"), "metric": F.expr("substr(metric, 2)")})
     return (
-        terms.withColumns({"sign": F.expr("left(metric, 1)"), "metric": F.expr("substr(metric, 2)")})
+        (signed.repartition(tasks, *SERIES, "ts") if tasks else signed)
         .groupBy(*SERIES, "ts")
         .agg(F.expr("max(value) FILTER (WHERE sign = '+') - max(value) FILTER (WHERE sign = '-') AS value"))
         .where("value IS NOT NULL")

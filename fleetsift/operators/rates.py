@@ -6,6 +6,9 @@ overlap by that much. However long a series is, no task sees more than one block
 However dense a series is, a block stays small too. Between two window edges only the first and the last sample matter,
 with the number of those between and what their resets lost. So dense series are first condensed to that, in slices of
 bounded size that spread over tasks. The results are the same either way.
+
+Blocks are small in a shuffle, where their labels compress, and large once they have a row per step. Given a number of
+`tasks`, they are shared among so many, and not merged by their compressed size.
 """
 
 import math
@@ -14,6 +17,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetsift.cluster import tasks_for
 from fleetsift.functions.sql_text import with_sql
 from fleetsift.functions.times import MICROS_PER_SECOND, floor_to, from_micros, micros, period_number, to_micros
 from fleetsift.operators.timelines import Timelines
@@ -36,7 +40,14 @@ def dense_slice_width(raw: DataFrame) -> timedelta | None:
     return Timelines.measure(["node", "metric", "block"], blocks).slice_width
 
 
-def _in_blocks(samples: DataFrame, step: timedelta, lookback: timedelta, slice_width: timedelta | None) -> DataFrame:
+def sample_tasks(raw: DataFrame) -> int:
+    """The `tasks` that suit some samples. They are only counted."""
+    return tasks_for(raw.sparkSession, raw.count())
+
+
+def _in_blocks(
+    samples: DataFrame, step: timedelta, lookback: timedelta, slice_width: timedelta | None, tasks: int | None
+) -> DataFrame:
     """A copy of each sample for every `block` whose steps see it, with its time `at` in microseconds."""
     rows = samples.select(*SERIES, to_micros("ts").alias("at"), "value")
     if slice_width:
@@ -44,6 +55,7 @@ def _in_blocks(samples: DataFrame, step: timedelta, lookback: timedelta, slice_w
     at, size = F.col("at"), micros(BLOCK)
     reached = F.sequence(floor_to(at, size), floor_to(at + (micros(lookback) - 1), size), F.lit(size))
     rows = rows.withColumn("block", F.explode(reached))
+    rows = rows.repartition(tasks, *SERIES, "block") if tasks else rows
     return rows if slice_width else with_sql(rows, {"stands_for": "1", "carried_loss": "double(NULL)"})
 
 
@@ -67,10 +79,14 @@ def _steps(start: str, stop: str, step: timedelta) -> str:
 
 
 def gauge_values(
-    samples: DataFrame, step: timedelta = STEP, lookback: timedelta = LOOKBACK, slice_width: timedelta | None = None
+    samples: DataFrame,
+    step: timedelta = STEP,
+    lookback: timedelta = LOOKBACK,
+    slice_width: timedelta | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """At each step `ts`, the series' latest sample in `(ts - lookback, ts]`; no row if there is none."""
-    blocks = _in_blocks(samples, step, lookback, slice_width)
+    blocks = _in_blocks(samples, step, lookback, slice_width, tasks)
     rows = with_sql(blocks, {"until": f"least(lead(at) {_IN_BLOCK}, at + {micros(lookback)})"})
     steps = with_sql(rows, {"t": f"explode({_steps('at', 'until', step)})"})
     return steps.select(
@@ -79,7 +95,11 @@ def gauge_values(
 
 
 def counter_rates(
-    samples: DataFrame, step: timedelta = STEP, lookback: timedelta = LOOKBACK, slice_width: timedelta | None = None
+    samples: DataFrame,
+    step: timedelta = STEP,
+    lookback: timedelta = LOOKBACK,
+    slice_width: timedelta | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """At each step `ts` with at least two samples in `(ts - lookback, ts]`, the counter's `rate` per second.
 
@@ -88,7 +108,7 @@ def counter_rates(
     """
     reach = micros(lookback)
     rows = with_sql(
-        _in_blocks(samples, step, lookback, slice_width),
+        _in_blocks(samples, step, lookback, slice_width, tasks),
         {
             "position": f"sum(stands_for) {_IN_BLOCK}",
             "opens_from": f"greatest(lag(at) {_IN_BLOCK} + {reach}, at)",

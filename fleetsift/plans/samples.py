@@ -10,7 +10,7 @@ from fleetsift.cluster import job_folder, parquet_writer
 from fleetsift.functions.labels import Selector, sorted_labels
 from fleetsift.functions.times import period_start
 from fleetsift.operators.metrics import evaluate_metrics, standard
-from fleetsift.operators.rates import counter_increases, counter_rates, dense_slice_width, gauge_values
+from fleetsift.operators.rates import counter_increases, counter_rates, dense_slice_width, gauge_values, sample_tasks
 from fleetsift.operators.samples import (
     SAMPLE_SCHEMA,
     finite_samples,
@@ -49,8 +49,13 @@ def _slice_width(spark: SparkSession, data_dir: str) -> timedelta | None:
     return dense_slice_width(read_table(spark, data_dir, "raw_samples"))
 
 
+def _tasks(spark: SparkSession, data_dir: str) -> int:
+    return sample_tasks(read_table(spark, data_dir, "raw_samples"))
+
+
 def _evaluate(spark: SparkSession, data_dir: str, names: Sequence[str], step: timedelta) -> DataFrame:
-    return evaluate_metrics(_raw(spark, data_dir), standard(*names), step, slice_width=_slice_width(spark, data_dir))
+    slice_width, tasks = _slice_width(spark, data_dir), _tasks(spark, data_dir)
+    return evaluate_metrics(_raw(spark, data_dir), standard(*names), step, slice_width=slice_width, tasks=tasks)
 
 
 def dedup_samples(spark: SparkSession, data_dir: str) -> DataFrame:
