@@ -6,7 +6,7 @@ import pytest
 
 from fleetsift.cluster import TASK_ROWS
 from fleetsift.plans import samples
-from tests.helpers import add_file, at
+from tests.helpers import add_file, at, shuffled_columns
 
 SOURCES = (
     "node_cpu_seconds_total",
@@ -35,3 +35,9 @@ def fixed_tasks(df, key: str) -> set[int]:
 def test_the_node_table_shares_out_its_blocks(spark, monkeypatch, data_dir):
     monkeypatch.setattr(samples, "publish", lambda table, folder: table)
     assert fixed_tasks(samples.node_table_from_samples(spark, data_dir), "block") == {5}
+
+
+def test_the_pod_table_sums_where_it_fills(spark, monkeypatch, data_dir):
+    monkeypatch.setattr(samples, "publish", lambda table, folder: table)
+    table = samples.pod_table_from_samples(spark, data_dir)
+    assert fixed_tasks(table, "block") == {5} and "pod_cpu_usage" not in shuffled_columns(table)
