@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import join_stored, materialize
+from fleetsift.cluster import attach, materialize
 from fleetsift.functions.times import period_number, period_start, time_literal
-from fleetsift.operators.rates import BLOCK, counter_rates, dense_slice_width
+from fleetsift.operators.rates import BLOCK, counter_rates, dense_slice_width, sample_tasks
 from fleetsift.operators.samples import (
     FIRST_ARRIVAL,
     SAMPLE_KEY,
@@ -54,14 +54,12 @@ class CounterRates:
         self.samples.upsert(identified(counters), SAMPLE_KEY, FIRST_ARRIVAL)
 
         # A window is no longer than a period, so it reaches into the one before at most.
-        key, period = ["node", "metric", "period"], self.rates.partition.alias("period")
         ends = counters.withColumn("ts", F.explode(F.array("ts", F.col("ts") + F.lit(LOOKBACK))))
-        reached = materialize(ends.select("node", "metric", period).distinct())
-        periods = {number for (number,) in reached.select("period").distinct().collect()}
+        key, periods = ["node", "metric"], self.rates.partitions_of(ends)
         stored = self.samples.read(periods | {number - 1 for number in periods})
-        own = join_stored(stored, reached, ["node", "metric"], "left_semi")
-        rates = counter_rates(own, slice_width=dense_slice_width(stored)).select("*", period)
-        self.rates.upsert(join_stored(rates, reached, key, "left_semi"), SAMPLE_KEY)
+        own = attach(stored, counters.select(*key).distinct(), key, "left_semi") if self.rates.partitions else stored
+        rates = counter_rates(own, slice_width=dense_slice_width(stored), tasks=sample_tasks(stored))
+        self.rates.upsert(rates.where(self.rates.partition.isin(periods)), SAMPLE_KEY)
 
 
 class GaugeWindows:
