@@ -5,6 +5,7 @@ import re
 import pytest
 
 from fleetsift.cluster import TASK_ROWS
+from fleetsift.operators.label_merge import merge_on_shared_labels
 from fleetsift.plans import samples
 from tests.helpers import add_file, at, shuffled_columns
 
@@ -41,3 +42,10 @@ def test_the_pod_table_sums_where_it_fills(spark, monkeypatch, data_dir):
     monkeypatch.setattr(samples, "publish", lambda table, folder: table)
     table = samples.pod_table_from_samples(spark, data_dir)
     assert fixed_tasks(table, "block") == {5} and "pod_cpu_usage" not in shuffled_columns(table)
+
+
+def test_pod_metrics_are_merged_in_tasks_that_follow_their_points(spark, configure):
+    configure(TASK_ROWS, 20)
+    series = "1L AS run_id", "'a' AS node", "'pod_cpu_usage' AS metric", "'{}' AS series_id"
+    points = spark.range(100).selectExpr(*series, "to_timestamp_ntz(timestamp_seconds(id)) AS ts", "1D AS value")
+    assert fixed_tasks(merge_on_shared_labels(points), "shared") == {5}
