@@ -6,7 +6,9 @@ import pytest
 
 from fleetsift.cluster import TASK_ROWS
 from fleetsift.operators.label_merge import merge_on_shared_labels
-from fleetsift.plans import samples
+from fleetsift.plans import detection, samples
+from fleetsift.schemas import STEP, WINDOW
+from fleetsift.sources import exports
 from tests.helpers import add_file, at, shuffled_columns
 
 SOURCES = (
@@ -49,3 +51,11 @@ def test_pod_metrics_are_merged_in_tasks_that_follow_their_points(spark, configu
     series = "1L AS run_id", "'a' AS node", "'pod_cpu_usage' AS metric", "'{}' AS series_id"
     points = spark.range(100).selectExpr(*series, "to_timestamp_ntz(timestamp_seconds(id)) AS ts", "1D AS value")
     assert fixed_tasks(merge_on_shared_labels(points), "shared") == {5}
+
+
+def test_a_collected_window_shares_out_its_blocks(spark, monkeypatch, data_dir):
+    tasks = []
+    for writer in ("write_node_csv", "write_pod_csv"):
+        monkeypatch.setattr(exports, writer, lambda table, *rest: tasks.append(fixed_tasks(table, "block")))
+    detection._collect_window(spark, data_dir, f"{data_dir}/out", at(300), WINDOW, STEP)
+    assert tasks == [{5}, {5}]
