@@ -142,7 +142,7 @@ def counter_rate(
 ) -> DataFrame:
     """Every counter's per-second rate at every step, corrected for resets and extrapolated to the window's edges."""
     counters = first_arrivals(finite_samples(_raw(spark, data_dir).where(is_counter())))
-    return counter_rates(counters, step, lookback, _slice_width(spark, data_dir))
+    return counter_rates(counters, step, lookback, _slice_width(spark, data_dir), _tasks(spark, data_dir))
 
 
 def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +155,7 @@ def gauge_at_steps(
 ) -> DataFrame:
     """Every gauge's latest recent sample at every step."""
     gauges = first_arrivals(finite_samples(_raw(spark, data_dir).where(~is_counter())))
-    return gauge_values(gauges, step, lookback, _slice_width(spark, data_dir))
+    return gauge_values(gauges, step, lookback, _slice_width(spark, data_dir), _tasks(spark, data_dir))
 
 
 def memory_used(spark: SparkSession, data_dir: str, step: timedelta = STEP) -> DataFrame:

@@ -59,3 +59,8 @@ def test_a_collected_window_shares_out_its_blocks(spark, monkeypatch, data_dir):
         monkeypatch.setattr(exports, writer, lambda table, *rest: tasks.append(fixed_tasks(table, "block")))
     detection._collect_window(spark, data_dir, f"{data_dir}/out", at(300), WINDOW, STEP)
     assert tasks == [{5}, {5}]
+
+
+@pytest.mark.parametrize("job", [samples.counter_rate, samples.gauge_at_steps])
+def test_counters_and_gauges_share_out_their_blocks(spark, data_dir, job):
+    assert fixed_tasks(job(spark, data_dir), "block") == {5}
