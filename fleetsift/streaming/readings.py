@@ -53,9 +53,12 @@ class ReadingHistory:
         moment = ["node", "ts"]
         moments = nodes.select(*moment).union(pods.select(*moment))
         periods = self.joined.partitions_of(moments)
+        are_all_new = periods.isdisjoint(self.pods.partitions | self.joined.partitions)
         _add_unseen(self.pods, clean_readings(pods, CONTAINER, POD_USAGE), CONTAINER, periods)
 
-        known, pods = (table.read(periods).join(moments, moment, "left_semi") for table in (self.joined, self.pods))
+        known, pods = self.joined.read(periods), self.pods.read(periods)
+        if not are_all_new:
+            known, pods = (stored.join(moments, moment, "left_semi") for stored in (known, pods))
         known = known.where("has_node_row").select(*moment, *NODE_METRICS)
         nodes = known.unionByName(clean_readings(nodes, NODE, NODE_METRICS).join(known, moment, "left_anti"))
         sums = sum_pods(pods, NODE, POD_USAGE, F.count("*").alias("series_count"))

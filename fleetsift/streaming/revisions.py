@@ -65,9 +65,10 @@ class Reviser:
         stored = self._read({period for (period,) in scope.select("period").distinct().collect()})
         carried = (f"coalesce({m}, if(ts = first_ts, {m}_carried, NULL)) AS {m}" for m in self.reach.metrics)
         readings = join_stored(stored, scope, ["node", "period"]).selectExpr("node", "ts", *carried)
-        result = self.compute(readings, Timelines.measure(NODE, stored)).withColumn("period", self.history.partition)
-        revised = join_stored(result, scope.where("is_revised"), ["node", "period"], "left_semi")
-        return self.target.upsert(revised, self.keys)
+        timelines = Timelines.measure(NODE, stored)
+        wanted = materialize(scope.where("is_revised").groupBy("node").agg(F.collect_set("period").alias("revised")))
+        result = timelines.with_facts(self.compute(readings, timelines), wanted)
+        return self.target.upsert(result.where(F.array_contains("revised", self.history.partition)), self.keys)
 
     def _read(self, periods: set[int]) -> DataFrame:
         return self.history.read(periods).withColumn("period", self.history.partition)

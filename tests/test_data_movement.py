@@ -4,8 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetsift import cluster
+from fleetsift.plans.features import feature_table
 from fleetsift.plans.samples import counter_rate
+from fleetsift.sources import stored_table
 from fleetsift.sources.tables import read_table
+from fleetsift.streaming.readings import refresh_features
 from fleetsift.streaming.samples import CounterRates
 from tests.helpers import add_file, assert_same_rows, at
 
@@ -27,3 +30,25 @@ def test_rates_are_stored_by_series_without_a_join(spark, salted, tmp_path):
     assert_same_rows(job.rates.read(), counter_rate(spark, data_dir))
     files = [pq.read_table(file)["series_id"].to_pylist() for file in tmp_path.glob("out/**/part-*")]
     assert files and all(series == sorted(series) for series in files)
+
+
+@pytest.fixture
+def history_dir(spark, tmp_path):
+    add_file(tmp_path, "node_metrics", [("a", at(60 * i), i % 7 + 1.0, i % 5 + 1.0, 1.0, 2.0) for i in range(40)])
+    return add_file(tmp_path, "pod_metrics", [])
+
+
+def test_revised_features_are_picked_where_they_were_derived(spark, salted, history_dir):
+    nodes, pods = (read_table(spark, history_dir, name) for name in ("node_metrics", "pod_metrics"))
+    refreshed = refresh_features(spark, [(str(hour), nodes.where(f"hour(ts) = {hour}"), pods) for hour in (2, 1)])
+    assert "cpu_usage_diff" not in salted
+    assert_same_rows(refreshed, feature_table(spark, history_dir))
+
+
+def test_rows_of_new_partitions_are_not_compared_with_stored_ones(spark, monkeypatch, tmp_path):
+    table, sizes = stored_table.StoredTable(spark, str(tmp_path), "id bigint, value int", "id div 10"), []
+    table.upsert(spark.range(10).selectExpr("id", "0 AS value"), ["id"])
+    monkeypatch.setattr(stored_table, "materialize", lambda df: sizes.append(df.count()) or cluster.materialize(df))
+    assert table.upsert(spark.range(8, 30).selectExpr("id", "1 AS value"), ["id"]) == {0, 1, 2}
+    assert sizes == [22, 2]
+    assert sorted(table.read().collect()) == [(i, int(i >= 8)) for i in range(30)]
