@@ -13,8 +13,9 @@ from fleetsift.detectors.per_timeline import fit_and_score
 from fleetsift.detectors.svm import OneClassSvm
 from fleetsift.operators.features import NODE_FEATURES
 from fleetsift.operators.timelines import Timelines
+from fleetsift.plans.models import forest_per_node
 from fleetsift.sources.stored_table import StoredTable, publish
-from tests.helpers import at, frame
+from tests.helpers import add_file, at, frame
 
 FOREST = IsolationForest(trees=5)
 X = np.random.default_rng(0).random((40, 3))
@@ -55,3 +56,10 @@ def test_a_model_is_not_copied_into_each_of_its_rows(spark):
     assert "model_0" not in carried
     sizes = [row.model_rows for row in support.collect()]
     assert len(sizes) >= 20 and set(sizes) == {len(sizes)}
+
+
+def test_all_trees_of_a_node_are_saved_in_one_row_with_one_scaler(spark, tmp_path):
+    add_file(tmp_path, "node_metrics", [("a", at(15 * i), *x, 1.0) for i, x in enumerate(X.tolist())])
+    assert forest_per_node(spark, add_file(tmp_path, "pod_metrics", []), f"{tmp_path}/models").count() == 40
+    (save,) = StoredTable(spark, f"{tmp_path}/models/node_iforest").read().collect()
+    assert len(unpack_trees(save.packed)) == 200 and save.feature_names == NODE_FEATURES.names
