@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import attach, discarding_intermediates, job_folder, materialize
+from fleetsift.cluster import discarding_intermediates, job_folder, materialize
 from fleetsift.detectors.base import SEED
 from fleetsift.detectors.ensemble import SCORE_SCHEMA, Tuning, detect
 from fleetsift.detectors.model_store import ModelStore
@@ -78,20 +78,25 @@ def _detect_hours(
     joined: DataFrame, store: ModelStore, saves: DataFrame, seed: int, percentile: float, tuning: Tuning
 ) -> DataFrame:
     """Score hourly timelines. A node without a network first gets one, from its first hour with more than one row."""
+
+    def vectors(readings: DataFrame, with_scaler: bool = False) -> DataFrame:
+        return tuning.vectors(NODE_FEATURES, complete_timelines(readings, timelines), timelines, with_scaler)
+
     timelines = Timelines.measure(["node", "hour_start"], joined)
-    filled = complete_timelines(joined, timelines)
-    vectors = materialize(tuning.vectors(NODE_FEATURES, filled, timelines, with_scaler=True))
+    hours = materialize(joined.groupBy(*timelines.keys).count())
     networks = store.models(saves).where(F.col("input_width") == len(NODE_FEATURES.names))
     networks = networks.where("training_rows IS DISTINCT FROM 0").drop("fitted_in")
 
-    lacking = vectors.where("sample_index = 1").join(networks.select("node"), "node", "left_anti")
+    lacking = hours.where("count > 1").join(networks.select("node"), "node", "left_anti")
     first_hours = lacking.groupBy("node").agg(F.min("hour_start").alias("hour_start"))
-    training = timelines.spread(vectors.join(first_hours, list(timelines.keys), "left_semi"))
+    # Vectors are several times wider than readings, so those of first hours are derived twice rather than all stored.
+    training = vectors(joined.join(first_hours, list(timelines.keys), "left_semi"), with_scaler=True)
     autoencoder = store.recipe.detector
     _, models = fit_and_score(training, timelines, [autoencoder], {autoencoder: None})
     trained = models[autoencoder].drop("hour_start")
     store.save(trained)
 
-    hours = vectors.where("sample_index = 0").select(*timelines.keys)
-    hourly_networks = attach(hours, networks.unionByName(trained.drop("scaler", "model_rows")), NODE)
-    return detect(timelines.spread(vectors), timelines, seed, percentile, hourly_networks, tuning).scores
+    # A node has few hours and a large network, which a salted join would repeat for every salt.
+    networks = networks.unionByName(trained.drop("scaler", "model_rows"))
+    hourly_networks = networks.join(hours.drop("count").hint("shuffle_hash"), "node")
+    return detect(vectors(joined), timelines, seed, percentile, hourly_networks, tuning).scores

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetsift import cluster
+from fleetsift.plans.backfill import backfill_hourly_anomalies
 from fleetsift.plans.features import feature_table
 from fleetsift.plans.samples import counter_rate
 from fleetsift.sources import stored_table
@@ -52,3 +53,8 @@ def test_rows_of_new_partitions_are_not_compared_with_stored_ones(spark, monkeyp
     assert table.upsert(spark.range(8, 30).selectExpr("id", "1 AS value"), ["id"]) == {0, 1, 2}
     assert sizes == [22, 2]
     assert sorted(table.read().collect()) == [(i, int(i >= 8)) for i in range(30)]
+
+
+def test_networks_reach_their_hours_without_a_copy_per_salt(spark, salted, history_dir):
+    assert backfill_hourly_anomalies(spark, add_file(history_dir, "saved_autoencoders", [])).count() == 40
+    assert not salted
