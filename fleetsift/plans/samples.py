@@ -166,7 +166,7 @@ def memory_used(spark: SparkSession, data_dir: str, step: timedelta = STEP) -> D
 
 def standard_metrics(spark: SparkSession, data_dir: str, step: timedelta = STEP) -> DataFrame:
     """The collector's eight metrics for every series and step, as the metric server would answer them."""
-    return evaluate_metrics(_raw(spark, data_dir), step=step, slice_width=_slice_width(spark, data_dir))
+    return _evaluate(spark, data_dir, (*NODE_METRICS, *POD_METRICS), step)
 
 
 def node_table_from_samples(

@@ -64,3 +64,7 @@ def test_a_collected_window_shares_out_its_blocks(spark, monkeypatch, data_dir):
 @pytest.mark.parametrize("job", [samples.counter_rate, samples.gauge_at_steps])
 def test_counters_and_gauges_share_out_their_blocks(spark, data_dir, job):
     assert fixed_tasks(job(spark, data_dir), "block") == {5}
+
+
+def test_the_standard_metrics_share_out_their_blocks(spark, data_dir):
+    assert fixed_tasks(samples.standard_metrics(spark, data_dir), "block") == {5}
