@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsift import folders
-from fleetsift.cluster import job_folder, join_stored
+from fleetsift.cluster import job_folder
 from fleetsift.detectors.ensemble import DETECTORS, SavedModels
 from fleetsift.functions.sql_text import with_sql
 from fleetsift.operators.features import FRAME_ROWS, NODE_FEATURES
@@ -64,7 +64,7 @@ class LiveScores:
         features = NODE_FEATURES.derive(filled.fillna(0.0, list(HISTORY_METRICS)), timelines, interpolate_ratios=False)
         rows = NODE_FEATURES.assemble(features.where(f"sample_index >= {FRAME_ROWS - 1}"))
         vector = f"transform(features, (x, i) -> {z_score('x', 'scaler[i]', 'scaler[size(features) + i]')})"
-        vectors = with_sql(join_stored(rows, self.calibration, NODE), {"features": vector}).drop("scaler")
+        vectors = with_sql(timelines.with_facts(rows, self.calibration), {"features": vector}).drop("scaler")
         blended = blend(self.models.score(vectors, timelines), DETECTORS)
         return with_sql(blended, {"is_anomaly": exceeds("score", "threshold")})
 

@@ -11,6 +11,7 @@ from fleetsift.sources import stored_table
 from fleetsift.sources.tables import read_table
 from fleetsift.streaming.readings import refresh_features
 from fleetsift.streaming.samples import CounterRates
+from fleetsift.streaming.scoring import stream_score_anomalies
 from tests.helpers import add_file, assert_same_rows, at
 
 
@@ -58,3 +59,12 @@ def test_rows_of_new_partitions_are_not_compared_with_stored_ones(spark, monkeyp
 def test_networks_reach_their_hours_without_a_copy_per_salt(spark, salted, history_dir):
     assert backfill_hourly_anomalies(spark, add_file(history_dir, "saved_autoencoders", [])).count() == 40
     assert not salted
+
+
+def test_live_vectors_meet_their_scaler_where_they_were_derived(spark, salted, history_dir):
+    layers, leaf = [{"weights": [[0.0] * 34] * 34, "bias": [0.0] * 34}], {"n_rows": 256}
+    add_file(history_dir, "saved_autoencoders", [(1, "a", at(0), 34, layers)])
+    add_file(history_dir, "saved_trees", [(1, [leaf])])
+    add_file(history_dir, "saved_vectors", [(1, 1.0, 0.1, 0.5, [0.0] * 34)])
+    assert stream_score_anomalies(spark, history_dir).count() == 21
+    assert "features" not in salted
