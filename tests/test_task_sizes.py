@@ -9,6 +9,8 @@ from fleetsift.operators.label_merge import merge_on_shared_labels
 from fleetsift.plans import detection, samples
 from fleetsift.schemas import STEP, WINDOW
 from fleetsift.sources import exports
+from fleetsift.sources.responses import finite_points
+from fleetsift.streaming import runs
 from tests.helpers import add_file, at, shuffled_columns
 
 SOURCES = (
@@ -68,3 +70,12 @@ def test_counters_and_gauges_share_out_their_blocks(spark, data_dir, job):
 
 def test_the_standard_metrics_share_out_their_blocks(spark, data_dir):
     assert fixed_tasks(samples.standard_metrics(spark, data_dir), "block") == {5}
+
+
+def test_streamed_answers_are_averaged_in_tasks_that_follow_their_steps(spark, configure, monkeypatch, tmp_path):
+    configure(TASK_ROWS, 20)
+    tasks, body = set(), '{"data": {"result": [{"values": [[15, "1"]]}]}}'
+    data_dir = add_file(tmp_path, "range_responses", [(1, "a", "cpu_usage", at(0), at(360), 200, body)])
+    monkeypatch.setattr(runs, "finite_points", lambda df: tasks.update(fixed_tasks(df, "run_id")) or finite_points(df))
+    assert runs.stream_collect_responses(spark, data_dir).count() == 1
+    assert tasks == {5}
