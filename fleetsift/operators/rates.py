@@ -46,7 +46,7 @@ def sample_tasks(raw: DataFrame) -> int:
 
 
 def _in_blocks(
-    samples: DataFrame, step: timedelta, lookback: timedelta, slice_width: timedelta | None, tasks: int | None
+    samples: DataFrame, step: timedelta, lookback: timedelta, slice_width: timedelta | None, tasks: int | None = None
 ) -> DataFrame:
     """A copy of each sample for every `block` whose steps see it, with its time `at` in microseconds."""
     rows = samples.select(*SERIES, to_micros("ts").alias("at"), "value")
