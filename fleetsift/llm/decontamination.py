@@ -13,7 +13,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import attach, discarding_intermediates, join_stored, materialize, task_count
+from fleetsift.cluster import (
+    attach,
+    discarding_intermediates,
+    join_stored,
+    materialize,
+    sending_small_batches,
+    task_count,
+)
 from fleetsift.llm.arrays import encode, opens_run, union
 from fleetsift.llm.corpus import join_by_id, text_bytes, unique_texts
 from fleetsift.llm.parcels import bucket_count
@@ -73,7 +80,7 @@ def find_benchmark_passages(
     texts, limit_of = unique_texts(docs), partial(_match_limit, min_length, Fraction(str(min_coverage)))
     items = benchmark.select("item_id", F.col("text").cast("string")).dropna(subset="text").distinct()
     size, schema = text_bytes(items), f"{SPAN_LISTS}, item_ids array<{items.schema['item_id'].dataType.simpleString()}>"
-    with discarding_intermediates(docs.sparkSession):
+    with discarding_intermediates(docs.sparkSession), sending_small_batches(docs.sparkSession):
         if (shards := bucket_count(size, shard_bytes)) > 1:
             items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
             items = materialize(items.repartition(min(shards, task_count(docs.sparkSession)), "shard"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsift.cluster import attach, discarding_intermediates, materialize
+from fleetsift.cluster import attach, discarding_intermediates, materialize, sending_small_batches
 from fleetsift.llm.arrays import bounds_of, columns, encode
 from fleetsift.llm.components import connect
 from fleetsift.llm.corpus import join_by_id, unique_texts
@@ -58,7 +58,7 @@ def group_near_duplicates(
     texts, similarity = unique_texts(docs), _Similarity(shingle_words, Fraction(str(threshold)))
     bands = math.ceil(math.log(miss_probability, 1 - threshold**_BAND_ROWS)) if threshold < 1 else 1
 
-    with discarding_intermediates(docs.sparkSession):
+    with discarding_intermediates(docs.sparkSession), sending_small_batches(docs.sparkSession):
         sketches = materialize(similarity.sketch(texts, bands))
         worded = sketches.where("size > 0")
         originals = materialize(worded.groupBy("digest").agg(F.min("doc_id").alias("other"), F.count("*").alias("n")))

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetsift import folders
-from fleetsift.cluster import attach, discarding_intermediates, materialize
+from fleetsift.cluster import attach, discarding_intermediates, materialize, sending_small_batches
 from fleetsift.llm.arrays import bounds_of
 from fleetsift.llm.corpus import sample_by_id, select_texts
 from fleetsift.llm.parcels import bucket_count
@@ -43,6 +43,7 @@ from fleetsift.llm.tokenizing import Encoder
 MAGIC = b"FSTOKEN1"
 
 _INDEX = "doc_id long, shard string, offset long, length long, n_tokens long, start long"
+_CHUNK_BYTES = 1 << 20
 _SHORT_TEXT_BYTES = 8 << 10
 _IDS_PER_BATCH = 1 << 20
 
@@ -74,21 +75,27 @@ class FrameFormat:
 
 @dataclass(frozen=True)
 class _Serializer:
-    """Turns texts into the bytes of their ids."""
+    """Turns texts into the bytes of their ids.
 
-    definition: Broadcast
+    A worker loads the tokenizer once for all its tasks, since every copy leaves a cache behind that is never freed.
+    """
+
+    tokenizer: Broadcast
     end_id: int
     id_bytes: int
 
     def each(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
         """The documents and their serialized ids, a chunk at a time."""
         encoder = None
-        for batch in chunks(batches):
-            encoder = encoder or Encoder(self.definition.value)
+        for batch in chunks(batches, _CHUNK_BYTES):
+            encoder = encoder or Encoder(self.tokenizer.value)
             ids, bounds = encoder.encode(batch["text"])
             ids = np.insert(ids, bounds[1:], self.end_id).astype(f"<u{self.id_bytes}")
             bounds = bounds + np.arange(len(bounds))
             yield batch["doc_id"], [ids[first:end].tobytes() for first, end in pairwise(bounds)]
+        # The worker outlives its task, and Arrow would keep the pages of the remembered words.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
 
 def write_token_store(
@@ -114,9 +121,9 @@ def write_token_store(
     spark, texts = docs.sparkSession, select_texts(docs)
     if set(folders.list_names(spark, folder)) - {"shards", "index"}:
         raise FileExistsError(f"{folder} holds a complete store, or other files.")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    serializer = _Serializer(spark.sparkContext.broadcast(definition), end_id, 2 if largest_id < 1 << 16 else 4)
+    tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
+    largest_id = max(end_id, *tokenizer.get_vocab().values())
+    serializer = _Serializer(spark.sparkContext.broadcast(tokenizer), end_id, 2 if largest_id < 1 << 16 else 4)
 
     is_short = F.octet_length("text") <= _SHORT_TEXT_BYTES
     size, short_texts = texts.agg(F.sum(F.octet_length("text")), F.count_if(is_short)).first()
@@ -127,7 +134,7 @@ def write_token_store(
     shards = max(bucket_count(size or 0, shard_bytes), spark.sparkContext.defaultParallelism)
     ordered = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     index_folder = f"index/{uuid.uuid4().hex}"
-    with discarding_intermediates(spark):
+    with discarding_intermediates(spark), sending_small_batches(spark):
         frames = materialize(_write_shards(ordered, _shard_folder(spark, folder), serializer, layout))
         totals = frames.groupBy("shard").agg(F.sum("n_tokens").alias("ids"))
         before = totals.select("shard", (F.sum("ids").over(Window.orderBy("shard")) - F.col("ids")).alias("before"))
@@ -189,7 +196,8 @@ def _train_dictionary(sample: DataFrame, serializer: _Serializer, size: int) ->
         for _, serialized in serializer.each(batches):
             yield pa.record_batch({"ids": pa.array(serialized, pa.binary())})
 
-    samples = sample.mapInArrow(serialize, "ids binary").toArrow()["ids"].to_pylist()
+    with sending_small_batches(sample.sparkSession):
+        samples = sample.mapInArrow(serialize, "ids binary").toArrow()["ids"].to_pylist()
     try:
         return zstandard.train_dictionary(size, samples, k=256, d=6).as_bytes()
     except zstandard.ZstdError:

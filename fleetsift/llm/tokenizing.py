@@ -10,26 +10,27 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from fleetsift.llm.arrays import bounds_of, encode, union
 from fleetsift.llm.texts import WHITE_SPACE, Bytes, binary_array
 
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.uint32())})
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 _TEXTS_PER_CALL = 16
 
 
 class Encoder:
-    """Encodes batches of texts without adding special tokens.
+    """Encodes batches of texts with a tokenizer, or its definition in JSON, without adding special tokens.
 
     A byte-level BPE never joins a word to the white space after it. With one of those, each distinct word is encoded
-    once and remembered. The ids are the same, and come several times faster.
+    once and remembered while there is room. The ids are the same, and come several times faster.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: Tokenizer | str) -> None:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = Tokenizer.from_str(definition) if isinstance(definition, str) else definition
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer)
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
+        self._remembered = _REMEMBERED.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
@@ -38,28 +39,30 @@ class Encoder:
         raw = Bytes(texts)
         cuts = union(_word_ends(raw), raw.bounds)
         codes, words = encode(binary_array(raw.data, cuts))
-        ids = self._recall(words).take(codes)
+        ids = self._recall(words.cast(pa.binary())).take(codes)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, raw.bounds)]
 
-    def _recall(self, words: pa.Array) -> pa.LargeListArray:
+    def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, of which only the new ones are encoded."""
-        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        wanted_as = pc.index_in(self._remembered["word"], words)
+        known_ids = self._remembered["ids"].filter(wanted_as.is_valid())
         places = np.full(len(words), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        places[wanted_as.drop_null().to_numpy()] = np.arange(len(known_ids))
         new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode_words(new)])
-        if len(self._words) < _REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(places)
-
-    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        places[places < 0] = len(known_ids) + np.arange(len(new))
+        learned = pa.table([new, self._encode_words(new)], schema=_REMEMBERED)
+        if len(new) and self._remembered.nbytes + learned.nbytes <= _REMEMBERED_BYTES:
+            # Unlike arrays, tables are joined without being copied.
+            self._remembered = pa.concat_tables([self._remembered, learned])
+        return pa.concat_arrays(known_ids.chunks + learned["ids"].chunks).take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A call costs more than a word, so words are strung together, and their ids told apart by their lengths."""
         raw = Bytes(words)
         cannot_join = raw.bounds[~np.isin(raw.bounds, _word_ends(raw))]
         cuts = union(cannot_join, raw.bounds[::_WORDS_PER_CALL])
         ids, _ = self._encode_whole(binary_array(raw.data, cuts))
-        return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), raw.bounds), ids)
+        return pa.ListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), raw.bounds), ids)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, np.uint32)], []
